@@ -1,0 +1,258 @@
+"""The load: from the source's replies to merged tables, queue, archive, ledger, summary and alerts.
+
+Deliveries are grouped into cycles, such as days or timetable windows. Within a cycle, parents load before
+their children, and each table's deliveries in arrival order. However many cycles there are, each payload is
+parsed once and each table is rewritten once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedweir.functions import status
+from feedweir.functions.binding import constant
+from feedweir.functions.dates import moment, utc_now
+from feedweir.functions.status import is_done
+from feedweir.operators import alerts, history, ledger, quarantine, reports, streaks
+from feedweir.operators.joins import latest_by, lookup, split_by_keys, spread, union_all, upsert, with_match
+from feedweir.operators.ordered import numbered
+from feedweir.operators.parents import with_links
+from feedweir.operators.screening import IS_GOOD, VERDICT, overrule, screen_deliveries, verdict
+from feedweir.operators.settlement import QueueState, Settled, Settlement
+from feedweir.operators.staging import staged_rows, typed_rows
+from feedweir.operators.timeline import park_orphans
+from feedweir.plans.archive import archive_changed
+from feedweir.registry import TableSpec
+from feedweir.schemas import ALERTS, LAST_GOOD, LEDGER, OUTCOMES, QUEUE, REPLAYS, SCOPE, SUMMARY
+from feedweir.session import side_by_side
+from feedweir.settings import DEFAULTS, Settings
+from feedweir.sources.scratch import Scratch, pin
+from feedweir.sources.warehouse import Release, Warehouse
+
+_STAGED = ("table_name", "cells", "supplied", "flag", "batch", "row_seq")
+
+
+def load_deliveries(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    *,
+    cycle_key: Column | None = None,
+    days: Sequence[date] = (),
+    replay: bool = False,
+    now: datetime | None = None,
+    settings: Settings = DEFAULTS,
+    marks: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Load `deliveries` and return their outcomes, in which a null status means passed over.
+
+    Deliveries with the same `cycle_key`, a number, form a cycle; by default that is one per requested date.
+    With `replay`, the whole queue is retried after each cycle. The summary is refreshed for the deliveries'
+    dates and for `days`. `now` replaces the clock.
+
+    The runs are first published as STARTED. Everything else, `marks` included, is published in one step at
+    the end, so a load that stops can simply be started again.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        cycle_key = F.unix_date("requested_date") if cycle_key is None else cycle_key
+        load = _Load(warehouse, scratch, deliveries, cycle_key, days, replay and settings.replay, now, settings)
+        return load.run(marks or {})
+
+
+class _Load:
+    """The steps of one load and what they share."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        scratch: Scratch,
+        deliveries: DataFrame,
+        cycle_key: Column,
+        days: Sequence[date],
+        replay: bool,
+        now: datetime | None,
+        settings: Settings,
+    ):
+        self.warehouse = warehouse
+        self.registry = warehouse.registry
+        self.tables = warehouse.stored_tables()
+        self.scratch = scratch
+        self.replay = replay
+        self.settings = settings
+        self.clock = utc_now if now is None else lambda: now
+        self.started_at = self.clock()
+
+        # Cycles and dates are bounded by the calendar, so their distinct values can be collected.
+        cycle_key = cycle_key.cast("bigint")
+        overview = deliveries.agg(F.count("*"), F.collect_set(cycle_key), F.collect_set("requested_date"))
+        self.run_count, cycle_keys, dates = overview.first()
+        self.cycles = max(len(cycle_keys), 1)
+        self.days = sorted({*days, *dates})
+        cycle = F.array_position(constant(sorted(cycle_keys), "array<bigint>"), cycle_key)
+        self.deliveries = deliveries.withColumn("cycle", cycle.cast("int"))
+
+    def run(self, marks: Mapping[str, object]) -> DataFrame:
+        screened, requests, queue = self._together(self._screen, self._number_requests, self._stage_queue)
+        settled, _ = self._together(partial(self._settle, screened, requests, queue), partial(self._claim, requests))
+        with self.warehouse.release() as release:
+            release.marks.update(marks)
+            outcomes, *_ = self._together(
+                partial(self._merge_and_record, release, screened, settled, queue),
+                partial(archive_changed, self.warehouse, release, self.deliveries, settled.runs, self.settings),
+                partial(self._remember_last_good, release, settled.runs),
+            )
+        return outcomes
+
+    def _together(self, *steps):
+        return side_by_side(self.warehouse.spark, *steps)
+
+    def _screen(self) -> DataFrame:
+        return self.scratch.keep(screen_deliveries(spread(self.deliveries), self.registry, self.settings), "table_name")
+
+    def _stage_queue(self) -> QueueState:
+        """Read the entries that this load may duplicate or replay."""
+        candidate = quarantine.is_candidate(self.settings.max_retries) & F.lit(self.replay)
+        same_day = F.col("requested_date").isin(self.days)
+        needed = self.warehouse.read(QUEUE).where(candidate | same_day)
+        entries = self.scratch.keep(quarantine.stage_entries(spread(needed), self.registry))
+        identities = self.scratch.keep(quarantine.queued_identities(entries.where(same_day), self.registry))
+        return QueueState(entries.where(candidate), identities, self.settings.max_retries)
+
+    def _number_requests(self) -> DataFrame:
+        """The deliveries without their bodies, in processing order, with what earlier loads left for them."""
+        runs = self.warehouse.read(LEDGER)
+        ranks = {spec.name: spec.load_rank for spec in self.registry.feeds}
+        rank = F.try_element_at(constant(ranks, "map<string,int>"), F.lower("feed_name"))
+        requests = self.deliveries.select("delivery_id", *SCOPE, "forced", "received_at", "cycle")
+        requests = ledger.with_prior_status(requests, runs.where(F.col("requested_date").isin(self.days)))
+        requests = lookup(requests, self._last_good().withColumnRenamed("payload_hash", "first_hash"), ["feed_name"])
+        requests = self._with_breaker(requests, runs).withColumns(
+            {
+                "was_done": is_done("prior_status").eqNullSafe(True),
+                "forced": F.col("forced") | F.lit(not self.settings.skip_done_scopes),
+            }
+        )
+        return numbered(requests, "step", "cycle", rank.asc_nulls_last(), "received_at", "delivery_id")
+
+    def _last_good(self) -> DataFrame:
+        """Each feed's last merged payload. Before the first load here, an imported ledger tells."""
+        if self.warehouse.exists(LAST_GOOD):
+            return self.warehouse.read(LAST_GOOD)
+        return ledger.last_good_hashes(self.warehouse.read(LEDGER)).select("feed_name", "payload_hash")
+
+    def _with_breaker(self, requests: DataFrame, runs: DataFrame) -> DataFrame:
+        """Add `blocked`: the request is unforced and its feed keeps failing."""
+        if not self.settings.circuit_breaker:
+            return requests.withColumn("blocked", F.lit(False))
+        recent = streaks.since_last_done(streaks.finished_attempts(runs))
+        failing = streaks.breaker_states(recent, self.settings.breaker_limit).where("breaker_open").select("feed_name")
+        return with_match(requests, pin(failing), "blocked").withColumn("blocked", F.expr("blocked AND NOT forced"))
+
+    def _claim(self, requests: DataFrame) -> None:
+        last_id = self.warehouse.highest(LEDGER, "run_id")
+        scopes = requests.groupBy(*SCOPE).agg(F.expr(f"min(step) + {last_id} AS run_id"))
+        with self.warehouse.release() as release:
+            release.replace(LEDGER, ledger.claim(self.warehouse.read(LEDGER), scopes, self.started_at))
+
+    def _settle(self, screened: DataFrame, requests: DataFrame, queue: QueueState) -> Settled:
+        verdicts = screened.select(
+            "delivery_id", "table_name", *VERDICT, "http_status", "warning", "payload_hash", "row_count"
+        )
+        tripped = verdict(status.SKIPPED_CIRCUIT_BREAKER, None, "Too many consecutive failures")
+        runs = overrule(requests.join(verdicts, "delivery_id"), "blocked", tripped)
+        runs = runs.withColumn("payload_hash", F.expr("if(blocked, NULL, payload_hash)"))
+        settlement = Settlement(screened, self.tables, self.registry, self.cycles, queue if self.replay else None)
+        return settlement.settle(runs, self.run_count)
+
+    def _remember_last_good(self, release: Release, runs: DataFrame) -> None:
+        merged = latest_by(runs.where(IS_GOOD).select("feed_name", "payload_hash", "step"), ["feed_name"], "step")
+        release.replace(LAST_GOOD, upsert(self._last_good(), merged.drop("step"), ["feed_name"]))
+
+    def _merge_and_record(self, release: Release, screened: DataFrame, settled: Settled, queue: QueueState) -> DataFrame:
+        routed = self._route(screened, settled)
+        changes = routed.where("NOT parked").select(*_STAGED)
+        if self.replay:
+            passes = self._replay(queue, self._park(routed, queue), settled)
+            changes = changes.unionByName(quarantine.released_changes(passes).select(*_STAGED))
+            write_queue = partial(self._record_replay, release, passes)
+            queue_alerts = [alerts.replay_alerts(passes, self.started_at, self.settings.max_retries)]
+        else:
+            write_queue = partial(self._append_parked, release, routed, queue)
+            queue_alerts = []
+
+        sizes = dict(changes.groupBy("table_name").count().collect())
+        merges = [partial(self._merge, release, self.registry.tables[name], changes, rows) for name, rows in sizes.items()]
+        _, *upserted = self._together(write_queue, *merges)
+        outcomes = release.append(OUTCOMES, self._outcomes(settled.runs, routed, upserted))
+        self._together(
+            partial(self._finish, release, settled.runs, outcomes),
+            partial(self._alert, release, [alerts.run_alerts(outcomes, "delivery", "delivery_id"), *queue_alerts]),
+        )
+        return outcomes
+
+    def _route(self, screened: DataFrame, settled: Settled) -> DataFrame:
+        """The staged rows of the merged deliveries, marked `parked` if their owner was absent at the time."""
+        merged = settled.runs.where(IS_GOOD).select("delivery_id", "step")
+        payloads = lookup(screened, merged, ["delivery_id"], "inner", self.run_count)
+        rows = staged_rows(payloads, self.registry, "feed_name", "requested_date", "cycle", "step")
+        routed = park_orphans(with_links(rows, self.registry), settled.presence).select(*rows.columns, "parked")
+        return self.scratch.keep(routed, "table_name").withColumn("batch", quarantine.delivery_batch())
+
+    def _park(self, routed: DataFrame, queue: QueueState) -> DataFrame:
+        parked = quarantine.with_row_payload(routed.where("parked"), quarantine.staged_row_json(self.registry))
+        fresh = quarantine.not_yet_queued(parked.drop("batch"), queue.identities, "step", "row_seq")
+        last_id = self.warehouse.highest(QUEUE, "reject_id")
+        return quarantine.as_entries(fresh, self.registry, self.started_at, last_id, "step", "row_seq")
+
+    def _append_parked(self, release: Release, routed: DataFrame, queue: QueueState) -> None:
+        release.append(QUEUE, self._park(routed, queue))
+
+    def _replay(self, queue: QueueState, fresh: DataFrame, settled: Settled) -> DataFrame:
+        # A parked row is queued with all of its table's columns, so its replay writes them all.
+        whole_rows = with_links(fresh, self.registry).withColumns(
+            {"supplied": F.expr("array_repeat(true, size(cells))"), "fits": F.lit(True), "first_pass": F.col("cycle")}
+        )
+        candidates = union_all([queue.candidates.withColumn("first_pass", F.lit(1)), whole_rows])
+        passes = quarantine.replay_passes(candidates, settled.presence, self.registry, self.cycles, queue.max_retries)
+        return self.scratch.keep(passes, "table_name")
+
+    def _record_replay(self, release: Release, passes: DataFrame) -> None:
+        stored = self.warehouse.read(QUEUE)
+        release.replace(QUEUE, quarantine.record_passes(stored, passes, self.started_at, self.settings.max_retries))
+        release.replace(REPLAYS, quarantine.replay_summary(passes, self.started_at))
+
+    def _merge(self, release: Release, spec: TableSpec, staged: DataFrame, change_rows: int) -> DataFrame:
+        """Rewrite one table, and return what each delivery really upserted."""
+        changes = typed_rows(staged, spec, "batch", "row_seq", "supplied")
+        touched, untouched = split_by_keys(self.tables[spec.name], changes, spec.key, change_rows)
+        effects = self.scratch.keep(history.effects(history.trace_changes(touched, changes, spec, change_rows), spec))
+        release.replace(spec.name, history.final_rows(effects, spec).unionByName(untouched))
+        return effects.where("batch.reject_id IS NULL").selectExpr("batch.step", "upserted", "growth")
+
+    def _outcomes(self, runs: DataFrame, routed: DataFrame, upserted: list[DataFrame]) -> DataFrame:
+        counted = runs.join(history.received_per_batch(routed, "step"), "step", "left")
+        if upserted:
+            counted = counted.join(history.upserted_per_batch(union_all(upserted), "step"), "step", "left")
+        growth = F.expr("coalesce(table_growth, 0L)" if upserted else "0L")
+        return ledger.as_recorded(counted).withColumns({"table_growth": growth, "finished_at": moment(self.clock())})
+
+    def _finish(self, release: Release, runs: DataFrame, outcomes: DataFrame) -> None:
+        """Give each scope the outcome of its last processed delivery, and sum up the days anew."""
+        processed = outcomes.where("status IS NOT NULL").join(runs.select("delivery_id", "step"), "delivery_id")
+        last = latest_by(processed, SCOPE, "step").withColumns(
+            {
+                "run_id": F.expr("CAST(NULL AS bigint)"),
+                "started_at": moment(self.started_at),
+                "duration_seconds": (F.col("finished_at") - moment(self.started_at)).cast("bigint"),
+            }
+        )
+        written = release.replace(LEDGER, ledger.finish(self.warehouse.read(LEDGER), last))
+        release.replace(SUMMARY, reports.refresh_summary(self.warehouse.read(SUMMARY), written, self.days))
+
+    def _alert(self, release: Release, raised: list[DataFrame]) -> None:
+        if self.settings.alerts:
+            release.append(ALERTS, union_all(raised))
