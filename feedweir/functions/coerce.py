@@ -56,10 +56,10 @@ def coerce(text: Column, data_type: str) -> Column:
     return castable_text(text, data_type).cast(data_type)
 
 
-def castable_text_for(text: Column, column: Column, data_types: Iterable[str]) -> Column:
-    """`castable_text` where the target differs from row to row. `column` describes it."""
+def for_type(column: Column, data_types: Iterable[str], build: Callable[[str], Column]) -> Column:
+    """`build(data_type)` for whichever of `data_types` the described `column` has."""
     wanted = column["data_type"]
-    return F.coalesce(*(F.when(wanted == data_type, castable_text(text, data_type)) for data_type in data_types))
+    return F.coalesce(*(F.when(wanted == data_type, build(data_type)) for data_type in data_types))
 
 
 def broken_rule(text: Column, value: Column, column: Column) -> Column:

@@ -56,14 +56,10 @@ def row_to_json(row: Column) -> Column:
     return F.to_json(row, _ROW_FORMAT)
 
 
-def first_spelling(names: Column, wanted: Column | str) -> Column:
-    """The first of `names` that equals the lower-case name `wanted`, ignoring case but not white space."""
-    return F.get(F.filter(names, lambda name: F.lower(name) == wanted), 0)
-
-
-def field_any_case(record: Column, wanted: str) -> Column:
-    """The value of the record's first field named `wanted` in any case."""
-    return F.try_element_at(record, first_spelling(F.map_keys(record), wanted))
+def field_any_case(record: Column, wanted: Column | str) -> Column:
+    """The value of the record's first field with the lower-case name `wanted`, ignoring case but not padding."""
+    spellings = F.filter(F.map_keys(record), lambda name: F.lower(name) == wanted)
+    return F.try_element_at(record, F.get(spellings, 0))
 
 
 def is_json_null(value: Column) -> Column:

@@ -5,13 +5,15 @@ These operators take payloads that have `table_name` and `records`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant, let, with_computed
-from feedweir.functions.coerce import TEXT, broken_rule, castable_text_for
+from feedweir.functions.coerce import TEXT, broken_rule, castable_text, for_type
 from feedweir.functions.json import scalar_text
 from feedweir.functions.text import is_blank, normalize_name
 from feedweir.operators.payloads import field_names
@@ -45,27 +47,35 @@ def with_names(payloads: DataFrame) -> DataFrame:
     return with_computed(payloads, names=field_names())
 
 
-def with_sources(payloads: DataFrame, registry: Registry) -> DataFrame:
-    """Resolve each payload's field names. Adds `names` and two more arrays:
-
-    * `meanings`: the column name that each of the names stands for,
-    * `sources`: per table column, the field that supplies it, or null. The first spelling seen wins
-      for the whole payload, even in records that lack it.
-    """
+def with_meanings(payloads: DataFrame, registry: Registry) -> DataFrame:
+    """Add `names` and `meanings`, the column name that each of them stands for."""
 
     def meaning(name: Column) -> Column:
         return let(normalize_name(name), lambda plain: F.coalesce(alias_target(plain, registry), plain))
 
+    return with_computed(with_names(payloads), meanings=F.transform("names", meaning))
+
+
+def with_sources(payloads: DataFrame, registry: Registry) -> DataFrame:
+    """`with_meanings`, plus `sources`: per table column, the field that supplies it, or null.
+
+    The first spelling seen wins for the whole payload, even in records that lack it.
+    """
+
     def source(column: Column) -> Column:
-        return F.get("names", (F.array_position("meanings", column["name"]) - 1).cast("int"))
+        name = column["name"]
+        first = F.try_element_at("names", F.array_position("meanings", name).cast("int"))
+        return F.when(F.array_contains("meanings", name), first)
 
-    understood = with_computed(with_names(payloads), meanings=F.transform("names", meaning))
-    return with_computed(understood, sources=F.transform(table_columns(registry), source))
+    return with_computed(with_meanings(payloads, registry), sources=F.transform(table_columns(registry), source))
 
 
-def sent_text(value: Column, column: Column) -> Column:
-    """A JSON value as the text to convert. Only text columns would mistake `true` or `{}` for a value."""
-    return F.when(column["data_type"] == TEXT, scalar_text(value)).otherwise(value.cast(TEXT))
+def sent_text(read: Callable[[Callable[[Column], Column]], Column], column: Column) -> Column:
+    """What `read` gives when handed the way to turn a JSON value into text for `column`.
+
+    Only a text column would mistake `true` or `{}` for a value, so only there is the JSON type looked up.
+    """
+    return F.when(column["data_type"] == TEXT, read(scalar_text)).otherwise(read(lambda value: value.cast(TEXT)))
 
 
 def field_fates(payloads: DataFrame, registry: Registry, *keep: str) -> DataFrame:
@@ -100,8 +110,8 @@ def supplied_cells(payloads: DataFrame, registry: Registry, *keep: str) -> DataF
         .select(*keep, F.col("row_seq").cast("bigint"), "record", F.inline("fields").alias(*described, "source"))
         .selectExpr(*keep, "row_seq", *described, "try_element_at(record, source) AS sent")
     )
-    read = with_computed(cells, text=sent_text(F.col("sent"), _target()))
-    return with_computed(read, value=castable_text_for(F.col("text"), _target(), data_types(registry)))
+    read = with_computed(cells, text=sent_text(lambda as_text: as_text(F.col("sent")), _target()))
+    return with_computed(read, value=for_type(_target(), data_types(registry), partial(castable_text, F.col("text"))))
 
 
 def constraint_violations(cells: DataFrame, payload_id: str) -> DataFrame:

@@ -27,7 +27,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores before heavy parsing, unless they come from enough files already."""
+    """Share rows among all cores before heavy work, unless they come from enough files already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # DataFrame.inputFiles would copy every path to Python only to count them.
     few_files = rows.isStreaming or len(rows._jdf.inputFiles()) < cores

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
@@ -121,12 +121,16 @@ def _windows(scans: dict[str, Scan], keys: Sequence[str], order: Sequence[str])
     ]
 
 
-def numbered(rows: DataFrame, name: str, *order: Column | str, after: int = 0) -> DataFrame:
-    """Number all rows by `order`, from `after` + 1, without gathering them in one partition.
+def numbered(
+    rows: DataFrame, name: str, *order: Column | str, after: int = 0, at_most: int | None = None
+) -> DataFrame:
+    """Number all rows by `order`, from `after` + 1, without gathering many in one partition.
 
-    The rows are sorted across partitions and pinned. Only the size of each partition is collected,
-    to tell every partition where its numbers start.
+    The rows are sorted across partitions and pinned. Only the size of each partition is collected, to tell
+    every partition where its numbers start. If `at_most` proves the rows few, one window numbers them.
     """
+    if at_most is not None and at_most <= joins.GROUP_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)) + F.expr(f"{after}L"))
     placed = pin(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.expr(f"CAST(shiftright({quoted(name)}, {_PLACE_BITS}) AS int)")
     sizes = dict(placed.groupBy(partition).count().collect())

@@ -18,9 +18,9 @@ from feedweir.operators.merge import ACTS, key_is_complete
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import owner_link, with_links
 from feedweir.operators.payloads import with_table_name
-from feedweir.operators.staging import cell, per_table, with_converted_rows, with_flags
+from feedweir.operators.staging import cell, cells_of_row, per_table, supplied_columns, with_converted_columns, with_flags
 from feedweir.operators.timeline import Timeline, holds, misses_strict_parent, with_strict_flips
-from feedweir.registry import FLAG, Registry, TableSpec, quoted
+from feedweir.registry import FLAG, Registry, TableSpec, quoted, text_literal
 from feedweir.settings import MAX_RETRIES
 from feedweir.sources.scratch import pin
 
@@ -58,7 +58,7 @@ def _record() -> Column:
     return parse_whole(F.col("row_payload"), RECORD)
 
 
-def _field_as(record: Column, name: str, data_type: str) -> Column:
+def _field_as(record: Column, name: Column | str, data_type: str) -> Column:
     return let(field_any_case(record, name).cast("string"), lambda text: coerce(text, data_type))
 
 
@@ -76,11 +76,14 @@ def stage_entries(queue: DataFrame, registry: Registry) -> DataFrame:
     names its whole key and breaks no constraint.
     """
     parsed = with_computed(with_table_name(queue, registry), records=F.array_compact(F.array(_record())))
-    owner_type = registry.owner.type_of(registry.owner_key)
+    owner_field = per_table(
+        registry.children, lambda spec: text_literal(registry.owner_link(spec).column), text_literal(registry.owner_key)
+    )
     converted = with_computed(
-        with_converted_rows(with_sources(parsed, registry), registry),
-        cells=F.get("rows", 0),
-        owner_key=_field_as(F.get("records", 0), registry.owner_key, owner_type),
+        with_converted_columns(with_sources(parsed, registry), registry),
+        cells=F.expr(cells_of_row("0")),
+        supplied=supplied_columns(),
+        owner_key=_field_as(F.get("records", 0), owner_field, registry.owner.type_of(registry.owner_key)),
     )
 
     def names_key(spec: TableSpec) -> str:
@@ -136,10 +139,10 @@ def not_yet_queued(parked: DataFrame, queued: DataFrame, *order: str) -> DataFra
     return first.join(queued, list(IDENTITY), "left_anti").select(*IDENTITY, "first.*")
 
 
-def as_entries(parked: DataFrame, registry: Registry, now: datetime, after_id: int, *order: str) -> DataFrame:
-    """Complete parked rows that have an identity and `row_payload` to fresh entries, numbered by `order`."""
+def as_entries(parked: DataFrame, registry: Registry, now: datetime) -> DataFrame:
+    """Complete parked rows that have an identity, `row_payload` and `reject_id` to fresh entries."""
     never = F.expr("CAST(NULL AS timestamp_ntz)")
-    return numbered(parked, "reject_id", *order, after=after_id).withColumns(
+    return parked.withColumns(
         {
             "reason": F.lit(f"Missing {registry.owner_key} in {registry.owner.name}"),
             "created_at": moment(now),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from feedweir.functions import status
 from feedweir.functions.binding import with_computed
 from feedweir.functions.json import canonical_json
 from feedweir.operators.fields import with_sources
+from feedweir.operators.joins import union_all
 from feedweir.operators.ordered import OrderedGroups, last_before
 from feedweir.operators.parents import StoredTables, restricted_deletes, unknown_parents, with_links
 from feedweir.operators.payloads import is_answered, shape, with_records, with_table_name
-from feedweir.operators.staging import staged_rows, with_converted_rows
+from feedweir.operators.staging import staged_rows, with_converted_columns
 from feedweir.operators.validation import with_findings
 from feedweir.registry import Registry
 from feedweir.settings import DEFAULTS, Settings
@@ -70,15 +73,14 @@ def _screen(payloads: DataFrame, registry: Registry, settings: Settings, hashed:
     payload_hash = F.sha2(canonical, 256) if hashed else F.expr("CAST(NULL AS string)")
     shaped = with_computed(parsed, shape=shape(canonical), payload_hash=payload_hash)
     checked = with_findings(with_sources(shaped, registry), registry, settings.allow_mass_delete)
-    judged = with_computed(with_converted_rows(checked, registry), verdict=judge)
+    judged = with_computed(with_converted_columns(checked, registry), verdict=judge)
     return judged.select(
         *(name for name in payloads.columns if name != "body"),
         "verdict.*",
         "warning",
         "payload_hash",
-        F.expr(f"if(verdict.{IS_GOOD}, size(rows), 0) AS row_count"),
-        F.expr(f"if(verdict.{IS_GOOD}, supplied, NULL) AS supplied"),
-        F.expr(f"if(verdict.{IS_GOOD}, rows, NULL) AS rows"),
+        F.expr(f"if(verdict.{IS_GOOD}, size(records), 0) AS row_count"),
+        F.expr(f"if(verdict.{IS_GOOD}, converted, NULL) AS converted"),
     )
 
 
@@ -86,7 +88,7 @@ def screen_payloads(payloads: DataFrame, registry: Registry, settings: Settings
     """Judge the `body` of each payload for a stored table by itself.
 
     The body gives way to `table_name`, the `VERDICT` columns, `warning` and, for a good payload,
-    `row_count`, `supplied` and its converted `rows`.
+    `row_count` and its `converted` columns.
     """
     known = with_table_name(payloads, registry).where("table_name IS NOT NULL")
     return _screen(known, registry, settings, False, _payload_verdict())
@@ -121,20 +123,23 @@ def skip_repeats(runs: DataFrame, by_feed: OrderedGroups, first_hash: str = "NUL
     return overrule(scanned, repeated, verdict(status.SKIPPED_SAME_DATA)).drop("last_good")
 
 
-def classify(screened: DataFrame, tables: StoredTables, registry: Registry) -> DataFrame:
+def classify(screened: DataFrame, tables: StoredTables, registry: Registry, fed: Collection[str]) -> DataFrame:
     """The final verdicts on `screen_deliveries` in arrival order, against tables that do not change.
 
-    `screened` is read several times and should be materialized.
+    `fed` names the tables that the deliveries are for. `screened` is read several times and should be materialized.
     """
-    linked = with_links(staged_rows(screened, registry, "delivery_id"), registry)
-    of_parents = linked.where(F.col("table_name").isin(*(spec.name for spec in registry.parents)))
-    strict_tables = [name for name, spec in registry.tables.items() if registry.strict_links(spec)]
-    breaking = restricted_deletes(of_parents, tables, registry, "delivery_id").select("delivery_id")
-    breaking = breaking.unionByName(
-        unknown_parents(linked.where(F.col("table_name").isin(strict_tables)), tables, registry, "delivery_id").select(
-            "delivery_id"
-        )
+    checks = (
+        (restricted_deletes, [spec.name for spec in registry.parents if spec.name in fed]),
+        (unknown_parents, [name for name in fed if registry.strict_links(registry.tables[name])]),
     )
+    key_breakers = []
+    for check, names in checks:
+        if names:
+            rows = staged_rows(screened.where(F.col("table_name").isin(names)), registry, "delivery_id")
+            key_breakers.append(check(with_links(rows, registry), tables, registry, "delivery_id"))
+
     by_feed = OrderedGroups(["feed_name"], ["received_at", "delivery_id"])
-    runs = by_feed.split(screened.drop("supplied", "rows"), screened.count())
-    return skip_repeats(refuse(runs, breaking), by_feed).drop(by_feed.slice_column)
+    runs = by_feed.split(screened.drop("converted"), screened.count())
+    if key_breakers:
+        runs = refuse(runs, union_all(key_breakers))
+    return skip_repeats(runs, by_feed).drop(by_feed.slice_column)

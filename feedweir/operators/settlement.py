@@ -10,7 +10,9 @@ handle keys and verdicts, never the tables' other columns.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ from feedweir.schemas import SCOPE
 from feedweir.session import side_by_side
 from feedweir.sources.scratch import pin
 
+log = logging.getLogger(__name__)
+
 _KEY_FACTS = ("table_name", "row_key", "itself", "owner", "strict", "flag", "sent_flag")
 _NAMES_DELETED_PARENT = f"sent_flag = '{DELETE_FLAG}' AND itself IS NOT NULL"
 _BY_SCOPE = OrderedGroups(SCOPE, ["step"], "scope_slice")
@@ -60,114 +64,130 @@ class Settled:
     presence: Timeline
 
 
-class Settlement:
-    """Settles the deliveries in `screened`, which span `cycles` load cycles.
+class ForeignKeyCheck:
+    """Finds the screened deliveries that break a foreign key, given which others are merged.
 
-    With `replayed`, the queue is replayed after every cycle, and the rows it releases hold back later
-    deletes of their parents like any other child.
+    It pins the few facts that such a verdict can depend on: the keys of parent rows, of rows with strict
+    links, and of the children of *threatened* parents, those that some delivery deletes. With `replayed`,
+    the queue is replayed after each of the `cycles`, and the rows it releases count as children too.
     """
 
     def __init__(
-        self,
-        screened: DataFrame,
-        tables: StoredTables,
-        registry: Registry,
-        cycles: int,
-        replayed: QueueState | None = None,
+        self, screened: DataFrame, tables: StoredTables, registry: Registry, cycles: int, replayed: QueueState | None
     ):
-        self._registry = registry
-        self._cycles = cycles
+        self.registry = registry
+        self.cycles = cycles
         self._replayed = replayed if cycles > 1 else None
         self._stored_parents = stored_parents(tables, registry)
 
-        rows = staged_rows(screened, registry, "delivery_id", "feed_name", "requested_date", "cycle")
-        rows = with_links(rows, registry)
+        rows = with_links(staged_rows(screened, registry, "delivery_id", "feed_name", "requested_date", "cycle"), registry)
         of_parents = rows.where(F.col("table_name").isin([spec.name for spec in registry.parents]))
         self._threatened = pin(of_parents.where(_NAMES_DELETED_PARENT).select("itself.*").distinct())
         self._threatened_count = self._threatened.count()
-        children = lookup(stored_children(tables, registry), self._threatened, LINK, "left_semi", self._threatened_count)
-        self._rows, self._stored_children, self._candidates = side_by_side(
-            screened.sparkSession, lambda: self._deciding_rows(rows), lambda: pin(children), self._deciding_candidates
+        self._rows, self._stored_children, self._replayed = side_by_side(
+            screened.sparkSession,
+            lambda: self._deciding_rows(rows),
+            lambda: self._deciding_children(tables),
+            self._deciding_queue,
         )
 
-    def settle(self, runs: DataFrame, run_count: int) -> Settled:
-        """Settle `runs`: one per delivery, with its own verdict and `payload_hash` from screening, and
-
-        * `step`, its number in processing order, and its `cycle`,
-        * `forced`, and `was_done`: its scope was done before this load,
-        * `first_hash`: its feed's last good hash before this load.
-        """
-        assumed = runs.withColumns({"own": F.struct(*VERDICT), "merged": F.lit(False), "rescued": F.lit(False)})
-        assumed = _BY_FEED.split(_BY_SCOPE.split(pin(assumed), run_count), run_count)
-        while True:
-            steps = assumed.select("delivery_id", "step", "merged")
-            rows = lookup(self._rows, steps, ["delivery_id"], "inner", run_count)
-            rows = rows.withColumn("batch", quarantine.delivery_batch())
-            presence = parent_presence(self._stored_parents, rows.where("merged AND itself IS NOT NULL"))
-            judged = pin(self._judge(assumed, self._key_breakers(rows, presence)))
-            if judged.where("surprising").isEmpty():
-                return Settled(judged.select(*runs.columns), presence)
-            assumed = judged.drop("surprising")
-
-    def _has_threatened_owner(self, linked: DataFrame) -> DataFrame:
+    def run(self, assumed: DataFrame, run_count: int) -> tuple[DataFrame, Timeline]:
+        """The key breakers' `delivery_id`, and when each parent exists, if the runs marked `merged` are merged."""
+        rows = lookup(self._rows, assumed.select("delivery_id", "step", "merged"), ["delivery_id"], "inner", run_count)
+        rows = rows.withColumn("batch", quarantine.delivery_batch())
+        presence = parent_presence(self._stored_parents, rows.where("merged AND itself IS NOT NULL"))
+
+        routed = park_orphans(rows.where("itself IS NULL"), presence)
+        strict = routed.where(f"NOT parked AND size(strict) > 0 AND sent_flag IN {UPSERT_FLAGS}")
+        without_parent = with_strict_flips(strict, presence, self.registry).where(misses_strict_parent("cycle"))
+
+        deletes = self._children(routed, presence).attach(self._rows.where(_NAMES_DELETED_PARENT), "itself", "flips")
+        held_back = deletes.where(holds("flips", "cycle - 1"))
+        return without_parent.select("delivery_id").unionByName(held_back.select("delivery_id")), presence
+
+    def _with_threatened(self, linked: DataFrame) -> DataFrame:
         keyed = linked.select("*", "owner.*")
         return with_match(keyed, self._threatened, "threatened", self._threatened_count).drop(*LINK)
 
     def _deciding_rows(self, rows: DataFrame) -> DataFrame:
-        """The keys of the change rows that some foreign-key verdict can depend on."""
-        may_hold_back = f"threatened AND cycle < {self._cycles}"
-        deciding = self._has_threatened_owner(rows).where(f"itself IS NOT NULL OR size(strict) > 0 OR {may_hold_back}")
+        may_hold_back = f"threatened AND cycle < {self.cycles}"
+        deciding = self._with_threatened(rows).where(f"itself IS NOT NULL OR size(strict) > 0 OR {may_hold_back}")
         columns = ["delivery_id", "cycle", "row_seq", *_KEY_FACTS]
         if self._replayed:
-            deciding = quarantine.with_row_payload(deciding, quarantine.staged_row_json(self._registry))
+            deciding = quarantine.with_row_payload(deciding, quarantine.staged_row_json(self.registry))
             columns += quarantine.IDENTITY
         return pin(deciding.select(*columns))
 
-    def _deciding_candidates(self) -> DataFrame | None:
+    def _deciding_children(self, tables: StoredTables) -> DataFrame:
+        children = stored_children(tables, self.registry)
+        children = lookup(children, self._threatened, LINK, "left_semi", self._threatened_count)
+        return pin(children if self.cycles > 1 else children.select(*LINK).distinct())
+
+    def _deciding_queue(self) -> QueueState | None:
         if not self._replayed:
             return None
-        deciding = self._has_threatened_owner(self._replayed.candidates).where("threatened OR size(strict) > 0")
-        return pin(deciding.select("reject_id", "requested_date", "created_at", "retry_count", "fits", *_KEY_FACTS))
+        deciding = self._with_threatened(self._replayed.candidates).where("threatened OR size(strict) > 0")
+        deciding = deciding.select("reject_id", "requested_date", "created_at", "retry_count", "fits", *_KEY_FACTS)
+        return QueueState(pin(deciding), pin(self._replayed.identities), self._replayed.max_retries)
+
+    def _children(self, routed: DataFrame, presence: Timeline) -> Timeline:
+        """When each threatened parent has a child. Parents load first, so only earlier cycles matter."""
+        if self.cycles == 1:
+            return Timeline.always(self._stored_children, self._threatened_count)
+        changes = [routed.where("merged AND NOT parked")]
+        if self._replayed:
+            changes.append(self._released(routed.where("merged AND parked"), presence))
+        earlier = union_all(changes).where(f"cycle < {self.cycles}")
+        return child_presence(self._stored_children, earlier, self._threatened, self._threatened_count)
 
     def _released(self, parked: DataFrame, presence: Timeline) -> DataFrame:
         """The deciding rows that a replay merges, whether they were queued before or are parked now."""
-        fresh = quarantine.not_yet_queued(parked, self._replayed.identities, "step", "row_seq").selectExpr(
+        queue = self._replayed
+        fresh = quarantine.not_yet_queued(parked, queue.identities, "step", "row_seq").selectExpr(
             "row_seq AS reject_id", "requested_date", "step", "true AS fits", "cycle AS first_pass", *_KEY_FACTS
         )
-        candidates = union_all([fresh, self._candidates.selectExpr("*", "1 AS first_pass", "false AS resolved")])
-        passes = quarantine.replay_passes(candidates, presence, self._registry, self._cycles, self._replayed.max_retries)
-        return quarantine.released_changes(passes)
+        candidates = union_all([fresh, queue.candidates.selectExpr("*", "1 AS first_pass", "false AS resolved")])
+        passes = quarantine.replay_passes(candidates, presence, self.registry, self.cycles, queue.max_retries)
+        return pin(quarantine.released_changes(passes).select("cycle", "batch", *_KEY_FACTS))
 
-    def _key_breakers(self, rows: DataFrame, presence: Timeline) -> DataFrame:
-        """The deliveries that would break a foreign key if those marked `merged` are the ones merged."""
-        routed = park_orphans(rows.where("itself IS NULL"), presence)
-        strict = routed.where(f"NOT parked AND size(strict) > 0 AND sent_flag IN {UPSERT_FLAGS}")
-        without_parent = with_strict_flips(strict, presence, self._registry).where(misses_strict_parent("cycle"))
 
-        changes = [routed.where("merged AND NOT parked")]
-        if self._replayed:
-            changes.append(self._released(routed.where("merged AND parked"), presence))
-        earlier = union_all(changes).where(f"cycle < {self._cycles}" if self._cycles > 1 else "false")
-        children = child_presence(self._stored_children, earlier, self._threatened, self._threatened_count)
-        deletes = children.attach(rows.where(_NAMES_DELETED_PARENT), "itself", "child_flips")
-        held_back = deletes.where(holds("child_flips", "cycle - 1"))
-        return without_parent.select("delivery_id").unionByName(held_back.select("delivery_id"))
-
-    def _judge(self, assumed: DataFrame, key_breakers: DataFrame) -> DataFrame:
-        """Judge all runs afresh. A run is `surprising` if it upsets an assumption that later runs rest on."""
-        runs = refuse(assumed.withColumns({name: F.col(f"own.{name}") for name in VERDICT}), key_breakers)
-
-        # A forced run decides its scope's state. An unforced one can only close a scope, never reopen it.
-        ends_done = f"(status IN {status.DONE} OR rescued)"
-        gated = _BY_SCOPE.scan(runs, done_earlier=last_before(f"if(forced OR {ends_done}, {ends_done}, NULL)"))
-        proceeds = "forced OR NOT coalesce(done_earlier, was_done)"
-        gated = gated.withColumns({name: F.expr(f"if({proceeds}, {name}, NULL)") for name in VERDICT})
-        judged = skip_repeats(gated.drop("done_earlier"), _BY_FEED, "first_hash")
-
-        merged = F.expr(f"({IS_GOOD}) IS TRUE")
-        # A payload that would fail is done after all if it repeats the last good one.
-        rescued = F.expr(f"(status = '{status.SKIPPED_SAME_DATA}' AND own.status NOT IN {status.DONE}) IS TRUE")
-        is_parent = F.col("table_name").isin([spec.name for spec in self._registry.parents])
-        seen_later = is_parent | F.expr(f"cycle < {self._cycles}")
-        surprising = ((merged != F.col("merged")) & seen_later) | (rescued != F.col("rescued"))
-        return judged.withColumns({"surprising": surprising, "merged": merged, "rescued": rescued})
+def settle(runs: DataFrame, run_count: int, keys: ForeignKeyCheck) -> Settled:
+    """Settle `runs`: one per delivery, with its own verdict and `payload_hash` from screening, and
+
+    * `step`, its number in processing order, and its `cycle`,
+    * `forced`, and `was_done`: its scope was done before this load,
+    * `first_hash`: its feed's last good hash before this load.
+    """
+    is_parent = F.col("table_name").isin([spec.name for spec in keys.registry.parents])
+    start = {
+        "own": F.struct(*VERDICT),
+        "seen_later": is_parent | F.expr(f"cycle < {keys.cycles}"),
+        "merged": F.lit(False),
+        "rescued": F.lit(False),
+    }
+    assumed = _BY_FEED.split(_BY_SCOPE.split(pin(runs.withColumns(start)), run_count), run_count)
+    for sweep in count(1):
+        key_breakers, presence = keys.run(assumed, run_count)
+        judged = pin(_judge(assumed, key_breakers))
+        if judged.where("surprising").isEmpty():
+            log.info("Settled %d deliveries of %d cycles in %d sweeps", run_count, keys.cycles, sweep)
+            return Settled(judged.select(*runs.columns), presence)
+        assumed = judged.drop("surprising")
+
+
+def _judge(assumed: DataFrame, key_breakers: DataFrame) -> DataFrame:
+    """Judge all runs afresh. A run is `surprising` if it upsets an assumption that later runs rest on."""
+    runs = refuse(assumed.drop(*VERDICT).select("*", "own.*"), key_breakers)
+
+    # A forced run decides its scope's state. An unforced one can only close a scope, never reopen it.
+    ends_done = f"(status IN {status.DONE} OR rescued)"
+    gated = _BY_SCOPE.scan(runs, done_earlier=last_before(f"if(forced OR {ends_done}, {ends_done}, NULL)"))
+    proceeds = "forced OR NOT coalesce(done_earlier, was_done)"
+    gated = gated.withColumns({name: F.expr(f"if({proceeds}, {name}, NULL)") for name in VERDICT})
+    judged = skip_repeats(gated.drop("done_earlier"), _BY_FEED, "first_hash")
+
+    merged = f"(({IS_GOOD}) IS TRUE)"
+    # A payload that would fail is done after all if it repeats the last good one.
+    rescued = f"((status = '{status.SKIPPED_SAME_DATA}' AND own.status NOT IN {status.DONE}) IS TRUE)"
+    surprising = f"(merged <> {merged} AND seen_later) OR rescued <> {rescued}"
+    return judged.withColumns({"surprising": F.expr(surprising), "merged": F.expr(merged), "rescued": F.expr(rescued)})

@@ -12,39 +12,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import let, with_computed
-from feedweir.functions.coerce import broken_rule, castable_text_for
+from feedweir.functions.coerce import broken_rule, castable_text, for_type
 from feedweir.functions.text import DEFAULT_FLAG, clean_flag
 from feedweir.operators.fields import data_types, sent_text, table_columns
 from feedweir.registry import FLAG, Registry, TableSpec, quoted
 
 
-def with_converted_rows(payloads: DataFrame, registry: Registry) -> DataFrame:
-    """Convert the `records` of payloads that have `sources`.
+def with_converted_columns(payloads: DataFrame, registry: Registry) -> DataFrame:
+    """Convert the `records` of payloads that have `sources`, a column at a time.
 
-    Adds `supplied`, `rows` (the cells of each record) and `violations`, the distinct constraints that
-    the values break, each as "column rule".
+    Adds `converted`: per table column, its cells in row order, or null if it is not supplied. Also adds
+    `violations`, the constraints that the values break, as "column rule".
     """
 
-    def convert(text: Column, column: Column) -> Column:
-        def judge(value: Column) -> Column:
-            violation = F.concat(column["name"], F.lit(" "), broken_rule(text, value, column))
-            return F.struct(value.alias("value"), violation.alias("violation"))
+    def convert(source: Column, column: Column) -> Column:
+        def read(as_text: Callable[[Column], Column]) -> Column:
+            return F.transform("records", lambda record: as_text(F.try_element_at(record, source)))
 
-        return let(castable_text_for(text, column, data_types(registry)), judge)
+        def cast_all(texts: Column) -> Column:
+            def as_type(data_type: str) -> Column:
+                return F.transform(texts, lambda text: castable_text(text, data_type))
 
-    def cells(record: Column) -> Column:
-        def cell(source: Column, column: Column) -> Column:
-            text = sent_text(F.try_element_at(record, source), column)
-            return F.when(F.isnotnull(source), let(text, lambda it: convert(it, column)))
+            return let(for_type(column, data_types(registry), as_type), lambda cells: judge(texts, cells))
 
-        return F.zip_with("sources", table_columns(registry), cell)
+        def judge(texts: Column, cells: Column) -> Column:
+            rule = F.array_min(F.zip_with(texts, cells, lambda text, value: broken_rule(text, value, column)))
+            return F.struct(cells.alias("cells"), F.concat(column["name"], F.lit(" "), rule).alias("violation"))
 
-    return with_computed(
-        with_computed(payloads, converted=F.transform("records", cells)),
-        supplied=F.expr("transform(sources, source -> source IS NOT NULL)"),
-        rows=F.expr("transform(converted, cells -> cells.value)"),
-        violations=F.expr("array_distinct(flatten(transform(converted, cells -> array_compact(cells.violation))))"),
-    ).drop("converted")
+        return F.when(F.isnotnull(source), let(sent_text(read, column), cast_all))
+
+    judged = with_computed(payloads, judged=F.zip_with("sources", table_columns(registry), convert))
+    found = {"converted": F.col("judged.cells"), "violations": F.expr("array_compact(judged.violation)")}
+    return with_computed(judged, **found).drop("judged")
+
+
+def supplied_columns() -> Column:
+    return F.expr("transform(converted, cells -> cells IS NOT NULL)")
+
+
+def cells_of_row(place: str) -> str:
+    """SQL for the `cells` of the converted record at `place`."""
+    return f"transform(converted, cells -> get(cells, {place}))"
 
 
 def per_table(specs: Iterable[TableSpec], sql_for: Callable[[TableSpec], str], otherwise: str = "NULL") -> Column:
@@ -56,8 +64,8 @@ def per_table(specs: Iterable[TableSpec], sql_for: Callable[[TableSpec], str], o
 
 
 def cell(spec: TableSpec, name: str) -> str:
-    """SQL for one typed value of a staged row."""
-    return f"CAST(get(cells, {spec.position(name)}) AS {spec.type_of(name)})"
+    """SQL for one typed value of a staged row. It must not throw if tried on another table's row."""
+    return f"TRY_CAST(get(cells, {spec.position(name)}) AS {spec.type_of(name)})"
 
 
 def with_flags(staged: DataFrame, registry: Registry) -> DataFrame:
@@ -69,9 +77,15 @@ def with_flags(staged: DataFrame, registry: Registry) -> DataFrame:
 
 
 def staged_rows(payloads: DataFrame, registry: Registry, *keep: str) -> DataFrame:
-    """One staged row, with its flags and `row_seq`, per converted record."""
-    rows = payloads.select(*keep, "table_name", "supplied", F.posexplode("rows").alias("row_seq", "cells"))
-    return with_flags(rows.withColumn("row_seq", F.expr("CAST(row_seq AS bigint)")), registry)
+    """One staged row, with its flags and `row_seq`, for each of a payload's `row_count` converted records."""
+    cells = f"posexplode(transform(sequence(0, row_count - 1), place -> {cells_of_row('place')})) AS (place, cells)"
+    rows = (
+        payloads.where("row_count > 0")
+        .withColumn("supplied", supplied_columns())
+        .selectExpr(*keep, "table_name", "supplied", cells)
+        .selectExpr(*keep, "table_name", "supplied", "CAST(place AS bigint) AS row_seq", "cells")
+    )
+    return with_flags(rows, registry)
 
 
 def typed_rows(staged: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:

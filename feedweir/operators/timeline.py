@@ -28,9 +28,9 @@ class Timeline:
     link_count: int
 
     @classmethod
-    def always(cls, links: DataFrame) -> Timeline:
+    def always(cls, links: DataFrame, link_count: int | None = None) -> Timeline:
         """True throughout for `links`, and false for all others."""
-        return cls(links.selectExpr(*LINK, "array(0) AS flips"), links.count())
+        return cls(links.selectExpr(*LINK, "array(0) AS flips"), links.count() if link_count is None else link_count)
 
     @classmethod
     def from_states(cls, states: DataFrame, link_count: int | None = None) -> Timeline:

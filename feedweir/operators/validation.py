@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from feedweir.functions.binding import constant, let, with_computed
 from feedweir.functions.json import is_json_null
 from feedweir.functions.text import CHANGE_FLAGS, DELETE_FLAG, normalize_name
-from feedweir.operators.fields import alias_target
 from feedweir.registry import FLAG, Registry
 from feedweir.settings import MASS_DELETE_PERCENT, MASS_DELETE_ROWS
 
@@ -49,11 +48,12 @@ def _joined(findings: Column) -> Column:
 
 
 def with_findings(payloads: DataFrame, registry: Registry, allow_mass_delete: bool = False) -> DataFrame:
-    """Add `errors` and `warning`, null without findings, to payloads with `table_name`, `records` and `names`."""
+    """Add `errors` and `warning`, null without findings, to payloads with `records`, `names` and `meanings`."""
 
     def field_for(column: Column | str) -> Column:
-        def matches(name: Column) -> Column:
-            return F.coalesce(alias_target(normalize_name(name), registry), F.lower(name)) == column
+        def matches(name: Column, place: Column) -> Column:
+            unpadded_or_alias = (F.lower(name) == column) | (normalize_name(name) != column)
+            return (F.get("meanings", place) == column) & unpadded_or_alias
 
         return F.get(F.filter("names", matches), 0)
 

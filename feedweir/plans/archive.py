@@ -35,8 +35,9 @@ def archive_changed(
     changed = runs.where(f"payload_hash IS NOT NULL AND status <> '{status.SKIPPED_SAME_DATA}'").select("delivery_id")
     archived = warehouse.read(ARCHIVE).where("delivery_id IS NOT NULL").select("delivery_id")
     fresh = changed.join(archived, "delivery_id", "left_anti")
-    ids = numbered(fresh, "payload_id", "delivery_id", after=warehouse.highest(ARCHIVE, "payload_id"))
-    bodies = lookup(deliveries, ids, ["delivery_id"], "inner").withColumnRenamed("body", "payload")
+    last_id, run_count = warehouse.highest(ARCHIVE, "payload_id"), runs.count()
+    ids = numbered(fresh, "payload_id", "delivery_id", after=last_id, at_most=run_count)
+    bodies = lookup(deliveries, ids, ["delivery_id"], "inner", run_count).withColumnRenamed("body", "payload")
     release.append(ARCHIVE, _with_received_date(bodies))
 
 
@@ -45,7 +46,7 @@ def archive_deliveries(warehouse: Warehouse, deliveries: DataFrame, settings: Se
     if not settings.archive:
         return
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
-        _, runs = classified(warehouse, deliveries, scratch, settings)
+        _, runs = classified(warehouse, deliveries, scratch, settings=settings)
         archive_changed(warehouse, release, deliveries, runs, settings)
 
 

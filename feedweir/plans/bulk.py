@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedweir.functions import status
 from feedweir.functions.dates import moment
 from feedweir.operators import batches, history
+from feedweir.operators.joins import spread
 from feedweir.operators.merge import changed_rows, merge_changes, winning_upserts
 from feedweir.operators.screening import verdict
 from feedweir.plans.queue import park_rows
@@ -35,7 +36,7 @@ class BulkChanges:
 
     def _route(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing."""
-        return with_parked(self._warehouse, batches.changes_of(self._bulk, chosen, self._batch_count), self.spec)
+        return with_parked(self._warehouse, batches.changes_of(spread(self._bulk), chosen, self._batch_count), self.spec)
 
     @cached_property
     def _routed(self) -> DataFrame:
@@ -99,7 +100,7 @@ class BulkChanges:
 
     def _park(self, release: Release, now: datetime) -> DataFrame:
         parked = self._routed.where("parked").withColumn("feed_name", F.lit(self.spec.feed_name))
-        return park_rows(self._warehouse, release, parked, self.spec, now)
+        return park_rows(self._warehouse, release, parked, self.spec, now, self._row_count)
 
     def _report_refused(self, release: Release) -> None:
         why = verdict(status.FAILED, "constraint", "A key column is null").alias("why")

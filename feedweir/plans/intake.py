@@ -1,16 +1,94 @@
-"""Getting deliveries into the warehouse: by asking the source, or by reading a landing folder."""
+"""Getting deliveries into the warehouse: by asking the source, or by reading a landing folder.
+
+Replies are stored before they are loaded, so a load that is repeated never asks the source again.
+"""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.operators.payloads import with_shape
-from feedweir.sources.landing import scan_landing_folder
+from feedweir.functions.dates import date_array, moment
+from feedweir.operators import ledger
+from feedweir.operators.ordered import numbered
+from feedweir.operators.payloads import is_for, with_shape
+from feedweir.schemas import DELIVERIES, LEDGER, SCOPE
+from feedweir.settings import DEFAULTS, Settings
+from feedweir.sources.fetch import Source, fetch
+from feedweir.sources.landing import find_feed_files, with_body
 from feedweir.sources.warehouse import Warehouse
 
+MANUAL_CONTEXT = "manual"
+
+
+def due_requests(
+    warehouse: Warehouse,
+    days: Sequence[date],
+    *,
+    feeds: Collection[str] | None = None,
+    context: str = MANUAL_CONTEXT,
+    window: str = ledger.DAILY_WINDOW,
+    force: bool = False,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """A request per day and feed, of `feeds` or of all, whose scope is not done yet or is forced."""
+    expected = ledger.expected_feeds(warehouse.spark, warehouse.registry)
+    if feeds is not None:
+        names = {feed.lower() for feed in feeds}
+        if unknown := names - {spec.name for spec in warehouse.registry.feeds}:
+            raise ValueError(f"the registry has no feed named {', '.join(sorted(unknown))}")
+        expected = expected.where(is_for(*names))
+    requests = expected.select(
+        "feed_name",
+        F.explode(date_array(days)).alias("requested_date"),
+        F.lit(context).alias("execution_context"),
+        F.lit(window).alias("execution_window"),
+        F.lit(force).alias("forced"),
+    )
+    if not settings.skip_done_scopes:
+        return requests
+    runs = warehouse.read(LEDGER).where(F.col("requested_date").isin(list(days)))
+    return ledger.gate(requests, runs).where("proceed").select(*requests.columns)
+
+
+def fetch_deliveries(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    source: Source,
+    now: datetime,
+    *,
+    connections: int = 8,
+    pause: Callable[[int], None] | None = time.sleep,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Ask `source` for `requests`, over at most `connections` at a time, and store the replies as deliveries."""
+    replies = fetch(_with_ids(warehouse, requests).repartition(connections), source, settings.fetch_waits, pause)
+    return _store(warehouse, replies, now)
+
+
+def collect_landed(warehouse: Warehouse, folder: str, day: date, now: datetime) -> DataFrame:
+    """Store the payload files of a day's landing folder as deliveries."""
+    files = find_feed_files(warehouse.spark, folder, warehouse.registry).where("file_name IS NOT NULL")
+    requests = _with_ids(warehouse, files.withColumn("requested_date", F.lit(day)))
+    replies = with_body(requests.repartition(warehouse.spark.sparkContext.defaultParallelism), folder)
+    return _store(warehouse, replies.selectExpr("*", "false AS forced", "CAST(array() AS array<int>) AS faults"), now)
+
 
 def landing_report(warehouse: Warehouse, folder: str) -> DataFrame:
     """Each expected feed in each subfolder of a landing folder: missing, or found with its size and shape."""
-    shaped = with_shape(scan_landing_folder(warehouse.spark, folder, warehouse.registry)).drop("body", "field_count")
+    files = with_body(find_feed_files(warehouse.spark, folder, warehouse.registry), folder)
+    shaped = with_shape(files).drop("body", "field_count")
     return shaped.withColumns({name: F.when(F.isnotnull("file_name"), F.col(name)) for name in ("shape", "row_count")})
+
+
+def _with_ids(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    return numbered(requests, "delivery_id", *SCOPE, after=warehouse.highest(DELIVERIES, "delivery_id"))
+
+
+def _store(warehouse: Warehouse, replies: DataFrame, now: datetime) -> DataFrame:
+    with warehouse.release() as release:
+        return release.append(DELIVERIES, replies.withColumn("received_at", moment(now)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,13 @@ from feedweir.operators.joins import latest_by, lookup, split_by_keys, spread, u
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import with_links
 from feedweir.operators.screening import IS_GOOD, VERDICT, overrule, screen_deliveries, verdict
-from feedweir.operators.settlement import QueueState, Settled, Settlement
+from feedweir.operators.settlement import ForeignKeyCheck, QueueState, Settled, settle
 from feedweir.operators.staging import staged_rows, typed_rows
 from feedweir.operators.timeline import park_orphans
 from feedweir.plans.archive import archive_changed
+from feedweir.plans.queue import record_replay
 from feedweir.registry import TableSpec
-from feedweir.schemas import ALERTS, LAST_GOOD, LEDGER, OUTCOMES, QUEUE, REPLAYS, SCOPE, SUMMARY
+from feedweir.schemas import ALERTS, LAST_GOOD, LEDGER, OUTCOMES, QUEUE, SCOPE, SUMMARY
 from feedweir.session import side_by_side
 from feedweir.settings import DEFAULTS, Settings
 from feedweir.sources.scratch import Scratch, pin
@@ -117,9 +118,10 @@ class _Load:
         """Read the entries that this load may duplicate or replay."""
         candidate = quarantine.is_candidate(self.settings.max_retries) & F.lit(self.replay)
         same_day = F.col("requested_date").isin(self.days)
-        needed = self.warehouse.read(QUEUE).where(candidate | same_day)
-        entries = self.scratch.keep(quarantine.stage_entries(spread(needed), self.registry))
-        identities = self.scratch.keep(quarantine.queued_identities(entries.where(same_day), self.registry))
+        entries = quarantine.stage_entries(spread(self.warehouse.read(QUEUE).where(candidate | same_day)), self.registry)
+        if self.replay:
+            entries = self.scratch.keep(entries)
+        identities = quarantine.queued_identities(entries.where(same_day), self.registry)
         return QueueState(entries.where(candidate), identities, self.settings.max_retries)
 
     def _number_requests(self) -> DataFrame:
@@ -129,20 +131,22 @@ class _Load:
         rank = F.try_element_at(constant(ranks, "map<string,int>"), F.lower("feed_name"))
         requests = self.deliveries.select("delivery_id", *SCOPE, "forced", "received_at", "cycle")
         requests = ledger.with_prior_status(requests, runs.where(F.col("requested_date").isin(self.days)))
-        requests = lookup(requests, self._last_good().withColumnRenamed("payload_hash", "first_hash"), ["feed_name"])
+        requests = lookup(requests, self._last_good.withColumnRenamed("payload_hash", "first_hash"), ["feed_name"])
         requests = self._with_breaker(requests, runs).withColumns(
             {
                 "was_done": is_done("prior_status").eqNullSafe(True),
                 "forced": F.col("forced") | F.lit(not self.settings.skip_done_scopes),
             }
         )
-        return numbered(requests, "step", "cycle", rank.asc_nulls_last(), "received_at", "delivery_id")
+        order = ("cycle", rank.asc_nulls_last(), "received_at", "delivery_id")
+        return pin(numbered(requests, "step", *order, at_most=self.run_count))
 
+    @cached_property
     def _last_good(self) -> DataFrame:
         """Each feed's last merged payload. Before the first load here, an imported ledger tells."""
         if self.warehouse.exists(LAST_GOOD):
             return self.warehouse.read(LAST_GOOD)
-        return ledger.last_good_hashes(self.warehouse.read(LEDGER)).select("feed_name", "payload_hash")
+        return pin(ledger.last_good_hashes(self.warehouse.read(LEDGER)).select("feed_name", "payload_hash"))
 
     def _with_breaker(self, requests: DataFrame, runs: DataFrame) -> DataFrame:
         """Add `blocked`: the request is unforced and its feed keeps failing."""
@@ -165,12 +169,12 @@ class _Load:
         tripped = verdict(status.SKIPPED_CIRCUIT_BREAKER, None, "Too many consecutive failures")
         runs = overrule(requests.join(verdicts, "delivery_id"), "blocked", tripped)
         runs = runs.withColumn("payload_hash", F.expr("if(blocked, NULL, payload_hash)"))
-        settlement = Settlement(screened, self.tables, self.registry, self.cycles, queue if self.replay else None)
-        return settlement.settle(runs, self.run_count)
+        keys = ForeignKeyCheck(screened, self.tables, self.registry, self.cycles, queue if self.replay else None)
+        return settle(runs, self.run_count, keys)
 
     def _remember_last_good(self, release: Release, runs: DataFrame) -> None:
         merged = latest_by(runs.where(IS_GOOD).select("feed_name", "payload_hash", "step"), ["feed_name"], "step")
-        release.replace(LAST_GOOD, upsert(self._last_good(), merged.drop("step"), ["feed_name"]))
+        release.replace(LAST_GOOD, upsert(self._last_good, merged.drop("step"), ["feed_name"]))
 
     def _merge_and_record(self, release: Release, screened: DataFrame, settled: Settled, queue: QueueState) -> DataFrame:
         routed = self._route(screened, settled)
@@ -179,20 +183,19 @@ class _Load:
             passes = self._replay(queue, self._park(routed, queue), settled)
             changes = changes.unionByName(quarantine.released_changes(passes).select(*_STAGED))
             write_queue = partial(self._record_replay, release, passes)
-            queue_alerts = [alerts.replay_alerts(passes, self.started_at, self.settings.max_retries)]
         else:
             write_queue = partial(self._append_parked, release, routed, queue)
-            queue_alerts = []
 
-        sizes = dict(changes.groupBy("table_name").count().collect())
-        merges = [partial(self._merge, release, self.registry.tables[name], changes, rows) for name, rows in sizes.items()]
+        sizes = changes.groupBy("table_name").count().collect()
+        merges = [partial(self._merge, release, self.registry.tables[name], changes, rows) for name, rows in sizes]
         _, *upserted = self._together(write_queue, *merges)
-        outcomes = release.append(OUTCOMES, self._outcomes(settled.runs, routed, upserted))
-        self._together(
-            partial(self._finish, release, settled.runs, outcomes),
-            partial(self._alert, release, [alerts.run_alerts(outcomes, "delivery", "delivery_id"), *queue_alerts]),
+        outcomes = pin(self._outcomes(settled.runs, routed, upserted))
+        written, *_ = self._together(
+            partial(release.append, OUTCOMES, outcomes),
+            partial(self._finish, release, outcomes),
+            partial(self._alert, release, outcomes),
         )
-        return outcomes
+        return written
 
     def _route(self, screened: DataFrame, settled: Settled) -> DataFrame:
         """The staged rows of the merged deliveries, marked `parked` if their owner was absent at the time."""
@@ -206,7 +209,8 @@ class _Load:
         parked = quarantine.with_row_payload(routed.where("parked"), quarantine.staged_row_json(self.registry))
         fresh = quarantine.not_yet_queued(parked.drop("batch"), queue.identities, "step", "row_seq")
         last_id = self.warehouse.highest(QUEUE, "reject_id")
-        return quarantine.as_entries(fresh, self.registry, self.started_at, last_id, "step", "row_seq")
+        fresh = numbered(fresh, "reject_id", "step", "row_seq", after=last_id, at_most=parked.count())
+        return quarantine.as_entries(fresh, self.registry, self.started_at)
 
     def _append_parked(self, release: Release, routed: DataFrame, queue: QueueState) -> None:
         release.append(QUEUE, self._park(routed, queue))
@@ -221,9 +225,8 @@ class _Load:
         return self.scratch.keep(passes, "table_name")
 
     def _record_replay(self, release: Release, passes: DataFrame) -> None:
-        stored = self.warehouse.read(QUEUE)
-        release.replace(QUEUE, quarantine.record_passes(stored, passes, self.started_at, self.settings.max_retries))
-        release.replace(REPLAYS, quarantine.replay_summary(passes, self.started_at))
+        queue = quarantine.record_passes(self.warehouse.read(QUEUE), passes, self.started_at, self.settings.max_retries)
+        record_replay(self.warehouse, release, queue, passes, self.started_at, self.settings)
 
     def _merge(self, release: Release, spec: TableSpec, staged: DataFrame, change_rows: int) -> DataFrame:
         """Rewrite one table, and return what each delivery really upserted."""
@@ -240,10 +243,9 @@ class _Load:
         growth = F.expr("coalesce(table_growth, 0L)" if upserted else "0L")
         return ledger.as_recorded(counted).withColumns({"table_growth": growth, "finished_at": moment(self.clock())})
 
-    def _finish(self, release: Release, runs: DataFrame, outcomes: DataFrame) -> None:
+    def _finish(self, release: Release, outcomes: DataFrame) -> None:
         """Give each scope the outcome of its last processed delivery, and sum up the days anew."""
-        processed = outcomes.where("status IS NOT NULL").join(runs.select("delivery_id", "step"), "delivery_id")
-        last = latest_by(processed, SCOPE, "step").withColumns(
+        last = latest_by(outcomes.where("status IS NOT NULL"), SCOPE, "step").withColumns(
             {
                 "run_id": F.expr("CAST(NULL AS bigint)"),
                 "started_at": moment(self.started_at),
@@ -253,6 +255,6 @@ class _Load:
         written = release.replace(LEDGER, ledger.finish(self.warehouse.read(LEDGER), last))
         release.replace(SUMMARY, reports.refresh_summary(self.warehouse.read(SUMMARY), written, self.days))
 
-    def _alert(self, release: Release, raised: list[DataFrame]) -> None:
+    def _alert(self, release: Release, outcomes: DataFrame) -> None:
         if self.settings.alerts:
-            release.append(ALERTS, union_all(raised))
+            release.append(ALERTS, alerts.run_alerts(outcomes, "delivery", "delivery_id"))

@@ -4,12 +4,43 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedweir.functions.binding import constant
 from feedweir.operators import quarantine
-from feedweir.schemas import CONTROL_TABLES, PARTITIONED_BY, QUEUE
+from feedweir.registry import MAX_FEEDS, Registry
+from feedweir.schemas import CONTROL_TABLES, PARTITIONED_BY, QUEUE, REGISTRY
 from feedweir.session import side_by_side
 from feedweir.sources.warehouse import Warehouse
 
 
+def register(warehouse: Warehouse, feeds: DataFrame) -> None:
+    """Check `feeds` and make them the registry.
+
+    A feed that lists no columns takes them from its seed table, if there is one, so that the columns of
+    existing tables need not be written out.
+    """
+    found = {}
+    for (feed_name,) in feeds.select("feed_name").take(MAX_FEEDS):
+        if path := warehouse.seed_path(feed_name.lower()):
+            columns = warehouse.spark.read.parquet(path).dtypes
+            found[feed_name] = [{"column_name": name, "column_type": data_type} for name, data_type in columns]
+    by_feed = constant(found, f"map<string,{feeds.schema['table_columns'].dataType.simpleString()}>")
+    listed = F.when(F.array_size("table_columns") > 0, F.col("table_columns"))
+    completed = feeds.withColumns(
+        {
+            "table_columns": F.coalesce(listed, F.try_element_at(by_feed, F.col("feed_name")), F.array()),
+            "parents": F.coalesce("parents", F.array()),
+            "aliases": F.coalesce("aliases", F.array()),
+        }
+    )
+    registry = Registry.from_table(completed)
+    with warehouse.release() as release:
+        release.replace(REGISTRY, completed)
+    warehouse.registry = registry
+
+
 def migrate(warehouse: Warehouse) -> None:
     """Create the control tables that are missing and upgrade old queue entries. It is safe to repeat.
 

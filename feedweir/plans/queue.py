@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators import alerts, quarantine
-from feedweir.operators.joins import spread
+from feedweir.operators.joins import lookup, spread
 from feedweir.operators.merge import UPSERTS, merge_changes
+from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import LINK, stored_parents, with_links
 from feedweir.operators.payloads import is_for
 from feedweir.operators.staging import staged_rows, typed_rows
 from feedweir.operators.timeline import Timeline
 from feedweir.plans.verdicts import accepted_payloads, classified
 from feedweir.registry import TableSpec
-from feedweir.schemas import ALERTS, QUEUE, REPLAYS
+from feedweir.schemas import ALERTS, QUEUE, RELEASED, REPLAYS
 from feedweir.session import side_by_side
 from feedweir.settings import DEFAULTS, Settings
 from feedweir.sources.scratch import Scratch, pin
@@ -26,57 +27,88 @@ from feedweir.sources.warehouse import Release, Warehouse
 
 
 def park_rows(
-    warehouse: Warehouse, release: Release, parked: DataFrame, spec: TableSpec, now: datetime
+    warehouse: Warehouse, release: Release, parked: DataFrame, spec: TableSpec, now: datetime, at_most: int | None = None
 ) -> DataFrame:
     """Queue one table's typed changes, which have `feed_name` and `requested_date`, and return the new entries.
 
-    A row that the queue already holds for its feed and date, resolved or not, adds nothing.
+    A row that the queue already holds for its feed and date, resolved or not, adds nothing. `at_most` is an
+    upper bound on the rows, if one is known.
     """
     registry = warehouse.registry
     if registry.owner_link(spec) is None:
         return warehouse.empty(QUEUE)
-    stored = quarantine.stage_entries(spread(warehouse.read(QUEUE).where(is_for(spec.name))), registry)
+    # An entry can only equal a parked row if its owner is missing too, which is much cheaper to find out.
+    entries = quarantine.with_payload_key(spread(warehouse.read(QUEUE).where(is_for(spec.name))), registry.owner)
+    waiting = lookup(entries, warehouse.owner_keys(), [registry.owner_key], "left_anti")
+    staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry.only(spec.name))
+    queued = quarantine.queued_identities(staged, registry.only(spec.name))
+
     rows = quarantine.with_row_payload(parked, quarantine.typed_row_json(spec))
     rows = rows.select(*quarantine.IDENTITY, "row_payload", "batch", "row_seq")
-    fresh = quarantine.not_yet_queued(rows, quarantine.queued_identities(stored, registry), "batch", "row_seq")
+    fresh = quarantine.not_yet_queued(rows, queued, "batch", "row_seq")
     last_id = warehouse.highest(QUEUE, "reject_id")
-    return release.append(QUEUE, quarantine.as_entries(fresh, registry, now, last_id, "batch", "row_seq"))
+    fresh = numbered(fresh, "reject_id", "batch", "row_seq", after=last_id, at_most=at_most)
+    return release.append(QUEUE, quarantine.as_entries(fresh, registry, now))
+
+
+def record_replay(
+    warehouse: Warehouse, release: Release, queue: DataFrame, passes: DataFrame, now: datetime, settings: Settings
+) -> None:
+    """Write the queue after a replay, the counts per feed, and the alerts."""
+    writes = [
+        partial(release.replace, QUEUE, queue),
+        partial(release.replace, REPLAYS, quarantine.replay_summary(passes, now)),
+    ]
+    if settings.alerts:
+        writes.append(partial(release.append, ALERTS, alerts.replay_alerts(passes, now, settings.max_retries)))
+    side_by_side(warehouse.spark, *writes)
+
+
+def merge_released(warehouse: Warehouse, release: Release, released: DataFrame) -> None:
+    """Merge the rows that a replay released into their tables."""
+
+    def merge(spec: TableSpec, change_rows: int) -> None:
+        changes = typed_rows(released, spec, "batch", "row_seq", "supplied")
+        release.replace(spec.name, merge_changes(warehouse.read(spec.name), changes, spec, change_rows))
+
+    sizes = released.groupBy("table_name").count().collect()
+    side_by_side(warehouse.spark, *(partial(merge, warehouse.registry.tables[name], rows) for name, rows in sizes))
+
+
+def hand_over_released(warehouse: Warehouse, release: Release, released: DataFrame) -> None:
+    """Append the released entries to a table, for a consumer that keeps the stored tables elsewhere."""
+    release.append(RELEASED, released.select("reject_id", "table_name", "requested_date", "created_at", "row_payload"))
 
 
 def replay_queue(
-    warehouse: Warehouse, now: datetime, *, tables: Collection[str] | None = None, settings: Settings = DEFAULTS
+    warehouse: Warehouse,
+    now: datetime,
+    *,
+    tables: Collection[str] | None = None,
+    on_release: Callable[[Warehouse, Release, DataFrame], None] = merge_released,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Retry every candidate once, or only those for `tables`, and merge the ones whose owner has arrived.
+    """Retry every candidate once, or only those for `tables`, and release the ones whose owner has arrived.
 
-    Writes the tables, the queue, the counts per feed and the alerts. Returns the queue with each `outcome`.
+    `on_release` writes the released rows, in the same release as the queue. Returns the queue with each `outcome`.
     """
     queue, registry = warehouse.read(QUEUE), warehouse.registry
-    chosen = F.lit(True) if tables is None else is_for(*tables)
     if not settings.replay:
         return queue.withColumn("outcome", F.lit("skipped"))
 
-    stored = warehouse.stored_tables()
+    chosen = F.lit(True) if tables is None else is_for(*tables)
     candidates = queue.where(chosen & quarantine.is_candidate(settings.max_retries))
     staged = quarantine.stage_entries(spread(candidates), registry).withColumn("first_pass", F.lit(1))
-    presence = Timeline.always(stored_parents(stored, registry))
+    presence = Timeline.always(stored_parents(warehouse.stored_tables(), registry))
     passes = pin(quarantine.replay_passes(staged, presence, registry, max_retries=settings.max_retries))
     after = quarantine.record_passes(queue.where(chosen), passes, now, settings.max_retries)
     after = after.unionByName(queue.where(~chosen).withColumn("outcome", F.lit("skipped")))
-    released = quarantine.released_changes(passes)
-
     with warehouse.release() as release:
-
-        def merge(spec: TableSpec, change_rows: int) -> None:
-            changes = typed_rows(released, spec, "batch", "row_seq", "supplied")
-            release.replace(spec.name, merge_changes(stored[spec.name], changes, spec, change_rows))
-
-        sizes = released.groupBy("table_name").count().collect()
-        writes = [partial(merge, registry.tables[name], change_rows) for name, change_rows in sizes]
-        writes.append(partial(release.replace, QUEUE, after))
-        writes.append(partial(release.replace, REPLAYS, quarantine.replay_summary(passes, now)))
-        if settings.alerts:
-            writes.append(partial(release.append, ALERTS, alerts.replay_alerts(passes, now, settings.max_retries)))
-        side_by_side(warehouse.spark, *writes)
+        side_by_side(
+            warehouse.spark,
+            partial(on_release, warehouse, release, quarantine.released_changes(passes)),
+            partial(record_replay, warehouse, release, after, passes, now, settings),
+        )
     return after
 
 
@@ -90,8 +122,7 @@ def forecast_replays(
     registry, stored = warehouse.registry, warehouse.stored_tables()
     cycle = F.greatest(F.datediff("requested_date", F.lit(days[0])) + 1, F.lit(1))
     with Scratch(warehouse.spark) as scratch:
-        of_owners = deliveries.where(is_for(registry.owner.name))
-        accepted, _ = accepted_payloads(*classified(warehouse, of_owners, scratch, settings))
+        accepted, _ = accepted_payloads(*classified(warehouse, deliveries, scratch, registry.owner.name, settings))
         rows = with_links(staged_rows(accepted, registry, "requested_date"), registry)
         arrivals = rows.where(UPSERTS).select("itself.*", cycle.alias("cycle"))
         known = arrivals.unionByName(stored_parents(stored, registry).withColumn("cycle", F.lit(0)))

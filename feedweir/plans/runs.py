@@ -130,7 +130,7 @@ def run_cycle(
     day = requested_day(request_date, settings)
     wanted = F.lit(True)
     if feed_group is not None:
-        wanted &= is_for(*(spec.name for spec in warehouse.registry.feeds if spec.feed_group == feed_group))
+        wanted &= is_for(*warehouse.registry.group(feed_group))
     for column, value in (("execution_context", context), ("execution_window", window)):
         if value is not None:
             wanted &= F.col(column) == value

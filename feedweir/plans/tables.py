@@ -48,13 +48,13 @@ def ingest_table(
     registry, stored = warehouse.registry, warehouse.read(table)
     spec = registry.tables[table]
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
-        screened, runs = classified(warehouse, deliveries.where(is_for(table)), scratch, settings)
+        screened, runs = classified(warehouse, deliveries, scratch, table, settings)
         accepted, change_rows = accepted_payloads(screened, runs)
         changes = with_parked(warehouse, arrival_changes(accepted, registry, spec, "delivery_id"), spec)
         side_by_side(
             warehouse.spark,
             lambda: release.replace(table, merge_changes(stored, changes.where("NOT parked"), spec, change_rows)),
-            lambda: park_rows(warehouse, release, changes.where("parked"), spec, now),
+            lambda: park_rows(warehouse, release, changes.where("parked"), spec, now, change_rows),
             lambda: record_refused(release, runs, "delivery", "delivery_id"),
         )
     return warehouse.read(table)

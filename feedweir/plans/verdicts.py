@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.status import is_failed
 from feedweir.operators.joins import lookup, spread
+from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import IS_GOOD, classify, screen_deliveries
 from feedweir.schemas import REFUSED
 from feedweir.settings import DEFAULTS, Settings
@@ -15,11 +16,17 @@ from feedweir.sources.warehouse import Release, Warehouse
 
 
 def classified(
-    warehouse: Warehouse, deliveries: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS
+    warehouse: Warehouse, deliveries: DataFrame, scratch: Scratch, table: str | None = None, settings: Settings = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:
-    """The screened deliveries, kept in `scratch`, and their runs with the final verdicts, which outlive it."""
-    screened = scratch.keep(screen_deliveries(spread(deliveries), warehouse.registry, settings), "table_name")
-    return screened, pin(classify(screened, warehouse.stored_tables(), warehouse.registry))
+    """Judge all deliveries, or only those for `table`.
+
+    Returns them screened, which is kept in `scratch`, and their runs with the final verdicts, which outlive it.
+    """
+    registry = warehouse.registry
+    chosen = spread(deliveries.where(is_for(table)) if table else deliveries)
+    screened = scratch.keep(screen_deliveries(chosen, registry.only(table) if table else registry, settings), "table_name")
+    fed = [table] if table else list(registry.tables)
+    return screened, pin(classify(screened, warehouse.stored_tables(), registry, fed))
 
 
 def accepted_payloads(screened: DataFrame, runs: DataFrame) -> tuple[DataFrame, int]:

@@ -34,8 +34,8 @@ def _cells(warehouse: Warehouse, *keep: str) -> DataFrame:
 
 def _staged(warehouse: Warehouse, *tables: str) -> DataFrame:
     registry = warehouse.registry
-    converted = staging.with_converted_rows(fields.with_sources(_with_rows(warehouse, *tables), registry), registry)
-    return staging.staged_rows(converted, registry, "delivery_id")
+    converted = staging.with_converted_columns(fields.with_sources(_with_rows(warehouse, *tables), registry), registry)
+    return staging.staged_rows(converted.withColumn("row_count", F.size("records")), registry, "delivery_id")
 
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,8 @@ def normalize_board_rows(spark: SparkSession, data_dir: str, table: str = "board
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each payload by its flags, its share of deletes and its key columns."""
     warehouse = Warehouse.copy_of(spark, data_dir)
-    checked = validation.with_findings(fields.with_names(_with_rows(warehouse)), warehouse.registry)
+    understood = fields.with_meanings(_with_rows(warehouse), warehouse.registry)
+    checked = validation.with_findings(understood, warehouse.registry)
     return checked.selectExpr("delivery_id", "errors IS NULL AS valid", "errors", "warning")
 
 
@@ -150,7 +151,7 @@ def results_changed_cells(spark: SparkSession, data_dir: str, table: str = "resu
     """The stored figures that incoming payloads would restate, cell by cell."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     spec = warehouse.registry.tables[table]
-    screened, runs = classified(warehouse, warehouse.read(DELIVERIES).where(payloads.is_for(table)), Scratch(spark))
+    screened, runs = classified(warehouse, warehouse.read(DELIVERIES), Scratch(spark), table)
     accepted, _ = accepted_payloads(screened, runs)
     rows = staging.staged_rows(accepted.withColumnRenamed("delivery_id", "batch"), warehouse.registry, "batch")
     winners = merge.winning_upserts(staging.typed_rows(rows, spec, "batch", "row_seq", "supplied"), spec)

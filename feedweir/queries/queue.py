@@ -49,13 +49,13 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_retry_state(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Replay the queue once. Every entry with its outcome and its new retry state."""
-    after = queue.replay_queue(Warehouse.copy_of(spark, data_dir), now)
+    """Replay the queue once, setting the released rows aside. Every entry with its outcome and retry state."""
+    after = queue.replay_queue(Warehouse.copy_of(spark, data_dir), now, on_release=queue.hand_over_released)
     return after.select("reject_id", "outcome", *_RETRY_STATE, quarantine.just_exhausted().alias("exhausted_alert"))
 
 
 def retry_summary(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Replay the queue once. Per feed, how many entries were retried, resolved, left pending and failed."""
+    """Replay the queue into all child tables. Per feed, the entries retried, resolved, left pending and failed."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     queue.replay_queue(warehouse, now)
     return warehouse.read(REPLAYS).drop("replayed_at")

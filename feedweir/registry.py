@@ -11,6 +11,12 @@ FLAG = "flag"
 COMPANY_TABLE = "company_master"
 MAX_FEEDS = 1_000
 
+# Columns that travel beside a table's own while it is merged, so a table cannot have them too.
+RESERVED_COLUMNS = frozenset(
+    """after batch batch_id before completed_at deleted feed_name final locked parked present received_at release
+    requested_date row_seq salt slice supplied""".split()
+)
+
 
 def quoted(name: str) -> str:
     """A column name as it must be written inside a SQL expression."""
@@ -114,6 +120,18 @@ class Registry:
         """The stored tables whose rows are parked while their owner is missing."""
         return [spec for spec in self.tables.values() if self.owner_link(spec)]
 
+    def group(self, feed_group: str) -> list[str]:
+        """The feeds that follow one timetable."""
+        feeds = [spec.name for spec in self.feeds if spec.feed_group == feed_group]
+        if not feeds:
+            raise ValueError(f"no feed is in the group {feed_group}")
+        return feeds
+
+    def only(self, table: str) -> Registry:
+        """A registry of one stored table and its parents, which keeps plans about that table small."""
+        needed = {table, self.owner.name, *(key.parent for key in self.tables[table].foreign_keys)}
+        return Registry((self.tables[name] for name in needed), self.owner.name)
+
     def owner_link(self, spec: TableSpec) -> ForeignKey | None:
         return next((key for key in spec.foreign_keys if key.parent == self.owner.name), None)
 
@@ -125,6 +143,8 @@ class Registry:
         missing = {*spec.key, FLAG} - set(spec.column_names)
         if missing:
             raise ValueError(f"{spec.name} lacks the columns {sorted(missing)}")
+        if reserved := RESERVED_COLUMNS.intersection(spec.column_names):
+            raise ValueError(f"{spec.name} has the reserved columns {sorted(reserved)}; rename them with aliases")
         for key in spec.foreign_keys:
             parent = self.tables.get(key.parent)
             if key.column not in spec.key:

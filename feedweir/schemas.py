@@ -11,6 +11,7 @@ OUTCOMES = "delivery_outcomes"
 LAST_GOOD = "last_good_payloads"
 REFUSED = "refused_payloads"
 REPLAYS = "latest_replay"
+RELEASED = "released_rows"
 
 # A scope is one unit of work: once it is done, it is not run again unless forced.
 SCOPE = ("feed_name", "requested_date", "execution_context", "execution_window")

@@ -97,7 +97,7 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _with_body(found: DataFrame, root: str) -> DataFrame:
+def with_body(found: DataFrame, root: str) -> DataFrame:
     """Replace `path` by `body`, the file's text; null if there is no file or it is not UTF-8."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +118,11 @@ def _with_body(found: DataFrame, root: str) -> DataFrame:
     return with_content.withColumn("body", F.expr("try_validate_utf8(CAST(content AS string))")).drop("path", "content")
 
 
-def scan_landing_folder(spark: SparkSession, root: str, registry: Registry) -> DataFrame:
+def find_feed_files(spark: SparkSession, root: str, registry: Registry) -> DataFrame:
     """Look for every expected feed in every folder that holds a file.
 
     A feed's file is named as the registry spells it, or else in lower case. Returns the folder, `feed_name`,
-    `http_status` (200 if found, else 404), `file_name`, `file_bytes` and `body`.
+    `http_status` (200 if found, else 404), `file_name`, `file_bytes` and the `path` below `root`.
     """
     feeds = [spec.feed_name for spec in registry.feeds]
     sought = [name + SUFFIX for feed in feeds for name in {feed, feed.lower()}]
@@ -130,10 +130,9 @@ def scan_landing_folder(spark: SparkSession, root: str, registry: Registry) -> D
     folders = _list_files(spark, root).groupBy(*_FOLDER)
     folders = folders.agg(F.collect_list(F.when(F.col("file.file_name").isin(sought), F.col("file"))).alias("files"))
     named = "get(filter(files, file -> file.file_name = concat({}, '" + SUFFIX + "')), 0)"
-    found = (
+    return (
         folders.repartition(spark.sparkContext.defaultParallelism)
         .withColumn("feed_name", F.explode(constant(feeds, "array<string>")))
         .withColumn("file", F.expr(f"coalesce({named.format('feed_name')}, {named.format('lower(feed_name)')})"))
         .selectExpr(*_FOLDER, "feed_name", "if(file IS NULL, 404, 200) AS http_status", "file.*")
     )
-    return _with_body(found, root)

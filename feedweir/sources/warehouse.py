@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -56,7 +57,12 @@ class Warehouse:
         return self._given_registry or Registry.from_table(self.read(REGISTRY))
 
     def exists(self, name: str) -> bool:
-        return name in self._current["tables"] or self._seed_path(name) is not None
+        return name in self._current["tables"] or self.seed_path(name) is not None
+
+    def seed_path(self, name: str) -> str | None:
+        """Where the table's starting rows lie, if it has any."""
+        file_name = f"{name}.parquet"
+        return f"{self._seed.path}/{file_name}" if self._seed and self._seed.has(file_name) else None
 
     def mark(self, name: str) -> object:
         """What the latest release that set this mark recorded, such as a stream's last batch."""
@@ -69,7 +75,7 @@ class Warehouse:
         """
         table = self._table(name)
         columns = self._schema(name, schema)
-        seed = self._seed_path(name) if table["seeded"] else None
+        seed = self.seed_path(name) if table["seeded"] else None
         parts = [self.spark.read.schema(columns).parquet(seed)] if seed else []
         if written := _chosen(table["folders"], folders or bool):
             parts.append(self._read_folders(name, written, columns))
@@ -96,7 +102,7 @@ class Warehouse:
 
     def stream(self, name: str, schema: str | None = None, **options: str) -> DataFrame:
         """A seed table as a file stream: files added to it later arrive as new micro-batches."""
-        path = self._seed_path(name)
+        path = self.seed_path(name)
         if path is None:
             raise FileNotFoundError(f"there is no {name}.parquet to stream")
         # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
@@ -133,10 +139,6 @@ class Warehouse:
     def _table(self, name: str) -> dict:
         return self._current["tables"].get(name, {"seeded": True, "folders": []})
 
-    def _seed_path(self, name: str) -> str | None:
-        file_name = f"{name}.parquet"
-        return f"{self._seed.path}/{file_name}" if self._seed and self._seed.has(file_name) else None
-
     def _schema(self, name: str, given: str | None = None) -> StructType:
         if name in self._current["tables"]:
             return StructType.fromJson(self._table(name)["schema"])
@@ -149,11 +151,11 @@ class Warehouse:
 
 
 class Release:
-    """The writes of one job. Each table may be written once; different tables may be written at once."""
+    """The writes of one job. They may be made from several threads."""
 
     def __init__(self, warehouse: Warehouse, number: int):
         self._warehouse = warehouse
-        self._folder = f"release={number:010}_{uuid.uuid4().hex[:8]}"
+        self._lock = threading.Lock()
         self.number = number
         self.tables: dict[str, dict] = {}
         self.marks: dict[str, object] = {}
@@ -171,19 +173,22 @@ class Release:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` without rewriting what the table holds. Returns `rows` as read back."""
-        return self._write(name, rows, None, self._warehouse._table(name))
+        return self._write(name, rows, None, None)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: dict) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, start: dict | None) -> DataFrame:
         if name in SCHEMAS:
             rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
         partition_by = partition_by or PARTITIONED_BY.get(name)
-        path = f"{self._warehouse.root}/{name}/{self._folder}"
+        folder = f"release={self.number:010}_{uuid.uuid4().hex[:8]}"
+        path = f"{self._warehouse.root}/{name}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
-        folders = [self._folder]
+        written = [folder]
         if partition_by:
-            folders = [f"{self._folder}/{part}" for part in Folder(rows.sparkSession, path).names() if "=" in part]
-        self.tables[name] = {**kept, "folders": kept["folders"] + folders, "schema": rows.schema.jsonValue()}
-        return self._warehouse._read_folders(name, [self._folder], rows.schema)
+            written = [f"{folder}/{part}" for part in Folder(rows.sparkSession, path).names() if "=" in part]
+        with self._lock:
+            table = start or self.tables.get(name) or self._warehouse._table(name)
+            self.tables[name] = {**table, "folders": table["folders"] + written, "schema": rows.schema.jsonValue()}
+        return self._warehouse._read_folders(name, [folder], rows.schema)
 
 
 def _chosen(folders: list[str], wanted: Callable[[str], bool]) -> list[str]:

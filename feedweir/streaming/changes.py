@@ -27,37 +27,36 @@ def keep_latest_changes(job: StreamJob, bulk: DataFrame, spec: TableSpec) -> Str
     def write(batch: DataFrame, release: Release) -> None:
         release.replace(job.name, latest_changes(job.with_stored(job.name, batch), spec, "batch_id"))
 
-    return job.start(changes, write)
+    return job.start(changes, write, reads_once=True)
 
 
 def watch_deletes(job: StreamJob, bulk: DataFrame) -> StreamingQuery:
     """Keep each hour's rows, upserts and deletes, with an alarm for mass deletes, in the job's table.
 
-    To count a repeated row once, the stream remembers one bit per row: a word holds 64 neighbouring
-    rows of a batch. Only the hours that a micro-batch touches are counted again.
+    A repeat may come at any time, so the rows seen can never be forgotten. They are kept as a table with one
+    bit per row: a word holds 64 neighbouring rows of a batch. Only the hours that a micro-batch touches are
+    counted again.
     """
-    bits = (
-        F.expr(f"bit_or(if({counted}, shiftleft(1L, CAST(row_seq & 63 AS int)), 0L)) AS {name}")
-        for name, counted in _COUNTED.items()
-    )
-    words = (
-        bulk.withColumn(FLAG, clean_flag(FLAG))
-        .selectExpr(f"{_HOUR_START} AS hour_start", "batch_id", "shiftright(row_seq, 6) AS word", "row_seq", FLAG)
-        .groupBy(*_WORD)
-        .agg(*bits)
+    placed = bulk.withColumn(FLAG, clean_flag(FLAG)).selectExpr(
+        f"{_HOUR_START} AS hour_start",
+        "batch_id",
+        "shiftright(row_seq, 6) AS word",
+        "shiftleft(1L, CAST(row_seq & 63 AS int)) AS bit",
+        FLAG,
     )
+    bits = [F.expr(f"bit_or(if({counted}, bit, 0L)) AS {name}") for name, counted in _COUNTED.items()]
     seen_table = f"{job.name}_seen"
 
     def write(batch: DataFrame, release: Release) -> None:
-        seen = job.with_stored(seen_table, batch)
+        words = release.append(seen_table, batch.groupBy(*_WORD).agg(*bits))
+        hours = _count_hours(words)
         if job.warehouse.exists(job.name):
-            touched = lookup(seen, pin(batch.select("hour_start").distinct()), ["hour_start"], "left_semi")
-            release.replace(job.name, upsert(job.warehouse.read(job.name), _count_hours(touched), ["hour_start"]))
-        else:
-            release.replace(job.name, _count_hours(seen))
-        release.append(seen_table, batch)
+            touched = pin(words.select("hour_start").distinct())
+            recounted = _count_hours(lookup(job.with_stored(seen_table, words), touched, ["hour_start"], "left_semi"))
+            hours = upsert(job.result(), recounted, ["hour_start"])
+        release.replace(job.name, hours)
 
-    return job.start(words, write, "update")
+    return job.start(placed, write, reads_once=True)
 
 
 def _count_hours(words: DataFrame) -> DataFrame:

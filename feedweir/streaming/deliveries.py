@@ -40,7 +40,8 @@ def run_scheduler(
 
 
 def _screened(job: StreamJob, deliveries: DataFrame, table: str, settings: Settings) -> DataFrame:
-    return screen_deliveries(spread(deliveries.where(is_for(table))), job.warehouse.registry, settings, hashed=False)
+    registry = job.warehouse.registry.only(table)
+    return screen_deliveries(spread(deliveries.where(is_for(table))), registry, settings, hashed=False)
 
 
 def ingest_table(
@@ -69,7 +70,7 @@ def ingest_table(
         side_by_side(
             warehouse.spark,
             lambda: merge_late(changes.where("NOT parked"), change_rows, release),
-            lambda: park_rows(warehouse, release, changes.where("parked"), spec, now or utc_now()),
+            lambda: park_rows(warehouse, release, changes.where("parked"), spec, now or utc_now(), change_rows),
             lambda: record_refused(release, screened, "delivery", "delivery_id"),
         )
 

@@ -12,6 +12,8 @@ from feedweir.sources.scratch import Scratch
 from feedweir.sources.warehouse import Release, Warehouse
 
 Marks = dict[str, object]
+Write = Callable[[DataFrame, Release], None]
+Publish = Callable[[DataFrame, Marks], None]
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class StreamJob:
     name: str
     every: str | None = None
 
-    def start(self, rows: DataFrame, write: Callable[[DataFrame, Release], object], mode: str = "append") -> StreamingQuery:
+    def start(self, rows: DataFrame, write: Write, mode: str = "append", reads_once: bool = False) -> StreamingQuery:
         """Have `write` add each micro-batch to a release."""
 
         def publish(batch: DataFrame, marks: Marks) -> None:
@@ -35,20 +37,24 @@ class StreamJob:
                 release.marks.update(marks)
                 write(batch, release)
 
-        return self.start_publishing(rows, publish, mode)
+        return self.start_publishing(rows, publish, mode, reads_once)
 
     def start_publishing(
-        self, rows: DataFrame, publish: Callable[[DataFrame, Marks], object], mode: str = "append"
+        self, rows: DataFrame, publish: Publish, mode: str = "append", reads_once: bool = False
     ) -> StreamingQuery:
-        """Have `publish` handle each micro-batch. It must set the given marks in its last release."""
+        """Have `publish` handle each micro-batch. It must set the given marks in its last release.
+
+        Unless it `reads_once`, it gets the micro-batch as a written table, which it may read freely.
+        """
         mark = f"stream {self.name}"
 
         def handle(batch: DataFrame, number: int) -> None:
+            if self.warehouse.mark(mark) == number:
+                # Stateful operators commit only as the micro-batch runs, so even a repeat must be run.
+                batch.write.format("noop").mode("append").save()
+                return
             with Scratch(self.warehouse.spark) as scratch:
-                # The micro-batch is computed once, even if repeated, since stateful operators commit as it runs.
-                settled = scratch.keep(batch)
-                if self.warehouse.mark(mark) != number:
-                    publish(settled, {mark: number})
+                publish(batch if reads_once else scratch.keep(batch), {mark: number})
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
