@@ -13,6 +13,7 @@ from feedweir.operators.joins import lookup
 from feedweir.operators.merge import key_is_complete
 from feedweir.operators.ordered import OrderedGroups, last_before, total_before
 from feedweir.registry import TableSpec, quoted
+from feedweir.session import side_by_side
 from feedweir.sources.scratch import pin
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -178,8 +179,11 @@ def failure_risk(
     ended = ledger.where(training & ~has_status(status.STARTED))
     overall = ended.select((F.count_if(is_failed()) + 0.5) / (F.count("*") + 1)).scalar()
 
-    runs = recent_record(ledger, depth)
-    learned = runs.where(training).groupBy(*record).agg(F.expr("count(*) AS seen"), F.expr("count_if(failed) AS seen_failing"))
+    # A training run's record is made of training runs only, or a late backfill would let later outcomes in.
+    taught, runs = side_by_side(
+        ledger.sparkSession, lambda: recent_record(ledger.where(training), depth), lambda: recent_record(ledger, depth)
+    )
+    learned = taught.groupBy(*record).agg(F.expr("count(*) AS seen"), F.expr("count_if(failed) AS seen_failing"))
     possible_records = 3 * (depth + 1) ** 2
     guess = f"(recent_failures + {prior_runs} * overall) / (recent_runs + {prior_runs})"
     risk = f"(coalesce(seen_failing, 0) + {trust_runs} * {guess}) / (coalesce(seen, 0) + {trust_runs}) AS risk"

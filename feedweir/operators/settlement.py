@@ -178,9 +178,10 @@ def settle(runs: DataFrame, run_count: int, keys: ForeignKeyCheck) -> Settled:
 def _judge(assumed: DataFrame, key_breakers: DataFrame) -> DataFrame:
     """Judge all runs afresh. A run is `surprising` if it upsets an assumption that later runs rest on."""
     runs = refuse(assumed.drop(*VERDICT).select("*", "own.*"), key_breakers)
+    runs = runs.withColumn("would_fail", F.expr(f"status NOT IN {status.DONE}"))
 
     # A forced run decides its scope's state. An unforced one can only close a scope, never reopen it.
-    ends_done = f"(status IN {status.DONE} OR rescued)"
+    ends_done = "(rescued OR NOT would_fail)"
     gated = _BY_SCOPE.scan(runs, done_earlier=last_before(f"if(forced OR {ends_done}, {ends_done}, NULL)"))
     proceeds = "forced OR NOT coalesce(done_earlier, was_done)"
     gated = gated.withColumns({name: F.expr(f"if({proceeds}, {name}, NULL)") for name in VERDICT})
@@ -188,6 +189,7 @@ def _judge(assumed: DataFrame, key_breakers: DataFrame) -> DataFrame:
 
     merged = f"(({IS_GOOD}) IS TRUE)"
     # A payload that would fail is done after all if it repeats the last good one.
-    rescued = f"((status = '{status.SKIPPED_SAME_DATA}' AND own.status NOT IN {status.DONE}) IS TRUE)"
+    rescued = f"((would_fail AND status = '{status.SKIPPED_SAME_DATA}') IS TRUE)"
     surprising = f"(merged <> {merged} AND seen_later) OR rescued <> {rescued}"
-    return judged.withColumns({"surprising": F.expr(surprising), "merged": F.expr(merged), "rescued": F.expr(rescued)})
+    found = {"surprising": F.expr(surprising), "merged": F.expr(merged), "rescued": F.expr(rescued)}
+    return judged.withColumns(found).drop("would_fail")

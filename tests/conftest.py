@@ -4,12 +4,15 @@ import os
 
 import pytest
 
+from feedweir import Warehouse
 from feedweir.operators import joins
 from feedweir.session import build_session
+from tests.worlds import RandomWorld, write_world
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR that whole queries run on")
+    parser.addoption("--world", default=1, type=int, help="the seed of the random tables")
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +20,8 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run many tiny jobs, for which quick compilation beats fast compiled code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with a clock change in March shows that no result depends on the session's zone.
@@ -38,3 +43,19 @@ def as_if_huge(monkeypatch):
     """Make small inputs take the paths meant for large ones: no broadcasts, and hot groups split or salted."""
     monkeypatch.setattr(joins, "BROADCAST_CELLS", -1)
     monkeypatch.setattr(joins, "GROUP_ROWS", 7)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory, request) -> str:
+    """Random tables full of odd rows."""
+    return write_world(tmp_path_factory.mktemp("odd"), **RandomWorld(request.config.getoption("--world")).tables())
+
+
+@pytest.fixture
+def warehouse_of(spark, tmp_path):
+    """Builds a warehouse that starts from the given rows."""
+
+    def build(**tables) -> Warehouse:
+        return Warehouse(spark, str(tmp_path / "warehouse"), write_world(tmp_path / "seed", **tables))
+
+    return build

@@ -54,7 +54,8 @@ class Entry:
 
     @property
     def identity(self):
-        values = tuple(self.values.get(name) for name in self.feed.types) if self.feed else None
+        values = (self.values.get(name) for name in (self.feed.types if self.feed else ()))
+        values = tuple("NaN" if value != value else value for value in values)
         return self.row["feed_name"], self.row["requested_date"], values
 
     @property

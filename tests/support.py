@@ -1,20 +1,32 @@
-"""Comparing results."""
+"""Making small inputs and comparing results."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def evaluate(spark: SparkSession, texts: Iterable[str | None], function: Callable[[Column], Column]) -> list:
+    """What a column function makes of each text, in order."""
+    frame = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return [value for (value,) in frame.select(function(F.col("text"))).collect()]
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _countable(rows: Iterable[tuple]) -> Counter:
     return Counter(tuple("NaN" if isinstance(it, float) and math.isnan(it) else it for it in row) for row in rows)
 

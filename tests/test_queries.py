@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -29,6 +30,15 @@ OWN_CHOICE = {
 }
 ENDS_WITH_JSON = ("explode_payloads", "archive_payloads")
 
+# Whole loads meet the random tables in test_load.py, which also checks everything they write.
+WHOLE_LOADS = ("daily_load", "backfill_week", "scheduled_cycle", "scheduler_stream")
+
+# Between them, these use every join and window that has another plan for large inputs.
+WITH_LARGE_INPUT_PLANS = (
+    "apply_changes change_history changed_rows stale_overwrites classify_deliveries payload_fingerprints "
+    "replay_conflicts idempotency_gate failure_streaks feed_outages volume_anomalies"
+).split()
+
 
 def check_against_sql(spark, data_dir, name):
     columns, rows = run_sql(data_dir, stated_in_sql(name))
@@ -48,11 +58,30 @@ def check_against_brute_force(spark, data_dir, name):
     assert_same_rows(rows, getattr(expected, name)(Store(data_dir)))
 
 
-@pytest.mark.parametrize("name", IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    check_against_sql(spark, data_dir, name)
+def check(spark, data_dir, name):
+    (check_against_sql if name in IN_SQL else check_against_brute_force)(spark, data_dir, name)
+
+
+@pytest.fixture(scope="class")
+def checks(request, spark):
+    """The selected checks of a class, already running. On tiny tables Spark mostly waits, so four run at once."""
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    folders = {tables: request.getfixturevalue(tables) for tables in {it["tables"] for it in selected}}
+    pool = ThreadPoolExecutor(4)
+    yield {(it["tables"], it["name"]): pool.submit(check, spark, folders[it["tables"]], it["name"]) for it in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestQueries:
+    @pytest.mark.parametrize(
+        ("tables", "name"),
+        [("data_dir", name) for name in BY_BRUTE_FORCE + IN_SQL]
+        + [("odd_dir", name) for name in BY_BRUTE_FORCE + IN_SQL if name not in WHOLE_LOADS],
+    )
+    def test_result(self, checks, tables, name):
+        checks[tables, name].result()
 
 
-@pytest.mark.parametrize("name", BY_BRUTE_FORCE)
-def test_query_matches_brute_force(spark, data_dir, name):
-    check_against_brute_force(spark, data_dir, name)
+@pytest.mark.parametrize("name", WITH_LARGE_INPUT_PLANS)
+def test_result_with_the_plans_for_large_inputs(spark, odd_dir, as_if_huge, name):
+    check(spark, odd_dir, name)
