@@ -16,7 +16,6 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_ROW_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Numbers that the parser would read as doubles: those with an exponent, and very long ones.
 _INEXACT_NUMBER = r"\d(?:[eE][+-]?\d++|[\d.]{38})\s*+(?:[,\]}]|\z)"
@@ -51,11 +50,6 @@ def fingerprint(text: Column) -> Column:
     return F.sha2(canonical_json(text), 256)
 
 
-def row_to_json(row: Column) -> Column:
-    """A struct as a JSON object that keeps its null fields and its microseconds."""
-    return F.to_json(row, _ROW_FORMAT)
-
-
 def field_any_case(record: Column, wanted: Column | str) -> Column:
     """The value of the record's first field with the lower-case name `wanted`, ignoring case but not padding."""
     spellings = F.filter(F.map_keys(record), lambda name: F.lower(name) == wanted)

@@ -85,16 +85,21 @@ def with_match(rows: DataFrame, table_keys: DataFrame, name: str, table_rows: in
 
 
 def split_by_keys(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], change_rows: int
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], change_rows: int, exact: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Part a table into the rows that must meet the changes and rows that surely need not.
 
     With few changes, their keys are broadcast, and the bulk of the table passes through unshuffled.
-    With many, the whole table takes part. `change_rows` is an upper bound on the rows of `changes`.
+    With many, the whole table takes part, unless the split must be `exact`. `change_rows` is an upper
+    bound on the rows of `changes`.
     """
-    if not fits_broadcast(change_rows, len(keys)):
+    named = changes.select(*keys)
+    if fits_broadcast(change_rows, len(keys)):
+        named = F.broadcast(named)
+    elif exact:
+        named = named.distinct()
+    else:
         return stored, stored.limit(0)
-    named = F.broadcast(changes.select(*keys))
     return stored.join(named, list(keys), "left_semi"), stored.join(named, list(keys), "left_anti")
 
 

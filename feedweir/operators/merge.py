@@ -18,10 +18,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import constant
 from feedweir.functions.text import CHANGE_FLAGS, DELETE_FLAG, UPSERT_FLAGS
 from feedweir.operators.joins import latest_by, lookup, split_by_keys, upsert
-from feedweir.registry import FLAG, TableSpec, quoted
+from feedweir.registry import FLAG, TableSpec, quoted, text_literal
 
 # SQL over a cleaned flag. PRECEDENCE rises in the order in which a batch's changes take effect.
 ACTS = f"flag IN {CHANGE_FLAGS}"
@@ -114,39 +113,18 @@ def insert_if_absent(stored: DataFrame, changes: DataFrame, spec: TableSpec) ->
     return stored.unionByName(absent, allowMissingColumns=True)
 
 
-def _with_stored_row(winners: DataFrame, stored: DataFrame, spec: TableSpec, columns: list[str], how: str) -> DataFrame:
-    renamed = (f"{quoted(name)} AS {quoted(f'stored_{name}')}" for name in columns)
-    return lookup(winners, stored.selectExpr(*map(quoted, spec.key), "true AS is_stored", *renamed), spec.key, how)
-
-
-def _differs(spec: TableSpec, name: str) -> str:
-    unequal = f"{quoted(name)} IS DISTINCT FROM {quoted(f'stored_{name}')}"
-    return unequal if name == FLAG else f"supplied[{spec.position(name)}] AND {unequal}"
-
-
 def changed_rows(stored: DataFrame, winners: DataFrame, spec: TableSpec) -> DataFrame:
     """The winning upserts that would insert or alter a row, with `change_type` and `changed_columns`."""
-    differing = F.expr(f"array({', '.join(_differs(spec, name) for name in spec.non_key)})")
-    names = F.zip_with(differing, constant(spec.non_key, "array<string>"), lambda differs, name: F.when(differs, name))
-    compared = _with_stored_row(winners, stored, spec, spec.non_key, "left").select(
-        *winners.columns,
-        F.expr("if(is_stored, 'update', 'insert') AS change_type"),
-        F.when(F.col("is_stored"), F.array_join(names, ",")).alias("changed_columns"),
-    )
-    return compared.where("changed_columns IS DISTINCT FROM ''")
 
+    def name_if_changed(name: str) -> str:
+        sent = "true" if name == FLAG else f"supplied[{spec.position(name)}]"
+        return f"if({sent} AND {quoted(name)} IS DISTINCT FROM {quoted(f'stored_{name}')}, {text_literal(name)}, NULL)"
 
-def changed_cells(stored: DataFrame, winners: DataFrame, spec: TableSpec, data_type: str) -> DataFrame:
-    """One row per stored value of `data_type` that a winning upsert would replace with another."""
-    names = [name for name in spec.non_key if spec.type_of(name) == data_type]
-    side_by_side = _with_stored_row(winners, stored, spec, names, "inner").select(
-        "batch",
-        *spec.key,
-        constant(names, "array<string>").alias("column_name"),
-        F.expr(f"array({', '.join(f'supplied[{spec.position(name)}]' for name in names)}) AS supplied"),
-        F.expr(f"array({', '.join(quoted(f'stored_{name}') for name in names)}) AS old_value"),
-        F.expr(f"array({', '.join(map(quoted, names))}) AS new_value"),
+    renamed = (f"{quoted(name)} AS {quoted(f'stored_{name}')}" for name in spec.non_key)
+    both = lookup(winners, stored.selectExpr(*map(quoted, spec.key), "true AS is_stored", *renamed), spec.key)
+    compared = both.selectExpr(
+        *map(quoted, winners.columns),
+        "if(is_stored, 'update', 'insert') AS change_type",
+        f"if(is_stored, concat_ws(',', {', '.join(map(name_if_changed, spec.non_key))}), NULL) AS changed_columns",
     )
-    cells = F.inline(F.arrays_zip("column_name", "supplied", "old_value", "new_value"))
-    restated = side_by_side.select("batch", *spec.key, cells).where("supplied AND old_value IS DISTINCT FROM new_value")
-    return restated.drop("supplied")
+    return compared.where("changed_columns IS DISTINCT FROM ''")

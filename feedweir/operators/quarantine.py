@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import let, with_computed
-from feedweir.functions.coerce import coerce
+from feedweir.functions.coerce import TEXT, TIME, coerce, for_type
 from feedweir.functions.dates import moment
-from feedweir.functions.json import RECORD, field_any_case, parse_whole, row_to_json
-from feedweir.operators.fields import with_sources
+from feedweir.functions.json import RECORD, field_any_case, parse_whole
+from feedweir.operators.fields import data_types, table_columns, with_sources
 from feedweir.operators.joins import lookup, with_match
 from feedweir.operators.merge import ACTS, key_is_complete
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import owner_link, with_links
 from feedweir.operators.payloads import with_table_name
-from feedweir.operators.staging import cell, cells_of_row, per_table, supplied_columns, with_converted_columns, with_flags
+from feedweir.operators.staging import cells_of_row, per_table, supplied_columns, with_converted_columns, with_flags
 from feedweir.operators.timeline import Timeline, holds, misses_strict_parent, with_strict_flips
 from feedweir.registry import FLAG, Registry, TableSpec, quoted, text_literal
 from feedweir.settings import MAX_RETRIES
@@ -95,31 +94,26 @@ def stage_entries(queue: DataFrame, registry: Registry) -> DataFrame:
     return linked.withColumn("owner", F.expr(owner_link(registry, "owner_key"))).drop("owner_key")
 
 
-def _row_json(spec: TableSpec, value_of: Callable[[str], str]) -> Column:
-    def field(name: str) -> str:
-        # Adding zero turns -0.0 into 0.0, so that equal values give equal text.
-        return f"{value_of(name)}{' + 0D' if spec.type_of(name) == 'double' else ''} AS {quoted(name)}"
+def _row_json(registry: Registry, flag: str) -> Column:
+    """All columns of a staged row as a JSON object, nulls included. Equal values give equal text."""
 
-    return row_to_json(F.expr(f"struct({', '.join(map(field, spec.column_names))})"))
+    def member(text: Column, column: Column) -> Column:
+        def typed(data_type: str) -> Column:
+            value = text if data_type in (TEXT, TIME) else text.try_cast(data_type)
+            # Adding zero turns -0.0 into 0.0.
+            return (value + 0.0 if data_type == "double" else value).cast("variant")
 
+        is_flag = column["name"] == FLAG
+        return F.when(is_flag, F.col(flag).cast("variant")).when(F.isnotnull(text), for_type(column, types, typed))
 
-def typed_row_json(spec: TableSpec) -> Column:
-    """All columns of a typed row as a JSON object; equal values give equal text."""
-    return _row_json(spec, quoted)
+    columns, types = table_columns(registry), data_types(registry)
+    return F.to_json(F.map_from_arrays(columns["name"], F.zip_with("cells", columns, member)))
 
 
-def staged_row_json(registry: Registry, flag: str = FLAG) -> Column:
-    """The same text as `typed_row_json`, for a staged row of any child table."""
-    text = F.expr("CAST(NULL AS string)")
-    for spec in registry.children:
-        of_table = _row_json(spec, lambda name, spec=spec: flag if name == FLAG else cell(spec, name))
-        text = F.when(F.col("table_name") == spec.name, of_table).otherwise(text)
-    return text
-
-
-def with_row_payload(rows: DataFrame, row_json: Column) -> DataFrame:
-    """Add `row_payload` and its `payload_hash`."""
-    return rows.withColumn("row_payload", row_json).withColumn("payload_hash", F.sha2("row_payload", 256))
+def with_row_payload(staged: DataFrame, registry: Registry) -> DataFrame:
+    """Add the `row_payload` and `payload_hash` under which a staged row is queued."""
+    written = with_computed(staged, row_payload=_row_json(registry, FLAG))
+    return written.withColumn("payload_hash", F.sha2("row_payload", 256))
 
 
 def queued_identities(entries: DataFrame, registry: Registry) -> DataFrame:
@@ -127,7 +121,7 @@ def queued_identities(entries: DataFrame, registry: Registry) -> DataFrame:
 
     Other writers hash differently, so each entry counts under its stored hash and under that of its values.
     """
-    by_value = F.sha2(staged_row_json(registry, "sent_flag"), 256)
+    by_value = F.sha2(_row_json(registry, "sent_flag"), 256)
     hashes = F.explode(F.array("payload_hash", by_value)).alias("payload_hash")
     return entries.select("feed_name", "requested_date", hashes).where("payload_hash IS NOT NULL").distinct()
 

@@ -104,6 +104,11 @@ def screen_deliveries(
     return _screen(named.withColumn("body", usable), registry, settings, hashed, judge).drop("faults")
 
 
+def converted_rows(screened: DataFrame) -> int:
+    """How many rows the good ones among screened payloads hold."""
+    return screened.selectExpr("coalesce(sum(row_count), 0)").first()[0]
+
+
 def refuse(runs: DataFrame, delivery_ids: DataFrame) -> DataFrame:
     """Fail the good deliveries that would break a foreign key."""
     refused = delivery_ids.select("delivery_id").distinct().withColumn("breaks_key", F.lit(True))

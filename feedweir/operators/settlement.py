@@ -114,7 +114,7 @@ class ForeignKeyCheck:
         deciding = self._with_threatened(rows).where(f"itself IS NOT NULL OR size(strict) > 0 OR {may_hold_back}")
         columns = ["delivery_id", "cycle", "row_seq", *_KEY_FACTS]
         if self._replayed:
-            deciding = quarantine.with_row_payload(deciding, quarantine.staged_row_json(self.registry))
+            deciding = quarantine.with_row_payload(deciding, self.registry)
             columns += quarantine.IDENTITY
         return pin(deciding.select(*columns))
 

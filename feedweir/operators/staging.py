@@ -92,3 +92,14 @@ def typed_rows(staged: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """One table's staged rows with the table's own columns and types, and the cleaned flag."""
     columns = (FLAG if name == FLAG else f"{cell(spec, name)} AS {quoted(name)}" for name in spec.column_names)
     return staged.where(F.col("table_name") == spec.name).selectExpr(*keep, *columns)
+
+
+def keyed_rows(staged: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+    """One table's staged rows with only the key typed; the other values stay in `cells`."""
+    key = (f"{cell(spec, name)} AS {quoted(name)}" for name in spec.key)
+    return staged.where(F.col("table_name") == spec.name).selectExpr(*keep, *key, FLAG, "cells")
+
+
+def packed(spec: TableSpec) -> Column:
+    """The `cells` of a row that has the table's own columns."""
+    return F.expr(f"array({', '.join(f'CAST({quoted(name)} AS string)' for name in spec.column_names)})")

@@ -14,6 +14,7 @@ from feedweir.operators import batches, history
 from feedweir.operators.joins import spread
 from feedweir.operators.merge import changed_rows, merge_changes, winning_upserts
 from feedweir.operators.screening import verdict
+from feedweir.operators.staging import packed
 from feedweir.plans.queue import park_rows
 from feedweir.plans.tables import with_parked
 from feedweir.plans.verdicts import record_refused
@@ -99,7 +100,8 @@ class BulkChanges:
         return stale.withColumnRenamed("batch", "batch_id")
 
     def _park(self, release: Release, now: datetime) -> DataFrame:
-        parked = self._routed.where("parked").withColumn("feed_name", F.lit(self.spec.feed_name))
+        staged = {"feed_name": F.lit(self.spec.feed_name), "table_name": F.lit(self.spec.name), "cells": packed(self.spec)}
+        parked = self._routed.where("parked").withColumns(staged)
         return park_rows(self._warehouse, release, parked, self.spec, now, self._row_count)
 
     def _report_refused(self, release: Release) -> None:

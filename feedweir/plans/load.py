@@ -19,12 +19,13 @@ from feedweir.functions.binding import constant
 from feedweir.functions.dates import moment, utc_now
 from feedweir.functions.status import is_done
 from feedweir.operators import alerts, history, ledger, quarantine, reports, streaks
-from feedweir.operators.joins import latest_by, lookup, split_by_keys, spread, union_all, upsert, with_match
+from feedweir.operators.joins import latest_by, lookup, spread, union_all, upsert, with_match
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import with_links
 from feedweir.operators.screening import IS_GOOD, VERDICT, overrule, screen_deliveries, verdict
 from feedweir.operators.settlement import ForeignKeyCheck, QueueState, Settled, settle
-from feedweir.operators.staging import staged_rows, typed_rows
+from feedweir.operators.staged_merge import StagedMerge
+from feedweir.operators.staging import staged_rows
 from feedweir.operators.timeline import park_orphans
 from feedweir.plans.archive import archive_changed
 from feedweir.plans.queue import record_replay
@@ -206,10 +207,10 @@ class _Load:
         return self.scratch.keep(routed, "table_name").withColumn("batch", quarantine.delivery_batch())
 
     def _park(self, routed: DataFrame, queue: QueueState) -> DataFrame:
-        parked = quarantine.with_row_payload(routed.where("parked"), quarantine.staged_row_json(self.registry))
+        parked = quarantine.with_row_payload(routed.where("parked"), self.registry)
         fresh = quarantine.not_yet_queued(parked.drop("batch"), queue.identities, "step", "row_seq")
         last_id = self.warehouse.highest(QUEUE, "reject_id")
-        fresh = numbered(fresh, "reject_id", "step", "row_seq", after=last_id, at_most=parked.count())
+        fresh = numbered(fresh, "reject_id", "step", "row_seq", after=last_id, at_most=routed.where("parked").count())
         return quarantine.as_entries(fresh, self.registry, self.started_at)
 
     def _append_parked(self, release: Release, routed: DataFrame, queue: QueueState) -> None:
@@ -230,10 +231,9 @@ class _Load:
 
     def _merge(self, release: Release, spec: TableSpec, staged: DataFrame, change_rows: int) -> DataFrame:
         """Rewrite one table, and return what each delivery really upserted."""
-        changes = typed_rows(staged, spec, "batch", "row_seq", "supplied")
-        touched, untouched = split_by_keys(self.tables[spec.name], changes, spec.key, change_rows)
-        effects = self.scratch.keep(history.effects(history.trace_changes(touched, changes, spec, change_rows), spec))
-        release.replace(spec.name, history.final_rows(effects, spec).unionByName(untouched))
+        merge = StagedMerge(self.tables[spec.name], staged, spec, change_rows)
+        effects = self.scratch.keep(merge.effects())
+        release.replace(spec.name, merge.table_from(effects))
         return effects.where("batch.reject_id IS NULL").selectExpr("batch.step", "upserted", "growth")
 
     def _outcomes(self, runs: DataFrame, routed: DataFrame, upserted: list[DataFrame]) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from feedweir.operators import alerts, quarantine
 from feedweir.operators.joins import lookup, spread
-from feedweir.operators.merge import UPSERTS, merge_changes
+from feedweir.operators.merge import UPSERTS
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import LINK, stored_parents, with_links
 from feedweir.operators.payloads import is_for
-from feedweir.operators.staging import staged_rows, typed_rows
+from feedweir.operators.staged_merge import StagedMerge
+from feedweir.operators.staging import staged_rows
 from feedweir.operators.timeline import Timeline
 from feedweir.plans.verdicts import accepted_payloads, classified
 from feedweir.registry import TableSpec
@@ -29,22 +30,21 @@ from feedweir.sources.warehouse import Release, Warehouse
 def park_rows(
     warehouse: Warehouse, release: Release, parked: DataFrame, spec: TableSpec, now: datetime, at_most: int | None = None
 ) -> DataFrame:
-    """Queue one table's typed changes, which have `feed_name` and `requested_date`, and return the new entries.
+    """Queue one table's staged changes, which have `feed_name` and `requested_date`, and return the new entries.
 
     A row that the queue already holds for its feed and date, resolved or not, adds nothing. `at_most` is an
     upper bound on the rows, if one is known.
     """
-    registry = warehouse.registry
+    registry = warehouse.registry.only(spec.name)
     if registry.owner_link(spec) is None:
         return warehouse.empty(QUEUE)
     # An entry can only equal a parked row if its owner is missing too, which is much cheaper to find out.
     entries = quarantine.with_payload_key(spread(warehouse.read(QUEUE).where(is_for(spec.name))), registry.owner)
     waiting = lookup(entries, warehouse.owner_keys(), [registry.owner_key], "left_anti")
-    staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry.only(spec.name))
-    queued = quarantine.queued_identities(staged, registry.only(spec.name))
+    staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry)
+    queued = quarantine.queued_identities(staged, registry)
 
-    rows = quarantine.with_row_payload(parked, quarantine.typed_row_json(spec))
-    rows = rows.select(*quarantine.IDENTITY, "row_payload", "batch", "row_seq")
+    rows = quarantine.with_row_payload(parked, registry).select(*quarantine.IDENTITY, "row_payload", "batch", "row_seq")
     fresh = quarantine.not_yet_queued(rows, queued, "batch", "row_seq")
     last_id = warehouse.highest(QUEUE, "reject_id")
     fresh = numbered(fresh, "reject_id", "batch", "row_seq", after=last_id, at_most=at_most)
@@ -68,8 +68,7 @@ def merge_released(warehouse: Warehouse, release: Release, released: DataFrame)
     """Merge the rows that a replay released into their tables."""
 
     def merge(spec: TableSpec, change_rows: int) -> None:
-        changes = typed_rows(released, spec, "batch", "row_seq", "supplied")
-        release.replace(spec.name, merge_changes(warehouse.read(spec.name), changes, spec, change_rows))
+        release.replace(spec.name, StagedMerge(warehouse.read(spec.name), released, spec, change_rows).table())
 
     sizes = released.groupBy("table_name").count().collect()
     side_by_side(warehouse.spark, *(partial(merge, warehouse.registry.tables[name], rows) for name, rows in sizes))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from feedweir.operators.batches import mark_parked
 from feedweir.operators.joins import spread
-from feedweir.operators.merge import merge_changes
 from feedweir.operators.payloads import is_for
-from feedweir.operators.screening import screen_payloads
-from feedweir.operators.staging import staged_rows, typed_rows
+from feedweir.operators.screening import converted_rows, screen_payloads
+from feedweir.operators.staged_merge import StagedMerge
+from feedweir.operators.staging import keyed_rows, staged_rows
 from feedweir.plans.queue import park_rows
 from feedweir.plans.verdicts import accepted_payloads, classified, record_refused
 from feedweir.registry import Registry, TableSpec
@@ -24,14 +24,14 @@ from feedweir.sources.warehouse import Warehouse
 
 
 def arrival_changes(payloads: DataFrame, registry: Registry, spec: TableSpec, id_column: str) -> DataFrame:
-    """The rows of screened payloads as typed changes; each payload is a batch, in arrival order."""
+    """The staged rows of screened payloads, with their key typed. Each payload is a batch, in arrival order."""
     batched = payloads.withColumn("batch", F.struct("received_at", id_column))
     kept = ("feed_name", "requested_date", "batch")
-    return typed_rows(staged_rows(batched, registry, *kept), spec, *kept, "row_seq", "supplied")
+    return keyed_rows(staged_rows(batched, registry, *kept), spec, *kept, "table_name", "row_seq", "supplied")
 
 
 def with_parked(warehouse: Warehouse, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add `parked` to a table's typed changes, judged against the stored owners."""
+    """Add `parked` to a table's changes, whose key is typed, judged against the stored owners."""
     link = warehouse.registry.owner_link(spec)
     if link is None:
         return changes.withColumn("parked", F.lit(False))
@@ -51,9 +51,10 @@ def ingest_table(
         screened, runs = classified(warehouse, deliveries, scratch, table, settings)
         accepted, change_rows = accepted_payloads(screened, runs)
         changes = with_parked(warehouse, arrival_changes(accepted, registry, spec, "delivery_id"), spec)
+        merge = StagedMerge(stored, changes.where("NOT parked"), spec, change_rows)
         side_by_side(
             warehouse.spark,
-            lambda: release.replace(table, merge_changes(stored, changes.where("NOT parked"), spec, change_rows)),
+            lambda: release.replace(table, merge.table()),
             lambda: park_rows(warehouse, release, changes.where("parked"), spec, now, change_rows),
             lambda: record_refused(release, runs, "delivery", "delivery_id"),
         )
@@ -71,9 +72,10 @@ def rebuild_table(warehouse: Warehouse, table: str, settings: Settings = DEFAULT
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
         screened = scratch.keep(screen_payloads(spread(archived), warehouse.registry, settings))
         changes = with_parked(warehouse, arrival_changes(screened, warehouse.registry, spec, "payload_id"), spec)
+        merge = StagedMerge(warehouse.empty(table), changes.where("NOT parked"), spec, converted_rows(screened))
         side_by_side(
             warehouse.spark,
-            lambda: release.replace(table, merge_changes(warehouse.empty(table), changes.where("NOT parked"), spec)),
+            lambda: release.replace(table, merge.table()),
             lambda: record_refused(release, screened, "archive", "payload_id"),
         )
     return warehouse.read(table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
 from feedweir.functions.coerce import INTEGER_DIGITS, TEXT, TIME
-from feedweir.operators import fields, merge, parents, payloads, staging, timetable, validation
+from feedweir.operators import fields, merge, parents, payloads, staging, timetable, validation, wide
 from feedweir.operators.joins import spread
 from feedweir.plans.verdicts import accepted_payloads, classified
 from feedweir.registry import FLAG
@@ -154,8 +154,8 @@ def results_changed_cells(spark: SparkSession, data_dir: str, table: str = "resu
     screened, runs = classified(warehouse, warehouse.read(DELIVERIES), Scratch(spark), table)
     accepted, _ = accepted_payloads(screened, runs)
     rows = staging.staged_rows(accepted.withColumnRenamed("delivery_id", "batch"), warehouse.registry, "batch")
-    winners = merge.winning_upserts(staging.typed_rows(rows, spec, "batch", "row_seq", "supplied"), spec)
-    return merge.changed_cells(warehouse.read(table), winners, spec, "double").withColumnRenamed("batch", "delivery_id")
+    winners = merge.winning_upserts(staging.keyed_rows(rows, spec, "batch", "row_seq", "supplied"), spec)
+    return wide.changed_cells(warehouse.read(table), winners, spec, "double").withColumnRenamed("batch", "delivery_id")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

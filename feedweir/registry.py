@@ -13,8 +13,8 @@ MAX_FEEDS = 1_000
 
 # Columns that travel beside a table's own while it is merged, so a table cannot have them too.
 RESERVED_COLUMNS = frozenset(
-    """after batch batch_id before completed_at deleted feed_name final locked parked present received_at release
-    requested_date row_seq salt slice supplied""".split()
+    """after batch batch_id before cell cells completed_at deleted feed_name final locked parked present received_at
+    release requested_date row_seq salt slice supplied table_name""".split()
 )
 
 

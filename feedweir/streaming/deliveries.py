@@ -12,7 +12,8 @@ from feedweir.functions.dates import utc_now
 from feedweir.operators import merge, quarantine
 from feedweir.operators.joins import lookup, split_by_keys, spread, union_all
 from feedweir.operators.payloads import is_for
-from feedweir.operators.screening import screen_deliveries
+from feedweir.operators.screening import converted_rows, screen_deliveries
+from feedweir.operators.staging import typed_rows
 from feedweir.operators.timetable import window_start
 from feedweir.plans.load import load_deliveries
 from feedweir.plans.queue import park_rows
@@ -57,7 +58,7 @@ def ingest_table(
     writes_table = f"{job.name}_writes"
 
     def merge_late(changes: DataFrame, change_rows: int, release: Release) -> None:
-        writes = merge.column_writes(changes, spec)
+        writes = merge.column_writes(typed_rows(changes, spec, "batch", "row_seq", "supplied"), spec)
         earlier, others = split_by_keys(job.with_stored(writes_table, writes.limit(0)), changes, spec.key, change_rows)
         written = release.replace(writes_table, merge.last_writes(writes.unionByName(earlier), spec).unionByName(others))
         current, _ = split_by_keys(written, changes, spec.key, change_rows)
@@ -65,7 +66,7 @@ def ingest_table(
         release.replace(table, merge.apply_writes(touched, current, spec).unionByName(untouched))
 
     def write(screened: DataFrame, release: Release) -> None:
-        change_rows = screened.selectExpr("coalesce(sum(row_count), 0)").first()[0]
+        change_rows = converted_rows(screened)
         changes = with_parked(warehouse, arrival_changes(screened, warehouse.registry, spec, "delivery_id"), spec)
         side_by_side(
             warehouse.spark,

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from feedweir import Settings, Warehouse
+from feedweir.operators import staged_merge
 from feedweir.plans import load, runs
 from feedweir.schemas import ALERTS, ARCHIVE, DELIVERIES, LEDGER, OUTCOMES, QUEUE, ROW_COUNTS, SCOPE, SUMMARY
 from feedweir.streaming.deliveries import run_scheduler
@@ -74,12 +75,15 @@ def test_backfill_equals_loading_day_by_day_with_the_plans_for_large_inputs(spar
     assert warehouse.read(SUMMARY).count() == 7
 
 
-def test_a_repeated_cycle_spends_no_second_retry(spark, odd_dir):
+def test_a_cycle_with_the_plans_for_wide_tables_spends_no_second_retry_when_repeated(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(staged_merge, "WIDE_COLUMNS", 0)
     warehouse, store = Warehouse.copy_of(spark, odd_dir), Store(odd_dir)
     replayed = [row[:-1] for row in expected.scheduled_cycle(store)]
     for _ in range(2):
         assert_same_rows(runs.run_cycle(warehouse, DAY, now=NOW).drop("replayed_at"), replayed)
     assert_same_state(warehouse, store)
+    processed = warehouse.read(OUTCOMES).where("status IS NOT NULL")
+    assert_same_rows(processed.select("delivery_id", "feed_name", "status", *ROW_COUNTS), expected.daily_load(Store(odd_dir)))
     titles = {row.title for row in warehouse.read(ALERTS).collect()}
     assert {"Rows Rejected", "Rejected Row Retry Failed"} <= titles
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedweir import ColumnSpec, ForeignKey, Registry, TableSpec
-from feedweir.operators import history
+from feedweir.operators import staged_merge
 from feedweir.operators.merge import merge_changes
+from feedweir.operators.staging import packed
 from tests.support import assert_same_rows
 
 ID, FLAG = ColumnSpec("item id", "int"), ColumnSpec("flag", "string", 1)
@@ -33,7 +35,8 @@ CASES = {
 }
 
 
-def test_one_batch(spark):
+@pytest.mark.parametrize("wide_from", [0, 100])
+def test_one_batch(spark, monkeypatch, wide_from):
     cases = list(enumerate(CASES.values()))
     stored = spark.createDataFrame([(key, 1, "old", "A") for key, case in cases if case[0]], STOCK.schema)
     rows = [(1, seq, key, order, "new", flag, WITHOUT_NOTE) for key, case in cases for seq, (flag, order) in enumerate(case[1])]
@@ -42,9 +45,14 @@ def test_one_batch(spark):
 
     assert_same_rows(merge_changes(stored, changes, STOCK), after)
     assert_same_rows(merge_changes(merge_changes(stored, changes, STOCK), changes, STOCK, change_rows=99), after)
-    effects = history.effects(history.trace_changes(stored, changes, STOCK), STOCK)
-    assert_same_rows(history.final_rows(effects, STOCK), after)
-    assert_same_rows(effects.where("batch = 1 AND upserted").select("item id"), [(key,) for key, case in cases if case[3]])
+
+    monkeypatch.setattr(staged_merge, "WIDE_COLUMNS", wide_from)
+    sent = changes.dropna(subset=list(STOCK.key)).withColumn("note", F.lit(None))
+    merge = staged_merge.StagedMerge(stored, sent.withColumns({"table_name": F.lit("stock"), "cells": packed(STOCK)}), STOCK, 99)
+    assert_same_rows(merge.table_from(merge.effects()), after)
+    effects = merge.effects().where("batch = 1")
+    assert_same_rows(effects.where("upserted").select("item id"), [(key,) for key, case in cases if case[3]])
+    assert effects.agg(F.sum("growth")).first()[0] == len(after) - stored.count()
 
 
 _ROW = st.tuples(st.integers(0, 5), st.sampled_from([None, 1, 2]), st.sampled_from([None, "n"]), st.sampled_from("AODX"))
