@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,8 @@ def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
 def constant(value: object, data_type: str) -> Column:
     """A nested literal (maps, arrays, structs) from plain Python values."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()

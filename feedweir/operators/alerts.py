@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions import status
+from feedweir.functions.binding import one_row
 from feedweir.functions.dates import moment
 from feedweir.functions.status import has_status
 from feedweir.operators.ledger import ERROR_LENGTH
@@ -69,5 +70,5 @@ def replay_alerts(passes: DataFrame, now: datetime, max_retries: int = MAX_RETRI
 
 def job_alert(spark: SparkSession, title: str, detail: str, now: datetime) -> DataFrame:
     """The alert for a job that broke."""
-    job = spark.range(1, numPartitions=1).selectExpr("CAST(NULL AS bigint) AS id", "CAST(NULL AS string) AS feed_name")
+    job = one_row(spark).selectExpr("CAST(NULL AS bigint) AS id", "CAST(NULL AS string) AS feed_name")
     return _alerts(job, "job", "id", F.lit(title), F.lit(detail[:ERROR_LENGTH]), moment(now))

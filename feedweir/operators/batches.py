@@ -49,7 +49,8 @@ def mark_parked(rows: DataFrame, owner_keys: DataFrame) -> DataFrame:
 
 def with_route(bulk: DataFrame, owner_keys: DataFrame) -> DataFrame:
     """Add each row's `route`: parked, upsert, delete or ignored. Its own columns stay as sent."""
-    route = f"CASE WHEN parked THEN 'parked' WHEN {UPSERTS} THEN 'upsert' WHEN {DELETES} THEN 'delete' ELSE 'ignored' END"
+    route = f"""CASE WHEN parked THEN 'parked' WHEN {UPSERTS} THEN 'upsert' WHEN {DELETES} THEN 'delete'
+                     ELSE 'ignored' END"""
     cleaned = mark_parked(bulk, owner_keys).withColumns({"sent_flag": F.col(FLAG), FLAG: clean_flag(FLAG)})
     return cleaned.withColumns({"route": F.expr(route), FLAG: F.col("sent_flag")}).select(*bulk.columns, "route")
 

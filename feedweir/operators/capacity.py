@@ -112,7 +112,8 @@ def trailing_medians(loads: DataFrame, days: int) -> DataFrame:
     by_size = OrderedGroups(day, ["rows_received"])
     ranked = by_size.scan(by_size.split(histogram, bars), smaller=total_before("runs"))
     totals = histogram.groupBy(*day).agg(F.expr("sum(runs) AS baseline_runs"))
-    middle = lookup(ranked, totals, day, "inner", bars).where("baseline_runs BETWEEN 2 * smaller AND 2 * (smaller + runs)")
+    holds_a_middle_run = "baseline_runs BETWEEN 2 * smaller AND 2 * (smaller + runs)"
+    middle = lookup(ranked, totals, day, "inner", bars).where(holds_a_middle_run)
     return middle.groupBy(*day, "baseline_runs").agg(F.expr("avg(rows_received) AS median_rows"))
 
 
@@ -154,7 +155,8 @@ def recent_record(ledger: DataFrame, depth: int) -> DataFrame:
             last_outcome=last_before("if(is_finish, CAST(failed AS int), NULL)"),
         )
     )
-    older = scanned.where("is_finish").selectExpr("feed_name", f"finished + {depth} AS finished", "failures AS older_failures")
+    finishes = scanned.where("is_finish")
+    older = finishes.selectExpr("feed_name", f"finished + {depth} AS finished", "failures AS older_failures")
     return lookup(scanned.where("NOT is_finish"), older, ["feed_name", "finished"]).selectExpr(
         "run_id",
         "requested_date",

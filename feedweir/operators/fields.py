@@ -152,7 +152,8 @@ def dropped_fields(payloads: DataFrame, registry: Registry, payload_id: str) ->
         .withColumn("in_record", F.expr("array_intersect(map_keys(record), strangers)"))
         .withColumn("plain", F.transform("in_record", lambda name: normalize_name(name)))
         .selectExpr(payload_id, "table_name", "requested_date", "plain", "posexplode(in_record) AS (place, spelling)")
-        .selectExpr("*", "plain[place] AS field_name", "array_position(plain, plain[place]) = place + 1 AS first_in_row")
+        .selectExpr("*", "plain[place] AS field_name")
+        .selectExpr("*", "array_position(plain, field_name) = place + 1 AS first_in_row")
     )
     return carried.groupBy("table_name", "field_name").agg(
         F.count_distinct(payload_id).alias("payloads"),

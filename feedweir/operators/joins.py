@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +34,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if few_files else rows
 
 
+def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str]) -> DataFrame:
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    chosen = choose(F.expr(f"struct({others})"), F.struct(*order))
+    return rows.groupBy(*keys).agg(chosen.alias("chosen")).select(*keys, "chosen.*")
+
+
 def latest_by(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The row that is last by `order` for each key. Each task reduces its own rows before the shuffle."""
-    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    latest = F.max_by(F.expr(f"struct({others})"), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+    return _one_per_key(rows, keys, F.max_by, order)
+
+
+def earliest_by(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row that is first by `order` for each key."""
+    return _one_per_key(rows, keys, F.min_by, order)
 
 
 def fits_broadcast(row_count: int, width: int) -> bool:

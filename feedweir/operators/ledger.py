@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions import status
-from feedweir.functions.binding import constant
+from feedweir.functions.binding import constant, one_row
 from feedweir.functions.dates import date_array, moment, request_date_text
 from feedweir.functions.status import has_status, is_done
 from feedweir.operators.joins import latest_by, lookup, upsert, with_match
@@ -26,9 +26,7 @@ DAILY_WINDOW = "daily"
 def expected_feeds(spark: SparkSession, registry: Registry) -> DataFrame:
     """`feed_name` and `load_rank` of every feed in the registry."""
     feeds = [{"feed_name": spec.feed_name, "load_rank": spec.load_rank} for spec in registry.feeds]
-    return spark.range(1, numPartitions=1).select(
-        F.inline(constant(feeds, "array<struct<feed_name: string, load_rank: int>>"))
-    )
+    return one_row(spark).select(F.inline(constant(feeds, "array<struct<feed_name: string, load_rank: int>>")))
 
 
 def one_per_scope(ledger: DataFrame) -> DataFrame:
@@ -111,7 +109,8 @@ def backfill_requests(ledger: DataFrame, registry: Registry, days: Sequence[date
         )
     )
     grid = expected_feeds(ledger.sparkSession, registry).withColumn("requested_date", F.explode(date_array(days)))
-    remaining = grid.join(known, ["feed_name", "requested_date"], "left").where(~is_done("prior_status").eqNullSafe(True))
+    not_done = ~is_done("prior_status").eqNullSafe(True)
+    remaining = grid.join(known, ["feed_name", "requested_date"], "left").where(not_done)
     # At most feeds times days rows are left, so one partition can number them.
     return remaining.select(
         "feed_name",

@@ -103,7 +103,8 @@ class OrderedGroups:
         slices = rows.where(F.col(self.slice_column) >= 0).groupBy(*slice_keys).agg(*map(F.expr, summaries))
         from_other_slices = slices.selectExpr(*map(quoted, slice_keys), *carried)
         within_slice = rows.selectExpr("*", *_windows(scans, slice_keys, self.order))
-        return within_slice.join(from_other_slices, slice_keys, "left").selectExpr(*map(quoted, rows.columns), *combined)
+        both = within_slice.join(from_other_slices, slice_keys, "left")
+        return both.selectExpr(*map(quoted, rows.columns), *combined)
 
     def split_and_scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
         return self.scan(self.split(rows), **scans).drop(self.slice_column)

@@ -12,7 +12,7 @@ from feedweir.functions.coerce import TEXT, TIME, coerce, for_type
 from feedweir.functions.dates import moment
 from feedweir.functions.json import RECORD, field_any_case, parse_whole
 from feedweir.operators.fields import data_types, table_columns, with_sources
-from feedweir.operators.joins import lookup, with_match
+from feedweir.operators.joins import earliest_by, lookup, with_match
 from feedweir.operators.merge import ACTS, key_is_complete
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import owner_link, with_links
@@ -126,11 +126,14 @@ def queued_identities(entries: DataFrame, registry: Registry) -> DataFrame:
     return entries.select("feed_name", "requested_date", hashes).where("payload_hash IS NOT NULL").distinct()
 
 
-def not_yet_queued(parked: DataFrame, queued: DataFrame, *order: str) -> DataFrame:
-    """The first parked row, by `order`, of each identity that the queue lacks."""
-    others = ", ".join(quoted(name) for name in parked.columns if name not in IDENTITY)
-    first = parked.groupBy(*IDENTITY).agg(F.min_by(F.expr(f"struct({others})"), F.struct(*order)).alias("first"))
-    return first.join(queued, list(IDENTITY), "left_anti").select(*IDENTITY, "first.*")
+def first_of_each_identity(parked: DataFrame, *order: str) -> DataFrame:
+    """Of parked rows that are equal in feed, date and values, the first by `order`."""
+    return earliest_by(parked, IDENTITY, *order)
+
+
+def not_yet_queued(parked: DataFrame, queued: DataFrame) -> DataFrame:
+    """The parked rows, one per identity, that are not among `queued_identities`."""
+    return parked.join(queued, list(IDENTITY), "left_anti")
 
 
 def as_entries(parked: DataFrame, registry: Registry, now: datetime) -> DataFrame:
@@ -158,7 +161,8 @@ def replay_passes(
     a resolving one is added to `retry_count`. An entry's tries depend only on the timeline, so all cycles
     are worked out at once.
     """
-    known = with_strict_flips(presence.attach(with_retry_defaults(candidates), "owner", "owner_flips"), presence, registry)
+    owned = presence.attach(with_retry_defaults(candidates), "owner", "owner_flips")
+    final_pass = f"CAST(least(first_pass + {max_retries - 1}L - retry_count, {last_pass}) AS int)"
     can_merge = f"fits AND {holds('owner_flips', 'pass')} AND NOT {misses_strict_parent('pass')}"
     first_mergeable = f"array_min(filter(sequence(first_pass, final_pass, 1), pass -> {can_merge}))"
     outcome = f"""
@@ -167,7 +171,8 @@ def replay_passes(
              WHEN owner.parent_key IS NOT NULL AND NOT {holds('owner_flips', 'settled_in')} THEN 'pending'
              ELSE 'failed' END"""
     return (
-        known.selectExpr("*", f"CAST(least(first_pass + {max_retries - 1}L - retry_count, {last_pass}) AS int) AS final_pass")
+        with_strict_flips(owned, presence, registry)
+        .selectExpr("*", f"{final_pass} AS final_pass")
         .selectExpr("*", f"if(first_pass <= final_pass, {first_mergeable}, NULL) AS resolved_in")
         .selectExpr("*", "coalesce(resolved_in, final_pass) AS settled_in")
         .selectExpr("*", "greatest(settled_in - first_pass + 1, 0) AS passes")

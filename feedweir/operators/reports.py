@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions import status
+from feedweir.functions.binding import one_row
 from feedweir.functions.dates import date_array
 from feedweir.functions.status import has_status, is_done, is_failed
 from feedweir.functions.text import or_default
@@ -31,7 +32,7 @@ def summarize_days(ledger: DataFrame, also: Sequence[date] = ()) -> DataFrame:
     """
     runs = ledger.select("requested_date", "status", *ROW_COUNTS, "duration_seconds")
     if also:
-        blank = ledger.sparkSession.range(1, numPartitions=1).select(F.explode(date_array(also)).alias("requested_date"))
+        blank = one_row(ledger.sparkSession).select(F.explode(date_array(also)).alias("requested_date"))
         runs = runs.unionByName(blank, allowMissingColumns=True)
     return runs.groupBy(F.expr("requested_date AS summary_date")).agg(
         F.count_if(is_done()).alias("feeds_success"),
@@ -111,7 +112,11 @@ def missing_feeds(ledger: DataFrame, registry: Registry, days: Sequence[date]) -
         runs.select("feed_name", "requested_date", "status")
         .unionByName(expected, allowMissingColumns=True)
         .groupBy("feed_name", "requested_date")
-        .agg(F.expr("max(load_rank) AS load_rank"), F.expr("count(status) > 0 AS tried"), F.bool_or(is_done()).alias("done"))
+        .agg(
+            F.expr("max(load_rank) AS load_rank"),
+            F.expr("count(status) > 0 AS tried"),
+            F.bool_or(is_done()).alias("done"),
+        )
     )
     so_far = "OVER (PARTITION BY feed_name ORDER BY requested_date)"
     looked_back = per_day.selectExpr(
@@ -141,7 +146,8 @@ def non_success_runs(ledger: DataFrame, day: date) -> DataFrame:
 
 def run_history(ledger: DataFrame, limit: int = 10, error_length: int = 50) -> DataFrame:
     """The latest runs with their errors shortened for display."""
-    short_error = f"if(error_message <> '', concat(substring(error_message, 1, {error_length}), '...'), '-') AS short_error"
+    shortened = f"concat(substring(error_message, 1, {error_length}), '...')"
+    short_error = f"if(error_message <> '', {shortened}, '-') AS short_error"
     return latest_runs(ledger, limit).selectExpr(
         "position", "run_id", "feed_name", "requested_date", "status", "rows_received", "rows_rejected", short_error
     )

@@ -114,7 +114,8 @@ def refuse(runs: DataFrame, delivery_ids: DataFrame) -> DataFrame:
     refused = delivery_ids.select("delivery_id").distinct().withColumn("breaks_key", F.lit(True))
     message = "The payload names an unknown parent, or deletes a parent that has children"
     marked = runs.join(refused, "delivery_id", "left")
-    return overrule(marked, f"breaks_key AND {IS_GOOD}", verdict(status.FAILED, "reference", message)).drop("breaks_key")
+    failure = verdict(status.FAILED, "reference", message)
+    return overrule(marked, f"breaks_key AND {IS_GOOD}", failure).drop("breaks_key")
 
 
 def skip_repeats(runs: DataFrame, by_feed: OrderedGroups, first_hash: str = "NULL") -> DataFrame:

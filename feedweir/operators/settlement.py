@@ -80,7 +80,8 @@ class ForeignKeyCheck:
         self._replayed = replayed if cycles > 1 else None
         self._stored_parents = stored_parents(tables, registry)
 
-        rows = with_links(staged_rows(screened, registry, "delivery_id", "feed_name", "requested_date", "cycle"), registry)
+        staged = staged_rows(screened, registry, "delivery_id", "feed_name", "requested_date", "cycle")
+        rows = with_links(staged, registry)
         of_parents = rows.where(F.col("table_name").isin([spec.name for spec in registry.parents]))
         self._threatened = pin(of_parents.where(_NAMES_DELETED_PARENT).select("itself.*").distinct())
         self._threatened_count = self._threatened.count()
@@ -143,7 +144,8 @@ class ForeignKeyCheck:
     def _released(self, parked: DataFrame, presence: Timeline) -> DataFrame:
         """The deciding rows that a replay merges, whether they were queued before or are parked now."""
         queue = self._replayed
-        fresh = quarantine.not_yet_queued(parked, queue.identities, "step", "row_seq").selectExpr(
+        distinct = quarantine.first_of_each_identity(parked, "step", "row_seq")
+        fresh = quarantine.not_yet_queued(distinct, queue.identities).selectExpr(
             "row_seq AS reject_id", "requested_date", "step", "true AS fits", "cycle AS first_pass", *_KEY_FACTS
         )
         candidates = union_all([fresh, queue.candidates.selectExpr("*", "1 AS first_pass", "false AS resolved")])

@@ -22,7 +22,7 @@ class StagedMerge:
         self._change_rows = change_rows
         self._is_wide = len(spec.columns) > WIDE_COLUMNS
         self._changes = (keyed_rows if self._is_wide else typed_rows)(staged, spec, "batch", "row_seq", "supplied")
-        self._touched, self._untouched = split_by_keys(stored, self._changes, spec.key, change_rows, exact=self._is_wide)
+        self._touched, self._untouched = split_by_keys(stored, self._changes, spec.key, change_rows, self._is_wide)
 
     def table(self) -> DataFrame:
         """The table after the changes."""

@@ -65,7 +65,8 @@ def outages(ledger: DataFrame, limit: int = BREAKER_LIMIT) -> DataFrame:
 
 def since_last_done(attempts: DataFrame) -> DataFrame:
     """Of `finished_attempts`, each feed's last done run and the failures after it: all a breaker needs."""
-    last_done = attempts.where("NOT failed").groupBy("feed_name").agg(F.expr("max(struct(finished_at, run_id)) AS done"))
+    done = attempts.where("NOT failed")
+    last_done = done.groupBy("feed_name").agg(F.expr("max(struct(finished_at, run_id)) AS done"))
     known = lookup(attempts, pin(last_done), ["feed_name"])
     return known.where("done IS NULL OR struct(finished_at, run_id) >= done").drop("done")
 

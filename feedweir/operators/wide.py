@@ -53,7 +53,8 @@ def effects(stored: DataFrame, changes: DataFrame, spec: TableSpec, batches: int
         .withColumn("present", F.expr(UPSERTS))
     )
     is_flag = f"place = {spec.position(FLAG)}"
-    sent = _cells(touches, spec, f"deleted OR supplied[place] OR {is_flag}", f"if(present, if({is_flag}, flag, cell), NULL)")
+    value = f"if(present, if({is_flag}, flag, cell), NULL)"
+    sent = _cells(touches, spec, f"deleted OR supplied[place] OR {is_flag}", value)
     start = stored.select(*spec.key, packed(spec).alias("cells")).withColumns(
         {"batch": F.lit(None).cast(changes.schema["batch"].dataType), "deleted": F.lit(False), "present": F.lit(True)}
     )

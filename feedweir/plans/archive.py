@@ -14,10 +14,9 @@ from feedweir.operators.alerts import CLEANUP_FAILURE
 from feedweir.operators.joins import lookup
 from feedweir.operators.ordered import numbered
 from feedweir.plans.monitoring import raise_job_alert
-from feedweir.plans.verdicts import classified
+from feedweir.plans.verdicts import judge_deliveries
 from feedweir.schemas import ARCHIVE
 from feedweir.settings import DEFAULTS, Settings
-from feedweir.sources.scratch import Scratch
 from feedweir.sources.warehouse import Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,9 +44,8 @@ def archive_deliveries(warehouse: Warehouse, deliveries: DataFrame, settings: Se
     """Archive the changed payloads among `deliveries` without loading them."""
     if not settings.archive:
         return
-    with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
-        _, runs = classified(warehouse, deliveries, scratch, settings=settings)
-        archive_changed(warehouse, release, deliveries, runs, settings)
+    with warehouse.release() as release:
+        archive_changed(warehouse, release, deliveries, judge_deliveries(warehouse, deliveries, settings), settings)
 
 
 def purge_archive(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> int:

@@ -37,7 +37,8 @@ class BulkChanges:
 
     def _route(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing."""
-        return with_parked(self._warehouse, batches.changes_of(spread(self._bulk), chosen, self._batch_count), self.spec)
+        changes = batches.changes_of(spread(self._bulk), chosen, self._batch_count)
+        return with_parked(self._warehouse, changes, self.spec)
 
     @cached_property
     def _routed(self) -> DataFrame:
@@ -100,7 +101,8 @@ class BulkChanges:
         return stale.withColumnRenamed("batch", "batch_id")
 
     def _park(self, release: Release, now: datetime) -> DataFrame:
-        staged = {"feed_name": F.lit(self.spec.feed_name), "table_name": F.lit(self.spec.name), "cells": packed(self.spec)}
+        spec = self.spec
+        staged = {"feed_name": F.lit(spec.feed_name), "table_name": F.lit(spec.name), "cells": packed(spec)}
         parked = self._routed.where("parked").withColumns(staged)
         return park_rows(self._warehouse, release, parked, self.spec, now, self._row_count)
 

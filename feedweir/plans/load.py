@@ -7,7 +7,7 @@ parsed once and each table is rewritten once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import cached_property, partial
 
@@ -94,6 +94,7 @@ class _Load:
         self.run_count, cycle_keys, dates = overview.first()
         self.cycles = max(len(cycle_keys), 1)
         self.days = sorted({*days, *dates})
+        self.on_days = F.col("requested_date").isin(self.days)
         cycle = F.array_position(constant(sorted(cycle_keys), "array<bigint>"), cycle_key)
         self.deliveries = deliveries.withColumn("cycle", cycle.cast("int"))
 
@@ -118,11 +119,11 @@ class _Load:
     def _stage_queue(self) -> QueueState:
         """Read the entries that this load may duplicate or replay."""
         candidate = quarantine.is_candidate(self.settings.max_retries) & F.lit(self.replay)
-        same_day = F.col("requested_date").isin(self.days)
-        entries = quarantine.stage_entries(spread(self.warehouse.read(QUEUE).where(candidate | same_day)), self.registry)
+        needed = self.warehouse.read(QUEUE).where(candidate | self.on_days)
+        entries = quarantine.stage_entries(spread(needed), self.registry)
         if self.replay:
             entries = self.scratch.keep(entries)
-        identities = quarantine.queued_identities(entries.where(same_day), self.registry)
+        identities = quarantine.queued_identities(entries.where(self.on_days), self.registry)
         return QueueState(entries.where(candidate), identities, self.settings.max_retries)
 
     def _number_requests(self) -> DataFrame:
@@ -131,7 +132,7 @@ class _Load:
         ranks = {spec.name: spec.load_rank for spec in self.registry.feeds}
         rank = F.try_element_at(constant(ranks, "map<string,int>"), F.lower("feed_name"))
         requests = self.deliveries.select("delivery_id", *SCOPE, "forced", "received_at", "cycle")
-        requests = ledger.with_prior_status(requests, runs.where(F.col("requested_date").isin(self.days)))
+        requests = ledger.with_prior_status(requests, runs.where(self.on_days))
         requests = lookup(requests, self._last_good.withColumnRenamed("payload_hash", "first_hash"), ["feed_name"])
         requests = self._with_breaker(requests, runs).withColumns(
             {
@@ -161,7 +162,12 @@ class _Load:
         last_id = self.warehouse.highest(LEDGER, "run_id")
         scopes = requests.groupBy(*SCOPE).agg(F.expr(f"min(step) + {last_id} AS run_id"))
         with self.warehouse.release() as release:
-            release.replace(LEDGER, ledger.claim(self.warehouse.read(LEDGER), scopes, self.started_at))
+            self._update_ledger(release, lambda runs: ledger.claim(runs, scopes, self.started_at))
+
+    def _update_ledger(self, release: Release, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Write the ledger with the runs of this load's days updated. Other days pass through unshuffled."""
+        runs = self.warehouse.read(LEDGER)
+        return release.replace(LEDGER, union_all([update(runs.where(self.on_days)), runs.where(~self.on_days)]))
 
     def _settle(self, screened: DataFrame, requests: DataFrame, queue: QueueState) -> Settled:
         verdicts = screened.select(
@@ -177,7 +183,9 @@ class _Load:
         merged = latest_by(runs.where(IS_GOOD).select("feed_name", "payload_hash", "step"), ["feed_name"], "step")
         release.replace(LAST_GOOD, upsert(self._last_good, merged.drop("step"), ["feed_name"]))
 
-    def _merge_and_record(self, release: Release, screened: DataFrame, settled: Settled, queue: QueueState) -> DataFrame:
+    def _merge_and_record(
+        self, release: Release, screened: DataFrame, settled: Settled, queue: QueueState
+    ) -> DataFrame:
         routed = self._route(screened, settled)
         changes = routed.where("NOT parked").select(*_STAGED)
         if self.replay:
@@ -208,7 +216,8 @@ class _Load:
 
     def _park(self, routed: DataFrame, queue: QueueState) -> DataFrame:
         parked = quarantine.with_row_payload(routed.where("parked"), self.registry)
-        fresh = quarantine.not_yet_queued(parked.drop("batch"), queue.identities, "step", "row_seq")
+        distinct = quarantine.first_of_each_identity(parked.drop("batch"), "step", "row_seq")
+        fresh = quarantine.not_yet_queued(distinct, queue.identities)
         last_id = self.warehouse.highest(QUEUE, "reject_id")
         fresh = numbered(fresh, "reject_id", "step", "row_seq", after=last_id, at_most=routed.where("parked").count())
         return quarantine.as_entries(fresh, self.registry, self.started_at)
@@ -252,7 +261,7 @@ class _Load:
                 "duration_seconds": (F.col("finished_at") - moment(self.started_at)).cast("bigint"),
             }
         )
-        written = release.replace(LEDGER, ledger.finish(self.warehouse.read(LEDGER), last))
+        written = self._update_ledger(release, lambda runs: ledger.finish(runs, last))
         release.replace(SUMMARY, reports.refresh_summary(self.warehouse.read(SUMMARY), written, self.days))
 
     def _alert(self, release: Release, outcomes: DataFrame) -> None:

@@ -43,7 +43,7 @@ def derive_alerts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFr
     return warehouse.read(ALERTS)
 
 
-def raise_job_alert(warehouse: Warehouse, title: str, detail: str, now: datetime, settings: Settings = DEFAULTS) -> None:
+def raise_job_alert(warehouse: Warehouse, title: str, detail: str, now: datetime, settings: Settings) -> None:
     if settings.alerts:
         with warehouse.release() as release:
             release.append(ALERTS, alerts.job_alert(warehouse.spark, title, detail, now))

@@ -18,7 +18,7 @@ from feedweir.operators.payloads import is_for
 from feedweir.operators.staged_merge import StagedMerge
 from feedweir.operators.staging import staged_rows
 from feedweir.operators.timeline import Timeline
-from feedweir.plans.verdicts import accepted_payloads, classified
+from feedweir.plans.verdicts import accepted_payloads, judge_table
 from feedweir.registry import TableSpec
 from feedweir.schemas import ALERTS, QUEUE, RELEASED, REPLAYS
 from feedweir.session import side_by_side
@@ -28,25 +28,25 @@ from feedweir.sources.warehouse import Release, Warehouse
 
 
 def park_rows(
-    warehouse: Warehouse, release: Release, parked: DataFrame, spec: TableSpec, now: datetime, at_most: int | None = None
+    warehouse: Warehouse, release: Release, parked: DataFrame, spec: TableSpec, now: datetime, at_most: int
 ) -> DataFrame:
-    """Queue one table's staged changes, which have `feed_name` and `requested_date`, and return the new entries.
+    """Queue `at_most` staged changes to one table, with their `feed_name` and `requested_date`.
 
-    A row that the queue already holds for its feed and date, resolved or not, adds nothing. `at_most` is an
-    upper bound on the rows, if one is known.
+    A row that the queue already holds for its feed and date, resolved or not, adds nothing. Returns the
+    new entries.
     """
     registry = warehouse.registry.only(spec.name)
     if registry.owner_link(spec) is None:
         return warehouse.empty(QUEUE)
-    # An entry can only equal a parked row if its owner is missing too, which is much cheaper to find out.
-    entries = quarantine.with_payload_key(spread(warehouse.read(QUEUE).where(is_for(spec.name))), registry.owner)
-    waiting = lookup(entries, warehouse.owner_keys(), [registry.owner_key], "left_anti")
-    staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry)
-    queued = quarantine.queued_identities(staged, registry)
-
     rows = quarantine.with_row_payload(parked, registry).select(*quarantine.IDENTITY, "row_payload", "batch", "row_seq")
-    fresh = quarantine.not_yet_queued(rows, queued, "batch", "row_seq")
-    last_id = warehouse.highest(QUEUE, "reject_id")
+    fresh, last_id = quarantine.first_of_each_identity(rows, "batch", "row_seq"), 0
+    if warehouse.exists(QUEUE):
+        # An entry can only equal a parked row if its owner is missing too, which is much cheaper to find out.
+        entries = quarantine.with_payload_key(spread(warehouse.read(QUEUE).where(is_for(spec.name))), registry.owner)
+        waiting = lookup(entries, warehouse.owner_keys(), [registry.owner_key], "left_anti")
+        staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry)
+        fresh = quarantine.not_yet_queued(fresh, quarantine.queued_identities(staged, registry))
+        last_id = warehouse.highest(QUEUE, "reject_id")
     fresh = numbered(fresh, "reject_id", "batch", "row_seq", after=last_id, at_most=at_most)
     return release.append(QUEUE, quarantine.as_entries(fresh, registry, now))
 
@@ -121,7 +121,7 @@ def forecast_replays(
     registry, stored = warehouse.registry, warehouse.stored_tables()
     cycle = F.greatest(F.datediff("requested_date", F.lit(days[0])) + 1, F.lit(1))
     with Scratch(warehouse.spark) as scratch:
-        accepted, _ = accepted_payloads(*classified(warehouse, deliveries, scratch, registry.owner.name, settings))
+        accepted, _ = accepted_payloads(*judge_table(warehouse, registry.owner.name, deliveries, scratch, settings))
         rows = with_links(staged_rows(accepted, registry, "requested_date"), registry)
         arrivals = rows.where(UPSERTS).select("itself.*", cycle.alias("cycle"))
         known = arrivals.unionByName(stored_parents(stored, registry).withColumn("cycle", F.lit(0)))

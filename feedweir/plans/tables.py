@@ -14,7 +14,7 @@ from feedweir.operators.screening import converted_rows, screen_payloads
 from feedweir.operators.staged_merge import StagedMerge
 from feedweir.operators.staging import keyed_rows, staged_rows
 from feedweir.plans.queue import park_rows
-from feedweir.plans.verdicts import accepted_payloads, classified, record_refused
+from feedweir.plans.verdicts import accepted_payloads, judge_table, record_refused
 from feedweir.registry import Registry, TableSpec
 from feedweir.schemas import ARCHIVE
 from feedweir.session import side_by_side
@@ -48,7 +48,7 @@ def ingest_table(
     registry, stored = warehouse.registry, warehouse.read(table)
     spec = registry.tables[table]
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
-        screened, runs = classified(warehouse, deliveries, scratch, table, settings)
+        screened, runs = judge_table(warehouse, table, deliveries, scratch, settings)
         accepted, change_rows = accepted_payloads(screened, runs)
         changes = with_parked(warehouse, arrival_changes(accepted, registry, spec, "delivery_id"), spec)
         merge = StagedMerge(stored, changes.where("NOT parked"), spec, change_rows)

@@ -15,22 +15,27 @@ from feedweir.sources.scratch import Scratch, pin
 from feedweir.sources.warehouse import Release, Warehouse
 
 
-def classified(
-    warehouse: Warehouse, deliveries: DataFrame, scratch: Scratch, table: str | None = None, settings: Settings = DEFAULTS
-) -> tuple[DataFrame, DataFrame]:
-    """Judge all deliveries, or only those for `table`.
+def judge_deliveries(warehouse: Warehouse, deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The run of each delivery with its final verdict. Only the rows that a foreign key concerns are kept meanwhile."""
+    registry = warehouse.registry
+    checked = [spec.name for spec in (*registry.parents, *filter(registry.strict_links, registry.tables.values()))]
+    screened = screen_deliveries(spread(deliveries), registry, settings)
+    screened = screened.withColumn("converted", F.when(F.col("table_name").isin(checked), F.col("converted")))
+    with Scratch(warehouse.spark) as scratch:
+        return pin(classify(scratch.keep(screened), warehouse.stored_tables(), registry, registry.tables))
 
-    Returns them screened, which is kept in `scratch`, and their runs with the final verdicts, which outlive it.
-    """
+
+def judge_table(
+    warehouse: Warehouse, table: str, deliveries: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """One table's deliveries as screened, kept in `scratch`, and their runs with the final verdicts."""
     registry = warehouse.registry
-    chosen = spread(deliveries.where(is_for(table)) if table else deliveries)
-    screened = scratch.keep(screen_deliveries(chosen, registry.only(table) if table else registry, settings), "table_name")
-    fed = [table] if table else list(registry.tables)
-    return screened, pin(classify(screened, warehouse.stored_tables(), registry, fed))
+    screened = scratch.keep(screen_deliveries(spread(deliveries.where(is_for(table))), registry.only(table), settings))
+    return screened, pin(classify(screened, warehouse.stored_tables(), registry, [table]))
 
 
 def accepted_payloads(screened: DataFrame, runs: DataFrame) -> tuple[DataFrame, int]:
-    """Of `classified`, the screened deliveries that are to be merged, and the number of their rows."""
+    """Of `judge_table`, the screened deliveries that are to be merged, and the number of their rows."""
     good = runs.where(IS_GOOD)
     payloads, rows = good.selectExpr("count(*)", "coalesce(sum(row_count), 0)").first()
     return lookup(screened, good.select("delivery_id"), ["delivery_id"], "left_semi", payloads), rows

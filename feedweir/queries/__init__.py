@@ -16,7 +16,6 @@ TODAY_TEXT = "30032024"
 NOW = datetime(2024, 3, 31)
 
 PRICES = "monthlyprice"
-PRICE_CHANGES = "price_changes"
 
 _INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
 

@@ -11,71 +11,68 @@ from pyspark.sql import functions as F
 from feedweir.operators import batches, capacity, merge
 from feedweir.operators.joins import lookup, spread
 from feedweir.plans.bulk import BulkChanges
-from feedweir.queries import NOW, PRICE_CHANGES, PRICES
+from feedweir.queries import NOW, PRICES
+from feedweir.queries.inputs import price_batches, price_changes
 from feedweir.registry import TableSpec
-from feedweir.schemas import bulk_schema
 from feedweir.sources.warehouse import Warehouse
 
 
-def price_inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, TableSpec, DataFrame]:
-    """The warehouse, the description of the price table and its bulk changes."""
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, TableSpec, DataFrame]:
     warehouse = Warehouse.copy_of(spark, data_dir)
-    spec = warehouse.registry.tables[PRICES]
-    return warehouse, spec, warehouse.read(PRICE_CHANGES, bulk_schema(spec.schema))
+    return warehouse, warehouse.registry.tables[PRICES], price_changes(warehouse)
 
 
-def price_batches(spark: SparkSession, data_dir: str) -> BulkChanges:
-    warehouse, spec, bulk = price_inputs(spark, data_dir)
-    return BulkChanges(warehouse, spec.name, bulk)
+def _batches(spark: SparkSession, data_dir: str) -> BulkChanges:
+    return price_batches(Warehouse.copy_of(spark, data_dir, start_empty=[QUEUE]))
 
 
 def apply_changes(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The prices after all batches: orphans parked, deletes first, then upserts of the supplied columns."""
-    return price_batches(spark, data_dir).apply(now)
+    return _batches(spark, data_dir).apply(now)
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: the rows received, really upserted, deleted and parked."""
-    return price_batches(spark, data_dir).counts()
+    return _batches(spark, data_dir).counts()
 
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that a price row went through, for audits."""
-    return price_batches(spark, data_dir).write_history()
+    return _batches(spark, data_dir).write_history()
 
 
 def snapshot_diff(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 3, 16), end: datetime = NOW
 ) -> DataFrame:
     """The net changes between two moments, for bringing a downstream copy up to date."""
-    return price_batches(spark, data_dir).difference(start, end)
+    return _batches(spark, data_dir).difference(start, end)
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfilled changes that hit a key after a change for a newer date had been applied."""
-    return price_batches(spark, data_dir).stale_overwrites()
+    return _batches(spark, data_dir).stale_overwrites()
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's upserts that are new or differ from the stored row, and in which columns."""
-    return price_batches(spark, data_dir).changed_rows()
+    return _batches(spark, data_dir).changed_rows()
 
 
 def mass_delete_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: its share of deletes, and whether that blocks it."""
-    _, _, bulk = price_inputs(spark, data_dir)
+    _, _, bulk = _inputs(spark, data_dir)
     return batches.guard_mass_deletes(bulk)
 
 
 def check_flags_and_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: its bad flags, null key columns and repeated keys."""
-    _, spec, bulk = price_inputs(spark, data_dir)
+    _, spec, bulk = _inputs(spark, data_dir)
     return batches.check_flags_and_keys(bulk, spec)
 
 
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write upserts, deletes, orphans and idle rows apart, and count them per batch."""
-    warehouse, _, bulk = price_inputs(spark, data_dir)
+    warehouse, _, bulk = _inputs(spark, data_dir)
     with warehouse.release() as release:
         routed = release.replace("routed_changes", batches.with_route(bulk, warehouse.owner_keys()), "route")
     companies = F.count_distinct(warehouse.registry.owner_key).alias("companies")
@@ -83,7 +80,7 @@ def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_parent(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    warehouse, spec, bulk = price_inputs(spark, data_dir)
+    warehouse, spec, bulk = _inputs(spark, data_dir)
     chosen = lookup(bulk, warehouse.owner_keys(), [warehouse.registry.owner_key], how)
     return chosen.select("batch_id", "row_seq", "requested_date", *spec.column_names)
 
@@ -100,7 +97,7 @@ def parented_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one upsert that wins each key in each batch."""
-    _, spec, bulk = price_inputs(spark, data_dir)
+    _, spec, bulk = _inputs(spark, data_dir)
     rows = bulk.select("batch_id", "row_seq", *spec.column_names)
     winners = merge.winning_upserts(batches.as_changes(spread(rows)), spec)
     return winners.select(F.col("batch").alias("batch_id"), "row_seq", *spec.column_names, "contenders")
@@ -108,7 +105,7 @@ def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices that no delete names."""
-    warehouse, spec, bulk = price_inputs(spark, data_dir)
+    warehouse, spec, bulk = _inputs(spark, data_dir)
     return merge.delete_by_key(warehouse.read(PRICES), batches.as_changes(bulk), spec)
 
 
@@ -116,7 +113,7 @@ def upsert_supplied_columns(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("close", "volume", "value")
 ) -> DataFrame:
     """The prices after all upserts, taken as one very large batch that supplies only `columns`."""
-    warehouse, spec, bulk = price_inputs(spark, data_dir)
+    warehouse, spec, bulk = _inputs(spark, data_dir)
     one_batch = {"row_seq": F.struct("batch", "row_seq"), "batch": F.lit(0)}
     changes = batches.as_changes(spread(bulk)).withColumns(one_batch)
     return merge.upsert_batch(warehouse.read(PRICES), changes, spec, columns)
@@ -124,17 +121,17 @@ def upsert_supplied_columns(
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices, plus an empty row for every upserted key that they lack."""
-    warehouse, spec, bulk = price_inputs(spark, data_dir)
+    warehouse, spec, bulk = _inputs(spark, data_dir)
     return merge.insert_if_absent(warehouse.read(PRICES), batches.as_changes(bulk), spec)
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the companies and keys that change per day and trailing week, for sizing merges."""
-    warehouse, spec, bulk = price_inputs(spark, data_dir)
+    warehouse, spec, bulk = _inputs(spark, data_dir)
     return capacity.changed_key_estimates(bulk, spec, warehouse.registry.owner_key)
 
 
 def approx_hot_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that flood the change feed."""
-    warehouse, _, bulk = price_inputs(spark, data_dir)
+    warehouse, _, bulk = _inputs(spark, data_dir)
     return capacity.heavy_hitters(bulk, warehouse.registry.owner_key)

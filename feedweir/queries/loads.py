@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweir.operators.reports import row_counts
 from feedweir.plans import runs, tables
 from feedweir.queries import NOW, PRICES, TODAY, TODAY_TEXT
-from feedweir.schemas import DELIVERIES, ROW_COUNTS
+from feedweir.schemas import DELIVERIES, QUEUE, ROW_COUNTS
 from feedweir.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,9 @@ def backfill_week(spark: SparkSession, data_dir: str, last_day: date = TODAY, no
     return runs.backfill(Warehouse.copy_of(spark, data_dir), last_day, now=now)
 
 
-def scheduled_cycle(spark: SparkSession, data_dir: str, request_date: str = TODAY_TEXT, now: datetime = NOW) -> DataFrame:
+def scheduled_cycle(
+    spark: SparkSession, data_dir: str, request_date: str = TODAY_TEXT, now: datetime = NOW
+) -> DataFrame:
     """Load a day and replay the queue. One row per retried feed: the outcomes, and its table's size afterwards."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     replayed = runs.run_cycle(warehouse, request_date, now=now).drop("replayed_at")
@@ -37,7 +39,7 @@ def resume_unfinished_runs(spark: SparkSession, data_dir: str, now: datetime = N
 
 
 def _ingest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    warehouse = Warehouse.copy_of(spark, data_dir)
+    warehouse = Warehouse.copy_of(spark, data_dir, start_empty=[QUEUE])
     return tables.ingest_table(warehouse, table, warehouse.read(DELIVERIES), NOW)
 
 

@@ -9,12 +9,12 @@ from feedweir.functions.binding import constant
 from feedweir.functions.coerce import INTEGER_DIGITS, TEXT, TIME
 from feedweir.operators import fields, merge, parents, payloads, staging, timetable, validation, wide
 from feedweir.operators.joins import spread
-from feedweir.plans.verdicts import accepted_payloads, classified
+from feedweir.plans.verdicts import accepted_payloads, judge_deliveries, judge_table
 from feedweir.registry import FLAG
 from feedweir.schemas import ARCHIVE, DELIVERIES
 from feedweir.settings import DEFAULTS
 from feedweir.sources.fetch import fetch, recorded_source
-from feedweir.sources.scratch import Scratch
+from feedweir.sources.scratch import Scratch, pin
 from feedweir.sources.warehouse import Warehouse
 
 
@@ -43,7 +43,12 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = Warehouse.copy_of(spark, data_dir).read(DELIVERIES)
     requests = recorded.select("delivery_id", "feed_name", "requested_date", "faults", "http_status", "body")
     return fetch(requests, recorded_source, pause=None).selectExpr(
-        "delivery_id", "tries", "waited_seconds", "last_status", "outcome", "CAST(length(body) AS bigint) AS body_length"
+        "delivery_id",
+        "tries",
+        "waited_seconds",
+        "last_status",
+        "outcome",
+        "CAST(length(body) AS bigint) AS body_length",
     )
 
 
@@ -142,20 +147,19 @@ def restricted_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status that each delivery would get against the stored tables, and the step at which it fails."""
     warehouse = Warehouse.copy_of(spark, data_dir)
-    with Scratch(spark) as scratch:
-        _, runs = classified(warehouse, warehouse.read(DELIVERIES), scratch)
-    return runs.select("delivery_id", "status", "failed_step")
+    return judge_deliveries(warehouse, warehouse.read(DELIVERIES)).select("delivery_id", "status", "failed_step")
 
 
 def results_changed_cells(spark: SparkSession, data_dir: str, table: str = "resultsf_ind_ex1") -> DataFrame:
     """The stored figures that incoming payloads would restate, cell by cell."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     spec = warehouse.registry.tables[table]
-    screened, runs = classified(warehouse, warehouse.read(DELIVERIES), Scratch(spark), table)
-    accepted, _ = accepted_payloads(screened, runs)
-    rows = staging.staged_rows(accepted.withColumnRenamed("delivery_id", "batch"), warehouse.registry, "batch")
-    winners = merge.winning_upserts(staging.keyed_rows(rows, spec, "batch", "row_seq", "supplied"), spec)
-    return wide.changed_cells(warehouse.read(table), winners, spec, "double").withColumnRenamed("batch", "delivery_id")
+    with Scratch(spark) as scratch:
+        accepted, _ = accepted_payloads(*judge_table(warehouse, table, warehouse.read(DELIVERIES), scratch))
+        rows = staging.staged_rows(accepted.withColumnRenamed("delivery_id", "batch"), warehouse.registry, "batch")
+        winners = merge.winning_upserts(staging.keyed_rows(rows, spec, "batch", "row_seq", "supplied"), spec)
+        restated = pin(wide.changed_cells(warehouse.read(table), winners, spec, "double"))
+    return restated.withColumnRenamed("batch", "delivery_id")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from feedweir.operators.joins import lookup, spread, with_match
 from feedweir.operators.payloads import is_for
 from feedweir.plans import archive, maintenance, queue
 from feedweir.queries import NOW, PRICES, TODAY
-from feedweir.queries.changes import price_batches, price_inputs
+from feedweir.queries.inputs import price_batches, price_changes
 from feedweir.schemas import ARCHIVE, DELIVERIES, QUEUE, REPLAYS
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, MAX_RETRIES, Settings
 from feedweir.sources.scratch import pin
@@ -28,7 +28,7 @@ def _with_owner_key(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 
 def quarantine_append(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Park the orphans among the bulk price changes. The new entries, with their rows read back from JSON."""
-    changes = price_batches(spark, data_dir)
+    changes = price_batches(Warehouse.copy_of(spark, data_dir))
     entries = changes.park_orphans(now).withColumn("row", F.from_json("row_payload", changes.spec.schema))
     return entries.select(
         "feed_name", "requested_date", "row.*", "reason", "retry_count", "resolved", "row_payload", "payload_hash"
@@ -88,7 +88,8 @@ def missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parked price rows whose replay would overwrite changes sent for a later date."""
-    warehouse, spec, bulk = price_inputs(spark, data_dir)
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    spec, bulk = warehouse.registry.tables[PRICES], price_changes(warehouse)
     candidates = spread(warehouse.read(QUEUE).where(quarantine.is_candidate() & is_for(PRICES)))
     keyed = pin(quarantine.with_payload_key(candidates, spec).select("reject_id", "requested_date", *spec.key))
     releasable = lookup(keyed, warehouse.owner_keys(), [warehouse.registry.owner_key], "left_semi")
@@ -105,9 +106,7 @@ def migrate_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty archive with every changed payload, and read it back."""
-    warehouse = Warehouse.copy_of(spark, data_dir)
-    with warehouse.release() as release:
-        release.replace(ARCHIVE, warehouse.empty(ARCHIVE))
+    warehouse = Warehouse.copy_of(spark, data_dir, start_empty=[ARCHIVE])
     archive.archive_deliveries(warehouse, warehouse.read(DELIVERIES))
     return warehouse.read(ARCHIVE).select(
         "delivery_id", "feed_name", "requested_date", "received_at", "received_date", "payload"

@@ -1,7 +1,8 @@
 WITH
 -- include runs
 , asked AS (SELECT DISTINCT feed_name, requested_date, execution_context, execution_window FROM feed_deliveries),
-reopened AS (SELECT run_id FROM runs SEMI JOIN asked USING (feed_name, requested_date, execution_context, execution_window)
+reopened AS (SELECT run_id FROM runs
+             SEMI JOIN asked USING (feed_name, requested_date, execution_context, execution_window)
              WHERE NOT done)
 SELECT * EXCLUDE (run_id), false AS claimed FROM ingestion_runs ANTI JOIN reopened USING (run_id)
 UNION ALL BY NAME

@@ -1,7 +1,8 @@
 -- Each key's row after each of the `applied` batches, which come in one or more numbered sets. A stored row
 -- is a first batch that writes everything.
 touches AS (
-    SELECT set_number, fincode, month, year, batch_id, action, action AS flag, supplied, scripcode, open, high, low, close, volume, value,
+    SELECT set_number, fincode, month, year, batch_id, action, action AS flag, supplied,
+           scripcode, open, high, low, close, volume, value,
            bool_or(action = 'D') OVER same_batch AS deleted
     FROM applied
     WINDOW same_batch AS (PARTITION BY set_number, batch_id, fincode, month, year)

@@ -6,17 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.queries import NOW, PRICE_CHANGES, PRICES
-from feedweir.schemas import DELIVERIES, LEDGER, OUTCOMES, QUEUE, ROW_COUNTS, SCOPE, SUMMARY, bulk_schema
+from feedweir.queries import NOW, PRICES
+from feedweir.queries.inputs import price_change_stream
+from feedweir.schemas import DELIVERIES, LEDGER, OUTCOMES, QUEUE, ROW_COUNTS, SCOPE, SUMMARY
 from feedweir.sources.warehouse import Warehouse
 from feedweir.streaming import changes, deliveries, runs
 from feedweir.streaming.runner import StreamJob
 
 
-def _price_changes(warehouse: Warehouse) -> DataFrame:
-    return warehouse.stream(PRICE_CHANGES, bulk_schema(warehouse.registry.tables[PRICES].schema))
-
-
 def scheduler_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Keep all tables current window by window, replaying the queue after each. One row per processed delivery."""
     warehouse = Warehouse.copy_of(spark, data_dir)
@@ -27,7 +24,7 @@ def scheduler_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The prices, kept current from raw deliveries that may be read in any order."""
-    warehouse = Warehouse.copy_of(spark, data_dir)
+    warehouse = Warehouse.copy_of(spark, data_dir, start_empty=[QUEUE])
     deliveries.ingest_table(StreamJob(warehouse, PRICES), warehouse.stream(DELIVERIES), PRICES, now).awaitTermination()
     return warehouse.read(PRICES)
 
@@ -36,14 +33,14 @@ def stream_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest change per price key, deletes included."""
     job = StreamJob(Warehouse.copy_of(spark, data_dir), "latest_price_changes")
     spec = job.warehouse.registry.tables[PRICES]
-    changes.keep_latest_changes(job, _price_changes(job.warehouse), spec).awaitTermination()
+    changes.keep_latest_changes(job, price_change_stream(job.warehouse), spec).awaitTermination()
     return job.result()
 
 
 def stream_delete_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of deletes per hour, to catch a mass delete that is spread over small batches."""
     job = StreamJob(Warehouse.copy_of(spark, data_dir), "hourly_deletes")
-    changes.watch_deletes(job, _price_changes(job.warehouse)).awaitTermination()
+    changes.watch_deletes(job, price_change_stream(job.warehouse)).awaitTermination()
     return job.result()
 
 

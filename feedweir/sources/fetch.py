@@ -57,7 +57,8 @@ class HttpSource:
     opener: Callable = urlopen
 
     def __call__(self, request: Request, earlier_tries: int) -> Reply:
-        query = {self.feed_parameter: request["feed_name"], self.date_parameter: request["date_text"], **self.parameters}
+        asked = {self.feed_parameter: request["feed_name"], self.date_parameter: request["date_text"]}
+        query = {**asked, **self.parameters}
         try:
             with self.opener(f"{self.url}?{urlencode(query)}", timeout=self.timeout_seconds) as response:
                 return Reply(response.status, response.read().decode("utf-8-sig"))

@@ -51,7 +51,8 @@ def land_payloads(deliveries: DataFrame, root: str) -> int:
     A rerun task writes the same bytes again, so losing an executor does no harm.
     """
     bodies = deliveries.where("body IS NOT NULL").select(*_FOLDER, "feed_name", "received_at", "delivery_id", "body")
-    winners = latest_by(bodies, [*_FOLDER, "feed_name"], "received_at", "delivery_id").drop("received_at", "delivery_id")
+    file = [*_FOLDER, "feed_name"]
+    winners = latest_by(bodies, file, "received_at", "delivery_id").select(*file, "body")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(root)

@@ -11,7 +11,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import cached_property, reduce
 
@@ -29,22 +29,31 @@ _INDEX_FOLDER = "_releases"
 class Warehouse:
     """The tables under `root`.
 
-    A table that was never replaced starts as `<seed_dir>/<name>.parquet`, which is only ever read,
-    or empty if there is no such file.
+    A table that was never replaced starts as `<seed_dir>/<name>.parquet`, which is only ever read. It starts
+    empty if there is no such file or it is named in `start_empty`. Without `registry`, the feeds are read
+    from the registry table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, registry: Registry | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed_dir: str | None = None,
+        registry: Registry | None = None,
+        start_empty: Collection[str] = (),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self._seed = Folder(spark, seed_dir) if seed_dir else None
+        self._start_empty = start_empty
         self._index = Folder(spark, f"{self.root}/{_INDEX_FOLDER}")
         self._given_registry = registry
         self.refresh()
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, seed_dir: str) -> Warehouse:
+    def copy_of(cls, spark: SparkSession, seed_dir: str, start_empty: Collection[str] = ()) -> Warehouse:
         """A new warehouse in the shared checkpoint folder that starts from the tables in `seed_dir`."""
-        return cls(spark, unused_path(spark, "warehouse"), seed_dir)
+        return cls(spark, unused_path(spark, "warehouse"), seed_dir, start_empty=start_empty)
 
     def refresh(self) -> None:
         """Move on to the newest release, which another process may have published."""
@@ -62,7 +71,8 @@ class Warehouse:
     def seed_path(self, name: str) -> str | None:
         """Where the table's starting rows lie, if it has any."""
         file_name = f"{name}.parquet"
-        return f"{self._seed.path}/{file_name}" if self._seed and self._seed.has(file_name) else None
+        is_seeded = self._seed and name not in self._start_empty and self._seed.has(file_name)
+        return f"{self._seed.path}/{file_name}" if is_seeded else None
 
     def mark(self, name: str) -> object:
         """What the latest release that set this mark recorded, such as a stream's last batch."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.functions.text import clean_flag
-from feedweir.operators.joins import lookup, upsert
+from feedweir.operators.joins import lookup, split_by_keys, upsert
 from feedweir.operators.merge import DELETES, UPSERTS, latest_changes
 from feedweir.operators.validation import is_mass_delete
 from feedweir.registry import FLAG, TableSpec
@@ -25,7 +25,12 @@ def keep_latest_changes(job: StreamJob, bulk: DataFrame, spec: TableSpec) -> Str
     changes = bulk.withColumn(FLAG, clean_flag(FLAG)).select(*spec.column_names, "batch_id", "row_seq")
 
     def write(batch: DataFrame, release: Release) -> None:
-        release.replace(job.name, latest_changes(job.with_stored(job.name, batch), spec, "batch_id"))
+        latest = latest_changes(batch, spec, "batch_id")
+        if job.warehouse.exists(job.name):
+            latest = pin(latest)
+            touched, untouched = split_by_keys(job.result(), latest, spec.key, latest.count())
+            latest = latest_changes(touched.unionByName(latest), spec, "batch_id").unionByName(untouched)
+        release.replace(job.name, latest)
 
     return job.start(changes, write, reads_once=True)
 

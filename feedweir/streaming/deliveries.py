@@ -60,7 +60,8 @@ def ingest_table(
     def merge_late(changes: DataFrame, change_rows: int, release: Release) -> None:
         writes = merge.column_writes(typed_rows(changes, spec, "batch", "row_seq", "supplied"), spec)
         earlier, others = split_by_keys(job.with_stored(writes_table, writes.limit(0)), changes, spec.key, change_rows)
-        written = release.replace(writes_table, merge.last_writes(writes.unionByName(earlier), spec).unionByName(others))
+        pooled = merge.last_writes(writes.unionByName(earlier), spec)
+        written = release.replace(writes_table, pooled.unionByName(others))
         current, _ = split_by_keys(written, changes, spec.key, change_rows)
         touched, untouched = split_by_keys(warehouse.read(table), changes, spec.key, change_rows)
         release.replace(table, merge.apply_writes(touched, current, spec).unionByName(untouched))
@@ -92,7 +93,8 @@ def release_on_arrival(
 
     candidates = spread(queue.where(quarantine.is_candidate(settings.max_retries)))
     entries = quarantine.with_payload_key(candidates, owner).select(key, "reject_id", "created_at")
-    changes = arrival_changes(_screened(job, deliveries, owner.name, settings), warehouse.registry, owner, "delivery_id")
+    screened = _screened(job, deliveries, owner.name, settings)
+    changes = arrival_changes(screened, warehouse.registry, owner, "delivery_id")
     both = union_all([entries.where(F.isnotnull(key)), changes.where(merge.UPSERTS).select(key, "batch")])
 
     def write(batch: DataFrame, release: Release) -> None:

@@ -77,7 +77,8 @@ def coercion_losses(store: Store):
         for record, row in zip(payload.records, payload.rows, strict=True):
             for column, name in payload.sources.items():
                 sent = record.get(name, ABSENT)
-                tests = sent is ABSENT, sent is None, isinstance(sent, str) and not sent.strip(SPACE), row[column] is None
+                blank = isinstance(sent, str) and not sent.strip(SPACE)
+                tests = sent is ABSENT, sent is None, blank, row[column] is None
                 counts[payload.feed.name, column][(*tests, True).index(True)] += 1
     return [(*key, fates.total(), *(fates[fate] for fate in range(5))) for key, fates in counts.items()]
 

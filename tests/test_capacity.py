@@ -54,7 +54,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     for day, (rows, *estimated) in estimates.items():
         week = {key for back in range(7) for key in keys.get(day - timedelta(days=back), ())}
         assert rows == len(keys[day])
-        assert estimated == pytest.approx([len({key[0] for key in keys[day]}), len(set(keys[day])), len(week)], rel=0.05)
+        exact = [len({key[0] for key in keys[day]}), len(set(keys[day])), len(week)]
+        assert estimated == pytest.approx(exact, rel=0.05)
 
 
 def test_quantiles_are_durations_of_nearly_the_right_rank(spark, folder):
@@ -103,7 +104,8 @@ def test_a_risk_does_not_depend_on_outcomes_that_were_not_known_yet(spark, large
     unknown = (F.col("requested_date") >= SPLIT) & F.expr("finished_at >= '2024-03-27' AND status <> 'STARTED'")
     altered = ledger.withColumn("status", F.when(unknown, "FAILED").otherwise(F.col("status")))
     early = ledger.where("started_at <= '2024-03-27'").select("run_id")
-    assert_same_rows(*(capacity.failure_risk(it, SPLIT).join(early, "run_id").drop("failed") for it in (ledger, altered)))
+    risks = (capacity.failure_risk(runs, SPLIT).join(early, "run_id").drop("failed") for runs in (ledger, altered))
+    assert_same_rows(*risks)
 
 
 def test_risks_stay_between_zero_and_one_without_any_training_run(spark, odd_dir):

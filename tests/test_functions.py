@@ -56,8 +56,11 @@ def test_an_unsupported_type_is_refused(spark):
         coerce(F.col("text"), "boolean")
 
 
+_NEARLY_NUMERALS = r" ?[+-]?[0-9]{0,20}\.?[05]{0,3}([eE][+-]?[0-9]{1,2})?[ f]?"
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.from_regex(r" ?[+-]?[0-9]{0,20}\.?[05]{0,3}([eE][+-]?[0-9]{1,2})?[ f]?", fullmatch=True), min_size=60))
+@given(st.lists(st.from_regex(_NEARLY_NUMERALS, fullmatch=True), min_size=60))
 def test_numbers_convert_as_exact_arithmetic_says(spark, texts):
     types = ("int", "bigint", "double", "decimal(38,10)")
     converted = evaluate(spark, texts, lambda text: F.struct(*(coerce(text, it) for it in types)))

@@ -45,7 +45,8 @@ def test_a_replay_applies_entries_in_order_and_a_second_one_changes_no_stored_ro
     assert not warehouse.exists(REPLAYS)
     for _ in range(2):
         queue.replay_queue(warehouse, NOW, tables=["monthlyprice"])
-        assert rows_of(warehouse.read("monthlyprice").select("month", "open", "high", "close", "flag")) == [(1, 5, 7, 2, "A")]
+        prices = warehouse.read("monthlyprice").select("month", "open", "high", "close", "flag")
+        assert rows_of(prices) == [(1, 5, 7, 2, "A")]
     unresolved = warehouse.read(QUEUE).where("resolved IS NOT TRUE")
     assert_same_rows(unresolved.select("reject_id", "retry_count"), [(5, 5), (6, None)])
     assert rows_of(warehouse.read(ALERTS).select("origin_id", "title")) == [(5, "Max Retries Exceeded")]
@@ -58,7 +59,8 @@ def test_a_very_wide_table_with_other_key_names_is_ingested_parked_and_replayed(
     accounts = TableSpec("Accounts", ("buyer",), columns, (ForeignKey("buyer", "customers"),), load_rank=1)
     records = [{"Buyer": buyer, "Figure_367": "1.5", "Flag": "A"} for buyer in ("ab", "cd")]
     add_file(tmp_path, DELIVERIES, in_order(delivery("Accounts", *records), delivery("Accounts", {"Flag": "A"})))
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path), Registry([customers, accounts], "customers"))
+    registry = Registry([customers, accounts], owner="customers")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path), registry)
 
     def add_customer(code):
         with warehouse.release() as release:
@@ -66,7 +68,8 @@ def test_a_very_wide_table_with_other_key_names_is_ingested_parked_and_replayed(
 
     add_customer("ab")
     assert tables.ingest_table(warehouse, "accounts", warehouse.read(DELIVERIES), NOW).count() == 1
-    assert rows_of(warehouse.read(REFUSED).select("origin_id", "error_message")) == [(2, "Missing primary key column: buyer")]
+    refused = warehouse.read(REFUSED).select("origin_id", "error_message")
+    assert rows_of(refused) == [(2, "Missing primary key column: buyer")]
     add_customer("cd")
     queue.replay_queue(warehouse, NOW)
     assert_same_rows(warehouse.read("accounts").select("buyer", "figure_367"), [("ab", 1.5), ("cd", 1.5)])
@@ -81,7 +84,8 @@ def test_the_archive_takes_a_delivery_once_and_a_purge_rewrites_only_the_boundar
     )
     for settings, rows in ((Settings(archive=False), 1), (Settings(), 5), (Settings(), 5)):
         archive.archive_deliveries(warehouse, warehouse.read(DELIVERIES), settings)
-        assert warehouse.read(ARCHIVE).select("payload_id").distinct().count() == warehouse.read(ARCHIVE).count() == rows
+        ids = rows_of(warehouse.read(ARCHIVE).select("payload_id"))
+        assert len(set(ids)) == len(ids) == rows
 
     noon = NOW + timedelta(hours=12)
     recent = {file for file in warehouse.read(ARCHIVE).inputFiles() if "received_date=2024-03-18" in file}
@@ -89,7 +93,8 @@ def test_the_archive_takes_a_delivery_once_and_a_purge_rewrites_only_the_boundar
     assert [archive.purge_archive(warehouse, noon) for _ in range(2)] == [2, 0]
     assert_same_rows(warehouse.read(ARCHIVE).select("received_at"), [(None,), (times[2],), (times[3],)])
     assert recent and recent < set(warehouse.read(ARCHIVE).inputFiles())
-    assert {"received_date=2024-03-14", "received_date=2024-03-17"} <= {Path(it).name for it in warehouse.superseded_folders()}
+    superseded = {Path(folder).name for folder in warehouse.superseded_folders()}
+    assert {"received_date=2024-03-14", "received_date=2024-03-17"} <= superseded
 
     maintenance.compact(warehouse, ARCHIVE)
     assert warehouse.read(ARCHIVE).count() == 3
@@ -116,7 +121,8 @@ def test_migration_creates_missing_control_tables_and_can_be_repeated(spark, tmp
     for _ in range(2):
         maintenance.migrate(warehouse)
         assert all(map(warehouse.exists, CONTROL_TABLES))
-        assert rows_of(warehouse.read(QUEUE).selectExpr("retry_count", "resolved", "length(payload_hash)")) == [(0, False, 64)]
+        upgraded = warehouse.read(QUEUE).selectExpr("retry_count", "resolved", "length(payload_hash)")
+        assert rows_of(upgraded) == [(0, False, 64)]
     assert monitoring.check_health(warehouse, TODAY).first().overall_status == "healthy"
 
 
@@ -139,7 +145,9 @@ def test_claiming_twice_gives_the_same_ledger_with_one_run_per_scope(warehouse_o
     shared = {"execution_context": "shared"}
     warehouse = warehouse_of(
         ingestion_runs=[run(1, "SUCCESS", **shared), run(2, "FAILED", error_message="kept", **shared), run(3, "EMPTY")],
-        feed_deliveries=in_order(delivery("Board", **shared), delivery("Board", execution_context="old_3"), delivery("Board")),
+        feed_deliveries=in_order(
+            delivery("Board", **shared), delivery("Board", execution_context="old_3"), delivery("Board")
+        ),
     )
     for _ in range(2):
         bookkeeping.claim_runs(warehouse, warehouse.read(DELIVERIES), NOW)

@@ -83,7 +83,8 @@ def test_a_cycle_with_the_plans_for_wide_tables_spends_no_second_retry_when_repe
         assert_same_rows(runs.run_cycle(warehouse, DAY, now=NOW).drop("replayed_at"), replayed)
     assert_same_state(warehouse, store)
     processed = warehouse.read(OUTCOMES).where("status IS NOT NULL")
-    assert_same_rows(processed.select("delivery_id", "feed_name", "status", *ROW_COUNTS), expected.daily_load(Store(odd_dir)))
+    counted = processed.select("delivery_id", "feed_name", "status", *ROW_COUNTS)
+    assert_same_rows(counted, expected.daily_load(Store(odd_dir)))
     titles = {row.title for row in warehouse.read(ALERTS).collect()}
     assert {"Rows Rejected", "Rejected Row Retry Failed"} <= titles
 
@@ -155,7 +156,8 @@ def test_a_cycle_loads_its_own_group_and_window_but_replays_the_whole_queue(ware
 def test_a_backfill_day_that_breaks_raises_an_alert_and_the_next_day_runs(warehouse_of, monkeypatch):
     warehouse = warehouse_of(
         feed_deliveries=in_order(
-            delivery("Company_master", *companies(1), requested_date=YESTERDAY), delivery("Company_master", *companies(2))
+            delivery("Company_master", *companies(1), requested_date=YESTERDAY),
+            delivery("Company_master", *companies(2)),
         )
     )
 

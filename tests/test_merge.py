@@ -39,7 +39,11 @@ CASES = {
 def test_one_batch(spark, monkeypatch, wide_from):
     cases = list(enumerate(CASES.values()))
     stored = spark.createDataFrame([(key, 1, "old", "A") for key, case in cases if case[0]], STOCK.schema)
-    rows = [(1, seq, key, order, "new", flag, WITHOUT_NOTE) for key, case in cases for seq, (flag, order) in enumerate(case[1])]
+    rows = [
+        (1, row_seq, key, order, "new", flag, WITHOUT_NOTE)
+        for key, case in cases
+        for row_seq, (flag, order) in enumerate(case[1])
+    ]
     changes = spark.createDataFrame([*rows, (1, 9, None, 5, None, "A", WITHOUT_NOTE)], CHANGES)
     after = [(key, *case[2]) for key, case in cases if case[2]]
 
@@ -48,14 +52,15 @@ def test_one_batch(spark, monkeypatch, wide_from):
 
     monkeypatch.setattr(staged_merge, "WIDE_COLUMNS", wide_from)
     sent = changes.dropna(subset=list(STOCK.key)).withColumn("note", F.lit(None))
-    merge = staged_merge.StagedMerge(stored, sent.withColumns({"table_name": F.lit("stock"), "cells": packed(STOCK)}), STOCK, 99)
+    staged = sent.withColumns({"table_name": F.lit("stock"), "cells": packed(STOCK)})
+    merge = staged_merge.StagedMerge(stored, staged, STOCK, change_rows=99)
     assert_same_rows(merge.table_from(merge.effects()), after)
     effects = merge.effects().where("batch = 1")
     assert_same_rows(effects.where("upserted").select("item id"), [(key,) for key, case in cases if case[3]])
     assert effects.agg(F.sum("growth")).first()[0] == len(after) - stored.count()
 
 
-_ROW = st.tuples(st.integers(0, 5), st.sampled_from([None, 1, 2]), st.sampled_from([None, "n"]), st.sampled_from("AODX"))
+_ROW = st.tuples(*map(st.sampled_from, (range(6), [None, 1, 2], [None, "n"], "AODX")))
 _BATCH = st.tuples(st.booleans(), st.booleans(), st.lists(_ROW, min_size=1, max_size=8))
 
 

@@ -32,7 +32,8 @@ def test_json_is_parsed_once_and_in_the_jvm(spark, data_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [changes.merge_counts, changes.snapshot_diff, runs.backfill_plan, runs.missing_feeds, runs.diagnostics_report]
+    "query",
+    [changes.merge_counts, changes.snapshot_diff, runs.backfill_plan, runs.missing_feeds, runs.diagnostics_report],
 )
 def test_every_join_is_on_equal_keys(spark, data_dir, query):
     assert not any(node in plan_of(query(spark, data_dir)) for node in SLOW_NODES[1:])

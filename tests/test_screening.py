@@ -7,9 +7,8 @@ import pytest
 from feedweir import Warehouse
 from feedweir.operators.screening import screen_deliveries
 from feedweir.operators.staging import staged_rows, typed_rows
-from feedweir.plans.verdicts import classified
+from feedweir.plans.verdicts import judge_deliveries
 from feedweir.schemas import DELIVERIES
-from feedweir.sources.scratch import Scratch
 from tests.support import rows_of
 from tests.worlds import body, companies, delivery, in_order, write_world
 
@@ -67,12 +66,11 @@ def test_verdict(verdicts, case):
     assert verdicts[case] == CASES[case][1:]
 
 
-def test_only_a_repeat_of_the_last_good_payload_is_skipped(spark, warehouse_of):
+def test_only_a_repeat_of_the_last_good_payload_is_skipped(warehouse_of):
     x, y = (delivery("Company_master", *companies(code)) for code in (1, 2))
     bad = delivery("Company_master", {"fincode": 1})
     warehouse = warehouse_of(feed_deliveries=in_order(x, bad, bad, x, x | {"feed_name": "COMPANY_MASTER"}, y, x))
-    with Scratch(spark) as scratch:
-        _, runs = classified(warehouse, warehouse.read(DELIVERIES), scratch)
+    runs = judge_deliveries(warehouse, warehouse.read(DELIVERIES))
     statuses = [status for _, status in sorted(rows_of(runs.select("delivery_id", "status")))]
     assert statuses == ["SUCCESS", "FAILED", "FAILED", "SKIPPED_SAME_DATA", "SUCCESS", "SUCCESS", "SUCCESS"]
 

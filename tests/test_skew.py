@@ -57,7 +57,8 @@ def test_scans_over_sliced_groups_equal_a_walk_through_each_group(skewed, small_
     for rows in by_key.values():
         seen = []
         for row, following in zip(rows, [*rows[1:], None], strict=True):
-            walked.append((row.id, seen[-1] if seen else None, sum(seen), max(seen, default=None), following and following.id))
+            last = seen[-1] if seen else None
+            walked.append((row.id, last, sum(seen), max(seen, default=None), following and following.id))
             seen += [] if row.value is None else [row.value]
     assert_same_rows(groups.scan(sliced, **scans).select("id", *scans), walked)
 

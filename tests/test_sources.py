@@ -55,7 +55,8 @@ def test_due_feeds_are_fetched_with_retries_and_no_failure_stops_another(warehou
     warehouse = warehouse_of(ingestion_runs=[run(1, "EMPTY", "Board", execution_context="manual")])
     feeds = ["board", "Company_master", "Complistings", "Monthlyprice"]
     intake.fetch_deliveries(warehouse, intake.due_requests(warehouse, [TODAY], feeds=feeds), source, NOW, pause=pause)
-    assert sorted(rows_of(warehouse.read(DELIVERIES).select("delivery_id", "feed_name", "faults", "http_status", "body"))) == [
+    stored = warehouse.read(DELIVERIES).select("delivery_id", "feed_name", "faults", "http_status", "body")
+    assert sorted(rows_of(stored)) == [
         (1, "Company_master", [503], 200, "30032024"),
         (2, "Complistings", [], None, None),
         (3, "Monthlyprice", [503, 503, 503], None, None),

@@ -102,7 +102,8 @@ def test_the_scheduler_resumes_from_its_checkpoint_without_spending_a_retry_twic
     )
 
     def run():
-        deliveries.run_scheduler(StreamJob(warehouse, "scheduler"), warehouse.stream(DELIVERIES), NOW).awaitTermination()
+        job = StreamJob(warehouse, "scheduler")
+        deliveries.run_scheduler(job, warehouse.stream(DELIVERIES), NOW).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
         patch.setattr(runner, "Scratch", StopsAfterPublishing)
@@ -110,4 +111,5 @@ def test_the_scheduler_resumes_from_its_checkpoint_without_spending_a_retry_twic
     add_file(tmp_path / "seed", DELIVERIES, in_order(delivery("Company_master", *companies(1)), first_id=2))
     run()
     assert rows_of(warehouse.read("monthlyprice").select("fincode")) == [(1,)]
-    assert_same_rows(warehouse.read(QUEUE).select("reject_id", "retry_count", "resolved"), [(1, 2, False), (2, 1, True)])
+    retries = warehouse.read(QUEUE).select("reject_id", "retry_count", "resolved")
+    assert_same_rows(retries, [(1, 2, False), (2, 1, True)])

@@ -43,6 +43,9 @@ def _bigints(*names):
 
 
 _COMPANY = [("fincode", "company_master")]
+_EXCHANGE = [("stk_id", "stockexchangemaster")]
+_WITHOUT_ROWS = ("0", "{}", '{"Table":[{}]}', '{"Table":[null]}')
+
 FEEDS = [
     {**feed, "load_rank": rank}
     for rank, feed in enumerate(
@@ -65,7 +68,7 @@ FEEDS = [
                 _COMPANY,
                 {"debt/equity ratio": "debt_equity_ratio"},
             ),
-            _feed("Complistings", "eod", _bigints("fincode", "stk_id"), {}, [*_COMPANY, ("stk_id", "stockexchangemaster")]),
+            _feed("Complistings", "eod", _bigints("fincode", "stk_id"), {}, _COMPANY + _EXCHANGE),
             _feed("Monthlyprice", "eod", _bigints("fincode", "month", "year"), PRICE_VALUES, _COMPANY),
         ],
         1,
@@ -185,7 +188,9 @@ class RandomWorld:
         for name in feed["key_columns"]:
             key = keys.get(name, 2024 if name == "year" else 1)
             record[name.upper()] = self.rarely(self.pick(key, str(key)), None, "x", " ", chance=0.01)
-        record |= {it["column_name"].title(): self.value(it["column_type"]) for it in columns if self.rarely(True, False)}
+        for column in columns:
+            if self.rarely(True, False):
+                record[column["column_name"].title()] = self.value(column["column_type"])
         return record | {"Flag": self.rarely(self.pick(*flags), "a", None, "D ", "XY", chance=0.01)}
 
     def records(self, feed: dict) -> list[dict]:
@@ -194,7 +199,8 @@ class RandomWorld:
             return [dict(reversed(record.items())) for record in self.pick(*earlier[:2])]
         values = [it for it in feed["table_columns"] if it["column_name"] not in (*feed["key_columns"], "flag")]
         columns = [it for it in values if self.random.random() < 0.6]
-        records = [self.record(feed, columns, "AODDD" if feed["parents"] else "AOD") for _ in range(self.pick(1, 1, 2, 4))]
+        flags = "AODDD" if feed["parents"] else "AOD"
+        records = [self.record(feed, columns, flags) for _ in range(self.pick(1, 1, 2, 4))]
         extra = self.rarely({}, {" close": 9}, {"Debt/Equity Ratio ": 2}, {"Remarks": None, "remarks ": 1}, chance=0.3)
         earlier.append([records[0] | extra, *records[1:]])
         return earlier[-1]
@@ -211,7 +217,7 @@ class RandomWorld:
             "received_at": self.time(),
             "faults": self.rarely([], [429], [0, 503], [500, 500, 0], [0, 0, 502, 429], chance=0.1),
             "http_status": self.rarely(200, 204, 403, 404, 401, 503, None, chance=0.1),
-            "body": self.rarely(text, None, "", text[:-1], text + "]", "0", "{}", '{"Table":[{}]}', '{"Table":[null]}', chance=0.1),
+            "body": self.rarely(text, None, "", text[:-1], text + "]", *_WITHOUT_ROWS, chance=0.1),
         }
 
     def entry(self, reject_id: int) -> dict:
@@ -242,9 +248,10 @@ class RandomWorld:
         return rows
 
     def run(self, run_id: int, scope: tuple) -> dict:
-        statuses = ("SUCCESS",) * 5 + ("FAILED",) * 4 + ("STARTED", "EMPTY", "API_ERROR", "SKIPPED_CIRCUIT_BREAKER", "odd")
-        counts = {name: self.pick(None, 0, 3, 4, 60, 900) for name in ("rows_received", "rows_deleted", "rows_rejected")}
-        return dict(zip(("feed_name", "requested_date", "execution_context", "execution_window"), scope, strict=True)) | {
+        rarer = ("STARTED", "EMPTY", "API_ERROR", "SKIPPED_CIRCUIT_BREAKER", "odd")
+        statuses = ("SUCCESS",) * 5 + ("FAILED",) * 4 + rarer
+        counts = {f"rows_{kind}": self.pick(None, 0, 3, 4, 60, 900) for kind in ("received", "deleted", "rejected")}
+        return dict(zip(SCOPE, scope, strict=True)) | {
             "run_id": run_id,
             "status": self.pick(*statuses),
             "duration_seconds": self.pick(None, 0, 2, 30),
@@ -258,9 +265,7 @@ class RandomWorld:
         deliveries = in_order(*(self.delivery() for _ in range(900)))
         crowded = {name: deliveries[0][name] for name in ("execution_context", "execution_window")}
         deliveries = [it | crowded if self.random.random() < 0.3 else it for it in deliveries]
-        scopes = dict.fromkeys(
-            (it["feed_name"], it["requested_date"], it["execution_context"], it["execution_window"]) for it in deliveries[:220]
-        )
+        scopes = dict.fromkeys(tuple(it[name] for name in SCOPE) for it in deliveries[:220])
         archived = [
             {**it, "payload_id": it["delivery_id"], "delivery_id": None, "payload": it["body"] or "{}"}
             | self.rarely({}, {"received_at": None})
@@ -273,7 +278,7 @@ class RandomWorld:
             "complistings": [{"fincode": 3, "stk_id": 1, "flag": "A"}],
             "resultsf_ind_ex1": [{"fincode": 1, "result_type": "Q", "net_sales": 1.0, "flag": "O"}],
             "monthlyprice": [price(1, close=1.0, open=2.0), price(4, None), price(0, "O", scripcode=7)],
-            "price_changes": [row for batch_id in self.random.sample(range(-50, 10**12), 80) for row in self.batch(batch_id)],
+            "price_changes": [row for it in self.random.sample(range(-50, 10**12), 80) for row in self.batch(it)],
             DELIVERIES: deliveries,
             LEDGER: [self.run(run_id, scope) for run_id, scope in enumerate(scopes)],
             QUEUE: [self.entry(reject_id) for reject_id in range(70)],
