@@ -14,6 +14,7 @@ from feedweir.plans.bulk import BulkChanges
 from feedweir.queries import NOW, PRICES
 from feedweir.queries.inputs import price_batches, price_changes
 from feedweir.registry import TableSpec
+from feedweir.schemas import QUEUE
 from feedweir.sources.warehouse import Warehouse
 
 
