@@ -17,6 +17,8 @@ from feedweir.functions.dates import days_up_to, utc_now
 from feedweir.operators import ledger, quarantine, reports, timetable
 from feedweir.plans import archive, intake, maintenance, monitoring, queue, runs, tables
 from feedweir.plans.bulk import BulkChanges
+from feedweir.presets import COMPANY_FEEDS
+from feedweir.registry import read_feeds
 from feedweir.schemas import CONTROL_TABLES, DELIVERIES, LEDGER, QUEUE, REGISTRY, REPLAYS, ROW_COUNTS, SCHEMAS, SUMMARY
 from feedweir.session import build_session
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, Settings
@@ -35,8 +37,11 @@ class Commands:
     args: argparse.Namespace
 
     def register(self) -> None:
-        """Set the feeds from a JSON list of registry rows."""
-        feeds = self.warehouse.spark.read.json(self.args.path, SCHEMAS[REGISTRY], multiLine=True, mode="FAILFAST")
+        """Set the feeds: the standard company-data feeds, or those of a JSON list of registry rows."""
+        feeds = COMPANY_FEEDS
+        if self.args.registry:
+            read = self.warehouse.spark.read
+            feeds = read_feeds(read.json(self.args.registry, SCHEMAS[REGISTRY], multiLine=True, mode="FAILFAST"))
         maintenance.register(self.warehouse, feeds)
 
     def migrate(self) -> DataFrame:
@@ -105,6 +110,10 @@ class Commands:
         """Rewrite a table that has many small files."""
         maintenance.compact(self.warehouse, self.args.table)
 
+    def bucket(self) -> None:
+        """Store a large table in buckets of its key, so that merges no longer shuffle it."""
+        maintenance.bucket(self.warehouse, self.args.table, self.args.buckets)
+
     def superseded(self) -> None:
         """List the folders that no table uses any more."""
         for folder in self.warehouse.superseded_folders():
@@ -158,6 +167,8 @@ def _by_status(outcomes: DataFrame) -> DataFrame:
 _ARGUMENTS = {
     "path": {"help": "a file or folder that Spark can read"},
     "table": {"help": "a table name in lower case"},
+    "registry": {"nargs": "?", "help": "a JSON file that Spark can read"},
+    "buckets": {"type": int, "help": "how many buckets; aim at a few hundred megabytes each"},
     "group": {"help": "a feed group of the registry"},
     "window": {"help": "the window's label, such as eod_primary"},
     "--context": {"default": timetable.SCHEDULER_CONTEXT, "help": "the caller's name in the ledger"},
@@ -171,7 +182,7 @@ _ARGUMENTS = {
 }
 
 _SUBCOMMANDS = {
-    Commands.register: ["path"],
+    Commands.register: ["registry"],
     Commands.migrate: [],
     Commands.load: ["--date", "--feeds", "--force", "--source", "--landing"],
     Commands.backfill: ["--date", "--days", "--source"],
@@ -183,6 +194,7 @@ _SUBCOMMANDS = {
     Commands.rebuild: ["table"],
     Commands.cleanup: [],
     Commands.compact: ["table"],
+    Commands.bucket: ["table", "buckets"],
     Commands.superseded: [],
     Commands.health: ["--date"],
     Commands.diagnostics: ["--date"],

@@ -1 +1,5 @@
-"""Column expressions: text cleaning, JSON handling, type conversion, dates and run statuses."""
+"""Expressions for text cleaning, JSON handling, type conversion, dates and run statuses.
+
+Those that read payloads take and return SQL text (`Sql`). They nest lambdas deeply, and building such a tree
+from `Column` objects takes thousands of calls into the JVM, which is seconds for every plan.
+"""

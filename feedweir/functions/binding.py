@@ -6,26 +6,26 @@ for arithmetic and ruinous for parsing a three-megabyte payload.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.functions.sql import Sql, nested_literal, quoted
+
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often `body` mentions it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """`body`, in which `name` stands for `value`. The value is evaluated once however often it is mentioned."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:
+def with_computed(rows: DataFrame, /, **columns: Sql) -> DataFrame:
     """Add columns that are evaluated exactly once per row, whatever later steps do with them."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    fields = ", ".join(f"{value} AS {quoted(name)}" for name, value in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A nested literal (maps, arrays, structs) from plain Python values."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    """A constant map, array or struct from plain Python values."""
+    return F.expr(nested_literal(value, data_type))
 
 
 def one_row(spark: SparkSession) -> DataFrame:

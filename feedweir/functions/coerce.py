@@ -1,13 +1,14 @@
-"""Converting the text of a sent value to a column's type. Blanks and junk become null; nothing throws."""
+"""Converting the text of a sent value to a column's type. Blanks and junk become null; nothing throws.
 
-from __future__ import annotations
+Where a function takes a `column`, that is a struct of `name`, `data_type`, `max_length` and `is_key`.
+"""
 
-from collections.abc import Iterable
+from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Callable, Iterable
 
 from feedweir.functions.numerals import is_numeral, is_whole, to_decimal
+from feedweir.functions.sql import Sql, is_one_of, matches, text_literal
 from feedweir.functions.text import blank_to_null, strip_space
 from feedweir.registry import FLAG
 
@@ -17,21 +18,25 @@ TIME = "timestamp_ntz"
 # Integer types, with the number of digits that always fits.
 INTEGER_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
 
+# How nearly all doubles are written. Such text needs no further check.
+_PLAIN_DOUBLE = r"\A-?\d{1,20}+\.?\d{0,20}+\z"
+
 # The two ways in which the source writes a time: milliseconds since 1970, and ISO text.
 _EPOCH_TIME = r"\A/Date\((\d+)\)/\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?\z"
 _END_OF_YEAR_9999_MS = 253_402_300_799_999
 
 
-def to_time(text: Column) -> Column:
+def to_time(text: Sql) -> Sql:
     """A zone-less UTC time from `/Date(ms)/` or ISO text. Signed or offset epochs are junk."""
-    millis = F.regexp_extract(text, _EPOCH_TIME, 1).try_cast("bigint")
-    since_1970 = F.timestamp_add("MILLISECOND", millis, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    epoch = F.when(millis <= _END_OF_YEAR_9999_MS, since_1970)
-    return F.when(text.rlike(_EPOCH_TIME), epoch).when(text.rlike(_ISO_TIME), text.try_cast(TIME))
+    millis = f"TRY_CAST(regexp_extract({text}, {text_literal(_EPOCH_TIME)}) AS bigint)"
+    return f"""
+        CASE WHEN {matches(text, _ISO_TIME)} THEN TRY_CAST({text} AS {TIME})
+             WHEN {matches(text, _EPOCH_TIME)} AND {millis} <= {_END_OF_YEAR_9999_MS}
+             THEN timestampadd(MILLISECOND, {millis}, TIMESTAMP_NTZ '1970-01-01 00:00:00') END"""
 
 
-def castable_text(text: Column, data_type: str) -> Column:
+def castable_text(text: Sql, data_type: str) -> Sql:
     """Text that a plain cast turns into the value meant, or null if the type cannot hold that value.
 
     Staying with text lets the rows of all tables travel through one plan.
@@ -39,38 +44,40 @@ def castable_text(text: Column, data_type: str) -> Column:
     if data_type == TEXT:
         return blank_to_null(text)
     if data_type == TIME:
-        return to_time(text).cast(TEXT)
+        return f"CAST({to_time(text)} AS string)"
     if data_type in INTEGER_DIGITS:
-        already_plain = text.rlike(rf"\A[1-9]\d{{0,{INTEGER_DIGITS[data_type] - 1}}}\z")
-        whole = to_decimal(text, "decimal(38,0)").try_cast(data_type).cast(TEXT)
-        return F.when(already_plain, text).when(is_numeral(text) & is_whole(text), whole)
+        plain = matches(text, rf"\A[1-9]\d{{0,{INTEGER_DIGITS[data_type] - 1}}}\z")
+        whole = f"CAST(TRY_CAST({to_decimal(text, 'decimal(38,0)')} AS {data_type}) AS string)"
+        return f"CASE WHEN {plain} THEN {text} WHEN {is_numeral(text)} AND {is_whole(text)} THEN {whole} END"
     if data_type == "double":
-        return F.when(is_numeral(text) & (F.abs(text.try_cast("double")) < float("inf")), text)
+        finite = f"{is_numeral(text)} AND abs(TRY_CAST({text} AS double)) < double('inf')"
+        return f"if({matches(text, _PLAIN_DOUBLE)} OR ({finite}), {text}, NULL)"
     if data_type.startswith("decimal"):
-        return F.when(is_numeral(text), to_decimal(text, data_type).cast(TEXT))
+        return f"if({is_numeral(text)}, CAST({to_decimal(text, data_type)} AS string), NULL)"
     raise ValueError(f"feeds cannot carry values of type {data_type}")
 
 
-def coerce(text: Column, data_type: str) -> Column:
-    """A column of dirty text as `data_type`."""
-    return castable_text(text, data_type).cast(data_type)
+def coerce(text: Sql, data_type: str) -> Sql:
+    """Dirty text as `data_type`."""
+    return f"CAST({castable_text(text, data_type)} AS {data_type})"
 
 
-def for_type(column: Column, data_types: Iterable[str], build: Callable[[str], Column]) -> Column:
-    """`build(data_type)` for whichever of `data_types` the described `column` has."""
-    wanted = column["data_type"]
-    return F.coalesce(*(F.when(wanted == data_type, build(data_type)) for data_type in data_types))
+def for_type(column: Sql, data_types: Iterable[str], build: Callable[[str], Sql]) -> Sql:
+    """`build(data_type)` for whichever of `data_types` the column has."""
+    cases = " ".join(f"WHEN {text_literal(data_type)} THEN {build(data_type)}" for data_type in data_types)
+    return f"CASE {column}.data_type {cases} END"
 
 
-def broken_rule(text: Column, value: Column, column: Column) -> Column:
+def broken_rule(text: Sql, value: Sql, column: Sql) -> Sql:
     """The first constraint that a value breaks: fraction, out_of_range, null_key or too_long.
 
     `text` is what was sent and `value` what `castable_text` made of it. Junk outside the key breaks nothing.
     """
-    data_type = column["data_type"]
-    lost_number = ~data_type.isin(TEXT, TIME) & is_numeral(text)
-    why_lost = F.when(data_type.isin(*INTEGER_DIGITS) & ~is_whole(text), "fraction").otherwise("out_of_range")
-    stored = F.when(column["name"] == FLAG, strip_space(value)).otherwise(value)
-    return F.when(F.isnull(value), F.when(lost_number, why_lost).when(column["is_key"], "null_key")).when(
-        column["max_length"] < F.length(stored), "too_long"
-    )
+    stored = f"if({column}.name = '{FLAG}', {strip_space(value)}, {value})"
+    too_long = f"{column}.max_length < length({value}) AND {column}.max_length < length({stored})"
+    lost_number = f"{column}.data_type NOT IN ('{TEXT}', '{TIME}') AND {is_numeral(text)}"
+    fraction = f"{is_one_of(f'{column}.data_type', INTEGER_DIGITS)} AND NOT {is_whole(text)}"
+    return f"""
+        CASE WHEN {value} IS NOT NULL THEN if({too_long}, 'too_long', NULL)
+             WHEN {lost_number} THEN if({fraction}, 'fraction', 'out_of_range')
+             WHEN {column}.is_key THEN 'null_key' END"""

@@ -50,8 +50,3 @@ def date_array(days: Iterable[date]) -> Column:
 def moment(time: datetime) -> Column:
     """A zone-less timestamp literal. `lit` would read the time in the local zone of the process."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from `start` to `end`; the fraction is dropped."""
-    return (end - start).cast("bigint")

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from feedweir.functions.binding import let
 from feedweir.functions.numerals import without_exponent
+from feedweir.functions.sql import Sql, matches, text_literal
 
 # One JSON object. A map keeps the fields in the order sent; variants keep each value's type and digits.
 RECORD = "map<string,variant>"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 # Numbers that the parser would read as doubles: those with an exponent, and very long ones.
 _INEXACT_NUMBER = r"\d(?:[eE][+-]?\d++|[\d.]{38})\s*+(?:[,\]}]|\z)"
@@ -23,50 +17,46 @@ _TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++|["-]'
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
+def parse_whole(text: Sql, data_type: str) -> Sql:
     """`text` as `data_type`, or null unless it is exactly one JSON value of that type.
 
     Spark's parsers stop after the first value and ignore what follows it, so the text is parsed
     inside an envelope whose closing member is reached only if nothing else is in the way.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{data_type}>, closed boolean, corrupt string", _STRICT)
-    return let(
-        parsed,
-        lambda it: F.when(it["closed"] & F.isnull(it["corrupt"]) & (F.size(it["values"]) == 1), F.get(it["values"], 0)),
-    )
+    envelope = f"""concat('{{"values":[', {text}, '],"closed":true}}')"""
+    parsed = f"from_json({envelope}, 'values array<{data_type}>, closed boolean, corrupt string', {_STRICT})"
+    is_one_value = "parsed.closed AND parsed.corrupt IS NULL AND size(parsed.values) = 1"
+    return let("parsed", parsed, f"if({is_one_value}, parsed.values[0], NULL)")
 
 
-def canonical_json(text: Column) -> Column:
+def canonical_json(text: Sql) -> Sql:
     """One spelling per JSON value: members sorted, no spacing, plain numbers. Null if not JSON."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKENS), 0)
-    plain = F.transform(tokens, lambda it: F.when(it.rlike(_JSON_NUMBER), without_exponent(it)).otherwise(it))
-    exact = F.when(text.rlike(_INEXACT_NUMBER), F.array_join(plain, "")).otherwise(text)
-    return F.to_json(parse_whole(exact, "variant"))
+    tokens = f"regexp_extract_all({text}, {text_literal(_TOKENS)}, 0)"
+    plain = f"transform({tokens}, token -> if({matches('token', _JSON_NUMBER)}, {without_exponent('token')}, token))"
+    exact = f"if({matches(text, _INEXACT_NUMBER)}, array_join({plain}, ''), {text})"
+    return f"to_json({parse_whole(exact, 'variant')})"
 
 
-def fingerprint(text: Column) -> Column:
+def fingerprint(text: Sql) -> Sql:
     """A SHA-256 digest shared by texts that are equal as JSON values. Null if not JSON."""
-    return F.sha2(canonical_json(text), 256)
+    return f"sha2({canonical_json(text)}, 256)"
 
 
-def field_any_case(record: Column, wanted: Column | str) -> Column:
+def field_any_case(record: Sql, wanted: Sql) -> Sql:
     """The value of the record's first field with the lower-case name `wanted`, ignoring case but not padding."""
-    spellings = F.filter(F.map_keys(record), lambda name: F.lower(name) == wanted)
-    return F.try_element_at(record, F.get(spellings, 0))
+    return f"try_element_at({record}, get(filter(map_keys({record}), spelling -> lower(spelling) = {wanted}), 0))"
 
 
-def is_json_null(value: Column) -> Column:
+def is_json_null(value: Sql) -> Sql:
     """True for a JSON null and for an absent field."""
-    return F.isnull(value) | F.is_variant_null(value)
+    return f"({value} IS NULL OR is_variant_null({value}))"
 
 
-def string_value(value: Column) -> Column:
+def string_value(value: Sql) -> Sql:
     """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
 
 
-def scalar_text(value: Column) -> Column:
+def scalar_text(value: Sql) -> Sql:
     """The text of a JSON string or number; null for null, booleans, arrays and objects."""
-    kind = F.substring(F.schema_of_variant(value), 1, 4)
-    return F.when(~kind.isin("VOID", "BOOL", "ARRA", "OBJE"), value.cast("string"))
+    return f"if(left(schema_of_variant({value}), 4) IN ('BOOL', 'ARRA', 'OBJE'), NULL, CAST({value} AS string))"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from feedweir.functions.sql import Sql, matches
 
 # Optional sign, digits with an optional point, optional exponent, optional spaces around it all.
 NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -12,41 +11,40 @@ NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _PLACES = 40
 
 
-def is_numeral(text: Column) -> Column:
-    return text.rlike(NUMERAL)
+def is_numeral(text: Sql) -> Sql:
+    return matches(text, NUMERAL)
 
 
-def _digits(numeral: Column) -> Column:
-    return F.regexp_replace(numeral, r"[eE].*|\D", "")
+def _digits(numeral: Sql) -> Sql:
+    return rf"regexp_replace({numeral}, r'[eE].*|\D', '')"
 
 
-def _point(numeral: Column) -> Column:
+def _point(numeral: Sql) -> Sql:
     """How many of the digits stand before the point once the exponent is applied."""
-    exponent = F.regexp_extract(numeral, r"[eE]([+-]?\d+)", 1).try_cast("double")
-    return F.length(F.regexp_extract(numeral, r"\A[ +-]*(\d*)", 1)) + F.coalesce(exponent, F.lit(0))
+    exponent = rf"TRY_CAST(regexp_extract({numeral}, r'[eE]([+-]?\d+)') AS double)"
+    return rf"(length(regexp_extract({numeral}, r'\A[ +-]*(\d*)')) + coalesce({exponent}, 0))"
 
 
-def is_whole(numeral: Column) -> Column:
+def is_whole(numeral: Sql) -> Sql:
     """True for 12, 12.0 and 1.2e1; false for 1.5 and for 1e-60."""
-    significant = F.length(F.rtrim(_digits(numeral), F.lit("0")))
-    return significant <= F.greatest(_point(numeral), F.lit(0))
+    significant = f"length(trim(TRAILING '0' FROM {_digits(numeral)}))"
+    return f"({significant} <= greatest({_point(numeral)}, 0))"
 
 
-def to_decimal(numeral: Column, data_type: str) -> Column:
+def to_decimal(numeral: Sql, data_type: str) -> Sql:
     """The numeral in a decimal type, null if it is too large.
 
     Vanishing values are set to zero first, because rescaling 1e-99999999 takes minutes.
     """
-    vanishing = F.abs(numeral.try_cast("double")) < 10.0**-_PLACES
-    return F.when(vanishing, "0").otherwise(numeral).try_cast(data_type)
+    vanishing = f"abs(TRY_CAST({numeral} AS double)) < 1e-{_PLACES}"
+    return f"TRY_CAST(if({vanishing}, '0', {numeral}) AS {data_type})"
 
 
-def without_exponent(numeral: Column) -> Column:
+def without_exponent(numeral: Sql) -> Sql:
     """The same number in plain notation with no spare zeros. Extreme magnitudes stay as they are."""
-    zeros = F.lit("0" * _PLACES)
-    padded = F.concat(zeros, _digits(numeral), zeros)
-    point = _point(numeral)
-    pointed = F.overlay(padded, F.lit("."), (point + _PLACES + 1).try_cast("int"), 0)
-    sign = F.regexp_extract(numeral, r"\A *(-?)", 1)
-    plain = F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=\d)|\.?0*\z", ""))
-    return F.when(F.abs(point) < _PLACES, plain).otherwise(numeral)
+    zeros, point = f"repeat('0', {_PLACES})", _point(numeral)
+    padded = f"concat({zeros}, {_digits(numeral)}, {zeros})"
+    pointed = f"overlay({padded} PLACING '.' FROM TRY_CAST({point} + {_PLACES + 1} AS int) FOR 0)"
+    sign = rf"regexp_extract({numeral}, r'\A *(-?)')"
+    plain = rf"concat({sign}, regexp_replace({pointed}, r'\A0+(?=\d)|\.?0*\z', ''))"
+    return f"if(abs({point}) < {_PLACES}, {plain}, {numeral})"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from feedweir.functions.sql import Sql, is_one_of, text_literal
 
 # The characters with Unicode's White_Space property. Spark's own trim knows only the plain space.
 WHITE_SPACE = (
@@ -18,29 +17,30 @@ CHANGE_FLAGS = (*UPSERT_FLAGS, DELETE_FLAG)
 DEFAULT_FLAG = "O"
 
 
-def strip_space(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip_space(text: Sql) -> Sql:
+    return f"btrim({text}, {text_literal(WHITE_SPACE)})"
 
 
-def is_blank(text: Column | str) -> Column:
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+def is_blank(text: Sql) -> Sql:
+    """Empty or all white space. Trimming is slow, so text that starts with visible ASCII is not trimmed."""
+    return f"(({text} < '!' OR {text} > '~') AND {strip_space(text)} = '')"
 
 
-def blank_to_null(text: Column) -> Column:
-    """Null for empty and all-white-space text; any other text keeps its padding."""
-    return F.when(~is_blank(text), text)
+def blank_to_null(text: Sql) -> Sql:
+    """Null for blank text; any other text keeps its padding."""
+    return f"if({is_blank(text)}, NULL, {text})"
 
 
-def normalize_name(name: Column | str) -> Column:
+def normalize_name(name: Sql) -> Sql:
     """A field name as it is matched to columns: stripped and lower-cased, inner spaces kept."""
-    return F.lower(strip_space(name))
+    return f"lower({strip_space(name)})"
 
 
-def clean_flag(flag: Column | str) -> Column:
-    """A flag stripped and upper-cased; null if nothing is left."""
-    return F.nullif(F.upper(strip_space(flag)), F.lit(""))
+def clean_flag(flag: Sql) -> Sql:
+    """A flag stripped and upper-cased; null if nothing is left. Nearly all flags are clean and skip the work."""
+    return f"if({is_one_of(flag, CHANGE_FLAGS)}, {flag}, nullif(upper({strip_space(flag)}), ''))"
 
 
-def or_default(text: Column | str, default: str) -> Column:
+def or_default(text: Sql, default: str) -> Sql:
     """`default` in place of null or empty text."""
-    return F.coalesce(F.nullif(text, F.lit("")), F.lit(default))
+    return f"if({text} <> '', {text}, {text_literal(default)})"

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.sql import quoted
 from feedweir.functions.text import clean_flag
 from feedweir.operators.joins import lookup, with_match
 from feedweir.operators.merge import ACTS, DELETES, UPSERTS, key_is_complete
-from feedweir.operators.validation import delete_percent, is_large, mostly_deletes
-from feedweir.registry import FLAG, TableSpec, quoted
+from feedweir.operators.validation import delete_percent, is_mass_delete, mostly_deletes
+from feedweir.registry import FLAG, TableSpec
 
 
 def describe_batches(bulk: DataFrame, spec: TableSpec) -> DataFrame:
@@ -31,9 +32,13 @@ def describe_batches(bulk: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def with_clean_flag(bulk: DataFrame) -> DataFrame:
+    return bulk.withColumn(FLAG, F.expr(clean_flag(FLAG)))
+
+
 def as_changes(bulk: DataFrame) -> DataFrame:
     """Bulk rows with a cleaned flag, ordered by their `batch_id`."""
-    return bulk.withColumn(FLAG, clean_flag(FLAG)).withColumnRenamed("batch_id", "batch")
+    return with_clean_flag(bulk).withColumnRenamed("batch_id", "batch")
 
 
 def changes_of(bulk: DataFrame, batches: DataFrame, batch_count: int | None = None) -> DataFrame:
@@ -51,7 +56,7 @@ def with_route(bulk: DataFrame, owner_keys: DataFrame) -> DataFrame:
     """Add each row's `route`: parked, upsert, delete or ignored. Its own columns stay as sent."""
     route = f"""CASE WHEN parked THEN 'parked' WHEN {UPSERTS} THEN 'upsert' WHEN {DELETES} THEN 'delete'
                      ELSE 'ignored' END"""
-    cleaned = mark_parked(bulk, owner_keys).withColumns({"sent_flag": F.col(FLAG), FLAG: clean_flag(FLAG)})
+    cleaned = with_clean_flag(mark_parked(bulk, owner_keys).withColumn("sent_flag", F.col(FLAG)))
     return cleaned.withColumns({"route": F.expr(route), FLAG: F.col("sent_flag")}).select(*bulk.columns, "route")
 
 
@@ -60,14 +65,13 @@ def guard_mass_deletes(bulk: DataFrame) -> DataFrame:
     counted = bulk.groupBy("batch_id").agg(
         F.expr("count(*) AS total_rows"), F.expr(f"count_if({DELETES}) AS delete_rows")
     )
-    deletes, total = F.col("delete_rows"), F.col("total_rows")
-    unless_clean = F.when(~mostly_deletes(deletes, total), "clean")
-    return counted.withColumns(
-        {
-            "delete_percent": delete_percent(deletes, total),
-            "verdict": unless_clean.when(is_large(total), "blocked").otherwise("warning"),
-            "overridden_verdict": unless_clean.otherwise("warning"),
-        }
+    share = ("delete_rows", "total_rows")
+    unless_blocked = f"if({mostly_deletes(*share)}, 'warning', 'clean')"
+    return counted.selectExpr(
+        "*",
+        f"{delete_percent(*share)} AS delete_percent",
+        f"if({is_mass_delete(*share)}, 'blocked', {unless_blocked}) AS verdict",
+        f"{unless_blocked} AS overridden_verdict",
     )
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import status
+from feedweir.functions.sql import quoted
 from feedweir.functions.status import has_status, is_failed
 from feedweir.operators.joins import lookup
 from feedweir.operators.merge import key_is_complete
 from feedweir.operators.ordered import OrderedGroups, last_before, total_before
-from feedweir.registry import TableSpec, quoted
+from feedweir.registry import TableSpec
 from feedweir.session import side_by_side
 from feedweir.sources.scratch import pin
 

@@ -9,156 +9,156 @@ from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import constant, let, with_computed
+from feedweir.functions.binding import let, with_computed
 from feedweir.functions.coerce import TEXT, broken_rule, castable_text, for_type
 from feedweir.functions.json import scalar_text
+from feedweir.functions.sql import Sql, nested_literal
 from feedweir.functions.text import is_blank, normalize_name
-from feedweir.operators.payloads import field_names
-from feedweir.registry import Registry
+from feedweir.operators.payloads import FIELD_NAMES
+from feedweir.registry import Registry, TableSpec
 
-_COLUMN = "struct<name: string, data_type: string, max_length: int, is_key: boolean>"
 
+def table_fact(registry: Registry, fact_of: Callable[[TableSpec], object], data_type: str) -> Sql:
+    """What the registry says about the row's table, as a constant of `data_type`."""
+    facts = {name: fact_of(spec) for name, spec in registry.tables.items()}
+    return f"try_element_at({nested_literal(facts, f'map<string,{data_type}>')}, table_name)"
 
-def table_columns(registry: Registry) -> Column:
-    """The columns of the row's table, in table order."""
-    described = {
-        name: [{**asdict(column), "is_key": column.name in spec.key} for column in spec.columns]
-        for name, spec in registry.tables.items()
-    }
-    return F.try_element_at(constant(described, f"map<string,array<{_COLUMN}>>"), F.col("table_name"))
 
+def column_names(registry: Registry) -> Sql:
+    """The column names of the row's table, in table order."""
+    return table_fact(registry, lambda spec: spec.column_names, "array<string>")
 
-def data_types(registry: Registry) -> list[str]:
-    return sorted({column.data_type for spec in registry.tables.values() for column in spec.columns})
 
+def table_columns(registry: Registry) -> Sql:
+    """The columns of the row's table, in table order."""
 
-def alias_target(name: Column, registry: Registry) -> Column:
-    """The column that a normalized name is an alias of in the row's table, or null."""
-    aliases = {table: dict(spec.aliases) for table, spec in registry.tables.items() if spec.aliases}
-    of_table = F.try_element_at(constant(aliases, "map<string,map<string,string>>"), F.col("table_name"))
-    return F.try_element_at(of_table, name)
+    def describe(spec: TableSpec) -> list[dict]:
+        return [{**asdict(column), "is_key": column.name in spec.key} for column in spec.columns]
 
+    column = "struct<name: string, data_type: string, max_length: int, is_key: boolean>"
+    return table_fact(registry, describe, f"array<{column}>")
 
-def with_names(payloads: DataFrame) -> DataFrame:
-    """Add `names`: the payload's distinct field names, in the order first seen."""
-    return with_computed(payloads, names=field_names())
+
+def data_types(registry: Registry) -> list[str]:
+    return sorted({column.data_type for spec in registry.tables.values() for column in spec.columns})
 
 
 def with_meanings(payloads: DataFrame, registry: Registry) -> DataFrame:
-    """Add `names` and `meanings`, the column name that each of them stands for."""
+    """Add `names`, the distinct field names in the order first seen, and `meanings`, the column each stands for."""
+    aliases = table_fact(registry, lambda spec: dict(spec.aliases) or None, "map<string,string>")
+    plain = f"transform(names, name -> {normalize_name('name')})"
+    aliased = f"transform({plain}, name -> coalesce(try_element_at({aliases}, name), name))"
+    named = with_computed(payloads, names=FIELD_NAMES)
+    return with_computed(named, meanings=f"if({aliases} IS NULL, {plain}, {aliased})")
 
-    def meaning(name: Column) -> Column:
-        return let(normalize_name(name), lambda plain: F.coalesce(alias_target(plain, registry), plain))
 
-    return with_computed(with_names(payloads), meanings=F.transform("names", meaning))
+def place_in(array: Sql, value: Sql) -> Sql:
+    """Where a value first occurs in an array, counted from 0; -1 if it does not."""
+    return f"CAST(array_position({array}, {value}) AS int) - 1"
 
 
 def with_sources(payloads: DataFrame, registry: Registry) -> DataFrame:
-    """`with_meanings`, plus `sources`: per table column, the field that supplies it, or null.
+    """`with_meanings`, plus `sources`: per table column, the place in `names` of the field that supplies it, or -1.
 
     The first spelling seen wins for the whole payload, even in records that lack it.
     """
+    sources = f"transform({column_names(registry)}, name -> {place_in('meanings', 'name')})"
+    return with_computed(with_meanings(payloads, registry), sources=sources)
 
-    def source(column: Column) -> Column:
-        name = column["name"]
-        first = F.try_element_at("names", F.array_position("meanings", name).cast("int"))
-        return F.when(F.array_contains("meanings", name), first)
 
-    return with_computed(with_meanings(payloads, registry), sources=F.transform(table_columns(registry), source))
+def field_values(place: Sql) -> Sql:
+    """Per record, the JSON value of the field at `place` in `names`; null where the record lacks it.
+
+    Spark searches a map from its start. Most records list their fields alike, so that place is tried first.
+    """
+    value = f"if(get(map_keys(record), {place}) = name, map_values(record)[{place}], try_element_at(record, name))"
+    return let("name", f"names[{place}]", f"transform(records, record -> {value})")
 
 
-def sent_text(read: Callable[[Callable[[Column], Column]], Column], column: Column) -> Column:
-    """What `read` gives when handed the way to turn a JSON value into text for `column`.
+def sent_texts(values: Sql, column: Sql) -> Sql:
+    """An array of JSON values as the texts that are converted for `column`.
 
     Only a text column would mistake `true` or `{}` for a value, so only there is the JSON type looked up.
     """
-    return F.when(column["data_type"] == TEXT, read(scalar_text)).otherwise(read(lambda value: value.cast(TEXT)))
+    scalars = f"transform({values}, sent -> {scalar_text('sent')})"
+    return f"if({column}.data_type = '{TEXT}', {scalars}, CAST({values} AS array<string>))"
 
 
 def field_fates(payloads: DataFrame, registry: Registry, *keep: str) -> DataFrame:
     """One row per payload and field name: its position, its column, and supplied, shadowed or unknown."""
-    known = table_columns(registry)["name"]
-
-    def describe(name: Column, meaning: Column) -> Column:
-        supplied = F.when(F.array_contains("sources", name), "supplied")
-        fate = supplied.when(F.array_contains(known, meaning), "shadowed").otherwise("unknown")
-        return F.struct(name.alias("field_name"), meaning.alias("column_name"), fate.alias("fate"))
-
-    fields = F.posexplode(F.zip_with("names", "meanings", describe)).alias("position", "field")
-    exploded = with_sources(payloads, registry).select(*keep, fields)
-    return exploded.select(*keep, "field.field_name", "position", "field.column_name", "field.fate")
-
-
-def _target() -> Column:
-    return F.expr("struct(column_name AS name, data_type, max_length, is_key)")
+    fate = f"""
+        CASE WHEN NOT array_contains({column_names(registry)}, column_name) THEN 'unknown'
+             WHEN array_position(meanings, column_name) = position + 1 THEN 'supplied'
+             ELSE 'shadowed' END"""
+    return (
+        with_meanings(payloads, registry)
+        .selectExpr("*", "posexplode(names) AS (position, field_name)")
+        .selectExpr("*", "meanings[position] AS column_name")
+        .selectExpr(*keep, "field_name", "position", "column_name", f"{fate} AS fate")
+    )
 
 
 def supplied_cells(payloads: DataFrame, registry: Registry, *keep: str) -> DataFrame:
-    """One row per record and supplied column, which `column_name`, `data_type`, `max_length` and `is_key` describe.
+    """One row per record and supplied column, which `target` describes and `column_name` names.
 
     `sent` is the JSON value, null if the record lacks the field; `text` is its text and `value` the castable text.
     """
-    fields = F.zip_with("sources", table_columns(registry), lambda source, column: column.withField("source", source))
-    supplied = F.filter(fields, lambda field: F.isnotnull(field["source"]))
-    described = ("column_name", "data_type", "max_length", "is_key")
+    supplied = f"if(source < 0, NULL, struct(target AS target, {field_values('source')} AS sent_values))"
+    columns = f"array_compact(zip_with(sources, {table_columns(registry)}, (source, target) -> {supplied}))"
     cells = (
-        with_computed(with_sources(payloads, registry), fields=supplied)
-        .select(*keep, "fields", F.posexplode("records").alias("row_seq", "record"))
-        .select(*keep, F.col("row_seq").cast("bigint"), "record", F.inline("fields").alias(*described, "source"))
-        .selectExpr(*keep, "row_seq", *described, "try_element_at(record, source) AS sent")
+        with_sources(payloads, registry)
+        .selectExpr(*keep, f"inline({columns})")
+        .selectExpr(*keep, "target", "posexplode(sent_values) AS (place, sent)")
+        .selectExpr(*keep, "CAST(place AS bigint) AS row_seq", "target", "target.name AS column_name", "sent")
     )
-    read = with_computed(cells, text=sent_text(lambda as_text: as_text(F.col("sent")), _target()))
-    return with_computed(read, value=for_type(_target(), data_types(registry), partial(castable_text, F.col("text"))))
+    read = with_computed(cells, text=f"if(target.data_type = '{TEXT}', {scalar_text('sent')}, CAST(sent AS string))")
+    return with_computed(read, value=for_type("target", data_types(registry), partial(castable_text, "text")))
 
 
 def constraint_violations(cells: DataFrame, payload_id: str) -> DataFrame:
     """Per payload, column and broken rule of `supplied_cells`: how many rows break it, and the first."""
     return (
-        with_computed(cells, rule=broken_rule(F.col("text"), F.col("value"), _target()))
+        with_computed(cells, rule=broken_rule("text", "value", "target"))
         .where("rule IS NOT NULL")
         .groupBy(payload_id, "column_name", "rule")
-        .agg(F.expr("count(*) AS bad_rows"), F.expr("min(row_seq) AS first_row_seq"))
+        .agg(F.count("*").alias("bad_rows"), F.min("row_seq").alias("first_row_seq"))
     )
 
 
 def conversion_losses(cells: DataFrame) -> DataFrame:
     """Per table and column of `supplied_cells`: how many were absent, null, blank, lost or kept."""
-    fate = (
-        F.when(F.isnotnull("value"), "kept")
-        .when(F.isnull("sent"), "absent")
-        .when(F.is_variant_null("sent"), "null")
-        .when(is_blank("text"), "blank")
-        .otherwise("lost")
-    )
+    fate = f"""
+        CASE WHEN value IS NOT NULL THEN 'kept'
+             WHEN sent IS NULL THEN 'absent'
+             WHEN is_variant_null(sent) THEN 'null'
+             WHEN {is_blank('text')} THEN 'blank'
+             ELSE 'lost' END"""
     counts = (F.expr(f"count_if(fate = '{it}') AS {it}_cells") for it in ("absent", "null", "blank", "lost", "kept"))
-    return cells.withColumn("fate", fate).groupBy("table_name", "column_name").agg(F.expr("count(*) AS cells"), *counts)
+    per_column = with_computed(cells, fate=fate).groupBy("table_name", "column_name")
+    return per_column.agg(F.count("*").alias("cells"), *counts)
 
 
 def dropped_fields(payloads: DataFrame, registry: Registry, payload_id: str) -> DataFrame:
     """The fields that payloads carry and their tables lack: how often, in how many spellings, and when."""
-    known = table_columns(registry)["name"]
-
-    def unless_known(name: Column) -> Column:
-        return F.when(F.isnull(alias_target(name, registry)) & ~F.array_contains(known, name), name)
-
-    strangers = F.filter("names", lambda name: F.isnotnull(let(normalize_name(name), unless_known)))
+    understood = with_meanings(payloads, registry)
+    unknown = with_computed(understood, unknown=f"array_except(meanings, {column_names(registry)})")
+    strangers = "filter(names, (name, place) -> array_contains(unknown, meanings[place]))"
     carried = (
-        with_computed(with_names(payloads), strangers=strangers)
-        .where("size(strangers) > 0")
+        with_computed(unknown.where("size(unknown) > 0"), strangers=strangers)
         .selectExpr(payload_id, "table_name", "requested_date", "strangers", "explode(records) AS record")
-        .withColumn("in_record", F.expr("array_intersect(map_keys(record), strangers)"))
-        .withColumn("plain", F.transform("in_record", lambda name: normalize_name(name)))
+        .selectExpr("*", "array_intersect(map_keys(record), strangers) AS in_record")
+        .selectExpr("*", f"transform(in_record, name -> {normalize_name('name')}) AS plain")
         .selectExpr(payload_id, "table_name", "requested_date", "plain", "posexplode(in_record) AS (place, spelling)")
         .selectExpr("*", "plain[place] AS field_name")
         .selectExpr("*", "array_position(plain, field_name) = place + 1 AS first_in_row")
     )
     return carried.groupBy("table_name", "field_name").agg(
         F.count_distinct(payload_id).alias("payloads"),
-        F.expr("count_if(first_in_row) AS carrying_rows"),
-        F.expr("count(DISTINCT spelling) AS spellings"),
-        F.expr("min(requested_date) AS first_date"),
-        F.expr("max(requested_date) AS last_date"),
+        F.count_if("first_in_row").alias("carrying_rows"),
+        F.count_distinct("spelling").alias("spellings"),
+        F.min("requested_date").alias("first_date"),
+        F.max("requested_date").alias("last_date"),
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.sql import quoted
 from feedweir.functions.text import DELETE_FLAG
 from feedweir.operators.merge import ACTS, DELETES, PRECEDENCE, column_writes, key_is_complete, last_writes
 from feedweir.operators.ordered import OrderedGroups, highest_before, last_before, next_after, total_before
-from feedweir.registry import FLAG, TableSpec, quoted
+from feedweir.registry import FLAG, TableSpec
 
 _CHANGE_TYPE = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
 

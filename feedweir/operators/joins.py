@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.registry import quoted
+from feedweir.functions.sql import quoted
+from feedweir.sources.files import total_bytes
 from feedweir.sources.scratch import pin
 
-# A side is broadcast only if its rows times its columns stay within this.
-BROADCAST_CELLS = 4_000_000
+# A side is broadcast only if its counted rows stay within this many bytes. A number or date takes 8 bytes,
+# and text and arrays, which here are names, hashes and short lists, are reckoned generously.
+BROADCAST_BYTES = 32 * 2**20
+_VARIABLE_BYTES = {"string": 72, "array": 256, "struct": 256}
 
 # A group is hot above this many rows. At most the largest MAX_HOT_GROUPS are split, which leaves
 # no whole group with more than a 1/MAX_HOT_GROUPS share of the rows.
@@ -20,6 +23,9 @@ GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 2_000
 
+# Parquet files can be cut only between row groups, which are up to this large.
+TASK_BYTES = 128 * 2**20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of `parts`, matched by column name; a column that a part lacks is null there."""
@@ -27,11 +33,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores before heavy work, unless they come from enough files already."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    # DataFrame.inputFiles would copy every path to Python only to count them.
-    few_files = rows.isStreaming or len(rows._jdf.inputFiles()) < cores
-    return rows.repartition(cores) if few_files else rows
+    """Share rows among all cores before heavy work, unless their files give every core a task already."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not rows.isStreaming:
+        files = rows.inputFiles()
+        if len(files) >= cores or total_bytes(spark, files) >= cores * TASK_BYTES:
+            return rows
+    return rows.repartition(cores)
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str]) -> DataFrame:
@@ -50,8 +59,10 @@ def earliest_by(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> D
     return _one_per_key(rows, keys, F.min_by, order)
 
 
-def fits_broadcast(row_count: int, width: int) -> bool:
-    return row_count * width <= BROADCAST_CELLS
+def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
+    """Whether `row_count` rows with the columns of `rows` are few enough to copy to every executor."""
+    row_bytes = 8 + sum(_VARIABLE_BYTES.get(column.dataType.typeName(), 8) for column in rows.schema)
+    return row_count * row_bytes <= BROADCAST_BYTES
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,7 +86,7 @@ def lookup(
     those keys' table rows are copied to match.
     """
     keys = list(keys)
-    if fits_broadcast(table.count() if table_rows is None else table_rows, len(table.columns)):
+    if fits_broadcast(table, table.count() if table_rows is None else table_rows):
         return rows.join(F.broadcast(table), keys, how)
 
     hot = hot_groups(rows, keys)
@@ -93,25 +104,6 @@ def with_match(rows: DataFrame, table_keys: DataFrame, name: str, table_rows: in
     return found.withColumn(name, F.isnotnull(name))
 
 
-def split_by_keys(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], change_rows: int, exact: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Part a table into the rows that must meet the changes and rows that surely need not.
-
-    With few changes, their keys are broadcast, and the bulk of the table passes through unshuffled.
-    With many, the whole table takes part, unless the split must be `exact`. `change_rows` is an upper
-    bound on the rows of `changes`.
-    """
-    named = changes.select(*keys)
-    if fits_broadcast(change_rows, len(keys)):
-        named = F.broadcast(named)
-    elif exact:
-        named = named.distinct()
-    else:
-        return stored, stored.limit(0)
-    return stored.join(named, list(keys), "left_semi"), stored.join(named, list(keys), "left_anti")
-
-
 def upsert(
     table: DataFrame,
     updates: DataFrame,

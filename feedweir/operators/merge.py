@@ -18,9 +18,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.sql import quoted, text_literal
 from feedweir.functions.text import CHANGE_FLAGS, DELETE_FLAG, UPSERT_FLAGS
-from feedweir.operators.joins import latest_by, lookup, split_by_keys, upsert
-from feedweir.registry import FLAG, TableSpec, quoted, text_literal
+from feedweir.operators.joins import fits_broadcast, latest_by, lookup, upsert
+from feedweir.registry import FLAG, TableSpec
 
 # SQL over a cleaned flag. PRECEDENCE rises in the order in which a batch's changes take effect.
 ACTS = f"flag IN {CHANGE_FLAGS}"
@@ -84,13 +85,36 @@ def apply_writes(stored: DataFrame, writes: DataFrame, spec: TableSpec) -> DataF
     return joined.where(f"new.flag.value IS DISTINCT FROM '{DELETE_FLAG}'").selectExpr(*map(value, spec.column_names))
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec, change_rows: int | None = None) -> DataFrame:
-    """The table after all `changes`. A small upper bound `change_rows` spares untouched rows the shuffle."""
-    writes = last_writes(column_writes(changes, spec), spec)
-    if change_rows is None:
-        return apply_writes(stored, writes, spec)
-    touched, untouched = split_by_keys(stored, changes, spec.key, change_rows)
-    return apply_writes(touched, writes, spec).unionByName(untouched)
+def merge_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table after all `changes`."""
+    return apply_writes(stored, last_writes(column_writes(changes, spec), spec), spec)
+
+
+class SplitTable:
+    """A table parted into the rows that must meet some changes, `touched`, and rows that surely need not.
+
+    The untouched rows reach the new table without a shuffle if the table is bucketed, or if `change_rows`,
+    an upper bound, lets the changed keys be broadcast. Otherwise parting the table would shuffle it once more
+    than merging does, so all of it counts as touched unless the split must be `exact`.
+    """
+
+    def __init__(self, stored: DataFrame, changes: DataFrame, spec: TableSpec, change_rows: int, exact: bool = False):
+        self._spec = spec
+        key = list(spec.key)
+        if spec.buckets:
+            named = changes.select(*key).distinct().repartition(spec.buckets, *key).hint("merge")
+        elif fits_broadcast(changes.select(*key), change_rows):
+            named = F.broadcast(changes.select(*key))
+        else:
+            named = changes.select(*key).distinct() if exact else None
+        self.touched = stored if named is None else stored.join(named, key, "left_semi")
+        self._untouched = stored.limit(0) if named is None else stored.join(named, key, "left_anti")
+
+    def rejoin(self, changed: DataFrame) -> DataFrame:
+        """The whole table, with `changed` in the place of the touched rows."""
+        if self._spec.buckets:
+            changed = changed.repartition(self._spec.buckets, *self._spec.key)
+        return changed.unionByName(self._untouched)
 
 
 def upsert_batch(stored: DataFrame, changes: DataFrame, spec: TableSpec, columns: Collection[str]) -> DataFrame:

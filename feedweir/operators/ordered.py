@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
+from feedweir.functions.sql import quoted
 from feedweir.operators import joins
-from feedweir.registry import quoted
 from feedweir.sources.scratch import pin
 
 MAX_SLICES = 50_000

@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.sql import quoted, text_literal
 from feedweir.functions.text import DELETE_FLAG, UPSERT_FLAGS
 from feedweir.operators.joins import lookup, union_all
 from feedweir.operators.staging import cell, per_table
-from feedweir.registry import ForeignKey, Registry, TableSpec, quoted, text_literal
+from feedweir.registry import ForeignKey, Registry, TableSpec
 from feedweir.sources.scratch import pin
 
 LINK = ("parent_table", "parent_key")
@@ -60,14 +61,13 @@ def with_links(staged: DataFrame, registry: Registry) -> DataFrame:
     def strict(spec: TableSpec) -> str:
         return _links(registry, registry.strict_links(spec), lambda name: cell(spec, name))
 
-    return staged.withColumns(
-        {
-            "row_key": per_table(tables, row_key),
-            "itself": per_table(registry.parents, lambda spec: _link(registry, spec.name, cell(spec, spec.key[0]))),
-            "owner": per_table(registry.children, owner, f"if(false, {owner_link(registry, 'NULL')}, NULL)"),
-            "strict": per_table(filter(registry.strict_links, tables), strict, _links(registry, (), str)),
-        }
-    )
+    links = {
+        "row_key": per_table(tables, row_key),
+        "itself": per_table(registry.parents, lambda spec: _link(registry, spec.name, cell(spec, spec.key[0]))),
+        "owner": per_table(registry.children, owner, f"if(false, {owner_link(registry, 'NULL')}, NULL)"),
+        "strict": per_table(filter(registry.strict_links, tables), strict, _links(registry, (), str)),
+    }
+    return staged.withColumns({name: F.expr(link) for name, link in links.items()})
 
 
 def stored_parents(tables: StoredTables, registry: Registry) -> DataFrame:

@@ -19,6 +19,7 @@ from feedweir.functions.json import (
     parse_whole,
     string_value,
 )
+from feedweir.functions.sql import Sql, is_one_of, text_literal
 from feedweir.operators.joins import lookup
 from feedweir.registry import FLAG, Registry
 from feedweir.settings import DEFAULTS
@@ -27,6 +28,10 @@ from feedweir.sources.scratch import pin
 # The JSON values that stand for "nothing published", as canonical text.
 _NOTHING = ("null", "false", "0", '""', "[]", "{}")
 
+# Of a payload with `records`: whether any has a field, and the distinct field names in the order first seen.
+HAS_ROWS: Sql = "coalesce(exists(records, record -> size(record) > 0), false)"
+FIELD_NAMES: Sql = "array_distinct(flatten(transform(records, record -> map_keys(record))))"
+
 
 def is_answered(tries: int = DEFAULTS.fetch_tries) -> Column:
     """The source replied with a body before the tries ran out."""
@@ -45,61 +50,52 @@ def with_table_name(rows: DataFrame, registry: Registry) -> DataFrame:
 
 def with_records(payloads: DataFrame) -> DataFrame:
     """Add `records`, the body's `Table`; null unless that is an array of objects only."""
-    table = parse_whole(F.col("body"), f"struct<Table: array<{RECORD}>>")["Table"]
-    return with_computed(payloads, records=let(table, lambda it: F.when(F.forall(it, lambda r: F.isnotnull(r)), it)))
-
-
-def has_rows() -> Column:
-    """Some record has a field."""
-    return F.expr("coalesce(exists(records, record -> size(record) > 0), false)")
+    parsed = parse_whole("body", f"struct<Table: array<{RECORD}>>")
+    only_objects = "if(forall(elements, element -> element IS NOT NULL), elements, NULL)"
+    return with_computed(payloads, records=let("elements", f"{parsed}.Table", only_objects))
 
 
-def field_names() -> Column:
-    """The distinct field names of `records`, in the order first seen."""
-    return F.expr("array_distinct(flatten(transform(records, record -> map_keys(record))))")
-
-
-def shape(canonical: Column) -> Column:
+def shape(canonical: Sql) -> Sql:
     """rows, empty, malformed or broken, given `records` and the body's canonical text."""
-    otherwise = let(
-        canonical, lambda it: F.when(F.isnull(it), "broken").when(it.isin(*_NOTHING), "empty").otherwise("malformed")
-    )
-    return F.when(has_rows(), "rows").when(F.isnotnull("records"), "empty").otherwise(otherwise)
+    by_value = f"CASE WHEN it IS NULL THEN 'broken' WHEN {is_one_of('it', _NOTHING)} THEN 'empty' ELSE 'malformed' END"
+    return f"""
+        CASE WHEN {HAS_ROWS} THEN 'rows'
+             WHEN records IS NOT NULL THEN 'empty'
+             ELSE {let('it', canonical, by_value)} END"""
 
 
 def with_shape(payloads: DataFrame) -> DataFrame:
     """Add `shape`, `row_count` and `field_count`. Only bodies without rows are parsed a second time."""
-    shaped = with_computed(with_records(payloads), shape=shape(canonical_json(F.col("body"))))
-    usable = F.expr("shape = 'rows'")
-    counts = {"row_count": F.size("records"), "field_count": F.size(field_names())}
-    return shaped.withColumns(
-        {name: F.when(usable, count).otherwise(0).cast("bigint") for name, count in counts.items()}
+    shaped = with_computed(with_records(payloads), shape=shape(canonical_json("body")))
+    return shaped.selectExpr(
+        "*",
+        "if(shape = 'rows', size(records), 0L) AS row_count",
+        f"if(shape = 'rows', size({FIELD_NAMES}), 0L) AS field_count",
     ).drop("records")
 
 
 def data_payloads(payloads: DataFrame, registry: Registry) -> DataFrame:
     """The payloads that have rows for a stored table, with `records` in place of the body."""
     known = with_table_name(payloads, registry).where("table_name IS NOT NULL")
-    return with_records(known).where(has_rows()).drop("body")
+    return with_records(known).where(HAS_ROWS).drop("body")
 
 
 def explode_records(payloads: DataFrame, *keep: str) -> DataFrame:
     """One row per record, with its place, its field counts, its flag as sent and its JSON text."""
-    rows = with_records(payloads).where(has_rows()).select(*keep, F.posexplode("records").alias("row_seq", "record"))
-    record = F.col("record")
-    return rows.select(
+    rows = with_records(payloads).where(HAS_ROWS).selectExpr(*keep, "posexplode(records) AS (place, record)")
+    return with_computed(rows, sent_flag=field_any_case("record", text_literal(FLAG))).selectExpr(
         *keep,
-        F.col("row_seq").cast("bigint"),
-        F.size(record).alias("field_count"),
-        F.size(F.filter(F.map_values(record), is_json_null)).alias("null_fields"),
-        let(field_any_case(record, FLAG), string_value).alias("flag_text"),
-        F.to_json(record).alias("row_json"),
+        "CAST(place AS bigint) AS row_seq",
+        "size(record) AS field_count",
+        f"size(filter(map_values(record), sent -> {is_json_null('sent')})) AS null_fields",
+        f"{string_value('sent_flag')} AS flag_text",
+        "to_json(record) AS row_json",
     )
 
 
 def group_equal_payloads(deliveries: DataFrame) -> DataFrame:
     """Each JSON body's `fingerprint`, the first delivery with an equal body, and the number of `copies`."""
-    hashed = pin(deliveries.select("delivery_id", fingerprint(F.col("body")).alias("fingerprint")))
+    hashed = pin(deliveries.selectExpr("delivery_id", f"{fingerprint('body')} AS fingerprint"))
     hashed = hashed.where("fingerprint IS NOT NULL")
     groups = hashed.groupBy("fingerprint").agg(F.expr("min(delivery_id) AS first_id"), F.expr("count(*) AS copies"))
     return lookup(hashed, pin(groups.where("copies > 1")), ["fingerprint"]).selectExpr(

@@ -11,21 +11,24 @@ from feedweir.functions.binding import let, with_computed
 from feedweir.functions.coerce import TEXT, TIME, coerce, for_type
 from feedweir.functions.dates import moment
 from feedweir.functions.json import RECORD, field_any_case, parse_whole
-from feedweir.operators.fields import data_types, table_columns, with_sources
+from feedweir.functions.sql import Sql, quoted, text_literal
+from feedweir.operators.fields import column_names, data_types, table_columns, with_sources
 from feedweir.operators.joins import earliest_by, lookup, with_match
 from feedweir.operators.merge import ACTS, key_is_complete
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import owner_link, with_links
 from feedweir.operators.payloads import with_table_name
-from feedweir.operators.staging import cells_of_row, per_table, supplied_columns, with_converted_columns, with_flags
+from feedweir.operators.staging import SUPPLIED, cells_of_row, per_table, with_converted_columns, with_flags
 from feedweir.operators.timeline import Timeline, holds, misses_strict_parent, with_strict_flips
-from feedweir.registry import FLAG, Registry, TableSpec, quoted, text_literal
+from feedweir.registry import FLAG, Registry, TableSpec
 from feedweir.settings import MAX_RETRIES
 from feedweir.sources.scratch import pin
 
 # No two entries may agree in these.
 IDENTITY = ("feed_name", "requested_date", "payload_hash")
-UNRESOLVED = "resolved IS NOT TRUE"
+UNRESOLVED: Sql = "resolved IS NOT TRUE"
+
+_RECORD = parse_whole("row_payload", RECORD)
 
 
 def is_exhausted(max_retries: int = MAX_RETRIES) -> Column:
@@ -53,19 +56,14 @@ def with_clashes(queue: DataFrame) -> DataFrame:
     return with_match(queue, pin(shared), "clashes")
 
 
-def _record() -> Column:
-    return parse_whole(F.col("row_payload"), RECORD)
-
-
-def _field_as(record: Column, name: Column | str, data_type: str) -> Column:
-    return let(field_any_case(record, name).cast("string"), lambda text: coerce(text, data_type))
+def _field_as(record: Sql, name: Sql, data_type: str) -> Sql:
+    return let("text", f"CAST({field_any_case(record, name)} AS string)", coerce("text", data_type))
 
 
 def with_payload_key(queue: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the key columns of `spec`, read from each entry's JSON in any case; null where unusable."""
-    record = F.col("record")
-    key = {name: _field_as(record, name, spec.type_of(name)) for name in spec.key}
-    return with_computed(with_computed(queue, record=_record()), **key).drop("record")
+    key = {name: _field_as("record", text_literal(name), spec.type_of(name)) for name in spec.key}
+    return with_computed(with_computed(queue, record=_RECORD), **key).drop("record")
 
 
 def stage_entries(queue: DataFrame, registry: Registry) -> DataFrame:
@@ -74,40 +72,39 @@ def stage_entries(queue: DataFrame, registry: Registry) -> DataFrame:
     Adds the columns of a staged row with its flags and links, and `fits`: the entry is for a child table,
     names its whole key and breaks no constraint.
     """
-    parsed = with_computed(with_table_name(queue, registry), records=F.array_compact(F.array(_record())))
+    parsed = with_computed(with_table_name(queue, registry), records=f"array_compact(array({_RECORD}))")
     owner_field = per_table(
         registry.children, lambda spec: text_literal(registry.owner_link(spec).column), text_literal(registry.owner_key)
     )
     converted = with_computed(
         with_converted_columns(with_sources(parsed, registry), registry),
-        cells=F.expr(cells_of_row("0")),
-        supplied=supplied_columns(),
-        owner_key=_field_as(F.get("records", 0), owner_field, registry.owner.type_of(registry.owner_key)),
+        cells=cells_of_row("0"),
+        supplied=SUPPLIED,
+        owner_key=_field_as("get(records, 0)", owner_field, registry.owner.type_of(registry.owner_key)),
     )
 
     def names_key(spec: TableSpec) -> str:
         return " AND ".join(f"supplied[{spec.position(name)}]" for name in spec.key)
 
-    fits = per_table(registry.children, names_key, "false") & F.expr("size(violations) = 0")
+    fits = F.expr(f"{per_table(registry.children, names_key, 'false')} AND size(violations) = 0")
     staged = converted.select(*queue.columns, "table_name", "cells", "supplied", "owner_key", fits.alias("fits"))
     linked = with_links(with_flags(staged, registry), registry)
     return linked.withColumn("owner", F.expr(owner_link(registry, "owner_key"))).drop("owner_key")
 
 
-def _row_json(registry: Registry, flag: str) -> Column:
+def _row_json(registry: Registry, flag: Sql) -> Sql:
     """All columns of a staged row as a JSON object, nulls included. Equal values give equal text."""
 
-    def member(text: Column, column: Column) -> Column:
-        def typed(data_type: str) -> Column:
-            value = text if data_type in (TEXT, TIME) else text.try_cast(data_type)
-            # Adding zero turns -0.0 into 0.0.
-            return (value + 0.0 if data_type == "double" else value).cast("variant")
+    def typed(data_type: str) -> Sql:
+        value = "text" if data_type in (TEXT, TIME) else f"TRY_CAST(text AS {data_type})"
+        # Adding zero turns -0.0 into 0.0.
+        return f"CAST({value} + 0D AS variant)" if data_type == "double" else f"CAST({value} AS variant)"
 
-        is_flag = column["name"] == FLAG
-        return F.when(is_flag, F.col(flag).cast("variant")).when(F.isnotnull(text), for_type(column, types, typed))
-
-    columns, types = table_columns(registry), data_types(registry)
-    return F.to_json(F.map_from_arrays(columns["name"], F.zip_with("cells", columns, member)))
+    member = f"""
+        CASE WHEN target.name = '{FLAG}' THEN CAST({flag} AS variant)
+             WHEN text IS NOT NULL THEN {for_type('target', data_types(registry), typed)} END"""
+    members = f"zip_with(cells, {table_columns(registry)}, (text, target) -> {member})"
+    return f"to_json(map_from_arrays({column_names(registry)}, {members}))"
 
 
 def with_row_payload(staged: DataFrame, registry: Registry) -> DataFrame:
@@ -121,7 +118,7 @@ def queued_identities(entries: DataFrame, registry: Registry) -> DataFrame:
 
     Other writers hash differently, so each entry counts under its stored hash and under that of its values.
     """
-    by_value = F.sha2(_row_json(registry, "sent_flag"), 256)
+    by_value = F.sha2(F.expr(_row_json(registry, "sent_flag")), 256)
     hashes = F.explode(F.array("payload_hash", by_value)).alias("payload_hash")
     return entries.select("feed_name", "requested_date", hashes).where("payload_hash IS NOT NULL").distinct()
 
@@ -182,8 +179,11 @@ def replay_passes(
     )
 
 
-def record_passes(queue: DataFrame, passes: DataFrame, now: datetime, max_retries: int = MAX_RETRIES) -> DataFrame:
-    """The queue, plus `outcome`, after `replay_passes` over all of its candidates and any new entries."""
+def record_passes(queue: DataFrame, passes: DataFrame, replayed: Column, now: datetime, max_retries: int) -> DataFrame:
+    """The queue, plus `outcome`, after `replay_passes` over the candidates that meet `replayed` and any new entries.
+
+    Entries that do not meet `replayed` stay exactly as they are.
+    """
     resolved = F.expr("outcome = 'resolved'")
     tried = passes.withColumns(
         {
@@ -192,7 +192,8 @@ def record_passes(queue: DataFrame, passes: DataFrame, now: datetime, max_retrie
             "last_retry_at": moment(now),
         }
     )
-    skipped = with_retry_defaults(queue.where(~is_candidate(max_retries))).withColumn("outcome", F.lit("skipped"))
+    settled = with_retry_defaults(queue.where(replayed & ~is_candidate(max_retries)))
+    skipped = settled.unionByName(queue.where(~replayed)).withColumn("outcome", F.lit("skipped"))
     return tried.select(*skipped.columns).unionByName(skipped)
 
 

@@ -90,14 +90,14 @@ def latest_runs(runs: DataFrame, limit: int) -> DataFrame:
 
 
 def recent_failures(ledger: DataFrame, limit: int = 10) -> DataFrame:
-    detail = or_default("error_message", "No error message").alias("detail")
+    detail = F.expr(or_default("error_message", "No error message")).alias("detail")
     failures = latest_runs(ledger.where(is_failed()), limit)
     return failures.select("position", "run_id", "feed_name", "requested_date", "status", detail)
 
 
 def integrity_warnings(ledger: DataFrame, limit: int = 5) -> DataFrame:
     """The latest runs that parked rows or deleted suspiciously many."""
-    suspicious = F.expr("rows_rejected > 0") | is_mass_delete(F.col("rows_deleted"), F.col("rows_received"))
+    suspicious = f"rows_rejected > 0 OR {is_mass_delete('rows_deleted', 'rows_received')}"
     return latest_runs(ledger.where(suspicious), limit).select(
         "position", "run_id", "feed_name", "requested_date", "rows_received", "rows_deleted", "rows_rejected"
     )
@@ -155,6 +155,6 @@ def run_history(ledger: DataFrame, limit: int = 10, error_length: int = 50) -> D
 
 def runs_matching(ledger: DataFrame, pattern: str) -> DataFrame:
     """The runs of all feeds whose name matches a LIKE pattern, numbered by name."""
-    observation = or_default("error_message", "Handled Gracefully").alias("observation")
+    observation = F.expr(or_default("error_message", "Handled Gracefully")).alias("observation")
     runs = ledger.where(F.col("feed_name").like(pattern)).select("run_id", "feed_name", "status", observation)
     return numbered(runs, "position", "feed_name", "run_id").select("run_id", "position", *runs.columns[1:])

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import status
 from feedweir.functions.binding import with_computed
 from feedweir.functions.json import canonical_json
+from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.operators.fields import with_sources
 from feedweir.operators.joins import union_all
 from feedweir.operators.ordered import OrderedGroups, last_before
@@ -24,63 +25,60 @@ VERDICT = ("status", "failed_step", "error_message")
 IS_GOOD = f"status = '{status.SUCCESS}'"
 
 
-def verdict(run_status: str, failed_step: str | None = None, message: Column | str | None = None) -> Column:
-    """A struct of the `VERDICT` columns."""
-    values = (run_status, failed_step, message)
-    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(VERDICT, values, strict=True)))
+def verdict(run_status: str, failed_step: str | None = None, message: str | None = None, *details: Sql) -> Sql:
+    """A struct of the `VERDICT` columns. `details` fill the placeholders of `message`."""
+    texts = ["CAST(NULL AS string)" if it is None else text_literal(it) for it in (run_status, failed_step, message)]
+    if details:
+        texts[-1] = f"format_string({texts[-1]}, {', '.join(details)})"
+    return f"struct({', '.join(f'{text} AS {name}' for name, text in zip(VERDICT, texts, strict=True))})"
 
 
-def overrule(runs: DataFrame, condition: Column | str, instead: Column) -> DataFrame:
+def overrule(runs: DataFrame, condition: Sql, instead: Sql) -> DataFrame:
     """Replace the verdict of the runs that meet `condition`."""
-    applies = F.expr(condition) if isinstance(condition, str) else condition
-    return runs.withColumns({name: F.when(applies, instead[name]).otherwise(F.col(name)) for name in VERDICT})
+    return runs.withColumns({name: F.expr(f"if({condition}, {instead}.{name}, {name})") for name in VERDICT})
 
 
-def request_verdict(settings: Settings = DEFAULTS) -> Column:
+def request_verdict(settings: Settings = DEFAULTS) -> Sql:
     """The verdict on a delivery with `table_name` that ends without a payload; null if it brings one."""
     tries = settings.fetch_tries
-    no_table = F.format_string("No stored table for feed %s", "feed_name")
-    unexpected = F.format_string("Unexpected HTTP status %d", "http_status")
-    refused = F.format_string("The source answered HTTP %d", "http_status")
-    return (
-        F.when(F.isnull("table_name"), verdict(status.TABLE_NOT_FOUND, None, no_table))
-        .when(
-            F.expr(f"size(faults) >= {tries} OR http_status IS NULL"),
-            verdict(status.FAILED, "fetch", f"No answer in {tries} tries"),
-        )
-        .when(F.expr("http_status = 204"), verdict(status.NO_CONTENT))
-        .when(F.expr("http_status IN (403, 404)"), verdict(status.API_ERROR, None, refused))
-        .when(F.expr("http_status <> 200"), verdict(status.FAILED, "fetch", unexpected))
-    )
-
-
-def _payload_verdict() -> Column:
-    violated = F.expr("concat('Constraints violated: ', array_join(violations, ', '))")
-    return (
-        F.when(F.expr("shape = 'broken'"), verdict(status.FAILED, "parse", "The body is not JSON"))
-        .when(F.expr("shape = 'empty'"), verdict(status.EMPTY))
-        .when(F.expr("shape = 'malformed'"), verdict(status.FAILED, "shape", "Table is not an array of objects"))
-        .when(F.isnotnull("errors"), verdict(status.FAILED, "validation", F.col("errors")))
-        .when(F.expr("size(violations) > 0"), verdict(status.FAILED, "constraint", violated))
-        .otherwise(verdict(status.SUCCESS))
-    )
-
-
-def _screen(payloads: DataFrame, registry: Registry, settings: Settings, hashed: bool, judge: Column) -> DataFrame:
-    parsed, canonical = with_records(payloads), canonical_json(F.col("body"))
+    no_table = verdict(status.TABLE_NOT_FOUND, None, "No stored table for feed %s", "feed_name")
+    no_answer = verdict(status.FAILED, "fetch", f"No answer in {tries} tries")
+    refused = verdict(status.API_ERROR, None, "The source answered HTTP %d", "http_status")
+    unexpected = verdict(status.FAILED, "fetch", "Unexpected HTTP status %d", "http_status")
+    return f"""
+        CASE WHEN table_name IS NULL THEN {no_table}
+             WHEN size(faults) >= {tries} OR http_status IS NULL THEN {no_answer}
+             WHEN http_status = 204 THEN {verdict(status.NO_CONTENT)}
+             WHEN http_status IN (403, 404) THEN {refused}
+             WHEN http_status <> 200 THEN {unexpected} END"""
+
+
+def _payload_verdict() -> Sql:
+    violated = verdict(status.FAILED, "constraint", "Constraints violated: %s", "array_join(violations, ', ')")
+    return f"""
+        CASE WHEN shape = 'broken' THEN {verdict(status.FAILED, 'parse', 'The body is not JSON')}
+             WHEN shape = 'empty' THEN {verdict(status.EMPTY)}
+             WHEN shape = 'malformed' THEN {verdict(status.FAILED, 'shape', 'Table is not an array of objects')}
+             WHEN errors IS NOT NULL THEN {verdict(status.FAILED, 'validation', '%s', 'errors')}
+             WHEN size(violations) > 0 THEN {violated}
+             ELSE {verdict(status.SUCCESS)} END"""
+
+
+def _screen(payloads: DataFrame, registry: Registry, settings: Settings, hashed: bool, judge: Sql) -> DataFrame:
+    parsed, canonical = with_records(payloads), canonical_json("body")
     if hashed:
-        parsed, canonical = with_computed(parsed, canonical=canonical), F.col("canonical")
-    payload_hash = F.sha2(canonical, 256) if hashed else F.expr("CAST(NULL AS string)")
+        parsed, canonical = with_computed(parsed, canonical=canonical), "canonical"
+    payload_hash = "sha2(canonical, 256)" if hashed else "CAST(NULL AS string)"
     shaped = with_computed(parsed, shape=shape(canonical), payload_hash=payload_hash)
     checked = with_findings(with_sources(shaped, registry), registry, settings.allow_mass_delete)
     judged = with_computed(with_converted_columns(checked, registry), verdict=judge)
-    return judged.select(
-        *(name for name in payloads.columns if name != "body"),
+    return judged.selectExpr(
+        *(quoted(name) for name in payloads.columns if name != "body"),
         "verdict.*",
         "warning",
         "payload_hash",
-        F.expr(f"if(verdict.{IS_GOOD}, size(records), 0) AS row_count"),
-        F.expr(f"if(verdict.{IS_GOOD}, converted, NULL) AS converted"),
+        f"if(verdict.{IS_GOOD}, size(records), 0) AS row_count",
+        f"if(verdict.{IS_GOOD}, converted, NULL) AS converted",
     )
 
 
@@ -100,7 +98,7 @@ def screen_deliveries(
     """`screen_payloads` for all deliveries, those without a payload too, adding `payload_hash` if `hashed`."""
     named = with_table_name(deliveries, registry)
     usable = F.when(F.isnotnull("table_name") & is_answered(settings.fetch_tries), F.col("body"))
-    judge = F.coalesce(request_verdict(settings), _payload_verdict())
+    judge = f"coalesce({request_verdict(settings)}, {_payload_verdict()})"
     return _screen(named.withColumn("body", usable), registry, settings, hashed, judge).drop("faults")
 
 

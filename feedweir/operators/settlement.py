@@ -4,7 +4,7 @@ Deliveries depend on earlier ones in three ways: a done scope is passed over, a
 good one is skipped, and foreign keys are checked against tables that earlier deliveries changed. Instead
 of walking through them, all are judged together against an assumption about which ones get merged, and
 judged again until the verdicts confirm the assumption. Each verdict depends on earlier deliveries only, so
-this ends, and at the sequential answer. It takes two sweeps for one cycle and a few more for many. Sweeps
+this ends, and at the sequential answer. It takes one sweep for one cycle and a few for many. Sweeps
 handle keys and verdicts, never the tables' other columns.
 """
 
@@ -80,6 +80,8 @@ class ForeignKeyCheck:
         self._replayed = replayed if cycles > 1 else None
         self._stored_parents = stored_parents(tables, registry)
 
+        if cycles == 1:
+            screened = screened.where(F.col("table_name").isin([spec.name for spec in registry.key_checked]))
         staged = staged_rows(screened, registry, "delivery_id", "feed_name", "requested_date", "cycle")
         rows = with_links(staged, registry)
         of_parents = rows.where(F.col("table_name").isin([spec.name for spec in registry.parents]))
@@ -92,6 +94,12 @@ class ForeignKeyCheck:
             self._deciding_queue,
         )
 
+    def first_guess(self) -> DataFrame:
+        """The `delivery_id` of the likely key breakers: those that delete a parent with stored children."""
+        deletes = self._rows.where(_NAMES_DELETED_PARENT).select("delivery_id", "itself.*")
+        with_children = self._stored_children.select(*LINK).distinct()
+        return lookup(deletes, with_children, LINK, "left_semi", self._threatened_count).select("delivery_id")
+
     def run(self, assumed: DataFrame, run_count: int) -> tuple[DataFrame, Timeline]:
         """The key breakers' `delivery_id`, and when each parent exists, if the runs marked `merged` are merged."""
         rows = lookup(self._rows, assumed.select("delivery_id", "step", "merged"), ["delivery_id"], "inner", run_count)
@@ -154,7 +162,7 @@ class ForeignKeyCheck:
 
 
 def settle(runs: DataFrame, run_count: int, keys: ForeignKeyCheck) -> Settled:
-    """Settle `runs`: one per delivery, with its own verdict and `payload_hash` from screening, and
+    """Settle pinned `runs`: one per delivery, with its own verdict and `payload_hash` from screening, and
 
     * `step`, its number in processing order, and its `cycle`,
     * `forced`, and `was_done`: its scope was done before this load,
@@ -167,14 +175,14 @@ def settle(runs: DataFrame, run_count: int, keys: ForeignKeyCheck) -> Settled:
         "merged": F.lit(False),
         "rescued": F.lit(False),
     }
-    assumed = _BY_FEED.split(_BY_SCOPE.split(pin(runs.withColumns(start)), run_count), run_count)
+    unjudged = _BY_FEED.split(_BY_SCOPE.split(runs.withColumns(start), run_count), run_count)
+    judged = pin(_judge(unjudged, keys.first_guess()))
     for sweep in count(1):
-        key_breakers, presence = keys.run(assumed, run_count)
-        judged = pin(_judge(assumed, key_breakers))
+        key_breakers, presence = keys.run(judged, run_count)
+        judged = pin(_judge(judged, key_breakers))
         if judged.where("surprising").isEmpty():
             log.info("Settled %d deliveries of %d cycles in %d sweeps", run_count, keys.cycles, sweep)
             return Settled(judged.select(*runs.columns), presence)
-        assumed = judged.drop("surprising")
 
 
 def _judge(assumed: DataFrame, key_breakers: DataFrame) -> DataFrame:

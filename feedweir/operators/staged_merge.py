@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from feedweir.operators import history, wide
-from feedweir.operators.joins import split_by_keys
-from feedweir.operators.merge import merge_changes
+from feedweir.operators.merge import SplitTable, merge_changes
 from feedweir.operators.staging import keyed_rows, typed_rows
 from feedweir.registry import TableSpec
 
@@ -18,26 +19,32 @@ class StagedMerge:
     """The merge of one table's staged changes, which have `batch` and `row_seq` and number at most `change_rows`."""
 
     def __init__(self, stored: DataFrame, staged: DataFrame, spec: TableSpec, change_rows: int):
-        self._spec = spec
+        self.spec = spec
+        self._stored = stored
         self._change_rows = change_rows
         self._is_wide = len(spec.columns) > WIDE_COLUMNS
         self._changes = (keyed_rows if self._is_wide else typed_rows)(staged, spec, "batch", "row_seq", "supplied")
-        self._touched, self._untouched = split_by_keys(stored, self._changes, spec.key, change_rows, self._is_wide)
 
     def table(self) -> DataFrame:
         """The table after the changes."""
         if self._is_wide:
             return self.table_from(self.effects())
-        return merge_changes(self._touched, self._changes, self._spec).unionByName(self._untouched)
+        split = SplitTable(self._stored, self._changes, self.spec, self._change_rows)
+        return split.rejoin(merge_changes(split.touched, self._changes, self.spec))
 
     def effects(self) -> DataFrame:
         """Per key and `batch`: whether it really `upserted`, its `growth`, and what `table_from` needs."""
         if self._is_wide:
-            return wide.effects(self._touched, self._changes, self._spec, self._change_rows)
-        trace = history.trace_changes(self._touched, self._changes, self._spec, self._change_rows)
-        return history.effects(trace, self._spec)
+            return wide.effects(self._traced.touched, self._changes, self.spec, self._change_rows)
+        trace = history.trace_changes(self._traced.touched, self._changes, self.spec, self._change_rows)
+        return history.effects(trace, self.spec)
 
     def table_from(self, effects: DataFrame) -> DataFrame:
         """The table after the changes, for a caller that has kept `effects` for their counts."""
         final_rows = wide.final_rows if self._is_wide else history.final_rows
-        return final_rows(effects, self._spec).unionByName(self._untouched)
+        return self._traced.rejoin(final_rows(effects, self.spec))
+
+    @cached_property
+    def _traced(self) -> SplitTable:
+        """Tracing a row costs far more than joining it, so only rows that have changes are traced."""
+        return SplitTable(self._stored, self._changes, self.spec, self._change_rows, exact=True)

@@ -11,11 +11,15 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import let, with_computed
+from feedweir.functions.binding import with_computed
 from feedweir.functions.coerce import broken_rule, castable_text, for_type
+from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.functions.text import DEFAULT_FLAG, clean_flag
-from feedweir.operators.fields import data_types, sent_text, table_columns
-from feedweir.registry import FLAG, Registry, TableSpec, quoted
+from feedweir.operators.fields import data_types, field_values, sent_texts, table_columns
+from feedweir.registry import FLAG, Registry, TableSpec
+
+# `supplied` of every row of a payload that has `converted`.
+SUPPLIED: Sql = "transform(converted, cells -> cells IS NOT NULL)"
 
 
 def with_converted_columns(payloads: DataFrame, registry: Registry) -> DataFrame:
@@ -25,63 +29,49 @@ def with_converted_columns(payloads: DataFrame, registry: Registry) -> DataFrame
     `violations`, the constraints that the values break, as "column rule".
     """
 
-    def convert(source: Column, column: Column) -> Column:
-        def read(as_text: Callable[[Column], Column]) -> Column:
-            return F.transform("records", lambda record: as_text(F.try_element_at(record, source)))
-
-        def cast_all(texts: Column) -> Column:
-            def as_type(data_type: str) -> Column:
-                return F.transform(texts, lambda text: castable_text(text, data_type))
-
-            return let(for_type(column, data_types(registry), as_type), lambda cells: judge(texts, cells))
-
-        def judge(texts: Column, cells: Column) -> Column:
-            rule = F.array_min(F.zip_with(texts, cells, lambda text, value: broken_rule(text, value, column)))
-            return F.struct(cells.alias("cells"), F.concat(column["name"], F.lit(" "), rule).alias("violation"))
-
-        return F.when(F.isnotnull(source), let(sent_text(read, column), cast_all))
-
-    judged = with_computed(payloads, judged=F.zip_with("sources", table_columns(registry), convert))
-    found = {"converted": F.col("judged.cells"), "violations": F.expr("array_compact(judged.violation)")}
-    return with_computed(judged, **found).drop("judged")
+    def converted_to(data_type: str) -> Sql:
+        return f"transform(sent, text -> {castable_text('text', data_type)})"
 
+    columns = table_columns(registry)
+    read = f"if(source < 0, NULL, {sent_texts(field_values('source'), 'target')})"
+    convert = f"if(sent IS NULL, NULL, {for_type('target', data_types(registry), converted_to)})"
+    rules = f"zip_with(texts[i], converted[i], (text, value) -> {broken_rule('text', 'value', 'target')})"
+    judge = f"if(sources[i] < 0, NULL, concat(target.name, ' ', array_min({rules})))"
 
-def supplied_columns() -> Column:
-    return F.expr("transform(converted, cells -> cells IS NOT NULL)")
+    payloads = with_computed(payloads, texts=f"zip_with(sources, {columns}, (source, target) -> {read})")
+    payloads = with_computed(payloads, converted=f"zip_with(texts, {columns}, (sent, target) -> {convert})")
+    payloads = with_computed(payloads, violations=f"array_compact(transform({columns}, (target, i) -> {judge}))")
+    return payloads.drop("texts")
 
 
-def cells_of_row(place: str) -> str:
-    """SQL for the `cells` of the converted record at `place`."""
+def cells_of_row(place: Sql) -> Sql:
+    """The `cells` of the converted record at `place`."""
     return f"transform(converted, cells -> get(cells, {place}))"
 
 
-def per_table(specs: Iterable[TableSpec], sql_for: Callable[[TableSpec], str], otherwise: str = "NULL") -> Column:
-    """A value that each table finds in its own way, given as SQL over a staged row."""
-    value = F.expr(otherwise)
-    for spec in specs:
-        value = F.when(F.col("table_name") == spec.name, F.expr(sql_for(spec))).otherwise(value)
-    return value
+def per_table(specs: Iterable[TableSpec], value_for: Callable[[TableSpec], Sql], otherwise: Sql = "NULL") -> Sql:
+    """A value of a staged row that each table finds in its own way."""
+    cases = " ".join(f"WHEN {text_literal(spec.name)} THEN {value_for(spec)}" for spec in specs)
+    return f"CASE table_name {cases} ELSE {otherwise} END" if cases else otherwise
 
 
-def cell(spec: TableSpec, name: str) -> str:
-    """SQL for one typed value of a staged row. It must not throw if tried on another table's row."""
+def cell(spec: TableSpec, name: str) -> Sql:
+    """One typed value of a staged row. It must not throw if tried on another table's row."""
     return f"TRY_CAST(get(cells, {spec.position(name)}) AS {spec.type_of(name)})"
 
 
 def with_flags(staged: DataFrame, registry: Registry) -> DataFrame:
     """Add `sent_flag`, as it came, and the cleaned `flag`. Rows sent without a flag column overwrite."""
     place = per_table(registry.tables.values(), lambda spec: str(spec.position(FLAG)))
-    sent = F.get("cells", place)
-    flag = F.when(F.get("supplied", place), clean_flag(sent)).otherwise(DEFAULT_FLAG)
-    return staged.withColumns({"sent_flag": sent, FLAG: flag})
+    flag = f"if(get(supplied, {place}), {clean_flag('sent_flag')}, '{DEFAULT_FLAG}')"
+    return staged.selectExpr("*", f"get(cells, {place}) AS sent_flag").selectExpr("*", f"{flag} AS {FLAG}")
 
 
 def staged_rows(payloads: DataFrame, registry: Registry, *keep: str) -> DataFrame:
     """One staged row, with its flags and `row_seq`, for each of a payload's `row_count` converted records."""
     cells = f"posexplode(transform(sequence(0, row_count - 1), place -> {cells_of_row('place')})) AS (place, cells)"
     rows = (
-        payloads.where("row_count > 0")
-        .withColumn("supplied", supplied_columns())
+        with_computed(payloads.where("row_count > 0"), supplied=SUPPLIED)
         .selectExpr(*keep, "table_name", "supplied", cells)
         .selectExpr(*keep, "table_name", "supplied", "CAST(place AS bigint) AS row_seq", "cells")
     )

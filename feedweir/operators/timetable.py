@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions import status
 from feedweir.functions.binding import constant, let, with_computed
-from feedweir.functions.dates import seconds_between
+from feedweir.functions.sql import Sql, nested_literal, quoted, text_literal
 from feedweir.functions.status import has_status, is_done, is_failed
 from feedweir.registry import Registry
 from feedweir.settings import Slot, Timetable
@@ -20,52 +20,46 @@ SCHEDULER_CONTEXT = "scheduler"
 PRIMARY_WINDOW = "eod_primary"
 RETRY_WINDOW = "eod_retry"
 
-_DAY_SECONDS = 86_400
 _SLOTS = "array<struct<second: int, label: string>>"
 
 
-def _in_daily_order(slots: Iterable[Slot]) -> list[dict]:
-    return [{"second": it.second_of_day, "label": it.label} for it in sorted(slots, key=lambda it: it.second_of_day)]
+def _described(slots: Iterable[Slot]) -> list[dict]:
+    return [{"second": slot.second_of_day, "label": slot.label} for slot in slots]
 
 
 def _slots_of(feed_group: str, timetable: Timetable) -> list[Slot]:
     return [slot for slot in timetable.slots if slot.feed_group == feed_group]
 
 
-def _latest_slot(slots: Column, utc_time: str, zone: str) -> Column:
-    """The last of the daily `slots` at or before a time, which may be yesterday's last one."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
-    day = local.cast("date")
+def _local_arrival(zone: str) -> Sql:
+    return f"convert_timezone('UTC', {text_literal(zone)}, received_at)"
 
-    def at(second: Column) -> Column:
-        def describe(today: Column) -> Column:
-            slot = F.coalesce(today, F.try_element_at(slots, F.lit(-1)))
-            days_back = F.isnull(today).cast("int")
-            return F.struct(
-                slot["label"].alias("window_label"),
-                F.date_sub(day, days_back).alias("slot_date"),
-                slot["second"].alias("slot_second"),
-                (second + days_back * _DAY_SECONDS - slot["second"]).alias("delay_seconds"),
-            )
 
-        return let(F.try_element_at(F.filter(slots, lambda slot: slot["second"] <= second), F.lit(-1)), describe)
-
-    found = let(seconds_between(day.cast("timestamp_ntz"), local), at)
-    return F.when(F.isnotnull(utc_time) & (F.array_size(slots) > 0), found)
+def _latest_slot(slots: Sql, zone: str) -> Sql:
+    """`label` and local `start` of the last daily slot at or before `received_at`, which may be yesterday's last."""
+    midnight = "CAST(CAST(local AS date) AS timestamp_ntz)"
+    today = f"{midnight} + make_dt_interval(0, 0, 0, slot.second)"
+    start = f"if({today} <= local, {today}, {today} - INTERVAL 24 HOURS)"
+    latest = f"array_max(transform({slots}, slot -> struct({start} AS start, slot.label AS label)))"
+    return let("local", _local_arrival(zone), f"if(local IS NULL, NULL, {latest})")
 
 
 def with_window(arrivals: DataFrame, registry: Registry, timetable: Timetable) -> DataFrame:
     """Add `window_label`, `slot_date` and `delay_seconds` of the feed's latest slot before `received_at`."""
-    by_feed = {spec.name: _in_daily_order(_slots_of(spec.feed_group, timetable)) for spec in registry.feeds}
-    slots = F.try_element_at(constant(by_feed, f"map<string,{_SLOTS}>"), F.lower("feed_name"))
-    labelled = with_computed(arrivals, slot=let(slots, lambda it: _latest_slot(it, "received_at", timetable.zone)))
-    return labelled.select(*arrivals.columns, "slot.window_label", "slot.slot_date", "slot.delay_seconds")
+    by_feed = {spec.name: _described(_slots_of(spec.feed_group, timetable)) for spec in registry.feeds}
+    slots = f"try_element_at({nested_literal(by_feed, f'map<string,{_SLOTS}>')}, lower(feed_name))"
+    return with_computed(arrivals, slot=_latest_slot(slots, timetable.zone)).selectExpr(
+        *map(quoted, arrivals.columns),
+        "slot.label AS window_label",
+        "CAST(slot.start AS date) AS slot_date",
+        f"CAST({_local_arrival(timetable.zone)} - slot.start AS bigint) AS delay_seconds",
+    )
 
 
 def window_start(timetable: Timetable) -> Column:
     """A number that rises with the latest slot, of any feed group, at or before `received_at`."""
-    slot = _latest_slot(constant(_in_daily_order(timetable.slots), _SLOTS), "received_at", timetable.zone)
-    return let(slot, lambda it: F.unix_date(it["slot_date"]).cast("bigint") * _DAY_SECONDS + it["slot_second"])
+    slot = _latest_slot(nested_literal(_described(timetable.slots), _SLOTS), timetable.zone)
+    return F.expr(f"CAST({slot}.start - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS bigint)")
 
 
 def slot_coverage(ledger: DataFrame, registry: Registry, timetable: Timetable) -> DataFrame:

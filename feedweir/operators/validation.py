@@ -5,12 +5,13 @@ It looks at values as they were sent. Names match ignoring case but not white sp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from feedweir.functions.binding import constant, let, with_computed
+from feedweir.functions.binding import with_computed
 from feedweir.functions.json import is_json_null
+from feedweir.functions.sql import Sql, is_one_of, quoted, text_literal
 from feedweir.functions.text import CHANGE_FLAGS, DELETE_FLAG, normalize_name
+from feedweir.operators.fields import field_values, place_in, table_fact
 from feedweir.registry import FLAG, Registry
 from feedweir.settings import MASS_DELETE_PERCENT, MASS_DELETE_ROWS
 
@@ -24,68 +25,56 @@ MISSING_KEY = "Missing primary key column: %s"
 NULL_KEY = "Null values found in primary key column: %s"
 
 
-def mostly_deletes(deletes: Column, total: Column) -> Column:
+def mostly_deletes(deletes: Sql, total: Sql) -> Sql:
     """The share of deletes is suspicious. Decimals keep the comparison exact and free of overflow."""
-    return deletes.cast("decimal(22,0)") * 100 > total.cast("decimal(22,0)") * MASS_DELETE_PERCENT
+    return f"({deletes} * 100BD > {total} * {MASS_DELETE_PERCENT}BD)"
 
 
-def is_large(total: Column) -> Column:
-    """The batch is too large for a suspicious share of deletes to be chance."""
-    return total > MASS_DELETE_ROWS
+def is_mass_delete(deletes: Sql, total: Sql) -> Sql:
+    """The share of deletes is suspicious, and the batch is too large for that to be chance."""
+    return f"({total} > {MASS_DELETE_ROWS} AND {mostly_deletes(deletes, total)})"
 
 
-def is_mass_delete(deletes: Column, total: Column) -> Column:
-    return is_large(total) & mostly_deletes(deletes, total)
-
-
-def delete_percent(deletes: Column, total: Column) -> Column:
+def delete_percent(deletes: Sql, total: Sql) -> Sql:
     """The share as a whole percentage; halves go to the even number."""
-    return F.bround(deletes * 100 / total).cast("int")
+    return f"CAST(bround({deletes} * 100D / {total}) AS int)"
 
 
-def _joined(findings: Column) -> Column:
-    return let(F.array_join(findings, "; "), lambda text: F.when(text != "", text))
+def _delete_finding(wording: str) -> Sql:
+    return f"format_string('{wording}', deletes, total, {delete_percent('deletes', 'total')})"
 
 
 def with_findings(payloads: DataFrame, registry: Registry, allow_mass_delete: bool = False) -> DataFrame:
     """Add `errors` and `warning`, null without findings, to payloads with `records`, `names` and `meanings`."""
-
-    def field_for(column: Column | str) -> Column:
-        def matches(name: Column, place: Column) -> Column:
-            unpadded_or_alias = (F.lower(name) == column) | (normalize_name(name) != column)
-            return (F.get("meanings", place) == column) & unpadded_or_alias
-
-        return F.get(F.filter("names", matches), 0)
-
-    def key_finding(key: Column) -> Column:
-        def judge(field: Column) -> Column:
-            has_null = F.exists("records", lambda record: is_json_null(F.try_element_at(record, field)))
-            missing = F.when(F.isnull(field), F.format_string(MISSING_KEY, key))
-            return missing.when(has_null, F.format_string(NULL_KEY, key))
-
-        return let(field_for(key), judge)
-
-    def flags_in(field: Column) -> Column:
-        flags = F.transform("records", lambda record: F.try_element_at(record, field).cast("string"))
-        return F.when(F.isnotnull(field), flags)
-
-    flagged = with_computed(payloads, flags=let(field_for(FLAG), flags_in))
-    total = F.size("records")
-    deletes = F.expr(f"array_size(filter(flags, it -> it = '{DELETE_FLAG}'))")
-    suspicious, large, percent = mostly_deletes(deletes, total), is_large(total), delete_percent(deletes, total)
-
-    def share(wording: str, applies: Column) -> Column:
-        return F.when(applies & suspicious, F.format_string(wording, deletes, total, percent))
-
-    invalid = F.expr(f"exists(flags, it -> it IS NULL OR it NOT IN {CHANGE_FLAGS})")
-    errors = [F.when(F.isnull("flags"), MISSING_FLAG).when(invalid, INVALID_FLAG)]
-    warnings = [share(SMALL_BATCH_DELETES, ~large)]
-    if allow_mass_delete:
-        warnings.append(share(MASS_DELETE_ALLOWED, large))
-    else:
-        errors.append(share(MASS_DELETE_BLOCKED, large))
-
-    keys = constant({name: spec.key for name, spec in registry.tables.items()}, "map<string,array<string>>")
-    key_errors = F.transform(F.try_element_at(keys, F.col("table_name")), key_finding)
-    findings = {"errors": _joined(F.concat(F.array(*errors), key_errors)), "warning": F.coalesce(*warnings)}
-    return with_computed(flagged, **findings).drop("flags")
+    keys = table_fact(registry, lambda spec: spec.key, "array<string>")
+    unpadded_or_alias = f"lower(name) = meaning OR {normalize_name('name')} <> meaning"
+    recognized = f"zip_with(names, meanings, (name, meaning) -> if({unpadded_or_alias}, meaning, NULL))"
+    located = with_computed(
+        with_computed(payloads, recognized=recognized),
+        flag_field=place_in("recognized", text_literal(FLAG)),
+        key_fields=f"transform({keys}, key -> {place_in('recognized', 'key')})",
+        total="array_size(records)",
+    )
+    flags = f"if(flag_field < 0, NULL, CAST({field_values('flag_field')} AS array<string>))"
+    flag_error = f"""
+        CASE WHEN flag_field < 0 THEN '{MISSING_FLAG}'
+             WHEN exists({flags}, sent -> {is_one_of('sent', CHANGE_FLAGS)} IS NOT TRUE) THEN '{INVALID_FLAG}' END"""
+    key_error = f"""
+        CASE WHEN field < 0 THEN format_string('{MISSING_KEY}', key)
+             WHEN exists({field_values('field')}, sent -> {is_json_null('sent')})
+             THEN format_string('{NULL_KEY}', key) END"""
+    checked = with_computed(
+        located,
+        flag_error=flag_error,
+        key_errors=f"zip_with({keys}, key_fields, (key, field) -> {key_error})",
+        deletes=f"array_size(filter({flags}, sent -> sent = '{DELETE_FLAG}'))",
+    )
+
+    mass_delete = is_mass_delete("deletes", "total")
+    blocked = "NULL" if allow_mass_delete else _delete_finding(MASS_DELETE_BLOCKED)
+    allowed = _delete_finding(MASS_DELETE_ALLOWED) if allow_mass_delete else "NULL"
+    errors = f"nullif(concat_ws('; ', flag_error, if({mass_delete}, {blocked}, NULL), key_errors), '')"
+    warning = f"""
+        CASE WHEN {mass_delete} THEN {allowed}
+             WHEN {mostly_deletes('deletes', 'total')} THEN {_delete_finding(SMALL_BATCH_DELETES)} END"""
+    return checked.selectExpr(*map(quoted, payloads.columns), f"{errors} AS errors", f"{warning} AS warning")

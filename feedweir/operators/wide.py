@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
+from feedweir.functions.sql import quoted
 from feedweir.operators.joins import lookup
 from feedweir.operators.merge import ACTS, DELETES, PRECEDENCE, UPSERTS
 from feedweir.operators.ordered import OrderedGroups, last_before, next_after
 from feedweir.operators.staging import packed
-from feedweir.registry import FLAG, TableSpec, quoted
+from feedweir.registry import FLAG, TableSpec
 
 # The place of one more cell, which is not null for as long as the row exists.
 _EXISTS = -1
@@ -84,13 +85,12 @@ def final_rows(effects: DataFrame, spec: TableSpec) -> DataFrame:
 def changed_cells(stored: DataFrame, winners: DataFrame, spec: TableSpec, data_type: str) -> DataFrame:
     """One row per stored value of `data_type` that a winning upsert would replace with another."""
     names = [name for name in spec.non_key if spec.type_of(name) == data_type]
-    values = stored.selectExpr(*map(quoted, spec.key), f"array({', '.join(map(quoted, names))}) AS old_value")
     columns = {
+        "old_value": F.expr(f"array({', '.join(map(quoted, names))})"),
         "column_name": constant(names, "array<string>"),
         "place": constant([spec.position(name) for name in names], "array<int>"),
     }
-    # The stored values travel as one array, so the size check is told how many there are.
-    both = lookup(winners, values, spec.key, "inner", stored.count() * len(names) // len(values.columns))
+    both = lookup(winners, stored.selectExpr(*map(quoted, [*spec.key, *names])), spec.key, "inner")
     cells = both.withColumns(columns).selectExpr(
         "batch",
         *map(quoted, spec.key),

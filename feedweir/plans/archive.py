@@ -17,17 +17,16 @@ from feedweir.plans.monitoring import raise_job_alert
 from feedweir.plans.verdicts import judge_deliveries
 from feedweir.schemas import ARCHIVE
 from feedweir.settings import DEFAULTS, Settings
-from feedweir.sources.warehouse import Release, Warehouse
+from feedweir.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def archive_changed(
-    warehouse: Warehouse, release: Release, deliveries: DataFrame, runs: DataFrame, settings: Settings = DEFAULTS
-) -> None:
+def archive_changed(warehouse: Warehouse, deliveries: DataFrame, runs: DataFrame, settings: Settings) -> None:
     """Append the bodies whose `runs` found JSON that is not a repeat, whether or not it was valid.
 
-    A delivery that is already in the archive is not added again.
+    They are published by themselves, so they can be examined even if the load then breaks. A delivery that is
+    already in the archive is not added again.
     """
     if not settings.archive:
         return
@@ -37,15 +36,14 @@ def archive_changed(
     last_id, run_count = warehouse.highest(ARCHIVE, "payload_id"), runs.count()
     ids = numbered(fresh, "payload_id", "delivery_id", after=last_id, at_most=run_count)
     bodies = lookup(deliveries, ids, ["delivery_id"], "inner", run_count).withColumnRenamed("body", "payload")
-    release.append(ARCHIVE, _with_received_date(bodies))
+    with warehouse.release() as release:
+        release.append(ARCHIVE, _with_received_date(bodies))
 
 
 def archive_deliveries(warehouse: Warehouse, deliveries: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Archive the changed payloads among `deliveries` without loading them."""
-    if not settings.archive:
-        return
-    with warehouse.release() as release:
-        archive_changed(warehouse, release, deliveries, judge_deliveries(warehouse, deliveries, settings), settings)
+    if settings.archive:
+        archive_changed(warehouse, deliveries, judge_deliveries(warehouse, deliveries, settings), settings)
 
 
 def purge_archive(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> int:
@@ -58,17 +56,16 @@ def purge_archive(warehouse: Warehouse, now: datetime, settings: Settings = DEFA
         return 0
     cutoff = now - timedelta(days=settings.retention_days)
 
-    def is_recent(folder: str) -> bool:
-        day = folder.removeprefix("received_date=")
-        return day[:1].isdigit() and day > cutoff.date().isoformat()
+    def may_expire(day: str) -> bool:
+        return day[:1].isdigit() and day <= cutoff.date().isoformat()
 
     try:
-        doubtful = warehouse.read(ARCHIVE, folders=lambda folder: not is_recent(folder))
+        doubtful = warehouse.read(ARCHIVE, partitions=may_expire)
         expired = (F.col("received_at") < moment(cutoff)).eqNullSafe(True)
         purged = doubtful.where(expired).count()
         if purged:
             with warehouse.release() as release:
-                release.replace(ARCHIVE, _with_received_date(doubtful.where(~expired)), keep_folders=is_recent)
+                release.replace(ARCHIVE, _with_received_date(doubtful.where(~expired)), may_expire)
     except Exception as error:
         log.exception("The archive cleanup failed")
         raise_job_alert(warehouse, CLEANUP_FAILURE, str(error), now, settings)

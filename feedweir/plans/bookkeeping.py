@@ -1,44 +1,66 @@
-"""Writing to the ledger apart from a load, for callers that fetch and load in separate jobs."""
+"""Writing to the ledger: for a load, and for callers that fetch and load in separate jobs."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable, Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators import ledger
-from feedweir.operators.joins import latest_by
+from feedweir.operators.joins import latest_by, union_all
 from feedweir.operators.ordered import numbered
 from feedweir.operators.payloads import with_table_name
 from feedweir.operators.screening import request_verdict
 from feedweir.schemas import LEDGER, SCOPE
 from feedweir.settings import DEFAULTS, Settings
 from feedweir.sources.scratch import pin
-from feedweir.sources.warehouse import Warehouse
+from feedweir.sources.warehouse import Release, Warehouse
+
+
+def update_ledger(
+    warehouse: Warehouse, release: Release, days: Collection[date], update: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace the runs requested for `days` by `update` of them, and return those as written.
+
+    Other days are neither read nor rewritten, except that an imported ledger is divided into days once.
+    """
+    partitions = {day.isoformat() for day in days}
+    on_days = F.col("requested_date").isin(list(days))
+
+    def is_updated(partition: str) -> bool:
+        return partition in partitions
+
+    runs = warehouse.read(LEDGER, partitions=is_updated)
+    updated = union_all([update(runs.where(on_days)), ledger.one_per_scope(runs.where(~on_days))])
+    return release.replace(LEDGER, updated.hint("rebalance", "requested_date"), is_updated).where(on_days)
 
 
 def _with_run_ids(warehouse: Warehouse, scopes: DataFrame) -> DataFrame:
     return numbered(scopes, "run_id", *SCOPE, after=warehouse.highest(LEDGER, "run_id"))
 
 
-def _publish(warehouse: Warehouse, marked: DataFrame) -> DataFrame:
-    marked = pin(marked)
+def _publish(warehouse: Warehouse, scopes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Update the days of `scopes`. Returns the whole ledger with the marker that `update` adds as its last column."""
+    (days,) = scopes.agg(F.collect_set("requested_date")).first()
+    runs, on_days = warehouse.read(LEDGER), F.col("requested_date").isin(days)
+    marked = pin(update(runs.where(on_days)))
     with warehouse.release() as release:
-        release.replace(LEDGER, marked)
-    return marked
+        update_ledger(warehouse, release, days, lambda _: marked)
+    return marked.unionByName(ledger.one_per_scope(runs.where(~on_days)).withColumn(marked.columns[-1], F.lit(False)))
 
 
 def claim_runs(warehouse: Warehouse, requests: DataFrame, now: datetime) -> DataFrame:
     """Mark the scopes of `requests` STARTED unless they are done. Returns the ledger with `claimed`."""
     scopes = _with_run_ids(warehouse, requests.select(*SCOPE).distinct())
-    return _publish(warehouse, ledger.claim(warehouse.read(LEDGER), scopes, now))
+    return _publish(warehouse, scopes, lambda runs: ledger.claim(runs, scopes, now))
 
 
 def finish_without_payload(warehouse: Warehouse, deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Record each scope whose last delivery brought no payload. Returns the ledger with `recorded`."""
-    judged = with_table_name(deliveries, warehouse.registry).select(
-        *SCOPE, "received_at", "delivery_id", "http_status", request_verdict(settings).alias("verdict")
+    judged = with_table_name(deliveries, warehouse.registry).selectExpr(
+        *SCOPE, "received_at", "delivery_id", "http_status", f"{request_verdict(settings)} AS verdict"
     )
     ended = latest_by(judged, SCOPE, "received_at", "delivery_id").where("verdict IS NOT NULL")
     outcomes = ended.select(*SCOPE, "http_status", "verdict.*", "received_at").withColumns(
@@ -50,4 +72,4 @@ def finish_without_payload(warehouse: Warehouse, deliveries: DataFrame, settings
         }
     )
     outcomes = _with_run_ids(warehouse, ledger.as_recorded(outcomes))
-    return _publish(warehouse, ledger.finish(ledger.one_per_scope(warehouse.read(LEDGER)), outcomes))
+    return _publish(warehouse, outcomes, lambda runs: ledger.finish(ledger.one_per_scope(runs), outcomes))

@@ -12,7 +12,7 @@ from feedweir.functions import status
 from feedweir.functions.dates import moment
 from feedweir.operators import batches, history
 from feedweir.operators.joins import spread
-from feedweir.operators.merge import changed_rows, merge_changes, winning_upserts
+from feedweir.operators.merge import SplitTable, changed_rows, merge_changes, winning_upserts
 from feedweir.operators.screening import verdict
 from feedweir.operators.staging import packed
 from feedweir.plans.queue import park_rows
@@ -30,10 +30,10 @@ class BulkChanges:
     def __init__(self, warehouse: Warehouse, table: str, bulk: DataFrame):
         self._warehouse = warehouse
         self._bulk = bulk
-        self._stored = warehouse.read(table)
         self.spec = warehouse.registry.tables[table]
         self.batches = pin(batches.describe_batches(bulk, self.spec))
         self._batch_count, self._row_count = self.batches.selectExpr("count(*)", "coalesce(sum(total_rows), 0)").first()
+        self._table = SplitTable(warehouse.read(table), bulk, self.spec, self._row_count)
 
     def _route(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing."""
@@ -50,11 +50,11 @@ class BulkChanges:
 
     def apply(self, now: datetime) -> DataFrame:
         """Merge all batches in order, park the orphans, list the refused batches, and return the new table."""
-        merged = merge_changes(self._stored, self._mergeable, self.spec, self._row_count)
+        merged = self._table.rejoin(merge_changes(self._table.touched, self._mergeable, self.spec))
         with self._warehouse.release() as release:
             table, *_ = side_by_side(
                 self._warehouse.spark,
-                lambda: release.replace(self.spec.name, merged),
+                lambda: release.replace_keyed(self.spec, merged),
                 lambda: self._park(release, now),
                 lambda: self._report_refused(release),
             )
@@ -67,7 +67,7 @@ class BulkChanges:
 
     def counts(self) -> DataFrame:
         """Per batch: whether it is `refused`, and the rows it receives, really upserts, deletes and parks."""
-        trace = history.trace_changes(self._stored, self._mergeable, self.spec, self._batch_count)
+        trace = history.trace_changes(self._table.touched, self._mergeable, self.spec, self._batch_count)
         counted = (
             self.batches.selectExpr("batch_id AS batch", "refused")
             .join(history.received_per_batch(self._routed), "batch", "left")
@@ -79,12 +79,14 @@ class BulkChanges:
         """Each batch's winning upserts, refused or not, that differ from the table as it is stored now."""
         changes = self._route(self.batches).where("NOT parked")
         winners = winning_upserts(changes.select("batch", "row_seq", "supplied", *self.spec.column_names), self.spec)
-        changed = changed_rows(self._stored, winners, self.spec).withColumnRenamed("batch", "batch_id")
-        return changed.select("batch_id", *self.spec.key, "row_seq", "change_type", "changed_columns")
+        changed = changed_rows(self._warehouse.read(self.spec.name), winners, self.spec)
+        return changed.withColumnRenamed("batch", "batch_id").select(
+            "batch_id", *self.spec.key, "row_seq", "change_type", "changed_columns"
+        )
 
     def write_history(self) -> DataFrame:
         """Write every version of every changed row to `<table>_history`, and return that table."""
-        versions = history.row_versions(self._stored, self._mergeable, self.spec, self._batch_count)
+        versions = history.row_versions(self._table.touched, self._mergeable, self.spec, self._batch_count)
         versions = versions.withColumnsRenamed({"batch": "batch_id", "next_batch": "next_batch_id"})
         with self._warehouse.release() as release:
             return release.replace(f"{self.spec.name}_history", versions)
@@ -93,7 +95,7 @@ class BulkChanges:
         """The net changes between two moments. A batch counts once its last row has been received."""
         by_start = F.col("completed_at") < moment(start)
         by_end = self._mergeable.where(F.col("completed_at") < moment(end))
-        return history.net_difference(self._stored, by_end.where(by_start), by_end.where(~by_start), self.spec)
+        return history.net_difference(self._table.touched, by_end.where(by_start), by_end.where(~by_start), self.spec)
 
     def stale_overwrites(self) -> DataFrame:
         """The keys that a batch touches for an older date than an earlier batch did."""
@@ -107,6 +109,6 @@ class BulkChanges:
         return park_rows(self._warehouse, release, parked, self.spec, now, self._row_count)
 
     def _report_refused(self, release: Release) -> None:
-        why = verdict(status.FAILED, "constraint", "A key column is null").alias("why")
+        why = F.expr(verdict(status.FAILED, "constraint", "A key column is null")).alias("why")
         refused = self.batches.where("refused").select("*", F.lit(self.spec.feed_name).alias("feed_name"), why)
         record_refused(release, refused.select("*", "why.*"), "batch", "batch_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import cached_property, partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from feedweir.operators.staged_merge import StagedMerge
 from feedweir.operators.staging import staged_rows
 from feedweir.operators.timeline import park_orphans
 from feedweir.plans.archive import archive_changed
+from feedweir.plans.bookkeeping import update_ledger
 from feedweir.plans.queue import record_replay
 from feedweir.registry import TableSpec
 from feedweir.schemas import ALERTS, LAST_GOOD, LEDGER, OUTCOMES, QUEUE, SCOPE, SUMMARY
@@ -56,8 +58,8 @@ def load_deliveries(
     With `replay`, the whole queue is retried after each cycle. The summary is refreshed for the deliveries'
     dates and for `days`. `now` replaces the clock.
 
-    The runs are first published as STARTED. Everything else, `marks` included, is published in one step at
-    the end, so a load that stops can simply be started again.
+    The runs are first published as STARTED, and the payloads archived. Everything else, `marks` included, is
+    published in one step at the end, so a load that stops can simply be started again.
     """
     with Scratch(warehouse.spark) as scratch:
         cycle_key = F.unix_date("requested_date") if cycle_key is None else cycle_key
@@ -65,6 +67,14 @@ def load_deliveries(
         return load.run(marks or {})
 
 
+class _Merged(NamedTuple):
+    """A table after the load, and what each delivery, by its `step`, did to it."""
+
+    spec: TableSpec
+    table: DataFrame
+    effects: DataFrame
+
+
 class _Load:
     """The steps of one load and what they share."""
 
@@ -99,18 +109,18 @@ class _Load:
         self.deliveries = deliveries.withColumn("cycle", cycle.cast("int"))
 
     def run(self, marks: Mapping[str, object]) -> DataFrame:
-        screened, requests, queue = self._together(self._screen, self._number_requests, self._stage_queue)
-        settled, _ = self._together(partial(self._settle, screened, requests, queue), partial(self._claim, requests))
+        screened, requests, queue = self._together(self._screen, self._claim_requests, self._stage_queue)
+        settled = self._settle(screened, requests, queue)
         with self.warehouse.release() as release:
             release.marks.update(marks)
             outcomes, *_ = self._together(
                 partial(self._merge_and_record, release, screened, settled, queue),
-                partial(archive_changed, self.warehouse, release, self.deliveries, settled.runs, self.settings),
+                partial(archive_changed, self.warehouse, self.deliveries, settled.runs, self.settings),
                 partial(self._remember_last_good, release, settled.runs),
             )
         return outcomes
 
-    def _together(self, *steps):
+    def _together(self, *steps: Callable[[], Any]) -> list[Any]:
         return side_by_side(self.warehouse.spark, *steps)
 
     def _screen(self) -> DataFrame:
@@ -158,16 +168,13 @@ class _Load:
         failing = streaks.breaker_states(recent, self.settings.breaker_limit).where("breaker_open").select("feed_name")
         return with_match(requests, pin(failing), "blocked").withColumn("blocked", F.expr("blocked AND NOT forced"))
 
-    def _claim(self, requests: DataFrame) -> None:
-        last_id = self.warehouse.highest(LEDGER, "run_id")
-        scopes = requests.groupBy(*SCOPE).agg(F.expr(f"min(step) + {last_id} AS run_id"))
+    def _claim_requests(self) -> DataFrame:
+        """Publish the requested scopes as STARTED, and return the numbered requests."""
+        requests, last_id = self._together(self._number_requests, partial(self.warehouse.highest, LEDGER, "run_id"))
+        scopes = requests.groupBy(*SCOPE).agg((F.min("step") + last_id).alias("run_id"))
         with self.warehouse.release() as release:
-            self._update_ledger(release, lambda runs: ledger.claim(runs, scopes, self.started_at))
-
-    def _update_ledger(self, release: Release, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write the ledger with the runs of this load's days updated. Other days pass through unshuffled."""
-        runs = self.warehouse.read(LEDGER)
-        return release.replace(LEDGER, union_all([update(runs.where(self.on_days)), runs.where(~self.on_days)]))
+            update_ledger(self.warehouse, release, self.days, lambda runs: ledger.claim(runs, scopes, self.started_at))
+        return requests
 
     def _settle(self, screened: DataFrame, requests: DataFrame, queue: QueueState) -> Settled:
         verdicts = screened.select(
@@ -176,7 +183,10 @@ class _Load:
         tripped = verdict(status.SKIPPED_CIRCUIT_BREAKER, None, "Too many consecutive failures")
         runs = overrule(requests.join(verdicts, "delivery_id"), "blocked", tripped)
         runs = runs.withColumn("payload_hash", F.expr("if(blocked, NULL, payload_hash)"))
-        keys = ForeignKeyCheck(screened, self.tables, self.registry, self.cycles, queue if self.replay else None)
+        runs, keys = self._together(
+            partial(pin, runs),
+            partial(ForeignKeyCheck, screened, self.tables, self.registry, self.cycles, queue if self.replay else None),
+        )
         return settle(runs, self.run_count, keys)
 
     def _remember_last_good(self, release: Release, runs: DataFrame) -> None:
@@ -196,15 +206,12 @@ class _Load:
             write_queue = partial(self._append_parked, release, routed, queue)
 
         sizes = changes.groupBy("table_name").count().collect()
-        merges = [partial(self._merge, release, self.registry.tables[name], changes, rows) for name, rows in sizes]
-        _, *upserted = self._together(write_queue, *merges)
-        outcomes = pin(self._outcomes(settled.runs, routed, upserted))
-        written, *_ = self._together(
-            partial(release.append, OUTCOMES, outcomes),
-            partial(self._finish, release, outcomes),
-            partial(self._alert, release, outcomes),
+        _, *merged = self._together(write_queue, *(partial(self._merge, name, changes, rows) for name, rows in sizes))
+        outcomes, *_ = self._together(
+            partial(self._record, release, settled.runs, routed, [it.effects for it in merged]),
+            *(partial(release.replace_keyed, it.spec, it.table) for it in merged),
         )
-        return written
+        return outcomes
 
     def _route(self, screened: DataFrame, settled: Settled) -> DataFrame:
         """The staged rows of the merged deliveries, marked `parked` if their owner was absent at the time."""
@@ -235,21 +242,29 @@ class _Load:
         return self.scratch.keep(passes, "table_name")
 
     def _record_replay(self, release: Release, passes: DataFrame) -> None:
-        queue = quarantine.record_passes(self.warehouse.read(QUEUE), passes, self.started_at, self.settings.max_retries)
-        record_replay(self.warehouse, release, queue, passes, self.started_at, self.settings)
+        record_replay(self.warehouse, release, passes, F.lit(True), self.started_at, self.settings)
 
-    def _merge(self, release: Release, spec: TableSpec, staged: DataFrame, change_rows: int) -> DataFrame:
-        """Rewrite one table, and return what each delivery really upserted."""
-        merge = StagedMerge(self.tables[spec.name], staged, spec, change_rows)
+    def _merge(self, table: str, staged: DataFrame, change_rows: int) -> _Merged:
+        merge = StagedMerge(self.tables[table], staged, self.registry.tables[table], change_rows)
         effects = self.scratch.keep(merge.effects())
-        release.replace(spec.name, merge.table_from(effects))
-        return effects.where("batch.reject_id IS NULL").selectExpr("batch.step", "upserted", "growth")
+        of_deliveries = effects.where("batch.reject_id IS NULL").select("batch.step", "upserted", "growth")
+        return _Merged(merge.spec, merge.table_from(effects), of_deliveries)
+
+    def _record(self, release: Release, runs: DataFrame, routed: DataFrame, effects: list[DataFrame]) -> DataFrame:
+        """Write the outcomes, ledger, summary and alerts, and return the outcomes."""
+        outcomes = pin(self._outcomes(runs, routed, effects))
+        written, *_ = self._together(
+            partial(release.append, OUTCOMES, outcomes),
+            partial(self._finish, release, outcomes),
+            partial(self._alert, release, outcomes),
+        )
+        return written
 
-    def _outcomes(self, runs: DataFrame, routed: DataFrame, upserted: list[DataFrame]) -> DataFrame:
+    def _outcomes(self, runs: DataFrame, routed: DataFrame, effects: list[DataFrame]) -> DataFrame:
         counted = runs.join(history.received_per_batch(routed, "step"), "step", "left")
-        if upserted:
-            counted = counted.join(history.upserted_per_batch(union_all(upserted), "step"), "step", "left")
-        growth = F.expr("coalesce(table_growth, 0L)" if upserted else "0L")
+        if effects:
+            counted = counted.join(history.upserted_per_batch(union_all(effects), "step"), "step", "left")
+        growth = F.expr("coalesce(table_growth, 0L)" if effects else "0L")
         return ledger.as_recorded(counted).withColumns({"table_growth": growth, "finished_at": moment(self.clock())})
 
     def _finish(self, release: Release, outcomes: DataFrame) -> None:
@@ -261,7 +276,7 @@ class _Load:
                 "duration_seconds": (F.col("finished_at") - moment(self.started_at)).cast("bigint"),
             }
         )
-        written = self._update_ledger(release, lambda runs: ledger.finish(runs, last))
+        written = update_ledger(self.warehouse, release, self.days, lambda runs: ledger.finish(runs, last))
         release.replace(SUMMARY, reports.refresh_summary(self.warehouse.read(SUMMARY), written, self.days))
 
     def _alert(self, release: Release, outcomes: DataFrame) -> None:

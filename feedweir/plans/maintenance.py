@@ -2,42 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import constant
+from feedweir.functions.binding import constant, one_row
 from feedweir.operators import quarantine
-from feedweir.registry import MAX_FEEDS, Registry
-from feedweir.schemas import CONTROL_TABLES, PARTITIONED_BY, QUEUE, REGISTRY
+from feedweir.registry import COMPANY_TABLE, ColumnSpec, Registry, TableSpec, registry_row
+from feedweir.schemas import CONTROL_TABLES, PARTITIONED_BY, QUEUE, REGISTRY, SCHEMAS
 from feedweir.session import side_by_side
 from feedweir.sources.warehouse import Warehouse
 
 
-def register(warehouse: Warehouse, feeds: DataFrame) -> None:
+def register(warehouse: Warehouse, feeds: Iterable[TableSpec], owner: str = COMPANY_TABLE) -> None:
     """Check `feeds` and make them the registry.
 
     A feed that lists no columns takes them from its seed table, if there is one, so that the columns of
     existing tables need not be written out.
     """
-    found = {}
-    for (feed_name,) in feeds.select("feed_name").take(MAX_FEEDS):
-        if path := warehouse.seed_path(feed_name.lower()):
-            columns = warehouse.spark.read.parquet(path).dtypes
-            found[feed_name] = [{"column_name": name, "column_type": data_type} for name, data_type in columns]
-    by_feed = constant(found, f"map<string,{feeds.schema['table_columns'].dataType.simpleString()}>")
-    listed = F.when(F.array_size("table_columns") > 0, F.col("table_columns"))
-    completed = feeds.withColumns(
-        {
-            "table_columns": F.coalesce(listed, F.try_element_at(by_feed, F.col("feed_name")), F.array()),
-            "parents": F.coalesce("parents", F.array()),
-            "aliases": F.coalesce("aliases", F.array()),
-        }
-    )
-    registry = Registry.from_table(completed)
+
+    def with_columns(spec: TableSpec) -> TableSpec:
+        seed = warehouse.seed_path(spec.name)
+        if spec.columns or seed is None:
+            return spec
+        return replace(spec, columns=tuple(ColumnSpec(*it) for it in warehouse.spark.read.parquet(seed).dtypes))
+
+    registry = Registry(map(with_columns, feeds), owner)
+    rows = constant(list(map(registry_row, registry.feeds)), f"array<struct<{SCHEMAS[REGISTRY]}>>")
     with warehouse.release() as release:
-        release.replace(REGISTRY, completed)
+        release.replace(REGISTRY, one_row(warehouse.spark).select(F.inline(rows)))
     warehouse.registry = registry
 
 
@@ -60,7 +55,19 @@ def migrate(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse, name: str) -> None:
-    """Rewrite a table that many appends have left in small files."""
+    """Rewrite a table in files of a good size, or in the buckets that the registry gives it."""
+    rows, spec = warehouse.read(name), warehouse.registry.tables.get(name)
     partition = [PARTITIONED_BY[name]] if name in PARTITIONED_BY else []
     with warehouse.release() as release:
-        release.replace(name, warehouse.read(name).hint("rebalance", *partition))
+        if spec and spec.buckets:
+            release.replace_keyed(spec, rows)
+        else:
+            release.replace(name, rows.hint("rebalance", *partition))
+
+
+def bucket(warehouse: Warehouse, table: str, buckets: int) -> None:
+    """Store a table in buckets of its key from now on. It is shuffled this once, and by no later merge."""
+    registry = warehouse.registry
+    bucketed = replace(registry.tables[table], buckets=buckets)
+    register(warehouse, (bucketed if spec.name == table else spec for spec in registry.feeds), registry.owner.name)
+    compact(warehouse, table)

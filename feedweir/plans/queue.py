@@ -1,4 +1,4 @@
-"""Jobs on the queue of parked rows: adding to it, replaying it and upgrading it."""
+"""Jobs on the queue of parked rows: adding to it, replaying it and forecasting its replays."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators import alerts, quarantine
@@ -39,24 +39,33 @@ def park_rows(
     if registry.owner_link(spec) is None:
         return warehouse.empty(QUEUE)
     rows = quarantine.with_row_payload(parked, registry).select(*quarantine.IDENTITY, "row_payload", "batch", "row_seq")
-    fresh, last_id = quarantine.first_of_each_identity(rows, "batch", "row_seq"), 0
+    fresh = quarantine.first_of_each_identity(rows, "batch", "row_seq")
     if warehouse.exists(QUEUE):
         # An entry can only equal a parked row if its owner is missing too, which is much cheaper to find out.
         entries = quarantine.with_payload_key(spread(warehouse.read(QUEUE).where(is_for(spec.name))), registry.owner)
         waiting = lookup(entries, warehouse.owner_keys(), [registry.owner_key], "left_anti")
         staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry)
         fresh = quarantine.not_yet_queued(fresh, quarantine.queued_identities(staged, registry))
-        last_id = warehouse.highest(QUEUE, "reject_id")
+    last_id = warehouse.highest(QUEUE, "reject_id")
     fresh = numbered(fresh, "reject_id", "batch", "row_seq", after=last_id, at_most=at_most)
     return release.append(QUEUE, quarantine.as_entries(fresh, registry, now))
 
 
+def _unresolved(partition: str) -> bool:
+    return partition != "true"
+
+
 def record_replay(
-    warehouse: Warehouse, release: Release, queue: DataFrame, passes: DataFrame, now: datetime, settings: Settings
+    warehouse: Warehouse, release: Release, passes: DataFrame, replayed: Column, now: datetime, settings: Settings
 ) -> None:
-    """Write the queue after a replay, the counts per feed, and the alerts."""
+    """Write the queue after the `passes` over its `replayed` part, the counts per feed, and the alerts.
+
+    Entries that earlier replays resolved are neither read nor rewritten.
+    """
+    queue = warehouse.read(QUEUE, partitions=_unresolved)
+    queue = quarantine.record_passes(queue, passes, replayed, now, settings.max_retries)
     writes = [
-        partial(release.replace, QUEUE, queue),
+        partial(release.replace, QUEUE, queue, _unresolved),
         partial(release.replace, REPLAYS, quarantine.replay_summary(passes, now)),
     ]
     if settings.alerts:
@@ -68,7 +77,7 @@ def merge_released(warehouse: Warehouse, release: Release, released: DataFrame)
     """Merge the rows that a replay released into their tables."""
 
     def merge(spec: TableSpec, change_rows: int) -> None:
-        release.replace(spec.name, StagedMerge(warehouse.read(spec.name), released, spec, change_rows).table())
+        release.replace_keyed(spec, StagedMerge(warehouse.read(spec.name), released, spec, change_rows).table())
 
     sizes = released.groupBy("table_name").count().collect()
     side_by_side(warehouse.spark, *(partial(merge, warehouse.registry.tables[name], rows) for name, rows in sizes))
@@ -95,20 +104,18 @@ def replay_queue(
     if not settings.replay:
         return queue.withColumn("outcome", F.lit("skipped"))
 
-    chosen = F.lit(True) if tables is None else is_for(*tables)
-    candidates = queue.where(chosen & quarantine.is_candidate(settings.max_retries))
+    replayed = F.lit(True) if tables is None else is_for(*tables)
+    candidates = queue.where(replayed & quarantine.is_candidate(settings.max_retries))
     staged = quarantine.stage_entries(spread(candidates), registry).withColumn("first_pass", F.lit(1))
     presence = Timeline.always(stored_parents(warehouse.stored_tables(), registry))
     passes = pin(quarantine.replay_passes(staged, presence, registry, max_retries=settings.max_retries))
-    after = quarantine.record_passes(queue.where(chosen), passes, now, settings.max_retries)
-    after = after.unionByName(queue.where(~chosen).withColumn("outcome", F.lit("skipped")))
     with warehouse.release() as release:
         side_by_side(
             warehouse.spark,
             partial(on_release, warehouse, release, quarantine.released_changes(passes)),
-            partial(record_replay, warehouse, release, after, passes, now, settings),
+            partial(record_replay, warehouse, release, passes, replayed, now, settings),
         )
-    return after
+    return quarantine.record_passes(queue, passes, replayed, now, settings.max_retries)
 
 
 def forecast_replays(

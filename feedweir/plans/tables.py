@@ -54,7 +54,7 @@ def ingest_table(
         merge = StagedMerge(stored, changes.where("NOT parked"), spec, change_rows)
         side_by_side(
             warehouse.spark,
-            lambda: release.replace(table, merge.table()),
+            lambda: release.replace_keyed(spec, merge.table()),
             lambda: park_rows(warehouse, release, changes.where("parked"), spec, now, change_rows),
             lambda: record_refused(release, runs, "delivery", "delivery_id"),
         )
@@ -75,7 +75,7 @@ def rebuild_table(warehouse: Warehouse, table: str, settings: Settings = DEFAULT
         merge = StagedMerge(warehouse.empty(table), changes.where("NOT parked"), spec, converted_rows(screened))
         side_by_side(
             warehouse.spark,
-            lambda: release.replace(table, merge.table()),
+            lambda: release.replace_keyed(spec, merge.table()),
             lambda: record_refused(release, screened, "archive", "payload_id"),
         )
     return warehouse.read(table)

@@ -18,7 +18,7 @@ from feedweir.sources.warehouse import Release, Warehouse
 def judge_deliveries(warehouse: Warehouse, deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The run of each delivery with its final verdict. Only the rows that a foreign key concerns are kept meanwhile."""
     registry = warehouse.registry
-    checked = [spec.name for spec in (*registry.parents, *filter(registry.strict_links, registry.tables.values()))]
+    checked = [spec.name for spec in registry.key_checked]
     screened = screen_deliveries(spread(deliveries), registry, settings)
     screened = screened.withColumn("converted", F.when(F.col("table_name").isin(checked), F.col("converted")))
     with Scratch(warehouse.spark) as scratch:

@@ -74,8 +74,9 @@ def check_flags_and_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write upserts, deletes, orphans and idle rows apart, and count them per batch."""
     warehouse, _, bulk = _inputs(spark, data_dir)
+    routed = batches.with_route(bulk, warehouse.owner_keys())
     with warehouse.release() as release:
-        routed = release.replace("routed_changes", batches.with_route(bulk, warehouse.owner_keys()), "route")
+        routed = release.replace("routed_changes", routed, partition_by="route")
     companies = F.count_distinct(warehouse.registry.owner_key).alias("companies")
     return routed.groupBy("batch_id", "route").agg(F.count("*").alias("row_count"), companies)
 

@@ -84,7 +84,7 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplied value in its column's type, with blanks and junk as null."""
-    data_type, value = F.col("data_type"), F.col("value")
+    data_type, value = F.col("target.data_type"), F.col("value")
     return _cells(Warehouse.copy_of(spark, data_dir), "delivery_id").select(
         "delivery_id",
         "row_seq",

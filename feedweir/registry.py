@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
+from feedweir.functions.sql import quoted
+
 FLAG = "flag"
 COMPANY_TABLE = "company_master"
 MAX_FEEDS = 1_000
@@ -18,16 +20,6 @@ RESERVED_COLUMNS = frozenset(
 )
 
 
-def quoted(name: str) -> str:
-    """A column name as it must be written inside a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def text_literal(text: str) -> str:
-    """Text as it must be written inside a SQL expression."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class ColumnSpec:
     """A column of a stored table. `max_length` limits text, in code points."""
@@ -47,7 +39,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One feed and the keyed table it maintains. A feed without columns is expected but not stored."""
+    """One feed and the keyed table it maintains. A feed without columns is expected but not stored.
+
+    A table with `buckets` is stored in that many buckets of its key, and a merge shuffles only the changes.
+    """
 
     feed_name: str
     key: tuple[str, ...]
@@ -56,6 +51,7 @@ class TableSpec:
     aliases: Mapping[str, str] = field(default_factory=dict)
     load_rank: int = 0
     feed_group: str = "eod"
+    buckets: int | None = None
 
     @property
     def name(self) -> str:
@@ -99,11 +95,7 @@ class Registry:
 
     @classmethod
     def from_table(cls, feed_registry: DataFrame, owner: str = COMPANY_TABLE) -> Registry:
-        """Load the registry, which is configuration: one row per feed, however much data there is."""
-        rows = feed_registry.take(MAX_FEEDS + 1)
-        if len(rows) > MAX_FEEDS:
-            raise ValueError(f"the registry lists more than {MAX_FEEDS} feeds")
-        return cls(map(_spec_from_row, rows), owner)
+        return cls(read_feeds(feed_registry), owner)
 
     @property
     def owner_key(self) -> str:
@@ -120,6 +112,11 @@ class Registry:
         """The stored tables whose rows are parked while their owner is missing."""
         return [spec for spec in self.tables.values() if self.owner_link(spec)]
 
+    @property
+    def key_checked(self) -> list[TableSpec]:
+        """The stored tables whose payloads can break a foreign key: parents, and tables with strict links."""
+        return [*self.parents, *filter(self.strict_links, self.tables.values())]
+
     def group(self, feed_group: str) -> list[str]:
         """The feeds that follow one timetable."""
         feeds = [spec.name for spec in self.feeds if spec.feed_group == feed_group]
@@ -155,13 +152,39 @@ class Registry:
                 raise ValueError(f"{key.parent} must load before its child {spec.name}")
 
 
+def read_feeds(feed_registry: DataFrame) -> list[TableSpec]:
+    """Collect the registry table, which is configuration: one row per feed, however much data there is."""
+    rows = feed_registry.take(MAX_FEEDS + 1)
+    if len(rows) > MAX_FEEDS:
+        raise ValueError(f"the registry lists more than {MAX_FEEDS} feeds")
+    return [_spec_from_row(row) for row in rows]
+
+
+def registry_row(spec: TableSpec) -> dict:
+    """A feed as a row of the registry table."""
+    return {
+        "feed_name": spec.feed_name,
+        "load_rank": spec.load_rank,
+        "feed_group": spec.feed_group,
+        "key_columns": spec.key,
+        "parents": [{"column_name": key.column, "parent_table": key.parent} for key in spec.foreign_keys],
+        "aliases": [{"alias_name": alias, "column_name": column} for alias, column in spec.aliases.items()],
+        "table_columns": [
+            {"column_name": column.name, "column_type": column.data_type, "max_length": column.max_length}
+            for column in spec.columns
+        ],
+        "buckets": spec.buckets,
+    }
+
+
 def _spec_from_row(row: Row) -> TableSpec:
     return TableSpec(
         feed_name=row.feed_name,
         key=tuple(row.key_columns),
-        columns=tuple(ColumnSpec(c.column_name, c.column_type, c.max_length) for c in row.table_columns),
-        foreign_keys=tuple(ForeignKey(p.column_name, p.parent_table) for p in row.parents),
-        aliases={alias.alias_name: alias.column_name for alias in row.aliases},
+        columns=tuple(ColumnSpec(c.column_name, c.column_type, c.max_length) for c in row.table_columns or ()),
+        foreign_keys=tuple(ForeignKey(p.column_name, p.parent_table) for p in row.parents or ()),
+        aliases={alias.alias_name: alias.column_name for alias in row.aliases or ()},
         load_rank=row.load_rank,
         feed_group=row.feed_group,
+        buckets=row.asDict().get("buckets"),
     )

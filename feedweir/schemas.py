@@ -25,7 +25,7 @@ SCHEMAS = {
         feed_name string, load_rank int, feed_group string, key_columns array<string>,
         parents array<struct<column_name: string, parent_table: string>>,
         aliases array<struct<alias_name: string, column_name: string>>,
-        table_columns array<struct<column_name: string, column_type: string, max_length: int>>""",
+        table_columns array<struct<column_name: string, column_type: string, max_length: int>>, buckets int""",
     DELIVERIES: f"""
         delivery_id bigint, {_SCOPE}, forced boolean, received_at timestamp_ntz,
         faults array<int>, http_status int, body string""",
@@ -60,8 +60,9 @@ SCHEMAS = {
 
 CONTROL_TABLES = (LEDGER, QUEUE, ARCHIVE, SUMMARY, ALERTS)
 
-# Tables that are written as one folder per value of a column.
-PARTITIONED_BY = {ARCHIVE: "received_date"}
+# Tables that are written as one folder per value of a column, so that a job rewrites only its own part:
+# a load its dates of the ledger, a replay the unresolved entries, and a cleanup the oldest days.
+PARTITIONED_BY = {LEDGER: "requested_date", QUEUE: "resolved", ARCHIVE: "received_date"}
 
 
 def bulk_schema(table_schema: str) -> str:

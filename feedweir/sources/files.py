@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The size of the files that `DataFrame.inputFiles` names."""
+    return sum(Folder(spark, folder).size_of(name) for folder, name in (unquote(uri).rsplit("/", 1) for uri in uris))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. For small control files, never for table data."""
 
@@ -15,12 +23,20 @@ class Folder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def url(self) -> str:
+        """The path with its scheme, which means the same to every process and library."""
+        return self._files.makeQualified(self._as_path(self.path)).toString()
+
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        return self._files.getFileStatus(self._child(name)).getLen()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names inside this folder or a subfolder; none if it does not exist."""
         if not self.has(subfolder):
@@ -36,7 +52,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        draft = self._child(f"{name}.draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.binding import constant
 from feedweir.operators.joins import latest_by
 from feedweir.registry import Registry
+from feedweir.sources.files import Folder
 
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,8 +42,9 @@ def _from_name(name: str) -> str:
     return "" if name == _EMPTY_NAME else unquote(name)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root) if ":/" in root else (fs.LocalFileSystem(), root)
+def _arrow_uri(spark: SparkSession, root: str) -> str:
+    """The folder as Arrow addresses it. A path without a scheme means Spark's file system, not an executor's disk."""
+    return quote(Folder(spark, root).url.replace("s3a://", "s3://", 1), safe="/:@")
 
 
 def land_payloads(deliveries: DataFrame, root: str) -> int:
@@ -53,15 +55,16 @@ def land_payloads(deliveries: DataFrame, root: str) -> int:
     bodies = deliveries.where("body IS NOT NULL").select(*_FOLDER, "feed_name", "received_at", "delivery_id", "body")
     file = [*_FOLDER, "feed_name"]
     winners = latest_by(bodies, file, "received_at", "delivery_id").select(*file, "body")
+    uri = _arrow_uri(deliveries.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for row in batch.to_pylist():
                 folder = "/".join([base, *(_to_name(row[part]) for part in _FOLDER)])
                 files.create_dir(folder)
-                with files.open_output_stream(f"{folder}/{_to_name(row['feed_name'] + SUFFIX)}") as file:
-                    file.write(row["body"].encode())
+                with files.open_output_stream(f"{folder}/{_to_name(row['feed_name'] + SUFFIX)}") as output:
+                    output.write(row["body"].encode())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     return winners.mapInArrow(write, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
@@ -70,9 +73,10 @@ def land_payloads(deliveries: DataFrame, root: str) -> int:
 def _descend(folders: DataFrame, root: str, wanted: fs.FileType) -> DataFrame:
     """List folders, given as `path`, their names below `root`. Returns `path`, decoded `names` and `size`."""
     listed = pa.schema({"path": pa.list_(pa.string()), "names": pa.list_(pa.string()), "size": pa.int64()})
+    uri = _arrow_uri(folders.sparkSession, root)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             found = [
                 ([*path, entry.base_name], entry.size)
@@ -100,9 +104,10 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def with_body(found: DataFrame, root: str) -> DataFrame:
     """Replace `path` by `body`, the file's text; null if there is no file or it is not UTF-8."""
+    uri = _arrow_uri(found.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(root)
+        files, base = fs.FileSystem.from_uri(uri)
 
         def content(path: str) -> bytes:
             with files.open_input_stream(f"{base}/{path}") as file:

@@ -1,8 +1,8 @@
 """Named Parquet tables that change together or not at all.
 
-A job writes each table it changes into a new folder. When all writes have ended, one small JSON file
-names the current folders of every table. Readers follow the newest such file, so a job that stops midway
-leaves the previous tables in force. Nothing is overwritten or deleted. There must be one writer at a time.
+A job writes what it changes into new folders. When all writes have ended, one small JSON file names the
+current folders of every table. Readers follow the newest such file, so a job that stops midway leaves the
+previous tables in force. Nothing is overwritten or deleted. Only one process may write at a time.
 """
 
 from __future__ import annotations
@@ -13,19 +13,42 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedweir.registry import Registry, quoted
+from feedweir.functions.sql import quoted
+from feedweir.registry import Registry, TableSpec
 from feedweir.schemas import PARTITIONED_BY, REGISTRY, SCHEMAS
+from feedweir.sources.buckets import read_bucketed, write_bucketed
 from feedweir.sources.files import Folder
 from feedweir.sources.scratch import unused_path
 
+# Picks partitions of a table by the text of their value, such as "2024-03-01".
+type Partitions = Callable[[str], bool]
+
 _INDEX_FOLDER = "_releases"
 
 
+def _every_partition(value: str) -> bool:
+    return True
+
+
+@dataclass(frozen=True)
+class _Files:
+    """Where a table's rows lie: in its seed, if that still counts, and in the written `folders`."""
+
+    seeded: bool = True
+    folders: list[str] = field(default_factory=list)
+    schema: dict | None = None
+    buckets: dict | None = None
+
+    def folders_of(self, partitions: Partitions) -> list[str]:
+        return [folder for folder in self.folders if partitions(folder.rpartition("=")[2])]
+
+
 class Warehouse:
     """The tables under `root`.
 
@@ -43,11 +66,11 @@ class Warehouse:
         start_empty: Collection[str] = (),
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self._root = Folder(spark, root)
         self._seed = Folder(spark, seed_dir) if seed_dir else None
         self._start_empty = start_empty
-        self._index = Folder(spark, f"{self.root}/{_INDEX_FOLDER}")
         self._given_registry = registry
+        self._publishing = threading.Lock()
         self.refresh()
 
     @classmethod
@@ -55,18 +78,24 @@ class Warehouse:
         """A new warehouse in the shared checkpoint folder that starts from the tables in `seed_dir`."""
         return cls(spark, unused_path(spark, "warehouse"), seed_dir, start_empty=start_empty)
 
-    def refresh(self) -> None:
-        """Move on to the newest release, which another process may have published."""
-        names = [name for name in self._index.names() if name.endswith(".json")]
-        empty = {"number": 0, "tables": {}, "marks": {}}
-        self._current = json.loads(self._index.read_text(names[-1])) if names else empty
+    @property
+    def root(self) -> str:
+        return self._root.url
 
     @cached_property
     def registry(self) -> Registry:
         return self._given_registry or Registry.from_table(self.read(REGISTRY))
 
+    def refresh(self) -> None:
+        """Move on to the newest release, which another process may have published."""
+        names = [name for name in self._root.names(_INDEX_FOLDER) if name.endswith(".json")]
+        newest = json.loads(self._root.read_text(f"{_INDEX_FOLDER}/{names[-1]}")) if names else {}
+        self._number = newest.get("number", 0)
+        self._marks = newest.get("marks", {})
+        self._tables = {name: _Files(**files) for name, files in newest.get("tables", {}).items()}
+
     def exists(self, name: str) -> bool:
-        return name in self._current["tables"] or self.seed_path(name) is not None
+        return name in self._tables or self.seed_path(name) is not None
 
     def seed_path(self, name: str) -> str | None:
         """Where the table's starting rows lie, if it has any."""
@@ -76,18 +105,19 @@ class Warehouse:
 
     def mark(self, name: str) -> object:
         """What the latest release that set this mark recorded, such as a stream's last batch."""
-        return self._current["marks"].get(name)
+        return self._marks.get(name)
 
-    def read(self, name: str, schema: str | None = None, folders: Callable[[str], bool] | None = None) -> DataFrame:
+    def read(self, name: str, schema: str | None = None, partitions: Partitions = _every_partition) -> DataFrame:
         """The current rows of a table. `schema` is needed only for an input that the library does not know.
 
-        `folders` picks among the written folders by their last path element, such as `received_date=2024-03-01`.
+        `partitions` picks among the written partitions. A seed has none and is read whole.
         """
-        table = self._table(name)
-        columns = self._schema(name, schema)
-        seed = self.seed_path(name) if table["seeded"] else None
+        files, columns = self._files(name), self._schema(name, schema)
+        if files.buckets:
+            return read_bucketed(self.spark, f"{self.root}/{name}/{files.folders[0]}", columns, **files.buckets)
+        seed = self.seed_path(name) if files.seeded else None
         parts = [self.spark.read.schema(columns).parquet(seed)] if seed else []
-        if written := _chosen(table["folders"], folders or bool):
+        if written := files.folders_of(partitions):
             parts.append(self._read_folders(name, written, columns))
         return reduce(DataFrame.unionByName, parts) if parts else self.empty(name, schema)
 
@@ -108,6 +138,8 @@ class Warehouse:
 
     def highest(self, name: str, id_column: str) -> int:
         """The highest id in a table, after which new rows are numbered; 0 if it has none."""
+        if not self.exists(name):
+            return 0
         return self.read(name).selectExpr(f"coalesce(max({quoted(id_column)}), 0)").first()[0]
 
     def stream(self, name: str, schema: str | None = None, **options: str) -> DataFrame:
@@ -121,85 +153,94 @@ class Warehouse:
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Collect writes, and publish them together if the block ends without an error."""
-        before = self._current
-        release = Release(self, before["number"] + 1)
+        """Collect writes, and publish them together if the block ends without an error.
+
+        Several releases may be open at once, as long as they write different tables.
+        """
+        before, release = self._tables, Release(self)
         yield release
-        after = {
-            "number": release.number,
-            "tables": {**before["tables"], **release.tables},
-            "marks": {**before["marks"], **release.marks},
-        }
-        self._index.create_text(f"{release.number:010}.json", json.dumps(after))
-        self._current = after
+        with self._publishing:
+            if clashes := [name for name in release.tables if self._tables.get(name) != before.get(name)]:
+                raise RuntimeError(f"another release has changed {', '.join(clashes)} meanwhile")
+            number, tables, marks = self._number + 1, self._tables | release.tables, self._marks | release.marks
+            index = json.dumps({"number": number, "tables": tables, "marks": marks}, default=asdict)
+            self._root.create_text(f"{_INDEX_FOLDER}/{number:010}.json", index)
+            self._number, self._tables, self._marks = number, tables, marks
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses. An operator may delete them while no job is running."""
-        root = Folder(self.spark, self.root)
         unused = []
-        for name, table in self._current["tables"].items():
-            used = set(table["folders"])
+        for name, files in self._tables.items():
+            used = set(files.folders)
             partly_used = {folder.split("/")[0] for folder in used} - used
-            for folder in root.names(name):
-                parts = root.names(f"{name}/{folder}") if folder in partly_used else None
+            for folder in self._root.names(name):
+                parts = self._root.names(f"{name}/{folder}") if folder in partly_used else None
                 found = [f"{folder}/{part}" for part in parts if "=" in part] if parts else [folder]
                 unused += [f"{self.root}/{name}/{path}" for path in found if path not in used]
         return unused
 
-    def _table(self, name: str) -> dict:
-        return self._current["tables"].get(name, {"seeded": True, "folders": []})
+    def _files(self, name: str) -> _Files:
+        return self._tables.get(name, _Files())
 
     def _schema(self, name: str, given: str | None = None) -> StructType:
-        if name in self._current["tables"]:
-            return StructType.fromJson(self._table(name)["schema"])
+        if written := self._files(name).schema:
+            return StructType.fromJson(written)
         return StructType.fromDDL(given or SCHEMAS.get(name) or self.registry.tables[name].schema)
 
+    def _new_folder(self) -> str:
+        return f"release={self._number + 1:010}_{uuid.uuid4().hex[:8]}"
+
     def _read_folders(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
         base = f"{self.root}/{name}"
         rows = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{it}" for it in folders))
-        return rows.selectExpr(*map(quoted, schema.names))
+        return rows.drop("release").to(schema.toNullable())
 
 
 class Release:
-    """The writes of one job. They may be made from several threads."""
+    """The writes of one job. They may be made from several threads. Each returns its rows as read back."""
 
-    def __init__(self, warehouse: Warehouse, number: int):
+    def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._lock = threading.Lock()
-        self.number = number
-        self.tables: dict[str, dict] = {}
+        self._appending = threading.Lock()
+        self.tables: dict[str, _Files] = {}
         self.marks: dict[str, object] = {}
 
     def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        keep_folders: Callable[[str], bool] | None = None,
+        self, name: str, rows: DataFrame, partitions: Partitions = _every_partition, partition_by: str | None = None
     ) -> DataFrame:
-        """Make `rows`, plus any folders to keep, the whole table. Returns `rows` as read back."""
-        kept = _chosen(self._warehouse._table(name)["folders"], keep_folders) if keep_folders else []
-        return self._write(name, rows, partition_by, {"seeded": False, "folders": kept})
+        """Put `rows` in the place of what `Warehouse.read` gives for the same `partitions`: by default, everything."""
+        kept = self._warehouse._files(name).folders_of(lambda value: not partitions(value))
+        folders, written = self._write(name, rows, partition_by)
+        self.tables[name] = _Files(False, kept + folders, written.schema.jsonValue())
+        return written
+
+    def replace_keyed(self, spec: TableSpec, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Replace the table of `spec`, or the table `name` that has the same key, in buckets if `spec` has them."""
+        name = name or spec.name
+        if not spec.buckets:
+            return self.replace(name, rows)
+        folder, buckets = self._warehouse._new_folder(), {"count": spec.buckets, "key": list(spec.key)}
+        url = f"{self._warehouse.root}/{name}/{folder}"
+        write_bucketed(rows, url, **buckets)
+        self.tables[name] = _Files(False, [folder], rows.schema.jsonValue(), buckets)
+        return read_bucketed(self._warehouse.spark, url, rows.schema, **buckets)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` without rewriting what the table holds. Returns `rows` as read back."""
-        return self._write(name, rows, None, None)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, start: dict | None) -> DataFrame:
+        """Add `rows` without rewriting what the table holds."""
+        folders, written = self._write(name, rows)
+        with self._appending:
+            files = self.tables.get(name) or self._warehouse._files(name)
+            self.tables[name] = _Files(files.seeded, files.folders + folders, written.schema.jsonValue())
+        return written
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[list[str], DataFrame]:
         if name in SCHEMAS:
             rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
         partition_by = partition_by or PARTITIONED_BY.get(name)
-        folder = f"release={self.number:010}_{uuid.uuid4().hex[:8]}"
-        path = f"{self._warehouse.root}/{name}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        written = [folder]
+        folder = self._warehouse._new_folder()
+        url = f"{self._warehouse.root}/{name}/{folder}"
+        rows.write.parquet(url, partitionBy=partition_by)
+        folders = [folder]
         if partition_by:
-            written = [f"{folder}/{part}" for part in Folder(rows.sparkSession, path).names() if "=" in part]
-        with self._lock:
-            table = start or self.tables.get(name) or self._warehouse._table(name)
-            self.tables[name] = {**table, "folders": table["folders"] + written, "schema": rows.schema.jsonValue()}
-        return self._warehouse._read_folders(name, [folder], rows.schema)
-
-
-def _chosen(folders: list[str], wanted: Callable[[str], bool]) -> list[str]:
-    return [folder for folder in folders if wanted(folder.rpartition("/")[2])]
+            folders = [f"{folder}/{part}" for part in Folder(rows.sparkSession, url).names() if "=" in part]
+        return folders, self._warehouse._read_folders(name, [folder], rows.schema)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.functions.text import clean_flag
-from feedweir.operators.joins import lookup, split_by_keys, upsert
-from feedweir.operators.merge import DELETES, UPSERTS, latest_changes
+from feedweir.operators.batches import with_clean_flag
+from feedweir.operators.joins import lookup, upsert
+from feedweir.operators.merge import DELETES, UPSERTS, SplitTable, latest_changes
 from feedweir.operators.validation import is_mass_delete
 from feedweir.registry import FLAG, TableSpec
 from feedweir.sources.scratch import pin
@@ -22,15 +22,15 @@ _WORD = ["hour_start", "batch_id", "word"]
 
 def keep_latest_changes(job: StreamJob, bulk: DataFrame, spec: TableSpec) -> StreamingQuery:
     """Keep the latest change of every key, deletes included, in the table named after the job."""
-    changes = bulk.withColumn(FLAG, clean_flag(FLAG)).select(*spec.column_names, "batch_id", "row_seq")
+    changes = with_clean_flag(bulk).select(*spec.column_names, "batch_id", "row_seq")
 
     def write(batch: DataFrame, release: Release) -> None:
         latest = latest_changes(batch, spec, "batch_id")
         if job.warehouse.exists(job.name):
             latest = pin(latest)
-            touched, untouched = split_by_keys(job.result(), latest, spec.key, latest.count())
-            latest = latest_changes(touched.unionByName(latest), spec, "batch_id").unionByName(untouched)
-        release.replace(job.name, latest)
+            kept = SplitTable(job.result(), latest, spec, latest.count())
+            latest = kept.rejoin(latest_changes(kept.touched.unionByName(latest), spec, "batch_id"))
+        release.replace_keyed(spec, latest, job.name)
 
     return job.start(changes, write, reads_once=True)
 
@@ -42,7 +42,7 @@ def watch_deletes(job: StreamJob, bulk: DataFrame) -> StreamingQuery:
     bit per row: a word holds 64 neighbouring rows of a batch. Only the hours that a micro-batch touches are
     counted again.
     """
-    placed = bulk.withColumn(FLAG, clean_flag(FLAG)).selectExpr(
+    placed = with_clean_flag(bulk).selectExpr(
         f"{_HOUR_START} AS hour_start",
         "batch_id",
         "shiftright(row_seq, 6) AS word",
@@ -67,4 +67,4 @@ def watch_deletes(job: StreamJob, bulk: DataFrame) -> StreamingQuery:
 def _count_hours(words: DataFrame) -> DataFrame:
     merged = words.groupBy(*_WORD).agg(*(F.bit_or(name).alias(name) for name in _COUNTED))
     hours = merged.groupBy("hour_start").agg(*(F.sum(F.bit_count(name)).alias(name) for name in _COUNTED))
-    return hours.withColumn("alarm", is_mass_delete(F.col("delete_rows"), F.col("total_rows")))
+    return hours.withColumn("alarm", F.expr(is_mass_delete("delete_rows", "total_rows")))

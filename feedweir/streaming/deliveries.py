@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.functions.dates import utc_now
 from feedweir.operators import merge, quarantine
-from feedweir.operators.joins import lookup, split_by_keys, spread, union_all
+from feedweir.operators.joins import lookup, spread, union_all
 from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import converted_rows, screen_deliveries
 from feedweir.operators.staging import typed_rows
@@ -59,12 +60,11 @@ def ingest_table(
 
     def merge_late(changes: DataFrame, change_rows: int, release: Release) -> None:
         writes = merge.column_writes(typed_rows(changes, spec, "batch", "row_seq", "supplied"), spec)
-        earlier, others = split_by_keys(job.with_stored(writes_table, writes.limit(0)), changes, spec.key, change_rows)
-        pooled = merge.last_writes(writes.unionByName(earlier), spec)
-        written = release.replace(writes_table, pooled.unionByName(others))
-        current, _ = split_by_keys(written, changes, spec.key, change_rows)
-        touched, untouched = split_by_keys(warehouse.read(table), changes, spec.key, change_rows)
-        release.replace(table, merge.apply_writes(touched, current, spec).unionByName(untouched))
+        split = partial(merge.SplitTable, changes=changes, spec=spec, change_rows=change_rows)
+        earlier, stored = split(job.with_stored(writes_table, writes.limit(0))), split(warehouse.read(table))
+        pooled = merge.last_writes(writes.unionByName(earlier.touched), spec)
+        written = release.replace_keyed(spec, earlier.rejoin(pooled), writes_table)
+        release.replace_keyed(spec, stored.rejoin(merge.apply_writes(stored.touched, split(written).touched, spec)))
 
     def write(screened: DataFrame, release: Release) -> None:
         change_rows = converted_rows(screened)

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with a clock change in March shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -41,10 +42,21 @@ def data_dir(request) -> str:
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make small inputs take the paths meant for large ones: no broadcasts, and hot groups split or salted."""
-    monkeypatch.setattr(joins, "BROADCAST_CELLS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "GROUP_ROWS", 7)
 
 
+@pytest.fixture
+def unadapted(spark):
+    """Plans exactly as written: no automatic broadcasts and no merging of small partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory, request) -> str:
     """Random tables full of odd rows."""

@@ -9,18 +9,19 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from feedweir.functions.sql import Sql
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
-def evaluate(spark: SparkSession, texts: Iterable[str | None], function: Callable[[Column], Column]) -> list:
-    """What a column function makes of each text, in order."""
+def evaluate(spark: SparkSession, texts: Iterable[str | None], function: Callable[[Sql], Sql]) -> list:
+    """What an expression makes of each text, in order."""
     frame = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
-    return [value for (value,) in frame.select(function(F.col("text"))).collect()]
+    return [value for (value,) in frame.selectExpr(function("text")).collect()]
 
 
 def plan_of(frame: DataFrame) -> str:

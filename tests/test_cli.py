@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -31,6 +32,7 @@ def test_register_migrate_load_and_inspect(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         feedweir("health")
     feedweir("migrate")
+    feedweir("bucket", "monthlyprice", 2)
     assert "SUCCESS" in feedweir("load", "--date", "30032024", "--landing", tmp_path / "landing")
     assert rows_of(Warehouse(spark, root, seed).read("monthlyprice").select("fincode", "close")) == [(1, 2.5)]
 
@@ -41,3 +43,10 @@ def test_register_migrate_load_and_inspect(spark, tmp_path, capsys):
     assert "2024-03-30" in feedweir("summary")
     assert feedweir("--now", "2999-01-01", "cleanup") == "2 payloads purged\n"
     assert "raw_api_payloads" in feedweir("superseded")
+
+
+def test_the_standard_feeds_are_registered_with_the_columns_of_their_seed_tables(spark, data_dir, tmp_path):
+    assert main(["--warehouse", str(tmp_path), "--seed", data_dir, "register"]) == 0
+    registered = Warehouse(spark, str(tmp_path)).registry.feeds
+    for ours, given in zip(registered, Warehouse.copy_of(spark, data_dir).registry.feeds, strict=True):
+        assert ours == replace(given, columns=tuple(replace(it, max_length=None) for it in given.columns))

@@ -9,7 +9,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from feedweir import Settings, Slot
 from feedweir.functions.coerce import coerce
@@ -53,7 +52,7 @@ def test_conversion(spark, data_type):
 
 def test_an_unsupported_type_is_refused(spark):
     with pytest.raises(ValueError, match="boolean"):
-        coerce(F.col("text"), "boolean")
+        coerce("text", "boolean")
 
 
 _NEARLY_NUMERALS = r" ?[+-]?[0-9]{0,20}\.?[05]{0,3}([eE][+-]?[0-9]{1,2})?[ f]?"
@@ -63,7 +62,7 @@ _NEARLY_NUMERALS = r" ?[+-]?[0-9]{0,20}\.?[05]{0,3}([eE][+-]?[0-9]{1,2})?[ f]?"
 @given(st.lists(st.from_regex(_NEARLY_NUMERALS, fullmatch=True), min_size=60))
 def test_numbers_convert_as_exact_arithmetic_says(spark, texts):
     types = ("int", "bigint", "double", "decimal(38,10)")
-    converted = evaluate(spark, texts, lambda text: F.struct(*(coerce(text, it) for it in types)))
+    converted = evaluate(spark, texts, lambda text: f"struct({', '.join(coerce(text, it) for it in types)})")
     assert list(map(tuple, converted)) == [tuple(convert(text, it)[0] for it in types) for text in texts]
 
 
@@ -118,7 +117,7 @@ def test_flags_are_stripped_of_all_white_space(spark):
 
 def test_a_moment_that_the_local_clock_skips_stays_as_it_is(spark):
     time = datetime(2024, 3, 10, 2, 30)
-    assert evaluate(spark, [""], lambda _: moment(time)) == [time]
+    assert spark.range(1).select(moment(time)).first()[0] == time
 
 
 def test_the_request_date_is_the_override_else_the_configured_day_else_today():

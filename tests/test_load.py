@@ -43,7 +43,7 @@ def statuses(outcomes) -> list[str | None]:
     return [status for _, status in sorted(rows_of(outcomes.select("delivery_id", "status")))]
 
 
-def test_a_stopped_load_publishes_only_its_claims_and_a_restart_finishes_it_once(spark, odd_dir, monkeypatch):
+def test_a_stopped_load_publishes_only_claims_and_archive_and_a_restart_finishes_it_once(spark, odd_dir, monkeypatch):
     warehouse, store = Warehouse.copy_of(spark, odd_dir), Store(odd_dir)
 
     def stop(*args):
@@ -56,6 +56,7 @@ def test_a_stopped_load_publishes_only_its_claims_and_a_restart_finishes_it_once
     restarted = Warehouse(spark, warehouse.root, odd_dir)
     assert_same_rows(restarted.read("monthlyprice"), store.rows("monthlyprice"))
     assert not restarted.read(LEDGER).where("status = 'STARTED' AND started_at IS NOT NULL").isEmpty()
+    assert not restarted.read(ARCHIVE).where("delivery_id IS NOT NULL").isEmpty()
 
     outcomes = runs.load_day(restarted, DAY, now=NOW)
     assert_same_rows(outcomes.select("delivery_id", "feed_name", "status", *ROW_COUNTS), expected.daily_load(store))

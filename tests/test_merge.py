@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweir import ColumnSpec, ForeignKey, Registry, TableSpec
 from feedweir.operators import staged_merge
-from feedweir.operators.merge import merge_changes
+from feedweir.operators.merge import SplitTable, merge_changes
 from feedweir.operators.staging import packed
 from tests.support import assert_same_rows
 
@@ -48,7 +48,8 @@ def test_one_batch(spark, monkeypatch, wide_from):
     after = [(key, *case[2]) for key, case in cases if case[2]]
 
     assert_same_rows(merge_changes(stored, changes, STOCK), after)
-    assert_same_rows(merge_changes(merge_changes(stored, changes, STOCK), changes, STOCK, change_rows=99), after)
+    again = SplitTable(merge_changes(stored, changes, STOCK), changes, STOCK, change_rows=99)
+    assert_same_rows(again.rejoin(merge_changes(again.touched, changes, STOCK)), after)
 
     monkeypatch.setattr(staged_merge, "WIDE_COLUMNS", wide_from)
     sent = changes.dropna(subset=list(STOCK.key)).withColumn("note", F.lit(None))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweir.operators import joins
+from feedweir.operators.merge import SplitTable
 from feedweir.operators.ordered import OrderedGroups, highest_before, last_before, next_after, numbered, total_before
+from feedweir.registry import TableSpec
 from tests.support import assert_same_rows, plan_of, rows_of
 
 ROWS = 3_000
@@ -26,18 +28,7 @@ def skewed(spark):
 @pytest.fixture
 def small_groups(monkeypatch):
     monkeypatch.setattr(joins, "GROUP_ROWS", 100)
-    monkeypatch.setattr(joins, "BROADCAST_CELLS", -1)
-
-
-@pytest.fixture
-def unadapted(spark):
-    """Plans exactly as written: no automatic broadcasts and no merging of small partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
 
 
 def test_scans_over_sliced_groups_equal_a_walk_through_each_group(skewed, small_groups):
@@ -88,8 +79,9 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, unadapted):
 
 
 def test_rows_that_few_changes_leave_untouched_are_not_shuffled(spark, skewed, unadapted):
-    touched, untouched = joins.split_by_keys(skewed, spark.range(5), ["id"], change_rows=5)
-    assert (touched.count(), untouched.count()) == (5, ROWS - 5)
+    split = SplitTable(skewed, spark.range(5), TableSpec("Skewed", ("id",)), change_rows=5)
+    untouched = split.rejoin(split.touched.limit(0))
+    assert (split.touched.count(), untouched.count()) == (5, ROWS - 5)
     assert "Exchange hashpartitioning" not in plan_of(untouched)
 
 

@@ -79,7 +79,7 @@ def test_landed_payloads_are_read_back_whole_whatever_their_folder_is_called(war
             delivery("Board", body=None, execution_context="silent"),
         )
     )
-    folder = str(tmp_path / "landing")
+    folder = str(tmp_path / "landing 100%")
     assert land_payloads(warehouse.read(DELIVERIES), folder) == 8
     assert not (tmp_path / "up").exists()
 
@@ -130,6 +130,18 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path)).read("notes").count() == 1
 
 
+def test_releases_that_are_open_at_once_must_write_different_tables(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with warehouse.release() as outer, warehouse.release() as inner:
+        outer.replace("notes", spark.range(1))
+        inner.replace("other", spark.range(2))
+    with pytest.raises(RuntimeError, match="notes"), warehouse.release() as outer, warehouse.release() as inner:
+        outer.append("notes", spark.range(5))
+        inner.append("notes", spark.range(3))
+    reader = Warehouse(spark, str(tmp_path))
+    assert (reader.read("notes").count(), reader.read("other").count()) == (4, 2)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_the_job_ends(spark):
     with Scratch(spark) as scratch:
         file = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file:"))

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedweir.schemas import ARCHIVE, DELIVERIES, LEDGER, QUEUE, REGISTRY, SCHEMAS, bulk_schema
+from feedweir.schemas import ARCHIVE, DELIVERIES, LEDGER, QUEUE, REGISTRY, SCHEMAS, SCOPE, bulk_schema
 
 TODAY = date(2024, 3, 30)
 NOW = datetime(2024, 3, 31)
