@@ -75,7 +75,7 @@ def broken_rule(text: Sql, value: Sql, column: Sql) -> Sql:
     """
     stored = f"if({column}.name = '{FLAG}', {strip_space(value)}, {value})"
     too_long = f"{column}.max_length < length({value}) AND {column}.max_length < length({stored})"
-    lost_number = f"{column}.data_type NOT IN ('{TEXT}', '{TIME}') AND {is_numeral(text)}"
+    lost_number = f"{text} IS NOT NULL AND {column}.data_type NOT IN ('{TEXT}', '{TIME}') AND {is_numeral(text)}"
     fraction = f"{is_one_of(f'{column}.data_type', INTEGER_DIGITS)} AND NOT {is_whole(text)}"
     return f"""
         CASE WHEN {value} IS NOT NULL THEN if({too_long}, 'too_long', NULL)

@@ -44,7 +44,9 @@ def fingerprint(text: Sql) -> Sql:
 
 def field_any_case(record: Sql, wanted: Sql) -> Sql:
     """The value of the record's first field with the lower-case name `wanted`, ignoring case but not padding."""
-    return f"try_element_at({record}, get(filter(map_keys({record}), spelling -> lower(spelling) = {wanted}), 0))"
+    searched = f"try_element_at({record}, get(filter(map_keys({record}), spelling -> lower(spelling) = {wanted}), 0))"
+    # What is sought is mostly the key, which comes first; that spares going through hundreds of other fields.
+    return f"if(lower(get(map_keys({record}), 0)) = {wanted}, map_values({record})[0], {searched})"
 
 
 def is_json_null(value: Sql) -> Sql:

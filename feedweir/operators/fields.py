@@ -46,13 +46,12 @@ def data_types(registry: Registry) -> list[str]:
     return sorted({column.data_type for spec in registry.tables.values() for column in spec.columns})
 
 
-def with_meanings(payloads: DataFrame, registry: Registry) -> DataFrame:
+def with_meanings(payloads: DataFrame, registry: Registry, names: Sql = FIELD_NAMES) -> DataFrame:
     """Add `names`, the distinct field names in the order first seen, and `meanings`, the column each stands for."""
     aliases = table_fact(registry, lambda spec: dict(spec.aliases) or None, "map<string,string>")
     plain = f"transform(names, name -> {normalize_name('name')})"
     aliased = f"transform({plain}, name -> coalesce(try_element_at({aliases}, name), name))"
-    named = with_computed(payloads, names=FIELD_NAMES)
-    return with_computed(named, meanings=f"if({aliases} IS NULL, {plain}, {aliased})")
+    return with_computed(with_computed(payloads, names=names), meanings=f"if({aliases} IS NULL, {plain}, {aliased})")
 
 
 def place_in(array: Sql, value: Sql) -> Sql:
@@ -60,13 +59,15 @@ def place_in(array: Sql, value: Sql) -> Sql:
     return f"CAST(array_position({array}, {value}) AS int) - 1"
 
 
-def with_sources(payloads: DataFrame, registry: Registry) -> DataFrame:
+def with_sources(payloads: DataFrame, registry: Registry, names: Sql = FIELD_NAMES) -> DataFrame:
     """`with_meanings`, plus `sources`: per table column, the place in `names` of the field that supplies it, or -1.
 
     The first spelling seen wins for the whole payload, even in records that lack it.
     """
-    sources = f"transform({column_names(registry)}, name -> {place_in('meanings', 'name')})"
-    return with_computed(with_meanings(payloads, registry), sources=sources)
+    columns = column_names(registry)
+    searched = f"transform({columns}, name -> {place_in('meanings', 'name')})"
+    sources = f"if(meanings = {columns}, sequence(0, size(meanings) - 1), {searched})"
+    return with_computed(with_meanings(payloads, registry, names), sources=sources)
 
 
 def field_values(place: Sql) -> Sql:
@@ -78,11 +79,16 @@ def field_values(place: Sql) -> Sql:
     return let("name", f"names[{place}]", f"transform(records, record -> {value})")
 
 
-def sent_texts(values: Sql, column: Sql) -> Sql:
-    """An array of JSON values as the texts that are converted for `column`.
+def sent_text(value: Sql, column: Sql) -> Sql:
+    """A JSON value as the text that is converted for `column`.
 
     Only a text column would mistake `true` or `{}` for a value, so only there is the JSON type looked up.
     """
+    return f"if({column}.data_type = '{TEXT}', {scalar_text(value)}, CAST({value} AS string))"
+
+
+def sent_texts(values: Sql, column: Sql) -> Sql:
+    """`sent_text` of a whole array of values."""
     scalars = f"transform({values}, sent -> {scalar_text('sent')})"
     return f"if({column}.data_type = '{TEXT}', {scalars}, CAST({values} AS array<string>))"
 
@@ -114,7 +120,7 @@ def supplied_cells(payloads: DataFrame, registry: Registry, *keep: str) -> DataF
         .selectExpr(*keep, "target", "posexplode(sent_values) AS (place, sent)")
         .selectExpr(*keep, "CAST(place AS bigint) AS row_seq", "target", "target.name AS column_name", "sent")
     )
-    read = with_computed(cells, text=f"if(target.data_type = '{TEXT}', {scalar_text('sent')}, CAST(sent AS string))")
+    read = with_computed(cells, text=sent_text("sent", "target"))
     return with_computed(read, value=for_type("target", data_types(registry), partial(castable_text, "text")))
 
 

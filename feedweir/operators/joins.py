@@ -7,15 +7,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from feedweir.functions.sql import quoted
+from feedweir.functions.sql import Sql, quoted
 from feedweir.sources.files import total_bytes
 from feedweir.sources.scratch import pin
 
-# A side is broadcast only if its counted rows stay within this many bytes. A number or date takes 8 bytes,
-# and text and arrays, which here are names, hashes and short lists, are reckoned generously.
-BROADCAST_BYTES = 32 * 2**20
-_VARIABLE_BYTES = {"string": 72, "array": 256, "struct": 256}
+# A side is broadcast only if it is known to stay within this size.
+BROADCAST_BYTES = 64 * 2**20
 
 # A group is hot above this many rows. At most the largest MAX_HOT_GROUPS are split, which leaves
 # no whole group with more than a 1/MAX_HOT_GROUPS share of the rows.
@@ -59,10 +58,29 @@ def earliest_by(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> D
     return _one_per_key(rows, keys, F.min_by, order)
 
 
-def fits_broadcast(rows: DataFrame, row_count: int) -> bool:
-    """Whether `row_count` rows with the columns of `rows` are few enough to copy to every executor."""
-    row_bytes = 8 + sum(_VARIABLE_BYTES.get(column.dataType.typeName(), 8) for column in rows.schema)
-    return row_count * row_bytes <= BROADCAST_BYTES
+def _bytes_of(value: Sql, data_type: DataType) -> Sql:
+    """About how much memory a value takes in a row."""
+    if isinstance(data_type, StringType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        element = _bytes_of("element", data_type.elementType)
+        return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.{quoted(it.name)}", it.dataType) for it in data_type)])
+    return "8"
+
+
+def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
+    """Whether `rows` are small enough to copy to every executor.
+
+    They are measured, unless the caller knows that there are `at_most` so many and that their text and arrays
+    are short, such as names or one element per table. Those are then reckoned at 64 bytes each.
+    """
+    if at_most is None:
+        row_bytes = " + ".join(["8", *(_bytes_of(quoted(it.name), it.dataType) for it in rows.schema)])
+        return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+    widths = (64 if isinstance(it.dataType, StringType | ArrayType | StructType) else 8 for it in rows.schema)
+    return at_most * (8 + sum(widths)) <= BROADCAST_BYTES
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,18 +99,21 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be badly skewed, to a `table` that holds each key once.
 
-    `how` is inner, left, left_semi or left_anti. The table is counted, unless `table_rows` gives an upper
-    bound. A small one is broadcast. Otherwise the rows of hot keys are salted over many tasks, and only
+    `how` is inner, left, left_semi or left_anti. The table is broadcast if it `fits_broadcast`, for which
+    `table_rows` may give an upper bound. Otherwise the rows of hot keys are salted over many tasks, and only
     those keys' table rows are copied to match.
     """
     keys = list(keys)
-    if fits_broadcast(table, table.count() if table_rows is None else table_rows):
+    if fits_broadcast(table, table_rows):
         return rows.join(F.broadcast(table), keys, how)
 
     hot = hot_groups(rows, keys)
     salts = F.expr(f"CAST(least(coalesce(ceil(group_rows / {GROUP_ROWS}), 1), {MAX_SALTS}) AS int)")
-    # Salting by input partition also parts exact copies, and is repeatable when a task is rerun.
-    salted = with_group_rows(rows, keys, hot).withColumn("salt", F.pmod(F.spark_partition_id(), salts))
+    # A row's ids part it from its neighbours, and its input partition from exact copies. Unlike a random
+    # number, both are the same when a task is rerun.
+    ids = [quoted(name) for name, data_type in rows.dtypes if data_type == "bigint"]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *ids), salts).cast("int")
+    salted = with_group_rows(rows, keys, hot).withColumn("salt", salt)
     same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = with_group_rows(same_types, keys, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("group_rows").join(copied.drop("group_rows"), [*keys, "salt"], how).drop("salt")

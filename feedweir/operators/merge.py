@@ -94,21 +94,24 @@ class SplitTable:
     """A table parted into the rows that must meet some changes, `touched`, and rows that surely need not.
 
     The untouched rows reach the new table without a shuffle if the table is bucketed, or if `change_rows`,
-    an upper bound, lets the changed keys be broadcast. Otherwise parting the table would shuffle it once more
-    than merging does, so all of it counts as touched unless the split must be `exact`.
+    an upper bound, lets the changed keys be broadcast. Otherwise, or if the table is smaller than its changes,
+    parting it costs more than it saves, so all of it counts as touched unless the split must be `exact`.
     """
 
     def __init__(self, stored: DataFrame, changes: DataFrame, spec: TableSpec, change_rows: int, exact: bool = False):
         self._spec = spec
         key = list(spec.key)
+        named = changes.select(*key)
         if spec.buckets:
-            named = changes.select(*key).distinct().repartition(spec.buckets, *key).hint("merge")
-        elif fits_broadcast(changes.select(*key), change_rows):
-            named = F.broadcast(changes.select(*key))
+            named = named.distinct().repartition(spec.buckets, *key).hint("merge")
+        elif fits_broadcast(named, change_rows) and (exact or stored.count() > change_rows):
+            named = F.broadcast(named)
+        elif exact:
+            named = named.distinct()
         else:
-            named = changes.select(*key).distinct() if exact else None
-        self.touched = stored if named is None else stored.join(named, key, "left_semi")
-        self._untouched = stored.limit(0) if named is None else stored.join(named, key, "left_anti")
+            self.touched, self._untouched = stored, stored.limit(0)
+            return
+        self.touched, self._untouched = stored.join(named, key, "left_semi"), stored.join(named, key, "left_anti")
 
     def rejoin(self, changed: DataFrame) -> DataFrame:
         """The whole table, with `changed` in the place of the touched rows."""

@@ -12,13 +12,13 @@ from feedweir.functions.coerce import TEXT, TIME, coerce, for_type
 from feedweir.functions.dates import moment
 from feedweir.functions.json import RECORD, field_any_case, parse_whole
 from feedweir.functions.sql import Sql, quoted, text_literal
-from feedweir.operators.fields import column_names, data_types, table_columns, with_sources
+from feedweir.operators.fields import column_names, data_types, table_columns
 from feedweir.operators.joins import earliest_by, lookup, with_match
 from feedweir.operators.merge import ACTS, key_is_complete
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import owner_link, with_links
 from feedweir.operators.payloads import with_table_name
-from feedweir.operators.staging import SUPPLIED, cells_of_row, per_table, with_converted_columns, with_flags
+from feedweir.operators.staging import per_table, stage_single_records
 from feedweir.operators.timeline import Timeline, holds, misses_strict_parent, with_strict_flips
 from feedweir.registry import FLAG, Registry, TableSpec
 from feedweir.settings import MAX_RETRIES
@@ -70,26 +70,18 @@ def stage_entries(queue: DataFrame, registry: Registry) -> DataFrame:
     """Read each entry as a payload of one row.
 
     Adds the columns of a staged row with its flags and links, and `fits`: the entry is for a child table,
-    names its whole key and breaks no constraint.
+    names its whole key and breaks no constraint. The `owner` is read even from an entry that does not fit.
     """
-    parsed = with_computed(with_table_name(queue, registry), records=f"array_compact(array({_RECORD}))")
     owner_field = per_table(
         registry.children, lambda spec: text_literal(registry.owner_link(spec).column), text_literal(registry.owner_key)
     )
-    converted = with_computed(
-        with_converted_columns(with_sources(parsed, registry), registry),
-        cells=cells_of_row("0"),
-        supplied=SUPPLIED,
-        owner_key=_field_as("get(records, 0)", owner_field, registry.owner.type_of(registry.owner_key)),
+    staged = with_computed(
+        stage_single_records(with_computed(with_table_name(queue, registry), record=_RECORD), registry),
+        fits=per_table(registry.children, lambda spec: "is_sound", "false"),
+        owner_key=_field_as("record", owner_field, registry.owner.type_of(registry.owner_key)),
     )
-
-    def names_key(spec: TableSpec) -> str:
-        return " AND ".join(f"supplied[{spec.position(name)}]" for name in spec.key)
-
-    fits = F.expr(f"{per_table(registry.children, names_key, 'false')} AND size(violations) = 0")
-    staged = converted.select(*queue.columns, "table_name", "cells", "supplied", "owner_key", fits.alias("fits"))
-    linked = with_links(with_flags(staged, registry), registry)
-    return linked.withColumn("owner", F.expr(owner_link(registry, "owner_key"))).drop("owner_key")
+    linked = with_links(staged, registry).withColumn("owner", F.expr(owner_link(registry, "owner_key")))
+    return linked.drop("record", "is_sound", "owner_key")
 
 
 def _row_json(registry: Registry, flag: Sql) -> Sql:

@@ -128,9 +128,11 @@ class ForeignKeyCheck:
         return pin(deciding.select(*columns))
 
     def _deciding_children(self, tables: StoredTables) -> DataFrame:
-        children = stored_children(tables, self.registry)
-        children = lookup(children, self._threatened, LINK, "left_semi", self._threatened_count)
-        return pin(children if self.cycles > 1 else children.select(*LINK).distinct())
+        """The stored children of threatened parents. Within one cycle it only matters whether there are any."""
+        children = stored_children(tables, self.registry).withColumn("child_id", F.xxhash64("row_key"))
+        if self.cycles == 1:
+            children = children.select(*LINK).distinct()
+        return pin(lookup(children, self._threatened, LINK, "left_semi", self._threatened_count))
 
     def _deciding_queue(self) -> QueueState | None:
         if not self._replayed:

@@ -7,20 +7,19 @@ cleanly, and `supplied`, which tells a column that was not sent from one sent as
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import with_computed
 from feedweir.functions.coerce import broken_rule, castable_text, for_type
+from feedweir.functions.json import is_json_null
 from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.functions.text import DEFAULT_FLAG, clean_flag
-from feedweir.operators.fields import data_types, field_values, sent_texts, table_columns
+from feedweir.operators.fields import data_types, field_values, sent_text, sent_texts, table_columns, with_sources
 from feedweir.registry import FLAG, Registry, TableSpec
 
-# `supplied` of every row of a payload that has `converted`.
-SUPPLIED: Sql = "transform(converted, cells -> cells IS NOT NULL)"
-
 
 def with_converted_columns(payloads: DataFrame, registry: Registry) -> DataFrame:
     """Convert the `records` of payloads that have `sources`, a column at a time.
@@ -44,9 +43,19 @@ def with_converted_columns(payloads: DataFrame, registry: Registry) -> DataFrame
     return payloads.drop("texts")
 
 
-def cells_of_row(place: Sql) -> Sql:
-    """The `cells` of the converted record at `place`."""
-    return f"transform(converted, cells -> get(cells, {place}))"
+def stage_single_records(rows: DataFrame, registry: Registry) -> DataFrame:
+    """Make staged rows of rows that hold one `record` each, adding `is_sound`: no constraint is broken."""
+    columns = table_columns(registry)
+    values = "transform(sources, source -> get(map_values(record), source))"
+    read = f"if({is_json_null('sent')}, NULL, {sent_text('sent', 'target')})"
+    convert = f"if(text IS NULL, NULL, {for_type('target', data_types(registry), partial(castable_text, 'text'))})"
+    broken = f"filter({columns}, (target, i) -> {broken_rule('texts[i]', 'cells[i]', 'target')} IS NOT NULL)"
+
+    staged = with_sources(rows, registry, names="map_keys(record)")
+    staged = with_computed(staged, texts=f"zip_with({values}, {columns}, (sent, target) -> {read})")
+    staged = with_computed(staged, cells=f"zip_with(texts, {columns}, (text, target) -> {convert})")
+    staged = with_computed(staged, supplied="transform(sources, it -> it >= 0)", is_sound=f"array_size({broken}) <=> 0")
+    return with_flags(staged.drop("names", "meanings", "sources", "texts"), registry)
 
 
 def per_table(specs: Iterable[TableSpec], value_for: Callable[[TableSpec], Sql], otherwise: Sql = "NULL") -> Sql:
@@ -69,10 +78,10 @@ def with_flags(staged: DataFrame, registry: Registry) -> DataFrame:
 
 def staged_rows(payloads: DataFrame, registry: Registry, *keep: str) -> DataFrame:
     """One staged row, with its flags and `row_seq`, for each of a payload's `row_count` converted records."""
-    cells = f"posexplode(transform(sequence(0, row_count - 1), place -> {cells_of_row('place')})) AS (place, cells)"
+    by_row = "transform(sequence(0, row_count - 1), place -> transform(converted, cells -> get(cells, place)))"
     rows = (
-        with_computed(payloads.where("row_count > 0"), supplied=SUPPLIED)
-        .selectExpr(*keep, "table_name", "supplied", cells)
+        with_computed(payloads.where("row_count > 0"), supplied="transform(converted, cells -> cells IS NOT NULL)")
+        .selectExpr(*keep, "table_name", "supplied", f"posexplode({by_row}) AS (place, cells)")
         .selectExpr(*keep, "table_name", "supplied", "CAST(place AS bigint) AS row_seq", "cells")
     )
     return with_flags(rows, registry)

@@ -65,9 +65,12 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, small_groups, how):
     assert_same_rows(joins.lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_even_exact_copies(spark, small_groups, unadapted):
-    copies = spark.range(ROWS, numPartitions=24).selectExpr(f"id DIV {ROWS} AS key")
-    joined = joins.lookup(copies, spark.range(9).toDF("key"), ["key"], "inner")
+@pytest.mark.parametrize(("partitions", "others"), [(24, []), (1, ["id"])])
+def test_a_salted_lookup_spreads_exact_copies_and_the_rows_of_one_file(
+    spark, small_groups, unadapted, partitions, others
+):
+    hot = spark.range(ROWS, numPartitions=partitions).selectExpr(f"id DIV {ROWS} AS key", *others)
+    joined = joins.lookup(hot, spark.range(9).toDF("key"), ["key"], "inner")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
 
@@ -76,6 +79,8 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, unadapted):
     table = spark.range(9).toDF("key")
     assert "SortMergeJoin" not in plan_of(joins.lookup(skewed, table, ["key"], "inner"))
     assert "SortMergeJoin" in plan_of(joins.lookup(skewed, table, ["key"], "inner", table_rows=10**9))
+    bulky = table.selectExpr("key", "array_repeat(struct(repeat(string(key), 10000) AS text), 1000) AS notes")
+    assert "SortMergeJoin" in plan_of(joins.lookup(skewed, bulky, ["key"], "inner"))
 
 
 def test_rows_that_few_changes_leave_untouched_are_not_shuffled(spark, skewed, unadapted):
