@@ -83,6 +83,11 @@ def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
     return at_most * (8 + sum(widths)) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """One side of a join whose key is unique on both sides, so that nothing can be hot."""
+    return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`group_hash` and `group_rows` of the groups too large for one task: a bounded, pinned table."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(F.count("*").alias("group_rows"))

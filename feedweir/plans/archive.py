@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedweir.functions import status
 from feedweir.functions.dates import moment
 from feedweir.operators.alerts import CLEANUP_FAILURE
-from feedweir.operators.joins import lookup
+from feedweir.operators.joins import broadcast_if_small
 from feedweir.operators.ordered import numbered
 from feedweir.plans.monitoring import raise_job_alert
 from feedweir.plans.verdicts import judge_deliveries
@@ -35,7 +35,7 @@ def archive_changed(warehouse: Warehouse, deliveries: DataFrame, runs: DataFrame
     fresh = changed.join(archived, "delivery_id", "left_anti")
     last_id, run_count = warehouse.highest(ARCHIVE, "payload_id"), runs.count()
     ids = numbered(fresh, "payload_id", "delivery_id", after=last_id, at_most=run_count)
-    bodies = lookup(deliveries, ids, ["delivery_id"], "inner", run_count).withColumnRenamed("body", "payload")
+    bodies = deliveries.join(broadcast_if_small(ids, run_count), "delivery_id").withColumnRenamed("body", "payload")
     with warehouse.release() as release:
         release.append(ARCHIVE, _with_received_date(bodies))
 

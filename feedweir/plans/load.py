@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from enum import Enum, auto
 from functools import cached_property, partial
 from typing import Any, NamedTuple
 
@@ -20,7 +21,7 @@ from feedweir.functions.binding import constant
 from feedweir.functions.dates import moment, utc_now
 from feedweir.functions.status import is_done
 from feedweir.operators import alerts, history, ledger, quarantine, reports, streaks
-from feedweir.operators.joins import latest_by, lookup, spread, union_all, upsert, with_match
+from feedweir.operators.joins import broadcast_if_small, latest_by, lookup, spread, union_all, upsert, with_match
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import with_links
 from feedweir.operators.screening import IS_GOOD, VERDICT, overrule, screen_deliveries, verdict
@@ -41,13 +42,22 @@ from feedweir.sources.warehouse import Release, Warehouse
 _STAGED = ("table_name", "cells", "supplied", "flag", "batch", "row_seq")
 
 
+class Replay(Enum):
+    """Whether a load retries the whole queue after each of its cycles."""
+
+    NEVER = auto()
+    EACH_CYCLE = auto()
+    # The first cycle was begun by the load before. Its replay takes the place of the one made then.
+    RESUMED = auto()
+
+
 def load_deliveries(
     warehouse: Warehouse,
     deliveries: DataFrame,
     *,
     cycle_key: Column | None = None,
     days: Sequence[date] = (),
-    replay: bool = False,
+    replay: Replay = Replay.NEVER,
     now: datetime | None = None,
     settings: Settings = DEFAULTS,
     marks: Mapping[str, object] | None = None,
@@ -55,16 +65,14 @@ def load_deliveries(
     """Load `deliveries` and return their outcomes, in which a null status means passed over.
 
     Deliveries with the same `cycle_key`, a number, form a cycle; by default that is one per requested date.
-    With `replay`, the whole queue is retried after each cycle. The summary is refreshed for the deliveries'
-    dates and for `days`. `now` replaces the clock.
+    The summary is refreshed for the deliveries' dates and for `days`. `now` replaces the clock.
 
     The runs are first published as STARTED, and the payloads archived. Everything else, `marks` included, is
     published in one step at the end, so a load that stops can simply be started again.
     """
     with Scratch(warehouse.spark) as scratch:
         cycle_key = F.unix_date("requested_date") if cycle_key is None else cycle_key
-        load = _Load(warehouse, scratch, deliveries, cycle_key, days, replay and settings.replay, now, settings)
-        return load.run(marks or {})
+        return _Load(warehouse, scratch, deliveries, cycle_key, days, replay, now, settings).run(marks or {})
 
 
 class _Merged(NamedTuple):
@@ -85,7 +93,7 @@ class _Load:
         deliveries: DataFrame,
         cycle_key: Column,
         days: Sequence[date],
-        replay: bool,
+        replay: Replay,
         now: datetime | None,
         settings: Settings,
     ):
@@ -93,7 +101,8 @@ class _Load:
         self.registry = warehouse.registry
         self.tables = warehouse.stored_tables()
         self.scratch = scratch
-        self.replay = replay
+        self.replay = settings.replay and replay is not Replay.NEVER
+        self.refunds_retry = replay is Replay.RESUMED
         self.settings = settings
         self.clock = utc_now if now is None else lambda: now
         self.started_at = self.clock()
@@ -134,7 +143,10 @@ class _Load:
         if self.replay:
             entries = self.scratch.keep(entries)
         identities = quarantine.queued_identities(entries.where(self.on_days), self.registry)
-        return QueueState(entries.where(candidate), identities, self.settings.max_retries)
+        candidates = entries.where(candidate)
+        if self.refunds_retry:
+            candidates = candidates.withColumn("retry_count", F.expr("greatest(retry_count - 1, 0)"))
+        return QueueState(candidates, identities, self.settings.max_retries)
 
     def _number_requests(self) -> DataFrame:
         """The deliveries without their bodies, in processing order, with what earlier loads left for them."""
@@ -216,7 +228,7 @@ class _Load:
     def _route(self, screened: DataFrame, settled: Settled) -> DataFrame:
         """The staged rows of the merged deliveries, marked `parked` if their owner was absent at the time."""
         merged = settled.runs.where(IS_GOOD).select("delivery_id", "step")
-        payloads = lookup(screened, merged, ["delivery_id"], "inner", self.run_count)
+        payloads = screened.join(broadcast_if_small(merged, self.run_count), "delivery_id")
         rows = staged_rows(payloads, self.registry, "feed_name", "requested_date", "cycle", "step")
         routed = park_orphans(with_links(rows, self.registry), settled.presence).select(*rows.columns, "parked")
         return self.scratch.keep(routed, "table_name").withColumn("batch", quarantine.delivery_batch())

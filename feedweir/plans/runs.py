@@ -13,9 +13,9 @@ from feedweir.functions.dates import date_array, days_up_to, pick_request_date,
 from feedweir.functions.status import is_done, is_failed
 from feedweir.operators import reports
 from feedweir.operators.alerts import BACKFILL_FAILURE
-from feedweir.operators.joins import latest_by, lookup, union_all
+from feedweir.operators.joins import broadcast_if_small, latest_by, union_all
 from feedweir.operators.payloads import is_for
-from feedweir.plans.load import load_deliveries
+from feedweir.plans.load import Replay, load_deliveries
 from feedweir.plans.monitoring import raise_job_alert
 from feedweir.schemas import DELIVERIES, LEDGER, OUTCOMES, REPLAYS, ROW_COUNTS, SCOPE
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, Settings
@@ -41,7 +41,7 @@ def _deliveries(warehouse: Warehouse, days: Sequence[date], wanted: Column, forc
     if not warehouse.exists(OUTCOMES):
         return deliveries
     seen = warehouse.read(OUTCOMES).where(on_days).select("delivery_id")
-    return lookup(deliveries, seen.distinct(), ["delivery_id"], "left_anti", seen.count())
+    return deliveries.join(broadcast_if_small(seen), "delivery_id", "left_anti")
 
 
 def load_day(
@@ -140,7 +140,7 @@ def run_cycle(
         warehouse,
         _deliveries(warehouse, [day], wanted),
         days=[day],
-        replay=warehouse.mark(_LAST_CYCLE) != cycle,
+        replay=Replay.NEVER if warehouse.mark(_LAST_CYCLE) == cycle else Replay.EACH_CYCLE,
         now=now,
         settings=settings,
         marks={_LAST_CYCLE: cycle},
@@ -155,7 +155,7 @@ def resume_unfinished(warehouse: Warehouse, *, now: datetime | None = None, sett
     last = latest_by(deliveries.select(*SCOPE, "received_at", "delivery_id"), SCOPE, "received_at", "delivery_id")
     reruns = pin(unfinished.join(last, list(SCOPE), "left").select("run_id", "old_status", "delivery_id"))
     chosen = reruns.where("delivery_id IS NOT NULL")
-    due = lookup(deliveries, chosen.select("delivery_id"), ["delivery_id"], "left_semi")
+    due = deliveries.join(broadcast_if_small(chosen.select("delivery_id")), "delivery_id", "left_semi")
 
     outcomes = load_deliveries(warehouse, due, now=now, settings=settings).select("delivery_id", "status", *ROW_COUNTS)
     report = chosen.join(outcomes, "delivery_id").unionByName(reruns.where("delivery_id IS NULL"), True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.status import is_failed
-from feedweir.operators.joins import lookup, spread
+from feedweir.operators.joins import broadcast_if_small, spread
 from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import IS_GOOD, classify, screen_deliveries
 from feedweir.schemas import REFUSED
@@ -38,7 +38,7 @@ def accepted_payloads(screened: DataFrame, runs: DataFrame) -> tuple[DataFrame,
     """Of `judge_table`, the screened deliveries that are to be merged, and the number of their rows."""
     good = runs.where(IS_GOOD)
     payloads, rows = good.selectExpr("count(*)", "coalesce(sum(row_count), 0)").first()
-    return lookup(screened, good.select("delivery_id"), ["delivery_id"], "left_semi", payloads), rows
+    return screened.join(broadcast_if_small(good.select("delivery_id"), payloads), "delivery_id", "left_semi"), rows
 
 
 def record_refused(release: Release, runs: DataFrame, origin: str, id_column: str) -> None:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedweir.functions.dates import moment
 from feedweir.operators.batches import with_clean_flag
-from feedweir.operators.joins import lookup, upsert
+from feedweir.operators.joins import upsert
 from feedweir.operators.merge import DELETES, UPSERTS, SplitTable, latest_changes
 from feedweir.operators.validation import is_mass_delete
 from feedweir.registry import FLAG, TableSpec
@@ -40,7 +41,7 @@ def watch_deletes(job: StreamJob, bulk: DataFrame) -> StreamingQuery:
 
     A repeat may come at any time, so the rows seen can never be forgotten. They are kept as a table with one
     bit per row: a word holds 64 neighbouring rows of a batch. Only the hours that a micro-batch touches are
-    counted again.
+    read and counted again.
     """
     placed = with_clean_flag(bulk).selectExpr(
         f"{_HOUR_START} AS hour_start",
@@ -56,8 +57,9 @@ def watch_deletes(job: StreamJob, bulk: DataFrame) -> StreamingQuery:
         words = release.append(seen_table, batch.groupBy(*_WORD).agg(*bits))
         hours = _count_hours(words)
         if job.warehouse.exists(job.name):
-            touched = pin(words.select("hour_start").distinct())
-            recounted = _count_hours(lookup(job.with_stored(seen_table, words), touched, ["hour_start"], "left_semi"))
+            (touched,) = words.agg(F.collect_set("hour_start")).first()
+            seen = words.unionByName(job.warehouse.read(seen_table))
+            recounted = _count_hours(seen.where(F.col("hour_start").isin(list(map(moment, touched)))))
             hours = upsert(job.result(), recounted, ["hour_start"])
         release.replace(job.name, hours)
 

@@ -16,12 +16,13 @@ from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import converted_rows, screen_deliveries
 from feedweir.operators.staging import typed_rows
 from feedweir.operators.timetable import window_start
-from feedweir.plans.load import load_deliveries
+from feedweir.plans.load import Replay, load_deliveries
 from feedweir.plans.queue import park_rows
 from feedweir.plans.tables import arrival_changes, with_parked
 from feedweir.plans.verdicts import record_refused
 from feedweir.session import side_by_side
 from feedweir.settings import DEFAULTS, Settings
+from feedweir.sources.scratch import pin
 from feedweir.sources.warehouse import Release
 from feedweir.streaming.runner import Marks, StreamJob
 
@@ -31,12 +32,21 @@ def run_scheduler(
 ) -> StreamingQuery:
     """Keep all tables current: load deliveries by the timetable window they arrived in, replaying after each.
 
-    A micro-batch that holds a backlog of many windows still rewrites each table only once.
+    A micro-batch that holds a backlog of many windows still rewrites each table only once, and a window that
+    spans many micro-batches still costs a parked row only one retry. A delivery that is read after a later
+    window has begun joins that window.
     """
+    latest_mark = f"window {job.name}"
 
     def publish(batch: DataFrame, marks: Marks) -> None:
-        windows = window_start(settings.timetable)
-        load_deliveries(job.warehouse, batch, cycle_key=windows, replay=True, now=now, settings=settings, marks=marks)
+        latest = job.warehouse.mark(latest_mark)
+        window = F.greatest(window_start(settings.timetable), F.lit(latest))
+        first, last = batch.agg(F.min(window), F.max(window)).first()
+        if first is None:
+            return
+        replay = Replay.RESUMED if first == latest else Replay.EACH_CYCLE
+        marks = marks | {latest_mark: last}
+        load_deliveries(job.warehouse, batch, cycle_key=window, replay=replay, now=now, settings=settings, marks=marks)
 
     return job.start_publishing(deliveries, publish)
 
@@ -61,7 +71,7 @@ def ingest_table(
     def merge_late(changes: DataFrame, change_rows: int, release: Release) -> None:
         writes = merge.column_writes(typed_rows(changes, spec, "batch", "row_seq", "supplied"), spec)
         split = partial(merge.SplitTable, changes=changes, spec=spec, change_rows=change_rows)
-        earlier, stored = split(job.with_stored(writes_table, writes.limit(0))), split(warehouse.read(table))
+        earlier, stored = split(job.stored_like(writes_table, writes)), split(warehouse.read(table))
         pooled = merge.last_writes(writes.unionByName(earlier.touched), spec)
         written = release.replace_keyed(spec, earlier.rejoin(pooled), writes_table)
         release.replace_keyed(spec, stored.rejoin(merge.apply_writes(stored.touched, split(written).touched, spec)))
@@ -85,7 +95,8 @@ def release_on_arrival(
     """Keep, in the job's table, the first delivery of the owner that each waiting entry needs.
 
     Either side may come first, by any length of time, which rules out a watermarked stream join. The
-    waiting entries and each owner's first arrival are kept as tables and matched after each micro-batch.
+    waiting entries and each owner's first arrival are kept as tables, and each micro-batch matches anew
+    only the owners that it concerns.
     """
     warehouse, owner = job.warehouse, job.warehouse.registry.owner
     (key,) = owner.key
@@ -97,16 +108,28 @@ def release_on_arrival(
     changes = arrival_changes(screened, warehouse.registry, owner, "delivery_id")
     both = union_all([entries.where(F.isnotnull(key)), changes.where(merge.UPSERTS).select(key, "batch")])
 
-    def write(batch: DataFrame, release: Release) -> None:
+    def first_arrivals(batch: DataFrame, release: Release) -> DataFrame:
+        """Update the arrivals, and return those of the owners that the micro-batch concerns."""
+        arrived = batch.where("reject_id IS NULL").select(key, "batch")
+        known = merge.SplitTable(job.stored_like(arrivals_table, arrived), batch, owner, batch.count(), exact=True)
+        concerned = pin(arrived.unionByName(known.touched).groupBy(key).agg(F.min("batch").alias("batch")))
+        release.replace_keyed(owner, known.rejoin(concerned), arrivals_table)
+        return concerned
+
+    def all_waiting(batch: DataFrame, release: Release) -> DataFrame:
         parked = lookup(batch.where("reject_id IS NOT NULL").drop("batch"), warehouse.owner_keys(), [key], "left_anti")
-        arrived = job.with_stored(arrivals_table, batch.where("reject_id IS NULL").select(key, "batch"))
-        newly_waiting, arrivals = side_by_side(
-            warehouse.spark,
-            lambda: release.append(waiting_table, parked),
-            lambda: release.replace(arrivals_table, arrived.groupBy(key).agg(F.min("batch").alias("batch"))),
+        return job.stored_like(waiting_table, parked).unionByName(release.append(waiting_table, parked))
+
+    def write(batch: DataFrame, release: Release) -> None:
+        arrivals, waiting = side_by_side(
+            warehouse.spark, partial(first_arrivals, batch, release), partial(all_waiting, batch, release)
         )
-        released = lookup(job.with_stored(waiting_table, newly_waiting), arrivals, [key], "inner")
+        owners = arrivals.count()
         released_at = F.greatest("batch.received_at", "created_at").alias("released_at")
-        release.replace(job.name, released.select("reject_id", key, "batch.delivery_id", released_at))
+        released = lookup(waiting, arrivals, [key], "inner", owners)
+        released = released.select("reject_id", key, "batch.delivery_id", released_at)
+        if warehouse.exists(job.name):
+            released = released.unionByName(lookup(job.result(), arrivals.select(key), [key], "left_anti", owners))
+        release.replace(job.name, released)
 
     return job.start(both, write)

@@ -64,6 +64,6 @@ class StreamJob:
         """The table named after the job."""
         return self.warehouse.read(self.name)
 
-    def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        """`rows` and whatever earlier micro-batches left in `table`."""
-        return rows.unionByName(self.warehouse.read(table)) if self.warehouse.exists(table) else rows
+    def stored_like(self, table: str, rows: DataFrame) -> DataFrame:
+        """What earlier micro-batches left in `table`; before the first, no rows in the shape of `rows`."""
+        return self.warehouse.read(table) if self.warehouse.exists(table) else rows.limit(0)

@@ -19,7 +19,7 @@ def keep_daily_summary(job: StreamJob, runs: DataFrame) -> StreamingQuery:
     """
 
     def write(changed_days: DataFrame, release: Release) -> None:
-        stored = job.with_stored(job.name, changed_days.limit(0))
+        stored = job.stored_like(job.name, changed_days)
         release.replace(job.name, upsert(stored, changed_days, ["summary_date"]))
 
     return job.start(reports.summarize_days(runs), write, "update")
@@ -34,7 +34,7 @@ def track_breakers(job: StreamJob, runs: DataFrame, limit: int = BREAKER_LIMIT)
     recent_table = f"{job.name}_recent"
 
     def write(attempts: DataFrame, release: Release) -> None:
-        recent = streaks.since_last_done(job.with_stored(recent_table, attempts)).distinct()
+        recent = streaks.since_last_done(attempts.unionByName(job.stored_like(recent_table, attempts))).distinct()
         release.replace(job.name, streaks.breaker_states(release.replace(recent_table, recent), limit))
 
     return job.start(streaks.finished_attempts(runs), write)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -95,7 +96,10 @@ def test_an_entry_is_released_whichever_of_it_and_its_company_comes_first(in_pie
     assert_same_rows(in_pieces([QUEUE, DELIVERIES], start).read("result"), released)
 
 
-def test_the_scheduler_resumes_from_its_checkpoint_without_spending_a_retry_twice(warehouse_of, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("company_hour", "windows"), [(12, 2), (1, 1)])
+def test_the_scheduler_spends_one_retry_per_window_across_stops_and_micro_batches(
+    warehouse_of, tmp_path, monkeypatch, company_hour, windows
+):
     warehouse = warehouse_of(
         feed_deliveries=in_order(delivery("Monthlyprice", price(1))),
         rejected_ingestion_rows=[entry(1, "Monthlyprice", price(2))],
@@ -108,8 +112,9 @@ def test_the_scheduler_resumes_from_its_checkpoint_without_spending_a_retry_twic
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
         patch.setattr(runner, "Scratch", StopsAfterPublishing)
         run()
-    add_file(tmp_path / "seed", DELIVERIES, in_order(delivery("Company_master", *companies(1)), first_id=2))
+    company = delivery("Company_master", *companies(1), received_at=datetime(2024, 3, 30, company_hour))
+    add_file(tmp_path / "seed", DELIVERIES, in_order(company, first_id=2))
     run()
     assert rows_of(warehouse.read("monthlyprice").select("fincode")) == [(1,)]
     retries = warehouse.read(QUEUE).select("reject_id", "retry_count", "resolved")
-    assert_same_rows(retries, [(1, 2, False), (2, 1, True)])
+    assert_same_rows(retries, [(1, windows, False), (2, windows - 1, True)])
