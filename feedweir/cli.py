@@ -18,6 +18,7 @@ from feedweir.operators import ledger, quarantine, reports, timetable
 from feedweir.plans import archive, intake, maintenance, monitoring, queue, runs, tables
 from feedweir.plans.bulk import BulkChanges
 from feedweir.presets import COMPANY_FEEDS
+from feedweir.queries.catalog import QUERIES, describe_queries, run_query
 from feedweir.registry import read_feeds
 from feedweir.schemas import CONTROL_TABLES, DELIVERIES, LEDGER, QUEUE, REGISTRY, REPLAYS, ROW_COUNTS, SCHEMAS, SUMMARY
 from feedweir.session import build_session
@@ -144,6 +145,17 @@ class Commands:
         names = (*self.warehouse.registry.tables, *CONTROL_TABLES)
         return reports.row_counts({name: self.warehouse.read(name) for name in names})
 
+    def query(self) -> DataFrame | None:
+        """Run a report, an audit or a trial load without changing the warehouse; with no name, list them."""
+        if self.args.name is None:
+            print(describe_queries())
+            return None
+        result = run_query(self.warehouse.spark, self.args.name, self.warehouse.root, self._day, self._now)
+        if self.args.output is None:
+            return result
+        result.write.parquet(self.args.output)
+        return None
+
     @property
     def _day(self) -> date:
         return runs.requested_day(self.args.date, self.settings)
@@ -171,6 +183,8 @@ _ARGUMENTS = {
     "buckets": {"type": int, "help": "how many buckets; aim at a few hundred megabytes each"},
     "group": {"help": "a feed group of the registry"},
     "window": {"help": "the window's label, such as eod_primary"},
+    "name": {"nargs": "?", "choices": list(QUERIES), "metavar": "name", "help": "the query to run"},
+    "--output": {"help": "write the whole result as Parquet into this new folder"},
     "--context": {"default": timetable.SCHEDULER_CONTEXT, "help": "the caller's name in the ledger"},
     "--date": {"help": "the day as ddMMyyyy; by default the configured day, else today"},
     "--days": {"type": int, "default": BACKFILL_DAYS, "help": "how many days to load"},
@@ -201,13 +215,14 @@ _SUBCOMMANDS = {
     Commands.summary: [],
     Commands.pending: ["--date"],
     Commands.counts: [],
+    Commands.query: ["name", "--date", "--output"],
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("feedweir", description="Keep keyed tables current from change feeds.")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-    parser.add_argument("--seed", help="a folder of <table>.parquet inputs that the tables start from")
+    parser.add_argument("--seed", help="a folder of <table>.parquet inputs that the tables start from; needed once")
     parser.add_argument("--settings", type=Path, help="a JSON file of settings")
     parser.add_argument("--now", type=datetime.fromisoformat, help="the UTC time to record instead of the clock's")
     parser.add_argument("--show", type=int, default=200, help="how many rows of a report to print")

@@ -27,6 +27,11 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?\z"
 _END_OF_YEAR_9999_MS = 253_402_300_799_999
 
 
+def can_carry(data_type: str) -> bool:
+    """Whether a column of this type can be filled from a feed."""
+    return data_type in (TEXT, TIME, "double", *INTEGER_DIGITS) or data_type.startswith("decimal")
+
+
 def to_time(text: Sql) -> Sql:
     """A zone-less UTC time from `/Date(ms)/` or ISO text. Signed or offset epochs are junk."""
     millis = f"TRY_CAST(regexp_extract({text}, {text_literal(_EPOCH_TIME)}) AS bigint)"

@@ -13,7 +13,7 @@ from feedweir.functions.binding import constant
 
 # The source addresses days as ddMMyyyy; the same layout in Spark's and in Python's notation.
 REQUEST_DATE_PATTERN = "ddMMyyyy"
-_REQUEST_DATE_FORMAT = "%d%m%Y"
+REQUEST_DATE_FORMAT = "%d%m%Y"
 
 
 def utc_now() -> datetime:
@@ -25,7 +25,7 @@ def today_in(zone: str) -> date:
 
 
 def parse_request_date(text: str) -> date:
-    return datetime.strptime(text.strip(), _REQUEST_DATE_FORMAT).date()
+    return datetime.strptime(text.strip(), REQUEST_DATE_FORMAT).date()
 
 
 def pick_request_date(override: str | None, configured: str | None, today: date) -> date:

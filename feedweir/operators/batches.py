@@ -24,9 +24,9 @@ def describe_batches(bulk: DataFrame, spec: TableSpec) -> DataFrame:
         for name in spec.column_names
     )
     return bulk.groupBy("batch_id").agg(
-        F.expr("count(*) AS total_rows"),
-        F.expr("max(requested_date) AS requested_date"),
-        F.expr("max(received_at) AS completed_at"),
+        F.count("*").alias("total_rows"),
+        F.max("requested_date").alias("requested_date"),
+        F.max("received_at").alias("completed_at"),
         F.expr(f"NOT bool_and({key_is_complete(spec)}) AS refused"),
         F.array(*supplied).alias("supplied"),
     )
@@ -63,7 +63,7 @@ def with_route(bulk: DataFrame, owner_keys: DataFrame) -> DataFrame:
 def guard_mass_deletes(bulk: DataFrame) -> DataFrame:
     """Each batch's share of deletes and its verdict, as it stands and with mass deletes allowed."""
     counted = bulk.groupBy("batch_id").agg(
-        F.expr("count(*) AS total_rows"), F.expr(f"count_if({DELETES}) AS delete_rows")
+        F.count("*").alias("total_rows"), F.expr(f"count_if({DELETES}) AS delete_rows")
     )
     share = ("delete_rows", "total_rows")
     unless_blocked = f"if({mostly_deletes(*share)}, 'warning', 'clean')"
@@ -78,11 +78,11 @@ def guard_mass_deletes(bulk: DataFrame) -> DataFrame:
 def check_flags_and_keys(bulk: DataFrame, spec: TableSpec) -> DataFrame:
     """Each batch's bad flags, null key columns and repeated keys. Only the last leave it `valid`."""
     per_key = bulk.groupBy("batch_id", *spec.key).agg(
-        F.expr("count(*) AS copies"), F.expr(f"count_if({ACTS}) AS good_flags")
+        F.count("*").alias("copies"), F.expr(f"count_if({ACTS}) AS good_flags")
     )
     nulls = {name: quoted(f"null_{name}") for name in spec.key}
     checked = per_key.groupBy("batch_id").agg(
-        F.expr("sum(copies) AS total_rows"),
+        F.sum("copies").alias("total_rows"),
         F.expr("sum(copies - good_flags) AS bad_flags"),
         *(F.expr(f"sum(if({quoted(name)} IS NULL, copies, 0)) AS {count}") for name, count in nulls.items()),
         F.expr(f"count_if(copies > 1 AND {key_is_complete(spec)}) AS repeated_keys"),

@@ -32,7 +32,7 @@ def changed_key_estimates(bulk: DataFrame, spec: TableSpec, owner_column: str, w
         bulk.where(key_is_complete(spec))
         .groupBy("requested_date")
         .agg(
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.hll_sketch_agg(F.xxhash64(owner_column), _SKETCH_BITS).alias("owners"),
             F.hll_sketch_agg(F.xxhash64(*spec.key), _SKETCH_BITS).alias("keys"),
         )
@@ -56,7 +56,7 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.0015) -> DataFr
     Tasks count their own rows first, so a flooding value reaches the shuffle as one row per task.
     """
     present = rows.where(F.isnotnull(column))
-    counted = present.groupBy(column).agg(F.expr("count(*) AS estimated_rows"))
+    counted = present.groupBy(column).agg(F.count("*").alias("estimated_rows"))
     with_total = counted.withColumn("total_rows", present.selectExpr("count(*)").scalar())
     return with_total.where(f"estimated_rows >= total_rows * {share}D")
 
@@ -68,7 +68,7 @@ def duration_quantiles(ledger: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("duration_seconds", [it / 100 for it in percents], _QUANTILE_ACCURACY)
     return (
         ended.groupBy("feed_name")
-        .agg(F.expr("count(*) AS runs"), quantiles.alias("quantiles"), F.expr("max(duration_seconds) AS max_seconds"))
+        .agg(F.count("*").alias("runs"), quantiles.alias("quantiles"), F.max("duration_seconds").alias("max_seconds"))
         .selectExpr(
             "feed_name", "runs", *(f"quantiles[{i}] AS p{it}_seconds" for i, it in enumerate(percents)), "max_seconds"
         )
@@ -86,7 +86,7 @@ def duration_lines(ledger: DataFrame, at_rows: int = 50_000) -> DataFrame:
         .where("duration_seconds IS NOT NULL")
         .groupBy("feed_name")
         .agg(
-            F.expr("count(*) AS runs"),
+            F.count("*").alias("runs"),
             F.expr("regr_intercept(duration_seconds, rows_received) AS base_seconds"),
             F.expr("regr_slope(duration_seconds, rows_received) AS seconds_per_row"),
             F.expr("min(rows_received) < max(rows_received) AS sizes_differ"),
@@ -107,15 +107,15 @@ def trailing_medians(loads: DataFrame, days: int) -> DataFrame:
         .count()
         .withColumn("later", F.expr(f"explode(sequence(1, {days}))"))
         .groupBy("feed_name", F.expr("date_add(requested_date, later) AS requested_date"), "rows_received")
-        .agg(F.expr("sum(count) AS runs"))
+        .agg(F.sum("count").alias("runs"))
     )
     bars = histogram.count()
     by_size = OrderedGroups(day, ["rows_received"])
     ranked = by_size.scan(by_size.split(histogram, bars), smaller=total_before("runs"))
-    totals = histogram.groupBy(*day).agg(F.expr("sum(runs) AS baseline_runs"))
+    totals = histogram.groupBy(*day).agg(F.sum("runs").alias("baseline_runs"))
     holds_a_middle_run = "baseline_runs BETWEEN 2 * smaller AND 2 * (smaller + runs)"
     middle = lookup(ranked, totals, day, "inner", bars).where(holds_a_middle_run)
-    return middle.groupBy(*day, "baseline_runs").agg(F.expr("avg(rows_received) AS median_rows"))
+    return middle.groupBy(*day, "baseline_runs").agg(F.avg("rows_received").alias("median_rows"))
 
 
 def volume_anomalies(ledger: DataFrame, days: int = 7, factor: int = 5, least_runs: int = 3) -> DataFrame:
@@ -186,7 +186,7 @@ def failure_risk(
     taught, runs = side_by_side(
         ledger.sparkSession, lambda: recent_record(ledger.where(training), depth), lambda: recent_record(ledger, depth)
     )
-    learned = taught.groupBy(*record).agg(F.expr("count(*) AS seen"), F.expr("count_if(failed) AS seen_failing"))
+    learned = taught.groupBy(*record).agg(F.count("*").alias("seen"), F.count_if("failed").alias("seen_failing"))
     possible_records = 3 * (depth + 1) ** 2
     guess = f"(recent_failures + {prior_runs} * overall) / (recent_runs + {prior_runs})"
     risk = f"(coalesce(seen_failing, 0) + {trust_runs} * {guess}) / (coalesce(seen, 0) + {trust_runs}) AS risk"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.sql import quoted
+from feedweir.functions.sql import Sql, quoted
 from feedweir.functions.text import DELETE_FLAG
 from feedweir.operators.merge import ACTS, DELETES, PRECEDENCE, column_writes, key_is_complete, last_writes
 from feedweir.operators.ordered import OrderedGroups, highest_before, last_before, next_after, total_before
@@ -34,7 +34,7 @@ def _touches(changes: DataFrame, spec: TableSpec) -> DataFrame:
     )
     present = f"winner.flag <> '{DELETE_FLAG}'"
 
-    def written(name: str) -> str:
+    def written(name: str) -> Sql:
         column = quoted(name)
         sent = present if name == FLAG else f"{present} AND winner.supplied[{spec.position(name)}]"
         cleared = f"array(CAST(NULL AS {spec.type_of(name)}))"
@@ -100,15 +100,15 @@ def final_rows(effects: DataFrame, spec: TableSpec) -> DataFrame:
 def upserted_per_batch(effects: DataFrame, batch: str = "batch") -> DataFrame:
     """`rows_upserted` and `table_growth` of each batch that touched a key."""
     per_batch = effects.where(F.isnotnull(batch)).groupBy(batch)
-    return per_batch.agg(F.expr("count_if(upserted) AS rows_upserted"), F.expr("sum(growth) AS table_growth"))
+    return per_batch.agg(F.count_if("upserted").alias("rows_upserted"), F.sum("growth").alias("table_growth"))
 
 
 def received_per_batch(routed: DataFrame, batch: str = "batch") -> DataFrame:
     """`rows_received`, `rows_deleted` and `rows_rejected` of each batch, from changes marked `parked`."""
     return routed.groupBy(batch).agg(
-        F.expr("count(*) AS rows_received"),
+        F.count("*").alias("rows_received"),
         F.expr(f"count_if({DELETES} AND NOT parked) AS rows_deleted"),
-        F.expr("count_if(parked) AS rows_rejected"),
+        F.count_if("parked").alias("rows_rejected"),
     )
 
 
@@ -140,8 +140,8 @@ def net_difference(stored: DataFrame, earlier: DataFrame, later: DataFrame, spec
         .join(stored.withColumn("present", F.lit(True)).alias("old"), keys, "left")
     )
 
-    def row(write: str) -> str:
-        def value(name: str) -> str:
+    def row(write: str) -> Sql:
+        def value(name: str) -> Sql:
             last = write.format(quoted(name))
             return f"if({last} IS NULL, old.{quoted(name)}, {last}.value) AS {quoted(name)}"
 

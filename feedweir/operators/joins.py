@@ -148,7 +148,7 @@ def upsert(
     new = updates.withColumn("present", F.lit(True)).alias("new")
     written = "new.present IS NOT NULL AND old.locked IS NOT TRUE"
 
-    def value(name: str) -> str:
+    def value(name: str) -> Sql:
         column = quoted(name)
         if name in keys:
             return column

@@ -58,7 +58,7 @@ def claim(ledger: DataFrame, scopes: DataFrame, now: datetime) -> DataFrame:
         {
             "status": F.lit(status.STARTED),
             "started_at": moment(now),
-            "finished_at": F.expr("CAST(NULL AS timestamp_ntz)"),
+            "finished_at": F.lit(None).cast("timestamp_ntz"),
             **{name: F.expr("0L") for name in zeros},
         }
     )

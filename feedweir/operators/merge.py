@@ -18,7 +18,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.sql import quoted, text_literal
+from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.functions.text import CHANGE_FLAGS, DELETE_FLAG, UPSERT_FLAGS
 from feedweir.operators.joins import fits_broadcast, latest_by, lookup, upsert
 from feedweir.registry import FLAG, TableSpec
@@ -30,7 +30,7 @@ DELETES = f"flag = '{DELETE_FLAG}'"
 PRECEDENCE = "instr('DAO', flag)"
 
 
-def key_is_complete(spec: TableSpec) -> str:
+def key_is_complete(spec: TableSpec) -> Sql:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in spec.key)
 
 
@@ -58,7 +58,7 @@ def latest_changes(changes: DataFrame, spec: TableSpec, batch: str = "batch") ->
 def column_writes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Each change as its key and, per other column, a struct of when it writes what; null if it does not."""
 
-    def write(name: str) -> str:
+    def write(name: str) -> Sql:
         stamp = f"batch, {PRECEDENCE} AS precedence, row_seq"
         if name == FLAG:
             return f"struct({stamp}, flag AS value) AS flag"
@@ -77,7 +77,7 @@ def last_writes(writes: DataFrame, spec: TableSpec) -> DataFrame:
 def apply_writes(stored: DataFrame, writes: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after its `last_writes`."""
 
-    def value(name: str) -> str:
+    def value(name: str) -> Sql:
         column = quoted(name)
         return column if name in spec.key else f"if(new.{column} IS NULL, old.{column}, new.{column}.value) AS {column}"
 
@@ -143,7 +143,7 @@ def insert_if_absent(stored: DataFrame, changes: DataFrame, spec: TableSpec) ->
 def changed_rows(stored: DataFrame, winners: DataFrame, spec: TableSpec) -> DataFrame:
     """The winning upserts that would insert or alter a row, with `change_type` and `changed_columns`."""
 
-    def name_if_changed(name: str) -> str:
+    def name_if_changed(name: str) -> Sql:
         sent = "true" if name == FLAG else f"supplied[{spec.position(name)}]"
         return f"if({sent} AND {quoted(name)} IS DISTINCT FROM {quoted(f'stored_{name}')}, {text_literal(name)}, NULL)"
 

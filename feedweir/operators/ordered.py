@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
-from feedweir.functions.sql import quoted
+from feedweir.functions.sql import Sql, quoted
 from feedweir.operators import joins
 from feedweir.sources.scratch import pin
 
@@ -23,35 +23,35 @@ _EARLIER = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 @dataclass(frozen=True)
 class Scan:
-    """What a row learns about the SQL expression `value` from the other rows of its group.
+    """What a row learns about `value` from the other rows of its group.
 
     The templates say how to read it from neighbouring rows, how to sum up a whole slice, and how to
     combine the answer from the row's own slice (`near`) with that from the other slices (`far`).
     """
 
-    value: str
+    value: Sql
     from_neighbours: str
     of_slice: str
     combined: str
 
 
-def last_before(value: str) -> Scan:
+def last_before(value: Sql) -> Scan:
     """The last non-null value among the earlier rows."""
     of_slice = "max_by({value}, if({value} IS NULL, NULL, {order}))"
     return Scan(value, "last({value}, true) " + _EARLIER, of_slice, "coalesce({near}, {far})")
 
 
-def total_before(value: str) -> Scan:
+def total_before(value: Sql) -> Scan:
     """The sum over the earlier rows, 0 for the first."""
     return Scan(value, "coalesce(sum({value}) " + _EARLIER + ", 0)", "sum({value})", "{near} + coalesce({far}, 0)")
 
 
-def highest_before(value: str) -> Scan:
+def highest_before(value: Sql) -> Scan:
     """The greatest value among the earlier rows."""
     return Scan(value, "max({value}) " + _EARLIER, "max({value})", "greatest({near}, {far})")
 
 
-def next_after(value: str) -> Scan:
+def next_after(value: Sql) -> Scan:
     """The value in the next row, which must not be null there; null for the last row."""
     return Scan(value, "lead({value}) OVER ({window})", "min_by({value}, {order})", "coalesce({near}, {far})")
 
@@ -110,11 +110,11 @@ class OrderedGroups:
         return self.scan(self.split(rows), **scans).drop(self.slice_column)
 
 
-def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+def _window(keys: Sequence[str], order: Sequence[str]) -> Sql:
     return f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {', '.join(map(quoted, order))}"
 
 
-def _windows(scans: dict[str, Scan], keys: Sequence[str], order: Sequence[str]) -> list[str]:
+def _windows(scans: dict[str, Scan], keys: Sequence[str], order: Sequence[str]) -> list[Sql]:
     window = _window(keys, order)
     return [
         f"{scan.from_neighbours.format(value=f'({scan.value})', window=window)} AS {quoted(name)}"

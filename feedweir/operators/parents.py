@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.sql import quoted, text_literal
+from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.functions.text import DELETE_FLAG, UPSERT_FLAGS
 from feedweir.operators.joins import lookup, union_all
 from feedweir.operators.staging import cell, per_table
@@ -28,17 +28,17 @@ def _key_type(registry: Registry) -> str:
     return types.pop() if len(types) == 1 else "string"
 
 
-def _link(registry: Registry, parent: str, key: str) -> str:
+def _link(registry: Registry, parent: str, key: Sql) -> Sql:
     return f"struct({text_literal(parent)} AS parent_table, CAST({key} AS {_key_type(registry)}) AS parent_key)"
 
 
-def _links(registry: Registry, keys: Iterable[ForeignKey], value_of: Callable[[str], str]) -> str:
+def _links(registry: Registry, keys: Iterable[ForeignKey], value_of: Callable[[str], Sql]) -> Sql:
     links = ", ".join(_link(registry, key.parent, value_of(key.column)) for key in keys)
     return f"CAST(array({links}) AS array<struct<parent_table: string, parent_key: {_key_type(registry)}>>)"
 
 
-def owner_link(registry: Registry, key: str) -> str:
-    """SQL for the link to the owner whose key is the SQL expression `key`."""
+def owner_link(registry: Registry, key: Sql) -> Sql:
+    """The link to the owner with this key."""
     return _link(registry, registry.owner.name, key)
 
 
@@ -52,13 +52,13 @@ def with_links(staged: DataFrame, registry: Registry) -> DataFrame:
     """
     tables = registry.tables.values()
 
-    def row_key(spec: TableSpec) -> str:
+    def row_key(spec: TableSpec) -> Sql:
         return f"array({', '.join(f'CAST({cell(spec, name)} AS string)' for name in spec.key)})"
 
-    def owner(spec: TableSpec) -> str:
+    def owner(spec: TableSpec) -> Sql:
         return owner_link(registry, cell(spec, registry.owner_link(spec).column))
 
-    def strict(spec: TableSpec) -> str:
+    def strict(spec: TableSpec) -> Sql:
         return _links(registry, registry.strict_links(spec), lambda name: cell(spec, name))
 
     links = {
@@ -116,7 +116,7 @@ def restricted_deletes(linked: DataFrame, tables: StoredTables, registry: Regist
     holders = (
         stored_children(tables, registry)
         .groupBy(*LINK, F.expr("table_name AS child_table"))
-        .agg(F.expr("count(*) AS child_rows"))
+        .agg(F.count("*").alias("child_rows"))
         .join(deletes.select(*LINK).distinct(), list(LINK), "left_semi")
         .groupBy(*LINK)
         .agg(F.expr("collect_list(struct(child_table, child_rows)) AS one_per_child_table"))

@@ -97,7 +97,7 @@ def group_equal_payloads(deliveries: DataFrame) -> DataFrame:
     """Each JSON body's `fingerprint`, the first delivery with an equal body, and the number of `copies`."""
     hashed = pin(deliveries.selectExpr("delivery_id", f"{fingerprint('body')} AS fingerprint"))
     hashed = hashed.where("fingerprint IS NOT NULL")
-    groups = hashed.groupBy("fingerprint").agg(F.expr("min(delivery_id) AS first_id"), F.expr("count(*) AS copies"))
+    groups = hashed.groupBy("fingerprint").agg(F.min("delivery_id").alias("first_id"), F.count("*").alias("copies"))
     return lookup(hashed, pin(groups.where("copies > 1")), ["fingerprint"]).selectExpr(
         "delivery_id",
         "fingerprint",

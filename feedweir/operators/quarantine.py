@@ -127,7 +127,7 @@ def not_yet_queued(parked: DataFrame, queued: DataFrame) -> DataFrame:
 
 def as_entries(parked: DataFrame, registry: Registry, now: datetime) -> DataFrame:
     """Complete parked rows that have an identity, `row_payload` and `reject_id` to fresh entries."""
-    never = F.expr("CAST(NULL AS timestamp_ntz)")
+    never = F.lit(None).cast("timestamp_ntz")
     return parked.withColumns(
         {
             "reason": F.lit(f"Missing {registry.owner_key} in {registry.owner.name}"),
@@ -216,7 +216,7 @@ def delivery_batch() -> Column:
 def replay_summary(passes: DataFrame, now: datetime) -> DataFrame:
     """Per feed, in lower case: how many entries were retried, and how they ended."""
     return passes.groupBy(F.expr("lower(feed_name) AS feed_name")).agg(
-        F.expr("count(*) AS retried"),
+        F.count("*").alias("retried"),
         F.expr("count_if(outcome = 'resolved') AS resolved"),
         F.expr("count_if(outcome = 'pending') AS still_pending"),
         F.expr("count_if(outcome = 'failed') AS failed"),
@@ -243,11 +243,11 @@ def missing_owners(entries: DataFrame, owner_keys: DataFrame, max_retries: int =
         entries.where(F.isnotnull(key))
         .groupBy(key)
         .agg(
-            F.expr("count(*) AS waiting_rows"),
+            F.count("*").alias("waiting_rows"),
             F.count_if(is_exhausted(max_retries)).alias("exhausted_rows"),
             F.expr("count(DISTINCT lower(feed_name)) AS feeds"),
-            F.expr("min(requested_date) AS first_date"),
-            F.expr("max(requested_date) AS last_date"),
+            F.min("requested_date").alias("first_date"),
+            F.max("requested_date").alias("last_date"),
         )
         .join(owner_keys, key, "left_anti")
     )
@@ -262,7 +262,7 @@ def newer_changes(entries: DataFrame, changes: DataFrame, spec: TableSpec) -> Da
     by_date = (
         changes.where(f"{ACTS} AND {key_is_complete(spec)}")
         .groupBy(*spec.key, "requested_date")
-        .agg(F.expr("count(*) AS changes"), F.expr("max(batch) AS last_batch"))
+        .agg(F.count("*").alias("changes"), F.max("batch").alias("last_batch"))
         .join(entries.select(*spec.key).distinct(), list(spec.key), "left_semi")
         .groupBy(*spec.key)
         .agg(F.expr("collect_list(struct(requested_date AS day, changes, last_batch)) AS days"))

@@ -58,7 +58,7 @@ def queue_health(queue: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """One row: how many entries are unresolved, and how many of those are out of retries."""
     return queue.where(UNRESOLVED).agg(
         F.expr("if(count(*) > 0, 'warning', 'healthy') AS queue_status"),
-        F.expr("count(*) AS unresolved_rows"),
+        F.count("*").alias("unresolved_rows"),
         F.count_if(is_exhausted(max_retries)).alias("exhausted_rows"),
     )
 
@@ -73,13 +73,13 @@ def ingestion_health(ledger: DataFrame, today: date) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count")) for name, rows in tables.items()
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
     )
 
 
 def status_breakdown(ledger: DataFrame) -> DataFrame:
     """Runs per status, numbered from the most frequent."""
-    counted = ledger.groupBy("status").agg(F.expr("count(*) AS runs"))
+    counted = ledger.groupBy("status").agg(F.count("*").alias("runs"))
     return counted.selectExpr("row_number() OVER (ORDER BY runs DESC, status) AS position", "status", "runs")
 
 
@@ -113,7 +113,7 @@ def missing_feeds(ledger: DataFrame, registry: Registry, days: Sequence[date]) -
         .unionByName(expected, allowMissingColumns=True)
         .groupBy("feed_name", "requested_date")
         .agg(
-            F.expr("max(load_rank) AS load_rank"),
+            F.max("load_rank").alias("load_rank"),
             F.expr("count(status) > 0 AS tried"),
             F.bool_or(is_done()).alias("done"),
         )

@@ -87,6 +87,11 @@ def staged_rows(payloads: DataFrame, registry: Registry, *keep: str) -> DataFram
     return with_flags(rows, registry)
 
 
+def rows_per_table(staged: DataFrame) -> dict[str, int]:
+    """How many staged rows each table has. The registry bounds the number of tables."""
+    return dict(staged.groupBy("table_name").count().collect())
+
+
 def typed_rows(staged: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """One table's staged rows with the table's own columns and types, and the cleaned flag."""
     columns = (FLAG if name == FLAG else f"{cell(spec, name)} AS {quoted(name)}" for name in spec.column_names)

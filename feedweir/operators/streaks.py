@@ -44,9 +44,9 @@ def outages(ledger: DataFrame, limit: int = BREAKER_LIMIT) -> DataFrame:
         .groupBy("feed_name", "stretch")
         .agg(
             F.expr("min_by(run_id, struct(finished_at, run_id)) AS first_run_id"),
-            F.expr("count_if(failed) AS failed_runs"),
+            F.count_if("failed").alias("failed_runs"),
             F.expr("count(DISTINCT if(failed, execution_context, NULL)) AS callers"),
-            F.expr("min(finished_at) AS first_failed_at"),
+            F.min("finished_at").alias("first_failed_at"),
             F.expr("max(if(failed, finished_at, NULL)) AS last_failed_at"),
             F.expr("max(if(failed, NULL, finished_at)) AS recovered_at"),
         )
@@ -76,6 +76,6 @@ def breaker_states(recent: DataFrame, limit: int = BREAKER_LIMIT) -> DataFrame:
     return recent.groupBy("feed_name").agg(
         F.expr("max_by(run_id, struct(finished_at, run_id)) AS last_run_id"),
         F.expr("max(if(failed, NULL, finished_at)) AS last_done_at"),
-        F.expr("count_if(failed) AS streak"),
+        F.count_if("failed").alias("streak"),
         F.expr(f"count_if(failed) >= {limit} AS breaker_open"),
     )

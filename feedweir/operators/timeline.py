@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.sql import Sql
 from feedweir.operators.joins import lookup
 from feedweir.operators.merge import ACTS, PRECEDENCE, UPSERTS
 from feedweir.operators.parents import LINK
@@ -46,14 +47,14 @@ class Timeline:
         links = pin(links)
         return cls(links, links.count())
 
-    def attach(self, rows: DataFrame, link: str, name: str) -> DataFrame:
-        """Add, as `name`, the flips of the link that the SQL expression `link` gives for each row."""
+    def attach(self, rows: DataFrame, link: Sql, name: str) -> DataFrame:
+        """Add, as `name`, the flips of each row's `link`."""
         keyed = rows.selectExpr("*", *(f"{link}.{part} AS {part}" for part in LINK))
         return lookup(keyed, self.links.withColumnRenamed("flips", name), LINK, "left", self.link_count).drop(*LINK)
 
 
-def holds(flips: str, cycle: str) -> str:
-    """SQL: the statement is true at the end of `cycle`, because it has flipped an odd number of times."""
+def holds(flips: Sql, cycle: Sql) -> Sql:
+    """The statement is true at the end of `cycle`, because it has flipped an odd number of times."""
     return f"coalesce(bit_get(array_size(filter({flips}, flip -> flip <= {cycle})), 0) = 1, false)"
 
 
@@ -81,7 +82,7 @@ def child_presence(stored_children: DataFrame, child_changes: DataFrame, links:
     )
     states = changed.unionByName(stored_children.selectExpr(*child, "0 AS cycle", "1 AS present"))
     growth = f"present - lag(present, 1, 0) OVER (PARTITION BY {', '.join(child)} ORDER BY cycle) AS growth"
-    per_cycle = states.selectExpr(*LINK, "cycle", growth).groupBy(*LINK, "cycle").agg(F.expr("sum(growth) AS growth"))
+    per_cycle = states.selectExpr(*LINK, "cycle", growth).groupBy(*LINK, "cycle").agg(F.sum("growth").alias("growth"))
     has_children = f"sum(growth) OVER (PARTITION BY {', '.join(LINK)} ORDER BY cycle) > 0 AS holds"
     return Timeline.from_states(per_cycle.selectExpr(*LINK, "cycle", has_children), link_count)
 
@@ -96,8 +97,8 @@ def with_strict_flips(linked: DataFrame, presence: Timeline, registry: Registry)
     return linked.withColumn("strict_flips", F.expr(flips)).drop(*names)
 
 
-def misses_strict_parent(cycle: str) -> str:
-    """SQL over `with_strict_flips`: the row is an upsert, and a strict parent is absent in `cycle`."""
+def misses_strict_parent(cycle: Sql) -> Sql:
+    """After `with_strict_flips`: the row is an upsert, and a strict parent is absent in `cycle`."""
     return f"coalesce({UPSERTS} AND exists(strict_flips, flips -> NOT {holds('flips', cycle)}), false)"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
-from feedweir.functions.sql import quoted
+from feedweir.functions.sql import Sql, quoted
 from feedweir.operators.joins import lookup
 from feedweir.operators.merge import ACTS, DELETES, PRECEDENCE, UPSERTS
 from feedweir.operators.ordered import OrderedGroups, last_before, next_after
@@ -25,7 +25,7 @@ _EXISTS = -1
 _EXISTS_CELL = f"struct({_EXISTS} AS place, if(present, '', NULL) AS value)"
 
 
-def _cells(rows: DataFrame, spec: TableSpec, written: str, value: str) -> DataFrame:
+def _cells(rows: DataFrame, spec: TableSpec, written: Sql, value: Sql) -> DataFrame:
     """One row per non-key cell that is `written`, with `value` as text that is equal for equal values."""
     keys = ", ".join(str(spec.position(name)) for name in spec.key)
     cell = f"(cell, place) -> if(place NOT IN ({keys}) AND ({written}), struct(place AS place, {value} AS value), NULL)"
@@ -73,7 +73,7 @@ def effects(stored: DataFrame, changes: DataFrame, spec: TableSpec, batches: int
 def final_rows(effects: DataFrame, spec: TableSpec) -> DataFrame:
     """The table that the traced rows end as. A key has at most one final cell per column."""
 
-    def value(name: str) -> str:
+    def value(name: str) -> Sql:
         typed = f"CAST(try_element_at(final, {spec.position(name)}) AS {spec.type_of(name)}) AS {quoted(name)}"
         return quoted(name) if name in spec.key else typed
 

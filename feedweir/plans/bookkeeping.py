@@ -65,7 +65,7 @@ def finish_without_payload(warehouse: Warehouse, deliveries: DataFrame, settings
     ended = latest_by(judged, SCOPE, "received_at", "delivery_id").where("verdict IS NOT NULL")
     outcomes = ended.select(*SCOPE, "http_status", "verdict.*", "received_at").withColumns(
         {
-            "payload_hash": F.expr("CAST(NULL AS string)"),
+            "payload_hash": F.lit(None).cast("string"),
             "duration_seconds": F.expr("0L"),
             "started_at": F.col("received_at"),
             "finished_at": F.col("received_at"),

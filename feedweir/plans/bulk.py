@@ -37,7 +37,7 @@ class BulkChanges:
 
     def _route(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing."""
-        changes = batches.changes_of(spread(self._bulk), chosen, self._batch_count)
+        changes = batches.changes_of(self._bulk, chosen, self._batch_count)
         return with_parked(self._warehouse, changes, self.spec)
 
     @cached_property
@@ -46,7 +46,7 @@ class BulkChanges:
 
     @property
     def _mergeable(self) -> DataFrame:
-        return self._routed.where("NOT parked")
+        return spread(self._routed.where("NOT parked"))
 
     def apply(self, now: datetime) -> DataFrame:
         """Merge all batches in order, park the orphans, list the refused batches, and return the new table."""
@@ -77,7 +77,7 @@ class BulkChanges:
 
     def changed_rows(self) -> DataFrame:
         """Each batch's winning upserts, refused or not, that differ from the table as it is stored now."""
-        changes = self._route(self.batches).where("NOT parked")
+        changes = spread(self._route(self.batches).where("NOT parked"))
         winners = winning_upserts(changes.select("batch", "row_seq", "supplied", *self.spec.column_names), self.spec)
         changed = changed_rows(self._warehouse.read(self.spec.name), winners, self.spec)
         return changed.withColumnRenamed("batch", "batch_id").select(
@@ -105,7 +105,7 @@ class BulkChanges:
     def _park(self, release: Release, now: datetime) -> DataFrame:
         spec = self.spec
         staged = {"feed_name": F.lit(spec.feed_name), "table_name": F.lit(spec.name), "cells": packed(spec)}
-        parked = self._routed.where("parked").withColumns(staged)
+        parked = spread(self._routed.where("parked")).withColumns(staged)
         return park_rows(self._warehouse, release, parked, self.spec, now, self._row_count)
 
     def _report_refused(self, release: Release) -> None:

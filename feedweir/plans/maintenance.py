@@ -9,7 +9,9 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant, one_row
+from feedweir.functions.coerce import can_carry
 from feedweir.operators import quarantine
+from feedweir.operators.fields import data_types
 from feedweir.registry import COMPANY_TABLE, ColumnSpec, Registry, TableSpec, registry_row
 from feedweir.schemas import CONTROL_TABLES, PARTITIONED_BY, QUEUE, REGISTRY, SCHEMAS
 from feedweir.session import side_by_side
@@ -30,6 +32,8 @@ def register(warehouse: Warehouse, feeds: Iterable[TableSpec], owner: str = COMP
         return replace(spec, columns=tuple(ColumnSpec(*it) for it in warehouse.spark.read.parquet(seed).dtypes))
 
     registry = Registry(map(with_columns, feeds), owner)
+    if unsupported := [data_type for data_type in data_types(registry) if not can_carry(data_type)]:
+        raise ValueError(f"feeds cannot carry values of type {', '.join(unsupported)}")
     rows = constant(list(map(registry_row, registry.feeds)), f"array<struct<{SCHEMAS[REGISTRY]}>>")
     with warehouse.release() as release:
         release.replace(REGISTRY, one_row(warehouse.spark).select(F.inline(rows)))

@@ -16,7 +16,7 @@ from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import LINK, stored_parents, with_links
 from feedweir.operators.payloads import is_for
 from feedweir.operators.staged_merge import StagedMerge
-from feedweir.operators.staging import staged_rows
+from feedweir.operators.staging import rows_per_table, staged_rows
 from feedweir.operators.timeline import Timeline
 from feedweir.plans.verdicts import accepted_payloads, judge_table
 from feedweir.registry import TableSpec
@@ -79,7 +79,7 @@ def merge_released(warehouse: Warehouse, release: Release, released: DataFrame)
     def merge(spec: TableSpec, change_rows: int) -> None:
         release.replace_keyed(spec, StagedMerge(warehouse.read(spec.name), released, spec, change_rows).table())
 
-    sizes = released.groupBy("table_name").count().collect()
+    sizes = rows_per_table(released).items()
     side_by_side(warehouse.spark, *(partial(merge, warehouse.registry.tables[name], rows) for name, rows in sizes))
 
 

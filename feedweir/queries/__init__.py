@@ -1,4 +1,4 @@
-"""Every job and report as a function of a session and a folder of `<table>.parquet` inputs.
+"""Every job and report as a function of a session and a folder: `<table>.parquet` inputs, or a warehouse.
 
 The folder is only read. A query that writes works on a fresh warehouse in the shared checkpoint folder.
 Where SQL can state a query's result, `sql/<query>.sql` does so for DuckDB, and the tests compare the two.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +42,9 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batches(spark, data_dir).write_history()
 
 
-def snapshot_diff(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 3, 16), end: datetime = NOW
-) -> DataFrame:
-    """The net changes between two moments, for bringing a downstream copy up to date."""
-    return _batches(spark, data_dir).difference(start, end)
+def snapshot_diff(spark: SparkSession, data_dir: str, now: datetime = NOW, days_back: int = 15) -> DataFrame:
+    """The net changes of the last `days_back` days, for bringing a downstream copy up to date."""
+    return _batches(spark, data_dir).difference(now - timedelta(days=days_back), now)
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:

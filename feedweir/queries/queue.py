@@ -126,7 +126,7 @@ def archive_cleanup(
         .groupBy("feed_name")
         .agg(
             F.expr("count_if(NOT kept) - count_if(kept) AS purged_rows"),
-            F.expr("count_if(kept) AS kept_rows"),
-            F.expr("min(received_at) AS oldest_kept"),
+            F.count_if("kept").alias("kept_rows"),
+            F.min("received_at").alias("oldest_kept"),
         )
     )

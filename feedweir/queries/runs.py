@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.functions.dates import days_up_to
-from feedweir.operators import capacity, ledger, reports, streaks, timetable
+from feedweir.operators import audit, capacity, ledger, reports, streaks, timetable
 from feedweir.plans import bookkeeping, monitoring
 from feedweir.queries import NOW, TODAY
 from feedweir.schemas import ARCHIVE, DELIVERIES, LEDGER, QUEUE
@@ -119,6 +119,12 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.row_counts(warehouse.stored_tables() | control)
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each key, length and parent constraint. Worth running after an import."""
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    return audit.audit_tables(warehouse.stored_tables(), warehouse.registry)
+
+
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful loads whose size is far from what their feed delivered in the week before."""
     return capacity.volume_anomalies(_ledger(spark, data_dir))
@@ -134,6 +140,6 @@ def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.duration_lines(_ledger(spark, data_dir))
 
 
-def run_failure_risk(spark: SparkSession, data_dir: str, train_before: date = date(2024, 3, 24)) -> DataFrame:
-    """How likely each recent run was to fail when it started, by a model of the earlier dates."""
-    return capacity.failure_risk(_ledger(spark, data_dir), train_before)
+def run_failure_risk(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How likely each run of the last week was to fail when it started, by a model of the earlier dates."""
+    return capacity.failure_risk(_ledger(spark, data_dir), train_before=days_up_to(today, BACKFILL_DAYS)[0])

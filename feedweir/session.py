@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+MAX_STEPS_AT_ONCE = 32
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Without `master`, the one given to spark-submit is used."""
@@ -26,11 +29,26 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit steps that do not depend on each other at once, and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives `start(step, *args)`, which runs a step in a thread of its own so that its Spark jobs share the cluster.
 
-    All steps end before the first error is raised, so nothing keeps writing after a failure.
+    All steps end before the block does and before the first error is raised, so nothing keeps writing after a failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+    started: list[Future] = []
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
+
+        def start(step: Callable[..., Any], *args: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(step), *args))
+            return started[-1]
+
+        yield start
+    for step in started:
+        step.result()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other at once, and return their results in order."""
+    with in_background(spark) as start:
+        started = [start(step) for step in steps]
+    return [step.result() for step in started]

@@ -120,7 +120,7 @@ def with_body(found: DataFrame, root: str) -> DataFrame:
                 contents = pa.array([content(path) if path else None for path in paths[start:end]], pa.binary())
                 yield batch.slice(start, end - start).append_column("content", contents)
 
-    with_content = found.mapInArrow(read, found.withColumn("content", F.expr("CAST(NULL AS binary)")).schema)
+    with_content = found.mapInArrow(read, found.withColumn("content", F.lit(None).cast("binary")).schema)
     return with_content.withColumn("body", F.expr("try_validate_utf8(CAST(content AS string))")).drop("path", "content")
 
 

@@ -52,8 +52,9 @@ class _Files:
 class Warehouse:
     """The tables under `root`.
 
-    A table that was never replaced starts as `<seed_dir>/<name>.parquet`, which is only ever read. It starts
-    empty if there is no such file or it is named in `start_empty`. Without `registry`, the feeds are read
+    Tables start from `seed_dir`, which is only ever read: a folder of `<name>.parquet` inputs, or another
+    warehouse. Once something has been published, the seed is remembered and need not be given again. A table
+    starts empty if the seed lacks it or it is named in `start_empty`. Without `registry`, the feeds are read
     from the registry table.
     """
 
@@ -72,6 +73,7 @@ class Warehouse:
         self._given_registry = registry
         self._publishing = threading.Lock()
         self.refresh()
+        self._origin = Warehouse(spark, self._seed.path) if self._seed and self._seed.has(_INDEX_FOLDER) else None
 
     @classmethod
     def copy_of(cls, spark: SparkSession, seed_dir: str, start_empty: Collection[str] = ()) -> Warehouse:
@@ -93,12 +95,14 @@ class Warehouse:
         self._number = newest.get("number", 0)
         self._marks = newest.get("marks", {})
         self._tables = {name: _Files(**files) for name, files in newest.get("tables", {}).items()}
+        if self._seed is None and newest.get("seed"):
+            self._seed = Folder(self.spark, newest["seed"])
 
     def exists(self, name: str) -> bool:
-        return name in self._tables or self.seed_path(name) is not None
+        return name in self._tables or self._is_seeded(name)
 
     def seed_path(self, name: str) -> str | None:
-        """Where the table's starting rows lie, if it has any."""
+        """The input file or folder that the table starts from, if there is one."""
         file_name = f"{name}.parquet"
         is_seeded = self._seed and name not in self._start_empty and self._seed.has(file_name)
         return f"{self._seed.path}/{file_name}" if is_seeded else None
@@ -115,8 +119,7 @@ class Warehouse:
         files, columns = self._files(name), self._schema(name, schema)
         if files.buckets:
             return read_bucketed(self.spark, f"{self.root}/{name}/{files.folders[0]}", columns, **files.buckets)
-        seed = self.seed_path(name) if files.seeded else None
-        parts = [self.spark.read.schema(columns).parquet(seed)] if seed else []
+        parts = [self._read_seed(name, columns)] if files.seeded and self._is_seeded(name) else []
         if written := files.folders_of(partitions):
             parts.append(self._read_folders(name, written, columns))
         return reduce(DataFrame.unionByName, parts) if parts else self.empty(name, schema)
@@ -163,8 +166,8 @@ class Warehouse:
             if clashes := [name for name in release.tables if self._tables.get(name) != before.get(name)]:
                 raise RuntimeError(f"another release has changed {', '.join(clashes)} meanwhile")
             number, tables, marks = self._number + 1, self._tables | release.tables, self._marks | release.marks
-            index = json.dumps({"number": number, "tables": tables, "marks": marks}, default=asdict)
-            self._root.create_text(f"{_INDEX_FOLDER}/{number:010}.json", index)
+            index = {"number": number, "seed": self._seed and self._seed.url, "tables": tables, "marks": marks}
+            self._root.create_text(f"{_INDEX_FOLDER}/{number:010}.json", json.dumps(index, default=asdict))
             self._number, self._tables, self._marks = number, tables, marks
 
     def superseded_folders(self) -> list[str]:
@@ -182,6 +185,16 @@ class Warehouse:
     def _files(self, name: str) -> _Files:
         return self._tables.get(name, _Files())
 
+    def _is_seeded(self, name: str) -> bool:
+        if self._origin:
+            return name not in self._start_empty and self._origin.exists(name)
+        return self.seed_path(name) is not None
+
+    def _read_seed(self, name: str, columns: StructType) -> DataFrame:
+        if self._origin:
+            return self._origin.read(name, columns.toDDL())
+        return self.spark.read.schema(columns).parquet(self.seed_path(name))
+
     def _schema(self, name: str, given: str | None = None) -> StructType:
         if written := self._files(name).schema:
             return StructType.fromJson(written)

@@ -9,7 +9,8 @@ import pytest
 
 from feedweir import Warehouse
 from feedweir.cli import main
-from tests.support import rows_of
+from feedweir.schemas import QUEUE
+from tests.support import assert_same_rows, rows_of
 from tests.worlds import FEEDS, add_file, body, companies, price
 
 
@@ -17,10 +18,10 @@ def test_register_migrate_load_and_inspect(spark, tmp_path, capsys):
     root, seed = str(tmp_path / "warehouse"), str(tmp_path / "seed")
 
     def feedweir(*arguments) -> str:
-        assert main(["--warehouse", root, "--seed", seed, *map(str, arguments)]) == 0
+        assert main(["--warehouse", root, *map(str, arguments)]) == 0
         return capsys.readouterr().out
 
-    add_file(seed, "monthlyprice", [])
+    add_file(seed, "monthlyprice", [price(5, close=1.0)])
     feeds = [FEEDS[1], FEEDS[3], {name: value for name, value in FEEDS[6].items() if name != "table_columns"}]
     (tmp_path / "feeds.json").write_text(json.dumps(feeds))
     window = tmp_path / "landing" / "manual" / "daily"
@@ -28,19 +29,26 @@ def test_register_migrate_load_and_inspect(spark, tmp_path, capsys):
     (window / "Company_master.txt").write_text(body(*companies(1)))
     (window / "monthlyprice.txt").write_text(body(price(1, close="2.5"), price(2)))
 
-    feedweir("register", tmp_path / "feeds.json")
+    feedweir("--seed", seed, "register", tmp_path / "feeds.json")
     with pytest.raises(SystemExit):
         feedweir("health")
     feedweir("migrate")
     feedweir("bucket", "monthlyprice", 2)
     assert "SUCCESS" in feedweir("load", "--date", "30032024", "--landing", tmp_path / "landing")
-    assert rows_of(Warehouse(spark, root, seed).read("monthlyprice").select("fincode", "close")) == [(1, 2.5)]
+    assert_same_rows(Warehouse(spark, root).read("monthlyprice").select("fincode", "close"), [(1, 2.5), (5, 1.0)])
 
     health = json.loads(feedweir("health", "--date", "30032024"))
     assert (health["feeds_success"], health["unresolved_rows"], health["archive_rows"]) == (2, 1, 2)
     assert "Finance_bs" in feedweir("diagnostics", "--date", "30032024")
     assert "Missing fincode in company_master" in feedweir("pending")
     assert "2024-03-30" in feedweir("summary")
+
+    assert "missing_parents" in feedweir("query")
+    feedweir("query", "advance_retry_state", "--output", tmp_path / "trial")
+    assert rows_of(spark.read.parquet(str(tmp_path / "trial")).select("outcome", "retry_count")) == [("pending", 1)]
+    assert rows_of(Warehouse(spark, root).read(QUEUE).select("retry_count")) == [(0,)]
+    assert "2024-03-29" not in feedweir("query", "missing_feeds", "--date", "02032024")
+
     assert feedweir("--now", "2999-01-01", "cleanup") == "2 payloads purged\n"
     assert "raw_api_payloads" in feedweir("superseded")
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from feedweir import Settings, Warehouse
-from feedweir.operators import staged_merge
+from feedweir.operators import reports, staged_merge
 from feedweir.plans import load, runs
 from feedweir.schemas import ALERTS, ARCHIVE, DELIVERIES, LEDGER, OUTCOMES, QUEUE, ROW_COUNTS, SCOPE, SUMMARY
 from feedweir.streaming.deliveries import run_scheduler
@@ -50,7 +50,7 @@ def test_a_stopped_load_publishes_only_claims_and_archive_and_a_restart_finishes
         raise ConnectionError("stopped after the tables were written")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(load.reports, "refresh_summary", stop)
+        patch.setattr(reports, "refresh_summary", stop)
         runs.load_day(warehouse, DAY, now=NOW)
 
     restarted = Warehouse(spark, warehouse.root, odd_dir)

@@ -7,18 +7,13 @@ from importlib import resources
 
 import pytest
 
-from feedweir.queries import changes, loads, payloads, queue, runs, stated_in_sql, streams
+from feedweir.queries import stated_in_sql
+from feedweir.queries.catalog import QUERIES
 from tests.model import expected
 from tests.model.payloads import comparable, parse
 from tests.model.store import Store
 from tests.support import assert_same_rows, rows_of, run_sql
 
-QUERIES = {
-    name: query
-    for module in (changes, loads, payloads, queue, runs, streams)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
-}
 IN_SQL = [name for name in QUERIES if resources.files("feedweir.queries").joinpath("sql", f"{name}.sql").is_file()]
 BY_BRUTE_FORCE = [name for name in QUERIES if hasattr(expected, name)]
 
