@@ -72,7 +72,7 @@ def trace_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec, batche
     One row per key and batch, and one with a null batch per stored row. `before` and `after` hold the
     non-key columns, or null where there is no row. `deleted` says that the batch deleted the key, even
     if it then upserted it, and `is_final` marks each key's last row. `batches`, an upper bound on the
-    number of batches, saves the search for hot keys when it is small.
+    batches of any one key, saves the search for hot keys when it is small.
     """
     return _sliced_trace(stored, changes, spec, batches).drop(_by_key(spec).slice_column)
 

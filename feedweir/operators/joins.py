@@ -88,6 +88,13 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
     return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str], at_most: int) -> int:
+    """An upper bound on the rows of one key. They are counted only if `at_most` leaves room for a hot group."""
+    if at_most <= GROUP_ROWS:
+        return at_most
+    return rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0] or 0
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`group_hash` and `group_rows` of the groups too large for one task: a bounded, pinned table."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(F.count("*").alias("group_rows"))

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from feedweir.operators import history, wide
+from feedweir.operators.joins import largest_group
 from feedweir.operators.merge import SplitTable, merge_changes
 from feedweir.operators.staging import keyed_rows, typed_rows
 from feedweir.registry import TableSpec
@@ -34,9 +35,10 @@ class StagedMerge:
 
     def effects(self) -> DataFrame:
         """Per key and `batch`: whether it really `upserted`, its `growth`, and what `table_from` needs."""
+        batches = largest_group(self._changes, self.spec.key, self._change_rows)
         if self._is_wide:
-            return wide.effects(self._traced.touched, self._changes, self.spec, self._change_rows)
-        trace = history.trace_changes(self._traced.touched, self._changes, self.spec, self._change_rows)
+            return wide.effects(self._traced.touched, self._changes, self.spec, batches)
+        trace = history.trace_changes(self._traced.touched, self._changes, self.spec, batches)
         return history.effects(trace, self.spec)
 
     def table_from(self, effects: DataFrame) -> DataFrame:

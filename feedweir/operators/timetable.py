@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions import status
 from feedweir.functions.binding import constant, let, with_computed
-from feedweir.functions.sql import Sql, nested_literal, quoted, text_literal
+from feedweir.functions.sql import Sql, is_one_of, quoted, text_literal
 from feedweir.functions.status import has_status, is_done, is_failed
 from feedweir.registry import Registry
 from feedweir.settings import Slot, Timetable
@@ -20,46 +20,52 @@ SCHEDULER_CONTEXT = "scheduler"
 PRIMARY_WINDOW = "eod_primary"
 RETRY_WINDOW = "eod_retry"
 
-_SLOTS = "array<struct<second: int, label: string>>"
-
-
-def _described(slots: Iterable[Slot]) -> list[dict]:
-    return [{"second": slot.second_of_day, "label": slot.label} for slot in slots]
+_DAY_SECONDS = 86_400
 
 
 def _slots_of(feed_group: str, timetable: Timetable) -> list[Slot]:
     return [slot for slot in timetable.slots if slot.feed_group == feed_group]
 
 
-def _local_arrival(zone: str) -> Sql:
-    return f"convert_timezone('UTC', {text_literal(zone)}, received_at)"
+def _local_seconds(zone: str) -> Sql:
+    """`received_at` on the local clock, in whole seconds since 1970."""
+    local = f"convert_timezone('UTC', {text_literal(zone)}, received_at)"
+    return f"CAST({local} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS bigint)"
+
 
+def _latest_slot(slots: Iterable[Slot], seconds: Sql) -> Sql:
+    """`label` and `start` of the last daily slot at or before a local time, which may be yesterday's last."""
+    into_day = f"pmod({seconds}, {_DAY_SECONDS})"
 
-def _latest_slot(slots: Sql, zone: str) -> Sql:
-    """`label` and local `start` of the last daily slot at or before `received_at`, which may be yesterday's last."""
-    midnight = "CAST(CAST(local AS date) AS timestamp_ntz)"
-    today = f"{midnight} + make_dt_interval(0, 0, 0, slot.second)"
-    start = f"if({today} <= local, {today}, {today} - INTERVAL 24 HOURS)"
-    latest = f"array_max(transform({slots}, slot -> struct({start} AS start, slot.label AS label)))"
-    return let("local", _local_arrival(zone), f"if(local IS NULL, NULL, {latest})")
+    def starting(slot: Slot, days_back: int = 0) -> Sql:
+        start = f"{seconds} - {into_day} + {slot.second_of_day - days_back * _DAY_SECONDS}"
+        return f"struct({text_literal(slot.label)} AS label, {start} AS start)"
+
+    latest_first = sorted(slots, key=lambda slot: slot.second_of_day, reverse=True)
+    today = " ".join(f"WHEN {into_day} >= {slot.second_of_day} THEN {starting(slot)}" for slot in latest_first)
+    return f"CASE {today} WHEN {seconds} IS NOT NULL THEN {starting(latest_first[0], days_back=1)} END"
 
 
 def with_window(arrivals: DataFrame, registry: Registry, timetable: Timetable) -> DataFrame:
     """Add `window_label`, `slot_date` and `delay_seconds` of the feed's latest slot before `received_at`."""
-    by_feed = {spec.name: _described(_slots_of(spec.feed_group, timetable)) for spec in registry.feeds}
-    slots = f"try_element_at({nested_literal(by_feed, f'map<string,{_SLOTS}>')}, lower(feed_name))"
-    return with_computed(arrivals, slot=_latest_slot(slots, timetable.zone)).selectExpr(
+
+    def case_of(feed_group: str) -> Sql:
+        latest = _latest_slot(_slots_of(feed_group, timetable), "local_seconds")
+        return f"WHEN {is_one_of('lower(feed_name)', registry.group(feed_group))} THEN {latest}"
+
+    groups = {spec.feed_group for spec in registry.feeds} & {slot.feed_group for slot in timetable.slots}
+    timed = with_computed(arrivals, local_seconds=_local_seconds(timetable.zone))
+    return with_computed(timed, slot=f"CASE {' '.join(map(case_of, sorted(groups)))} END").selectExpr(
         *map(quoted, arrivals.columns),
         "slot.label AS window_label",
-        "CAST(slot.start AS date) AS slot_date",
-        f"CAST({_local_arrival(timetable.zone)} - slot.start AS bigint) AS delay_seconds",
+        f"date_from_unix_date(CAST(floor(slot.start / {_DAY_SECONDS}) AS int)) AS slot_date",
+        "local_seconds - slot.start AS delay_seconds",
     )
 
 
 def window_start(timetable: Timetable) -> Column:
     """A number that rises with the latest slot, of any feed group, at or before `received_at`."""
-    slot = _latest_slot(nested_literal(_described(timetable.slots), _SLOTS), timetable.zone)
-    return F.expr(f"CAST({slot}.start - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS bigint)")
+    return F.expr(let("seconds", _local_seconds(timetable.zone), _latest_slot(timetable.slots, "seconds")))["start"]
 
 
 def slot_coverage(ledger: DataFrame, registry: Registry, timetable: Timetable) -> DataFrame:
