@@ -13,13 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.dates import days_up_to, utc_now
+from feedweir.functions.dates import days_up_to, parse_request_date, utc_now
 from feedweir.operators import ledger, quarantine, reports, timetable
 from feedweir.plans import archive, intake, maintenance, monitoring, queue, runs, tables
 from feedweir.plans.bulk import BulkChanges
 from feedweir.presets import COMPANY_FEEDS
 from feedweir.queries.catalog import QUERIES, describe_queries, run_query
-from feedweir.registry import read_feeds
+from feedweir.registry import UnknownName, read_feeds
 from feedweir.schemas import CONTROL_TABLES, DELIVERIES, LEDGER, QUEUE, REGISTRY, REPLAYS, ROW_COUNTS, SCHEMAS, SUMMARY
 from feedweir.session import build_session
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, Settings
@@ -150,7 +150,7 @@ class Commands:
         if self.args.name is None:
             print(describe_queries())
             return None
-        result = run_query(self.warehouse.spark, self.args.name, self.warehouse.root, self._day, self._now)
+        result = run_query(self.warehouse.spark, self.args.name, self.warehouse.data_dir, self._day, self._now)
         if self.args.output is None:
             return result
         result.write.parquet(self.args.output)
@@ -176,6 +176,14 @@ def _by_status(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("status").agg(F.count("*").alias("runs"), *totals).orderBy("status")
 
 
+def _request_date(text: str) -> str:
+    try:
+        parse_request_date(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text} is not a date written as ddMMyyyy") from None
+    return text
+
+
 _ARGUMENTS = {
     "path": {"help": "a file or folder that Spark can read"},
     "table": {"help": "a table name in lower case"},
@@ -186,7 +194,7 @@ _ARGUMENTS = {
     "name": {"nargs": "?", "choices": list(QUERIES), "metavar": "name", "help": "the query to run"},
     "--output": {"help": "write the whole result as Parquet into this new folder"},
     "--context": {"default": timetable.SCHEDULER_CONTEXT, "help": "the caller's name in the ledger"},
-    "--date": {"help": "the day as ddMMyyyy; by default the configured day, else today"},
+    "--date": {"type": _request_date, "help": "the day as ddMMyyyy; by default the configured day, else today"},
     "--days": {"type": int, "default": BACKFILL_DAYS, "help": "how many days to load"},
     "--feeds": {"nargs": "+", "help": "load only these feeds"},
     "--force": {"action": "store_true", "help": "run even where the ledger shows the scope as done"},
@@ -236,11 +244,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedweir").setLevel(logging.INFO)
     settings = Settings.from_json(args.settings.read_text()) if args.settings else DEFAULTS
-    report = args.command(Commands(Warehouse(build_session(), args.warehouse, args.seed), settings, args))
+    try:
+        report = args.command(Commands(Warehouse(build_session(), args.warehouse, args.seed), settings, args))
+    except (UnknownName, FileNotFoundError) as mistake:
+        parser.error(str(mistake))
     if report is not None:
         report.show(args.show, truncate=80)
     return 0

@@ -30,7 +30,7 @@ class BulkChanges:
     def __init__(self, warehouse: Warehouse, table: str, bulk: DataFrame):
         self._warehouse = warehouse
         self._bulk = bulk
-        self.spec = warehouse.registry.tables[table]
+        self.spec = warehouse.registry.table(table)
         self.batches = pin(batches.describe_batches(bulk, self.spec))
         self._batch_count, self._row_count = self.batches.selectExpr("count(*)", "coalesce(sum(total_rows), 0)").first()
         self._table = SplitTable(warehouse.read(table), bulk, self.spec, self._row_count)

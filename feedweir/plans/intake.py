@@ -38,10 +38,7 @@ def due_requests(
     """A request per day and feed, of `feeds` or of all, whose scope is not done yet or is forced."""
     expected = ledger.expected_feeds(warehouse.spark, warehouse.registry)
     if feeds is not None:
-        names = {feed.lower() for feed in feeds}
-        if unknown := names - {spec.name for spec in warehouse.registry.feeds}:
-            raise ValueError(f"the registry has no feed named {', '.join(sorted(unknown))}")
-        expected = expected.where(is_for(*names))
+        expected = expected.where(is_for(*warehouse.registry.named(feeds)))
     requests = expected.select(
         "feed_name",
         F.explode(date_array(days)).alias("requested_date"),

@@ -72,6 +72,6 @@ def compact(warehouse: Warehouse, name: str) -> None:
 def bucket(warehouse: Warehouse, table: str, buckets: int) -> None:
     """Store a table in buckets of its key from now on. It is shuffled this once, and by no later merge."""
     registry = warehouse.registry
-    bucketed = replace(registry.tables[table], buckets=buckets)
+    bucketed = replace(registry.table(table), buckets=buckets)
     register(warehouse, (bucketed if spec.name == table else spec for spec in registry.feeds), registry.owner.name)
     compact(warehouse, table)

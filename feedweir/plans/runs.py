@@ -58,7 +58,7 @@ def load_day(
     `force` loads the day's deliveries again, even where their scope is done.
     """
     day = requested_day(request_date, settings)
-    wanted = F.lit(True) if feeds is None else is_for(*(feed.lower() for feed in feeds))
+    wanted = F.lit(True) if feeds is None else is_for(*warehouse.registry.named(feeds))
     deliveries = _deliveries(warehouse, [day], wanted, force)
     return load_deliveries(warehouse, deliveries, days=[day], now=now, settings=settings).where("status IS NOT NULL")
 

@@ -45,8 +45,8 @@ def ingest_table(
 
     Orphans go to the queue. A failed delivery changes nothing and is listed with its error.
     """
-    registry, stored = warehouse.registry, warehouse.read(table)
-    spec = registry.tables[table]
+    registry = warehouse.registry
+    spec, stored = registry.table(table), warehouse.read(table)
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
         screened, runs = judge_table(warehouse, table, deliveries, scratch, settings)
         accepted, change_rows = accepted_payloads(screened, runs)
@@ -65,9 +65,9 @@ def rebuild_table(warehouse: Warehouse, table: str, settings: Settings = DEFAULT
     """Replace a lost table by what its archived payloads add up to, and return it.
 
     Payloads that fail validation are left out whole and listed with their errors. Orphans are left out
-    too; they were queued when their payload first came.
+    too; they were queued when their payload first came. Rows whose payloads have been purged do not come back.
     """
-    spec = warehouse.registry.tables[table]
+    spec = warehouse.registry.table(table)
     archived = warehouse.read(ARCHIVE).where(is_for(table)).withColumnRenamed("payload", "body")
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
         screened = scratch.keep(screen_payloads(spread(archived), warehouse.registry, settings))

@@ -20,6 +20,10 @@ RESERVED_COLUMNS = frozenset(
 )
 
 
+class UnknownName(ValueError):
+    """A feed, feed group or table was asked for that the registry does not have."""
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     """A column of a stored table. `max_length` limits text, in code points."""
@@ -87,9 +91,7 @@ class Registry:
     def __init__(self, feeds: Iterable[TableSpec], owner: str = COMPANY_TABLE):
         self.feeds = tuple(sorted(feeds, key=lambda spec: spec.load_rank))
         self.tables = {spec.name: spec for spec in self.feeds if spec.columns}
-        if owner not in self.tables:
-            raise ValueError(f"the owner table {owner} is not a stored table")
-        self.owner = self.tables[owner]
+        self.owner = self.table(owner)
         for spec in self.tables.values():
             self._check(spec)
 
@@ -117,11 +119,24 @@ class Registry:
         """The stored tables whose payloads can break a foreign key: parents, and tables with strict links."""
         return [*self.parents, *filter(self.strict_links, self.tables.values())]
 
+    def table(self, name: str) -> TableSpec:
+        """A stored table, by a name that a caller gave."""
+        if name not in self.tables:
+            raise UnknownName(f"the registry has no stored table named {name}")
+        return self.tables[name]
+
+    def named(self, feeds: Iterable[str]) -> list[str]:
+        """Feed names that a caller gave, in lower case."""
+        names = [feed.lower() for feed in feeds]
+        if unknown := set(names) - {spec.name for spec in self.feeds}:
+            raise UnknownName(f"the registry has no feed named {', '.join(sorted(unknown))}")
+        return names
+
     def group(self, feed_group: str) -> list[str]:
         """The feeds that follow one timetable."""
         feeds = [spec.name for spec in self.feeds if spec.feed_group == feed_group]
         if not feeds:
-            raise ValueError(f"no feed is in the group {feed_group}")
+            raise UnknownName(f"no feed is in the group {feed_group}")
         return feeds
 
     def only(self, table: str) -> Registry:

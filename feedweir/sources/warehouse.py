@@ -73,6 +73,8 @@ class Warehouse:
         self._given_registry = registry
         self._publishing = threading.Lock()
         self.refresh()
+        if self._seed and not self._seed.has(""):
+            raise FileNotFoundError(f"the seed folder {self._seed.path} does not exist")
         self._origin = Warehouse(spark, self._seed.path) if self._seed and self._seed.has(_INDEX_FOLDER) else None
 
     @classmethod
@@ -84,6 +86,11 @@ class Warehouse:
     def root(self) -> str:
         return self._root.url
 
+    @property
+    def data_dir(self) -> str:
+        """The folder from which a copy of this warehouse starts: its seed for as long as nothing is published."""
+        return self._seed.path if self._seed and not self._number else self.root
+
     @cached_property
     def registry(self) -> Registry:
         return self._given_registry or Registry.from_table(self.read(REGISTRY))

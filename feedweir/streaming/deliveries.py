@@ -65,7 +65,7 @@ def ingest_table(
     and a late delivery changes only the columns that no later one has written.
     """
     warehouse = job.warehouse
-    spec = warehouse.registry.tables[table]
+    spec = warehouse.registry.table(table)
     writes_table = f"{job.name}_writes"
 
     def merge_late(changes: DataFrame, change_rows: int, release: Release) -> None:

@@ -58,3 +58,26 @@ def test_the_standard_feeds_are_registered_with_the_columns_of_their_seed_tables
     registered = Warehouse(spark, str(tmp_path)).registry.feeds
     for ours, given in zip(registered, Warehouse.copy_of(spark, data_dir).registry.feeds, strict=True):
         assert ours == replace(given, columns=tuple(replace(it, max_length=None) for it in given.columns))
+
+
+def test_a_query_sees_the_seed_before_anything_is_published(spark, data_dir, tmp_path):
+    output = str(tmp_path / "report")
+    main(["--warehouse", str(tmp_path / "warehouse"), "--seed", data_dir, "query", "run_history", "--output", output])
+    assert spark.read.parquet(output).count() == 10
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("load --date 2024-03-30", "ddMMyyyy"),
+        ("load --feeds Bord", "no feed named bord"),
+        ("cycle evening eod_primary", "no feed is in the group evening"),
+        ("rebuild finance_bs", "no stored table named finance_bs"),
+        ("--seed /no/such/folder counts", "does not exist"),
+    ],
+)
+def test_a_mistake_is_named_and_nothing_is_written(spark, data_dir, tmp_path, capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        main(["--warehouse", str(tmp_path / "warehouse"), "--seed", data_dir, *arguments.split()])
+    assert complaint in capsys.readouterr().err
+    assert not (tmp_path / "warehouse").exists()
