@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
@@ -43,6 +43,11 @@ def days_up_to(last_day: date, days: int) -> list[date]:
     return [last_day - timedelta(days=back) for back in reversed(range(days))]
 
 
+def requested_days(rows: DataFrame) -> list[date]:
+    """The distinct values of `requested_date`. The calendar, not the number of rows, bounds how many there are."""
+    return sorted(rows.agg(F.collect_set("requested_date")).first()[0])
+
+
 def date_array(days: Iterable[date]) -> Column:
     return constant([day.isoformat() for day in days], "array<date>")
 

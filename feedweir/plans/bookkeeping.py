@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.dates import requested_days
 from feedweir.operators import ledger
 from feedweir.operators.joins import latest_by, union_all
 from feedweir.operators.ordered import numbered
@@ -43,7 +44,7 @@ def _with_run_ids(warehouse: Warehouse, scopes: DataFrame) -> DataFrame:
 
 def _publish(warehouse: Warehouse, scopes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Update the days of `scopes`. Returns the whole ledger with the marker that `update` adds as its last column."""
-    (days,) = scopes.agg(F.collect_set("requested_date")).first()
+    days = requested_days(scopes)
     runs, on_days = warehouse.read(LEDGER), F.col("requested_date").isin(days)
     marked = pin(update(runs.where(on_days)))
     with warehouse.release() as release:

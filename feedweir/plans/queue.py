@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.dates import requested_days
 from feedweir.operators import alerts, quarantine
 from feedweir.operators.joins import lookup, spread
 from feedweir.operators.merge import UPSERTS
@@ -27,6 +28,16 @@ from feedweir.sources.scratch import Scratch, pin
 from feedweir.sources.warehouse import Release, Warehouse
 
 
+def _identities_at_stake(warehouse: Warehouse, parked: DataFrame, spec: TableSpec) -> DataFrame:
+    """The identities of the entries that can equal a parked row: same table and date, and owner missing too."""
+    registry = warehouse.registry.only(spec.name)
+    same_days = warehouse.read(QUEUE).where(is_for(spec.name) & F.col("requested_date").isin(requested_days(parked)))
+    entries = quarantine.with_payload_key(spread(same_days), registry.owner)
+    waiting = lookup(entries, warehouse.owner_keys(), [registry.owner_key], "left_anti")
+    staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry)
+    return quarantine.queued_identities(staged, registry)
+
+
 def park_rows(
     warehouse: Warehouse, release: Release, parked: DataFrame, spec: TableSpec, now: datetime, at_most: int
 ) -> DataFrame:
@@ -41,11 +52,7 @@ def park_rows(
     rows = quarantine.with_row_payload(parked, registry).select(*quarantine.IDENTITY, "row_payload", "batch", "row_seq")
     fresh = quarantine.first_of_each_identity(rows, "batch", "row_seq")
     if warehouse.exists(QUEUE):
-        # An entry can only equal a parked row if its owner is missing too, which is much cheaper to find out.
-        entries = quarantine.with_payload_key(spread(warehouse.read(QUEUE).where(is_for(spec.name))), registry.owner)
-        waiting = lookup(entries, warehouse.owner_keys(), [registry.owner_key], "left_anti")
-        staged = quarantine.stage_entries(waiting.select(*quarantine.IDENTITY, "row_payload"), registry)
-        fresh = quarantine.not_yet_queued(fresh, quarantine.queued_identities(staged, registry))
+        fresh = quarantine.not_yet_queued(fresh, _identities_at_stake(warehouse, parked, spec))
     last_id = warehouse.highest(QUEUE, "reject_id")
     fresh = numbered(fresh, "reject_id", "batch", "row_seq", after=last_id, at_most=at_most)
     return release.append(QUEUE, quarantine.as_entries(fresh, registry, now))

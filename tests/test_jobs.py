@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from feedweir import ColumnSpec, ForeignKey, Registry, Settings, TableSpec, Warehouse
 from feedweir.plans import archive, bookkeeping, maintenance, monitoring, queue, tables
 from feedweir.plans.bulk import BulkChanges
@@ -126,6 +128,12 @@ def test_migration_creates_missing_control_tables_and_can_be_repeated(spark, tmp
     assert monitoring.check_health(warehouse, TODAY).first().overall_status == "healthy"
 
 
+def test_a_column_type_that_no_feed_can_fill_is_refused_at_registration(spark, tmp_path):
+    columns = (ColumnSpec("fincode", "bigint"), ColumnSpec("listed", "boolean"), ColumnSpec("flag", "string"))
+    with pytest.raises(ValueError, match="boolean"):
+        maintenance.register(Warehouse(spark, str(tmp_path)), [TableSpec("Company_master", ("fincode",), columns)])
+
+
 def test_refreshing_one_date_replaces_its_row_and_leaves_the_others(warehouse_of, tmp_path):
     days = [TODAY - timedelta(days=back) for back in range(3)]
     warehouse = warehouse_of(ingestion_runs=[run(n, "SUCCESS", requested_date=days[n]) for n in range(2)])

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from feedweir import Warehouse
 from feedweir.operators.screening import screen_deliveries
 from feedweir.operators.staging import staged_rows, typed_rows
+from feedweir.plans.maintenance import register
 from feedweir.plans.verdicts import judge_deliveries
+from feedweir.presets import COMPANY_FEEDS
+from feedweir.registry import ColumnSpec
 from feedweir.schemas import DELIVERIES
 from tests.support import rows_of
 from tests.worlds import body, companies, delivery, in_order, write_world
@@ -83,3 +88,33 @@ def test_the_first_spelling_of_a_column_wins_in_every_row_of_a_large_payload(war
     staged = staged_rows(screen_deliveries(warehouse.read(DELIVERIES), registry), registry)
     typed = typed_rows(staged, registry.tables["resultsf_ind_ex1"])
     assert dict(rows_of(typed.groupBy("debt_equity_ratio").count())) == {1.5: 1, None: 40_000}
+
+
+def test_each_link_table_is_checked_against_its_own_second_parent(warehouse_of):
+    stored = ("stockexchangemaster", "registrarmaster", "company_master", "registrardata", "complistings")
+    feeds = [
+        replace(spec, columns=(*(ColumnSpec(name, "bigint") for name in spec.key), ColumnSpec("flag", "string")))
+        for spec in COMPANY_FEEDS
+        if spec.name in stored
+    ]
+    warehouse = warehouse_of(
+        company_master=companies(1),
+        stockexchangemaster=[{"stk_id": 7}],
+        feed_deliveries=in_order(
+            delivery("Registrardata", {"fincode": 1, "registrarno": 8, "flag": "A"}),
+            delivery("Registrardata", {"fincode": 1, "registrarno": 7, "flag": "A"}),
+            delivery("Registrardata", {"fincode": 2, "registrarno": 7, "flag": "A"}),
+            delivery("Complistings", {"fincode": 1, "stk_id": 8, "flag": "A"}),
+            delivery("Registrarmaster", {"registrarno": 8, "flag": "D"}),
+            delivery("Stockexchangemaster", {"stk_id": 8, "flag": "D"}),
+        ),
+    )
+    register(warehouse, feeds)
+    link = warehouse.spark.sql("SELECT 1L AS fincode, 8L AS registrarno, 'A' AS flag")
+    with warehouse.release() as release:
+        release.replace("registrarmaster", link.drop("fincode"))
+        release.replace("registrardata", link)
+
+    runs = judge_deliveries(warehouse, warehouse.read(DELIVERIES))
+    failed_steps = [step for _, step in sorted(rows_of(runs.select("delivery_id", "failed_step")))]
+    assert failed_steps == [None, "reference", None, "reference", "reference", None]
