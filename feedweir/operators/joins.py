@@ -32,7 +32,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores before heavy work, unless their files give every core a task already."""
+    """Share rows among all cores before work on JSON, unless their files give every core a task already."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if not rows.isStreaming:

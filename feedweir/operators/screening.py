@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from feedweir.operators.payloads import is_answered, shape, with_records, with_t
 from feedweir.operators.staging import staged_rows, with_converted_columns
 from feedweir.operators.validation import with_findings
 from feedweir.registry import Registry
+from feedweir.session import side_by_side
 from feedweir.settings import DEFAULTS, Settings
 
 VERDICT = ("status", "failed_step", "error_message")
@@ -132,18 +134,20 @@ def classify(screened: DataFrame, tables: StoredTables, registry: Registry, fed:
 
     `fed` names the tables that the deliveries are for. `screened` is read several times and should be materialized.
     """
-    checks = (
-        (restricted_deletes, [spec.name for spec in registry.parents if spec.name in fed]),
-        (unknown_parents, [name for name in fed if registry.strict_links(registry.tables[name])]),
-    )
-    key_breakers = []
-    for check, names in checks:
-        if names:
-            rows = staged_rows(screened.where(F.col("table_name").isin(names)), registry, "delivery_id")
-            key_breakers.append(check(with_links(rows, registry), tables, registry, "delivery_id"))
+
+    def breakers_of(check: Callable[..., DataFrame], names: list[str]) -> DataFrame:
+        rows = staged_rows(screened.where(F.col("table_name").isin(names)), registry, "delivery_id")
+        return check(with_links(rows, registry), tables, registry, "delivery_id")
+
+    checked_by = {
+        restricted_deletes: [spec.name for spec in registry.parents if spec.name in fed],
+        unknown_parents: [name for name in fed if registry.strict_links(registry.tables[name])],
+    }
+    checks = (partial(breakers_of, check, names) for check, names in checked_by.items() if names)
+    run_count, *key_breakers = side_by_side(screened.sparkSession, screened.count, *checks)
 
     by_feed = OrderedGroups(["feed_name"], ["received_at", "delivery_id"])
-    runs = by_feed.split(screened.drop("converted"), screened.count())
+    runs = by_feed.split(screened.drop("converted"), run_count)
     if key_breakers:
         runs = refuse(runs, union_all(key_breakers))
     return skip_repeats(runs, by_feed).drop(by_feed.slice_column)

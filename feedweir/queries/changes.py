@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.operators import batches, capacity, merge
-from feedweir.operators.joins import lookup, spread
+from feedweir.operators.joins import lookup
 from feedweir.plans.bulk import BulkChanges
 from feedweir.queries import NOW, PRICES
 from feedweir.queries.inputs import price_batches, price_changes
@@ -99,7 +99,7 @@ def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one upsert that wins each key in each batch."""
     _, spec, bulk = _inputs(spark, data_dir)
     rows = bulk.select("batch_id", "row_seq", *spec.column_names)
-    winners = merge.winning_upserts(batches.as_changes(spread(rows)), spec)
+    winners = merge.winning_upserts(batches.as_changes(rows), spec)
     return winners.select(F.col("batch").alias("batch_id"), "row_seq", *spec.column_names, "contenders")
 
 
@@ -115,7 +115,7 @@ def upsert_supplied_columns(
     """The prices after all upserts, taken as one very large batch that supplies only `columns`."""
     warehouse, spec, bulk = _inputs(spark, data_dir)
     one_batch = {"row_seq": F.struct("batch", "row_seq"), "batch": F.lit(0)}
-    changes = batches.as_changes(spread(bulk)).withColumns(one_batch)
+    changes = batches.as_changes(bulk).withColumns(one_batch)
     return merge.upsert_batch(warehouse.read(PRICES), changes, spec, columns)
 
 
