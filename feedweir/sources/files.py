@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from functools import cached_property
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,11 @@ class Folder:
         """The path with its scheme, which means the same to every process and library."""
         return self._files.makeQualified(self._as_path(self.path)).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The folder as Arrow addresses it, for tasks that open files themselves."""
+        return quote(self.url.replace("s3a://", "s3://", 1), safe="/:@")
+
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 

@@ -42,11 +42,6 @@ def _from_name(name: str) -> str:
     return "" if name == _EMPTY_NAME else unquote(name)
 
 
-def _arrow_uri(spark: SparkSession, root: str) -> str:
-    """The folder as Arrow addresses it. A path without a scheme means Spark's file system, not an executor's disk."""
-    return quote(Folder(spark, root).url.replace("s3a://", "s3://", 1), safe="/:@")
-
-
 def land_payloads(deliveries: DataFrame, root: str) -> int:
     """Write each delivery's body as a UTF-8 file and return the number of files. The last arrival wins a path.
 
@@ -55,7 +50,7 @@ def land_payloads(deliveries: DataFrame, root: str) -> int:
     bodies = deliveries.where("body IS NOT NULL").select(*_FOLDER, "feed_name", "received_at", "delivery_id", "body")
     file = [*_FOLDER, "feed_name"]
     winners = latest_by(bodies, file, "received_at", "delivery_id").select(*file, "body")
-    uri = _arrow_uri(deliveries.sparkSession, root)
+    uri = Folder(deliveries.sparkSession, root).arrow_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = fs.FileSystem.from_uri(uri)
@@ -73,7 +68,7 @@ def land_payloads(deliveries: DataFrame, root: str) -> int:
 def _descend(folders: DataFrame, root: str, wanted: fs.FileType) -> DataFrame:
     """List folders, given as `path`, their names below `root`. Returns `path`, decoded `names` and `size`."""
     listed = pa.schema({"path": pa.list_(pa.string()), "names": pa.list_(pa.string()), "size": pa.int64()})
-    uri = _arrow_uri(folders.sparkSession, root)
+    uri = Folder(folders.sparkSession, root).arrow_uri
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = fs.FileSystem.from_uri(uri)
@@ -104,7 +99,7 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def with_body(found: DataFrame, root: str) -> DataFrame:
     """Replace `path` by `body`, the file's text; null if there is no file or it is not UTF-8."""
-    uri = _arrow_uri(found.sparkSession, root)
+    uri = Folder(found.sparkSession, root).arrow_uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = fs.FileSystem.from_uri(uri)

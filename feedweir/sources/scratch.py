@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedweir.functions.sql import Sql
 from feedweir.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,6 +52,9 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._folder.remove()
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -58,3 +62,8 @@ class Scratch:
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def measure(self, rows: DataFrame, /, **aggregates: Sql) -> tuple[DataFrame, dict]:
+        """Keep `rows`, and return the values of some aggregates over them as well."""
+        kept = self.keep(rows)
+        return kept, kept.selectExpr(*(f"{value} AS {name}" for name, value in aggregates.items())).first().asDict()
