@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import bounds_of, map_texts, places_in
+from feedweir.llm.batches import bounds_of, map_texts
 from feedweir.llm.dedup.classes import first_of_class
 from feedweir.llm.dedup.links import Likeness
 from feedweir.llm.dedup.minhash import band_keys
-from feedweir.llm.hashing import GOLDEN, mixed, prefix_hashes, words_of
+from feedweir.llm.dedup.shingles import shingle_columns
+from feedweir.llm.hashing import GOLDEN, Words, mixed, prefix_hashes, words_of
 from feedweir.llm.rows import WORD, clean_text, identity, packed, unpacked
 from feedweir.operators.joins import earliest_by, lookup
 from feedweir.sources.scratch import Scratch, pin
@@ -86,7 +87,7 @@ def drop_near_duplicates(
 def _classes(docs: DataFrame, threshold: float, width: int, miss_rate: float, doc_id: str, text: str) -> DataFrame:
     """`place`, the `first` place in its class, and the rows that have it, for documents that may not be alone."""
     collections = collections_needed(threshold, miss_rate)
-    likeness = Likeness(partial(_shingles, width), Fraction(str(threshold)), BLOCK_BYTES)
+    likeness = Likeness(_symbols, width, Fraction(str(threshold)), BLOCK_BYTES)
     worded = docs.where(F.col(text).rlike(WORD))
     items = worded.select(identity(doc_id, text).alias("place"), clean_text(text).alias("text"))
     with Scratch(docs.sparkSession) as scratch:
@@ -95,25 +96,21 @@ def _classes(docs: DataFrame, threshold: float, width: int, miss_rate: float, do
         return pin(classes.groupBy("place", "first").agg(F.count("*").alias("repeats")))
 
 
-def _shingles(width: int, text: str) -> set[bytes]:
-    words = text.encode().lower().split()
-    return set(map(b" ".join, zip(*(words[shift:] for shift in range(min(width, len(words)))), strict=False)))
+def _words(texts: pa.Array) -> Words:
+    return words_of(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+
+
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = _words(texts)
+    return words.codes + 1, words.counts
 
 
 def _shingle_hashes(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all shingles, repeats included, and how many each text has."""
-    words = words_of(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+    words = _words(texts)
     prefixes, bounds = prefix_hashes(words.distinct)
-    # Each text is followed by blanks, which fill up the one shingle of a short text.
-    starts = bounds_of(words.counts + width - 1)
-    spaced = np.zeros(starts[-1] + width, np.uint64)
-    places = np.repeat(starts[:-1], words.counts) + places_in(words.counts)
-    spaced[places] = mixed(prefixes[bounds[1:] - 1])[words.codes]
-    hashes = np.zeros(starts[-1], np.uint64)
-    for shift in range(width):
-        hashes = hashes * GOLDEN + spaced[shift : shift + len(hashes)]
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    return mixed(hashes[np.repeat(starts[:-1], counts) + places_in(counts)]), counts
+    columns, starts, counts = shingle_columns(mixed(prefixes[bounds[1:] - 1])[words.codes], words.counts, width)
+    return mixed(reduce(lambda hashes, column: hashes * GOLDEN + column, columns)[starts]), counts
 
 
 def _set_sizes(width: int, texts: pa.Array) -> pa.Array:

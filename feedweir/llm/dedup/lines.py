@@ -16,6 +16,7 @@ from feedweir.llm.batches import bytes_of
 from feedweir.llm.dedup.classes import first_of_class
 from feedweir.llm.dedup.links import Likeness
 from feedweir.llm.dedup.minhash import band_keys
+from feedweir.llm.dedup.shingles import shingle_columns
 from feedweir.llm.hashing import GOLDEN
 from feedweir.llm.rows import clean_text, identity, packed, unpacked
 from feedweir.operators.joins import lookup
@@ -54,7 +55,7 @@ def dedup_lines(
     and text are one document, and all get its result.
     """
     bands = bands_needed(threshold, recall)
-    likeness = Likeness(partial(_shingles, width), Fraction(str(threshold)), BLOCK_BYTES)
+    likeness = Likeness(_symbols, width, Fraction(str(threshold)), BLOCK_BYTES)
     lines = docs.select(identity(doc_id, text).alias("document"), F.split(text, "\n").alias("lines"))
     lines = lines.select("document", F.posexplode_outer("lines").alias("number", "line"))
     items = lines.where(F.btrim("line", F.lit(_WHITE_SPACE)) != "").select(
@@ -82,19 +83,16 @@ def dedup_lines(
     )
 
 
-def _shingles(width: int, line: str) -> set[str]:
-    return {line[start : start + width] for start in range(max(len(line) - width + 1, 1))}
+def _symbols(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    code_points = np.frombuffer(str(bytes_of(lines)[0], "utf-8").encode("utf-32-le"), np.uint32)
+    return code_points + 1, pc.utf8_length(lines).to_numpy()
 
 
 def _line_keys(width: int, bands: int, lines: pa.Array) -> np.ndarray:
-    # No line holds a line feed, so it can fill up the one shingle of a short line.
-    lines = pc.utf8_rpad(lines, width, "\n")
-    lengths = pc.utf8_length(lines).to_numpy()
-    characters = np.frombuffer(str(bytes_of(lines)[0], "utf-8").encode("utf-32-le"), np.uint32)
-    hashes = np.ones(len(characters) - width + 1, np.uint32)
-    for shift in range(width):
-        hashes += characters[shift : shift + len(hashes)]
+    columns, starts, counts = shingle_columns(*_symbols(lines), width)
+    hashes = np.zeros_like(columns[0])
+    for column in columns:
+        hashes += column
         hashes *= _MULTIPLIER
         hashes ^= hashes >> 15
-    across_lines = np.cumsum(lengths[:-1])[:, None] - np.arange(1, width)
-    return band_keys(np.delete(hashes, across_lines.ravel()), lengths - width + 1, bands, ROWS_PER_BAND)
+    return band_keys(hashes[starts], counts, bands, ROWS_PER_BAND)

@@ -14,30 +14,38 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache, partial
+from functools import partial
+from itertools import accumulate, islice, pairwise
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import gathered, map_groups
+from feedweir.llm.batches import bounds_of, gathered, map_groups
+from feedweir.llm.dedup.shingles import shingle_columns
 from feedweir.operators.joins import broadcast_if_small, lookup
 from feedweir.sources.scratch import Scratch
 
 ANCHORS = 16
 BLOCK_TEXTS = 2_000
 
+# Small tiles are shingled together, about this many characters at a time.
+_SHINGLED_AT_ONCE = 2**16
 _ROOTS = pa.schema({"node": pa.int64(), "root": pa.int64(), "tile": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """Texts are linked if the Jaccard similarity of their `shingles` reaches `threshold`.
+    """Texts are linked if the Jaccard similarity of their runs of `width` symbols reaches `threshold`.
 
+    `symbols` gives the symbols of some texts end to end, as numbers from 1, and how many each text has.
     A task holds the shingles of two blocks, each of about `block_bytes` of text.
     """
 
-    shingles: Callable[[str], set]
+    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    width: int
     threshold: Fraction
     block_bytes: int
 
@@ -120,14 +128,26 @@ def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _report_roots(likeness: Likeness, tiles: Iterator[list[dict]]) -> Iterator[pa.RecordBatch]:
-    for rows in gathered((row for tile in tiles for row in _roots(tile, likeness)), lambda _: 1, 10_000):
+    def rooted() -> Iterator[tuple[int, int, int]]:
+        for held in gathered(tiles, lambda tile: sum(len(row["text"]) for row in tile), _SHINGLED_AT_ONCE):
+            # Anchors come first, and so become roots.
+            held = [sorted(tile, key=lambda row: (not row["anchor"], row["node"])) for tile in held]
+            sets = _ShingleSets([row["text"] for tile in held for row in tile], likeness)
+            for tile, start in zip(held, bounds_of(list(map(len, held))).tolist(), strict=False):
+                yield from _roots(tile, partial(sets.linked, start))
+
+    for rows in gathered(rooted(), lambda _: 1, 10_000):
         yield pa.record_batch(list(zip(*rows, strict=True)), _ROOTS)
 
 
-def _roots(tile: list[dict], likeness: Likeness) -> Iterator[tuple[int, int, int]]:
-    """Connect one tile. Sets of its texts are integers with a bit for each; anchors come first, and so become roots."""
-    tile.sort(key=lambda row: (not row["anchor"], row["node"]))
-    linked = _link_test([row["text"] for row in tile], likeness)
+def _places(bits: int) -> Iterator[int]:
+    while bits:
+        yield (bits & -bits).bit_length() - 1
+        bits &= bits - 1
+
+
+def _roots(tile: list[dict], linked: Callable[[int, list[int]], list[int]]) -> Iterator[tuple[int, int, int]]:
+    """Connect one tile. Sets of its texts are integers with a bit for each."""
     in_bucket, on_side = defaultdict(int), defaultdict(int)
     parent, members = list(range(len(tile))), [1 << place for place in range(len(tile))]
 
@@ -144,10 +164,12 @@ def _roots(tile: list[dict], likeness: Likeness) -> Iterator[tuple[int, int, int
             in_bucket[bucket] |= own
         on_side[row["side"]] |= own
         waiting &= ~on_side[row["side"]]
+        # The first candidate mostly settles it. If it does not, ever more are tried at once.
+        at_once = 1
         while waiting:
-            other = (waiting & -waiting).bit_length() - 1
-            waiting &= waiting - 1
-            if linked(other, place):
+            tried = list(islice(_places(waiting), at_once))
+            waiting, at_once = waiting & -2 << tried[-1], 8 * at_once
+            for other in linked(place, tried):
                 kept, merged = sorted((root_of(other), root_of(place)))
                 parent[merged] = kept
                 members[kept] |= members[merged]
@@ -155,25 +177,35 @@ def _roots(tile: list[dict], likeness: Likeness) -> Iterator[tuple[int, int, int
     return ((row["node"], tile[root_of(place)]["node"], row["tile"]) for place, row in enumerate(tile))
 
 
-def _link_test(texts: list[str], likeness: Likeness) -> Callable[[int, int], bool]:
-    """The exact test for two of `texts`.
-
-    Each set is held as its difference from the first one. Two sets differ just as their differences do, and
-    among near copies those are small.
-    """
-    base = likeness.shingles(texts[0])
-    top, bottom = likeness.threshold.as_integer_ratio()
-
-    @cache
-    def described(place: int) -> tuple[int, set]:
-        shingles = likeness.shingles(texts[place]) if place else base
-        return len(shingles), (shingles - base) | (base - shingles)
-
-    def linked(left: int, right: int) -> bool:
-        (left_size, left_changes), (right_size, right_changes) = described(left), described(right)
-        if bottom * min(left_size, right_size) < top * max(left_size, right_size):
-            return False
-        apart = len(left_changes) + len(right_changes) - 2 * len(left_changes & right_changes)
-        return bottom * (left_size + right_size - apart) >= top * (left_size + right_size + apart)
-
-    return linked
+class _ShingleSets:
+    """The sets of some texts. Shingles are numbered, not hashed, so that no two are ever confused."""
+
+    def __init__(self, texts: list[str], likeness: Likeness):
+        symbols, lengths = likeness.symbols(pa.array(texts, pa.large_string()))
+        columns, starts, counts = shingle_columns(symbols, lengths, likeness.width)
+        numbers, kinds, base = np.zeros(len(columns[0]), np.int64), 1, int(symbols.max()) + 1
+        for column in columns:
+            if kinds * base >= 2**63:
+                numbers, kinds = pd.factorize(numbers)[0], len(numbers)
+            numbers, kinds = numbers * base + column, kinds * base
+        numbers, distinct = pd.factorize(numbers[starts])
+
+        self._marks, self._sets = np.empty(len(distinct), np.int64), []
+        places = np.arange(len(numbers))
+        for start, end in pairwise(bounds_of(counts).tolist()):
+            own, at = numbers[start:end], places[start:end]
+            self._marks[own] = at
+            self._sets.append(own[self._marks[own] == at])
+        self._top, self._bottom = likeness.threshold.as_integer_ratio()
+
+    def linked(self, start: int, place: int, others: list[int]) -> list[int]:
+        """Those of the `others` that the text at `place` is linked with. Places count from the text at `start`."""
+        own, sets = self._sets[start + place], [self._sets[start + other] for other in others]
+        self._marks[own] = mark = -1 - start - place
+        sizes = list(map(len, sets))
+        common = np.add.reduceat(self._marks[np.concatenate(sets)] == mark, [0, *accumulate(sizes[:-1])], dtype=int)
+        return [
+            other
+            for other, size, shared in zip(others, sizes, common.tolist(), strict=True)
+            if self._bottom * shared >= self._top * (len(own) + size - shared)
+        ]
