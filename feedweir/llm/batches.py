@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.llm.rows import clean_text
@@ -17,6 +17,21 @@ from feedweir.llm.rows import clean_text
 CHUNK_BYTES = 2**20
 _ROWS_AT_ONCE = 64
 
+# The JVM and the worker both hold a batch, outside the heap. Spark's default of 64 MB suits narrow rows, not texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless it has been given a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold long texts."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and end of consecutive runs of items that weigh about `limit` together. No item is cut."""
@@ -57,6 +72,7 @@ def map_texts(
         for texts in batches:
             yield from map(function, chunks(texts, limit))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(by_chunk, returns)(clean_text(text))
 
 
@@ -93,4 +109,4 @@ def map_groups(
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return function(list(group) for _, group in groupby(each_row(batches), itemgetter(*keys)))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(by_group, schema)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), by_group, schema)

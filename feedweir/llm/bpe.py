@@ -23,10 +23,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import bounds_of, chunks, places_in, runs_of
+from feedweir.llm.batches import bounds_of, chunks, limit_batches, places_in, runs_of
 from feedweir.llm.rows import clean_text
 
 # The usual split pattern of byte-level vocabularies.
@@ -106,6 +106,7 @@ def _per_partition(vocabulary: Vocabulary, step: Callable, returns: str) -> Call
             for batch in batches:
                 yield from step(codec, batch)
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(run, returns)
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedweir.llm.batches import chunks, gathered, map_groups
+from feedweir.llm.batches import chunks, gathered, map_batches, map_groups
 
 # A task sorts about so many keys at once, before the shuffle and after it.
 KEYS_AT_ONCE = 1_000_000
@@ -33,9 +33,8 @@ def shared_buckets(texts: DataFrame, keys_of: KeysOf, total_keys: int) -> DataFr
     in all. A text that occurs more than once is always reported, if need be with a null bucket.
     """
     shard_bits = (total_keys // KEYS_AT_ONCE).bit_length() + 1
-    packs = texts.select("digest", "text").mapInArrow(
-        partial(_pack_keys, keys_of, shard_bits), "shard long, salt long, keys binary, digests binary"
-    )
+    pack = partial(_pack_keys, keys_of, shard_bits)
+    packs = map_batches(texts.select("digest", "text"), pack, "shard long, salt long, keys binary, digests binary")
     return map_groups(packs, ["shard", "salt"], _report_shared, "digest long, bucket long")
 
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import bounds_of, chunks, gathered, map_texts, places_in
+from feedweir.llm.batches import bounds_of, chunks, gathered, map_batches, map_texts, places_in
 from feedweir.llm.hashing import GOLDEN, mixed, prefix_hashes, words_of
 from feedweir.llm.rows import clean_text
 from feedweir.operators.joins import lookup, union_all
@@ -42,6 +42,8 @@ LEAST_EVIDENCE = 15
 _TOKEN_BITS = 21
 _START, _OTHER, _FIRST_EXPRESSION = 0, 1, 2
 
+_CHUNK_BYTES, _KEYS_AT_ONCE = 2**18, 2**20
+
 type _KeysOf = Callable[[pa.Array], np.ndarray]
 
 
@@ -182,19 +184,24 @@ def _last(grams: np.ndarray, tokens: int) -> np.ndarray:
 
 def _class_counts(examples: DataFrame, keys_of: _KeysOf) -> DataFrame:
     """How often `keys_of` yields each `key` for `ordinary` and for `toxic` texts."""
-    counted = examples.mapInArrow(partial(_count_keys, keys_of), "key long, is_toxic boolean, times long")
+    counted = map_batches(examples, partial(_count_keys, keys_of), "key long, is_toxic boolean, times long")
     return counted.groupBy("key").agg(
         F.expr("sum(if(is_toxic, 0, times)) AS ordinary"), F.expr("sum(if(is_toxic, times, 0)) AS toxic")
     )
 
 
 def _count_keys(keys_of: _KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for is_toxic in (False, True):
-            texts = batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic))
-            for parts in gathered(map(keys_of, chunks(texts, 2**18)), len, 2**21):
-                keys, times = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.record_batch({"key": keys, "is_toxic": np.full(len(keys), is_toxic), "times": times})
+    found = (
+        (is_toxic, keys_of(texts))
+        for batch in batches
+        for is_toxic in (False, True)
+        for texts in chunks(batch["text"].filter(pc.equal(batch["is_toxic"], is_toxic)), _CHUNK_BYTES)
+    )
+    for parts in gathered(found, lambda part: len(part[1]), _KEYS_AT_ONCE):
+        for is_toxic in {flag for flag, _ in parts}:
+            own = np.concatenate([keys for flag, keys in parts if flag == is_toxic])
+            keys, times = np.unique(own, return_counts=True)
+            yield pa.record_batch({"key": keys, "is_toxic": np.full(len(keys), is_toxic), "times": times})
 
 
 def _telling(counts: DataFrame, most: int) -> pd.Index:

@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import each_row
+from feedweir.llm.batches import each_row, map_batches
 from feedweir.llm.warc.records import index_line, page_record
 from feedweir.operators.joins import lookup
 from feedweir.sources.files import Folder
@@ -54,7 +54,7 @@ def write_archives(
     )
     target = Folder(spark, folder)
     write = partial(_write_packages, target.arrow_uri, captured_at, package_bytes)
-    packages = marked.mapInArrow(write, "path string, records long")
+    packages = map_batches(marked, write, "path string, records long")
     packages.write.parquet(f"{target.path}/{MANIFEST}")
     return spark.read.schema(packages.schema).parquet(f"{target.path}/{MANIFEST}")
 
