@@ -19,8 +19,8 @@ from feedweir.llm.batches import chunks, gathered, map_batches, map_groups
 # A task sorts about so many keys at once, before the shuffle and after it.
 KEYS_AT_ONCE = 1_000_000
 
-# Signatures pass over their shingles a hundred times, which is fast while those stay in the processor's cache.
-_CACHED_BYTES = 2**17
+# Signatures pass over their shingles many times, which is fast while those stay in the processor's cache.
+_CACHED_BYTES = 2**18
 _PACK = pa.schema({"shard": pa.int64(), "salt": pa.int64(), "keys": pa.binary(), "digests": pa.binary()})
 
 type KeysOf = Callable[[pa.Array], np.ndarray]

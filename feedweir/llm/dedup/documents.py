@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedweir.llm.batches import bounds_of, map_texts
 from feedweir.llm.dedup.classes import first_of_class
 from feedweir.llm.dedup.links import Likeness
-from feedweir.llm.dedup.minhash import band_keys
+from feedweir.llm.dedup.minhash import band_keys, signatures
 from feedweir.llm.dedup.shingles import shingle_columns
 from feedweir.llm.hashing import GOLDEN, Words, mixed, prefix_hashes, words_of
 from feedweir.llm.rows import WORD, clean_text, identity, packed, unpacked
@@ -121,6 +121,7 @@ def _set_sizes(width: int, texts: pa.Array) -> pa.Array:
 
 def _table_keys(width: int, collections: int, texts: pa.Array) -> np.ndarray:
     hashes, counts = _shingle_hashes(width, texts)
-    halves = band_keys(hashes.astype(np.uint32), counts, collections, HASHES_PER_COLLECTION)
+    minhashes = signatures(hashes.astype(np.uint32), counts, collections * HASHES_PER_COLLECTION)
+    halves = band_keys(minhashes, HASHES_PER_COLLECTION)
     left, right = np.triu_indices(collections, 1)
     return mixed(halves[:, left] * GOLDEN + halves[:, right])

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from feedweir.llm.batches import bytes_of
 from feedweir.llm.dedup.classes import first_of_class
 from feedweir.llm.dedup.links import Likeness
-from feedweir.llm.dedup.minhash import band_keys
+from feedweir.llm.dedup.minhash import band_keys, one_pass_signatures
 from feedweir.llm.dedup.shingles import shingle_columns
-from feedweir.llm.hashing import GOLDEN
+from feedweir.llm.hashing import GOLDEN_32
 from feedweir.llm.rows import clean_text, identity, packed, unpacked
 from feedweir.operators.joins import lookup
 from feedweir.sources.scratch import Scratch, pin
@@ -26,7 +26,6 @@ ROWS_PER_BAND = 6
 BLOCK_BYTES = 2**19
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_MULTIPLIER = np.uint32(GOLDEN >> 32)
 
 
 def bands_needed(threshold: float, recall: float) -> int:
@@ -48,8 +47,8 @@ def dedup_lines(
 
     Lines end at line feeds, and `removed_lines` holds their numbers from 0. A line's set holds its runs of `width`
     characters; a shorter line is its own shingle. Lines are linked if the Jaccard similarity of their sets is at
-    least `threshold`. A link right at the threshold is found with probability `recall`, and equal lines always.
-    Of all lines that links connect, the one that stays is the first in the document with the least id.
+    least `threshold`. A link right at the threshold is found with a probability of about `recall`, and equal
+    lines always. Of all lines that links connect, the first in the document with the least id stays.
 
     Blank lines stay, and so do null and empty texts. Null ids come after all others. Rows that repeat both id
     and text are one document, and all get its result.
@@ -93,6 +92,6 @@ def _line_keys(width: int, bands: int, lines: pa.Array) -> np.ndarray:
     hashes = np.zeros_like(columns[0])
     for column in columns:
         hashes += column
-        hashes *= _MULTIPLIER
+        hashes *= GOLDEN_32
         hashes ^= hashes >> 15
-    return band_keys(hashes[starts], counts, bands, ROWS_PER_BAND)
+    return band_keys(one_pass_signatures(hashes[starts], counts, bands * ROWS_PER_BAND), ROWS_PER_BAND)

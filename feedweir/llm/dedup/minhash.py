@@ -1,26 +1,53 @@
-"""MinHash signatures, and the keys that bands of them make."""
+"""MinHash signatures, and the keys that bands of them make.
+
+Signatures are computed from `shingles`, the 32-bit hashes of several sets end to end, and `counts`, the sets' sizes,
+none of which is 0. Two sets agree in a minhash with their Jaccard similarity as the probability.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
 from feedweir.llm.batches import bounds_of
-from feedweir.llm.hashing import mixed
+from feedweir.llm.hashing import GOLDEN_32, mixed
 
+_EMPTY = np.iinfo(np.uint32).max
 
-def band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """For each set, one key per band of `rows` minhashes.
 
-    `shingles` holds the 32-bit hashes of all sets end to end and `counts` their sizes, none of which is 0.
-    Two sets of Jaccard similarity s agree in a band with probability s ** rows.
-    """
+def signatures(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """A row of `size` independent minhashes for each set, at the price of as many passes."""
     starts = bounds_of(counts)[:-1]
-    multipliers = mixed(np.arange(bands * rows)).astype(np.uint32) | 1
-    permuted, minima = np.empty_like(shingles), np.empty((bands * rows, len(counts)), np.uint32)
-    for multiplier, least in zip(multipliers, minima, strict=True):
+    permuted, minima = np.empty_like(shingles), np.empty((size, len(counts)), np.uint32)
+    for multiplier, least in zip(mixed(np.arange(size)).astype(np.uint32) | 1, minima, strict=True):
         np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts, out=least)
+    return minima.T
+
+
+def one_pass_signatures(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """A row of `size` nearly independent minhashes for each set, from one permutation (Shrivastava, 2017).
+
+    The shingles are dealt into bins, and each bin keeps its least. An empty bin borrows from the first one that is
+    not empty, in an order of its own that is the same for all sets.
+    """
+    bins = (shingles * GOLDEN_32 >> 16) * np.uint32(size) >> 16
+    minima = np.full(len(counts) * size, _EMPTY, np.uint32)
+    np.minimum.at(minima, np.repeat(np.arange(len(counts)) * size, counts) + bins, shingles >> 1)
+
+    filled, empty = minima.copy(), np.flatnonzero(minima == _EMPTY)
+    own = empty % size
+    for lenders in np.argsort(mixed(np.arange(size * size)).reshape(size, size)).T:
+        if not len(empty):
+            break
+        filled[empty] = lent = minima[empty - own + lenders[own]]
+        still = np.flatnonzero(lent == _EMPTY)
+        empty, own = empty[still], own[still]
+    return filled.reshape(len(counts), size)
+
 
-    keys = mixed(np.arange(bands))[:, None]
-    for least in minima.reshape(rows, bands, len(counts)):
-        keys = mixed(keys ^ least)
-    return keys.T
+def band_keys(minhashes: np.ndarray, rows: int) -> np.ndarray:
+    """For each signature, one key for each band of so many rows."""
+    banded = minhashes.reshape(len(minhashes), rows, -1)
+    keys = mixed(np.arange(banded.shape[2]))
+    for row in range(rows):
+        keys = mixed(keys ^ banded[:, row])
+    return keys

@@ -12,6 +12,7 @@ from feedweir.llm.batches import bytes_of, places_in
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_32 = np.uint32(GOLDEN >> 32)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
