@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedweir.llm.batches import chunks, gathered, map_batches, map_groups
+from feedweir.llm.rows import clean_text
 
 # A task sorts about so many keys at once, before the shuffle and after it.
 KEYS_AT_ONCE = 1_000_000
@@ -34,7 +35,8 @@ def shared_buckets(texts: DataFrame, keys_of: KeysOf, total_keys: int) -> DataFr
     """
     shard_bits = (total_keys // KEYS_AT_ONCE).bit_length() + 1
     pack = partial(_pack_keys, keys_of, shard_bits)
-    packs = map_batches(texts.select("digest", "text"), pack, "shard long, salt long, keys binary, digests binary")
+    sent = texts.select("digest", clean_text("text").alias("text"))
+    packs = map_batches(sent, pack, "shard long, salt long, keys binary, digests binary")
     return map_groups(packs, ["shard", "salt"], _report_shared, "digest long, bucket long")
 
 

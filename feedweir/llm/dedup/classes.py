@@ -15,40 +15,32 @@ from feedweir.sources.scratch import Scratch
 def first_of_class(items: DataFrame, keys_of: KeysOf, keys: int, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """`place` and `first`, the least place in its class, for `items` of `place` and `text`.
 
-    A class holds the texts that are equal, or connected by pairs that share one of their `keys` keys and pass
-    `likeness`. Items that are left out are alone in their class. The result reads from `scratch`.
+    A class holds the texts that are equal, or connected by pairs that share a key and pass `likeness`. There are
+    about `keys` keys in all. Items that are left out are alone in their class. The result reads from `scratch`.
     """
     items = items.select("place", "text", F.xxhash64("text").alias("digest"))
-    suspects, count = _suspects(shared_buckets(items, keys_of, keys * items.count()), scratch)
+    suspects = _suspects(shared_buckets(items, keys_of, keys), scratch)
 
     # The short digest only leads back to the texts. Texts that it confuses are told apart from here on.
-    copies = lookup(items, suspects.select("digest"), ["digest"], "left_semi", count)
-    copies = scratch.keep(copies.withColumn("fingerprint", F.unhex(F.sha2("text", 256))))
+    copies = lookup(items, suspects.select("digest", "neighbourhood"), ["digest"], "inner", suspects.count())
+    to_compare = F.when(F.isnotnull("neighbourhood"), F.col("text"))
+    copies = scratch.keep(copies.withColumns({"fingerprint": F.unhex(F.sha2("text", 256)), "text": to_compare}))
     distinct = copies.groupBy("digest", "fingerprint").agg(F.min("place").alias("first"), F.first("text").alias("text"))
-    texts, seen = scratch.measure(
-        distinct.join(suspects, "digest").withColumns(
-            {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}
-        ),
-        rows="count(*)",
-    )
-
-    edges = confirmed_links(texts.where("neighbourhood IS NOT NULL"), seen["rows"], likeness, scratch)
-    components = broadcast_if_small(connected_components(edges, scratch), seen["rows"])
-    classed = texts.select("fingerprint", "first", "node").join(components, "node", "left")
-    classed = scratch.keep(classed.withColumn("component", F.coalesce("component", "node")))
+    nodes = {"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}
+    texts = scratch.keep(distinct.join(suspects, "digest").withColumns(nodes))
+    count = texts.count()
+
+    edges = confirmed_links(texts.where("neighbourhood IS NOT NULL"), count, likeness, scratch)
+    classed = texts.join(broadcast_if_small(connected_components(edges, scratch), count), "node", "left")
+    classed = scratch.keep(classed.select("fingerprint", "first", F.coalesce("component", "node").alias("component")))
     firsts = classed.groupBy("component").agg(F.min("first").alias("first"))
-    decided = lookup(classed.drop("first"), firsts, ["component"], "inner", seen["rows"]).select("fingerprint", "first")
-    places = copies.select("place", "fingerprint")
-    return lookup(places, decided, ["fingerprint"], "inner", seen["rows"]).drop("fingerprint")
+    places = lookup(copies.select("place", "fingerprint"), classed.drop("first"), ["fingerprint"], "inner", count)
+    return lookup(places, firsts, ["component"], "inner", count).select("place", "first")
 
 
-def _suspects(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Each `digest` with its shared `buckets` and `neighbourhood`, the least digest in them; and their number."""
+def _suspects(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `digest` with its shared `buckets` and its `neighbourhood`, the least digest in them."""
     entries = scratch.keep(entries)
     least = entries.where("bucket IS NOT NULL").groupBy("bucket").agg(F.min("digest").alias("least"))
-    least, seen = scratch.measure(least, rows="count(*)")
-    by_text = lookup(entries, least, ["bucket"], table_rows=seen["rows"]).groupBy("digest")
-    suspects, seen = scratch.measure(
-        by_text.agg(F.collect_set("bucket").alias("buckets"), F.min("least").alias("neighbourhood")), rows="count(*)"
-    )
-    return suspects, seen["rows"]
+    by_text = lookup(entries, least, ["bucket"], table_rows=entries.count() // 2).groupBy("digest")
+    return scratch.keep(by_text.agg(F.collect_set("bucket").alias("buckets"), F.min("least").alias("neighbourhood")))

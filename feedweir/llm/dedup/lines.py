@@ -9,24 +9,25 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.binding import let
+from feedweir.functions.sql import quoted
+from feedweir.functions.text import is_blank
 from feedweir.llm.batches import bytes_of
 from feedweir.llm.dedup.classes import first_of_class
 from feedweir.llm.dedup.links import Likeness
 from feedweir.llm.dedup.minhash import band_keys, one_pass_signatures
 from feedweir.llm.dedup.shingles import shingle_columns
 from feedweir.llm.hashing import GOLDEN_32
-from feedweir.llm.rows import clean_text, identity, packed, unpacked
+from feedweir.llm.rows import identity, packed, unpacked
 from feedweir.operators.joins import lookup
 from feedweir.sources.scratch import Scratch, pin
 
 ROWS_PER_BAND = 6
 BLOCK_BYTES = 2**19
 
-_WHITE_SPACE = " \t\n\v\f\r"
-
 
 def bands_needed(threshold: float, recall: float) -> int:
     """The fewest bands in one of which two lines at the threshold agree with probability `recall`."""
@@ -57,31 +58,34 @@ def dedup_lines(
     likeness = Likeness(_symbols, width, Fraction(str(threshold)), BLOCK_BYTES)
     lines = docs.select(identity(doc_id, text).alias("document"), F.split(text, "\n").alias("lines"))
     lines = lines.select("document", F.posexplode_outer("lines").alias("number", "line"))
-    items = lines.where(F.btrim("line", F.lit(_WHITE_SPACE)) != "").select(
-        F.struct("document", "number").alias("place"), clean_text("line").alias("text")
+    items = lines.where(f"NOT {is_blank('line')}").select(
+        F.struct("document", "number").alias("place"), F.col("line").alias("text")
     )
+    line_count = docs.agg(F.sum(_line_count(F.col(text)))).first()[0] or 0
     with Scratch(docs.sparkSession) as scratch:
-        classes = first_of_class(items, partial(_line_keys, width, bands), bands, likeness, scratch)
+        classes = first_of_class(items, partial(_line_keys, width, bands), bands * line_count, likeness, scratch)
         later = classes.where("place != first").select("place.*")
         removals = pin(later.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed")))
 
-    rows = packed(docs, document=identity(doc_id, text))
-    rows = lookup(rows, removals, ["document"]).withColumns(
-        {"lines": F.split(F.col("row")[text], "\n"), "removed": F.coalesce("removed", F.array())}
-    )
+    rows = lookup(packed(docs, document=identity(doc_id, text)), removals, ["document"])
+    given = F.col("row")[text]
     # The stretch before each removed line and the one after the last: linear, however many lines go.
-    stretches = F.expr(
-        """zip_with(concat(array(-1), removed), concat(removed, array(size(lines))),
-                    (before, after) -> slice(lines, before + 2, after - before - 1))"""
-    )
+    stretches = """zip_with(concat(array(-1), removed), concat(removed, array(size(lines))),
+                            (before, after) -> slice(lines, before + 2, after - before - 1))"""
+    left = F.expr(let("lines", rf"split(row.{quoted(text)}, '\n')", rf"array_join(flatten({stretches}), '\n')"))
     return unpacked(
         rows,
-        **{text: F.array_join(F.flatten(stretches), "\n")},
-        n_lines=F.when(F.col("row")[text] != "", F.size("lines")).otherwise(0).cast("long"),
-        removed_lines=F.col("removed"),
+        **{text: F.when(F.isnull("removed"), given).otherwise(left)},
+        n_lines=_line_count(given),
+        removed_lines=F.coalesce("removed", F.array()),
     )
 
 
+def _line_count(text: Column) -> Column:
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return F.when(text != "", breaks + 1).otherwise(0).cast("long")
+
+
 def _symbols(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     code_points = np.frombuffer(str(bytes_of(lines)[0], "utf-8").encode("utf-32-le"), np.uint32)
     return code_points + 1, pc.utf8_length(lines).to_numpy()

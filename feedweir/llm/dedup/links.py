@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from feedweir.llm.batches import bounds_of, gathered, map_groups
 from feedweir.llm.dedup.shingles import shingle_columns
+from feedweir.llm.rows import clean_text
 from feedweir.operators.joins import broadcast_if_small, lookup
 from feedweir.sources.scratch import Scratch
 
@@ -33,7 +34,7 @@ BLOCK_TEXTS = 2_000
 
 # Small tiles are shingled together, about this many characters at a time.
 _SHINGLED_AT_ONCE = 2**16
-_ROOTS = pa.schema({"node": pa.int64(), "root": pa.int64(), "tile": pa.int64()})
+_ROOTS = pa.schema(dict.fromkeys(["node", "root", "tile", "block"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -56,66 +57,63 @@ def confirmed_links(candidates: DataFrame, count: int, likeness: Likeness, scrat
     The at most `count` candidates have a unique `node`, `text`, its `bytes`, `buckets`, and a `neighbourhood`
     that texts with common buckets tend to share.
     """
-    members = candidates.withColumn("load", F.expr(f"least(1, bytes / {likeness.block_bytes} + 1 / {BLOCK_TEXTS})"))
-    placed = _in_blocks(members, "neighbourhood", count, scratch)
+    # A text's share of a block is a decimal, so that its sums do not depend on the order of the rows.
+    load = F.expr(f"CAST(least(1, bytes / {likeness.block_bytes} + 1 / {BLOCK_TEXTS}) AS decimal(7,6))")
+    members = candidates.withColumn("load", load)
+    # Only a group with a load above 1 is large, so the total load bounds how many such groups there are.
+    large, entries = (int(it or 0) for it in members.selectExpr("sum(load)", "sum(size(buckets))").first())
+    placed = _in_blocks(members, "neighbourhood", large)
     anchor = F.expr(f"slices > 1 AND pmod(xxhash64(node, 1), texts) < {ANCHORS}")
     visits = F.when(anchor, _all_blocks("neighbourhood", "slices")).otherwise(F.array("block"))
-    tiles = placed.select("node", "text", "buckets", anchor.alias("anchor"), F.explode(visits).alias("tile"))
-    near = scratch.keep(_compare(tiles.withColumn("side", F.col("node")), likeness))
+    tiles = placed.withColumns({"anchor": anchor, "side": F.col("node"), "tile": F.explode(visits)})
+    found = scratch.keep(_compare(tiles, likeness))
 
-    at_home = broadcast_if_small(near.withColumnRenamed("tile", "block"), (ANCHORS + 1) * count)
-    unsettled, entries = _unsettled(placed.drop("text").join(at_home, ["node", "block"]), scratch)
-    if entries:
-        tiles = _block_pairs(unsettled, min(entries, count), scratch).join(candidates, "node")
-        near = near.union(_compare(tiles.withColumn("anchor", F.lit(False)), likeness))
-    return near.where("node != root").select("node", "root")
+    at_home = broadcast_if_small(found.where("tile = block").drop("tile"), count)
+    unsettled = scratch.keep(_unsettled(members.join(at_home, "node"), entries))
+    if not unsettled.isEmpty():
+        tiles = _block_pairs(unsettled, large).join(candidates.select("node", "text", "buckets"), "node")
+        found = found.union(scratch.keep(_compare(tiles.withColumn("anchor", F.lit(False)), likeness)))
+    return found.where("node != root").select("node", "root")
 
 
 def _all_blocks(group: str, slices: str) -> Column:
     return F.expr(f"transform(sequence(0L, {slices} - 1), slice -> xxhash64({group}, slice))")
 
 
-def _in_blocks(members: DataFrame, group: str, count: int, scratch: Scratch) -> DataFrame:
+def _in_blocks(members: DataFrame, group: str, large_groups: int) -> DataFrame:
     """Cut each group into as many `slices` as its load asks for, and give each member its `block`."""
-    sizes = members.groupBy(group).agg(F.ceil(F.sum("load")).alias("slices"), F.count("*").alias("texts"))
-    large, seen = scratch.measure(sizes.where("slices > 1"), groups="count(*)")
-    sized = lookup(members, large, [group], table_rows=min(count, seen["groups"])).fillna({"slices": 1})
+    sizes = members.groupBy(group).agg(F.expr("CAST(ceil(sum(load)) AS long) AS slices"), F.count("*").alias("texts"))
+    sized = lookup(members, sizes.where("slices > 1"), [group], table_rows=large_groups).fillna({"slices": 1})
     return sized.withColumn("block", F.expr(f"xxhash64({group}, pmod(xxhash64(node), slices))"))
 
 
-def _unsettled(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """A row for each member of each bucket in which some pair is neither compared nor connected; and their number."""
-    entries = members.select("node", "root", "block", "neighbourhood", "load", F.explode("buckets").alias("bucket"))
+def _unsettled(members: DataFrame, entry_count: int) -> DataFrame:
+    """The members of those `buckets` in which some pair is neither compared nor connected."""
+    kept = ("node", "root", "neighbourhood", "load")
+    entries = members.select(*kept, "block", F.explode("buckets").alias("bucket"))
     spread = entries.groupBy("bucket").agg(F.expr("min(root) < max(root) AND min(block) < max(block) AS open"))
-    open_buckets, seen = scratch.measure(spread.where("open").select("bucket"), rows="count(*)")
-    if not seen["rows"]:
-        return entries.limit(0), 0
-    unsettled, seen = scratch.measure(
-        lookup(entries.drop("block"), open_buckets, ["bucket"], "left_semi", seen["rows"]), rows="count(*)"
-    )
-    return unsettled, seen["rows"]
+    waiting = lookup(entries, spread.where("open").select("bucket"), ["bucket"], "left_semi", entry_count // 2)
+    return waiting.groupBy(*kept).agg(F.collect_list("bucket").alias("buckets"))
 
 
-def _block_pairs(entries: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """Send each `node` to the `tile` of its block and every block that it may still have to meet.
+def _block_pairs(members: DataFrame, large_groups: int) -> DataFrame:
+    """Send each `node` to the `tile` of its `block` and every block that it may still have to meet.
 
     A large connected class gets blocks of its own. They never meet each other, so the class costs nothing
     but its comparison with those outside it.
     """
-    members = entries.groupBy("node", "root", "neighbourhood", "load").agg(F.collect_list("bucket").alias("buckets"))
-    members = scratch.keep(members)
     large = members.groupBy("root").agg((F.sum("load") > 1).alias("connected")).where("connected")
-    grouped = lookup(members, large, ["root"], table_rows=count).fillna({"connected": False})
+    grouped = lookup(members, large, ["root"], table_rows=large_groups).fillna({"connected": False})
     grouped = grouped.withColumn("group", F.expr("xxhash64(connected, if(connected, root, neighbourhood))"))
-    placed = scratch.keep(_in_blocks(grouped, "group", count, scratch)).withColumn("bucket", F.explode("buckets"))
+    placed = _in_blocks(grouped, "group", large_groups).withColumn("bucket", F.explode("buckets"))
 
     present = placed.select("bucket", F.col("group").alias("other"), F.col("slices").alias("other_slices")).distinct()
-    present, seen = scratch.measure(present, rows="count(*)")
     askers = placed.select("node", "group", "block", "connected", "bucket")
-    met = lookup(askers, present, ["bucket"], "inner", seen["rows"])
+    met = lookup(askers, present, ["bucket"], "inner", members.agg(F.sum(F.size("buckets"))).first()[0])
     partners = met.where("group != other OR NOT connected").select("node", "block", "other", "other_slices").distinct()
     return partners.withColumn("partner", F.explode(_all_blocks("other", "other_slices"))).selectExpr(
         "node",
+        "block",
         "xxhash64(least(block, partner), greatest(block, partner)) AS tile",
         "if(block = partner, node, block) AS side",
     )
@@ -123,12 +121,12 @@ def _block_pairs(entries: DataFrame, count: int, scratch: Scratch) -> DataFrame:
 
 def _compare(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """Each `node` of each `tile` with its `root` there. Texts of one `side` are not compared with each other."""
-    rows = tiles.select("tile", "node", "side", "anchor", "buckets", "text")
-    return map_groups(rows, ["tile"], partial(_report_roots, likeness), "node long, root long, tile long")
+    rows = tiles.select("tile", "block", "node", "side", "anchor", "buckets", clean_text("text").alias("text"))
+    return map_groups(rows, ["tile"], partial(_report_roots, likeness), "node long, root long, tile long, block long")
 
 
 def _report_roots(likeness: Likeness, tiles: Iterator[list[dict]]) -> Iterator[pa.RecordBatch]:
-    def rooted() -> Iterator[tuple[int, int, int]]:
+    def rooted() -> Iterator[tuple[int, ...]]:
         for held in gathered(tiles, lambda tile: sum(len(row["text"]) for row in tile), _SHINGLED_AT_ONCE):
             # Anchors come first, and so become roots.
             held = [sorted(tile, key=lambda row: (not row["anchor"], row["node"])) for tile in held]
@@ -146,7 +144,7 @@ def _places(bits: int) -> Iterator[int]:
         bits &= bits - 1
 
 
-def _roots(tile: list[dict], linked: Callable[[int, list[int]], list[int]]) -> Iterator[tuple[int, int, int]]:
+def _roots(tile: list[dict], linked: Callable[[int, list[int]], list[int]]) -> Iterator[tuple[int, ...]]:
     """Connect one tile. Sets of its texts are integers with a bit for each."""
     in_bucket, on_side = defaultdict(int), defaultdict(int)
     parent, members = list(range(len(tile))), [1 << place for place in range(len(tile))]
@@ -174,7 +172,7 @@ def _roots(tile: list[dict], linked: Callable[[int, list[int]], list[int]]) -> I
                 parent[merged] = kept
                 members[kept] |= members[merged]
                 waiting &= ~members[kept]
-    return ((row["node"], tile[root_of(place)]["node"], row["tile"]) for place, row in enumerate(tile))
+    return ((row["node"], tile[root_of(place)]["node"], row["tile"], row["block"]) for place, row in enumerate(tile))
 
 
 class _ShingleSets:
