@@ -55,7 +55,8 @@ class Template:
     def parse(self, transcript: Sql) -> Sql:
         """The `role` and `text` of each turn. Whatever the grammar does not allow becomes a null turn."""
         start, separator, end = map(re.escape, (self.start, self.separator, self.end + "\n"))
-        turn = rf"(?s)\A{start}(?>(.*?){separator})(?>(.*?)(?={'|'.join(map(re.escape, self.controls))})){end}\z"
+        ends_at_first_control = rf"(?=(?>.*?(?={'|'.join(map(re.escape, self.controls))})){end}\z)"
+        turn = rf"(?s)\A{start}{ends_at_first_control}(.*?){separator}(.*){end}\z"
         role, body = (f"regexp_extract(piece, {text_literal(turn)}, {group})" for group in (1, 2))
         parsed = f"named_struct('role', try_url_decode({role}), 'text', {self.unescape(body)})"
         pieces = f"split({transcript}, {text_literal(f'(?={start})')})"
