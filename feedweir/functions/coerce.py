@@ -33,7 +33,10 @@ def can_carry(data_type: str) -> bool:
 
 
 def to_time(text: Sql) -> Sql:
-    """A zone-less UTC time from `/Date(ms)/` or ISO text. Signed or offset epochs are junk."""
+    """A zone-less UTC time from `/Date(ms)/` or ISO text. Signed or offset epochs are junk.
+
+    So is an epoch past the year 9999, which neither ISO text nor Python can express.
+    """
     millis = f"TRY_CAST(regexp_extract({text}, {text_literal(_EPOCH_TIME)}) AS bigint)"
     return f"""
         CASE WHEN {matches(text, _ISO_TIME)} THEN TRY_CAST({text} AS {TIME})

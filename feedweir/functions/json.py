@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from feedweir.functions.binding import let
-from feedweir.functions.numerals import without_exponent
+from feedweir.functions.numerals import DECIMAL_DIGITS, one_spelling
 from feedweir.functions.sql import Sql, matches, text_literal
 
 # One JSON object. A map keeps the fields in the order sent; variants keep each value's type and digits.
@@ -11,30 +13,72 @@ RECORD = "map<string,variant>"
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_AFTER_VALUE = r"(?=\s*+(?:[,\]}]|\z))"
+
 # Numbers that the parser would read as doubles: those with an exponent, and very long ones.
-_INEXACT_NUMBER = r"\d(?:[eE][+-]?\d++|[\d.]{38})\s*+(?:[,\]}]|\z)"
-_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+|[^"\d-]++|["-]'
-_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_INEXACT_NUMBER = rf"\d(?:[eE][+-]?\d++|[\d.]{{{DECIMAL_DIGITS}}}){_AFTER_VALUE}"
+_UP_TO_INEXACT_NUMBER = (
+    rf'\G((?:{_STRING}|[^"\d-]++|-?[\d.]{{1,{DECIMAL_DIGITS}}}+(?![\d.eE]))*+)({_NUMBER}){_AFTER_VALUE}'
+)
+_TOKENS = rf'{_STRING}|-?\d[\d.eE+-]*+(?:\s*+:)?|[^"\d-]++|["-]'
+
+# A marked number is a string that starts with U+0000 and `n`. JSON has no other way to write that character.
+_MARK = r'"\u0000'
+
+# No text can know this name, so none can close the envelope that it is parsed in.
+_SEAL = uuid.uuid4().hex
 
 
 def parse_whole(text: Sql, data_type: str) -> Sql:
     """`text` as `data_type`, or null unless it is exactly one JSON value of that type.
 
-    Spark's parsers stop after the first value and ignore what follows it, so the text is parsed
-    inside an envelope whose closing member is reached only if nothing else is in the way.
+    Spark's parsers stop after the first value and ignore what follows it, so the text is parsed inside an
+    envelope, in which the seal must be the very next member.
+    """
+    envelope = f"""concat('{{"members":{{"value":', {text}, ',"{_SEAL}":null}}}}')"""
+    parsed = f"from_json({envelope}, 'members map<string,{data_type}>, corrupt string', {_STRICT})"
+    is_one_value = f"parsed.corrupt IS NULL AND map_keys(parsed.members) = array('value', '{_SEAL}')"
+    return let("parsed", parsed, f"if({is_one_value}, map_values(parsed.members)[0], NULL)")
+
+
+def with_numbers_quoted(text: Sql) -> Sql:
+    """The JSON text with each number that the parser would round as a string, so that its digits arrive as sent."""
+    quoted = f"""regexp_replace({text}, {text_literal(_UP_TO_INEXACT_NUMBER)}, '$1"$2"')"""
+    return f"if({matches(text, _INEXACT_NUMBER)}, {quoted}, {text})"
+
+
+def with_numbers_marked(text: Sql) -> Sql:
+    """The JSON text in a form that parses exactly and still tells every number from every string.
+
+    A number that no decimal holds becomes a marked string, and a string that starts like one gets a further mark.
     """
-    envelope = f"""concat('{{"values":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'values array<{data_type}>, closed boolean, corrupt string', {_STRICT})"
-    is_one_value = "parsed.closed AND parsed.corrupt IS NULL AND size(parsed.values) = 1"
-    return let("parsed", parsed, f"if({is_one_value}, parsed.values[0], NULL)")
+    mark = text_literal(_MARK)
+    if_needed = f"""if(contains(number, 'e'), {mark} || 'n' || number || '"', number)"""
+    number = let("number", one_spelling("token"), if_needed)
+    token = f"""
+        CASE WHEN {matches('token', rf'\A{_NUMBER}\z')} THEN {number}
+             WHEN startswith(token, {mark}) THEN {mark} || substring(token, 2)
+             ELSE token END"""
+    marked = f"array_join(transform(regexp_extract_all({text}, {text_literal(_TOKENS)}, 0), token -> {token}), '')"
+    return f"if({matches(text, _INEXACT_NUMBER)} OR contains({text}, {mark}), {marked}, {text})"
+
+
+def without_marks(text: Sql) -> Sql:
+    """What `to_json` wrote of values from `with_numbers_marked`, with their numbers and strings restored."""
+    mark, rest = text_literal(_MARK), f"substring(token, {len(_MARK) + 1})"
+    token = f"""
+        CASE WHEN startswith(token, {mark} || 'n') THEN btrim({rest}, 'n"')
+             WHEN startswith(token, {mark}) THEN '"' || {rest}
+             ELSE token END"""
+    restored = f"array_join(transform(regexp_extract_all(json, {text_literal(_TOKENS)}, 0), token -> {token}), '')"
+    return let("json", text, f"if(contains(json, {mark}), {restored}, json)")
 
 
 def canonical_json(text: Sql) -> Sql:
-    """One spelling per JSON value: members sorted, no spacing, plain numbers. Null if not JSON."""
-    tokens = f"regexp_extract_all({text}, {text_literal(_TOKENS)}, 0)"
-    plain = f"transform({tokens}, token -> if({matches('token', _JSON_NUMBER)}, {without_exponent('token')}, token))"
-    exact = f"if({matches(text, _INEXACT_NUMBER)}, array_join({plain}, ''), {text})"
-    return f"to_json({parse_whole(exact, 'variant')})"
+    """One text per JSON value: members sorted, no spacing, one spelling for each number. Null if not JSON."""
+    return f"to_json({parse_whole(with_numbers_marked(text), 'variant')})"
 
 
 def fingerprint(text: Sql) -> Sql:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from feedweir.functions.binding import let
 from feedweir.functions.sql import Sql, matches
 
 # Optional sign, digits with an optional point, optional exponent, optional spaces around it all.
 NUMERAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
-# More places than the widest decimal type has.
-_PLACES = 40
+# The digits of the widest decimal type.
+DECIMAL_DIGITS = 38
 
 
 def is_numeral(text: Sql) -> Sql:
@@ -19,32 +20,49 @@ def _digits(numeral: Sql) -> Sql:
     return rf"regexp_replace({numeral}, r'[eE].*|\D', '')"
 
 
-def _point(numeral: Sql) -> Sql:
-    """How many of the digits stand before the point once the exponent is applied."""
-    exponent = rf"TRY_CAST(regexp_extract({numeral}, r'[eE]([+-]?\d+)') AS double)"
-    return rf"(length(regexp_extract({numeral}, r'\A[ +-]*(\d*)')) + coalesce({exponent}, 0))"
+def _exponent(numeral: Sql) -> Sql:
+    return rf"regexp_extract({numeral}, r'[eE]([+-]?\d+)')"
+
+
+def _digits_before_point(numeral: Sql) -> Sql:
+    return rf"length(regexp_extract({numeral}, r'\A[ +-]*(\d*)'))"
 
 
 def is_whole(numeral: Sql) -> Sql:
     """True for 12, 12.0 and 1.2e1; false for 1.5 and for 1e-60."""
     significant = f"length(trim(TRAILING '0' FROM {_digits(numeral)}))"
-    return f"({significant} <= greatest({_point(numeral)}, 0))"
+    point = f"{_digits_before_point(numeral)} + coalesce(TRY_CAST({_exponent(numeral)} AS double), 0)"
+    return f"({significant} <= greatest({point}, 0))"
 
 
 def to_decimal(numeral: Sql, data_type: str) -> Sql:
     """The numeral in a decimal type, null if it is too large.
 
-    Vanishing values are set to zero first, because rescaling 1e-99999999 takes minutes.
+    Extreme values never reach the cast, which takes minutes to rescale 1e-99999999 and throws on 1e2147483647.
+    """
+    size = f"abs(TRY_CAST({numeral} AS double))"
+    beyond = DECIMAL_DIGITS + 2
+    usable = f"CASE WHEN {size} < 1e-{beyond} THEN '0' WHEN {size} < 1e{beyond} THEN {numeral} END"
+    return f"TRY_CAST({usable} AS {data_type})"
+
+
+def one_spelling(number: Sql) -> Sql:
+    """The spelling that all JSON numbers of the same value share, however many digits they have.
+
+    It is plain if a decimal type can hold the value, and otherwise like -0.15e400.
     """
-    vanishing = f"abs(TRY_CAST({numeral} AS double)) < 1e-{_PLACES}"
-    return f"TRY_CAST(if({vanishing}, '0', {numeral}) AS {data_type})"
-
-
-def without_exponent(numeral: Sql) -> Sql:
-    """The same number in plain notation with no spare zeros. Extreme magnitudes stay as they are."""
-    zeros, point = f"repeat('0', {_PLACES})", _point(numeral)
-    padded = f"concat({zeros}, {_digits(numeral)}, {zeros})"
-    pointed = f"overlay({padded} PLACING '.' FROM TRY_CAST({point} + {_PLACES + 1} AS int) FOR 0)"
-    sign = rf"regexp_extract({numeral}, r'\A *(-?)')"
-    plain = rf"concat({sign}, regexp_replace({pointed}, r'\A0+(?=\d)|\.?0*\z', ''))"
-    return f"if(abs({point}) < {_PLACES}, {plain}, {numeral})"
+    digits = f"trim(LEADING '0' FROM {_digits(number)})"
+    shift = f"{_digits_before_point(number)} - length({_digits(number)}) + length({digits})"
+    parts = f"""struct(
+        if(startswith({number}, '-'), '-', '') AS sign, trim(TRAILING '0' FROM {digits}) AS digits,
+        if({_exponent(number)} = '', 0, TRY_CAST({_exponent(number)} AS decimal(36,0))) + {shift} AS point)"""
+    point = "CAST(it.point AS int)"
+    spelled = f"""
+        CASE WHEN it.digits = '' THEN '0'
+             WHEN it.point IS NULL THEN lower({number})
+             WHEN greatest(it.point, length(it.digits), length(it.digits) - it.point) > {DECIMAL_DIGITS}
+             THEN concat(it.sign, '0.', it.digits, 'e', it.point)
+             WHEN it.point <= 0 THEN concat(it.sign, '0.', repeat('0', -{point}), it.digits)
+             WHEN it.point >= length(it.digits) THEN concat(it.sign, rpad(it.digits, {point}, '0'))
+             ELSE concat(it.sign, overlay(it.digits PLACING '.' FROM {point} + 1 FOR 0)) END"""
+    return let("it", parts, spelled)

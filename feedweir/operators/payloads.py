@@ -6,6 +6,8 @@ so payloads are never shuffled by feed and wide tables do not make wide plans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from feedweir.functions.json import (
     is_json_null,
     parse_whole,
     string_value,
+    with_numbers_marked,
+    with_numbers_quoted,
+    without_marks,
 )
 from feedweir.functions.sql import Sql, is_one_of, text_literal
 from feedweir.operators.joins import lookup
@@ -48,9 +53,12 @@ def with_table_name(rows: DataFrame, registry: Registry) -> DataFrame:
     return rows.withColumn("table_name", F.when(is_for(*registry.tables), F.lower("feed_name")))
 
 
-def with_records(payloads: DataFrame) -> DataFrame:
-    """Add `records`, the body's `Table`; null unless that is an array of objects only."""
-    parsed = parse_whole("body", f"struct<Table: array<{RECORD}>>")
+def with_records(payloads: DataFrame, exact: Callable[[Sql], Sql] = with_numbers_quoted) -> DataFrame:
+    """Add `records`, the body's `Table`; null unless that is an array of objects only.
+
+    `exact` is the way in which numbers keep all their digits.
+    """
+    parsed = parse_whole(exact("body"), f"struct<Table: array<{RECORD}>>")
     only_objects = "if(forall(elements, element -> element IS NOT NULL), elements, NULL)"
     return with_computed(payloads, records=let("elements", f"{parsed}.Table", only_objects))
 
@@ -82,14 +90,15 @@ def data_payloads(payloads: DataFrame, registry: Registry) -> DataFrame:
 
 def explode_records(payloads: DataFrame, *keep: str) -> DataFrame:
     """One row per record, with its place, its field counts, its flag as sent and its JSON text."""
-    rows = with_records(payloads).where(HAS_ROWS).selectExpr(*keep, "posexplode(records) AS (place, record)")
+    parsed = with_records(payloads, with_numbers_marked).where(HAS_ROWS)
+    rows = parsed.selectExpr(*keep, "posexplode(records) AS (place, record)")
     return with_computed(rows, sent_flag=field_any_case("record", text_literal(FLAG))).selectExpr(
         *keep,
         "CAST(place AS bigint) AS row_seq",
         "size(record) AS field_count",
         f"size(filter(map_values(record), sent -> {is_json_null('sent')})) AS null_fields",
         f"{string_value('sent_flag')} AS flag_text",
-        "to_json(record) AS row_json",
+        f"{without_marks('to_json(record)')} AS row_json",
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedweir.functions.binding import let, with_computed
 from feedweir.functions.coerce import TEXT, TIME, coerce, for_type
 from feedweir.functions.dates import moment
-from feedweir.functions.json import RECORD, field_any_case, parse_whole
+from feedweir.functions.json import RECORD, field_any_case, parse_whole, with_numbers_quoted
 from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.operators.fields import column_names, data_types, table_columns
 from feedweir.operators.joins import earliest_by, lookup, with_match
@@ -28,7 +28,7 @@ from feedweir.sources.scratch import pin
 IDENTITY = ("feed_name", "requested_date", "payload_hash")
 UNRESOLVED: Sql = "resolved IS NOT TRUE"
 
-_RECORD = parse_whole("row_payload", RECORD)
+_RECORD = parse_whole(with_numbers_quoted("row_payload"), RECORD)
 
 
 def is_exhausted(max_retries: int = MAX_RETRIES) -> Column:

@@ -26,7 +26,7 @@ _EXISTS_CELL = f"struct({_EXISTS} AS place, if(present, '', NULL) AS value)"
 
 
 def _cells(rows: DataFrame, spec: TableSpec, written: Sql, value: Sql) -> DataFrame:
-    """One row per non-key cell that is `written`, with `value` as text that is equal for equal values."""
+    """One row per non-key cell that is `written`: its `value` as `cell`, and as `compared`, equal for equal values."""
     keys = ", ".join(str(spec.position(name)) for name in spec.key)
     cell = f"(cell, place) -> if(place NOT IN ({keys}) AND ({written}), struct(place AS place, {value} AS value), NULL)"
     exploded = rows.selectExpr(
@@ -38,7 +38,7 @@ def _cells(rows: DataFrame, spec: TableSpec, written: Sql, value: Sql) -> DataFr
     )
     is_double = F.get(constant([it.data_type == "double" for it in spec.columns], "array<boolean>"), "place")
     same_spelling = F.expr("CAST(CAST(cell AS double) + 0D AS string)")
-    return exploded.withColumn("cell", F.when(is_double, same_spelling).otherwise(F.col("cell")))
+    return exploded.withColumn("compared", F.when(is_double, same_spelling).otherwise(F.col("cell")))
 
 
 def effects(stored: DataFrame, changes: DataFrame, spec: TableSpec, batches: int | None = None) -> DataFrame:
@@ -62,9 +62,9 @@ def effects(stored: DataFrame, changes: DataFrame, spec: TableSpec, batches: int
 
     by_cell = OrderedGroups([*spec.key, "place"], ["batch"])
     writes = by_cell.split(sent.unionByName(_cells(start, spec, "cell IS NOT NULL", "cell")), batches)
-    scanned = by_cell.scan(writes, before=last_before("array(cell)"), has_next=next_after("place"))
+    scanned = by_cell.scan(writes, before=last_before("array(compared)"), has_next=next_after("place"))
     return scanned.groupBy(*spec.key, "batch").agg(
-        F.expr("bool_or(present AND (deleted OR before[0] IS DISTINCT FROM cell)) AS upserted"),
+        F.expr("bool_or(present AND (deleted OR before[0] IS DISTINCT FROM compared)) AS upserted"),
         F.expr(f"count_if(place = {_EXISTS} AND present) - count_if(place = {_EXISTS} AND before[0] = '') AS growth"),
         F.expr("collect_list(if(has_next IS NULL AND cell IS NOT NULL, struct(place, cell), NULL)) AS final"),
     )
