@@ -113,7 +113,12 @@ class Commands:
 
     def bucket(self) -> None:
         """Store a large table in buckets of its key, so that merges no longer shuffle it."""
-        maintenance.bucket(self.warehouse, self.args.table, self.args.buckets)
+        maintenance.lay_out(self.warehouse, self.args.table, buckets=self.args.buckets)
+
+    def partition(self) -> None:
+        """Store a table in more or fewer partitions. A merge rewrites only those that it touches."""
+        args = self.args
+        maintenance.lay_out(self.warehouse, args.table, buckets=None, partitions=args.partitions, partition_by=args.by)
 
     def superseded(self) -> None:
         """List the folders that no table uses any more."""
@@ -189,6 +194,8 @@ _ARGUMENTS = {
     "table": {"help": "a table name in lower case"},
     "registry": {"nargs": "?", "help": "a JSON file that Spark can read"},
     "buckets": {"type": int, "help": "how many buckets; aim at a few hundred megabytes each"},
+    "partitions": {"type": int, "help": "how many partitions"},
+    "--by": {"help": "the key column that deals out the rows; by default the period, or else the whole key"},
     "group": {"help": "a feed group of the registry"},
     "window": {"help": "the window's label, such as eod_primary"},
     "name": {"nargs": "?", "choices": list(QUERIES), "metavar": "name", "help": "the query to run"},
@@ -217,6 +224,7 @@ _SUBCOMMANDS = {
     Commands.cleanup: [],
     Commands.compact: ["table"],
     Commands.bucket: ["table", "buckets"],
+    Commands.partition: ["table", "partitions", "--by"],
     Commands.superseded: [],
     Commands.health: ["--date"],
     Commands.diagnostics: ["--date"],

@@ -132,6 +132,8 @@ class ForeignKeyCheck:
         children = stored_children(tables, self.registry).withColumn("child_id", F.xxhash64("row_key"))
         if self.cycles == 1:
             children = children.select(*LINK).distinct()
+        if not self._threatened_count:
+            return children.limit(0)
         return pin(lookup(children, self._threatened, LINK, "left_semi", self._threatened_count))
 
     def _deciding_queue(self) -> QueueState | None:

@@ -33,7 +33,7 @@ def archive_changed(warehouse: Warehouse, deliveries: DataFrame, runs: DataFrame
     changed = runs.where(f"payload_hash IS NOT NULL AND status <> '{status.SKIPPED_SAME_DATA}'").select("delivery_id")
     archived = warehouse.read(ARCHIVE).where("delivery_id IS NOT NULL").select("delivery_id")
     fresh = changed.join(archived, "delivery_id", "left_anti")
-    last_id, run_count = warehouse.highest(ARCHIVE, "payload_id"), runs.count()
+    last_id, run_count = warehouse.last_id(ARCHIVE), runs.count()
     ids = numbered(fresh, "payload_id", "delivery_id", after=last_id, at_most=run_count)
     bodies = deliveries.join(broadcast_if_small(ids, run_count), "delivery_id").withColumnRenamed("body", "payload")
     with warehouse.release() as release:

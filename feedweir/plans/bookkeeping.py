@@ -17,7 +17,7 @@ from feedweir.operators.screening import request_verdict
 from feedweir.schemas import LEDGER, SCOPE
 from feedweir.settings import DEFAULTS, Settings
 from feedweir.sources.scratch import pin
-from feedweir.sources.warehouse import Release, Warehouse
+from feedweir.sources.warehouse import Release, Warehouse, partitions_for
 
 
 def update_ledger(
@@ -27,19 +27,14 @@ def update_ledger(
 
     Other days are neither read nor rewritten, except that an imported ledger is divided into days once.
     """
-    partitions = {day.isoformat() for day in days}
-    on_days = F.col("requested_date").isin(list(days))
-
-    def is_updated(partition: str) -> bool:
-        return partition in partitions
-
-    runs = warehouse.read(LEDGER, partitions=is_updated)
+    partitions, on_days = partitions_for(days), F.col("requested_date").isin(list(days))
+    runs = warehouse.read(LEDGER, partitions=partitions)
     updated = union_all([update(runs.where(on_days)), ledger.one_per_scope(runs.where(~on_days))])
-    return release.replace(LEDGER, updated.hint("rebalance", "requested_date"), is_updated).where(on_days)
+    return release.replace(LEDGER, updated.hint("rebalance", "requested_date"), partitions).where(on_days)
 
 
 def _with_run_ids(warehouse: Warehouse, scopes: DataFrame) -> DataFrame:
-    return numbered(scopes, "run_id", *SCOPE, after=warehouse.highest(LEDGER, "run_id"))
+    return numbered(scopes, "run_id", *SCOPE, after=warehouse.last_id(LEDGER))
 
 
 def _publish(warehouse: Warehouse, scopes: DataFrame, update: Callable[[DataFrame], DataFrame]) -> DataFrame:

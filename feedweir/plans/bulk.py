@@ -21,7 +21,7 @@ from feedweir.plans.verdicts import record_refused
 from feedweir.schemas import ROW_COUNTS
 from feedweir.session import side_by_side
 from feedweir.sources.scratch import pin
-from feedweir.sources.warehouse import Release, Warehouse
+from feedweir.sources.warehouse import Partitions, Release, Warehouse
 
 
 class BulkChanges:
@@ -33,7 +33,6 @@ class BulkChanges:
         self.spec = warehouse.registry.table(table)
         self.batches = pin(batches.describe_batches(bulk, self.spec))
         self._batch_count, self._row_count = self.batches.selectExpr("count(*)", "coalesce(sum(total_rows), 0)").first()
-        self._table = SplitTable(warehouse.read(table), bulk, self.spec, self._row_count)
 
     def _route(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing."""
@@ -44,6 +43,15 @@ class BulkChanges:
     def _routed(self) -> DataFrame:
         return self._route(self.batches.where("NOT refused"))
 
+    @cached_property
+    def _partitions(self) -> Partitions:
+        return self._warehouse.touched(self.spec, self._bulk)
+
+    @cached_property
+    def _table(self) -> SplitTable:
+        stored = self._warehouse.read(self.spec.name, partitions=self._partitions)
+        return SplitTable(stored, self._bulk, self.spec, self._row_count)
+
     @property
     def _mergeable(self) -> DataFrame:
         return self._routed.where("NOT parked")
@@ -52,13 +60,13 @@ class BulkChanges:
         """Merge all batches in order, park the orphans, list the refused batches, and return the new table."""
         merged = self._table.rejoin(merge_changes(self._table.touched, self._mergeable, self.spec))
         with self._warehouse.release() as release:
-            table, *_ = side_by_side(
+            side_by_side(
                 self._warehouse.spark,
-                lambda: release.replace_keyed(self.spec, merged),
+                lambda: release.replace_keyed(self.spec, merged, self._partitions),
                 lambda: self._park(release, now),
                 lambda: self._report_refused(release),
             )
-        return table
+        return self._warehouse.read(self.spec.name)
 
     def park_orphans(self, now: datetime) -> DataFrame:
         """Queue the orphans without merging anything, and return the new entries."""

@@ -20,7 +20,7 @@ from feedweir.schemas import DELIVERIES, LEDGER, SCOPE
 from feedweir.settings import DEFAULTS, Settings
 from feedweir.sources.fetch import Source, fetch
 from feedweir.sources.landing import find_feed_files, with_body
-from feedweir.sources.warehouse import Warehouse
+from feedweir.sources.warehouse import Warehouse, partitions_for
 
 MANUAL_CONTEXT = "manual"
 
@@ -48,7 +48,7 @@ def due_requests(
     )
     if not settings.skip_done_scopes:
         return requests
-    runs = warehouse.read(LEDGER).where(F.col("requested_date").isin(list(days)))
+    runs = warehouse.read(LEDGER, partitions=partitions_for(days)).where(F.col("requested_date").isin(list(days)))
     return ledger.gate(requests, runs).where("proceed").select(*requests.columns)
 
 
@@ -83,7 +83,7 @@ def landing_report(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def _with_ids(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    return numbered(requests, "delivery_id", *SCOPE, after=warehouse.highest(DELIVERIES, "delivery_id"))
+    return numbered(requests, "delivery_id", *SCOPE, after=warehouse.last_id(DELIVERIES))
 
 
 def _store(warehouse: Warehouse, replies: DataFrame, now: datetime) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +15,14 @@ from feedweir.operators.joins import broadcast_if_small, spread
 from feedweir.operators.parents import with_links
 from feedweir.operators.screening import IS_GOOD, VERDICT, overrule, screen_deliveries, verdict
 from feedweir.operators.settlement import ForeignKeyCheck, QueueState, Settled, settle
-from feedweir.operators.staged_merge import StagedMerge
 from feedweir.operators.staging import rows_per_table, staged_rows
 from feedweir.operators.timeline import park_orphans
 from feedweir.plans.archive import archive_changed
 from feedweir.plans.load.context import Load
 from feedweir.plans.load.parking import Replay, new_entries, read_queue, replay_entries
 from feedweir.plans.load.records import RunRecords
+from feedweir.plans.merging import StoredMerge
 from feedweir.plans.queue import record_replay
-from feedweir.registry import TableSpec
 from feedweir.schemas import QUEUE
 from feedweir.session import in_background, side_by_side
 from feedweir.settings import DEFAULTS, Settings
@@ -34,14 +32,6 @@ from feedweir.sources.warehouse import Warehouse
 _STAGED = ("table_name", "cells", "supplied", "flag", "batch", "row_seq")
 
 
-class _Merged(NamedTuple):
-    """A table after the load, and what each delivery, by its `step`, did to it."""
-
-    spec: TableSpec
-    table: DataFrame
-    effects: DataFrame
-
-
 def load_deliveries(
     warehouse: Warehouse,
     deliveries: DataFrame,
@@ -86,10 +76,10 @@ def load_deliveries(
                 start(record_replay, warehouse, release, passes, F.lit(True), load.started_at, settings)
                 changes = changes.unionByName(quarantine.released_changes(passes).select(*_STAGED))
 
-            merged = _merge(load, changes)
-            for spec, table, _ in merged:
-                start(release.replace_keyed, spec, table)
-            return records.finish(release, settled.runs, routed, [it.effects for it in merged])
+            traced = _trace(load, changes)
+            for merge, effects in traced:
+                start(merge.write, release, effects)
+            return records.finish(release, settled.runs, routed, [_of_deliveries(effects) for _, effects in traced])
 
 
 def _screen(load: Load) -> DataFrame:
@@ -119,13 +109,16 @@ def _route(load: Load, screened: DataFrame, settled: Settled) -> DataFrame:
     return load.scratch.keep(routed, "table_name").withColumn("batch", quarantine.delivery_batch())
 
 
-def _merge(load: Load, changes: DataFrame) -> list[_Merged]:
-    """Trace the changes through every table that has any."""
+def _trace(load: Load, changes: DataFrame) -> list[tuple[StoredMerge, DataFrame]]:
+    """The merge into every table that has changes, with its effects."""
+
+    def trace_table(name: str, change_rows: int) -> tuple[StoredMerge, DataFrame]:
+        merge = StoredMerge(load.warehouse, changes, load.registry.tables[name], change_rows)
+        return merge, load.scratch.keep(merge.effects())
+
+    return side_by_side(load.spark, *(partial(trace_table, *size) for size in rows_per_table(changes).items()))
 
-    def merge_table(name: str, change_rows: int) -> _Merged:
-        merge = StagedMerge(load.tables[name], changes, load.registry.tables[name], change_rows)
-        effects = load.scratch.keep(merge.effects())
-        of_deliveries = effects.where("batch.reject_id IS NULL").select("batch.step", "upserted", "growth")
-        return _Merged(merge.spec, merge.table_from(effects), of_deliveries)
 
-    return side_by_side(load.spark, *(partial(merge_table, *size) for size in rows_per_table(changes).items()))
+def _of_deliveries(effects: DataFrame) -> DataFrame:
+    """What each delivery, by its `step`, did to a table."""
+    return effects.where("batch.reject_id IS NULL").select("batch.step", "upserted", "growth")

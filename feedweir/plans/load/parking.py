@@ -45,7 +45,7 @@ def new_entries(load: Load, routed: DataFrame, queue: QueueState) -> DataFrame:
     parked = routed.where("parked").drop("batch")
     distinct = quarantine.first_of_each_identity(quarantine.with_row_payload(parked, load.registry), "step", "row_seq")
     fresh = quarantine.not_yet_queued(distinct, queue.identities)
-    last_id = load.warehouse.highest(QUEUE, "reject_id")
+    last_id = load.warehouse.last_id(QUEUE)
     fresh = numbered(fresh, "reject_id", "step", "row_seq", after=last_id, at_most=parked.count())
     return quarantine.as_entries(fresh, load.registry, load.started_at)
 

@@ -19,7 +19,7 @@ from feedweir.plans.load.context import Load
 from feedweir.schemas import ALERTS, LAST_GOOD, LEDGER, OUTCOMES, SCOPE, SUMMARY
 from feedweir.session import in_background
 from feedweir.sources.scratch import pin
-from feedweir.sources.warehouse import Release
+from feedweir.sources.warehouse import Release, partitions_for
 
 
 class RunRecords:
@@ -31,13 +31,12 @@ class RunRecords:
     def __init__(self, load: Load):
         self._load = load
         self._warehouse = load.warehouse
-        self._earlier_runs = load.warehouse.read(LEDGER)
         self._last_good = self._last_good_hashes()
         self.requests = pin(self._in_processing_order(self._described_requests()))
 
     def claim(self) -> None:
         """Publish the requested scopes as STARTED, unless they are done."""
-        last_id = self._warehouse.highest(LEDGER, "run_id")
+        last_id = self._warehouse.last_id(LEDGER)
         scopes = self.requests.groupBy(*SCOPE).agg((F.min("step") + last_id).alias("run_id"))
         claim = partial(ledger.claim, scopes=scopes, now=self._load.started_at)
         with self._warehouse.release() as release:
@@ -64,11 +63,12 @@ class RunRecords:
         """Each feed's last merged payload. Before the first load here, an imported ledger tells."""
         if self._warehouse.exists(LAST_GOOD):
             return self._warehouse.read(LAST_GOOD)
-        return pin(ledger.last_good_hashes(self._earlier_runs).select("feed_name", "payload_hash"))
+        return pin(ledger.last_good_hashes(self._warehouse.read(LEDGER)).select("feed_name", "payload_hash"))
 
     def _described_requests(self) -> DataFrame:
         requests = self._load.deliveries.select("delivery_id", *SCOPE, "forced", "received_at", "cycle")
-        requests = ledger.with_prior_status(requests, self._earlier_runs.where(self._load.on_days))
+        same_days = self._warehouse.read(LEDGER, partitions=partitions_for(self._load.days)).where(self._load.on_days)
+        requests = ledger.with_prior_status(requests, same_days)
         requests = lookup(requests, self._last_good.withColumnRenamed("payload_hash", "first_hash"), ["feed_name"])
         return self._with_blocked(requests).withColumns(
             {
@@ -81,7 +81,7 @@ class RunRecords:
         settings = self._load.settings
         if not settings.circuit_breaker:
             return requests.withColumn("blocked", F.lit(False))
-        recent = streaks.since_last_done(streaks.finished_attempts(self._earlier_runs))
+        recent = streaks.since_last_done(streaks.finished_attempts(self._warehouse.read(LEDGER)))
         failing = streaks.breaker_states(recent, settings.breaker_limit).where("breaker_open").select("feed_name")
         return with_match(requests, pin(failing), "blocked").withColumn("blocked", F.expr("blocked AND NOT forced"))
 

@@ -13,7 +13,7 @@ from feedweir.functions.coerce import can_carry
 from feedweir.operators import quarantine
 from feedweir.operators.fields import data_types
 from feedweir.registry import COMPANY_TABLE, ColumnSpec, Registry, TableSpec, registry_row
-from feedweir.schemas import CONTROL_TABLES, PARTITIONED_BY, QUEUE, REGISTRY, SCHEMAS
+from feedweir.schemas import CONTROL_TABLES, QUEUE, REGISTRY, SCHEMAS
 from feedweir.session import side_by_side
 from feedweir.sources.warehouse import Warehouse
 
@@ -59,19 +59,20 @@ def migrate(warehouse: Warehouse) -> None:
 
 
 def compact(warehouse: Warehouse, name: str) -> None:
-    """Rewrite a table in files of a good size, or in the buckets that the registry gives it."""
+    """Rewrite a table in files of a good size, and a stored table in the layout that the registry gives it."""
     rows, spec = warehouse.read(name), warehouse.registry.tables.get(name)
-    partition = [PARTITIONED_BY[name]] if name in PARTITIONED_BY else []
     with warehouse.release() as release:
-        if spec and spec.buckets:
-            release.replace_keyed(spec, rows)
+        if spec:
+            release.replace_keyed(spec, rows if spec.buckets else rows.hint("rebalance", *spec.partition_columns))
         else:
-            release.replace(name, rows.hint("rebalance", *partition))
+            partition_by = warehouse.partitioned_by(name)
+            together = [partition_by] if partition_by in rows.columns else []
+            release.replace(name, rows.hint("rebalance", *together), partition_by=partition_by)
 
 
-def bucket(warehouse: Warehouse, table: str, buckets: int) -> None:
-    """Store a table in buckets of its key from now on. It is shuffled this once, and by no later merge."""
+def lay_out(warehouse: Warehouse, table: str, **layout: int | str | None) -> None:
+    """Give a table other `buckets`, `partitions` or `partition_by` from now on, and rewrite it so."""
     registry = warehouse.registry
-    bucketed = replace(registry.table(table), buckets=buckets)
-    register(warehouse, (bucketed if spec.name == table else spec for spec in registry.feeds), registry.owner.name)
+    changed = replace(registry.table(table), **layout)
+    register(warehouse, (changed if spec.name == table else spec for spec in registry.feeds), registry.owner.name)
     compact(warehouse, table)

@@ -16,9 +16,9 @@ from feedweir.operators.merge import UPSERTS
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import LINK, stored_parents, with_links
 from feedweir.operators.payloads import is_for
-from feedweir.operators.staged_merge import StagedMerge
 from feedweir.operators.staging import rows_per_table, staged_rows
 from feedweir.operators.timeline import Timeline
+from feedweir.plans.merging import StoredMerge
 from feedweir.plans.verdicts import accepted_payloads, judge_table
 from feedweir.registry import TableSpec
 from feedweir.schemas import ALERTS, QUEUE, RELEASED, REPLAYS
@@ -53,7 +53,7 @@ def park_rows(
     fresh = quarantine.first_of_each_identity(rows, "batch", "row_seq")
     if warehouse.exists(QUEUE):
         fresh = quarantine.not_yet_queued(fresh, _identities_at_stake(warehouse, parked, spec))
-    last_id = warehouse.highest(QUEUE, "reject_id")
+    last_id = warehouse.last_id(QUEUE)
     fresh = numbered(fresh, "reject_id", "batch", "row_seq", after=last_id, at_most=at_most)
     return release.append(QUEUE, quarantine.as_entries(fresh, registry, now))
 
@@ -84,7 +84,7 @@ def merge_released(warehouse: Warehouse, release: Release, released: DataFrame)
     """Merge the rows that a replay released into their tables."""
 
     def merge(spec: TableSpec, change_rows: int) -> None:
-        release.replace_keyed(spec, StagedMerge(warehouse.read(spec.name), released, spec, change_rows).table())
+        StoredMerge(warehouse, released, spec, change_rows).write(release)
 
     sizes = rows_per_table(released).items()
     side_by_side(warehouse.spark, *(partial(merge, warehouse.registry.tables[name], rows) for name, rows in sizes))

@@ -13,6 +13,7 @@ from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import converted_rows, screen_payloads
 from feedweir.operators.staged_merge import StagedMerge
 from feedweir.operators.staging import keyed_rows, staged_rows
+from feedweir.plans.merging import StoredMerge
 from feedweir.plans.queue import park_rows
 from feedweir.plans.verdicts import accepted_payloads, judge_table, record_refused
 from feedweir.registry import Registry, TableSpec
@@ -46,15 +47,14 @@ def ingest_table(
     Orphans go to the queue. A failed delivery changes nothing and is listed with its error.
     """
     registry = warehouse.registry
-    spec, stored = registry.table(table), warehouse.read(table)
+    spec = registry.table(table)
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
         screened, runs = judge_table(warehouse, table, deliveries, scratch, settings)
         accepted, change_rows = accepted_payloads(screened, runs)
         changes = with_parked(warehouse, arrival_changes(accepted, registry, spec, "delivery_id"), spec)
-        merge = StagedMerge(stored, changes.where("NOT parked"), spec, change_rows)
         side_by_side(
             warehouse.spark,
-            lambda: release.replace_keyed(spec, merge.table()),
+            lambda: StoredMerge(warehouse, changes.where("NOT parked"), spec, change_rows).write(release),
             lambda: park_rows(warehouse, release, changes.where("parked"), spec, now, change_rows),
             lambda: record_refused(release, runs, "delivery", "delivery_id"),
         )

@@ -13,10 +13,14 @@ FLAG = "flag"
 COMPANY_TABLE = "company_master"
 MAX_FEEDS = 1_000
 
+# The key columns that name a reporting period. Most changes concern the latest periods.
+PERIOD_COLUMNS = ("year", "year_end", "yrc", "date_end")
+DEFAULT_PARTITIONS = 16
+
 # Columns that travel beside a table's own while it is merged, so a table cannot have them too.
 RESERVED_COLUMNS = frozenset(
-    """after batch batch_id before cell cells completed_at deleted feed_name final locked parked present received_at
-    release requested_date row_seq salt slice supplied table_name""".split()
+    """after batch batch_id before cell cells completed_at deleted feed_name final locked parked part present
+    received_at release requested_date row_seq salt slice supplied table_name""".split()
 )
 
 
@@ -45,7 +49,9 @@ class ForeignKey:
 class TableSpec:
     """One feed and the keyed table it maintains. A feed without columns is expected but not stored.
 
-    A table with `buckets` is stored in that many buckets of its key, and a merge shuffles only the changes.
+    The table is stored in `partitions` folders, and a merge reads and rewrites only those that it touches. Rows are
+    dealt out by the key column `partition_by`; without one, by the key's period, or else by the whole key.
+    A table with `buckets` is instead stored in that many buckets of its key, and a merge shuffles only the changes.
     """
 
     feed_name: str
@@ -56,6 +62,8 @@ class TableSpec:
     load_rank: int = 0
     feed_group: str = "eod"
     buckets: int | None = None
+    partition_by: str | None = None
+    partitions: int = DEFAULT_PARTITIONS
 
     @property
     def name(self) -> str:
@@ -70,6 +78,11 @@ class TableSpec:
         """The columns an upsert can overwrite, the flag included."""
         return [name for name in self.column_names if name not in self.key]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        periods = [name for name in self.key if name in PERIOD_COLUMNS]
+        return [self.partition_by] if self.partition_by else periods or list(self.key)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{quoted(column.name)} {column.data_type}" for column in self.columns)
@@ -157,6 +170,8 @@ class Registry:
             raise ValueError(f"{spec.name} lacks the columns {sorted(missing)}")
         if reserved := RESERVED_COLUMNS.intersection(spec.column_names):
             raise ValueError(f"{spec.name} has the reserved columns {sorted(reserved)}; rename them with aliases")
+        if spec.partitions < 1 or not set(spec.partition_columns) <= set(spec.key):
+            raise ValueError(f"{spec.name} must have at least one partition, and be partitioned by a key column")
         for key in spec.foreign_keys:
             parent = self.tables.get(key.parent)
             if key.column not in spec.key:
@@ -189,10 +204,13 @@ def registry_row(spec: TableSpec) -> dict:
             for column in spec.columns
         ],
         "buckets": spec.buckets,
+        "partition_by": spec.partition_by,
+        "partitions": spec.partitions,
     }
 
 
 def _spec_from_row(row: Row) -> TableSpec:
+    layout = {name: row.asDict().get(name) for name in ("buckets", "partition_by", "partitions")}
     return TableSpec(
         feed_name=row.feed_name,
         key=tuple(row.key_columns),
@@ -201,5 +219,5 @@ def _spec_from_row(row: Row) -> TableSpec:
         aliases={alias.alias_name: alias.column_name for alias in row.aliases or ()},
         load_rank=row.load_rank,
         feed_group=row.feed_group,
-        buckets=row.asDict().get("buckets"),
+        **{name: value for name, value in layout.items() if value is not None},
     )

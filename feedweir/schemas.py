@@ -25,7 +25,8 @@ SCHEMAS = {
         feed_name string, load_rank int, feed_group string, key_columns array<string>,
         parents array<struct<column_name: string, parent_table: string>>,
         aliases array<struct<alias_name: string, column_name: string>>,
-        table_columns array<struct<column_name: string, column_type: string, max_length: int>>, buckets int""",
+        table_columns array<struct<column_name: string, column_type: string, max_length: int>>,
+        buckets int, partition_by string, partitions int""",
     DELIVERIES: f"""
         delivery_id bigint, {_SCOPE}, forced boolean, received_at timestamp_ntz,
         faults array<int>, http_status int, body string""",
@@ -60,9 +61,19 @@ SCHEMAS = {
 
 CONTROL_TABLES = (LEDGER, QUEUE, ARCHIVE, SUMMARY, ALERTS)
 
-# Tables that are written as one folder per value of a column, so that a job rewrites only its own part:
-# a load its dates of the ledger, a replay the unresolved entries, and a cleanup the oldest days.
-PARTITIONED_BY = {LEDGER: "requested_date", QUEUE: "resolved", ARCHIVE: "received_date"}
+# Tables that are written as one folder per value of an expression, so that a job reads and rewrites only its own
+# part: a load its dates, a replay the unresolved entries, and a cleanup the oldest days.
+PARTITIONED_BY = {
+    DELIVERIES: "requested_date",
+    OUTCOMES: "requested_date",
+    LEDGER: "requested_date",
+    QUEUE: "resolved",
+    ARCHIVE: "received_date",
+    ALERTS: "CAST(raised_at AS date)",
+}
+
+# Tables whose new rows are numbered after the highest id so far.
+NUMBERED_BY = {DELIVERIES: "delivery_id", LEDGER: "run_id", QUEUE: "reject_id", ARCHIVE: "payload_id"}
 
 
 def bulk_schema(table_schema: str) -> str:

@@ -67,12 +67,12 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
     """A new, uniquely named folder under `parent`. It is the only kind of folder this library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/feedweir-scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._as_path(self.path))
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = prefix + uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._as_path(self.path), True)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.functions.sql import Sql
-from feedweir.sources.files import TemporaryFolder
+from feedweir.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +46,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self._folder = OwnFolder(spark, shared_folder(spark), "feedweir-scratch-")
 
     def __enter__(self) -> Scratch:
         return self

@@ -2,7 +2,7 @@
 
 A job writes what it changes into new folders. When all writes have ended, one small JSON file names the
 current folders of every table. Readers follow the newest such file, so a job that stops midway leaves the
-previous tables in force. Nothing is overwritten or deleted. Only one process may write at a time.
+previous tables in force. No row is overwritten or deleted. Only one process may write at a time.
 """
 
 from __future__ import annotations
@@ -10,20 +10,21 @@ from __future__ import annotations
 import json
 import re
 import threading
-import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedweir.functions.sql import quoted
+from feedweir.functions.sql import Sql, quoted
 from feedweir.registry import Registry, TableSpec
-from feedweir.schemas import PARTITIONED_BY, REGISTRY, SCHEMAS
+from feedweir.schemas import NUMBERED_BY, PARTITIONED_BY, REGISTRY, SCHEMAS
 from feedweir.sources.buckets import read_bucketed, write_bucketed
-from feedweir.sources.files import Folder
+from feedweir.sources.files import Folder, OwnFolder
 from feedweir.sources.scratch import unused_path
 
 # Picks partitions of a table by the text of their value, such as "2024-03-01".
@@ -31,19 +32,37 @@ type Partitions = Callable[[str], bool]
 
 _INDEX_FOLDER = "_releases"
 
+# What the folders of a partition are named after if its value is not a column of the table.
+_PART = "part"
 
-def _every_partition(value: str) -> bool:
+
+def every_partition(value: str) -> bool:
     return True
 
 
+def partitions_for(values: Iterable[object]) -> Partitions:
+    """The partitions of these days or numbers."""
+    return frozenset(map(str, values)).__contains__
+
+
+def _partition_of(spec: TableSpec) -> Sql:
+    """The partition of a keyed row. Hashing bounds the number of folders, whatever values a feed sends."""
+    values = (f"CAST({quoted(name)} AS {spec.type_of(name)})" for name in spec.partition_columns)
+    return f"pmod(xxhash64({', '.join(values)}), {spec.partitions})"
+
+
 @dataclass(frozen=True)
 class _Files:
-    """Where a table's rows lie: in its seed, if that still counts, and in the written `folders`."""
+    """Where a table's rows lie: in its seed, if that still counts, and in the written `folders`.
+
+    `partitioned_by` is the expression by which the latest write dealt its rows into partitions.
+    """
 
     seeded: bool = True
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     buckets: dict | None = None
+    partitioned_by: Sql | None = None
 
     def folders_of(self, partitions: Partitions) -> list[str]:
         return [folder for folder in self.folders if partitions(folder.rpartition("=")[2])]
@@ -108,6 +127,9 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return name in self._tables or self._is_seeded(name)
 
+    def was_written(self, name: str) -> bool:
+        return name in self._tables
+
     def seed_path(self, name: str) -> str | None:
         """The input file or folder that the table starts from, if there is one."""
         file_name = f"{name}.parquet"
@@ -118,7 +140,7 @@ class Warehouse:
         """What the latest release that set this mark recorded, such as a stream's last batch."""
         return self._marks.get(name)
 
-    def read(self, name: str, schema: str | None = None, partitions: Partitions = _every_partition) -> DataFrame:
+    def read(self, name: str, schema: str | None = None, partitions: Partitions = every_partition) -> DataFrame:
         """The current rows of a table. `schema` is needed only for an input that the library does not know.
 
         `partitions` picks among the written partitions. A seed has none and is read whole.
@@ -131,11 +153,21 @@ class Warehouse:
             parts.append(self._read_folders(name, written, columns))
         return reduce(DataFrame.unionByName, parts) if parts else self.empty(name, schema)
 
+    def partitioned_by(self, name: str) -> Sql | None:
+        return self._files(name).partitioned_by or PARTITIONED_BY.get(name)
+
+    def touched(self, spec: TableSpec, changes: DataFrame, name: str | None = None) -> Partitions:
+        """The partitions that hold the keys of `changes`, in the table of `spec` or the table `name` with that key.
+
+        All of them count if the table is not laid out as `spec` says yet, so that its next merge lays it out.
+        """
+        if spec.buckets or self.partitioned_by(name or spec.name) != _partition_of(spec):
+            return every_partition
+        return partitions_for(changes.selectExpr(f"collect_set({_partition_of(spec)})").first()[0])
+
     def empty(self, name: str, schema: str | None = None) -> DataFrame:
         """No rows, in the shape of a table."""
-        columns = self._schema(name, schema)
-        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in columns)
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return self._no_rows(self._schema(name, schema))
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """The current rows of every table that a feed maintains."""
@@ -146,11 +178,15 @@ class Warehouse:
         key = self.registry.owner_key
         return self.read(self.registry.owner.name).selectExpr(f"{quoted(key)} AS {quoted(name or key)}")
 
-    def highest(self, name: str, id_column: str) -> int:
-        """The highest id in a table, after which new rows are numbered; 0 if it has none."""
-        if not self.exists(name):
-            return 0
-        return self.read(name).selectExpr(f"coalesce(max({quoted(id_column)}), 0)").first()[0]
+    def last_id(self, name: str) -> int:
+        """The highest id that a table has held, after which new rows are numbered; 0 if it has none.
+
+        Every write leaves it as a mark, so only a seed is searched.
+        """
+        last = self._last_written_id(name)
+        if self._files(name).seeded and self._is_seeded(name):
+            return max(last, _highest_id(name, self._read_seed(name, self._schema(name))))
+        return last
 
     def stream(self, name: str, schema: str | None = None, **options: str) -> DataFrame:
         """A seed table as a file stream: files added to it later arrive as new micro-batches."""
@@ -192,6 +228,12 @@ class Warehouse:
     def _files(self, name: str) -> _Files:
         return self._tables.get(name, _Files())
 
+    def _last_written_id(self, name: str) -> int:
+        marked, folders = self.mark(_id_mark(name)), self._files(name).folders
+        if marked is None and folders:
+            return _highest_id(name, self._read_folders(name, folders, self._schema(name)))
+        return marked or 0
+
     def _is_seeded(self, name: str) -> bool:
         if self._origin:
             return name not in self._start_empty and self._origin.exists(name)
@@ -203,17 +245,33 @@ class Warehouse:
         return self.spark.read.schema(columns).parquet(self.seed_path(name))
 
     def _schema(self, name: str, given: str | None = None) -> StructType:
-        if written := self._files(name).schema:
+        written = self._files(name).schema
+        if written and name not in SCHEMAS:
             return StructType.fromJson(written)
         return StructType.fromDDL(given or SCHEMAS.get(name) or self.registry.tables[name].schema)
 
-    def _new_folder(self) -> str:
-        return f"release={self._number + 1:010}_{uuid.uuid4().hex[:8]}"
+    def _no_rows(self, columns: StructType) -> DataFrame:
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in columns)
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
+
+    def _new_folder(self, name: str) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.root}/{name}", f"release={self._number + 1:010}_")
 
     def _read_folders(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
-        base = f"{self.root}/{name}"
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{it}" for it in folders))
-        return rows.drop("release").to(schema.toNullable())
+        """Spark reads folders together only if they are partitioned alike, so each such kind is read by itself."""
+        base, kinds = f"{self.root}/{name}", defaultdict(list)
+        for folder in folders:
+            kinds[folder.partition("/")[2].partition("=")[0]].append(f"{base}/{folder}")
+        parts = (self.spark.read.schema(schema).option("basePath", base).parquet(*paths) for paths in kinds.values())
+        return reduce(DataFrame.unionByName, (part.to(schema.toNullable()) for part in parts))
+
+
+def _id_mark(name: str) -> str:
+    return f"last {NUMBERED_BY[name]}"
+
+
+def _highest_id(name: str, rows: DataFrame) -> int:
+    return rows.selectExpr(f"coalesce(max({NUMBERED_BY[name]}), 0)").first()[0]
 
 
 class Release:
@@ -221,46 +279,64 @@ class Release:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._appending = threading.Lock()
+        self._noting = threading.Lock()
         self.tables: dict[str, _Files] = {}
         self.marks: dict[str, object] = {}
 
     def replace(
-        self, name: str, rows: DataFrame, partitions: Partitions = _every_partition, partition_by: str | None = None
+        self, name: str, rows: DataFrame, partitions: Partitions = every_partition, partition_by: Sql | None = None
     ) -> DataFrame:
         """Put `rows` in the place of what `Warehouse.read` gives for the same `partitions`: by default, everything."""
         kept = self._warehouse._files(name).folders_of(lambda value: not partitions(value))
         folders, written = self._write(name, rows, partition_by)
-        self.tables[name] = _Files(False, kept + folders, written.schema.jsonValue())
+        self.tables[name] = _Files(False, kept + folders, written.schema.jsonValue(), partitioned_by=partition_by)
         return written
 
-    def replace_keyed(self, spec: TableSpec, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Replace the table of `spec`, or the table `name` that has the same key, in buckets if `spec` has them."""
+    def replace_keyed(
+        self, spec: TableSpec, rows: DataFrame, partitions: Partitions = every_partition, name: str | None = None
+    ) -> DataFrame:
+        """`replace` for the table of `spec`, or the table `name` that has the same key, in the layout of `spec`."""
         name = name or spec.name
         if not spec.buckets:
-            return self.replace(name, rows)
-        folder, buckets = self._warehouse._new_folder(), {"count": spec.buckets, "key": list(spec.key)}
-        url = f"{self._warehouse.root}/{name}/{folder}"
-        write_bucketed(rows, url, **buckets)
-        self.tables[name] = _Files(False, [folder], rows.schema.jsonValue(), buckets)
-        return read_bucketed(self._warehouse.spark, url, rows.schema, **buckets)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` without rewriting what the table holds."""
-        folders, written = self._write(name, rows)
-        with self._appending:
+            return self.replace(name, rows, partitions, _partition_of(spec))
+        folder, buckets = self._warehouse._new_folder(name), {"count": spec.buckets, "key": list(spec.key)}
+        write_bucketed(rows, folder.path, **buckets)
+        self.tables[name] = _Files(False, [folder.name], rows.schema.jsonValue(), buckets)
+        return read_bucketed(self._warehouse.spark, folder.path, rows.schema, **buckets)
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sql | None = None) -> DataFrame:
+        """Add `rows` without rewriting what the table holds. No rows leave no folder behind."""
+        folders, written = self._write(name, rows, partition_by, may_be_empty=True)
+        with self._noting:
             files = self.tables.get(name) or self._warehouse._files(name)
-            self.tables[name] = _Files(files.seeded, files.folders + folders, written.schema.jsonValue())
+            schema = written.schema.jsonValue()
+            self.tables[name] = _Files(files.seeded, files.folders + folders, schema, partitioned_by=partition_by)
         return written
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[list[str], DataFrame]:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sql | None, may_be_empty: bool = False
+    ) -> tuple[list[str], DataFrame]:
         if name in SCHEMAS:
             rows = rows.to(StructType.fromDDL(SCHEMAS[name]))
-        partition_by = partition_by or PARTITIONED_BY.get(name)
-        folder = self._warehouse._new_folder()
-        url = f"{self._warehouse.root}/{name}/{folder}"
-        rows.write.parquet(url, partitionBy=partition_by)
-        folders = [folder]
+        schema, partition_by = rows.schema, partition_by or PARTITIONED_BY.get(name)
+        if partition_by and partition_by not in schema.names:
+            rows, partition_by = rows.withColumn(_PART, F.expr(partition_by)), _PART
+        folder = self._warehouse._new_folder(name)
+        rows.write.parquet(folder.path, partitionBy=partition_by)
+
+        written = self._warehouse._read_folders(name, [folder.name], schema)
         if partition_by:
-            folders = [f"{folder}/{part}" for part in Folder(rows.sparkSession, url).names() if "=" in part]
-        return folders, self._warehouse._read_folders(name, [folder], rows.schema)
+            folders = [f"{folder.name}/{part}" for part in folder.names() if "=" in part]
+        else:
+            folders = [] if may_be_empty and written.isEmpty() else [folder.name]
+        if not folders:
+            folder.remove()
+            return [], self._warehouse._no_rows(schema)
+        if name in NUMBERED_BY:
+            self._note_last_id(name, written)
+        return folders, written
+
+    def _note_last_id(self, name: str, written: DataFrame) -> None:
+        last = max(self._warehouse._last_written_id(name), _highest_id(name, written))
+        with self._noting:
+            self.marks[_id_mark(name)] = max(last, self.marks.get(_id_mark(name), 0))

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.functions.dates import moment
 from feedweir.operators.batches import with_clean_flag
-from feedweir.operators.joins import upsert
+from feedweir.operators.joins import lookup, upsert
 from feedweir.operators.merge import DELETES, UPSERTS, SplitTable, latest_changes
 from feedweir.operators.validation import is_mass_delete
 from feedweir.registry import FLAG, TableSpec
 from feedweir.sources.scratch import pin
-from feedweir.sources.warehouse import Release
+from feedweir.sources.warehouse import Release, partitions_for
 from feedweir.streaming.runner import StreamJob
 
 _HOUR_START = "timestampadd(HOUR, hour(received_at), CAST(CAST(received_at AS date) AS timestamp_ntz))"
 _COUNTED = {"total_rows": "true", "upsert_rows": UPSERTS, "delete_rows": DELETES}
+_DAY = "CAST(hour_start AS date)"
 _WORD = ["hour_start", "batch_id", "word"]
 
 
@@ -27,11 +27,16 @@ def keep_latest_changes(job: StreamJob, bulk: DataFrame, spec: TableSpec) -> Str
 
     def write(batch: DataFrame, release: Release) -> None:
         latest = latest_changes(batch, spec, "batch_id")
-        if job.warehouse.exists(job.name):
-            latest = pin(latest)
-            kept = SplitTable(job.result(), latest, spec, latest.count())
-            latest = kept.rejoin(latest_changes(kept.touched.unionByName(latest), spec, "batch_id"))
-        release.replace_keyed(spec, latest, job.name)
+        if not job.warehouse.exists(job.name):
+            release.replace_keyed(spec, latest, name=job.name)
+            return
+        latest = pin(latest)
+
+        def with_latest(earlier: DataFrame) -> DataFrame:
+            kept = SplitTable(earlier, latest, spec, latest.count())
+            return kept.rejoin(latest_changes(kept.touched.unionByName(latest), spec, "batch_id"))
+
+        job.update(release, job.name, spec, latest, with_latest)
 
     return job.start(changes, write, reads_once=True)
 
@@ -54,13 +59,13 @@ def watch_deletes(job: StreamJob, bulk: DataFrame) -> StreamingQuery:
     seen_table = f"{job.name}_seen"
 
     def write(batch: DataFrame, release: Release) -> None:
-        words = release.append(seen_table, batch.groupBy(*_WORD).agg(*bits))
+        words = release.append(seen_table, batch.groupBy(*_WORD).agg(*bits), _DAY)
         hours = _count_hours(words)
         if job.warehouse.exists(job.name):
-            (touched,) = words.agg(F.collect_set("hour_start")).first()
-            seen = words.unionByName(job.warehouse.read(seen_table))
-            recounted = _count_hours(seen.where(F.col("hour_start").isin(list(map(moment, touched)))))
-            hours = upsert(job.result(), recounted, ["hour_start"])
+            (days,) = words.selectExpr(f"collect_set({_DAY})").first()
+            earlier = job.warehouse.read(seen_table, partitions=partitions_for(days))
+            same_hours = lookup(earlier, words.select("hour_start").distinct(), ["hour_start"], "left_semi")
+            hours = upsert(job.result(), _count_hours(words.unionByName(same_hours)), ["hour_start"])
         release.replace(job.name, hours)
 
     return job.start(placed, write, reads_once=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.functions.dates import utc_now
 from feedweir.operators import merge, quarantine
-from feedweir.operators.joins import lookup, spread, union_all
+from feedweir.operators.joins import earliest_by, lookup, spread, union_all
 from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import converted_rows, screen_deliveries
 from feedweir.operators.staging import typed_rows
@@ -71,10 +73,15 @@ def ingest_table(
     def merge_late(changes: DataFrame, change_rows: int, release: Release) -> None:
         writes = merge.column_writes(typed_rows(changes, spec, "batch", "row_seq", "supplied"), spec)
         split = partial(merge.SplitTable, changes=changes, spec=spec, change_rows=change_rows)
-        earlier, stored = split(job.stored_like(writes_table, writes)), split(warehouse.read(table))
-        pooled = merge.last_writes(writes.unionByName(earlier.touched), spec)
-        written = release.replace_keyed(spec, earlier.rejoin(pooled), writes_table)
-        release.replace_keyed(spec, stored.rejoin(merge.apply_writes(stored.touched, split(written).touched, spec)))
+
+        def pooled(earlier: DataFrame) -> DataFrame:
+            known = split(earlier)
+            return known.rejoin(merge.last_writes(writes.unionByName(known.touched), spec))
+
+        last_writes = split(job.update(release, writes_table, spec, writes, pooled)).touched
+        partitions = warehouse.touched(spec, changes)
+        stored = split(warehouse.read(table, partitions=partitions))
+        release.replace_keyed(spec, stored.rejoin(merge.apply_writes(stored.touched, last_writes, spec)), partitions)
 
     def write(screened: DataFrame, release: Release) -> None:
         change_rows = converted_rows(screened)
@@ -98,7 +105,8 @@ def release_on_arrival(
     waiting entries and each owner's first arrival are kept as tables, and each micro-batch matches anew
     only the owners that it concerns.
     """
-    warehouse, owner = job.warehouse, job.warehouse.registry.owner
+    # Many entries may wait for one owner, which would overfill a bucket.
+    warehouse, owner = job.warehouse, replace(job.warehouse.registry.owner, buckets=None)
     (key,) = owner.key
     waiting_table, arrivals_table = f"{job.name}_waiting", f"{job.name}_arrivals"
 
@@ -108,28 +116,23 @@ def release_on_arrival(
     changes = arrival_changes(screened, warehouse.registry, owner, "delivery_id")
     both = union_all([entries.where(F.isnotnull(key)), changes.where(merge.UPSERTS).select(key, "batch")])
 
-    def first_arrivals(batch: DataFrame, release: Release) -> DataFrame:
-        """Update the arrivals, and return those of the owners that the micro-batch concerns."""
-        arrived = batch.where("reject_id IS NULL").select(key, "batch")
-        known = merge.SplitTable(job.stored_like(arrivals_table, arrived), batch, owner, batch.count(), exact=True)
-        concerned = pin(arrived.unionByName(known.touched).groupBy(key).agg(F.min("batch").alias("batch")))
-        release.replace_keyed(owner, known.rejoin(concerned), arrivals_table)
-        return concerned
+    def write(batch: DataFrame, release: Release) -> None:
+        def update(table: str, new: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            return job.update(release, table, owner, new, combine, concerned=batch)
 
-    def all_waiting(batch: DataFrame, release: Release) -> DataFrame:
+        arrived = batch.where("reject_id IS NULL").select(key, "batch")
         parked = lookup(batch.where("reject_id IS NOT NULL").drop("batch"), warehouse.owner_keys(), [key], "left_anti")
-        return job.stored_like(waiting_table, parked).unionByName(release.append(waiting_table, parked))
-
-    def write(batch: DataFrame, release: Release) -> None:
-        arrivals, waiting = side_by_side(
-            warehouse.spark, partial(first_arrivals, batch, release), partial(all_waiting, batch, release)
+        known, waiting = side_by_side(
+            warehouse.spark,
+            partial(update, arrivals_table, arrived, lambda old: earliest_by(old.union(arrived), [key], "batch")),
+            partial(update, waiting_table, parked, parked.unionByName),
         )
+        arrivals = pin(known.join(batch.select(key).distinct(), key, "left_semi"))
         owners = arrivals.count()
         released_at = F.greatest("batch.received_at", "created_at").alias("released_at")
         released = lookup(waiting, arrivals, [key], "inner", owners)
         released = released.select("reject_id", key, "batch.delivery_id", released_at)
-        if warehouse.exists(job.name):
-            released = released.unionByName(lookup(job.result(), arrivals.select(key), [key], "left_anti", owners))
-        release.replace(job.name, released)
+        others = partial(lookup, table=arrivals.select(key), keys=[key], how="left_anti", table_rows=owners)
+        update(job.name, released, lambda earlier: released.unionByName(others(earlier)))
 
     return job.start(both, write)

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedweir.registry import TableSpec
 from feedweir.sources.scratch import Scratch
-from feedweir.sources.warehouse import Release, Warehouse
+from feedweir.sources.warehouse import Partitions, Release, Warehouse, every_partition
 
 Marks = dict[str, object]
 Write = Callable[[DataFrame, Release], None]
@@ -64,6 +65,22 @@ class StreamJob:
         """The table named after the job."""
         return self.warehouse.read(self.name)
 
-    def stored_like(self, table: str, rows: DataFrame) -> DataFrame:
+    def stored_like(self, table: str, rows: DataFrame, partitions: Partitions = every_partition) -> DataFrame:
         """What earlier micro-batches left in `table`; before the first, no rows in the shape of `rows`."""
-        return self.warehouse.read(table) if self.warehouse.exists(table) else rows.limit(0)
+        return self.warehouse.read(table, partitions=partitions) if self.warehouse.exists(table) else rows.limit(0)
+
+    def update(
+        self,
+        release: Release,
+        table: str,
+        spec: TableSpec,
+        new: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        concerned: DataFrame | None = None,
+    ) -> DataFrame:
+        """Replace some partitions of a keyed table by `combine` of their rows, and return them as written.
+
+        They are those that hold the keys of `concerned`, or of the `new` rows, which have the table's shape.
+        """
+        partitions = self.warehouse.touched(spec, new if concerned is None else concerned, table)
+        return release.replace_keyed(spec, combine(self.stored_like(table, new, partitions)), partitions, table)

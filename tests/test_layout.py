@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import DataFrame
 
 from feedweir import Warehouse
 from feedweir.operators.merge import SplitTable, merge_changes
-from feedweir.plans import bookkeeping, maintenance, queue, runs
+from feedweir.plans import bookkeeping, intake, maintenance, queue, runs, tables
 from feedweir.plans.bulk import BulkChanges
 from feedweir.queries import stated_in_sql
-from feedweir.schemas import DELIVERIES, LEDGER, QUEUE, REGISTRY, ROW_COUNTS
+from feedweir.schemas import ALERTS, ARCHIVE, DELIVERIES, LEDGER, OUTCOMES, QUEUE, REFUSED, REGISTRY, ROW_COUNTS
+from feedweir.streaming import changes as change_streams
+from feedweir.streaming import deliveries as delivery_streams
+from feedweir.streaming.runner import StreamJob
 from tests.model import expected
 from tests.model.store import Store, read
 from tests.support import assert_same_rows, rows_of, run_sql
-from tests.worlds import FEEDS, INPUT_SCHEMAS, NOW, TODAY, companies, delivery, entry, in_order, price, run
+from tests.worlds import (
+    FEEDS,
+    INPUT_SCHEMAS,
+    NOW,
+    TODAY,
+    add_file,
+    body,
+    companies,
+    delivery,
+    entry,
+    in_order,
+    price,
+    run,
+)
 
 BUCKETS = 3
 PRICES = "monthlyprice"
@@ -26,6 +47,29 @@ def files_in(table: DataFrame, partition: str) -> set[str]:
     return {file for file in table.inputFiles() if f"/{partition}/" in file}
 
 
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Corrupts the files on purpose for a while, so that a job fails if it opens one."""
+    saved = {path: path.read_bytes() for path in (Path(unquote(urlparse(file).path)) for file in files)}
+    assert saved
+    for path in saved:
+        path.write_text("not Parquet at all")
+    yield
+    for path, content in saved.items():
+        path.write_bytes(content)
+
+
+def files_without(table: DataFrame, condition: str) -> set[str]:
+    """The files of the partitions in which no row meets the condition."""
+    meeting = {file.rpartition("/")[0] for (file,) in table.where(condition).selectExpr("input_file_name()").collect()}
+    return {file for file in table.inputFiles() if file.rpartition("/")[0] not in meeting}
+
+
+def bulk_row(batch_id: int, row: dict) -> dict:
+    sent = {"requested_date": TODAY, "received_at": NOW, "sent_fields": ["close"]}
+    return {"batch_id": batch_id, "row_seq": row["year"], **sent, **row}
+
+
 def shuffled_rows(frame: DataFrame) -> int:
     """Run a plan without adaptive execution, and count the rows that pass through its shuffles."""
     frame.collect()
@@ -48,6 +92,86 @@ def bucketed(warehouse_of, odd_dir) -> Warehouse:
     return warehouse
 
 
+ONE_ROW_MERGES = {
+    "load": lambda it: runs.load_day(it, "30032024", now=NOW),
+    "ingest": lambda it: tables.ingest_table(it, PRICES, it.read(DELIVERIES), NOW),
+    "replay": lambda it: queue.replay_queue(it, NOW),
+    "bulk": lambda it: BulkChanges(it, PRICES, it.read("price_changes", INPUT_SCHEMAS["price_changes"])).apply(NOW),
+    "stream": lambda it: delivery_streams.ingest_table(
+        StreamJob(it, "prices"), it.stream(DELIVERIES), PRICES, NOW
+    ).awaitTermination(),
+}
+
+
+@pytest.mark.parametrize("job", ONE_ROW_MERGES)
+def test_a_merge_of_one_row_neither_reads_nor_rewrites_other_partitions(warehouse_of, job):
+    change = price(1, close=2.0)
+    warehouse = warehouse_of(
+        company_master=companies(1),
+        monthlyprice=[price(1, close=1.0) | {"year": year} for year in range(2015, 2025)],
+        feed_deliveries=in_order(delivery("Monthlyprice", change)),
+        rejected_ingestion_rows=[entry(1, "Monthlyprice", change)],
+        price_changes=[bulk_row(1, change)],
+    )
+    maintenance.compact(warehouse, PRICES)
+    others = files_without(warehouse.read(PRICES), "year = 2024")
+    with unreadable(others):
+        ONE_ROW_MERGES[job](warehouse)
+    assert others < set(warehouse.read(PRICES).inputFiles())
+    assert rows_of(warehouse.read(PRICES).selectExpr("count(*)", "sum(close)")) == [(10, 11)]
+
+
+def test_a_micro_batch_of_one_row_leaves_the_other_partitions_of_its_state_alone(warehouse_of, tmp_path):
+    warehouse = warehouse_of(price_changes=[bulk_row(1, price(1) | {"year": year}) for year in range(2015, 2025)])
+    job, spec = StreamJob(warehouse, "latest"), warehouse.registry.tables[PRICES]
+    bulk = warehouse.stream("price_changes", INPUT_SCHEMAS["price_changes"])
+    change_streams.keep_latest_changes(job, bulk, spec).awaitTermination()
+    add_file(tmp_path / "seed", "price_changes", [bulk_row(2, price(1, "D"))])
+    others = files_without(job.result(), "year = 2024")
+    with unreadable(others):
+        change_streams.keep_latest_changes(job, bulk, spec).awaitTermination()
+    assert others < set(job.result().inputFiles())
+    assert dict(rows_of(job.result().groupBy("flag").count())) == {"A": 9, "D": 1}
+
+
+def test_a_table_whose_layout_changes_stays_right(warehouse_of):
+    warehouse = warehouse_of(
+        company_master=companies(*range(40)),
+        feed_deliveries=in_order(delivery("Company_master", {"fincode": 7, "flag": "D"}, *companies(8, 50))),
+    )
+    maintenance.compact(warehouse, "company_master")
+    finer = [replace(spec, partitions=1_000) for spec in warehouse.registry.feeds]
+    maintenance.register(warehouse, finer)
+    for _ in range(2):
+        merged = tables.ingest_table(warehouse, "company_master", warehouse.read(DELIVERIES), NOW)
+        assert sorted(code for (code,) in merged.select("fincode").collect()) == [*range(7), *range(8, 40), 50]
+
+
+def test_a_day_is_fetched_and_loaded_without_reading_the_records_of_other_days(warehouse_of):
+    warehouse = warehouse_of()
+
+    def load(day, fincode):
+        requests = intake.due_requests(warehouse, [day], feeds=["Company_master"])
+        reply, now = (200, body(*companies(fincode))), NOW + (day - TODAY)
+        intake.fetch_deliveries(warehouse, requests, lambda *request: reply, now)
+        runs.load_day(warehouse, f"{day:%d%m%Y}", now=now)
+
+    load(TODAY - timedelta(days=1), 1)
+    histories = {DELIVERIES: "delivery_id", OUTCOMES: "delivery_id", LEDGER: "run_id", ARCHIVE: "payload_id"}
+    with unreadable(file for name in histories for file in warehouse.read(name).inputFiles() if "release=" in file):
+        load(TODAY, 2)
+    for name, id_column in histories.items():
+        assert sorted(rows_of(warehouse.read(name).select(id_column))) == [(1,), (2,)]
+
+
+def test_appending_no_rows_adds_no_folder(warehouse_of, tmp_path):
+    warehouse = warehouse_of()
+    with warehouse.release() as release:
+        for name in (ALERTS, REFUSED):
+            assert release.append(name, warehouse.empty(name)).isEmpty()
+    assert warehouse.read(ALERTS).isEmpty() and not list(tmp_path.glob("warehouse/*/release=*"))
+
+
 def test_claiming_a_day_leaves_the_ledger_files_of_other_days_alone(warehouse_of):
     yesterday = TODAY - timedelta(days=1)
     warehouse = warehouse_of(
