@@ -84,7 +84,8 @@ class Commands:
 
     def stream(self) -> None:
         """Load the deliveries that appear as Parquet files in a folder, window by window."""
-        deliveries = self.warehouse.spark.readStream.schema(SCHEMAS[DELIVERIES]).parquet(self.args.path)
+        files = self.warehouse.spark.readStream.schema(SCHEMAS[DELIVERIES])
+        deliveries = files.option("maxBytesPerTrigger", self.args.batch_bytes).parquet(self.args.path)
         job = StreamJob(self.warehouse, "scheduler", self.args.every)
         run_scheduler(job, deliveries, self.args.now, self.settings).awaitTermination()
 
@@ -208,6 +209,7 @@ _ARGUMENTS = {
     "--source": {"type": Path, "help": "first fetch from the API that this JSON file describes"},
     "--landing": {"help": "first take in the payload files of this folder"},
     "--every": {"help": 'keep running and look for files at this interval, such as "5 minutes"'},
+    "--batch-bytes": {"type": int, "default": 2**34, "help": "work off a backlog in micro-batches of this size"},
 }
 
 _SUBCOMMANDS = {
@@ -217,7 +219,7 @@ _SUBCOMMANDS = {
     Commands.backfill: ["--date", "--days", "--source"],
     Commands.cycle: ["group", "window", "--context", "--date", "--source"],
     Commands.resume: [],
-    Commands.stream: ["path", "--every"],
+    Commands.stream: ["path", "--every", "--batch-bytes"],
     Commands.merge: ["table", "path"],
     Commands.replay: [],
     Commands.rebuild: ["table"],

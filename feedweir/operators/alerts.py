@@ -62,6 +62,8 @@ def exhausted_alerts(queue: DataFrame, max_retries: int = MAX_RETRIES) -> DataFr
 
 def replay_alerts(passes: DataFrame, now: datetime, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Alerts for the entries that a replay exhausted, or could not merge although their owner is there."""
+    if "tried_before" in passes.columns:
+        passes = passes.where("tried_before IS NOT TRUE")
     unmergeable = F.expr("outcome = 'failed' AND owner.parent_key IS NOT NULL")
     title = F.when(just_exhausted(max_retries), RETRIES_EXHAUSTED).when(unmergeable, REPLAY_FAILED)
     detail = F.when(unmergeable, "The row does not fit a stored table").otherwise(F.col("reason"))

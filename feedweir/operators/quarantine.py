@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.binding import let, with_computed
+from feedweir.functions.binding import constant, let, with_computed
 from feedweir.functions.coerce import TEXT, TIME, coerce, for_type
 from feedweir.functions.dates import moment
 from feedweir.functions.json import RECORD, field_any_case, parse_whole, with_numbers_quoted
@@ -136,6 +137,7 @@ def as_entries(parked: DataFrame, registry: Registry, now: datetime) -> DataFram
             "resolved": F.lit(False),
             "resolved_at": never,
             "last_retry_at": never,
+            "charged_for": F.lit(None).cast("array<string>"),
         }
     )
 
@@ -171,6 +173,28 @@ def replay_passes(
     )
 
 
+def with_charges(passes: DataFrame, windows: Sequence[str]) -> DataFrame:
+    """Add to `charged_for` the windows, one for each cycle, in which an entry's tries cost it a retry."""
+    spent = F.expr("passes - CAST(outcome = 'resolved' AS int)")
+    charged = F.slice(constant(list(windows), "array<string>"), F.col("first_pass"), spent)
+    return passes.withColumn("charged_for", F.concat(F.coalesce("charged_for", F.array()), charged))
+
+
+def before_window(queue: DataFrame, window: str) -> DataFrame:
+    """The queue as if no unresolved entry had been tried in `window` yet. Those that were are marked `tried_before`.
+
+    A further replay in the window so takes the place of the earlier one, even if that spent an entry's last retry.
+    """
+    tried_before = F.expr(f"({UNRESOLVED} AND array_contains(charged_for, {text_literal(window)})) IS TRUE")
+    return queue.withColumns(
+        {
+            "tried_before": tried_before,
+            "retry_count": F.col("retry_count") - tried_before.cast("int"),
+            "charged_for": F.when(tried_before, F.array_remove("charged_for", window)).otherwise(F.col("charged_for")),
+        }
+    )
+
+
 def record_passes(queue: DataFrame, passes: DataFrame, replayed: Column, now: datetime, max_retries: int) -> DataFrame:
     """The queue, plus `outcome`, after `replay_passes` over the candidates that meet `replayed` and any new entries.
 

@@ -2,12 +2,11 @@
 
 Deliveries are grouped into cycles, such as days or timetable windows. Within a cycle, parents load before
 their children, and each table's deliveries in arrival order. However many cycles there are, each payload is
-parsed once and each table is rewritten once.
+screened once and each touched partition is rewritten once.
 
 `job` holds the sequence of steps, `records` what goes into the ledger, and `parking` what goes into the queue.
 """
 
 from feedweir.plans.load.job import load_deliveries
-from feedweir.plans.load.parking import Replay
 
-__all__ = ["Replay", "load_deliveries"]
+__all__ = ["load_deliveries"]

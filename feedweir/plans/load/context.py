@@ -18,7 +18,8 @@ from feedweir.sources.warehouse import Warehouse
 class Load:
     """The `run_count` deliveries of a load, each with its `cycle` from 1 to `cycles`, and the `days` they are for.
 
-    `tables` are the stored tables as they were when the load began.
+    `tables` are the stored tables as they were when the load began. If the load replays the queue, `windows` has
+    the name under which each cycle is charged to the entries; otherwise it is empty.
     """
 
     def __init__(
@@ -28,6 +29,7 @@ class Load:
         deliveries: DataFrame,
         cycle_key: Column,
         days: Sequence[date],
+        replay_as: str | None,
         now: datetime | None,
         settings: Settings,
     ):
@@ -45,6 +47,8 @@ class Load:
         overview = deliveries.agg(F.count("*"), F.collect_set(cycle_key), F.collect_set("requested_date"))
         self.run_count, cycle_keys, dates = overview.first()
         self.cycles = max(len(cycle_keys), 1)
+        replays = replay_as is not None and settings.replay
+        self.windows = [f"{replay_as} {key}" for key in sorted(cycle_keys) or [0]] if replays else []
         self.days = sorted({*days, *dates})
         self.on_days = F.col("requested_date").isin(self.days)
         cycle = F.array_position(constant(sorted(cycle_keys), "array<bigint>"), cycle_key)

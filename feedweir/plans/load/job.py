@@ -19,7 +19,7 @@ from feedweir.operators.staging import rows_per_table, staged_rows
 from feedweir.operators.timeline import park_orphans
 from feedweir.plans.archive import archive_changed
 from feedweir.plans.load.context import Load
-from feedweir.plans.load.parking import Replay, new_entries, read_queue, replay_entries
+from feedweir.plans.load.parking import new_entries, read_queue, replay_entries
 from feedweir.plans.load.records import RunRecords
 from feedweir.plans.merging import StoredMerge
 from feedweir.plans.queue import record_replay
@@ -38,7 +38,7 @@ def load_deliveries(
     *,
     cycle_key: Column | None = None,
     days: Sequence[date] = (),
-    replay: Replay = Replay.NEVER,
+    replay_as: str | None = None,
     now: datetime | None = None,
     settings: Settings = DEFAULTS,
     marks: Mapping[str, object] | None = None,
@@ -48,19 +48,21 @@ def load_deliveries(
     Deliveries with the same `cycle_key`, a number, form a cycle; by default that is one per requested date.
     The summary is refreshed for the deliveries' dates and for `days`. `now` replaces the clock.
 
+    With `replay_as`, the queue is replayed after each cycle. That name and the cycle's key make a window, and
+    a window costs an entry one retry, however many loads it takes.
+
     The runs are first published as STARTED, and the payloads archived. Everything else, `marks` included, is
     published in one step at the end, so a load that stops can simply be started again.
     """
     cycle_key = F.unix_date("requested_date") if cycle_key is None else cycle_key
-    replay = replay if settings.replay else Replay.NEVER
     with Scratch(warehouse.spark) as scratch:
-        load = Load(warehouse, scratch, deliveries, cycle_key, days, now, settings)
+        load = Load(warehouse, scratch, deliveries, cycle_key, days, replay_as, now, settings)
         with in_background(load.spark) as start:
             preparing = start(RunRecords, load)
             start(lambda: preparing.result().claim())
-            screened, queue = side_by_side(load.spark, partial(_screen, load), partial(read_queue, load, replay))
+            screened, queue = side_by_side(load.spark, partial(_screen, load), partial(read_queue, load))
             records = preparing.result()
-            settled = _settle(load, screened, records.requests, None if replay is Replay.NEVER else queue)
+            settled = _settle(load, screened, records.requests, queue if load.windows else None)
 
         with warehouse.release() as release, in_background(load.spark) as start:
             release.marks.update(marks or {})
@@ -69,11 +71,11 @@ def load_deliveries(
 
             routed = _route(load, screened, settled)
             changes = routed.where("NOT parked").select(*_STAGED)
-            if replay is Replay.NEVER:
+            if not load.windows:
                 start(lambda: release.append(QUEUE, new_entries(load, routed, queue)))
             else:
                 passes = replay_entries(load, new_entries(load, routed, queue), queue, settled.presence)
-                start(record_replay, warehouse, release, passes, F.lit(True), load.started_at, settings)
+                start(record_replay, warehouse, release, passes, F.lit(True), load.started_at, settings, load.windows[0])
                 changes = changes.unionByName(quarantine.released_changes(passes).select(*_STAGED))
 
             traced = _trace(load, changes)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from enum import Enum, auto
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators import quarantine
-from feedweir.operators.joins import spread, union_all
+from feedweir.operators.joins import broadcast_if_small, spread, union_all
 from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import with_links
 from feedweir.operators.settlement import QueueState
@@ -16,26 +14,20 @@ from feedweir.operators.timeline import Timeline
 from feedweir.plans.load.context import Load
 from feedweir.schemas import QUEUE
 
-
-class Replay(Enum):
-    """Whether a load retries the whole queue after each of its cycles."""
-
-    NEVER = auto()
-    EACH_CYCLE = auto()
-    # The first cycle was begun by the load before. Its replay takes the place of the one made then.
-    RESUMED = auto()
+_PLACE = ["step", "row_seq"]
 
 
-def read_queue(load: Load, replay: Replay) -> QueueState:
+def read_queue(load: Load) -> QueueState:
     """The entries that the load may duplicate or replay."""
-    candidate = F.lit(False) if replay is Replay.NEVER else quarantine.is_candidate(load.settings.max_retries)
-    needed = load.warehouse.read(QUEUE).where(candidate | load.on_days)
-    entries = quarantine.stage_entries(spread(needed), load.registry)
-    if replay is not Replay.NEVER:
+    queue, candidate = load.warehouse.read(QUEUE), F.lit(False)
+    if load.windows:
+        # Windows follow one another, so only the first can have been begun by an earlier load.
+        queue = quarantine.before_window(queue, load.windows[0])
+        candidate = quarantine.is_candidate(load.settings.max_retries)
+    entries = quarantine.stage_entries(spread(queue.where(candidate | load.on_days)), load.registry)
+    if load.windows:
         entries = load.scratch.keep(entries)
     candidates = entries.where(candidate)
-    if replay is Replay.RESUMED:
-        candidates = candidates.withColumn("retry_count", F.expr("greatest(retry_count - 1, 0)"))
     identities = quarantine.queued_identities(entries.where(load.on_days), load.registry)
     return QueueState(candidates, identities, load.settings.max_retries)
 
@@ -43,11 +35,12 @@ def read_queue(load: Load, replay: Replay) -> QueueState:
 def new_entries(load: Load, routed: DataFrame, queue: QueueState) -> DataFrame:
     """The parked rows that the queue does not hold yet, as entries numbered in processing order."""
     parked = routed.where("parked").drop("batch")
-    distinct = quarantine.first_of_each_identity(quarantine.with_row_payload(parked, load.registry), "step", "row_seq")
+    distinct = quarantine.first_of_each_identity(quarantine.with_row_payload(parked, load.registry), *_PLACE)
     fresh = quarantine.not_yet_queued(distinct, queue.identities)
-    last_id = load.warehouse.last_id(QUEUE)
-    fresh = numbered(fresh, "reject_id", "step", "row_seq", after=last_id, at_most=parked.count())
-    return quarantine.as_entries(fresh, load.registry, load.started_at)
+    last_id, count = load.warehouse.last_id(QUEUE), parked.count()
+    # Only the rows' places are numbered, as the rows may be very wide. A repeated row so leaves a gap in the ids.
+    ids = numbered(parked.select(*_PLACE), "reject_id", *_PLACE, after=last_id, at_most=count)
+    return quarantine.as_entries(fresh.join(broadcast_if_small(ids, count), _PLACE), load.registry, load.started_at)
 
 
 def replay_entries(load: Load, fresh: DataFrame, queue: QueueState, presence: Timeline) -> DataFrame:
@@ -58,4 +51,4 @@ def replay_entries(load: Load, fresh: DataFrame, queue: QueueState, presence: Ti
     )
     candidates = union_all([queue.candidates.withColumn("first_pass", F.lit(1)), whole_rows])
     passes = quarantine.replay_passes(candidates, presence, load.registry, load.cycles, queue.max_retries)
-    return load.scratch.keep(passes, "table_name")
+    return load.scratch.keep(quarantine.with_charges(passes, load.windows), "table_name")

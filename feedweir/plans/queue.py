@@ -63,13 +63,21 @@ def _unresolved(partition: str) -> bool:
 
 
 def record_replay(
-    warehouse: Warehouse, release: Release, passes: DataFrame, replayed: Column, now: datetime, settings: Settings
+    warehouse: Warehouse,
+    release: Release,
+    passes: DataFrame,
+    replayed: Column,
+    now: datetime,
+    settings: Settings,
+    window: str | None = None,
 ) -> None:
     """Write the queue after the `passes` over its `replayed` part, the counts per feed, and the alerts.
 
-    Entries that earlier replays resolved are neither read nor rewritten.
+    `window` is that of the first pass. Entries that earlier replays resolved are neither read nor rewritten.
     """
     queue = warehouse.read(QUEUE, partitions=_unresolved)
+    if window:
+        queue = quarantine.before_window(queue, window)
     queue = quarantine.record_passes(queue, passes, replayed, now, settings.max_retries)
     writes = [
         partial(release.replace, QUEUE, queue, _unresolved),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
@@ -15,7 +16,7 @@ from feedweir.operators import reports
 from feedweir.operators.alerts import BACKFILL_FAILURE
 from feedweir.operators.joins import broadcast_if_small, latest_by, union_all
 from feedweir.operators.payloads import is_for
-from feedweir.plans.load import Replay, load_deliveries
+from feedweir.plans.load import load_deliveries
 from feedweir.plans.monitoring import raise_job_alert
 from feedweir.schemas import DELIVERIES, LEDGER, OUTCOMES, REPLAYS, ROW_COUNTS, SCOPE
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, Settings
@@ -124,8 +125,8 @@ def run_cycle(
 ) -> DataFrame:
     """Load the day's deliveries of a feed group, context and window, then replay the whole queue.
 
-    Returns the replay's counts per feed. Repeating the latest cycle loads what has arrived since,
-    but spends no second retry.
+    Returns the replay's counts per feed. Repeating a cycle, at any time, loads what has arrived since and releases
+    what it can, but spends no second retry. Repeating the latest one with nothing new does nothing.
     """
     day = requested_day(request_date, settings)
     wanted = F.lit(True)
@@ -135,16 +136,11 @@ def run_cycle(
         if value is not None:
             wanted &= F.col(column) == value
 
-    cycle = [day.isoformat(), feed_group, context, window]
-    load_deliveries(
-        warehouse,
-        _deliveries(warehouse, [day], wanted),
-        days=[day],
-        replay=Replay.NEVER if warehouse.mark(_LAST_CYCLE) == cycle else Replay.EACH_CYCLE,
-        now=now,
-        settings=settings,
-        marks={_LAST_CYCLE: cycle},
-    )
+    cycle = json.dumps([day.isoformat(), feed_group, context, window])
+    due = _deliveries(warehouse, [day], wanted)
+    if warehouse.mark(_LAST_CYCLE) != cycle or not due.isEmpty():
+        replay = {"cycle_key": F.lit(0), "replay_as": cycle, "marks": {_LAST_CYCLE: cycle}}
+        load_deliveries(warehouse, due, days=[day], now=now, settings=settings, **replay)
     return warehouse.read(REPLAYS)
 
 

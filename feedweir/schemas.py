@@ -36,7 +36,7 @@ SCHEMAS = {
     QUEUE: """
         reject_id bigint, feed_name string, requested_date date, reason string, row_payload string,
         created_at timestamp_ntz, retry_count int, resolved boolean, resolved_at timestamp_ntz,
-        last_retry_at timestamp_ntz, payload_hash string""",
+        last_retry_at timestamp_ntz, payload_hash string, charged_for array<string>""",
     ARCHIVE: """
         payload_id bigint, feed_name string, requested_date date, payload string,
         received_at timestamp_ntz, delivery_id bigint, received_date date""",

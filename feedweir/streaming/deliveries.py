@@ -18,7 +18,7 @@ from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import converted_rows, screen_deliveries
 from feedweir.operators.staging import typed_rows
 from feedweir.operators.timetable import window_start
-from feedweir.plans.load import Replay, load_deliveries
+from feedweir.plans.load import load_deliveries
 from feedweir.plans.queue import park_rows
 from feedweir.plans.tables import arrival_changes, with_parked
 from feedweir.plans.verdicts import record_refused
@@ -34,8 +34,8 @@ def run_scheduler(
 ) -> StreamingQuery:
     """Keep all tables current: load deliveries by the timetable window they arrived in, replaying after each.
 
-    A micro-batch that holds a backlog of many windows still rewrites each table only once, and a window that
-    spans many micro-batches still costs a parked row only one retry. A delivery that is read after a later
+    A micro-batch that holds a backlog of many windows still rewrites each partition only once, and a window
+    that spans many micro-batches still costs a parked row only one retry. A delivery that is read after a later
     window has begun joins that window.
     """
     latest_mark = f"window {job.name}"
@@ -43,12 +43,10 @@ def run_scheduler(
     def publish(batch: DataFrame, marks: Marks) -> None:
         latest = job.warehouse.mark(latest_mark)
         window = F.greatest(window_start(settings.timetable), F.lit(latest))
-        first, last = batch.agg(F.min(window), F.max(window)).first()
-        if first is None:
-            return
-        replay = Replay.RESUMED if first == latest else Replay.EACH_CYCLE
-        marks = marks | {latest_mark: last}
-        load_deliveries(job.warehouse, batch, cycle_key=window, replay=replay, now=now, settings=settings, marks=marks)
+        (last,) = batch.agg(F.max(window)).first()
+        if last is not None:
+            replay = {"cycle_key": window, "replay_as": job.name, "marks": marks | {latest_mark: last}}
+            load_deliveries(job.warehouse, batch, now=now, settings=settings, **replay)
 
     return job.start_publishing(deliveries, publish)
 

@@ -154,6 +154,13 @@ def test_a_cycle_loads_its_own_group_and_window_but_replays_the_whole_queue(ware
     assert rows_of(warehouse.read(ALERTS).select("origin_id", "title")) == [(2, "Max Retries Exceeded")]
 
 
+def test_a_cycle_that_is_repeated_after_another_spends_no_second_retry(warehouse_of):
+    warehouse = warehouse_of(rejected_ingestion_rows=[entry(1, "Monthlyprice", price(1))])
+    for window in ("eod_retry", "results_final_23", "eod_retry"):
+        runs.run_cycle(warehouse, DAY, window=window, now=NOW)
+    assert rows_of(warehouse.read(QUEUE).select("retry_count")) == [(2,)]
+
+
 def test_a_backfill_day_that_breaks_raises_an_alert_and_the_next_day_runs(warehouse_of, monkeypatch):
     warehouse = warehouse_of(
         feed_deliveries=in_order(

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedweir import Warehouse
 from feedweir.queries import stated_in_sql
-from feedweir.schemas import DELIVERIES, LEDGER, QUEUE, REFUSED
+from feedweir.schemas import ALERTS, DELIVERIES, LEDGER, QUEUE, REFUSED
 from feedweir.sources.scratch import Scratch
 from feedweir.streaming import changes, deliveries, runner, runs
 from feedweir.streaming.runner import StreamJob
@@ -118,3 +118,19 @@ def test_the_scheduler_spends_one_retry_per_window_across_stops_and_micro_batche
     assert rows_of(warehouse.read("monthlyprice").select("fincode")) == [(1,)]
     retries = warehouse.read(QUEUE).select("reject_id", "retry_count", "resolved")
     assert_same_rows(retries, [(1, windows, False), (2, windows - 1, True)])
+
+
+@pytest.mark.parametrize("files_at_once", [1, 3])
+def test_an_entry_on_its_last_retry_fares_alike_however_its_window_is_cut(warehouse_of, tmp_path, files_at_once):
+    warehouse = warehouse_of(
+        rejected_ingestion_rows=[entry(code, "Monthlyprice", price(code), retry_count=4) for code in (1, 2)]
+    )
+    for number, fincode in enumerate((9, 1), 1):
+        arrival = in_order(delivery("Company_master", *companies(fincode)), first_id=number)
+        add_file(tmp_path / "seed", DELIVERIES, arrival)
+    stream = warehouse.stream(DELIVERIES, maxFilesPerTrigger=str(files_at_once))
+    deliveries.run_scheduler(StreamJob(warehouse, "scheduler"), stream, NOW).awaitTermination()
+    assert rows_of(warehouse.read("monthlyprice").select("fincode")) == [(1,)]
+    retries = warehouse.read(QUEUE).selectExpr("reject_id", "retry_count", "resolved", "size(charged_for)")
+    assert_same_rows(retries, [(1, 4, True, 0), (2, 5, False, 1)])
+    assert warehouse.read(ALERTS).where("origin_id = 2").count() == 1
