@@ -19,7 +19,7 @@ from feedweir.plans import archive, intake, maintenance, monitoring, queue, runs
 from feedweir.plans.bulk import BulkChanges
 from feedweir.presets import COMPANY_FEEDS
 from feedweir.queries.catalog import QUERIES, describe_queries, run_query
-from feedweir.registry import UnknownName, read_feeds
+from feedweir.registry import UnknownName, read_feeds, with_declared_columns
 from feedweir.schemas import CONTROL_TABLES, DELIVERIES, LEDGER, QUEUE, REGISTRY, REPLAYS, ROW_COUNTS, SCHEMAS, SUMMARY
 from feedweir.session import build_session
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, Settings
@@ -29,6 +29,10 @@ from feedweir.streaming.deliveries import run_scheduler
 from feedweir.streaming.runner import StreamJob
 
 
+class Refusal(Exception):
+    """A command would lose data that the caller may not mean to lose."""
+
+
 @dataclass(frozen=True)
 class Commands:
     """Each public method is a subcommand. It returns a table to show, or nothing."""
@@ -43,6 +47,8 @@ class Commands:
         if self.args.registry:
             read = self.warehouse.spark.read
             feeds = read_feeds(read.json(self.args.registry, SCHEMAS[REGISTRY], multiLine=True, mode="FAILFAST"))
+        if self.args.columns:
+            feeds = with_declared_columns(feeds, json.loads(self.args.columns.read_text()))
         maintenance.register(self.warehouse, feeds)
 
     def migrate(self) -> DataFrame:
@@ -87,7 +93,7 @@ class Commands:
         files = self.warehouse.spark.readStream.schema(SCHEMAS[DELIVERIES])
         deliveries = files.option("maxBytesPerTrigger", self.args.batch_bytes).parquet(self.args.path)
         job = StreamJob(self.warehouse, "scheduler", self.args.every)
-        run_scheduler(job, deliveries, self.args.now, self.settings).awaitTermination()
+        run_scheduler(job, deliveries, self.args.now, self.settings, purge=True).awaitTermination()
 
     def merge(self) -> DataFrame:
         """Merge bulk change batches, given as Parquet, into a table."""
@@ -101,7 +107,10 @@ class Commands:
 
     def rebuild(self) -> DataFrame:
         """Rebuild a table from the raw archive."""
-        tables.rebuild_table(self.warehouse, self.args.table, self.settings)
+        table = self.warehouse.registry.table(self.args.table).name
+        if not self.args.force and not self.warehouse.read(table).isEmpty():
+            raise Refusal(f"{table} has rows, and the archive may no longer hold them all; --force replaces it anyway")
+        tables.rebuild_table(self.warehouse, table, self._now, self.settings)
         return self.counts()
 
     def cleanup(self) -> None:
@@ -156,11 +165,7 @@ class Commands:
         if self.args.name is None:
             print(describe_queries())
             return None
-        result = run_query(self.warehouse.spark, self.args.name, self.warehouse.data_dir, self._day, self._now)
-        if self.args.output is None:
-            return result
-        result.write.parquet(self.args.output)
-        return None
+        return run_query(self.warehouse.spark, self.args.name, self.warehouse.data_dir, self._day, self._now)
 
     @property
     def _day(self) -> date:
@@ -200,12 +205,13 @@ _ARGUMENTS = {
     "group": {"help": "a feed group of the registry"},
     "window": {"help": "the window's label, such as eod_primary"},
     "name": {"nargs": "?", "choices": list(QUERIES), "metavar": "name", "help": "the query to run"},
+    "--columns": {"type": Path, "help": 'a JSON file like {"board": "fincode bigint, dirname varchar(100), ..."}'},
     "--output": {"help": "write the whole result as Parquet into this new folder"},
     "--context": {"default": timetable.SCHEDULER_CONTEXT, "help": "the caller's name in the ledger"},
     "--date": {"type": _request_date, "help": "the day as ddMMyyyy; by default the configured day, else today"},
     "--days": {"type": int, "default": BACKFILL_DAYS, "help": "how many days to load"},
     "--feeds": {"nargs": "+", "help": "load only these feeds"},
-    "--force": {"action": "store_true", "help": "run even where the ledger shows the scope as done"},
+    "--force": {"action": "store_true", "help": "run even if the scope is done, or the table has rows"},
     "--source": {"type": Path, "help": "first fetch from the API that this JSON file describes"},
     "--landing": {"help": "first take in the payload files of this folder"},
     "--every": {"help": 'keep running and look for files at this interval, such as "5 minutes"'},
@@ -213,7 +219,7 @@ _ARGUMENTS = {
 }
 
 _SUBCOMMANDS = {
-    Commands.register: ["registry"],
+    Commands.register: ["registry", "--columns"],
     Commands.migrate: [],
     Commands.load: ["--date", "--feeds", "--force", "--source", "--landing"],
     Commands.backfill: ["--date", "--days", "--source"],
@@ -222,16 +228,16 @@ _SUBCOMMANDS = {
     Commands.stream: ["path", "--every", "--batch-bytes"],
     Commands.merge: ["table", "path"],
     Commands.replay: [],
-    Commands.rebuild: ["table"],
+    Commands.rebuild: ["table", "--force"],
     Commands.cleanup: [],
     Commands.compact: ["table"],
     Commands.bucket: ["table", "buckets"],
     Commands.partition: ["table", "partitions", "--by"],
     Commands.superseded: [],
     Commands.health: ["--date"],
-    Commands.diagnostics: ["--date"],
-    Commands.summary: [],
-    Commands.pending: ["--date"],
+    Commands.diagnostics: ["--date", "--output"],
+    Commands.summary: ["--output"],
+    Commands.pending: ["--date", "--output"],
     Commands.counts: [],
     Commands.query: ["name", "--date", "--output"],
 }
@@ -261,8 +267,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = Settings.from_json(args.settings.read_text()) if args.settings else DEFAULTS
     try:
         report = args.command(Commands(Warehouse(build_session(), args.warehouse, args.seed), settings, args))
-    except (UnknownName, FileNotFoundError) as mistake:
+    except (Refusal, UnknownName, FileNotFoundError) as mistake:
         parser.error(str(mistake))
-    if report is not None:
+    if report is not None and getattr(args, "output", None):
+        report.write.parquet(args.output)
+    elif report is not None:
         report.show(args.show, truncate=80)
     return 0

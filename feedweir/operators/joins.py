@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from feedweir.functions.sql import Sql, quoted
 from feedweir.sources.files import total_bytes
@@ -25,6 +25,8 @@ MAX_SALTS = 2_000
 # Parquet files can be cut only between row groups, which are up to this large.
 TASK_BYTES = 128 * 2**20
 
+_OF_ANY_LENGTH = StringType | BinaryType | ArrayType | StructType
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of `parts`, matched by column name; a column that a part lacks is null there."""
@@ -60,7 +62,7 @@ def earliest_by(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> D
 
 def _bytes_of(value: Sql, data_type: DataType) -> Sql:
     """About how much memory a value takes in a row."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType):
         element = _bytes_of("element", data_type.elementType)
@@ -70,17 +72,22 @@ def _bytes_of(value: Sql, data_type: DataType) -> Sql:
     return "8"
 
 
-def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
+def bytes_in(rows: DataFrame) -> int:
+    """About how much memory the rows take together."""
+    row_bytes = " + ".join(["8", *(_bytes_of(quoted(it.name), it.dataType) for it in rows.schema)])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def fits_broadcast(rows: DataFrame, at_most: int | None = None, most_bytes: int | None = None) -> bool:
     """Whether `rows` are small enough to copy to every executor.
 
-    They are measured, unless the caller knows that there are `at_most` so many and that their text and arrays
-    are short, such as names or one element per table. Those are then reckoned at 64 bytes each.
+    They are measured, unless the caller knows that they take `most_bytes`, or that there are `at_most` so many and
+    that their text and arrays are short, such as names from the registry. Those are then reckoned at 64 bytes each.
     """
-    if at_most is None:
-        row_bytes = " + ".join(["8", *(_bytes_of(quoted(it.name), it.dataType) for it in rows.schema)])
-        return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
-    widths = (64 if isinstance(it.dataType, StringType | ArrayType | StructType) else 8 for it in rows.schema)
-    return at_most * (8 + sum(widths)) <= BROADCAST_BYTES
+    if most_bytes is None and at_most is not None:
+        widths = (64 if isinstance(it.dataType, _OF_ANY_LENGTH) else 8 for it in rows.schema)
+        most_bytes = at_most * (8 + sum(widths))
+    return (bytes_in(rows) if most_bytes is None else most_bytes) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -107,19 +114,25 @@ def with_group_rows(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> Dat
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    table_rows: int | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be badly skewed, to a `table` that holds each key once.
+    """Join `rows`, whose keys may be badly skewed, to a `table` that holds each key once, or a few times.
 
     `how` is inner, left, left_semi or left_anti. The table is broadcast if it `fits_broadcast`, for which
-    `table_rows` may give an upper bound. Otherwise the rows of hot keys are salted over many tasks, and only
-    those keys' table rows are copied to match.
+    `table_rows` or `table_bytes` may give an upper bound. Otherwise the keys of `rows` are counted for a `salted_join`.
     """
-    keys = list(keys)
-    if fits_broadcast(table, table_rows):
-        return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(table, table_rows, table_bytes):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, hot_groups(rows, keys))
+
 
-    hot = hot_groups(rows, keys)
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    """Spread the rows of the `hot_groups` over many tasks, and copy only those keys' table rows to match."""
     salts = F.expr(f"CAST(least(coalesce(ceil(group_rows / {GROUP_ROWS}), 1), {MAX_SALTS}) AS int)")
     # A row's ids part it from its neighbours, and its input partition from exact copies. Unlike a random
     # number, both are the same when a task is rerun.
@@ -131,9 +144,11 @@ def lookup(
     return salted.drop("group_rows").join(copied.drop("group_rows"), [*keys, "salt"], how).drop("salt")
 
 
-def with_match(rows: DataFrame, table_keys: DataFrame, name: str, table_rows: int | None = None) -> DataFrame:
+def with_match(
+    rows: DataFrame, table_keys: DataFrame, name: str, table_rows: int | None = None, table_bytes: int | None = None
+) -> DataFrame:
     """Add the boolean `name`: whether `table_keys`, which holds distinct keys only, has the row's key."""
-    found = lookup(rows, table_keys.withColumn(name, F.lit(True)), table_keys.columns, "left", table_rows)
+    found = lookup(rows, table_keys.withColumn(name, F.lit(True)), table_keys.columns, "left", table_rows, table_bytes)
     return found.withColumn(name, F.isnotnull(name))
 
 

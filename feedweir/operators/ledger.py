@@ -12,9 +12,9 @@ from feedweir.functions import status
 from feedweir.functions.binding import constant, one_row
 from feedweir.functions.dates import date_array, moment, request_date_text
 from feedweir.functions.status import has_status, is_done
-from feedweir.operators.joins import latest_by, lookup, upsert, with_match
+from feedweir.operators.joins import broadcast_if_small, latest_by, lookup, upsert, with_match
 from feedweir.registry import Registry
-from feedweir.schemas import ROW_COUNTS, SCOPE
+from feedweir.schemas import DELIVERY, ROW_COUNTS, SCOPE
 
 ERROR_LENGTH = 1_000
 
@@ -29,22 +29,33 @@ def expected_feeds(spark: SparkSession, registry: Registry) -> DataFrame:
     return one_row(spark).select(F.inline(constant(feeds, "array<struct<feed_name: string, load_rank: int>>")))
 
 
+def not_among(deliveries: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The deliveries that no row of `recorded` is about."""
+    known = recorded.select(F.struct(*DELIVERY).alias("known"))
+    return deliveries.join(broadcast_if_small(known), F.struct(*DELIVERY) == F.col("known"), "left_anti")
+
+
 def one_per_scope(ledger: DataFrame) -> DataFrame:
     """The ledger without any older run that shares a scope, as an imported ledger may have."""
     return latest_by(ledger, SCOPE, "run_id").select(*ledger.columns)
 
 
-def with_prior_status(requests: DataFrame, ledger: DataFrame, ledger_rows: int | None = None) -> DataFrame:
+def with_prior_status(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `prior_status`, the status of the run with exactly the request's scope, or null."""
+    return _with_prior_status(requests, ledger, bytes_in(ledger.select(*SCOPE, "status")))
+
+
+def _with_prior_status(requests: DataFrame, ledger: DataFrame, scope_bytes: int) -> DataFrame:
     priors = ledger.groupBy(*SCOPE).agg(F.max_by("status", "run_id").alias("prior_status"))
-    return lookup(requests, priors, SCOPE, "left", ledger.count() if ledger_rows is None else ledger_rows)
+    return lookup(requests, priors, SCOPE, table_bytes=scope_bytes)
 
 
 def gate(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add `prior_status`, `proceed` (forced, or not yet done) and `done_in_any_scope` to each request."""
-    ledger_rows = ledger.count()
+    scope_bytes = bytes_in(ledger.select(*SCOPE, "status"))
     done_days = ledger.where(is_done()).select("feed_name", "requested_date").distinct()
-    judged = with_match(with_prior_status(requests, ledger, ledger_rows), done_days, "done_in_any_scope", ledger_rows)
+    judged = _with_prior_status(requests, ledger, scope_bytes)
+    judged = with_match(judged, done_days, "done_in_any_scope", table_bytes=scope_bytes)
     return judged.withColumn("proceed", F.col("forced") | ~is_done("prior_status").eqNullSafe(True))
 
 

@@ -5,22 +5,25 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import status
-from feedweir.functions.dates import moment
+from feedweir.functions.dates import moment, requested_days
 from feedweir.operators.alerts import CLEANUP_FAILURE
 from feedweir.operators.joins import broadcast_if_small
+from feedweir.operators.ledger import not_among
 from feedweir.operators.ordered import numbered
 from feedweir.plans.monitoring import raise_job_alert
 from feedweir.plans.verdicts import judge_deliveries
-from feedweir.schemas import ARCHIVE
+from feedweir.schemas import ARCHIVE, DELIVERIES
 from feedweir.settings import DEFAULTS, Settings
-from feedweir.sources.warehouse import Warehouse
+from feedweir.sources.warehouse import Release, Warehouse, partitions_for
 
 log = logging.getLogger(__name__)
 
+_RECEIVED_DATE = "CAST(received_at AS date)"
+
 
 def archive_changed(warehouse: Warehouse, deliveries: DataFrame, runs: DataFrame, settings: Settings) -> None:
     """Append the bodies whose `runs` found JSON that is not a repeat, whether or not it was valid.
@@ -30,11 +33,12 @@ def archive_changed(warehouse: Warehouse, deliveries: DataFrame, runs: DataFrame
     """
     if not settings.archive:
         return
-    changed = runs.where(f"payload_hash IS NOT NULL AND status <> '{status.SKIPPED_SAME_DATA}'").select("delivery_id")
-    archived = warehouse.read(ARCHIVE).where("delivery_id IS NOT NULL").select("delivery_id")
-    fresh = changed.join(archived, "delivery_id", "left_anti")
-    last_id, run_count = warehouse.last_id(ARCHIVE), runs.count()
-    ids = numbered(fresh, "payload_id", "delivery_id", after=last_id, at_most=run_count)
+    fresh = runs.where(f"payload_hash IS NOT NULL AND status <> '{status.SKIPPED_SAME_DATA}'")
+    run_count, days = runs.selectExpr("count(*)", f"collect_set({_RECEIVED_DATE})").first()
+    received_days = partitions_for(days)
+    same_days = warehouse.read(ARCHIVE, partitions=lambda day: received_days(day) or not _is_date(day))
+    fresh = not_among(fresh, same_days.where("delivery_id IS NOT NULL")).select("delivery_id")
+    ids = numbered(fresh, "payload_id", "delivery_id", after=warehouse.last_id(ARCHIVE), at_most=run_count)
     bodies = deliveries.join(broadcast_if_small(ids, run_count), "delivery_id").withColumnRenamed("body", "payload")
     with warehouse.release() as release:
         release.append(ARCHIVE, _with_received_date(bodies))
@@ -49,23 +53,25 @@ def archive_deliveries(warehouse: Warehouse, deliveries: DataFrame, settings: Se
 def purge_archive(warehouse: Warehouse, now: datetime, settings: Settings = DEFAULTS) -> int:
     """Drop the payloads received more than the retention before `now`, and return how many went.
 
-    Days that lie wholly inside the retention are neither read nor rewritten. A failure raises an alert
-    instead of an exception, because no load should stop for it.
+    The fetched and landed deliveries of that age lose their bodies too. Days that lie wholly inside the retention
+    are not rewritten. A failure raises an alert instead of an exception, because no load should stop for it.
     """
     if not settings.cleanup:
         return 0
     cutoff = now - timedelta(days=settings.retention_days)
 
     def may_expire(day: str) -> bool:
-        return day[:1].isdigit() and day <= cutoff.date().isoformat()
+        return _is_date(day) and day <= cutoff.date().isoformat()
 
     try:
         doubtful = warehouse.read(ARCHIVE, partitions=may_expire)
         expired = (F.col("received_at") < moment(cutoff)).eqNullSafe(True)
         purged = doubtful.where(expired).count()
-        if purged:
-            with warehouse.release() as release:
+        with warehouse.release() as release:
+            if purged:
                 release.replace(ARCHIVE, _with_received_date(doubtful.where(~expired)), may_expire)
+            if warehouse.was_written(DELIVERIES):
+                _expire_bodies(warehouse, release, expired & F.isnotnull("body"))
     except Exception as error:
         log.exception("The archive cleanup failed")
         raise_job_alert(warehouse, CLEANUP_FAILURE, str(error), now, settings)
@@ -73,5 +79,19 @@ def purge_archive(warehouse: Warehouse, now: datetime, settings: Settings = DEFA
     return purged
 
 
+def _expire_bodies(warehouse: Warehouse, release: Release, expired: Column) -> None:
+    """The deliveries stay, as requests without a reply, so that one which was never loaded still gets an outcome."""
+    if days := requested_days(warehouse.read(DELIVERIES).where(expired)):
+        unanswered = {"body": None, "http_status": None, "error": "the reply has been purged"}
+        changed = {name: F.when(expired, value).otherwise(F.col(name)) for name, value in unanswered.items()}
+        partitions = partitions_for(days)
+        release.replace(DELIVERIES, warehouse.read(DELIVERIES, partitions=partitions).withColumns(changed), partitions)
+
+
+def _is_date(partition: str) -> bool:
+    """False for the partition of the payloads that have no time."""
+    return partition[:1].isdigit()
+
+
 def _with_received_date(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("received_date", F.expr("CAST(received_at AS date)"))
+    return payloads.withColumn("received_date", F.expr(_RECEIVED_DATE))

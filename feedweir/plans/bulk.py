@@ -24,6 +24,12 @@ from feedweir.sources.scratch import pin
 from feedweir.sources.warehouse import Partitions, Release, Warehouse
 
 
+def write_routes(warehouse: Warehouse, bulk: DataFrame) -> DataFrame:
+    """Write bulk rows, as they were sent, to `routed_changes` with a folder for each route, and return that table."""
+    with warehouse.release() as release:
+        return release.replace("routed_changes", batches.with_route(bulk, warehouse.owner_keys()), partition_by="route")
+
+
 class BulkChanges:
     """A sequence of bulk batches for one stored table. A batch with an incomplete key is refused whole."""
 

@@ -12,7 +12,7 @@ from feedweir.functions.binding import constant, one_row
 from feedweir.functions.coerce import can_carry
 from feedweir.operators import quarantine
 from feedweir.operators.fields import data_types
-from feedweir.registry import COMPANY_TABLE, ColumnSpec, Registry, TableSpec, registry_row
+from feedweir.registry import COMPANY_TABLE, ColumnSpec, Registry, TableSpec, UnknownName, read_feeds, registry_row
 from feedweir.schemas import CONTROL_TABLES, QUEUE, REGISTRY, SCHEMAS
 from feedweir.session import side_by_side
 from feedweir.sources.warehouse import Warehouse
@@ -21,17 +21,21 @@ from feedweir.sources.warehouse import Warehouse
 def register(warehouse: Warehouse, feeds: Iterable[TableSpec], owner: str = COMPANY_TABLE) -> None:
     """Check `feeds` and make them the registry.
 
-    A feed that lists no columns takes them from its seed table, if there is one, so that the columns of
-    existing tables need not be written out.
+    A feed that lists no columns keeps those that the registry has for it, length limits included, or else takes
+    them from its seed table. So the columns of existing tables need not be written out.
     """
+    registered = {spec.name: spec.columns for spec in read_feeds(warehouse.read(REGISTRY))}
 
     def with_columns(spec: TableSpec) -> TableSpec:
-        seed = warehouse.seed_path(spec.name)
-        if spec.columns or seed is None:
-            return spec
-        return replace(spec, columns=tuple(ColumnSpec(*it) for it in warehouse.spark.read.parquet(seed).dtypes))
-
-    registry = Registry(map(with_columns, feeds), owner)
+        columns, seed = spec.columns or registered.get(spec.name, ()), warehouse.seed_path(spec.name)
+        if not columns and seed:
+            columns = tuple(ColumnSpec(*it) for it in warehouse.spark.read.parquet(seed).dtypes)
+        return replace(spec, columns=columns)
+
+    feeds = list(map(with_columns, feeds))
+    if not any(spec.name == owner and spec.columns for spec in feeds):
+        raise UnknownName(f"the columns of {owner} are not known: declare them, or give a seed folder with that table")
+    registry = Registry(feeds, owner)
     if unsupported := [data_type for data_type in data_types(registry) if not can_carry(data_type)]:
         raise ValueError(f"feeds cannot carry values of type {', '.join(unsupported)}")
     rows = constant(list(map(registry_row, registry.feeds)), f"array<struct<{SCHEMAS[REGISTRY]}>>")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.dates import date_array, days_up_to, pick_request_date, today_in, utc_now
 from feedweir.functions.status import is_done, is_failed
-from feedweir.operators import reports
+from feedweir.operators import ledger, reports
 from feedweir.operators.alerts import BACKFILL_FAILURE
 from feedweir.operators.joins import broadcast_if_small, latest_by, union_all
 from feedweir.operators.payloads import is_for
@@ -21,7 +21,7 @@ from feedweir.plans.monitoring import raise_job_alert
 from feedweir.schemas import DELIVERIES, LEDGER, OUTCOMES, REPLAYS, ROW_COUNTS, SCOPE
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, Settings
 from feedweir.sources.scratch import pin
-from feedweir.sources.warehouse import Warehouse
+from feedweir.sources.warehouse import Warehouse, partitions_for
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +35,13 @@ def requested_day(request_date: str | None, settings: Settings = DEFAULTS) -> da
 
 def _deliveries(warehouse: Warehouse, days: Sequence[date], wanted: Column, force: bool = False) -> DataFrame:
     """The days' deliveries that no load has seen yet, or with `force` all of them, marked as forced."""
-    on_days = F.col("requested_date").isin(list(days))
-    deliveries = warehouse.read(DELIVERIES).where(on_days & wanted)
+    partitions, on_days = partitions_for(days), F.col("requested_date").isin(list(days))
+    deliveries = warehouse.read(DELIVERIES, partitions=partitions).where(on_days & wanted)
     if force:
         return deliveries.withColumn("forced", F.lit(True))
     if not warehouse.exists(OUTCOMES):
         return deliveries
-    seen = warehouse.read(OUTCOMES).where(on_days).select("delivery_id")
-    return deliveries.join(broadcast_if_small(seen), "delivery_id", "left_anti")
+    return ledger.not_among(deliveries, warehouse.read(OUTCOMES, partitions=partitions).where(on_days))
 
 
 def load_day(

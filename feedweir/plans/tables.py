@@ -61,21 +61,23 @@ def ingest_table(
     return warehouse.read(table)
 
 
-def rebuild_table(warehouse: Warehouse, table: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rebuild_table(warehouse: Warehouse, table: str, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace a lost table by what its archived payloads add up to, and return it.
 
-    Payloads that fail validation are left out whole and listed with their errors. Orphans are left out
-    too; they were queued when their payload first came. Rows whose payloads have been purged do not come back.
+    Payloads that fail validation are left out whole and listed with their errors. Orphans are parked,
+    unless the queue holds them already. Rows whose payloads have been purged do not come back.
     """
     spec = warehouse.registry.table(table)
     archived = warehouse.read(ARCHIVE).where(is_for(table)).withColumnRenamed("payload", "body")
     with Scratch(warehouse.spark) as scratch, warehouse.release() as release:
         screened = scratch.keep(screen_payloads(spread(archived), warehouse.registry, settings))
         changes = with_parked(warehouse, arrival_changes(screened, warehouse.registry, spec, "payload_id"), spec)
-        merge = StagedMerge(warehouse.empty(table), changes.where("NOT parked"), spec, converted_rows(screened))
+        change_rows = converted_rows(screened)
+        merge = StagedMerge(warehouse.empty(table), changes.where("NOT parked"), spec, change_rows)
         side_by_side(
             warehouse.spark,
             lambda: release.replace_keyed(spec, merge.table()),
+            lambda: park_rows(warehouse, release, changes.where("parked"), spec, now, change_rows),
             lambda: record_refused(release, screened, "archive", "payload_id"),
         )
     return warehouse.read(table)

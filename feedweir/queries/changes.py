@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedweir.operators import batches, capacity, merge
 from feedweir.operators.joins import lookup
-from feedweir.plans.bulk import BulkChanges
+from feedweir.plans.bulk import BulkChanges, write_routes
 from feedweir.queries import NOW, PRICES
 from feedweir.queries.inputs import price_batches, price_changes
 from feedweir.registry import TableSpec
@@ -72,9 +72,7 @@ def check_flags_and_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write upserts, deletes, orphans and idle rows apart, and count them per batch."""
     warehouse, _, bulk = _inputs(spark, data_dir)
-    routed = batches.with_route(bulk, warehouse.owner_keys())
-    with warehouse.release() as release:
-        routed = release.replace("routed_changes", routed, partition_by="route")
+    routed = write_routes(warehouse, bulk)
     companies = F.count_distinct(warehouse.registry.owner_key).alias("companies")
     return routed.groupBy("batch_id", "route").agg(F.count("*").alias("row_count"), companies)
 

@@ -68,6 +68,6 @@ def ingest_results_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "resultsf_ind_ex1")
 
 
-def rebuild_from_archive(spark: SparkSession, data_dir: str, table: str = "board") -> DataFrame:
+def rebuild_from_archive(spark: SparkSession, data_dir: str, table: str = "board", now: datetime = NOW) -> DataFrame:
     """A lost table, rebuilt from nothing but its archived payloads."""
-    return tables.rebuild_table(Warehouse.copy_of(spark, data_dir), table)
+    return tables.rebuild_table(Warehouse.copy_of(spark, data_dir), table, now)

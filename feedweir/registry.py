@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructField, StructType, TimestampType, VarcharType
 
 from feedweir.functions.sql import quoted
 
@@ -190,6 +191,22 @@ def read_feeds(feed_registry: DataFrame) -> list[TableSpec]:
     return [_spec_from_row(row) for row in rows]
 
 
+def with_declared_columns(feeds: Iterable[TableSpec], declared: Mapping[str, str]) -> list[TableSpec]:
+    """Give feeds the columns that are declared for them as in SQL, such as `fincode bigint, flag varchar(1)`."""
+
+    def column(declaration: StructField) -> ColumnSpec:
+        name, data_type = declaration.name.lower(), declaration.dataType
+        if isinstance(data_type, VarcharType):
+            return ColumnSpec(name, "string", data_type.length)
+        return ColumnSpec(name, "timestamp_ntz" if data_type == TimestampType() else data_type.simpleString())
+
+    columns = {name.lower(): tuple(map(column, StructType.fromDDL(text))) for name, text in declared.items()}
+    feeds = [replace(spec, columns=columns.pop(spec.name, spec.columns)) for spec in feeds]
+    if columns:
+        raise UnknownName(f"the registry has no feed named {', '.join(sorted(columns))}")
+    return feeds
+
+
 def registry_row(spec: TableSpec) -> dict:
     """A feed as a row of the registry table."""
     return {

@@ -15,6 +15,8 @@ RELEASED = "released_rows"
 
 # A scope is one unit of work: once it is done, it is not run again unless forced.
 SCOPE = ("feed_name", "requested_date", "execution_context", "execution_window")
+# Fetched, landed and streamed deliveries are numbered apart, so it takes more than the id to recognize one.
+DELIVERY = ("delivery_id", *SCOPE, "received_at")
 ROW_COUNTS = ("rows_received", "rows_upserted", "rows_deleted", "rows_rejected")
 
 _SCOPE = "feed_name string, requested_date date, execution_context string, execution_window string"
@@ -29,7 +31,7 @@ SCHEMAS = {
         buckets int, partition_by string, partitions int""",
     DELIVERIES: f"""
         delivery_id bigint, {_SCOPE}, forced boolean, received_at timestamp_ntz,
-        faults array<int>, http_status int, body string""",
+        faults array<int>, http_status int, body string, error string, fetch_seconds double""",
     LEDGER: f"""
         run_id bigint, {_SCOPE}, status string, http_status int, {_ROW_COUNTS}, duration_seconds bigint,
         error_message string, payload_hash string, started_at timestamp_ntz, finished_at timestamp_ntz""",
@@ -39,7 +41,8 @@ SCHEMAS = {
         last_retry_at timestamp_ntz, payload_hash string, charged_for array<string>""",
     ARCHIVE: """
         payload_id bigint, feed_name string, requested_date date, payload string,
-        received_at timestamp_ntz, delivery_id bigint, received_date date""",
+        received_at timestamp_ntz, delivery_id bigint, execution_context string, execution_window string,
+        received_date date""",
     SUMMARY: f"""
         summary_date date, feeds_success bigint, feeds_failed bigint, {_ROW_COUNTS},
         total_duration_seconds bigint""",
@@ -49,7 +52,7 @@ SCHEMAS = {
     OUTCOMES: f"""
         delivery_id bigint, {_SCOPE}, table_name string, status string, failed_step string,
         http_status int, {_ROW_COUNTS}, table_growth bigint, error_message string, warning string,
-        payload_hash string, finished_at timestamp_ntz""",
+        payload_hash string, received_at timestamp_ntz, finished_at timestamp_ntz""",
     LAST_GOOD: "feed_name string, payload_hash string",
     REFUSED: """
         origin string, origin_id bigint, feed_name string, requested_date date, status string,

@@ -18,6 +18,7 @@ from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import converted_rows, screen_deliveries
 from feedweir.operators.staging import typed_rows
 from feedweir.operators.timetable import window_start
+from feedweir.plans.archive import purge_archive
 from feedweir.plans.load import load_deliveries
 from feedweir.plans.queue import park_rows
 from feedweir.plans.tables import arrival_changes, with_parked
@@ -30,17 +31,27 @@ from feedweir.streaming.runner import Marks, StreamJob
 
 
 def run_scheduler(
-    job: StreamJob, deliveries: DataFrame, now: datetime | None = None, settings: Settings = DEFAULTS
+    job: StreamJob,
+    deliveries: DataFrame,
+    now: datetime | None = None,
+    settings: Settings = DEFAULTS,
+    purge: bool = False,
 ) -> StreamingQuery:
     """Keep all tables current: load deliveries by the timetable window they arrived in, replaying after each.
 
     A micro-batch that holds a backlog of many windows still rewrites each partition only once, and a window
     that spans many micro-batches still costs a parked row only one retry. A delivery that is read after a later
     window has begun joins that window.
+
+    No cleanup may run beside the stream. With `purge`, the first micro-batch of each day does it instead.
     """
-    latest_mark = f"window {job.name}"
+    latest_mark, purged_mark = f"window {job.name}", f"purged {job.name}"
 
     def publish(batch: DataFrame, marks: Marks) -> None:
+        clock = now or utc_now()
+        if purge and job.warehouse.mark(purged_mark) != str(clock.date()):
+            purge_archive(job.warehouse, clock, settings)
+            marks = marks | {purged_mark: str(clock.date())}
         latest = job.warehouse.mark(latest_mark)
         window = F.greatest(window_start(settings.timetable), F.lit(latest))
         (last,) = batch.agg(F.max(window)).first()

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
 
 import pytest
 
 from feedweir import Warehouse
 from feedweir.cli import main
-from feedweir.schemas import QUEUE
+from feedweir.operators.joins import union_all
+from feedweir.presets import COMPANY_FEEDS
+from feedweir.schemas import ARCHIVE, DELIVERIES, QUEUE
 from tests.support import assert_same_rows, rows_of
-from tests.worlds import FEEDS, add_file, body, companies, price
+from tests.worlds import FEEDS, add_file, body, companies, delivery, in_order, price
 
 
 def test_register_migrate_load_and_inspect(spark, tmp_path, capsys):
@@ -42,6 +43,10 @@ def test_register_migrate_load_and_inspect(spark, tmp_path, capsys):
     assert "Finance_bs" in feedweir("diagnostics", "--date", "30032024")
     assert "Missing fincode in company_master" in feedweir("pending")
     assert "2024-03-30" in feedweir("summary")
+    feedweir("pending", "--output", tmp_path / "pending")
+    assert spark.read.parquet(str(tmp_path / "pending")).count() == 1
+    feedweir("partition", "monthlyprice", 99, "--by", "fincode")
+    assert len({file.rpartition("/")[0] for file in Warehouse(spark, root).read("monthlyprice").inputFiles()}) == 2
 
     assert "missing_parents" in feedweir("query")
     feedweir("query", "advance_retry_state", "--output", tmp_path / "trial")
@@ -53,11 +58,54 @@ def test_register_migrate_load_and_inspect(spark, tmp_path, capsys):
     assert "raw_api_payloads" in feedweir("superseded")
 
 
-def test_the_standard_feeds_are_registered_with_the_columns_of_their_seed_tables(spark, data_dir, tmp_path):
-    assert main(["--warehouse", str(tmp_path), "--seed", data_dir, "register"]) == 0
-    registered = Warehouse(spark, str(tmp_path)).registry.feeds
-    for ours, given in zip(registered, Warehouse.copy_of(spark, data_dir).registry.feeds, strict=True):
-        assert ours == replace(given, columns=tuple(replace(it, max_length=None) for it in given.columns))
+def test_registering_the_standard_feeds_keeps_the_columns_and_length_limits_of_the_seed(spark, data_dir, tmp_path):
+    for _ in range(2):
+        assert main(["--warehouse", str(tmp_path), "--seed", data_dir, "register"]) == 0
+        registered = Warehouse(spark, str(tmp_path)).registry.feeds
+        assert registered == Warehouse.copy_of(spark, data_dir).registry.feeds
+    assert any(column.max_length for spec in registered for column in spec.columns)
+
+
+def test_all_standard_feeds_load_into_a_warehouse_that_starts_from_nothing(spark, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    with pytest.raises(SystemExit):
+        main([*warehouse, "register"])
+    assert "the columns of company_master are not known" in capsys.readouterr().err
+
+    window, columns = tmp_path / "landing" / "manual" / "daily", {}
+    window.mkdir(parents=True)
+    for spec in COMPANY_FEEDS:
+        columns[spec.name] = "".join(f"{name} int, " for name in spec.key) + "Note varchar(2), flag varchar(1)"
+        (window / f"{spec.feed_name}.txt").write_text(body(dict.fromkeys(spec.key, 1) | {"note": "ok", "flag": "A"}))
+    (tmp_path / "columns.json").write_text(json.dumps(columns))
+    main([*warehouse, "register", "--columns", str(tmp_path / "columns.json")])
+    main([*warehouse, "load", "--date", "30032024", "--landing", str(tmp_path / "landing")])
+
+    loaded = Warehouse(spark, warehouse[1])
+    assert {spec.columns[-2].max_length for spec in loaded.registry.feeds} == {2}
+    assert rows_of(union_all(loaded.stored_tables().values()).select("note")) == [("ok",)] * len(COMPANY_FEEDS)
+
+
+def test_a_streamed_and_a_landed_delivery_with_one_id_are_both_loaded_and_both_expire(spark, warehouse_of, tmp_path):
+    warehouse, window = warehouse_of(), tmp_path / "landing" / "manual" / "daily"
+    window.mkdir(parents=True)
+    (window / "Company_master.txt").write_text(body(*companies(2)))
+
+    def feedweir(now, *arguments):
+        main(["--warehouse", warehouse.root, "--seed", str(tmp_path / "seed"), "--now", now, *map(str, arguments)])
+        warehouse.refresh()
+
+    def stream(now, *deliveries):
+        add_file(tmp_path, DELIVERIES, list(deliveries))
+        feedweir(now, "stream", tmp_path / f"{DELIVERIES}.parquet", "--batch-bytes", 1)
+
+    stream("2024-03-30", *in_order(delivery("Company_master", *companies(1))))
+    feedweir("2024-03-30", "load", "--date", "30032024", "--landing", tmp_path / "landing")
+    assert sorted(rows_of(warehouse.owner_keys())) == [(1,), (2,)]
+    assert rows_of(warehouse.read(ARCHIVE).select("delivery_id")) == [(1,), (1,)]
+
+    stream("2024-04-30")
+    assert warehouse.read(ARCHIVE).isEmpty() and rows_of(warehouse.read(DELIVERIES).select("body")) == [(None,)]
 
 
 def test_a_query_sees_the_seed_before_anything_is_published(spark, data_dir, tmp_path):
@@ -73,6 +121,7 @@ def test_a_query_sees_the_seed_before_anything_is_published(spark, data_dir, tmp
         ("load --feeds Bord", "no feed named bord"),
         ("cycle evening eod_primary", "no feed is in the group evening"),
         ("rebuild finance_bs", "no stored table named finance_bs"),
+        ("rebuild board", "--force replaces it anyway"),
         ("--seed /no/such/folder counts", "does not exist"),
     ],
 )

@@ -9,10 +9,10 @@ import pytest
 
 from feedweir import ColumnSpec, ForeignKey, Registry, Settings, TableSpec, Warehouse
 from feedweir.plans import archive, bookkeeping, maintenance, monitoring, queue, tables
-from feedweir.plans.bulk import BulkChanges
+from feedweir.plans.bulk import BulkChanges, write_routes
 from feedweir.schemas import ALERTS, ARCHIVE, CONTROL_TABLES, DELIVERIES, LEDGER, QUEUE, REFUSED, REPLAYS
 from tests.support import assert_same_rows, rows_of
-from tests.worlds import INPUT_SCHEMAS, NOW, TODAY, add_file, companies, delivery, entry, in_order, price, run
+from tests.worlds import INPUT_SCHEMAS, NOW, TODAY, add_file, body, companies, delivery, entry, in_order, price, run
 
 
 def test_bulk_changes_park_each_orphan_once_and_report_refused_batches(warehouse_of):
@@ -102,6 +102,30 @@ def test_the_archive_takes_a_delivery_once_and_a_purge_rewrites_only_the_boundar
     assert warehouse.read(ARCHIVE).count() == 3
 
 
+def test_a_rebuild_parks_its_orphans_once_and_lists_the_payloads_that_it_leaves_out(warehouse_of):
+    bodies = [body(price(1), price(2)), body(price(1, "x"))]
+    archived = {"feed_name": "Monthlyprice", "requested_date": TODAY}
+    warehouse = warehouse_of(
+        company_master=companies(1),
+        raw_api_payloads=[archived | {"payload_id": n, "payload": text} for n, text in enumerate(bodies)],
+    )
+    assert rows_of(tables.rebuild_table(warehouse, "monthlyprice", NOW).select("fincode")) == [(1,)]
+    refused = warehouse.read(REFUSED).select("origin", "origin_id", "error_message")
+    assert rows_of(refused) == [("archive", 1, "Invalid FLAG values found. Only A/O/D allowed.")]
+    tables.rebuild_table(warehouse, "monthlyprice", NOW)
+    assert rows_of(warehouse.read(QUEUE).selectExpr("get_json_object(row_payload, '$.fincode')")) == [("2",)]
+
+
+def test_routing_writes_each_route_apart_with_all_columns_as_sent(warehouse_of):
+    rows = {"upsert": price(1, " a", close=2.0), "delete": price(1, "D"), "parked": price(2), "ignored": price(1, None)}
+    bulk = [{"batch_id": 1, "row_seq": n, "sent_fields": ["close"], **row} for n, row in enumerate(rows.values())]
+    warehouse = warehouse_of(company_master=companies(1), price_changes=bulk)
+    sent = warehouse.read("price_changes", INPUT_SCHEMAS["price_changes"])
+    routed = write_routes(warehouse, sent)
+    assert sorted(rows_of(routed)) == [(*row, route) for row, route in zip(rows_of(sent), rows, strict=True)]
+    assert {Path(file).parent.name for file in routed.inputFiles()} == {f"route={route}" for route in rows}
+
+
 def test_an_unreadable_table_raises_an_alert_in_cleanup_and_fails_only_its_own_health_check(warehouse_of, tmp_path):
     warehouse = warehouse_of(rejected_ingestion_rows=[entry(1, "Board", {})])
     healthy = monitoring.check_health(warehouse, TODAY).first()
