@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.sql import quoted
 from feedweir.functions.text import clean_flag
-from feedweir.operators.joins import lookup, with_match
+from feedweir.operators.joins import fits_broadcast, hot_groups, salted_join, with_match
 from feedweir.operators.merge import ACTS, DELETES, UPSERTS, key_is_complete
 from feedweir.operators.validation import delete_percent, is_mass_delete, mostly_deletes
 from feedweir.registry import FLAG, TableSpec
@@ -41,15 +41,17 @@ def as_changes(bulk: DataFrame) -> DataFrame:
     return with_clean_flag(bulk).withColumnRenamed("batch_id", "batch")
 
 
-def changes_of(bulk: DataFrame, batches: DataFrame, batch_count: int | None = None) -> DataFrame:
+def changes_of(bulk: DataFrame, batches: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """The rows of the described `batches` as changes, each with its batch's `supplied` and `completed_at`."""
-    facts = batches.select("batch_id", "supplied", "completed_at")
-    return as_changes(lookup(bulk.drop("sent_fields"), facts, ["batch_id"], "inner", batch_count))
+    rows, facts = bulk.drop("sent_fields"), batches.select("batch_id", "supplied", "completed_at")
+    if fits_broadcast(facts, most_bytes=batch_bytes):
+        return as_changes(rows.join(F.broadcast(facts), "batch_id"))
+    return as_changes(salted_join(rows, facts, ["batch_id"], "inner", hot_groups(batches, ["batch_id"], "total_rows")))
 
 
-def mark_parked(rows: DataFrame, owner_keys: DataFrame) -> DataFrame:
+def mark_parked(rows: DataFrame, owner_keys: DataFrame, key_bytes: int | None = None) -> DataFrame:
     """Add `parked`: the row's owner, a column named like that of `owner_keys`, is null or unknown."""
-    return with_match(rows, owner_keys, "parked").withColumn("parked", F.expr("NOT parked"))
+    return with_match(rows, owner_keys, "parked", table_bytes=key_bytes).withColumn("parked", F.expr("NOT parked"))
 
 
 def with_route(bulk: DataFrame, owner_keys: DataFrame) -> DataFrame:

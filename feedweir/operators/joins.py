@@ -72,10 +72,15 @@ def _bytes_of(value: Sql, data_type: DataType) -> Sql:
     return "8"
 
 
+def total_bytes_of(rows: DataFrame) -> Sql:
+    """`bytes_in` as an aggregate, to be computed along with others."""
+    row_bytes = " + ".join(["8", *(_bytes_of(quoted(it.name), it.dataType) for it in rows.schema)])
+    return f"coalesce(sum({row_bytes}), 0)"
+
+
 def bytes_in(rows: DataFrame) -> int:
     """About how much memory the rows take together."""
-    row_bytes = " + ".join(["8", *(_bytes_of(quoted(it.name), it.dataType) for it in rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return rows.selectExpr(total_bytes_of(rows)).first()[0]
 
 
 def fits_broadcast(rows: DataFrame, at_most: int | None = None, most_bytes: int | None = None) -> bool:
@@ -102,9 +107,12 @@ def largest_group(rows: DataFrame, keys: Sequence[str], at_most: int) -> int:
     return rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0] or 0
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`group_hash` and `group_rows` of the groups too large for one task: a bounded, pinned table."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(F.count("*").alias("group_rows"))
+def hot_groups(rows: DataFrame, keys: Sequence[str], weight: Sql = "1") -> DataFrame:
+    """`group_hash` and `group_rows` of the groups too large for one task: a bounded, pinned table.
+
+    A row that sums up others counts as `weight` of them.
+    """
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(F.expr(f"sum({weight}) AS group_rows"))
     return pin(sizes.where(f"group_rows > {GROUP_ROWS}").orderBy(F.desc("group_rows")).limit(MAX_HOT_GROUPS))
 
 

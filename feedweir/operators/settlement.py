@@ -146,7 +146,7 @@ class ForeignKeyCheck:
     def _children(self, routed: DataFrame, presence: Timeline) -> Timeline:
         """When each threatened parent has a child. Parents load first, so only earlier cycles matter."""
         if self.cycles == 1:
-            return Timeline.always(self._stored_children, self._threatened_count)
+            return Timeline.always(self._stored_children)
         changes = [routed.where("merged AND NOT parked")]
         if self._replayed:
             changes.append(self._released(routed.where("merged AND parked"), presence))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.sql import Sql
-from feedweir.operators.joins import lookup
+from feedweir.operators.joins import bytes_in, fits_broadcast, lookup
 from feedweir.operators.merge import ACTS, PRECEDENCE, UPSERTS
 from feedweir.operators.parents import LINK
 from feedweir.registry import Registry
@@ -26,31 +26,32 @@ class Timeline:
     """Per link, `flips`: the ascending cycles at whose end a statement about it turns true, then false, ..."""
 
     links: DataFrame
-    link_count: int
+    most_bytes: int
 
     @classmethod
-    def always(cls, links: DataFrame, link_count: int | None = None) -> Timeline:
-        """True throughout for `links`, and false for all others."""
-        return cls(links.selectExpr(*LINK, "array(0) AS flips"), links.count() if link_count is None else link_count)
+    def of(cls, links: DataFrame) -> Timeline:
+        """From links that have their flips."""
+        return cls(links, bytes_in(links))
 
     @classmethod
-    def from_states(cls, states: DataFrame, link_count: int | None = None) -> Timeline:
-        """From at most one row per link and `cycle`, which says whether the statement `holds` from then on.
+    def always(cls, links: DataFrame) -> Timeline:
+        """True throughout for `links`, and false for all others."""
+        return cls.of(links.selectExpr(*LINK, "array(0) AS flips"))
 
-        Given an upper bound `link_count`, the timeline stays lazy; otherwise it is computed and counted.
-        """
+    @classmethod
+    def from_states(cls, states: DataFrame) -> Timeline:
+        """From at most one row per link and `cycle`, which says whether the statement `holds` from then on."""
         flips = "filter(states, (state, i) -> state.holds <> coalesce(get(states, i - 1).holds, false)).cycle AS flips"
         ordered = states.groupBy(*LINK).agg(F.expr("sort_array(collect_list(struct(cycle, holds))) AS states"))
-        links = ordered.selectExpr(*LINK, flips)
-        if link_count is not None:
-            return cls(links, link_count)
-        links = pin(links)
-        return cls(links, links.count())
+        return cls.of(pin(ordered.selectExpr(*LINK, flips)))
 
     def attach(self, rows: DataFrame, link: Sql, name: str) -> DataFrame:
         """Add, as `name`, the flips of each row's `link`."""
         keyed = rows.selectExpr("*", *(f"{link}.{part} AS {part}" for part in LINK))
-        return lookup(keyed, self.links.withColumnRenamed("flips", name), LINK, "left", self.link_count).drop(*LINK)
+        if not fits_broadcast(self.links, most_bytes=self.most_bytes):
+            # The search for hot links would otherwise compute the rows, which come from JSON, a second time.
+            keyed = pin(keyed)
+        return lookup(keyed, self.links.withColumnRenamed("flips", name), LINK, table_bytes=self.most_bytes).drop(*LINK)
 
 
 def holds(flips: Sql, cycle: Sql) -> Sql:
@@ -84,7 +85,7 @@ def child_presence(stored_children: DataFrame, child_changes: DataFrame, links:
     growth = f"present - lag(present, 1, 0) OVER (PARTITION BY {', '.join(child)} ORDER BY cycle) AS growth"
     per_cycle = states.selectExpr(*LINK, "cycle", growth).groupBy(*LINK, "cycle").agg(F.sum("growth").alias("growth"))
     has_children = f"sum(growth) OVER (PARTITION BY {', '.join(LINK)} ORDER BY cycle) > 0 AS holds"
-    return Timeline.from_states(per_cycle.selectExpr(*LINK, "cycle", has_children), link_count)
+    return Timeline.from_states(per_cycle.selectExpr(*LINK, "cycle", has_children))
 
 
 def with_strict_flips(linked: DataFrame, presence: Timeline, registry: Registry) -> DataFrame:

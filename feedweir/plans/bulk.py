@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions import status
 from feedweir.functions.dates import moment
-from feedweir.operators import batches, history
-from feedweir.operators.joins import spread
+from feedweir.operators import batches, history, joins
 from feedweir.operators.merge import SplitTable, changed_rows, merge_changes, winning_upserts
 from feedweir.operators.screening import verdict
 from feedweir.operators.staging import packed
@@ -38,12 +37,18 @@ class BulkChanges:
         self._bulk = bulk
         self.spec = warehouse.registry.table(table)
         self.batches = pin(batches.describe_batches(bulk, self.spec))
-        self._batch_count, self._row_count = self.batches.selectExpr("count(*)", "coalesce(sum(total_rows), 0)").first()
+        sizes = self.batches.selectExpr("count(*)", "coalesce(sum(total_rows), 0)", joins.total_bytes_of(self.batches))
+        self._batch_count, self._row_count, self._batch_bytes = sizes.first()
 
     def _route(self, chosen: DataFrame) -> DataFrame:
-        """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing."""
-        changes = batches.changes_of(self._bulk, chosen, self._batch_count)
-        return with_parked(self._warehouse, changes, self.spec)
+        """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing.
+
+        With broadcasts, routing costs no more than a scan and is simply repeated. If it takes a shuffle, it is kept.
+        """
+        owner_bytes = joins.bytes_in(self._warehouse.owner_keys())
+        marked = with_parked(self._warehouse, self._bulk, self.spec, owner_bytes)
+        routed = batches.changes_of(marked, chosen, self._batch_bytes)
+        return routed if max(owner_bytes, self._batch_bytes) <= joins.BROADCAST_BYTES else pin(routed)
 
     @cached_property
     def _routed(self) -> DataFrame:
@@ -51,12 +56,12 @@ class BulkChanges:
 
     @cached_property
     def _partitions(self) -> Partitions:
-        return self._warehouse.touched(self.spec, self._bulk)
+        return self._warehouse.touched(self.spec, self._mergeable)
 
     @cached_property
     def _table(self) -> SplitTable:
         stored = self._warehouse.read(self.spec.name, partitions=self._partitions)
-        return SplitTable(stored, self._bulk, self.spec, self._row_count)
+        return SplitTable(stored, self._mergeable, self.spec, self._row_count)
 
     @property
     def _mergeable(self) -> DataFrame:
@@ -119,7 +124,7 @@ class BulkChanges:
     def _park(self, release: Release, now: datetime) -> DataFrame:
         spec = self.spec
         staged = {"feed_name": F.lit(spec.feed_name), "table_name": F.lit(spec.name), "cells": packed(spec)}
-        parked = spread(self._routed.where("parked")).withColumns(staged)
+        parked = joins.spread(self._routed.where("parked")).withColumns(staged)
         return park_rows(self._warehouse, release, parked, self.spec, now, self._row_count)
 
     def _report_refused(self, release: Release) -> None:

@@ -151,7 +151,7 @@ def forecast_replays(
 
     unresolved = spread(warehouse.read(QUEUE).where(quarantine.UNRESOLVED))
     staged = quarantine.stage_entries(unresolved, registry).withColumn("first_pass", cycle)
-    passes = quarantine.replay_passes(staged, Timeline(since, since.count()), registry, len(days), settings.max_retries)
+    passes = quarantine.replay_passes(staged, Timeline.of(since), registry, len(days), settings.max_retries)
     ended = F.when(F.expr("outcome = 'resolved'"), "resolved")
     ended = ended.when(quarantine.is_exhausted(settings.max_retries), "exhausted")
     last_day = F.date_add(F.lit(days[0]), F.expr("settled_in - 1"))

@@ -31,12 +31,12 @@ def arrival_changes(payloads: DataFrame, registry: Registry, spec: TableSpec, id
     return keyed_rows(staged_rows(batched, registry, *kept), spec, *kept, "table_name", "row_seq", "supplied")
 
 
-def with_parked(warehouse: Warehouse, changes: DataFrame, spec: TableSpec) -> DataFrame:
+def with_parked(warehouse: Warehouse, changes: DataFrame, spec: TableSpec, key_bytes: int | None = None) -> DataFrame:
     """Add `parked` to a table's changes, whose key is typed, judged against the stored owners."""
     link = warehouse.registry.owner_link(spec)
     if link is None:
         return changes.withColumn("parked", F.lit(False))
-    return mark_parked(changes, warehouse.owner_keys(link.column))
+    return mark_parked(changes, warehouse.owner_keys(link.column), key_bytes)
 
 
 def ingest_table(

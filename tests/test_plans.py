@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
 from feedweir import Warehouse
+from feedweir.operators import quarantine
 from feedweir.operators.screening import screen_deliveries
-from feedweir.queries import changes, payloads, queue, runs
+from feedweir.plans.bulk import BulkChanges
+from feedweir.plans.queue import replay_queue
+from feedweir.queries import NOW, changes, payloads, queue, runs
+from feedweir.queries.inputs import price_changes
 from feedweir.schemas import DELIVERIES
 from tests.support import plan_of
 
@@ -48,3 +54,37 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     assert "EqualTo(requested_date,2024-03-30)" in plan_of(runs.non_success_runs(spark, data_dir))
     assert "body" not in plan_of(runs.idempotency_gate(spark, data_dir))
     assert "ReadSchema: struct<batch_id:bigint,flag:string>" in plan_of(changes.mass_delete_guard(spark, data_dir))
+
+
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many have been computed so far."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), computed
+
+
+@pytest.mark.parametrize("job", [lambda it: it.apply(NOW), lambda it: it.counts().collect()], ids=["apply", "counts"])
+def test_bulk_changes_are_read_at_most_three_times_without_broadcasts(spark, odd_dir, as_if_huge, job):
+    warehouse = Warehouse.copy_of(spark, odd_dir)
+    bulk, computed = counting(price_changes(warehouse))
+    job(BulkChanges(warehouse, "monthlyprice", bulk))
+    assert 0 < computed.value <= 3 * price_changes(warehouse).count()
+
+
+def test_a_replay_stages_the_queue_once_without_broadcasts(spark, odd_dir, as_if_huge, monkeypatch):
+    stage, counts = quarantine.stage_entries, []
+
+    def counted_staging(entries, registry):
+        counted, computed = counting(entries)
+        counts.append((computed, entries.count()))
+        return stage(counted, registry)
+
+    monkeypatch.setattr(quarantine, "stage_entries", counted_staging)
+    replay_queue(Warehouse.copy_of(spark, odd_dir), NOW)
+    ((computed, candidates),) = counts
+    assert computed.value == candidates > 0
