@@ -85,7 +85,9 @@ class Commands:
         )
 
     def resume(self) -> DataFrame:
-        """Rerun the runs that are open or failed."""
+        """Rerun the runs that are open or failed, from a new reply of the source or else from their last one."""
+        if self.args.source:
+            self._fetch(intake.unfinished_requests(self.warehouse))
         return _by_status(runs.resume_unfinished(self.warehouse, now=self.args.now, settings=self.settings))
 
     def stream(self) -> None:
@@ -177,9 +179,11 @@ class Commands:
 
     def _take_in(self, days: Sequence[date], **scope: object) -> None:
         if self.args.source:
-            source = HttpSource(**json.loads(self.args.source.read_text()))
-            requests = intake.due_requests(self.warehouse, days, settings=self.settings, **scope)
-            intake.fetch_deliveries(self.warehouse, requests, source, self._now, settings=self.settings)
+            self._fetch(intake.due_requests(self.warehouse, days, settings=self.settings, **scope))
+
+    def _fetch(self, requests: DataFrame) -> None:
+        source = HttpSource(**json.loads(self.args.source.read_text()))
+        intake.fetch_deliveries(self.warehouse, requests, source, self._now, settings=self.settings)
 
 
 def _by_status(outcomes: DataFrame) -> DataFrame:
@@ -224,7 +228,7 @@ _SUBCOMMANDS = {
     Commands.load: ["--date", "--feeds", "--force", "--source", "--landing"],
     Commands.backfill: ["--date", "--days", "--source"],
     Commands.cycle: ["group", "window", "--context", "--date", "--source"],
-    Commands.resume: [],
+    Commands.resume: ["--source"],
     Commands.stream: ["path", "--every", "--batch-bytes"],
     Commands.merge: ["table", "path"],
     Commands.replay: [],

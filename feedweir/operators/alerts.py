@@ -66,7 +66,11 @@ def replay_alerts(passes: DataFrame, now: datetime, max_retries: int = MAX_RETRI
         passes = passes.where("tried_before IS NOT TRUE")
     unmergeable = F.expr("outcome = 'failed' AND owner.parent_key IS NOT NULL")
     title = F.when(just_exhausted(max_retries), RETRIES_EXHAUSTED).when(unmergeable, REPLAY_FAILED)
-    detail = F.when(unmergeable, "The row does not fit a stored table").otherwise(F.col("reason"))
+    cause = """
+        CASE WHEN size(violations) > 0 THEN 'Constraints violated: ' || array_join(violations, ', ')
+             WHEN fits THEN concat_ws(' ', 'Unknown parent:', absent_parent.parent_table, absent_parent.parent_key)
+             ELSE 'No stored child table for feed ' || feed_name END"""
+    detail = F.when(unmergeable, F.expr(cause)).otherwise(F.col("reason"))
     return _alerts(passes, "queue", "reject_id", title, detail, moment(now))
 
 

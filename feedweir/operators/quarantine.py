@@ -20,7 +20,7 @@ from feedweir.operators.ordered import numbered
 from feedweir.operators.parents import owner_link, with_links
 from feedweir.operators.payloads import with_table_name
 from feedweir.operators.staging import per_table, stage_single_records
-from feedweir.operators.timeline import Timeline, holds, misses_strict_parent, with_strict_flips
+from feedweir.operators.timeline import Timeline, absent_strict_parents, holds, misses_strict_parent, with_strict_flips
 from feedweir.registry import FLAG, Registry, TableSpec
 from feedweir.settings import MAX_RETRIES
 from feedweir.sources.scratch import pin
@@ -78,11 +78,11 @@ def stage_entries(queue: DataFrame, registry: Registry) -> DataFrame:
     )
     staged = with_computed(
         stage_single_records(with_computed(with_table_name(queue, registry), record=_RECORD), registry),
-        fits=per_table(registry.children, lambda spec: "is_sound", "false"),
+        fits=per_table(registry.children, lambda spec: "array_size(violations) <=> 0", "false"),
         owner_key=_field_as("record", owner_field, registry.owner.type_of(registry.owner_key)),
     )
     linked = with_links(staged, registry).withColumn("owner", F.expr(owner_link(registry, "owner_key")))
-    return linked.drop("record", "is_sound", "owner_key")
+    return linked.drop("record", "owner_key")
 
 
 def _row_json(registry: Registry, flag: Sql) -> Sql:
@@ -148,9 +148,9 @@ def replay_passes(
     """Give staged candidates one try per cycle, from their `first_pass` until they settle or `last_pass`.
 
     Adds `passes`, the tries taken; `settled_in`, the cycle of the last; and the `outcome` of that try:
-    resolved, pending (the owner is still missing) or failed (the entry itself is unusable). Every try but
-    a resolving one is added to `retry_count`. An entry's tries depend only on the timeline, so all cycles
-    are worked out at once.
+    resolved, pending (the owner is still missing) or failed (the entry itself is unusable, perhaps for an
+    `absent_parent`). Every try but a resolving one is added to `retry_count`. An entry's tries depend only on
+    the timeline, so all cycles are worked out at once.
     """
     owned = presence.attach(with_retry_defaults(candidates), "owner", "owner_flips")
     final_pass = f"CAST(least(first_pass + {max_retries - 1}L - retry_count, {last_pass}) AS int)"
@@ -167,7 +167,7 @@ def replay_passes(
         .selectExpr("*", f"if(first_pass <= final_pass, {first_mergeable}, NULL) AS resolved_in")
         .selectExpr("*", "coalesce(resolved_in, final_pass) AS settled_in")
         .selectExpr("*", "greatest(settled_in - first_pass + 1, 0) AS passes")
-        .selectExpr("*", f"{outcome} AS outcome")
+        .selectExpr("*", f"{outcome} AS outcome", f"get({absent_strict_parents('settled_in')}, 0) AS absent_parent")
         .withColumn("retry_count", F.expr("retry_count + passes - CAST(resolved_in IS NOT NULL AS int)"))
         .drop("owner_flips", "strict_flips", "final_pass", "resolved_in")
     )

@@ -15,7 +15,7 @@ from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.operators.fields import with_sources
 from feedweir.operators.joins import union_all
 from feedweir.operators.ordered import OrderedGroups, last_before
-from feedweir.operators.parents import StoredTables, restricted_deletes, unknown_parents, with_links
+from feedweir.operators.parents import LINK, StoredTables, restricted_deletes, unknown_parents, with_links
 from feedweir.operators.payloads import is_answered, shape, with_records, with_table_name
 from feedweir.operators.staging import staged_rows, with_converted_columns
 from feedweir.operators.validation import with_findings
@@ -44,11 +44,13 @@ def request_verdict(settings: Settings = DEFAULTS) -> Sql:
     """The verdict on a delivery with `table_name` that ends without a payload; null if it brings one."""
     tries = settings.fetch_tries
     no_table = verdict(status.TABLE_NOT_FOUND, None, "No stored table for feed %s", "feed_name")
+    broke = verdict(status.FAILED, "fetch", "The request failed: %s", "error")
     no_answer = verdict(status.FAILED, "fetch", f"No answer in {tries} tries")
     refused = verdict(status.API_ERROR, None, "The source answered HTTP %d", "http_status")
     unexpected = verdict(status.FAILED, "fetch", "Unexpected HTTP status %d", "http_status")
     return f"""
         CASE WHEN table_name IS NULL THEN {no_table}
+             WHEN error IS NOT NULL THEN {broke}
              WHEN size(faults) >= {tries} OR http_status IS NULL THEN {no_answer}
              WHEN http_status = 204 THEN {verdict(status.NO_CONTENT)}
              WHEN http_status IN (403, 404) THEN {refused}
@@ -109,13 +111,15 @@ def converted_rows(screened: DataFrame) -> int:
     return screened.selectExpr("coalesce(sum(row_count), 0)").first()[0]
 
 
-def refuse(runs: DataFrame, delivery_ids: DataFrame) -> DataFrame:
-    """Fail the good deliveries that would break a foreign key."""
-    refused = delivery_ids.select("delivery_id").distinct().withColumn("breaks_key", F.lit(True))
-    message = "The payload names an unknown parent, or deletes a parent that has children"
-    marked = runs.join(refused, "delivery_id", "left")
-    failure = verdict(status.FAILED, "reference", message)
-    return overrule(marked, f"breaks_key AND {IS_GOOD}", failure).drop("breaks_key")
+def refuse(runs: DataFrame, breaches: DataFrame) -> DataFrame:
+    """Fail the good deliveries that would break a foreign key. `breaches` has their `delivery_id` and links."""
+    first = breaches.groupBy("delivery_id").agg(F.min(F.concat_ws(" ", *LINK)).alias("breach"))
+    # Only a parent's own payload can delete it.
+    offence = """if(startswith(breach, table_name || ' '),
+        'deletes a parent that has children', 'names an unknown parent')"""
+    failure = verdict(status.FAILED, "reference", "The payload %s: %s", offence, "breach")
+    marked = runs.join(first, "delivery_id", "left")
+    return overrule(marked, f"breach IS NOT NULL AND {IS_GOOD}", failure).drop("breach")
 
 
 def skip_repeats(runs: DataFrame, by_feed: OrderedGroups, first_hash: str = "NULL") -> DataFrame:

@@ -27,9 +27,9 @@ from feedweir.operators.screening import IS_GOOD, VERDICT, refuse, skip_repeats
 from feedweir.operators.staging import staged_rows
 from feedweir.operators.timeline import (
     Timeline,
+    absent_strict_parents,
     child_presence,
     holds,
-    misses_strict_parent,
     parent_presence,
     park_orphans,
     with_strict_flips,
@@ -95,24 +95,25 @@ class ForeignKeyCheck:
         )
 
     def first_guess(self) -> DataFrame:
-        """The `delivery_id` of the likely key breakers: those that delete a parent with stored children."""
+        """The `delivery_id` and link of the likely key breakers: those that delete a parent with stored children."""
         deletes = self._rows.where(_NAMES_DELETED_PARENT).select("delivery_id", "itself.*")
         with_children = self._stored_children.select(*LINK).distinct()
-        return lookup(deletes, with_children, LINK, "left_semi", self._threatened_count).select("delivery_id")
+        return lookup(deletes, with_children, LINK, "left_semi", self._threatened_count)
 
     def run(self, assumed: DataFrame, run_count: int) -> tuple[DataFrame, Timeline]:
-        """The key breakers' `delivery_id`, and when each parent exists, if the runs marked `merged` are merged."""
+        """The key breakers, and when each parent exists, if the runs marked `merged` are merged."""
         rows = lookup(self._rows, assumed.select("delivery_id", "step", "merged"), ["delivery_id"], "inner", run_count)
         rows = rows.withColumn("batch", quarantine.delivery_batch())
         presence = parent_presence(self._stored_parents, rows.where("merged AND itself IS NOT NULL"))
 
         routed = park_orphans(rows.where("itself IS NULL"), presence)
         strict = routed.where(f"NOT parked AND size(strict) > 0 AND sent_flag IN {UPSERT_FLAGS}")
-        without_parent = with_strict_flips(strict, presence, self.registry).where(misses_strict_parent("cycle"))
+        timed = with_strict_flips(strict, presence, self.registry)
 
         deletes = self._children(routed, presence).attach(self._rows.where(_NAMES_DELETED_PARENT), "itself", "flips")
         held_back = deletes.where(holds("flips", "cycle - 1"))
-        return without_parent.select("delivery_id").unionByName(held_back.select("delivery_id")), presence
+        breaches = timed.selectExpr("delivery_id", f"inline({absent_strict_parents('cycle')})")
+        return breaches.unionByName(held_back.select("delivery_id", "itself.*")), presence
 
     def _with_threatened(self, linked: DataFrame) -> DataFrame:
         keyed = linked.select("*", "owner.*")

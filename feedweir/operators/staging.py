@@ -44,17 +44,18 @@ def with_converted_columns(payloads: DataFrame, registry: Registry) -> DataFrame
 
 
 def stage_single_records(rows: DataFrame, registry: Registry) -> DataFrame:
-    """Make staged rows of rows that hold one `record` each, adding `is_sound`: no constraint is broken."""
+    """Make staged rows of rows that hold one `record` each, adding the `violations` of its values."""
     columns = table_columns(registry)
     values = "transform(sources, source -> get(map_values(record), source))"
     read = f"if({is_json_null('sent')}, NULL, {sent_text('sent', 'target')})"
     convert = f"if(text IS NULL, NULL, {for_type('target', data_types(registry), partial(castable_text, 'text'))})"
-    broken = f"filter({columns}, (target, i) -> {broken_rule('texts[i]', 'cells[i]', 'target')} IS NOT NULL)"
+    rule = broken_rule("texts[i]", "cells[i]", "target")
+    broken = f"array_compact(transform({columns}, (target, i) -> concat(target.name, ' ', {rule})))"
 
     staged = with_sources(rows, registry, names="map_keys(record)")
     staged = with_computed(staged, texts=f"zip_with({values}, {columns}, (sent, target) -> {read})")
     staged = with_computed(staged, cells=f"zip_with(texts, {columns}, (text, target) -> {convert})")
-    staged = with_computed(staged, supplied="transform(sources, it -> it >= 0)", is_sound=f"array_size({broken}) <=> 0")
+    staged = with_computed(staged, supplied="transform(sources, it -> it >= 0)", violations=broken)
     return with_flags(staged.drop("names", "meanings", "sources", "texts"), registry)
 
 

@@ -103,6 +103,11 @@ def misses_strict_parent(cycle: Sql) -> Sql:
     return f"coalesce({UPSERTS} AND exists(strict_flips, flips -> NOT {holds('flips', cycle)}), false)"
 
 
+def absent_strict_parents(cycle: Sql) -> Sql:
+    """After `with_strict_flips`: the row's strict links whose parent is absent in `cycle`."""
+    return f"filter(strict, (link, place) -> NOT {holds('get(strict_flips, place)', cycle)})"
+
+
 def park_orphans(linked: DataFrame, presence: Timeline) -> DataFrame:
     """Add `parked`: the row needs an owner that is absent in the row's `cycle`."""
     owned = presence.attach(linked, "owner", "owner_flips")

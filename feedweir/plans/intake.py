@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.dates import date_array, moment
+from feedweir.functions.status import is_done
 from feedweir.operators import ledger
 from feedweir.operators.ordered import numbered
 from feedweir.operators.payloads import is_for, with_shape
@@ -52,6 +53,12 @@ def due_requests(
     return ledger.gate(requests, runs).where("proceed").select(*requests.columns)
 
 
+def unfinished_requests(warehouse: Warehouse) -> DataFrame:
+    """A new request for each scope of a stored table whose run is open or failed."""
+    runs = ledger.one_per_scope(warehouse.read(LEDGER).where(is_for(*warehouse.registry.tables)))
+    return runs.where(~is_done()).select(*SCOPE, F.lit(False).alias("forced"))
+
+
 def fetch_deliveries(
     warehouse: Warehouse,
     requests: DataFrame,

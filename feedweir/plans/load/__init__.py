@@ -4,7 +4,8 @@ Deliveries are grouped into cycles, such as days or timetable windows. Within a
 their children, and each table's deliveries in arrival order. However many cycles there are, each payload is
 screened once and each touched partition is rewritten once.
 
-`job` holds the sequence of steps, `records` what goes into the ledger, and `parking` what goes into the queue.
+`job` holds the sequence of steps, `records` what goes into the ledger, `parking` what goes into the queue, and
+`failures` what happens when a table cannot be loaded.
 """
 
 from feedweir.plans.load.job import load_deliveries

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
 from feedweir.functions.dates import utc_now
+from feedweir.operators.payloads import is_for
+from feedweir.plans.load.failures import Broken
 from feedweir.settings import Settings
 from feedweir.sources.scratch import Scratch
 from feedweir.sources.warehouse import Warehouse
@@ -18,8 +20,8 @@ from feedweir.sources.warehouse import Warehouse
 class Load:
     """The `run_count` deliveries of a load, each with its `cycle` from 1 to `cycles`, and the `days` they are for.
 
-    `tables` are the stored tables as they were when the load began. If the load replays the queue, `windows` has
-    the name under which each cycle is charged to the entries; otherwise it is empty.
+    `tables` are the stored tables as they were when the load began, with the `broken` ones empty. If the load
+    replays the queue, `windows` has the name under which each cycle is charged to the entries; otherwise it is empty.
     """
 
     def __init__(
@@ -32,11 +34,14 @@ class Load:
         replay_as: str | None,
         now: datetime | None,
         settings: Settings,
+        broken: Broken,
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.registry = warehouse.registry
-        self.tables = warehouse.stored_tables()
+        self.broken = broken
+        self.tables = {it: warehouse.empty(it) if it in broken else warehouse.read(it) for it in self.registry.tables}
+        self.is_loadable = ~is_for(*broken).eqNullSafe(True) if broken else F.lit(True)
         self.scratch = scratch
         self.settings = settings
         self._now = now

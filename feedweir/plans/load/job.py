@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -19,6 +20,7 @@ from feedweir.operators.staging import rows_per_table, staged_rows
 from feedweir.operators.timeline import park_orphans
 from feedweir.plans.archive import archive_changed
 from feedweir.plans.load.context import Load
+from feedweir.plans.load.failures import blaming, screen_around, tables_at_fault
 from feedweir.plans.load.parking import new_entries, read_queue, replay_entries
 from feedweir.plans.load.records import RunRecords
 from feedweir.plans.merging import StoredMerge
@@ -29,6 +31,8 @@ from feedweir.settings import DEFAULTS, Settings
 from feedweir.sources.scratch import Scratch, pin
 from feedweir.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _STAGED = ("table_name", "cells", "supplied", "flag", "batch", "row_seq")
 
 
@@ -53,40 +57,59 @@ def load_deliveries(
 
     The runs are first published as STARTED, and the payloads archived. Everything else, `marks` included, is
     published in one step at the end, so a load that stops can simply be started again.
+
+    A table that cannot be read, screened for or written fails its own deliveries and holds up no other feed.
+    Any other error stops the load.
     """
     cycle_key = F.unix_date("requested_date") if cycle_key is None else cycle_key
-    with Scratch(warehouse.spark) as scratch:
-        load = Load(warehouse, scratch, deliveries, cycle_key, days, replay_as, now, settings)
-        with in_background(load.spark) as start:
-            preparing = start(RunRecords, load)
-            start(lambda: preparing.result().claim())
-            screened, queue = side_by_side(load.spark, partial(_screen, load), partial(read_queue, load))
-            records = preparing.result()
-            settled = _settle(load, screened, records.requests, queue if load.windows else None)
-
-        with warehouse.release() as release, in_background(load.spark) as start:
-            release.marks.update(marks or {})
-            start(archive_changed, warehouse, load.deliveries, settled.runs, settings)
-            start(records.remember_last_good, release, settled.runs)
-
-            routed = _route(load, screened, settled)
-            changes = routed.where("NOT parked").select(*_STAGED)
-            if not load.windows:
-                start(lambda: release.append(QUEUE, new_entries(load, routed, queue)))
-            else:
-                passes = replay_entries(load, new_entries(load, routed, queue), queue, settled.presence)
-                start(record_replay, warehouse, release, passes, F.lit(True), load.started_at, settings, load.windows[0])
-                changes = changes.unionByName(quarantine.released_changes(passes).select(*_STAGED))
-
-            traced = _trace(load, changes)
-            for merge, effects in traced:
-                start(merge.write, release, effects)
-            return records.finish(release, settled.runs, routed, [_of_deliveries(effects) for _, effects in traced])
+    broken = {}
+    while True:
+        try:
+            with Scratch(warehouse.spark) as scratch:
+                load = Load(warehouse, scratch, deliveries, cycle_key, days, replay_as, now, settings, broken)
+                return _run(load, marks or {})
+        except Exception as error:
+            at_fault = tables_at_fault(error, warehouse, deliveries, settings)
+            if at_fault.keys() <= broken.keys():
+                raise
+            log.exception("The load broke; running it again without %s", ", ".join(at_fault))
+            broken = at_fault | broken
+
+
+def _run(load: Load, marks: Mapping[str, object]) -> DataFrame:
+    warehouse, settings = load.warehouse, load.settings
+    with in_background(load.spark) as start:
+        preparing = start(RunRecords, load)
+        start(lambda: preparing.result().claim())
+        screened, queue = side_by_side(load.spark, partial(_screen, load), partial(read_queue, load))
+        records = preparing.result()
+        settled = _settle(load, screened, records.requests, queue if load.windows else None)
+
+    with warehouse.release() as release, in_background(load.spark) as start:
+        release.marks.update(marks)
+        start(archive_changed, warehouse, load.deliveries, settled.runs, settings)
+        start(records.remember_last_good, release, settled.runs)
+
+        routed = _route(load, screened, settled)
+        changes = routed.where("NOT parked").select(*_STAGED)
+        if load.windows:
+            passes = replay_entries(load, new_entries(load, routed, queue), queue, settled.presence)
+            replay = passes, load.is_loadable, load.started_at, settings, load.windows[0]
+            start(record_replay, warehouse, release, *replay)
+            changes = changes.unionByName(quarantine.released_changes(passes).select(*_STAGED))
+        else:
+            start(lambda: release.append(QUEUE, new_entries(load, routed, queue)))
+
+        traced = _trace(load, changes)
+        for merge, effects in traced:
+            start(blaming(merge.spec.name)(merge.write), release, effects)
+        return records.finish(release, settled.runs, routed, [_of_deliveries(effects) for _, effects in traced])
 
 
 def _screen(load: Load) -> DataFrame:
     """Every delivery with the verdict on it alone and, if that is good, its converted values."""
-    return load.scratch.keep(screen_deliveries(spread(load.deliveries), load.registry, load.settings), "table_name")
+    screen = partial(screen_deliveries, registry=load.registry, settings=load.settings)
+    return load.scratch.keep(screen_around(load.broken, spread(load.deliveries), load.registry, screen), "table_name")
 
 
 def _settle(load: Load, screened: DataFrame, requests: DataFrame, replayed: QueueState | None) -> Settled:
@@ -115,8 +138,9 @@ def _trace(load: Load, changes: DataFrame) -> list[tuple[StoredMerge, DataFrame]
     """The merge into every table that has changes, with its effects."""
 
     def trace_table(name: str, change_rows: int) -> tuple[StoredMerge, DataFrame]:
-        merge = StoredMerge(load.warehouse, changes, load.registry.tables[name], change_rows)
-        return merge, load.scratch.keep(merge.effects())
+        with blaming(name):
+            merge = StoredMerge(load.warehouse, changes, load.registry.tables[name], change_rows)
+            return merge, load.scratch.keep(merge.effects())
 
     return side_by_side(load.spark, *(partial(trace_table, *size) for size in rows_per_table(changes).items()))
 

@@ -23,7 +23,7 @@ def read_queue(load: Load) -> QueueState:
     if load.windows:
         # Windows follow one another, so only the first can have been begun by an earlier load.
         queue = quarantine.before_window(queue, load.windows[0])
-        candidate = quarantine.is_candidate(load.settings.max_retries)
+        candidate = quarantine.is_candidate(load.settings.max_retries) & load.is_loadable
     entries = quarantine.stage_entries(spread(queue.where(candidate | load.on_days)), load.registry)
     if load.windows:
         entries = load.scratch.keep(entries)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
@@ -16,11 +16,13 @@ from feedweir.operators.ordered import numbered
 from feedweir.operators.screening import IS_GOOD
 from feedweir.plans.bookkeeping import update_ledger
 from feedweir.plans.load.context import Load
-from feedweir.schemas import ALERTS, LAST_GOOD, LEDGER, OUTCOMES, SCOPE, SUMMARY
+from feedweir.schemas import ALERTS, DELIVERY, LAST_GOOD, LEDGER, OUTCOMES, SCOPE, SUMMARY
 from feedweir.session import in_background
 from feedweir.sources.scratch import pin
 from feedweir.sources.warehouse import Release, partitions_for
 
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
+
 
 class RunRecords:
     """`requests` are the load's deliveries without their bodies, with what `settle` needs to know about them.
@@ -66,7 +68,7 @@ class RunRecords:
         return pin(ledger.last_good_hashes(self._warehouse.read(LEDGER)).select("feed_name", "payload_hash"))
 
     def _described_requests(self) -> DataFrame:
-        requests = self._load.deliveries.select("delivery_id", *SCOPE, "forced", "received_at", "cycle")
+        requests = self._load.deliveries.select(*DELIVERY, "forced", "fetch_seconds", "cycle")
         same_days = self._warehouse.read(LEDGER, partitions=partitions_for(self._load.days)).where(self._load.on_days)
         requests = ledger.with_prior_status(requests, same_days)
         requests = lookup(requests, self._last_good.withColumnRenamed("payload_hash", "first_hash"), ["feed_name"])
@@ -99,6 +101,14 @@ class RunRecords:
         ended = {"table_growth": growth, "finished_at": moment(self._load.clock())}
         return ledger.as_recorded(counted).withColumns(ended)
 
+    def _duration(self, outcomes: DataFrame) -> Column:
+        """The time that a run's request took, plus its share of the load's time by rows."""
+        load_seconds = (self._load.clock() - self._load.started_at).total_seconds()
+        per_row = load_seconds and load_seconds / (outcomes.agg(F.sum("rows_received")).first()[0] or 1)
+        # Plain rounding would turn thousands of small shares into zeros. Evenly spread offsets keep their sum.
+        offset = F.col("step") * _GOLDEN_RATIO % 1
+        return F.floor(F.coalesce("fetch_seconds", F.lit(0)) + F.col("rows_received") * per_row + offset)
+
     def _finish_scopes(self, release: Release, outcomes: DataFrame) -> None:
         """Give each scope the outcome of its last processed delivery, and sum up the days anew."""
         days, started_at = self._load.days, moment(self._load.started_at)
@@ -106,7 +116,7 @@ class RunRecords:
             {
                 "run_id": F.lit(None).cast("bigint"),
                 "started_at": started_at,
-                "duration_seconds": (F.col("finished_at") - started_at).cast("bigint"),
+                "duration_seconds": self._duration(outcomes),
             }
         )
         written = update_ledger(self._warehouse, release, days, partial(ledger.finish, outcomes=last))

@@ -31,7 +31,7 @@ OUTCOME_OF = {200: "ok", 204: "no_content", 403: "api_error", 404: "api_error"}
 
 _FETCHED = """
     tries int, waited_seconds int, last_status int, outcome string,
-    faults array<int>, http_status int, body string, error string"""
+    faults array<int>, http_status int, body string, error string, fetch_seconds double"""
 
 Request = Mapping[str, Any]
 
@@ -96,6 +96,11 @@ def _fetch_one(request: Request, source: Source, waits: tuple[int, ...], pause:
     return fetched
 
 
+def _timed(request: Request, *policy: object) -> dict:
+    began = time.monotonic()
+    return _fetch_one(request, *policy) | {"fetch_seconds": time.monotonic() - began}
+
+
 def fetch(
     requests: DataFrame,
     source: Source,
@@ -106,9 +111,9 @@ def fetch(
     """Ask `source` for every request, which needs `feed_name` and `requested_date`.
 
     A passing fault is retried after each of `waits`, in seconds; with no `pause` they are counted but not
-    slept. The requests come back with the `faults`, `http_status` and `body` of a delivery, and with
-    `tries`, `waited_seconds`, `last_status`, `outcome` and `error`. There are as many requests in flight
-    as `requests` has partitions.
+    slept. The requests come back with the `faults`, `http_status`, `body`, `error` and `fetch_seconds` of a
+    delivery, and with `tries`, `waited_seconds`, `last_status` and `outcome`. There are as many requests in
+    flight as `requests` has partitions.
     """
     added = StructType.fromDDL(_FETCHED)
     added_in_arrow = to_arrow_schema(added)
@@ -119,7 +124,7 @@ def fetch(
         for batch in batches:
             for start in range(0, batch.num_rows, replies_in_memory):
                 part = batch.slice(start, replies_in_memory)
-                replies = [_fetch_one(request, source, waits, pause) for request in part.to_pylist()]
+                replies = [_timed(request, source, waits, pause) for request in part.to_pylist()]
                 columns = part.select(kept_names).columns + pa.RecordBatch.from_pylist(replies, added_in_arrow).columns
                 yield pa.RecordBatch.from_arrays(columns, kept_names + added_in_arrow.names)
 
