@@ -147,7 +147,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     ids = [quoted(name) for name, data_type in rows.dtypes if data_type == "bigint"]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *ids), salts).cast("int")
     salted = with_group_rows(rows, keys, hot).withColumn("salt", salt)
-    same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    key_types = rows.schema.toNullable()
+    same_types = table.withColumns({key: F.col(key).cast(key_types[key].dataType) for key in keys})
     copied = with_group_rows(same_types, keys, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("group_rows").join(copied.drop("group_rows"), [*keys, "salt"], how).drop("salt")
 

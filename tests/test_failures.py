@@ -31,7 +31,10 @@ def test_an_unreadable_table_fails_only_what_depends_on_it(warehouse_of, tmp_pat
             delivery("Monthlyprice", price(1)),
             delivery("Company_master", {"fincode": 2, "flag": "D" if deletes_a_company else "O"}),
         ),
-        rejected_ingestion_rows=[entry(1, "Board", DIRECTOR, retry_count=0), entry(2, "Monthlyprice", price(1, month=2))],
+        rejected_ingestion_rows=[
+            entry(1, "Board", DIRECTOR, retry_count=0),
+            entry(2, "Monthlyprice", price(1, month=2)),
+        ],
     )
     (tmp_path / "seed" / "board.parquet" / "part-9.parquet").write_text("not Parquet at all")
     runs.run_cycle(warehouse, DAY, now=NOW)
@@ -64,7 +67,8 @@ def test_a_parent_that_cannot_be_written_fails_its_children_until_they_are_resum
     with monkeypatch.context() as patch:
         patch.setattr(Release, "replace_keyed", refuse_companies)
         runs.load_day(warehouse, DAY, now=NOW)
-    assert errors(warehouse) == [*[("FAILED", "company_master cannot be loaded: read-only folder")] * 2, ("SUCCESS", None)]
+    failed = ("FAILED", "company_master cannot be loaded: read-only folder")
+    assert errors(warehouse) == [failed, failed, ("SUCCESS", None)]
     assert warehouse.read("monthlyprice").isEmpty() and warehouse.read(QUEUE).isEmpty()
 
     runs.resume_unfinished(warehouse, now=NOW)
