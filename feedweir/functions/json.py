@@ -18,7 +18,7 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _AFTER_VALUE = r"(?=\s*+(?:[,\]}]|\z))"
 
 # Numbers that the parser would read as doubles: those with an exponent, and very long ones.
-_INEXACT_NUMBER = rf"\d(?:[eE][+-]?\d++|[\d.]{{{DECIMAL_DIGITS}}}){_AFTER_VALUE}"
+_INEXACT_NUMBER = rf"\d(?:[eE][+-]?\d++|\.?[\d.]{{{DECIMAL_DIGITS}}}){_AFTER_VALUE}"
 _UP_TO_INEXACT_NUMBER = (
     rf'\G((?:{_STRING}|[^"\d-]++|-?[\d.]{{1,{DECIMAL_DIGITS}}}+(?![\d.eE]))*+)({_NUMBER}){_AFTER_VALUE}'
 )

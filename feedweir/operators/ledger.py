@@ -12,7 +12,7 @@ from feedweir.functions import status
 from feedweir.functions.binding import constant, one_row
 from feedweir.functions.dates import date_array, moment, request_date_text
 from feedweir.functions.status import has_status, is_done
-from feedweir.operators.joins import broadcast_if_small, latest_by, lookup, upsert, with_match
+from feedweir.operators.joins import broadcast_if_small, bytes_in, latest_by, lookup, upsert, with_match
 from feedweir.registry import Registry
 from feedweir.schemas import DELIVERY, ROW_COUNTS, SCOPE
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from feedweir.functions.json import fingerprint
@@ -75,7 +75,7 @@ _NUMBERS = st.from_regex(
 )
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@settings(max_examples=3, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 @given(numbers=st.lists(_NUMBERS, min_size=30))
 def test_unquoted_numbers_convert_as_exact_arithmetic_says(spark, tmp_path_factory, numbers):
     types = {"fincode": "bigint", "scripcode": "int", "close": "double", "volume": "decimal(38,10)"}
@@ -87,7 +87,7 @@ def test_unquoted_numbers_convert_as_exact_arithmetic_says(spark, tmp_path_facto
         assert found == (float(wanted) if isinstance(wanted, Decimal) else wanted)
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@settings(max_examples=3, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 @given(st.lists(_NUMBERS, min_size=30))
 def test_numbers_of_any_length_share_a_fingerprint_exactly_when_they_are_equal(spark, numbers):
     texts = [spelled for number in numbers for spelled in (number, f"{Decimal(number):f}", f"{Decimal(number):e}")]
