@@ -1,4 +1,4 @@
-"""Giving deliveries their status. Each payload is parsed once, and all that later steps need is kept."""
+"""Giving deliveries their status. Each payload is screened in one step, and all that later steps need is kept."""
 
 from __future__ import annotations
 
@@ -75,7 +75,8 @@ def _screen(payloads: DataFrame, registry: Registry, settings: Settings, hashed:
     payload_hash = "sha2(canonical, 256)" if hashed else "CAST(NULL AS string)"
     shaped = with_computed(parsed, shape=shape(canonical), payload_hash=payload_hash)
     checked = with_findings(with_sources(shaped, registry), registry, settings.allow_mass_delete)
-    judged = with_computed(with_converted_columns(checked, registry), verdict=judge)
+    valid = checked.withColumn("sources", F.expr("if(errors IS NULL, sources, NULL)"))
+    judged = with_computed(with_converted_columns(valid, registry), verdict=judge)
     return judged.selectExpr(
         *(quoted(name) for name in payloads.columns if name != "body"),
         "verdict.*",

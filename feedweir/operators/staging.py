@@ -35,7 +35,11 @@ def with_converted_columns(payloads: DataFrame, registry: Registry) -> DataFrame
     read = f"if(source < 0, NULL, {sent_texts(field_values('source'), 'target')})"
     convert = f"if(sent IS NULL, NULL, {for_type('target', data_types(registry), converted_to)})"
     rules = f"zip_with(texts[i], converted[i], (text, value) -> {broken_rule('text', 'value', 'target')})"
-    judge = f"if(sources[i] < 0, NULL, concat(target.name, ' ', array_min({rules})))"
+    # Most columns lose nothing in conversion and have no limit, which one comparison of whole arrays shows.
+    # No cell is ever empty, so searching for an empty one gives null just if some cell is null.
+    no_null_key = "(NOT target.is_key OR array_contains(converted[i], '') IS NOT NULL)"
+    is_sound = f"texts[i] IS NULL OR (target.max_length IS NULL AND texts[i] = converted[i] AND {no_null_key})"
+    judge = f"if({is_sound}, NULL, concat(target.name, ' ', array_min({rules})))"
 
     payloads = with_computed(payloads, texts=f"zip_with(sources, {columns}, (source, target) -> {read})")
     payloads = with_computed(payloads, converted=f"zip_with(texts, {columns}, (sent, target) -> {convert})")
