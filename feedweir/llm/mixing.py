@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
 from feedweir.llm.rows import WORD, packed, unpacked
-from feedweir.operators.joins import lookup
+from feedweir.operators.joins import bytes_in, lookup
 from feedweir.operators.ordered import numbered
 from feedweir.sources.scratch import Scratch, pin
 
@@ -25,8 +25,9 @@ from feedweir.sources.scratch import Scratch, pin
 TOLERANCE = 1e-6
 MAX_STEPS = 100
 
-# Rounding sorts a source's documents into this many lots, and takes whole lots.
-LOTS = 2**16
+# Rounding sorts a source's documents into lots and takes whole ones. They are added up shelf by shelf.
+SHELF_LOTS = 256
+LOTS = SHELF_LOTS**2
 
 # Takes one row per `source`, with its `source_size`, and adds `weight`.
 type Weights = Callable[[DataFrame], DataFrame]
@@ -146,9 +147,10 @@ def _tilts(histogram: DataFrame, targets: DataFrame, max_copies: int, scratch: S
         F.sum(F.col("tokens") * rate).alias("expected"),
         F.sum(F.when(rate < max_copies, rate * F.col("tokens") * F.col("size"))).alias("curvature"),
     )
-    state = scratch.keep(state)
+    state = scratch.keep(state.withColumn("open", F.lit(True)))
+    state_bytes = bytes_in(state)
     for _ in range(MAX_STEPS):
-        measured = lookup(histogram, state, ["key"]).groupBy(*columns).agg(*moments)
+        measured = lookup(histogram, state, ["key"], table_bytes=state_bytes).groupBy(*columns).agg(*moments)
         stepped = measured.withColumns(
             {
                 "open": ~settled & F.expr(f"abs(expected - target) > {TOLERANCE} * target"),
@@ -184,7 +186,11 @@ def _last_lots(rated: DataFrame) -> DataFrame:
     lots = rated.groupBy("key", "target", "lot").agg(
         F.expr("sum(floor(rate) * size) AS sure"), F.expr("sum(if(lot IS NULL, 0, size)) AS offered")
     )
-    source = Window.partitionBy("key")
-    reached = F.sum("sure").over(source) + F.sum("offered").over(source.orderBy("lot"))
+    lots = lots.withColumn("shelf", F.expr(f"coalesce(lot DIV {SHELF_LOTS}, -1)"))
+    source, shelf = Window.partitionBy("key"), Window.partitionBy("key", "shelf")
+    shelves = lots.groupBy("key", "shelf").agg(F.sum("sure").alias("sure"), F.sum("offered").alias("offered"))
+    before = F.sum("sure").over(source) + F.sum("offered").over(source.orderBy("shelf")) - F.col("offered")
+    lots = lots.join(shelves.select("key", "shelf", before.alias("before")), ["key", "shelf"])
+    reached = F.col("before") + F.sum("offered").over(shelf.orderBy("lot"))
     taken = lots.withColumn("taken", (F.col("offered") > 0) & (reached - F.col("offered") / 2 < F.col("target")))
     return taken.groupBy("key").agg(F.max(F.when(F.col("taken"), F.col("lot"))).alias("last_lot"))
