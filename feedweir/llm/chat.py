@@ -108,25 +108,27 @@ def format_chats(
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     rows = turns.select("conv_id", part.alias("part"), "turn", *(clean_text(it).alias(it) for it in ("role", "text")))
-    rendered = with_computed(rows, rendered=_faithful_turn(template)).drop("text")
+    # Turns travel without their common ending, which lets tied ones sort as their texts do.
+    ending = f"{template.end}\n"
+    unended = f"substring_index({_faithful_turn(template)}, {text_literal(template.end)}, 1)"
+    rendered = with_computed(rows, rendered=unended).drop("text")
 
     order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "rendered")
-    size = F.octet_length("rendered")
-    after_start = F.expr(f"substring(rendered, {len(template.start) + 1})")
-    head = F.octet_length(F.substring_index(after_start, template.separator, 1))
-    head += len((template.start + template.separator).encode())
+    size = F.octet_length("rendered") + len(ending.encode())
     placed = rendered.withColumn("offset", F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size)
+    role = F.substring_index(F.expr(f"substring(rendered, {len(template.start) + 1})"), template.separator, 1)
     piece = F.struct(
-        (F.col("offset") + head).alias("start"),
-        (F.col("offset") + size - len(f"{template.end}\n".encode())).alias("end"),
+        (F.col("offset") + F.octet_length(role) + len(f"{template.start}{template.separator}".encode())).alias("start"),
+        (F.col("offset") + F.octet_length("rendered")).alias("end"),
         F.col("role").isin(*loss_roles).alias("learned"),
         "rendered",
     )
-    return placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(piece)).alias("pieces")).selectExpr(
+    conversations = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return conversations.selectExpr(
         "conv_id",
         "part",
         "CAST(size(pieces) AS long) AS n_turns",
-        "array_join(pieces.rendered, '') AS transcript",
+        f"array_join(array_append(pieces.rendered, ''), {text_literal(ending)}) AS transcript",
         "transform(filter(pieces, it -> it.learned), it -> struct(it.start AS start, it.end AS end)) AS loss_spans",
     )
 

@@ -1 +1,5 @@
-"""Near duplicates among documents and among lines."""
+"""Near duplicates among documents and among lines.
+
+The operators scan their input several times, and a task that is rerun must meet its rows in the same order.
+So give them a table that is read from storage or a checkpoint, not the output of a shuffle.
+"""

@@ -53,8 +53,8 @@ def test_hostile_turns_read_back_and_the_mask_covers_just_the_assistant(spark, t
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(None, None, "a", "last"), (None, 1, "b", "y"), *[(None, 1, "b", "x")] * 2, (None, 0, None, None)]
-    turns = [("", ""), ("b", "x"), ("b", "x"), ("b", "y"), ("a", "last")]
+    rows = [(None, None, "a", "last"), (None, 1, "b", "x!"), *[(None, 1, "b", "x")] * 2, (None, 0, None, None)]
+    turns = [("", ""), ("b", "x"), ("b", "x"), ("b", "x!"), ("a", "last")]
     whole = "".join(f"<turn>{role}\n{text}</turn>\n" for role, text in turns)
     assert transcripts(spark, rows, turns_per_part=None) == [whole]
     assert transcripts(spark, []) == []
