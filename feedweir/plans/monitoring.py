@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.functions.binding import constant, one_row
 from feedweir.operators import alerts, reports
 from feedweir.operators.joins import union_all
 from feedweir.schemas import ALERTS, ARCHIVE, LEDGER, QUEUE, SUMMARY
@@ -49,6 +50,21 @@ def raise_job_alert(warehouse: Warehouse, title: str, detail: str, now: datetime
             release.append(ALERTS, alerts.job_alert(warehouse.spark, title, detail, now))
 
 
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """`table_name` and `row_count` of the stored tables as they are now; the count is null if one cannot be read."""
+
+    def size_of(table: str) -> dict:
+        try:
+            return {"table_name": table, "row_count": warehouse.read(table).count()}
+        except Exception:
+            log.exception("The rows of %s could not be counted", table)
+            return {"table_name": table}
+
+    sizes = side_by_side(warehouse.spark, *(partial(size_of, table) for table in warehouse.registry.tables))
+    rows = constant(sizes, "array<struct<table_name: string, row_count: bigint>>")
+    return one_row(warehouse.spark).select(F.inline(rows))
+
+
 def _run_check(warehouse: Warehouse, table: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
     try:
         if not warehouse.exists(table):

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.dates import date_array, days_up_to, pick_request_date, today_in, utc_now
 from feedweir.functions.status import is_done, is_failed
-from feedweir.operators import ledger, reports
+from feedweir.operators import ledger
 from feedweir.operators.alerts import BACKFILL_FAILURE
 from feedweir.operators.joins import broadcast_if_small, latest_by, union_all
 from feedweir.operators.payloads import is_for
 from feedweir.plans.load import load_deliveries
-from feedweir.plans.monitoring import raise_job_alert
+from feedweir.plans.monitoring import raise_job_alert, table_sizes
 from feedweir.schemas import DELIVERIES, LEDGER, OUTCOMES, REPLAYS, ROW_COUNTS, SCOPE
 from feedweir.settings import BACKFILL_DAYS, DEFAULTS, Settings
 from feedweir.sources.scratch import pin
@@ -73,12 +73,12 @@ def backfill(
 ) -> DataFrame:
     """Load the days up to `last_day`, oldest first, and report per day and stored table.
 
-    The days are loaded in one pass, which rewrites each table once. If that breaks, they are loaded one by
+    The days are loaded in one pass, which rewrites each partition once. If that breaks, they are loaded one by
     one, so that a day that breaks raises an alert and does not hold up the others. The job itself fails
     only if every day does.
     """
     days = days_up_to(last_day, day_count)
-    sizes_before = reports.row_counts(warehouse.stored_tables())
+    sizes_before = table_sizes(warehouse)
 
     def load(some_days: list[date]) -> DataFrame:
         deliveries = _deliveries(warehouse, some_days, F.lit(True))
@@ -108,7 +108,7 @@ def _daily_table_report(outcomes: DataFrame, sizes_before: DataFrame, days: Sequ
     )
     grid = sizes_before.withColumn("requested_date", F.explode(date_array(days)))
     size = "row_count + sum(table_growth) OVER (PARTITION BY table_name ORDER BY requested_date) AS table_rows"
-    report = grid.join(totals, ["requested_date", "table_name"], "left").fillna(0)
+    report = grid.join(totals, ["requested_date", "table_name"], "left").fillna(0, totals.columns)
     return report.selectExpr("requested_date", "table_name", "runs_done", "runs_failed", *ROW_COUNTS, size)
 
 

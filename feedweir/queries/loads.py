@@ -6,8 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.operators.reports import row_counts
-from feedweir.plans import runs, tables
+from feedweir.plans import monitoring, runs, tables
 from feedweir.queries import NOW, PRICES, TODAY, TODAY_TEXT
 from feedweir.schemas import DELIVERIES, QUEUE, ROW_COUNTS
 from feedweir.sources.warehouse import Warehouse
@@ -30,7 +29,7 @@ def scheduled_cycle(
     """Load a day and replay the queue. One row per retried feed: the outcomes, and its table's size afterwards."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     replayed = runs.run_cycle(warehouse, request_date, now=now).drop("replayed_at")
-    return replayed.join(row_counts(warehouse.stored_tables()).toDF("feed_name", "table_rows"), "feed_name", "left")
+    return replayed.join(monitoring.table_sizes(warehouse).toDF("feed_name", "table_rows"), "feed_name", "left")
 
 
 def resume_unfinished_runs(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

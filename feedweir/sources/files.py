@@ -68,7 +68,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder under `parent`. It is the only kind of folder this library removes."""
+    """A new, uniquely named folder under `parent`. No other folder can be removed through this module."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = prefix + uuid.uuid4().hex

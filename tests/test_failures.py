@@ -49,6 +49,13 @@ def test_an_unreadable_table_fails_only_what_depends_on_it(warehouse_of, tmp_pat
     assert_same_rows(retries, [(1, 0, False), (2, 0, True)])
 
 
+def test_a_backfill_reports_on_the_tables_that_it_can_read(warehouse_of, tmp_path):
+    warehouse = warehouse_of(feed_deliveries=in_order(delivery("Company_master", *companies(1))))
+    (tmp_path / "seed" / "board.parquet" / "part-9.parquet").write_text("not Parquet at all")
+    sizes = dict(rows_of(runs.backfill(warehouse, TODAY, day_count=1, now=NOW).select("table_name", "table_rows")))
+    assert (sizes["company_master"], sizes["monthlyprice"], sizes["board"]) == (1, 0, None)
+
+
 def test_a_parent_that_cannot_be_written_fails_its_children_until_they_are_resumed(warehouse_of, monkeypatch):
     warehouse = warehouse_of(
         feed_deliveries=in_order(
