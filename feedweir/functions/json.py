@@ -17,11 +17,10 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _AFTER_VALUE = r"(?=\s*+(?:[,\]}]|\z))"
 
-# Numbers that the parser would read as doubles: those with an exponent, and very long ones.
-_INEXACT_NUMBER = rf"\d(?:[eE][+-]?\d++|\.?[\d.]{{{DECIMAL_DIGITS}}}){_AFTER_VALUE}"
-_UP_TO_INEXACT_NUMBER = (
-    rf'\G((?:{_STRING}|[^"\d-]++|-?[\d.]{{1,{DECIMAL_DIGITS}}}+(?![\d.eE]))*+)({_NUMBER}){_AFTER_VALUE}'
-)
+# The parser reads a number as a double if it has an exponent or is very long. Few texts hold anything like that.
+_SHORT_DIGITS = rf"[\d.]{{1,{DECIMAL_DIGITS}}}+(?![\d.])"
+_PARSES_EXACTLY = rf"\A(?:\D++|{_SHORT_DIGITS}(?![eE][+-]?\d++{_AFTER_VALUE}))*+\z"
+_UP_TO_INEXACT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|-?{_SHORT_DIGITS}(?![eE]))*+)({_NUMBER}){_AFTER_VALUE}'
 _TOKENS = rf'{_STRING}|-?\d[\d.eE+-]*+(?:\s*+:)?|[^"\d-]++|["-]'
 
 # A marked number is a string that starts with U+0000 and `n`. JSON has no other way to write that character.
@@ -46,7 +45,7 @@ def parse_whole(text: Sql, data_type: str) -> Sql:
 def with_numbers_quoted(text: Sql) -> Sql:
     """The JSON text with each number that the parser would round as a string, so that its digits arrive as sent."""
     quoted = f"""regexp_replace({text}, {text_literal(_UP_TO_INEXACT_NUMBER)}, '$1"$2"')"""
-    return f"if({matches(text, _INEXACT_NUMBER)}, {quoted}, {text})"
+    return f"if({matches(text, _PARSES_EXACTLY)}, {text}, {quoted})"
 
 
 def with_numbers_marked(text: Sql) -> Sql:
@@ -62,7 +61,7 @@ def with_numbers_marked(text: Sql) -> Sql:
              WHEN startswith(token, {mark}) THEN {mark} || substring(token, 2)
              ELSE token END"""
     marked = f"array_join(transform(regexp_extract_all({text}, {text_literal(_TOKENS)}, 0), token -> {token}), '')"
-    return f"if({matches(text, _INEXACT_NUMBER)} OR contains({text}, {mark}), {marked}, {text})"
+    return f"if({matches(text, _PARSES_EXACTLY)} AND NOT contains({text}, {mark}), {text}, {marked})"
 
 
 def without_marks(text: Sql) -> Sql:
