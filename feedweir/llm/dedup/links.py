@@ -29,6 +29,7 @@ from feedweir.llm.rows import clean_text
 from feedweir.operators.joins import broadcast_if_small, lookup
 from feedweir.sources.scratch import Scratch
 
+# About so many texts visit all blocks of their neighbourhood, or fewer if they would fill half a block.
 ANCHORS = 16
 BLOCK_TEXTS = 2_000
 
@@ -63,7 +64,7 @@ def confirmed_links(candidates: DataFrame, count: int, likeness: Likeness, scrat
     # Only a group with a load above 1 is large, so the total load bounds how many such groups there are.
     large, entries = (int(it or 0) for it in members.selectExpr("sum(load)", "sum(size(buckets))").first())
     placed = _in_blocks(members, "neighbourhood", large)
-    anchor = F.expr(f"slices > 1 AND pmod(xxhash64(node, 1), texts) < {ANCHORS}")
+    anchor = F.expr(f"slices > 1 AND pmod(xxhash64(node, 1), texts) < least({ANCHORS}, texts / slices / 2)")
     visits = F.when(anchor, _all_blocks("neighbourhood", "slices")).otherwise(F.array("block"))
     tiles = placed.withColumns({"anchor": anchor, "side": F.col("node"), "tile": F.explode(visits)})
     found = scratch.keep(_compare(tiles, likeness))

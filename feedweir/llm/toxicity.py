@@ -159,8 +159,10 @@ def _expressions_per_text(texts: pa.Array) -> np.ndarray:
     """Each expression once for every text that holds it."""
     found = _expressions(texts)
     owners = np.repeat(np.arange(len(texts)), found.counts)
-    keys = np.column_stack([found.forms[found.codes], found.pairs])
-    owners, keys = np.broadcast_to(owners[:, None], keys.shape)[keys != 0], keys[keys != 0]
+    users, used = np.divmod(pd.unique(owners * len(found.forms) + found.codes), max(len(found.forms), 1))
+    keys = np.append(found.forms[used], found.pairs)
+    owners = np.append(np.repeat(users, found.forms.shape[1]), owners)[keys != 0]
+    keys = keys[keys != 0]
     return keys[~pd.Series(keys + owners).duplicated().to_numpy()]
 
 
