@@ -63,14 +63,14 @@ def places_in(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
-def map_texts(
-    text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, limit: int = CHUNK_BYTES
-) -> Column:
-    """A column that `function` computes from chunks of texts, none of which is null."""
-
-    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(function, chunks(texts, limit))
+def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """A column that `function` computes from chunks of texts, none of which is null.
+
+    Spark computes all such columns of one projection in the same Python worker.
+    """
+
+    def by_chunk(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(function, chunks(texts))))
 
     limit_batches(SparkSession.active())
     return F.arrow_udf(by_chunk, returns)(clean_text(text))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import bytes_of, map_texts
+from feedweir.llm.batches import bytes_of, chunks, map_texts
 from feedweir.llm.hashing import mixed
 
 WINDOW = 7
@@ -38,7 +38,12 @@ _CHUNK_BYTES = 2**17
 
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text. Equal texts have equal ones, and a null or empty text has `3::`."""
-    return map_texts(text, _fingerprints, "string", _CHUNK_BYTES)
+    return map_texts(text, fingerprints_of, "string")
+
+
+def fingerprints_of(texts: pa.Array) -> pa.Array:
+    """`fingerprint` for a task that holds its texts in Arrow already. None of them may be null."""
+    return pa.concat_arrays(list(map(_fingerprints, chunks(texts, _CHUNK_BYTES))))
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
