@@ -99,16 +99,15 @@ def _search(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.T
 
 
 class InvertedIndex:
-    """The postings of one shard, ordered by value, and each term's column for probing."""
+    """The postings of one shard, and each term's column for probing."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._columns = ids, np.ascontiguousarray(vectors.T)
+        self._ids, self._vectors, self._columns = ids, vectors, np.ascontiguousarray(vectors.T)
         self._lowest, self._highest = vectors.min(axis=0, initial=0), vectors.max(axis=0, initial=0)
-        self._postings = []
-        for column in self._columns:
-            rows = np.flatnonzero(column)
-            rows = rows[np.argsort(column[rows])]
-            self._postings.append((rows, column[rows]))
+        self._by_value = np.argsort(self._columns)
+        # A term that most vectors have needs no list of them: its column is traversed from end to end.
+        posted = (rows if 2 * len(rows) < len(ids) else slice(None) for rows in map(np.flatnonzero, self._columns))
+        self._postings = [(rows, column[rows]) for rows, column in zip(posted, self._columns, strict=True)]
         self.postings_traversed = 0
 
     def best(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> list[tuple[int, int]]:
@@ -116,23 +115,24 @@ class InvertedIndex:
         bounds = np.maximum(query * self._lowest, query * self._highest)
         terms = [term for term in np.argsort(bounds).tolist() if query[term]]
         # What the first n terms can add to a score at most, for each n.
-        reach = np.append(0, np.cumsum(bounds[terms]))
+        reach = np.append(0, np.cumsum(bounds[terms])).tolist()
         rows = np.flatnonzero(self._ids != skipped_id)
         partial_scores = np.zeros(len(self._ids), query.dtype)
 
-        heads = [self._postings[term][0][-k:] if query[term] > 0 else self._postings[term][0][:k] for term in terms]
-        threshold = self._kth_score(query, k, np.intersect1d(np.concatenate([rows[:k], *heads]), rows))
+        # The vectors that gain most from a single term give a first threshold.
+        heads = np.union1d(self._by_value[query > 0, -k:], self._by_value[query < 0, :k])
+        threshold = self._kth_score(query, k, heads[self._ids[heads] != skipped_id])
         while terms and reach[len(terms)] >= threshold:
             term = terms.pop()
             posted, values = self._postings[term]
-            np.add.at(partial_scores, posted, query[term] * values)
-            self.postings_traversed += len(posted)
+            partial_scores[posted] += query[term] * values
+            self.postings_traversed += len(values)
 
         scores = partial_scores[rows]
         if len(rows) > k:
             threshold = max(threshold, self._kth_score(query, k, rows[np.argpartition(scores, -k)[-k:]]))
         while True:
-            competitive = np.flatnonzero(scores + reach[len(terms)] >= threshold)
+            competitive = np.flatnonzero(scores >= threshold - reach[len(terms)])
             rows, scores = rows[competitive], scores[competitive]
             if not terms:
                 break
@@ -147,5 +147,5 @@ class InvertedIndex:
         """A score that k of these rows reach, and so every row of the top k."""
         if len(rows) < k:
             return -math.inf
-        score = min(np.partition(query @ self._columns[:, rows], -k)[-k], _LONG.max)
+        score = min(np.partition(self._vectors[rows] @ query, -k)[-k], _LONG.max)
         return score if score > _LONG.min else -math.inf
