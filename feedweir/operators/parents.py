@@ -5,14 +5,14 @@ A *link* is a struct of `parent_table` and `parent_key`. It lets one join serve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.functions.text import DELETE_FLAG, UPSERT_FLAGS
-from feedweir.operators.joins import lookup, union_all
+from feedweir.operators.joins import lookup, union_all, with_match
 from feedweir.operators.staging import cell, per_table
 from feedweir.registry import ForeignKey, Registry, TableSpec
 from feedweir.sources.scratch import pin
@@ -92,6 +92,36 @@ def stored_children(tables: StoredTables, registry: Registry) -> DataFrame:
     return union_all(linked or [links_of(registry.owner).limit(0)])
 
 
+class ParentStates:
+    """Which parents are stored and which have children, as far as payloads for the `fed` tables can care.
+
+    This does not depend on the payloads themselves, so it can be worked out while they are screened.
+    """
+
+    def __init__(self, tables: StoredTables, registry: Registry, fed: Collection[str]):
+        self.checked = [spec.name for spec in registry.key_checked if spec.name in fed]
+        if not self.checked:
+            return
+        states = stored_parents(tables, registry).selectExpr(*LINK, "true AS is_stored", "false AS has_children")
+        if deletable := [spec.name for spec in registry.parents if spec.name in fed]:
+            children = stored_children(tables, registry).where(F.col("parent_table").isin(deletable))
+            both = states.union(children.selectExpr(*LINK, "false", "true")).groupBy(*LINK)
+            states = pin(both.agg(*(F.bool_or(name).alias(name) for name in ("is_stored", "has_children"))))
+        self._states, self._count = states, states.count()
+
+    def breaches(self, linked: DataFrame, *keep: str) -> DataFrame:
+        """The link of each delete of a parent with children, and of each unknown parent of an upsert to be merged."""
+        at_stake = f"""
+            CASE WHEN sent_flag = '{DELETE_FLAG}' AND itself IS NOT NULL THEN array(itself)
+                 WHEN sent_flag IN {UPSERT_FLAGS} THEN strict END"""
+        links = linked.selectExpr(*keep, "owner", "sent_flag", f"inline({at_stake})").where("parent_key IS NOT NULL")
+        judged = lookup(links, self._states, LINK, "left", self._count)
+        broken = judged.where(f"if(sent_flag = '{DELETE_FLAG}', has_children, is_stored IS NOT TRUE)")
+        owners = self._states.where("is_stored").select(F.struct(*LINK).alias("owner"))
+        owned = with_match(broken, owners, "has_owner", self._count)
+        return owned.where("has_owner OR owner IS NULL").select(*keep, *LINK)
+
+
 def unknown_parents(linked: DataFrame, tables: StoredTables, registry: Registry, *keep: str) -> DataFrame:
     """One row per upsert and strict link that no stored parent answers, with the row's `owner_key`.
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +10,12 @@ from feedweir.functions.binding import with_computed
 from feedweir.functions.json import canonical_json
 from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.operators.fields import with_sources
-from feedweir.operators.joins import union_all
 from feedweir.operators.ordered import OrderedGroups, last_before
-from feedweir.operators.parents import LINK, StoredTables, restricted_deletes, unknown_parents, with_links
+from feedweir.operators.parents import LINK, ParentStates, with_links
 from feedweir.operators.payloads import is_answered, shape, with_records, with_table_name
 from feedweir.operators.staging import staged_rows, with_converted_columns
 from feedweir.operators.validation import with_findings
 from feedweir.registry import Registry
-from feedweir.session import side_by_side
 from feedweir.settings import DEFAULTS, Settings
 
 VERDICT = ("status", "failed_step", "error_message")
@@ -134,25 +129,14 @@ def skip_repeats(runs: DataFrame, by_feed: OrderedGroups, first_hash: str = "NUL
     return overrule(scanned, repeated, verdict(status.SKIPPED_SAME_DATA)).drop("last_good")
 
 
-def classify(screened: DataFrame, tables: StoredTables, registry: Registry, fed: Collection[str]) -> DataFrame:
+def classify(screened: DataFrame, parents: ParentStates, registry: Registry) -> DataFrame:
     """The final verdicts on `screen_deliveries` in arrival order, against tables that do not change.
 
-    `fed` names the tables that the deliveries are for. `screened` is read several times and should be materialized.
+    `screened` is read several times and should be materialized.
     """
-
-    def breakers_of(check: Callable[..., DataFrame], names: list[str]) -> DataFrame:
-        rows = staged_rows(screened.where(F.col("table_name").isin(names)), registry, "delivery_id")
-        return check(with_links(rows, registry), tables, registry, "delivery_id")
-
-    checked_by = {
-        restricted_deletes: [spec.name for spec in registry.parents if spec.name in fed],
-        unknown_parents: [name for name in fed if registry.strict_links(registry.tables[name])],
-    }
-    checks = (partial(breakers_of, check, names) for check, names in checked_by.items() if names)
-    run_count, *key_breakers = side_by_side(screened.sparkSession, screened.count, *checks)
-
     by_feed = OrderedGroups(["feed_name"], ["received_at", "delivery_id"])
-    runs = by_feed.split(screened.drop("converted"), run_count)
-    if key_breakers:
-        runs = refuse(runs, union_all(key_breakers))
+    runs = by_feed.split(screened.drop("converted"), screened.count())
+    if parents.checked:
+        rows = staged_rows(screened.where(F.col("table_name").isin(parents.checked)), registry, "delivery_id")
+        runs = refuse(runs, parents.breaches(with_links(rows, registry), "delivery_id"))
     return skip_repeats(runs, by_feed).drop(by_feed.slice_column)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.status import is_failed
 from feedweir.operators.joins import broadcast_if_small, spread
+from feedweir.operators.parents import ParentStates
 from feedweir.operators.payloads import is_for
 from feedweir.operators.screening import IS_GOOD, classify, screen_deliveries
 from feedweir.schemas import REFUSED
+from feedweir.session import side_by_side
 from feedweir.settings import DEFAULTS, Settings
 from feedweir.sources.scratch import Scratch, pin
 from feedweir.sources.warehouse import Release, Warehouse
@@ -19,19 +23,32 @@ def judge_deliveries(warehouse: Warehouse, deliveries: DataFrame, settings: Sett
     """The run of each delivery with its final verdict. Only the rows that a foreign key concerns are kept meanwhile."""
     registry = warehouse.registry
     checked = [spec.name for spec in registry.key_checked]
-    screened = screen_deliveries(spread(deliveries), registry, settings)
-    screened = screened.withColumn("converted", F.when(F.col("table_name").isin(checked), F.col("converted")))
+
+    def screen() -> DataFrame:
+        screened = screen_deliveries(spread(deliveries), registry, settings)
+        return screened.withColumn("converted", F.when(F.col("table_name").isin(checked), F.col("converted")))
+
     with Scratch(warehouse.spark) as scratch:
-        return pin(classify(scratch.keep(screened), warehouse.stored_tables(), registry, registry.tables))
+        return _judge(warehouse, screen, registry.tables, scratch)[1]
 
 
 def judge_table(
     warehouse: Warehouse, table: str, deliveries: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:
     """One table's deliveries as screened, kept in `scratch`, and their runs with the final verdicts."""
-    registry = warehouse.registry
-    screened = scratch.keep(screen_deliveries(spread(deliveries.where(is_for(table))), registry.only(table), settings))
-    return screened, pin(classify(screened, warehouse.stored_tables(), registry, [table]))
+    own, registry = spread(deliveries.where(is_for(table))), warehouse.registry.only(table)
+    return _judge(warehouse, lambda: screen_deliveries(own, registry, settings), [table], scratch)
+
+
+def _judge(
+    warehouse: Warehouse, screen: Callable[[], DataFrame], fed: Collection[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    screened, parents = side_by_side(
+        warehouse.spark,
+        lambda: scratch.keep(screen()),
+        lambda: ParentStates(warehouse.stored_tables(), warehouse.registry, fed),
+    )
+    return screened, pin(classify(screened, parents, warehouse.registry))
 
 
 def accepted_payloads(screened: DataFrame, runs: DataFrame) -> tuple[DataFrame, int]:
