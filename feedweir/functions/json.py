@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from feedweir.functions.binding import let
@@ -66,13 +67,8 @@ def with_numbers_marked(text: Sql) -> Sql:
 
 def without_marks(text: Sql) -> Sql:
     """What `to_json` wrote of values from `with_numbers_marked`, with their numbers and strings restored."""
-    mark, rest = text_literal(_MARK), f"substring(token, {len(_MARK) + 1})"
-    token = f"""
-        CASE WHEN startswith(token, {mark} || 'n') THEN btrim({rest}, 'n"')
-             WHEN startswith(token, {mark}) THEN '"' || {rest}
-             ELSE token END"""
-    restored = f"array_join(transform(regexp_extract_all(json, {text_literal(_TOKENS)}, 0), token -> {token}), '')"
-    return let("json", text, f"if(contains(json, {mark}), {restored}, json)")
+    marks = rf'(?<!\\)(?:{re.escape(_MARK)}n([^"]*)"|("){re.escape(_MARK[1:])})'
+    return f"if(contains({text}, {text_literal(_MARK)}), regexp_replace({text}, {text_literal(marks)}, '$1$2'), {text})"
 
 
 def canonical_json(text: Sql) -> Sql:

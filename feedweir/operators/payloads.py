@@ -92,13 +92,14 @@ def explode_records(payloads: DataFrame, *keep: str) -> DataFrame:
     """One row per record, with its place, its field counts, its flag as sent and its JSON text."""
     parsed = with_records(payloads, with_numbers_marked).where(HAS_ROWS)
     rows = parsed.selectExpr(*keep, "posexplode(records) AS (place, record)")
-    return with_computed(rows, sent_flag=field_any_case("record", text_literal(FLAG))).selectExpr(
+    read = with_computed(rows, sent_flag=field_any_case("record", text_literal(FLAG)), marked="to_json(record)")
+    return read.selectExpr(
         *keep,
         "CAST(place AS bigint) AS row_seq",
         "size(record) AS field_count",
         f"size(filter(map_values(record), sent -> {is_json_null('sent')})) AS null_fields",
         f"{string_value('sent_flag')} AS flag_text",
-        f"{without_marks('to_json(record)')} AS row_json",
+        f"{without_marks('marked')} AS row_json",
     )
 
 
