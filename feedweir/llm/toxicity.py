@@ -33,6 +33,9 @@ ORDER = 3
 DISCOUNT = 0.75
 STEM_BYTES = range(3, 11)
 
+# The scripts that put no spaces between words. Each of their characters counts as a word, and pairs do the rest.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+
 # An expression enters the vocabulary if it is this many times as common in toxic texts, and a G-test on its
 # document counts reaches this value, which chance does once in ten thousand tries.
 LEAST_RATIO = 4
@@ -145,7 +148,7 @@ class _Expressions:
 
 def _expressions(texts: pa.Array) -> _Expressions:
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
-    words = words_of(pc.ascii_split_whitespace(letters))
+    words = words_of(pc.ascii_split_whitespace(pc.replace_substring_regex(letters, _UNSPACED, r" \0 ")))
     prefixes, bounds = prefix_hashes(words.distinct)
     stem_ends = bounds[:-1, None] + np.array(STEM_BYTES)
     stems = np.where(stem_ends < bounds[1:, None], prefixes.take(stem_ends - 1, mode="clip"), np.uint64(0))

@@ -52,6 +52,18 @@ def test_held_out_texts_of_any_length_are_told_apart(spark, model):
     assert [round(row.toxicity) for row in scored[-2:]] == [0, 1]
 
 
+def test_an_insult_is_found_in_a_script_without_spaces(spark):
+    random, characters = Random(3), [chr(0x4E00 + n) for n in range(200)]
+
+    def unspaced(toxic: int) -> str:
+        before, after = ("".join(random.choices(characters, k=random.randint(10, 60))) for _ in range(2))
+        return before + "烂萝卜" * toxic + after
+
+    seen, unseen = ([(unspaced(flag), flag) for flag in [1, 0, 0, 0] * 60] for _ in range(2))
+    kept = drop_toxic(frame(spark, unseen, EXAMPLES), fit_toxicity(frame(spark, seen, EXAMPLES)))
+    assert_same_rows(kept, [row for row in unseen if not row[1]])
+
+
 def test_probabilities_are_those_of_interpolated_kneser_ney(model, examples):
     def tuples(grams) -> list[tuple]:
         return [tuple(int(gram) >> bits & 2**21 - 1 for bits in (42, 21, 0)) for gram in grams]
