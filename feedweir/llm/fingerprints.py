@@ -8,6 +8,7 @@ the edit distance of their signatures at a block size that both have.
 
 from __future__ import annotations
 
+import re
 import string
 from collections import defaultdict
 from itertools import pairwise
@@ -34,6 +35,7 @@ COMMON_RUN = 4
 
 _ALPHABET = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8)
 _CHUNK_BYTES = 2**17
+_FINGERPRINT = re.compile(rf"[1-9][0-9]{{0,18}}(?::[A-Za-z0-9+/]{{0,{MAX_PIECES}}}){{2}}")
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -52,7 +54,10 @@ def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """From 0, for unrelated fingerprints or block sizes too far apart, to 1 for equal ones. Null if one is null."""
+    """From 0, for unrelated fingerprints or block sizes too far apart, to 1 for equal ones.
+
+    Null if either is null or no fingerprint, such as an empty string.
+    """
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         return pa.array(map(_likeness, lefts.to_pylist(), rights.to_pylist()), pa.float64())
@@ -104,7 +109,7 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def _likeness(left: str | None, right: str | None) -> float | None:
-    if left is None or right is None:
+    if not (_FINGERPRINT.fullmatch(left or "") and _FINGERPRINT.fullmatch(right or "")):
         return None
     if left == right:
         return 1.0

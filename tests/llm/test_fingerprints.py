@@ -80,3 +80,11 @@ def test_edit_distance_equals_the_full_table():
             for place, other in enumerate(right):
                 row.append(above[place] if letter == other else 1 + min(above[place + 1], row[-1]))
         assert edit_distance(left, right) == row[-1]
+
+
+def test_what_is_no_fingerprint_has_no_likeness(spark):
+    # These values are damaged on purpose.
+    damaged = ["", "3:abc", "x:abc:ab", "0:abc:ab", "3:a:b:c", "3:" + "a" * 10_000 + ":"]
+    pairs = [(it, "3:abc:ab") for it in damaged] + [("3:abc:ab", ""), ("", ""), ("3:abc:ab", "3:abc:ab")]
+    found = frame(spark, pairs, "one string, other string").select(likeness("one", "other"))
+    assert [value for (value,) in found.collect()] == [None] * (len(pairs) - 1) + [1]
