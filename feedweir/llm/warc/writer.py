@@ -32,13 +32,18 @@ _WARC_NAME = "data.warc.gz"
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, package_bytes: int = PACKAGE_BYTES
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    package_bytes: int = PACKAGE_BYTES,
+    min_revisit_bytes: int = 0,
 ) -> DataFrame:
     """Write a record for each row of `page_id`, `url` and `html`, and return the `path` and `records` of each package.
 
     Among pages with the same payload, the one with the largest id is a response and the others are revisits of it.
     Rows that tie for that id are all responses, and a null id is the smallest. A null `html` is an empty payload,
     and a page without a URL is named by its id. `captured_at` is in UTC. Other columns are ignored.
+    Payloads below `min_revisit_bytes` are always written in full, since a revisit's headers may take more room.
 
     Every attempt of a task writes files of its own. The list returned is also stored as `manifest` in the folder,
     and names only those of attempts that Spark committed, so a lost executor adds no record and loses none.
@@ -48,7 +53,8 @@ def write_archives(
     rows = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
     # SHA-1 names a payload in the archive, but is too weak to decide that two are equal.
     rows = rows.withColumn("content", F.sha2("payload", 256))
-    groups = rows.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
+    sizeable = rows.where(F.length("payload") >= min_revisit_bytes)
+    groups = sizeable.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
     marked = lookup(rows, pin(groups.where("pages > 1").drop("pages")), ["content"]).selectExpr(
         "page_id", "url", "payload", "if(page_id <=> original, NULL, original) AS refers_to"
     )

@@ -55,6 +55,13 @@ def test_odd_pages_read_back_with_one_response_for_each_payload(spark, tmp_path,
     assert rows_of(reader.read_records(wanted).select("url")) == [("http://a.example/x%20y%0D%0AEvil:%201",)]
 
 
+def test_only_payloads_of_the_least_size_are_revisited(spark, tmp_path):
+    pages = [(n, None, html) for n, html in enumerate(["abc", "abc", "abé", "abé", None, ""])]
+    packages = write_archives(frame(spark, pages, PAGES), str(tmp_path), NOON, min_revisit_bytes=4)
+    records = reader.read_records(reader.read_index(packages)).select("page_id", "record_type", "refers_to")
+    assert_same_rows(records, [(2, "revisit", 3), *((n, "response", None) for n in (0, 1, 3, 4, 5))])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(frame(spark, [], PAGES), str(tmp_path), NOON).isEmpty()
     assert rows_of(reader.read_archives(spark, str(tmp_path))) == []
