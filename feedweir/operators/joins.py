@@ -44,6 +44,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def by_partition(rows: DataFrame, partition: Sql) -> DataFrame:
+    """Bring the rows of each partition together for writing; otherwise every task leaves a file in every folder.
+
+    Adaptive execution cuts a large partition into tasks of a good size.
+    """
+    return rows.withColumn("part", F.expr(partition)).hint("rebalance", "part").drop("part")
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose: Callable, order: Sequence[Column | str]) -> DataFrame:
     others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
     chosen = choose(F.expr(f"struct({others})"), F.struct(*order))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.functions.text import CHANGE_FLAGS, DELETE_FLAG, UPSERT_FLAGS
-from feedweir.operators.joins import fits_broadcast, latest_by, lookup, upsert
+from feedweir.operators.joins import by_partition, fits_broadcast, latest_by, lookup, upsert
 from feedweir.registry import FLAG, TableSpec
 
 # SQL over a cleaned flag. PRECEDENCE rises in the order in which a batch's changes take effect.
@@ -102,9 +102,10 @@ class SplitTable:
         self._spec = spec
         key = list(spec.key)
         named = changes.select(*key)
+        self._few_changes = not spec.buckets and fits_broadcast(named, change_rows)
         if spec.buckets:
             named = named.distinct().repartition(spec.buckets, *key).hint("merge")
-        elif fits_broadcast(named, change_rows) and (exact or stored.count() > change_rows):
+        elif self._few_changes and (exact or stored.count() > change_rows):
             named = F.broadcast(named)
         elif exact:
             named = named.distinct()
@@ -114,9 +115,11 @@ class SplitTable:
         self.touched, self._untouched = stored.join(named, key, "left_semi"), stored.join(named, key, "left_anti")
 
     def rejoin(self, changed: DataFrame) -> DataFrame:
-        """The whole table, with `changed` in the place of the touched rows."""
+        """The whole table, with `changed` in the place of the touched rows and arranged for the table's layout."""
         if self._spec.buckets:
             changed = changed.repartition(self._spec.buckets, *self._spec.key)
+        elif not self._few_changes:
+            changed = by_partition(changed, self._spec.partition)
         return changed.unionByName(self._untouched)
 
 

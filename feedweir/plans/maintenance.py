@@ -12,6 +12,7 @@ from feedweir.functions.binding import constant, one_row
 from feedweir.functions.coerce import can_carry
 from feedweir.operators import quarantine
 from feedweir.operators.fields import data_types
+from feedweir.operators.joins import by_partition
 from feedweir.registry import COMPANY_TABLE, ColumnSpec, Registry, TableSpec, UnknownName, read_feeds, registry_row
 from feedweir.schemas import CONTROL_TABLES, QUEUE, REGISTRY, SCHEMAS
 from feedweir.session import side_by_side
@@ -67,11 +68,11 @@ def compact(warehouse: Warehouse, name: str) -> None:
     rows, spec = warehouse.read(name), warehouse.registry.tables.get(name)
     with warehouse.release() as release:
         if spec:
-            release.replace_keyed(spec, rows if spec.buckets else rows.hint("rebalance", *spec.partition_columns))
+            release.replace_keyed(spec, rows if spec.buckets else by_partition(rows, spec.partition))
         else:
             partition_by = warehouse.partitioned_by(name)
-            together = [partition_by] if partition_by in rows.columns else []
-            release.replace(name, rows.hint("rebalance", *together), partition_by=partition_by)
+            arranged = by_partition(rows, partition_by) if partition_by else rows.hint("rebalance")
+            release.replace(name, arranged, partition_by=partition_by)
 
 
 def lay_out(warehouse: Warehouse, table: str, **layout: int | str | None) -> None:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructField, StructType, TimestampType, VarcharType
 
-from feedweir.functions.sql import quoted
+from feedweir.functions.sql import Sql, quoted
 
 FLAG = "flag"
 COMPANY_TABLE = "company_master"
@@ -84,6 +84,12 @@ class TableSpec:
         periods = [name for name in self.key if name in PERIOD_COLUMNS]
         return [self.partition_by] if self.partition_by else periods or list(self.key)
 
+    @property
+    def partition(self) -> Sql:
+        """The partition of a row. Hashing bounds the number of folders, whatever values a feed sends."""
+        values = (f"CAST({quoted(name)} AS {self.type_of(name)})" for name in self.partition_columns)
+        return f"pmod(xxhash64({', '.join(values)}), {self.partitions})"
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{quoted(column.name)} {column.data_type}" for column in self.columns)

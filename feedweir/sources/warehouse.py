@@ -45,12 +45,6 @@ def partitions_for(values: Iterable[object]) -> Partitions:
     return frozenset(map(str, values)).__contains__
 
 
-def _partition_of(spec: TableSpec) -> Sql:
-    """The partition of a keyed row. Hashing bounds the number of folders, whatever values a feed sends."""
-    values = (f"CAST({quoted(name)} AS {spec.type_of(name)})" for name in spec.partition_columns)
-    return f"pmod(xxhash64({', '.join(values)}), {spec.partitions})"
-
-
 @dataclass(frozen=True)
 class _Files:
     """Where a table's rows lie: in its seed, if that still counts, and in the written `folders`.
@@ -161,9 +155,9 @@ class Warehouse:
 
         All of them count if the table is not laid out as `spec` says yet, so that its next merge lays it out.
         """
-        if spec.buckets or self.partitioned_by(name or spec.name) != _partition_of(spec):
+        if spec.buckets or self.partitioned_by(name or spec.name) != spec.partition:
             return every_partition
-        return partitions_for(changes.selectExpr(f"collect_set({_partition_of(spec)})").first()[0])
+        return partitions_for(changes.selectExpr(f"collect_set({spec.partition})").first()[0])
 
     def empty(self, name: str, schema: str | None = None) -> DataFrame:
         """No rows, in the shape of a table."""
@@ -298,7 +292,7 @@ class Release:
         """`replace` for the table of `spec`, or the table `name` that has the same key, in the layout of `spec`."""
         name = name or spec.name
         if not spec.buckets:
-            return self.replace(name, rows, partitions, _partition_of(spec))
+            return self.replace(name, rows, partitions, spec.partition)
         folder, buckets = self._warehouse._new_folder(name), {"count": spec.buckets, "key": list(spec.key)}
         write_bucketed(rows, folder.path, **buckets)
         self.tables[name] = _Files(False, [folder.name], rows.schema.jsonValue(), buckets)

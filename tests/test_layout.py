@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -65,6 +66,10 @@ def files_without(table: DataFrame, condition: str) -> set[str]:
     return {file for file in table.inputFiles() if file.rpartition("/")[0] not in meeting}
 
 
+def most_files_in_a_folder(table: DataFrame) -> int:
+    return max(Counter(file.rpartition("/")[0] for file in table.inputFiles()).values())
+
+
 def bulk_row(batch_id: int, row: dict) -> dict:
     sent = {"requested_date": TODAY, "received_at": NOW, "sent_fields": ["close"]}
     return {"batch_id": batch_id, "row_seq": row["year"], **sent, **row}
@@ -92,6 +97,15 @@ def bucketed(warehouse_of, odd_dir) -> Warehouse:
     return warehouse
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Small shuffles keep all their tasks, as large ones do."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 ONE_ROW_MERGES = {
     "load": lambda it: runs.load_day(it, "30032024", now=NOW),
     "ingest": lambda it: tables.ingest_table(it, PRICES, it.read(DELIVERIES), NOW),
@@ -134,6 +148,28 @@ def test_a_micro_batch_of_one_row_leaves_the_other_partitions_of_its_state_alone
     assert dict(rows_of(job.result().groupBy("flag").count())) == {"A": 9, "D": 1}
 
 
+def test_a_large_merge_writes_one_file_for_each_small_partition(warehouse_of, as_if_huge, many_tasks):
+    prices = [price(fincode, close=1.0) | {"year": year} for fincode in range(30) for year in range(2020, 2025)]
+    warehouse = warehouse_of(
+        company_master=companies(*range(30)),
+        monthlyprice=prices,
+        price_changes=[bulk_row(1, row | {"close": 2.0}) for row in prices[:100]],
+    )
+    merged = ONE_ROW_MERGES["bulk"](warehouse)
+    assert rows_of(merged.selectExpr("count(*)", "sum(close)")) == [(150, 250)]
+    assert most_files_in_a_folder(merged) == 1
+
+
+def test_compacting_leaves_one_file_for_each_small_partition(spark, warehouse_of, many_tasks):
+    warehouse = warehouse_of(company_master=companies(*range(200)))
+    with warehouse.release() as release:
+        release.replace("numbers", spark.range(200), partition_by="id % 3")
+    for name in ("company_master", "numbers"):
+        maintenance.compact(warehouse, name)
+        assert warehouse.read(name).count() == 200
+        assert most_files_in_a_folder(warehouse.read(name)) == 1
+
+
 def test_a_table_whose_layout_changes_stays_right(warehouse_of):
     warehouse = warehouse_of(
         company_master=companies(*range(40)),
