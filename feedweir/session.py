@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 # No result depends on these; they only make the jobs faster.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan for its listeners each time it adapts it, whether or not anything shows the text.
+    "spark.sql.ui.explainMode": "simple",
+    # An isolated session has class loaders of its own, through which all generated code is compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
