@@ -105,8 +105,10 @@ def fit_toxicity(
     examples = examples.where(flag.isin(0, 1)).select((flag == 1).alias("is_toxic"), clean_text(text).alias("text"))
     with Scratch(examples.sparkSession) as scratch:
         examples, seen = scratch.measure(examples, toxic="count_if(is_toxic)", ordinary="count_if(NOT is_toxic)")
-        vocabulary = _telling(scratch.keep(_class_counts(examples, _expressions_per_text)), max_vocabulary)
-        counts = scratch.keep(_class_counts(examples, lambda texts: _grams(vocabulary, texts)[0]))
+        # Most expressions occur in no toxic text. They cannot be telling, and count only towards the totals.
+        candidates = scratch.keep(_class_counts(examples, _expressions_per_text).where("toxic > 0"))
+        vocabulary = _telling(candidates, max_vocabulary)
+        counts = scratch.keep(_class_counts(examples, lambda texts: _grams(vocabulary, texts)[0]).dropna(subset="key"))
         shared = _shared_distribution(counts, len(vocabulary))
         weights = _discounted(counts, scratch).orderBy(F.desc("seen"), "length", "key").limit(max_grams).toArrow()
     orders = (_weights(weights.filter(pc.field("length") == order)) for order in range(1, ORDER + 1))
@@ -188,7 +190,7 @@ def _last(grams: np.ndarray, tokens: int) -> np.ndarray:
 
 
 def _class_counts(examples: DataFrame, keys_of: _KeysOf) -> DataFrame:
-    """How often `keys_of` yields each `key` for `ordinary` and for `toxic` texts."""
+    """How often `keys_of` yields each `key` for `ordinary` and for `toxic` texts. The null key has the totals."""
     counted = map_batches(examples, partial(_count_keys, keys_of), "key long, is_toxic boolean, times long")
     return counted.groupBy("key").agg(
         F.expr("sum(if(is_toxic, 0, times)) AS ordinary"), F.expr("sum(if(is_toxic, times, 0)) AS toxic")
@@ -207,11 +209,12 @@ def _count_keys(keys_of: _KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator
             own = np.concatenate([keys for flag, keys in parts if flag == is_toxic])
             keys, times = np.unique(own, return_counts=True)
             yield pa.record_batch({"key": keys, "is_toxic": np.full(len(keys), is_toxic), "times": times})
+            yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "is_toxic": [is_toxic], "times": [len(own)]})
 
 
 def _telling(counts: DataFrame, most: int) -> pd.Index:
     """The expressions that are clearly more common in toxic texts."""
-    ordinary, toxic = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
+    ordinary, toxic = counts.where("key IS NULL").agg(F.sum("ordinary"), F.sum("toxic")).first()
     if not ordinary or not toxic:
         return pd.Index([], dtype=np.int64)
     share = toxic / (toxic + ordinary)
@@ -219,7 +222,7 @@ def _telling(counts: DataFrame, most: int) -> pd.Index:
         F.coalesce(F.col(name) * F.log(F.col(name) / F.expr("toxic + ordinary") / expected), F.lit(0))
         for name, expected in (("toxic", share), ("ordinary", 1 - share))
     )
-    tested = counts.where(F.col("toxic") / toxic >= LEAST_RATIO * F.col("ordinary") / ordinary)
+    tested = counts.dropna(subset="key").where(F.col("toxic") / toxic >= LEAST_RATIO * F.col("ordinary") / ordinary)
     tested = tested.withColumn("evidence", 2 * sum(terms)).where(F.col("evidence") >= LEAST_EVIDENCE)
     return pd.Index(tested.orderBy(F.desc("evidence"), "key").limit(most).toArrow()["key"].to_numpy())
 
