@@ -4,6 +4,9 @@ A rolling hash of the last seven bytes ends a piece about once in a block size,
 its own neighbourhood. Each piece adds one character to a signature. A fingerprint, `block:signature:signature`,
 holds those for a block size that suits the text's length and for twice that size. Two fingerprints are compared by
 the edit distance of their signatures at a block size that both have.
+
+Where a text repeats itself, the rolling hash triggers at every repeat or at none. Such a stretch is also cut about
+once in a block size, so that its share of the signature follows its share of the text.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import re
 import string
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -27,9 +31,12 @@ LEAST_BLOCK = 3
 # The block size doubles until a text has about this many pieces at most.
 PIECES = 64
 
-# A text that repeats itself can trigger without end. Its signature's last character then covers all the rest.
+# A text with more pieces than this takes a larger block size, at which all of them fit.
 MAX_PIECES = 2 * PIECES
 
+# A stretch of more blocks than this without a trigger is cut up. By chance, one piece in 3,000 is as long.
+LONGEST_PIECE = 8
+
 # Signatures count as unrelated unless they share a run of this many pieces, or a quarter of the shorter one.
 COMMON_RUN = 4
 
@@ -74,16 +81,37 @@ def _rolling_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(windows)
 
 
+def _triggers(hashes: np.ndarray, bounds: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Whether each byte ends a piece. A window that has ended one does so again only a block size later."""
+    triggered = hashes < np.repeat(np.uint64(2**64 - 1) // blocks.astype(np.uint64), np.diff(bounds))
+    places = np.flatnonzero(triggered)
+    places = places[hashes[places].argsort(stable=True)]
+    owners = bounds.searchsorted(places, "right") - 1
+    is_repeat = (np.diff(hashes[places]) == 0) & (np.diff(owners) == 0) & (np.diff(places) < blocks[owners[1:]])
+    for repeat in (np.flatnonzero(is_repeat) + 1).tolist():
+        if places[repeat] - places[repeat - 1] < blocks[owners[repeat]]:
+            triggered[places[repeat]] = False
+            places[repeat] = places[repeat - 1]
+    return triggered
+
+
+def _cuts(hashes: np.ndarray, cut: int, end: int, block: int) -> Iterator[int]:
+    """Boundaries between `cut` and `end`. Each is at the least hash in reach, so that content still decides them."""
+    while end - cut > 2 * block:
+        cut += block + hashes[cut + block : cut + 2 * block].argmin()
+        yield cut
+
+
 def _piece_ends(hashes: np.ndarray, bounds: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The last byte of every piece, at each text's own block size; and the pieces per text."""
-    lengths = np.diff(bounds)
-    triggered = hashes < np.repeat(np.uint64(2**64 - 1) // blocks.astype(np.uint64), lengths)
-    triggered[bounds[1:][lengths > 0] - 1] = True
-    ends = np.flatnonzero(triggered)
-    firsts = ends.searchsorted(bounds)
-    counts = np.diff(firsts)
-    number = np.arange(len(ends)) - np.repeat(firsts[:-1], counts) + 1
-    return ends[(number < MAX_PIECES) | (number == np.repeat(counts, counts))], np.minimum(counts, MAX_PIECES)
+    is_end = _triggers(hashes, bounds, blocks)
+    is_end[bounds[1:][np.diff(bounds) > 0] - 1] = True
+    ends = np.flatnonzero(is_end)
+    sizes, own_blocks = np.diff(ends, prepend=-1), np.repeat(blocks, np.diff(ends.searchsorted(bounds)))
+    for piece in np.flatnonzero(sizes > LONGEST_PIECE * own_blocks):
+        is_end[list(_cuts(hashes, ends[piece] - sizes[piece], ends[piece], own_blocks[piece]))] = True
+    ends = np.flatnonzero(is_end)
+    return ends, np.diff(ends.searchsorted(bounds))
 
 
 def _signatures(hashes: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> list[str]:
@@ -104,7 +132,14 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
         if not too_coarse.any():
             break
         blocks[too_coarse] //= 2
-    fine, coarse = _signatures(hashes, ends, counts), _signatures(hashes, *_piece_ends(hashes, bounds, 2 * blocks))
+    while True:
+        coarse_ends, coarse_counts = _piece_ends(hashes, bounds, 2 * blocks)
+        too_fine = np.maximum(counts, coarse_counts) > MAX_PIECES
+        if not too_fine.any():
+            break
+        blocks[too_fine] *= 2
+        ends, counts = _piece_ends(hashes, bounds, blocks)
+    fine, coarse = _signatures(hashes, ends, counts), _signatures(hashes, coarse_ends, coarse_counts)
     return pa.array(map("{}:{}:{}".format, blocks.tolist(), fine, coarse), pa.string())
 
 

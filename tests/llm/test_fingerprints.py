@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -21,12 +22,15 @@ def byte_by_byte(text: str | None) -> str:
     rolling = mixed(np.array(windows, np.uint64)).tolist()
 
     def signature(block: int) -> str:
-        pieces, piece = [], 0
+        ends, ended_at = [0], {}
         for end, value in enumerate(rolling, 1):
-            piece = (piece + value) % 2**64
-            if end == len(data) or (value < (2**64 - 1) // block and len(pieces) < 127):
-                pieces.append(piece)
-                piece = 0
+            if end == len(data) or (value < (2**64 - 1) // block and end - ended_at.get(value, -block) >= block):
+                is_long = end - ends[-1] > 8 * block
+                while is_long and end - ends[-1] > 2 * block:
+                    ends.append(min(range(ends[-1] + block, ends[-1] + 2 * block), key=lambda it: rolling[it - 1]))
+                ends.append(end)
+                ended_at[value] = end
+        pieces = [sum(rolling[start:end]) % 2**64 for start, end in pairwise(ends)]
         return bytes(fingerprints._ALPHABET[mixed(np.array(pieces, np.uint64)) % 64]).decode()
 
     block = 3
@@ -34,6 +38,8 @@ def byte_by_byte(text: str | None) -> str:
         block *= 2
     while block > 3 and len(signature(block)) < 32:
         block //= 2
+    while max(len(signature(block)), len(signature(2 * block))) > 128:
+        block *= 2
     return f"{block}:{signature(block)}:{signature(2 * block)}"
 
 
@@ -64,6 +70,32 @@ def test_likeness_falls_as_more_is_changed(spark):
     assert [near for _, near in sorted(rows_of(scored))] == pytest.approx([1, 0.95, 0.55, 0, 0], abs=0.06)
 
 
+def likeness_of(*texts: str) -> float:
+    return fingerprints._likeness(*fingerprints.fingerprints_of(pa.array(texts)).to_pylist())
+
+
+@pytest.mark.parametrize("repeated_words", [1, 2, 5, 12])
+def test_the_half_after_a_repetitive_start_counts(repeated_words):
+    random = Random(5)
+    for _ in range(100):
+        start = ((prose(random, repeated_words) + " ") * 2_000)[:4_000]
+        rest, other = (prose(random, 1_000)[:4_000] for _ in range(2))
+        assert 0.25 < likeness_of(start + rest, start + other) < 0.9
+        assert likeness_of(start * 2, start + other) < 0.9
+        assert likeness_of(start + rest, f"new {start}{rest}") > 0.9
+
+
+def test_a_text_with_too_many_pieces_takes_a_larger_block_size():
+    # The text is made up of windows that all trigger at the block size that suits its length.
+    windows = [f"{number:07}" for number in range(20_000)]
+    hashes = mixed(np.array([int.from_bytes(it.encode()) for it in windows], np.uint64))
+    triggering = [it for it, value in zip(windows, hashes.tolist(), strict=True) if value < 2**64 // 48]
+    text = "".join(triggering[:300])
+    (found,) = fingerprints.fingerprints_of(pa.array([text])).to_pylist()
+    assert found == byte_by_byte(text) and int(found.partition(":")[0]) > 48
+    assert 0.3 < likeness_of(text, "".join(triggering[:150] + triggering[299:149:-1])) < 0.7
+
+
 def test_likeness_needs_a_common_block_size_and_two_fingerprints(spark):
     pairs = [("3:abcd:wxyz", "6:wxyz:q"), ("3:abcd:ab", "12:abcd:ab"), ("3::", "3::"), ("3::", "3:a:a"), (None, "3::")]
     scored = frame(spark, pairs, "a string, b string").select(likeness("a", "b"), likeness("b", "a"))
