@@ -7,6 +7,9 @@ continuation counts that both share, so an expression that is rare in one class
 Both models have the same closed vocabulary: the word pairs, words and word stems whose spread over documents depends
 on the class. All other words are one token. Left apart, each would add a little chance evidence about its language
 or topic, and together they would drown the few words that make a text toxic.
+
+A small model is copied to every task. A large one stays in Spark tables, to which each text's n-gram counts are
+joined. Both give the same scores.
 """
 
 from __future__ import annotations
@@ -23,11 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import bounds_of, chunks, gathered, map_batches, map_texts, places_in
+from feedweir.llm.batches import bounds_of, chunks, gathered, map_batches, map_texts, places_in, runs_of
 from feedweir.llm.hashing import GOLDEN, mixed, prefix_hashes, words_of
-from feedweir.llm.rows import clean_text
+from feedweir.llm.rows import clean_text, packed, unpacked
 from feedweir.operators.joins import lookup, union_all
-from feedweir.sources.scratch import Scratch
+from feedweir.sources.scratch import Scratch, pin
 
 ORDER = 3
 DISCOUNT = 0.75
@@ -41,10 +44,12 @@ _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai
 LEAST_RATIO = 4
 LEAST_EVIDENCE = 15
 
-# An n-gram is one number, with this many bits for each token and the last token lowest.
+# In a table, an n-gram is an array of tokens. In memory it is one number, with this many bits for each, last lowest.
 _TOKEN_BITS = 21
 _START, _OTHER, _FIRST_EXPRESSION = 0, 1, 2
 
+_CLASSES = ("ordinary", "toxic")
+_BY_EVIDENCE = [("evidence", "descending"), ("key", "ascending")]
 _CHUNK_BYTES, _KEYS_AT_ONCE = 2**18, 2**20
 
 type _KeysOf = Callable[[pa.Array], np.ndarray]
@@ -86,41 +91,93 @@ class ToxicityModel:
         return probabilities
 
 
+@dataclass(frozen=True)
+class ToxicityTables:
+    """Both models as tables of any size, which last as long as the session.
+
+    If the vocabulary is a table too, an expression's token is its hash instead of its place.
+    """
+
+    vocabulary: pd.Index | DataFrame
+    shared: DataFrame
+    unseen_share: float
+    discounted: DataFrame
+    left_over: DataFrame
+    prior_log_odds: float
+
+    def log_likelihoods(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """For each `text_id` whose `text` has any `words`, its `ordinary` and `toxic` log-likelihood."""
+        grams = scratch.keep(_gram_counts(texts, self.vocabulary, "text_id"))
+        probabilities = self.probabilities(grams.select("gram").distinct(), scratch)
+        sums = (F.expr(f"sum(times * ln({name})) AS {name}") for name in _CLASSES)
+        return lookup(grams, probabilities, ["gram"]).groupBy("text_id").agg(F.sum("times").alias("words"), *sums)
+
+    def probabilities(self, grams: DataFrame, scratch: Scratch) -> DataFrame:
+        """The `ordinary` and `toxic` probability of each `gram`'s last token after its others."""
+        found = lookup(grams.withColumn("token", F.element_at("gram", -1)), self.shared, ["token"])
+        found = found.select("gram", *(F.coalesce("share", F.lit(self.unseen_share)).alias(name) for name in _CLASSES))
+        blended = [f"coalesce(own.{name}, 0) + coalesce(left_over.{name}, 1) * {name} AS {name}" for name in _CLASSES]
+        for order in range(1, ORDER + 1):
+            own = self.discounted.select(F.col("gram").alias("suffix"), F.struct(*_CLASSES).alias("own"))
+            left_over = self.left_over.select("context", F.struct(*_CLASSES).alias("left_over"))
+            found = found.withColumn("suffix", _suffix(order)).withColumn("context", _context("suffix"))
+            found = lookup(found, own.where(F.size("suffix") == order), ["suffix"])
+            found = lookup(found, left_over.where(F.size("context") == order - 1), ["context"])
+            found = scratch.keep(found.selectExpr("gram", *blended))
+        return found
+
+
 def fit_toxicity(
     examples: DataFrame,
     max_vocabulary: int = 200_000,
     max_grams: int = 1_000_000,
     text: str = "text",
     label: str = "toxic",
-) -> ToxicityModel:
+) -> ToxicityModel | ToxicityTables:
     """Estimate both models from all examples. Those whose label is neither 0 nor 1 are passed over.
 
-    Every example is counted, and the model's size is still bounded: it knows the `max_vocabulary` expressions with
-    the most evidence, and its `max_grams` most frequent n-grams leave the probability of the rest to backing off.
+    The model has every telling expression and every n-gram. It is held in memory if there are at most
+    `max_vocabulary` and `max_grams` of them, and in tables otherwise; no score depends on which.
     Without examples of both classes, the model gives every text about the same score.
     """
     if max_vocabulary > 2**_TOKEN_BITS - _FIRST_EXPRESSION:
         raise ValueError(f"max_vocabulary can be {2**_TOKEN_BITS - _FIRST_EXPRESSION} at most")
     flag = F.col(label).try_cast("double")
     examples = examples.where(flag.isin(0, 1)).select((flag == 1).alias("is_toxic"), clean_text(text).alias("text"))
+    examples = examples.withColumn("text_id", F.monotonically_increasing_id())
     with Scratch(examples.sparkSession) as scratch:
         examples, seen = scratch.measure(examples, toxic="count_if(is_toxic)", ordinary="count_if(NOT is_toxic)")
+        prior_log_odds = math.log((seen["toxic"] + 1) / (seen["ordinary"] + 1))
         # Most expressions occur in no toxic text. They cannot be telling, and count only towards the totals.
-        candidates = scratch.keep(_class_counts(examples, _expressions_per_text).where("toxic > 0"))
-        vocabulary = _telling(candidates, max_vocabulary)
-        counts = scratch.keep(_class_counts(examples, lambda texts: _grams(vocabulary, texts)[0]).dropna(subset="key"))
-        shared = _shared_distribution(counts, len(vocabulary))
-        weights = _discounted(counts, scratch).orderBy(F.desc("seen"), "length", "key").limit(max_grams).toArrow()
-    orders = (_weights(weights.filter(pc.field("length") == order)) for order in range(1, ORDER + 1))
-    return ToxicityModel(vocabulary, shared, tuple(orders), math.log((seen["toxic"] + 1) / (seen["ordinary"] + 1)))
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_words: int = 200, text: str = "text") -> DataFrame:
-    """Add `toxicity`, from 0 to 1. Nothing is shuffled.
+        candidates = _class_counts(examples, lambda texts: _expressions_per_text(texts)[0]).where("toxic > 0")
+        telling = _telling(scratch.keep(candidates))
+        expressions = telling.count()
+        if expressions <= max_vocabulary:
+            vocabulary = pd.Index(telling.toArrow().sort_by(_BY_EVIDENCE)["key"].to_numpy())
+        else:
+            vocabulary = pin(telling.select("key"))
+        counts = scratch.keep(_class_grams(examples, vocabulary))
+        grams = scratch.keep(_all_orders(counts))
+        shared, unseen_share = _shared_distribution(grams, expressions)
+        gram_count = grams.count()
+        discounted = _discounted(grams, gram_count)
+        if expressions <= max_vocabulary and gram_count <= max_grams:
+            return _in_memory(vocabulary, shared.toArrow(), unseen_share, discounted.toArrow(), prior_log_odds)
+        discounted = pin(discounted)
+        left_over = discounted.groupBy(_context("gram")).agg(*((1 - F.sum(name)).alias(name) for name in _CLASSES))
+        return ToxicityTables(vocabulary, pin(shared), unseen_share, discounted, pin(left_over), prior_log_odds)
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel | ToxicityTables, passage_words: int = 200, text: str = "text"
+) -> DataFrame:
+    """Add `toxicity`, from 0 to 1. Nothing is shuffled if the model is in memory.
 
     It is the probability of the toxic class, given the whole text's log-likelihoods normalised to the length of
     `passage_words`. A shorter text is not scaled up, so null and empty texts get the share of toxic examples.
     """
+    if isinstance(model, ToxicityTables):
+        return _score_by_joins(docs, model, passage_words, text)
 
     def scores(texts: pa.Array) -> pa.Array:
         likelihoods, words = model.log_likelihoods(texts)
@@ -130,12 +187,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_words: int = 2
     return docs.withColumn("toxicity", map_texts(text, scores, "double"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel | ToxicityTables, threshold: float = 0.7, text: str = "text"
+) -> DataFrame:
     """The rows that score below the threshold, as they were given."""
     scored = score_toxicity(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), model)
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
+def _score_by_joins(docs: DataFrame, model: ToxicityTables, passage_words: int, text: str) -> DataFrame:
+    """Each distinct text is scored once, and rows find their score by its digest."""
+    rows = packed(docs, text=clean_text(text)).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    evidence = F.expr("toxic - ordinary") * passage_words / F.greatest("words", F.lit(passage_words))
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.keep(rows.drop("row").distinct().withColumn("text_id", F.monotonically_increasing_id()))
+        found = model.log_likelihoods(texts, scratch).join(texts.drop("text"), "text_id")
+        found = pin(found.select("digest", evidence.alias("evidence")))
+    log_odds = F.coalesce("evidence", F.lit(0.0)) + model.prior_log_odds
+    return unpacked(lookup(rows.drop("text"), found, ["digest"]), toxicity=1 / (1 + F.exp(-log_odds)))
+
+
 @dataclass(frozen=True)
 class _Expressions:
     """The hashes of all that the words of some texts can be known by."""
@@ -160,19 +231,20 @@ def _expressions(texts: pa.Array) -> _Expressions:
     return _Expressions(words.codes, words.counts, np.column_stack([stems, whole]).view(np.int64), pairs.view(np.int64))
 
 
-def _expressions_per_text(texts: pa.Array) -> np.ndarray:
-    """Each expression once for every text that holds it."""
+def _expressions_per_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each expression once for every text that holds it, and that text's place."""
     found = _expressions(texts)
     owners = np.repeat(np.arange(len(texts)), found.counts)
     users, used = np.divmod(pd.unique(owners * len(found.forms) + found.codes), max(len(found.forms), 1))
     keys = np.append(found.forms[used], found.pairs)
     owners = np.append(np.repeat(users, found.forms.shape[1]), owners)[keys != 0]
     keys = keys[keys != 0]
-    return keys[~pd.Series(keys + owners).duplicated().to_numpy()]
+    is_first = ~pd.Series(keys + owners).duplicated().to_numpy()
+    return keys[is_first], owners[is_first]
 
 
-def _grams(vocabulary: pd.Index, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that each word ends, and the words per text. A word's token is its longest known expression."""
+def _tokens(vocabulary: pd.Index, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each word's token, then those before it; and the words per text. A token is the longest known expression."""
     found = _expressions(texts)
     tokens = np.full(len(found.forms), _OTHER)
     for form in found.forms.T:
@@ -181,8 +253,52 @@ def _grams(vocabulary: pd.Index, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     known = vocabulary.get_indexer(found.pairs)
     tokens = np.where(known >= 0, known + _FIRST_EXPRESSION, tokens[found.codes])
     places = places_in(found.counts)
-    shifted = (np.where(places >= back, np.roll(tokens, back), _START) << back * _TOKEN_BITS for back in range(ORDER))
-    return sum(shifted), found.counts
+    return [np.where(places >= back, np.roll(tokens, back), _START) for back in range(ORDER)], found.counts
+
+
+def _grams(vocabulary: pd.Index, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that each word ends, and the words per text."""
+    tokens, counts = _tokens(vocabulary, texts)
+    return sum(token << back * _TOKEN_BITS for back, token in enumerate(tokens)), counts
+
+
+def _row_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in runs_of(pc.binary_length(batch["text"]).to_numpy() + 1, _CHUNK_BYTES):
+            yield batch[start:end]
+
+
+def _with_known(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add `known`: the expressions of the vocabulary that a text holds, which are all it takes to find its tokens."""
+
+    def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _row_chunks(batches):
+            keys, owners = _expressions_per_text(rows["text"])
+            yield pa.record_batch({"text_id": rows["text_id"].take(owners), "key": keys})
+
+    held = map_batches(texts.select("text_id", "text"), expressions, "text_id long, key long")
+    known = lookup(held, vocabulary, ["key"], "left_semi").groupBy("text_id").agg(F.collect_list("key").alias("known"))
+    return texts.join(known, "text_id", "left")
+
+
+def _gram_counts(texts: DataFrame, vocabulary: pd.Index | DataFrame, by: str) -> DataFrame:
+    """How many `times` each `gram` occurs for a value of `by`. Texts that share a value may be counted apart."""
+    whole = None if isinstance(vocabulary, DataFrame) else vocabulary
+    names = [f"back_{back}" for back in range(ORDER)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _row_chunks(batches):
+            known = pd.Index(rows["known"].flatten().unique().to_numpy()) if whole is None else whole
+            tokens, words = _tokens(known, rows["text"])
+            if whole is None:
+                tokens = np.append([_START, _OTHER], known)[np.array(tokens)]
+            owners = rows[by].take(np.repeat(np.arange(len(rows)), words))
+            groups = pa.table([owners, *tokens], [by, *names]).group_by([by, *names], use_threads=False)
+            yield from groups.aggregate([([], "count_all")]).select([by, *names, "count_all"]).to_batches()
+
+    schema = ", ".join([f"{by} {dict(texts.dtypes)[by]}", *(f"{name} long" for name in [*names, "count_all"])])
+    counted = map_batches(_with_known(texts, vocabulary) if whole is None else texts, count, schema)
+    return counted.select(by, F.array(*reversed(names)).alias("gram"), F.col("count_all").alias("times"))
 
 
 def _last(grams: np.ndarray, tokens: int) -> np.ndarray:
@@ -192,7 +308,20 @@ def _last(grams: np.ndarray, tokens: int) -> np.ndarray:
 def _class_counts(examples: DataFrame, keys_of: _KeysOf) -> DataFrame:
     """How often `keys_of` yields each `key` for `ordinary` and for `toxic` texts. The null key has the totals."""
     counted = map_batches(examples, partial(_count_keys, keys_of), "key long, is_toxic boolean, times long")
-    return counted.groupBy("key").agg(
+    return _by_class(counted, "key")
+
+
+def _class_grams(examples: DataFrame, vocabulary: pd.Index | DataFrame) -> DataFrame:
+    """How often each `gram` occurs in `ordinary` and in `toxic` texts."""
+    if isinstance(vocabulary, DataFrame):
+        return _by_class(_gram_counts(examples, vocabulary, "is_toxic"), "gram")
+    counts = _class_counts(examples, lambda texts: _grams(vocabulary, texts)[0]).dropna(subset="key")
+    tokens = (F.shiftright("key", back * _TOKEN_BITS) % 2**_TOKEN_BITS for back in reversed(range(ORDER)))
+    return counts.select(F.array(*tokens).alias("gram"), *_CLASSES)
+
+
+def _by_class(counted: DataFrame, key: str) -> DataFrame:
+    return counted.groupBy(key).agg(
         F.expr("sum(if(is_toxic, 0, times)) AS ordinary"), F.expr("sum(if(is_toxic, times, 0)) AS toxic")
     )
 
@@ -212,11 +341,11 @@ def _count_keys(keys_of: _KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "is_toxic": [is_toxic], "times": [len(own)]})
 
 
-def _telling(counts: DataFrame, most: int) -> pd.Index:
-    """The expressions that are clearly more common in toxic texts."""
+def _telling(counts: DataFrame) -> DataFrame:
+    """`key` and `evidence` of the expressions that are clearly more common in toxic texts."""
     ordinary, toxic = counts.where("key IS NULL").agg(F.sum("ordinary"), F.sum("toxic")).first()
     if not ordinary or not toxic:
-        return pd.Index([], dtype=np.int64)
+        return counts.selectExpr("key", "0D AS evidence").limit(0)
     share = toxic / (toxic + ordinary)
     terms = (
         F.coalesce(F.col(name) * F.log(F.col(name) / F.expr("toxic + ordinary") / expected), F.lit(0))
@@ -224,42 +353,61 @@ def _telling(counts: DataFrame, most: int) -> pd.Index:
     )
     tested = counts.dropna(subset="key").where(F.col("toxic") / toxic >= LEAST_RATIO * F.col("ordinary") / ordinary)
     tested = tested.withColumn("evidence", 2 * sum(terms)).where(F.col("evidence") >= LEAST_EVIDENCE)
-    return pd.Index(tested.orderBy(F.desc("evidence"), "key").limit(most).toArrow()["key"].to_numpy())
+    return tested.select("key", "evidence")
 
 
 def _suffix(tokens: int) -> Column:
-    return F.col("key").bitwiseAND(2 ** (tokens * _TOKEN_BITS) - 1).alias("key")
+    return F.slice("gram", -tokens, tokens).alias("gram")
 
 
-def _shared_distribution(counts: DataFrame, expressions: int) -> np.ndarray:
-    """Each token's share of the distinct bigrams of both classes, with one added so that none is impossible."""
-    preceded = counts.select(_suffix(2)).distinct().groupBy(_suffix(1)).count().toArrow()
-    shares = np.ones(expressions + _FIRST_EXPRESSION)
-    shares[preceded["key"].to_numpy()] += preceded["count"].to_numpy()
-    shares[_START] = 0
-    return shares / shares.sum()
+def _context(gram: str) -> Column:
+    return F.slice(gram, 1, F.size(gram) - 1).alias("context")
+
+
+def _all_orders(counts: DataFrame) -> DataFrame:
+    """Add the shorter n-grams, each of which counts once for each distinct token that precedes it."""
+    orders = [counts]
+    for length in range(ORDER - 1, 0, -1):
+        preceded = (F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)
+        orders.append(orders[-1].groupBy(_suffix(length)).agg(*preceded))
+    return union_all(orders)
 
 
-def _discounted(counts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each n-gram's `length`, `key`, how often it was `seen`, and its discounted probability in either class.
+def _shared_distribution(grams: DataFrame, expressions: int) -> tuple[DataFrame, float]:
+    """Each `token`'s `share` of the distinct bigrams of both classes, and that of a token which ends none.
 
-    Below the highest order, an n-gram counts once for each distinct token that precedes it.
+    One is added to every count, so that no token but the start is impossible.
     """
-    classes = ("ordinary", "toxic")
-    orders = [counts.withColumns({"length": F.lit(ORDER), "seen": F.expr("ordinary + toxic")})]
-    for length in range(ORDER - 1, 0, -1):
-        preceded = (F.count_if(F.col(name) > 0).alias(name) for name in classes)
-        shorter = orders[-1].groupBy(_suffix(length)).agg(*preceded, F.sum("seen").alias("seen"))
-        orders.append(shorter.withColumn("length", F.lit(length)))
-    grams = scratch.keep(union_all(orders).withColumn("context", F.shiftright("key", _TOKEN_BITS)))
-    totals = grams.groupBy("length", "context").agg(*(F.sum(name).alias(f"all_{name}") for name in classes))
-    shares = (f"coalesce(try_divide(greatest({name} - {DISCOUNT}D, 0), all_{name}), 0) AS {name}" for name in classes)
-    with_totals = lookup(grams, totals, ["length", "context"], table_rows=grams.count())
-    return with_totals.selectExpr("length", "key", "seen", *shares)
-
-
-def _weights(rows: pa.Table) -> Weights:
-    grams = rows["key"].to_numpy()
+    bigrams = grams.where(F.size("gram") == 2)
+    total = bigrams.count() + expressions + _FIRST_EXPRESSION - 1
+    preceded = bigrams.groupBy(F.element_at("gram", -1).alias("token")).count()
+    return preceded.select("token", ((F.col("count") + 1) / total).alias("share")), 1 / total
+
+
+def _discounted(grams: DataFrame, gram_count: int) -> DataFrame:
+    """Each `gram` with its discounted probability in either class."""
+    grams = grams.select("*", _context("gram"))
+    totals = grams.groupBy("context").agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
+    shares = (f"coalesce(try_divide(greatest({name} - {DISCOUNT}D, 0), all_{name}), 0) AS {name}" for name in _CLASSES)
+    return lookup(grams, totals, ["context"], table_rows=gram_count).selectExpr("gram", *shares)
+
+
+def _in_memory(
+    vocabulary: pd.Index, shared: pa.Table, unseen_share: float, discounted: pa.Table, prior_log_odds: float
+) -> ToxicityModel:
+    shares = np.full(len(vocabulary) + _FIRST_EXPRESSION, unseen_share)
+    shares[shared["token"].to_numpy()] = shared["share"].to_numpy()
+    shares[_START] = 0
+    orders = tuple(_weights(discounted, order) for order in range(1, ORDER + 1))
+    return ToxicityModel(vocabulary, shares, orders, prior_log_odds)
+
+
+def _weights(rows: pa.Table, order: int) -> Weights:
+    rows = rows.filter(pc.list_value_length(pc.field("gram")) == order)
+    tokens = pc.list_flatten(rows["gram"]).to_numpy().reshape(-1, order)
+    grams = (tokens[:, ::-1] << np.arange(order) * _TOKEN_BITS).sum(axis=1)
+    # A fixed order keeps the rounding of the sums below the same from run to run.
+    rows, grams = rows.take(grams.argsort()), np.sort(grams)
     discounted = np.column_stack([rows["ordinary"].to_numpy(), rows["toxic"].to_numpy()])
     contexts, context_of = np.unique(grams >> _TOKEN_BITS, return_inverse=True)
     left_over = np.ones((len(contexts) + 1, 2))

@@ -14,6 +14,7 @@ import pytest
 
 from feedweir.llm import queries, toxicity
 from feedweir.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from feedweir.sources.scratch import Scratch
 from tests.llm.corpus import ODD_TEXTS, frame, given, with_clashing_columns, without_clashing_columns, words
 from tests.support import assert_same_rows, rows_of
 
@@ -89,11 +90,34 @@ def test_probabilities_are_those_of_interpolated_kneser_ney(model, examples):
         assert found == pytest.approx(np.array(wanted))
 
 
-def test_a_model_that_is_kept_small_is_still_proper_and_useful(spark, examples):
-    small = fit_toxicity(frame(spark, examples, EXAMPLES), max_vocabulary=9, max_grams=12)
-    assert len(small.vocabulary) == 9 and sum(len(order.grams) for order in small.orders) == 12
-    assert small.probabilities(np.arange(11) | 1 << 21).sum(axis=0) == pytest.approx([1, 1])
-    kept = drop_toxic(frame(spark, examples, EXAMPLES), small).groupBy("toxic").count()
+def assert_same_scores(spark, found, wanted):
+    random = Random(4)
+    texts = [*ODD_TEXTS, "blorp soggy turnip blorp grumpfa", *(text(random, n % 2 == 1, 20 * n) for n in range(30))]
+    docs = with_clashing_columns(frame(spark, [(None, it) for it in texts * 2]))
+    scored = (without_clashing_columns(score_toxicity(docs, it)) for it in (found, wanted))
+    ours, theirs = (sorted(rows, key=lambda row: repr(row[:2])) for rows in scored)
+    assert [row[:2] for row in ours] == [row[:2] for row in theirs]
+    assert [row[2] for row in ours] == pytest.approx([row[2] for row in theirs], rel=1e-9)
+
+
+def test_scores_do_not_depend_on_whether_the_n_grams_fit_in_memory(spark, model, examples):
+    assert_same_scores(spark, fit_toxicity(frame(spark, examples, EXAMPLES), max_grams=12), model)
+
+
+def test_scores_are_the_same_when_no_part_of_the_model_can_be_broadcast(spark, model, examples, as_if_huge):
+    assert_same_scores(spark, fit_toxicity(frame(spark, examples, EXAMPLES), max_vocabulary=2), model)
+
+
+def test_a_model_too_large_for_memory_is_whole_proper_and_useful(spark, model, examples):
+    large = fit_toxicity(frame(spark, examples, EXAMPLES), max_vocabulary=9, max_grams=12)
+    assert_same_scores(spark, large, model)
+    assert large.vocabulary.count() == len(model.vocabulary) > 9
+    assert large.discounted.count() == sum(len(order.grams) for order in model.orders) > 12
+    grams = frame(spark, [([0, 1, token],) for token in [1, *model.vocabulary]], "gram array<long>")
+    with Scratch(spark) as scratch:
+        sums = large.probabilities(grams, scratch).groupBy().sum("ordinary", "toxic").first()
+    assert list(sums) == pytest.approx([1, 1])
+    kept = drop_toxic(frame(spark, examples, EXAMPLES), large).groupBy("toxic").count()
     assert dict(rows_of(kept)).get(1, 0) < 15 and dict(rows_of(kept))[0] > 740
 
 
