@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from feedweir.llm.dedup.buckets import KeysOf, shared_buckets
 from feedweir.llm.dedup.components import connected_components
 from feedweir.llm.dedup.links import Likeness, confirmed_links
-from feedweir.operators.joins import broadcast_if_small, lookup
-from feedweir.sources.scratch import Scratch
+from feedweir.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from feedweir.sources.scratch import Scratch, pin
+
+# The Bloom filter has a 64-bit word for so many digests. At its largest it stops growing, and lets more texts pass.
+DIGESTS_PER_WORD = 8
+MAX_FILTER_WORDS = 2**20
 
 
 def first_of_class(items: DataFrame, keys_of: KeysOf, keys: int, likeness: Likeness, scratch: Scratch) -> DataFrame:
@@ -22,7 +26,7 @@ def first_of_class(items: DataFrame, keys_of: KeysOf, keys: int, likeness: Liken
     suspects = _suspects(shared_buckets(items, keys_of, keys), scratch)
 
     # The short digest only leads back to the texts. Texts that it confuses are told apart from here on.
-    copies = lookup(items, suspects.select("digest", "neighbourhood"), ["digest"], "inner", suspects.count())
+    copies = _suspected(items, suspects.select("digest", "neighbourhood"))
     to_compare = F.when(F.isnotnull("neighbourhood"), F.col("text"))
     copies = scratch.keep(copies.withColumns({"fingerprint": F.unhex(F.sha2("text", 256)), "text": to_compare}))
     distinct = copies.groupBy("digest", "fingerprint").agg(F.min("place").alias("first"), F.first("text").alias("text"))
@@ -44,3 +48,15 @@ def _suspects(entries: DataFrame, scratch: Scratch) -> DataFrame:
     least = entries.where("bucket IS NOT NULL").groupBy("bucket").agg(F.min("digest").alias("least"))
     by_text = lookup(entries, least, ["bucket"], table_rows=entries.count() // 2).groupBy("digest")
     return scratch.keep(by_text.agg(F.collect_set("bucket").alias("buckets"), F.min("least").alias("neighbourhood")))
+
+
+def _suspected(items: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Join items to the suspects by `digest`. If that takes a shuffle, a Bloom filter spares it most other texts."""
+    count = suspects.count()
+    if not fits_broadcast(suspects, count):
+        word = F.pmod(F.shiftright("digest", 18), min(count // DIGESTS_PER_WORD + 1, MAX_FILTER_WORDS))
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in (0, 6, 12)))
+        words = pin(suspects.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+        passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
+        items = items.join(F.broadcast(words), passes, "left_semi")
+    return lookup(items, suspects, ["digest"], "inner", count)

@@ -26,7 +26,7 @@ from feedweir.llm.dedup.shingles import shingle_columns
 from feedweir.llm.hashing import GOLDEN, Words, mixed, prefix_hashes, words_of
 from feedweir.llm.rows import WORD, identity, packed, unpacked
 from feedweir.operators.joins import earliest_by, lookup
-from feedweir.sources.scratch import Scratch, pin
+from feedweir.sources.scratch import Scratch, pin, releasing_shuffles
 
 HASHES_PER_COLLECTION = 3
 BLOCK_BYTES = 4 * 2**20
@@ -90,7 +90,7 @@ def _classes(docs: DataFrame, threshold: float, width: int, miss_rate: float, do
     likeness = Likeness(_symbols, width, Fraction(str(threshold)), BLOCK_BYTES)
     worded = docs.where(F.col(text).rlike(WORD))
     items = worded.select(identity(doc_id, text).alias("place"), F.col(text).alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         keys_of = partial(_table_keys, width, collections)
         classes = first_of_class(items, keys_of, math.comb(collections, 2) * docs.count(), likeness, scratch)
         return pin(classes.groupBy("place", "first").agg(F.count("*").alias("repeats")))

@@ -23,7 +23,7 @@ from feedweir.llm.dedup.shingles import shingle_columns
 from feedweir.llm.hashing import GOLDEN_32
 from feedweir.llm.rows import identity, packed, unpacked
 from feedweir.operators.joins import lookup
-from feedweir.sources.scratch import Scratch, pin
+from feedweir.sources.scratch import Scratch, pin, releasing_shuffles
 
 ROWS_PER_BAND = 6
 BLOCK_BYTES = 2**19
@@ -62,7 +62,7 @@ def dedup_lines(
         F.struct("document", "number").alias("place"), F.col("line").alias("text")
     )
     line_count = docs.agg(F.sum(_line_count(F.col(text)))).first()[0] or 0
-    with Scratch(docs.sparkSession) as scratch:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         classes = first_of_class(items, partial(_line_keys, width, bands), bands * line_count, likeness, scratch)
         later = classes.where("place != first").select("place.*")
         removals = pin(later.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed")))

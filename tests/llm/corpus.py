@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -41,6 +43,20 @@ def without_clashing_columns(rows: DataFrame) -> list[tuple]:
     return [tuple(value for name, value in row.items() if name not in CLASHING) for row in found]
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The shuffle output that a local session has on disk, with its sizes."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def shuffle_bytes_since(spark: SparkSession, before: dict[Path, int]) -> int:
+    return sum(size for path, size in shuffle_files(spark).items() if path not in before)
+
+
 def given(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

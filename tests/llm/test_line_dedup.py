@@ -8,14 +8,17 @@ import pyarrow as pa
 import pytest
 
 from feedweir.llm import queries
-from feedweir.llm.dedup import lines, links
+from feedweir.llm.dedup import classes, lines, links
 from feedweir.llm.dedup.lines import dedup_lines
+from feedweir.sources.scratch import SHUFFLE_CLEANUP_SETTING
 from tests.llm.corpus import (
     ODD_TEXTS,
     frame,
     given,
     least_connected,
     prose,
+    shuffle_bytes_since,
+    shuffle_files,
     with_clashing_columns,
     without_clashing_columns,
 )
@@ -57,6 +60,25 @@ def test_like_lines_go_and_odd_ones_stay(spark, monkeypatch):
     assert sorted(without_clashing_columns(cleaned)) == expected(docs)
 
 
+def test_lone_lines_are_not_shuffled_and_shuffles_do_not_pile_up(spark, monkeypatch, as_if_huge):
+    joined, lookup = [], classes.lookup
+
+    def counted(rows, table, keys, *args, **options):
+        if keys == ["digest"]:
+            joined.append(rows.count())
+        return lookup(rows, table, keys, *args, **options)
+
+    monkeypatch.setattr(classes, "lookup", counted)
+    random = Random(3)
+    twice = [prose(random, 20) for _ in range(100)]
+    docs = [(n, "\n".join([twice[n % 100], *(prose(random, 20) for _ in range(9))])) for n in range(200)]
+    before, setting = shuffle_files(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    cleaned = dedup_lines(frame(spark, docs))
+    assert shuffle_bytes_since(spark, before) < sum(len(text) for _, text in docs) / 10
+    assert 200 <= joined[0] < 500 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+    assert dict(cleaned.select("doc_id", "removed_lines").collect()) == {n: [0] * (n >= 100) for n in range(200)}
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     rows = [(None, "shared line\nof no one"), (7, "shared line\nshared line"), (7, "shared line\nshared line")]
     cleaned = dedup_lines(frame(spark, rows)).select("doc_id", "text")
