@@ -5,7 +5,8 @@ texts are connected already, and for no other reason. The work goes to tasks in
 
 1. Each text joins one block of its neighbourhood. If that takes several blocks, a few anchors visit them all,
    so that a group of near copies of any size is connected for one shuffle of its texts.
-2. Buckets that still hold unconnected texts of different blocks are finished block against block.
+2. Buckets that still hold unconnected texts of different blocks are finished block against block. Buckets
+   that overlap are pooled and fill whole blocks, so a text travels once per block, not per neighbourhood it meets.
 """
 
 from __future__ import annotations
@@ -70,9 +71,14 @@ def confirmed_links(candidates: DataFrame, count: int, likeness: Likeness, scrat
     found = scratch.keep(_compare(tiles, likeness))
 
     at_home = broadcast_if_small(found.where("tile = block").drop("tile"), count)
-    unsettled = scratch.keep(_unsettled(members.join(at_home, "node"), entries))
-    if not unsettled.isEmpty():
-        tiles = _block_pairs(unsettled, large).join(candidates.select("node", "text", "buckets"), "node")
+    unsettled, most = scratch.measure(
+        _unsettled(members.join(at_home, "node"), entries),
+        members="sum(size(buckets))",
+        load="CAST(sum(load * size(buckets)) AS long)",
+    )
+    if most["members"]:
+        pooled = scratch.keep(_split_sparse_pools(unsettled, most["load"]))
+        tiles = _block_pairs(pooled, most["members"], most["load"]).join(candidates.select("node", "text"), "node")
         found = found.union(scratch.keep(_compare(tiles.withColumn("anchor", F.lit(False)), likeness)))
     return found.where("node != root").select("node", "root")
 
@@ -89,34 +95,48 @@ def _in_blocks(members: DataFrame, group: str, large_groups: int) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, entry_count: int) -> DataFrame:
-    """The members of those `buckets` in which some pair is neither compared nor connected."""
-    kept = ("node", "root", "neighbourhood", "load")
-    entries = members.select(*kept, "block", F.explode("buckets").alias("bucket"))
-    spread = entries.groupBy("bucket").agg(F.expr("min(root) < max(root) AND min(block) < max(block) AS open"))
-    waiting = lookup(entries, spread.where("open").select("bucket"), ["bucket"], "left_semi", entry_count // 2)
-    return waiting.groupBy(*kept).agg(F.collect_list("bucket").alias("buckets"))
+    """The members of those `buckets` in which some pair is neither compared nor connected, once for each `pool`.
+
+    A bucket goes whole to the pool of its least neighbourhood. `blocks` is how many the buckets would fill apart.
+    """
+    entries = members.select("node", "root", "neighbourhood", "load", "block", F.explode("buckets").alias("bucket"))
+    spread = entries.groupBy("bucket").agg(
+        F.expr("min(root) < max(root) AND min(block) < max(block) AS open"),
+        F.min("neighbourhood").alias("pool"),
+        F.expr("CAST(ceil(sum(load)) AS long) AS blocks"),
+    )
+    waiting = lookup(entries, spread.where("open").drop("open"), ["bucket"], "inner", entry_count // 2)
+    by_pool = waiting.groupBy("pool", "node", "root", "load")
+    return by_pool.agg(F.collect_list("bucket").alias("buckets"), F.sum("blocks").alias("blocks"))
 
 
-def _block_pairs(members: DataFrame, large_groups: int) -> DataFrame:
-    """Send each `node` to the `tile` of its `block` and every block that it may still have to meet.
+def _split_sparse_pools(members: DataFrame, large_groups: int) -> DataFrame:
+    """Give each bucket a `pool` of its own where that moves less text than pairing all blocks of the common one."""
+    costs = members.groupBy("pool").agg(F.expr("sum(load * blocks) < sum(load) * ceil(sum(load)) AS sparse"))
+    marked = lookup(members, costs.where("sparse"), ["pool"], table_rows=large_groups)
+    apart = "transform(buckets, bucket -> struct(bucket AS pool, array(bucket) AS buckets))"
+    return marked.selectExpr("node", "root", "load", f"inline(if(sparse, {apart}, array(struct(pool, buckets))))")
+
+
+def _block_pairs(members: DataFrame, count: int, large_groups: int) -> DataFrame:
+    """Send each of at most `count` members to the `tile` of its `block` and every block of its pool.
 
     A large connected class gets blocks of its own. They never meet each other, so the class costs nothing
     but its comparison with those outside it.
     """
-    large = members.groupBy("root").agg((F.sum("load") > 1).alias("connected")).where("connected")
-    grouped = lookup(members, large, ["root"], table_rows=large_groups).fillna({"connected": False})
-    grouped = grouped.withColumn("group", F.expr("xxhash64(connected, if(connected, root, neighbourhood))"))
-    placed = _in_blocks(grouped, "group", large_groups).withColumn("bucket", F.explode("buckets"))
-
-    present = placed.select("bucket", F.col("group").alias("other"), F.col("slices").alias("other_slices")).distinct()
-    askers = placed.select("node", "group", "block", "connected", "bucket")
-    met = lookup(askers, present, ["bucket"], "inner", members.agg(F.sum(F.size("buckets"))).first()[0])
-    partners = met.where("group != other OR NOT connected").select("node", "block", "other", "other_slices").distinct()
+    large = members.groupBy("pool", "root").agg((F.sum("load") > 1).alias("connected")).where("connected")
+    grouped = lookup(members, large, ["pool", "root"], table_rows=large_groups).fillna({"connected": False})
+    grouped = grouped.withColumn("group", F.expr("xxhash64(pool, if(connected, root, NULL))"))
+    placed = _in_blocks(grouped, "group", large_groups)
+
+    present = placed.select("pool", F.col("group").alias("other"), F.col("slices").alias("other_slices")).distinct()
+    partners = lookup(placed, present, ["pool"], "inner", count).where("group != other OR NOT connected")
     return partners.withColumn("partner", F.explode(_all_blocks("other", "other_slices"))).selectExpr(
         "node",
         "block",
+        "buckets",
         "xxhash64(least(block, partner), greatest(block, partner)) AS tile",
-        "if(block = partner, node, block) AS side",
+        "if(block = partner, root, block) AS side",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -86,6 +87,29 @@ def test_a_large_group_of_near_copies_is_shuffled_about_once(spark, monkeypatch)
     assert max(sent) < 250 and sum(sent) < 2 * len(texts)
 
 
+@pytest.mark.parametrize(
+    ("buckets_of", "most_tiles"),
+    [(lambda n: [1, 2, 3], 4), (lambda n: [n % 200] if n else list(range(200)), 2)],
+    ids=["dense", "sparse"],
+)
+def test_texts_of_many_neighbourhoods_travel_once_per_block(spark, monkeypatch, buckets_of, most_tiles):
+    monkeypatch.setattr(links, "BLOCK_TEXTS", 200)
+    sent, compare = [], links._compare
+
+    def counted(tiles, likeness):
+        sent.append(tiles.count())
+        return compare(tiles, likeness)
+
+    monkeypatch.setattr(links, "_compare", counted)
+    rows = [(n, prose(Random(n % 400), 8), buckets_of(n), n) for n in range(600)]
+    candidates = frame(spark, rows, "node long, text string, buckets array<long>, neighbourhood long")
+    likeness = links.Likeness(documents._symbols, 5, Fraction(4, 5), documents.BLOCK_BYTES)
+    with Scratch(spark) as scratch:
+        edges = links.confirmed_links(candidates.withColumn("bytes", F.octet_length("text")), 600, likeness, scratch)
+        assert set(rows_of(edges)) == {(n + 400, n) for n in range(200)}
+    assert sent[-1] <= most_tiles * len(rows)
+
+
 def test_one_row_of_each_group_stays_despite_repeated_rows_and_null_ids(spark):
     one, other, third = (prose(Random(seed), 40) for seed in range(3))
     rows = [(5, one), (5, one), (None, one), (5, one.upper().replace("É", "é")), (9, one)]
