@@ -5,16 +5,19 @@ from __future__ import annotations
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedweir import Warehouse
-from feedweir.operators import quarantine
+from feedweir.operators import quarantine, settlement
 from feedweir.operators.screening import screen_deliveries
 from feedweir.plans.bulk import BulkChanges
+from feedweir.plans.load import load_deliveries
 from feedweir.plans.queue import replay_queue
 from feedweir.queries import NOW, changes, payloads, queue, runs
 from feedweir.queries.inputs import price_changes
 from feedweir.schemas import DELIVERIES
 from tests.support import plan_of
+from tests.worlds import companies, delivery, entry, in_order, price
 
 SLOW_NODES = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -88,3 +91,23 @@ def test_a_replay_stages_the_queue_once_without_broadcasts(spark, odd_dir, as_if
     replay_queue(Warehouse.copy_of(spark, odd_dir), NOW)
     ((computed, candidates),) = counts
     assert computed.value == candidates > 0
+
+
+def test_sweeps_order_only_the_deliveries_that_share_a_scope(warehouse_of, monkeypatch):
+    scan, ordered = settlement._BY_SCOPE.scan, []
+
+    def counted_scan(rows, **scans):
+        ordered.append(rows.count())
+        return scan(rows, **scans)
+
+    monkeypatch.setattr(settlement._BY_SCOPE, "scan", counted_scan)
+    sent = [delivery("Monthlyprice", price(1, month=n), execution_context=f"caller {min(n, 5)}") for n in range(1, 7)]
+    warehouse = warehouse_of(
+        company_master=companies(1),
+        feed_deliveries=in_order(*sent),
+        rejected_ingestion_rows=[entry(1, "Monthlyprice", price(2))],
+    )
+    cycles = {"cycle_key": F.col("delivery_id") > 3, "replay_as": "windows"}
+    outcomes = load_deliveries(warehouse, warehouse.read(DELIVERIES), now=NOW, **cycles)
+    assert [row.status for row in outcomes.orderBy("delivery_id").collect()] == ["SUCCESS"] * 5 + [None]
+    assert set(ordered) == {2}
