@@ -43,13 +43,18 @@ def parse_whole(text: Sql, data_type: str) -> Sql:
     return let("parsed", parsed, f"if({is_one_value}, map_values(parsed.members)[0], NULL)")
 
 
-def with_numbers_quoted(text: Sql) -> Sql:
+def parses_exactly(text: Sql) -> Sql:
+    """The parser rounds no number of the text. A caller that parses a text twice can pass this on as `exact`."""
+    return matches(text, _PARSES_EXACTLY)
+
+
+def with_numbers_quoted(text: Sql, exact: Sql | None = None) -> Sql:
     """The JSON text with each number that the parser would round as a string, so that its digits arrive as sent."""
     quoted = f"""regexp_replace({text}, {text_literal(_UP_TO_INEXACT_NUMBER)}, '$1"$2"')"""
-    return f"if({matches(text, _PARSES_EXACTLY)}, {text}, {quoted})"
+    return f"if({exact or parses_exactly(text)}, {text}, {quoted})"
 
 
-def with_numbers_marked(text: Sql) -> Sql:
+def with_numbers_marked(text: Sql, exact: Sql | None = None) -> Sql:
     """The JSON text in a form that parses exactly and still tells every number from every string.
 
     A number that no decimal holds becomes a marked string, and a string that starts like one gets a further mark.
@@ -62,7 +67,7 @@ def with_numbers_marked(text: Sql) -> Sql:
              WHEN startswith(token, {mark}) THEN {mark} || substring(token, 2)
              ELSE token END"""
     marked = f"array_join(transform(regexp_extract_all({text}, {text_literal(_TOKENS)}, 0), token -> {token}), '')"
-    return f"if({matches(text, _PARSES_EXACTLY)} AND NOT contains({text}, {mark}), {text}, {marked})"
+    return f"if({exact or parses_exactly(text)} AND NOT contains({text}, {mark}), {text}, {marked})"
 
 
 def without_marks(text: Sql) -> Sql:
@@ -71,9 +76,9 @@ def without_marks(text: Sql) -> Sql:
     return f"if(contains({text}, {text_literal(_MARK)}), regexp_replace({text}, {text_literal(marks)}, '$1$2'), {text})"
 
 
-def canonical_json(text: Sql) -> Sql:
+def canonical_json(text: Sql, exact: Sql | None = None) -> Sql:
     """One text per JSON value: members sorted, no spacing, one spelling for each number. Null if not JSON."""
-    return f"to_json({parse_whole(with_numbers_marked(text), 'variant')})"
+    return f"to_json({parse_whole(with_numbers_marked(text, exact), 'variant')})"
 
 
 def fingerprint(text: Sql) -> Sql:

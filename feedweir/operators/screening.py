@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import status
 from feedweir.functions.binding import with_computed
-from feedweir.functions.json import canonical_json
+from feedweir.functions.json import canonical_json, parses_exactly, with_numbers_quoted
 from feedweir.functions.sql import Sql, quoted, text_literal
 from feedweir.operators.fields import with_sources
 from feedweir.operators.joins import broadcast_if_small
@@ -66,7 +68,9 @@ def _payload_verdict() -> Sql:
 
 
 def _screen(payloads: DataFrame, registry: Registry, settings: Settings, hashed: bool, judge: Sql) -> DataFrame:
-    parsed, canonical = with_records(payloads), canonical_json("body")
+    scanned = with_computed(payloads, body_is_exact=parses_exactly("body"))
+    parsed = with_records(scanned, partial(with_numbers_quoted, exact="body_is_exact"))
+    canonical = canonical_json("body", exact="body_is_exact")
     if hashed:
         parsed, canonical = with_computed(parsed, canonical=canonical), "canonical"
     payload_hash = "sha2(canonical, 256)" if hashed else "CAST(NULL AS string)"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir import Warehouse
+from feedweir.functions.json import _PARSES_EXACTLY
 from feedweir.operators import quarantine, settlement
 from feedweir.operators.screening import screen_deliveries
 from feedweir.plans.bulk import BulkChanges
@@ -53,6 +54,11 @@ def test_screening_shuffles_nothing(spark, data_dir):
     assert "Exchange" not in plan_of(screen_deliveries(warehouse.read(DELIVERIES), warehouse.registry))
 
 
+def test_screening_searches_a_body_once_for_numbers_that_would_be_rounded(warehouse_of):
+    warehouse = warehouse_of(feed_deliveries=in_order(delivery("Monthlyprice", price(1))))
+    assert plan_of(screen_deliveries(warehouse.read(DELIVERIES), warehouse.registry)).count(_PARSES_EXACTLY) == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     assert "EqualTo(requested_date,2024-03-30)" in plan_of(runs.non_success_runs(spark, data_dir))
     assert "body" not in plan_of(runs.idempotency_gate(spark, data_dir))
