@@ -13,12 +13,13 @@ from feedweir.llm.dedup.documents import drop_near_duplicates
 from feedweir.llm.dedup.lines import dedup_lines
 from feedweir.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, VOCABULARY_FILE, read_table, toxicity_model
 from feedweir.llm.rows import WORD, packed, unpacked
-from feedweir.sources.scratch import Scratch
+from feedweir.sources.scratch import Scratch, releasing_shuffles
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels rejects. Those without words stay."""
-    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
+    with releasing_shuffles(spark):
+        return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`.
 
     Each one's result is written to the shared checkpoint folder and read back, and removed when the next is written.
+    No stage leaves its shuffle files to the next.
     """
     docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         scratch = Scratch(spark)
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        with releasing_shuffles(spark):
+            docs = scratch.keep(stage(spark, docs, sf_dir))
         if earlier:
             earlier.remove()
         earlier = scratch

@@ -10,7 +10,7 @@ import corpus_pipeline
 from feedweir.llm.bpe import Vocabulary
 from feedweir.llm.queries import VOCABULARY_FILE
 from feedweir.sources.scratch import Scratch, shared_folder
-from tests.llm.corpus import DOCUMENTS, frame, prose, with_clashing_columns, words
+from tests.llm.corpus import DOCUMENTS, frame, prose, shuffle_bytes_since, shuffle_files, with_clashing_columns, words
 from tests.llm.test_bpe import by_tiktoken
 from tests.support import rows_of
 
@@ -52,6 +52,22 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert [row.token_ids for row in after["bpe"]] == wanted
 
 
+def test_no_stage_leaves_its_shuffle_files_to_the_next(spark, tmp_path, monkeypatch):
+    rows = [(n, "blorp " * (n % 2) + prose(Random(n), 100)) for n in range(200)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [(n, n % 2) for n, _ in rows], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
+    before, left = shuffle_files(spark), []
+
+    def look(spark, docs, sf_dir):
+        assert docs.count() > 0
+        left.append(shuffle_bytes_since(spark, before))
+        return docs.repartition(4)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], ("look", look), ("again", look)])
+    corpus_pipeline.run(spark, str(tmp_path))
+    assert max(left) < sum(len(text) for _, text in rows) / 10
+
+
 def test_empty_tables_give_no_rows_and_only_the_result_stays_in_the_shared_folder(spark, tmp_path):
     def scratch_folders() -> set[str]:
         return {name for name in os.listdir(shared_folder(spark)) if "scratch" in name}
