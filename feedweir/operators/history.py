merge_counts: shuffle the price rows once instead of twice

Symptom: Counting what each batch did shuffled 265 MB for 0.05 GB of input.
Evidence: All values moved by key and batch to pick a winner (96 MB), then again by key, each wrapped in an array (165 MB).
Fix: Changes and stored rows move once, by key, as plain columns, and winners are picked after that shuffle; a count over buckets of keys finds hot keys, which are still reduced first and cut into slices. change_history and the loads share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 624 s, shuffle 4.13 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.11 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 407 -> 340 MB; at 6 GB of input CPU 3405 -> 2691 s, shuffle 31.37 -> 16.00 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.96 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 839 -> 319 MB; with hot keys, at 1 GB of input CPU 982 -> 690 s, shuffle 3.89 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 407 -> 342 MB.

@@ -2,53 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.sql import Sql, quoted
 from feedweir.functions.text import DELETE_FLAG
+from feedweir.operators.joins import latest_by
 from feedweir.operators.merge import ACTS, DELETES, PRECEDENCE, column_writes, key_is_complete, last_writes
 from feedweir.operators.ordered import OrderedGroups, highest_before, last_before, next_after, total_before
 from feedweir.registry import FLAG, TableSpec
 
 _CHANGE_TYPE = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+_IS_STORED = "batch IS NULL"
 
 
 def _by_key(spec: TableSpec) -> OrderedGroups:
     return OrderedGroups(spec.key, ["batch"])
 
 
-def _touches(changes: DataFrame, spec: TableSpec) -> DataFrame:
+def _touches(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key and batch: whether it deletes, whether a row is left, and what it writes.
 
-    A written value is wrapped in an array, which tells a written null from no write.
+    A row without a batch is a stored one, and writes every column whatever its flag.
+    A written value is wrapped in an array, which tells a written null from no write. That happens only after
+    the rows' one shuffle, which serves both for picking each batch's winner and for following the key.
     """
-    values = ", ".join(map(quoted, spec.non_key))
-    reduced = (
-        changes.where(f"{ACTS} AND {key_is_complete(spec)}")
-        .groupBy(*spec.key, "batch")
-        .agg(
-            F.expr(f"bool_or({DELETES}) AS deleted"),
-            F.expr(f"max_by(struct(supplied, {values}), struct({PRECEDENCE}, row_seq)) AS winner"),
-        )
-    )
-    present = f"winner.flag <> '{DELETE_FLAG}'"
+    keys = [quoted(name) for name in _by_key(spec).window_keys(rows)]
+    winner_first = Window.partitionBy(*keys, "batch").orderBy(F.expr(PRECEDENCE).desc(), F.desc("row_seq"))
+    contenders = winner_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    deleted = F.expr(f"bool_or(if({_IS_STORED}, NULL, {DELETES}))").over(contenders)
+    ranked = rows.repartition(*keys).withColumns({"deleted": deleted, "final": F.row_number().over(winner_first) == 1})
+    present = f"({_IS_STORED} OR NOT {DELETES})"
 
     def written(name: str) -> Sql:
         column = quoted(name)
-        sent = present if name == FLAG else f"{present} AND winner.supplied[{spec.position(name)}]"
+        sent = present if name == FLAG else f"{present} AND ({_IS_STORED} OR supplied[{spec.position(name)}])"
         cleared = f"array(CAST(NULL AS {spec.type_of(name)}))"
-        return f"CASE WHEN {sent} THEN array(winner.{column}) WHEN deleted THEN {cleared} END AS {column}"
+        return f"CASE WHEN {sent} THEN array({column}) WHEN deleted THEN {cleared} END AS {column}"
 
-    keys = map(quoted, spec.key)
-    return reduced.selectExpr(*keys, "batch", "deleted", f"{present} AS present", *map(written, spec.non_key))
+    winners = ranked.where("final")
+    return winners.selectExpr(*keys, "batch", "deleted", f"{present} AS present", *map(written, spec.non_key))
 
 
-def _sliced_trace(stored: DataFrame, changes: DataFrame, spec: TableSpec, batches: int | None) -> DataFrame:
-    wrapped = (f"array({quoted(name)}) AS {quoted(name)}" for name in spec.non_key)
-    start = stored.selectExpr(*map(quoted, spec.key), "true AS present", *wrapped)
+def _sliced_trace(
+    stored: DataFrame, changes: DataFrame, spec: TableSpec, largest_group: int | None, change_rows: int | None
+) -> DataFrame:
+    columns = [quoted(name) for name in spec.column_names]
+    acting = changes.where(f"{ACTS} AND {key_is_complete(spec)}")
+    sent = acting.select(*columns, "supplied", "batch", "row_seq")
+    rows = sent.unionByName(stored.select(*columns), allowMissingColumns=True)
     groups = _by_key(spec)
-    events = groups.split(_touches(changes, spec).unionByName(start, allowMissingColumns=True), batches)
+    sliced = groups.split(
+        rows,
+        largest_group,
+        searched=rows.where(f"NOT ({_IS_STORED})"),
+        searched_rows=change_rows,
+        thin=lambda hot: latest_by(hot, [*spec.key, "batch", FLAG], "row_seq"),
+    )
+    events = _touches(sliced, spec)
     earlier = {name: quoted(f"earlier_{name}") for name in spec.non_key}
     scanned = groups.scan(
         events,
@@ -66,15 +77,21 @@ def _sliced_trace(stored: DataFrame, changes: DataFrame, spec: TableSpec, batche
     )
 
 
-def trace_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec, batches: int | None = None) -> DataFrame:
+def trace_changes(
+    stored: DataFrame,
+    changes: DataFrame,
+    spec: TableSpec,
+    largest_group: int | None = None,
+    change_rows: int | None = None,
+) -> DataFrame:
     """Follow every key through its batches.
 
     One row per key and batch, and one with a null batch per stored row. `before` and `after` hold the
     non-key columns, or null where there is no row. `deleted` says that the batch deleted the key, even
-    if it then upserted it, and `is_final` marks each key's last row. `batches`, an upper bound on the
-    batches of any one key, saves the search for hot keys when it is small.
+    if it then upserted it, and `is_final` marks each key's last row. Upper bounds on the changes of any one
+    key, `largest_group`, or of all keys, `change_rows`, shorten the search for hot keys and save it when small.
     """
-    return _sliced_trace(stored, changes, spec, batches).drop(_by_key(spec).slice_column)
+    return _sliced_trace(stored, changes, spec, largest_group, change_rows).drop(_by_key(spec).slice_column)
 
 
 def effects(trace: DataFrame, spec: TableSpec) -> DataFrame:
@@ -112,9 +129,10 @@ def received_per_batch(routed: DataFrame, batch: str = "batch") -> DataFrame:
     )
 
 
-def row_versions(stored: DataFrame, changes: DataFrame, spec: TableSpec, batches: int | None = None) -> DataFrame:
+def row_versions(stored: DataFrame, changes: DataFrame, spec: TableSpec, change_rows: int | None = None) -> DataFrame:
     """Every state a key went through: the row after each batch that altered it, numbered and chained."""
-    altered = _sliced_trace(stored, changes, spec, batches).where("batch IS NOT NULL AND before IS DISTINCT FROM after")
+    trace = _sliced_trace(stored, changes, spec, None, change_rows)
+    altered = trace.where("batch IS NOT NULL AND before IS DISTINCT FROM after")
     chained = _by_key(spec).scan(altered, earlier_versions=total_before("1"), next_batch=next_after("batch"))
     return chained.selectExpr(
         "batch",

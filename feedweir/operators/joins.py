@@ -22,6 +22,9 @@ GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 2_000
 
+# So many buckets of ordinary keys together hold as many rows as make a group hot.
+BUCKETS_PER_GROUP = 10
+
 # Parquet files can be cut only between row groups, which are up to this large.
 TASK_BYTES = 128 * 2**20
 
@@ -115,7 +118,15 @@ def largest_group(rows: DataFrame, keys: Sequence[str], at_most: int) -> int:
     return rows.groupBy(F.xxhash64(*keys)).count().agg(F.max("count")).first()[0] or 0
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], weight: Sql = "1") -> DataFrame:
+def key_bucket(keys: Sequence[str], row_count: int) -> Column:
+    """A coarser key for `hot_groups` among `row_count` rows. A hot key makes its whole bucket hot.
+
+    Tasks then shuffle one count per bucket, where a count per key can be nearly one per row.
+    """
+    return F.pmod(F.xxhash64(*keys), F.lit(1 + BUCKETS_PER_GROUP * row_count // GROUP_ROWS))
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[Column | str], weight: Sql = "1") -> DataFrame:
     """`group_hash` and `group_rows` of the groups too large for one task: a bounded, pinned table.
 
     A row that sums up others counts as `weight` of them.
@@ -124,7 +135,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], weight: Sql = "1") -> DataF
     return pin(sizes.where(f"group_rows > {GROUP_ROWS}").orderBy(F.desc("group_rows")).limit(MAX_HOT_GROUPS))
 
 
-def with_group_rows(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def with_group_rows(rows: DataFrame, keys: Sequence[Column | str], hot: DataFrame) -> DataFrame:
     """Add `group_rows` from `hot_groups`; it is null for the rows of all other groups."""
     return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("group_hash"), "left").drop("group_hash")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,22 +69,40 @@ class OrderedGroups:
         self.order = list(order)
         self.slice_column = slice_column
 
-    def split(self, rows: DataFrame, largest_group: int | None = None) -> DataFrame:
-        """Add the slice column if any group is hot. A small upper bound `largest_group` saves the search."""
-        if largest_group is not None and largest_group <= joins.GROUP_ROWS:
+    def split(
+        self,
+        rows: DataFrame,
+        largest_group: int | None = None,
+        *,
+        searched: DataFrame | None = None,
+        searched_rows: int | None = None,
+        thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add the slice column if any group is hot. A small upper bound `largest_group` saves the search.
+
+        If only a part of the rows can make a group hot, only that part need be `searched`. With `searched_rows`,
+        an upper bound on its size, the search counts buckets of keys. `thin` is applied to the rows of hot groups
+        before they are cut; it must leave few rows that tie in `order`, because no cut can part those.
+        """
+        if any(bound is not None and bound <= joins.GROUP_ROWS for bound in (largest_group, searched_rows)):
             return rows
-        hot = joins.hot_groups(rows, self.keys)
+        counted_by = self.keys if searched_rows is None else [joins.key_bucket(self.keys, searched_rows)]
+        hot = joins.hot_groups(rows if searched is None else searched, counted_by)
         hot_rows = hot.agg(F.sum("group_rows")).first()[0]
         if not hot_rows:
             return rows
-        sized = joins.with_group_rows(rows, self.keys, hot)
+        sized = joins.with_group_rows(rows, counted_by, hot)
         slices = min(math.ceil(hot_rows / joins.GROUP_ROWS), MAX_SLICES)
-        ranged = sized.where("group_rows IS NOT NULL").repartitionByRange(slices, *self.keys, *self.order)
+        ranged = thin(sized.where("group_rows IS NOT NULL")).repartitionByRange(slices, *self.keys, *self.order)
         # Range bounds differ between evaluations, so the slices are fixed by a checkpoint.
         sliced = pin(ranged.withColumn(self.slice_column, F.spark_partition_id()))
         whole = sized.where("group_rows IS NULL").withColumn(self.slice_column, F.lit(-1))
         return sliced.unionByName(whole).drop("group_rows")
 
+    def window_keys(self, rows: DataFrame) -> list[str]:
+        """What `scan` partitions rows from `split` by. Rows that are partitioned so already are not shuffled again."""
+        return [*self.keys, self.slice_column] if self.slice_column in rows.columns else self.keys
+
     def scan(self, rows: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per scan to rows that came from `split`. They may have been filtered since."""
         if self.slice_column not in rows.columns:

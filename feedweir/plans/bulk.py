@@ -86,7 +86,7 @@ class BulkChanges:
 
     def counts(self) -> DataFrame:
         """Per batch: whether it is `refused`, and the rows it receives, really upserts, deletes and parks."""
-        trace = history.trace_changes(self._table.touched, self._mergeable, self.spec, self._batch_count)
+        trace = history.trace_changes(self._table.touched, self._mergeable, self.spec, change_rows=self._row_count)
         counted = (
             self.batches.selectExpr("batch_id AS batch", "refused")
             .join(history.received_per_batch(self._routed), "batch", "left")
@@ -105,7 +105,7 @@ class BulkChanges:
 
     def write_history(self) -> DataFrame:
         """Write every version of every changed row to `<table>_history`, and return that table."""
-        versions = history.row_versions(self._table.touched, self._mergeable, self.spec, self._batch_count)
+        versions = history.row_versions(self._table.touched, self._mergeable, self.spec, self._row_count)
         versions = versions.withColumnsRenamed({"batch": "batch_id", "next_batch": "next_batch_id"})
         with self._warehouse.release() as release:
             return release.replace(f"{self.spec.name}_history", versions)

@@ -31,7 +31,7 @@ WHOLE_LOADS = ("daily_load", "backfill_week", "scheduled_cycle", "scheduler_stre
 # Between them, these use every join and window that has another plan for large inputs.
 WITH_LARGE_INPUT_PLANS = (
     "apply_changes change_history changed_rows stale_overwrites classify_deliveries payload_fingerprints "
-    "replay_conflicts idempotency_gate failure_streaks feed_outages volume_anomalies"
+    "replay_conflicts idempotency_gate failure_streaks feed_outages volume_anomalies merge_counts"
 ).split()
 
 

@@ -58,6 +58,19 @@ def test_groups_of_ordinary_size_are_left_whole(skewed):
     assert OrderedGroups(["key"], ["id"]).split(skewed) is skewed
 
 
+def test_a_search_by_buckets_cuts_the_hot_group_and_leaves_nearly_all_others_whole(skewed, small_groups):
+    sliced = OrderedGroups(["key"], ["id"]).split(skewed, searched_rows=ROWS)
+    assert_same_rows(sliced.drop("slice"), skewed)
+    assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 200
+    assert sliced.where("key <> 0 AND slice >= 0").count() < 50
+
+
+def test_the_ties_of_a_hot_group_are_thinned_before_it_is_cut(skewed, small_groups):
+    rows = skewed.selectExpr("key", "id DIV 2000 AS day")
+    sliced = OrderedGroups(["key"], ["day"]).split(rows, thin=lambda hot: hot.distinct())
+    assert_same_rows(sliced.drop("slice"), [(0, 0), (0, 1), *rows_of(rows.where("key <> 0"))])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, small_groups, how):
     rows = skewed.withColumn("key", F.expr("if(id < 500, NULL, key)"))
