landing_folder_scan: do no file work for feeds that are missing

Symptom: Reporting on a landing folder took 654 CPU seconds per GB of input.
Evidence: The last stage, 8 s of JVM CPU, sent all 698,048 rows of folder and feed through the file lookup, the Python reader and the JSON expressions, though most have no file.
Fix: The listing notes which feeds each folder holds and is kept for the run; only those are looked up, read and parsed, and the others go straight to the report as 404.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 470 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2309 -> 1738 s, shuffle 1.21 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 243 -> 157 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 719 -> 463 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 71 -> 29 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -84,9 +84,9 @@ def collect_landed(warehouse: Warehouse, folder: str, day: date, now: datetime)
 
 def landing_report(warehouse: Warehouse, folder: str) -> DataFrame:
     """Each expected feed in each subfolder of a landing folder: missing, or found with its size and shape."""
-    files = with_body(find_feed_files(warehouse.spark, folder, warehouse.registry), folder)
-    shaped = with_shape(files).drop("body", "field_count")
-    return shaped.withColumns({name: F.when(F.isnotnull("file_name"), F.col(name)) for name in ("shape", "row_count")})
+    files = find_feed_files(warehouse.spark, folder, warehouse.registry)
+    shaped = with_shape(with_body(files.where("http_status = 200"), folder)).drop("body", "field_count")
+    return shaped.unionByName(files.where("http_status = 404").drop("path"), allowMissingColumns=True)
 
 
 def _with_ids(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions.binding import constant
 from feedweir.operators.joins import latest_by
 from feedweir.registry import Registry
 from feedweir.sources.files import Folder
+from feedweir.sources.scratch import pin
 
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -126,14 +128,27 @@ def find_feed_files(spark: SparkSession, root: str, registry: Registry) -> DataF
     `http_status` (200 if found, else 404), `file_name`, `file_bytes` and the `path` below `root`.
     """
     feeds = [spec.feed_name for spec in registry.feeds]
-    sought = [name + SUFFIX for feed in feeds for name in {feed, feed.lower()}]
+    places_of = defaultdict(list)
+    for place, feed in enumerate(feeds):
+        for name in {feed, feed.lower()}:
+            places_of[name + SUFFIX].append(place)
+    file_name = F.col("file.file_name")
     # Only files with a sought name are gathered, so a folder's array is at most twice the registry's size.
-    folders = _list_files(spark, root).groupBy(*_FOLDER)
-    folders = folders.agg(F.collect_list(F.when(F.col("file.file_name").isin(sought), F.col("file"))).alias("files"))
+    files = F.collect_list(F.when(file_name.isin(*places_of), F.col("file")))
+    landed = F.flatten(F.collect_list(F.try_element_at(constant(places_of, "map<string,array<int>>"), file_name)))
+    folders = _list_files(spark, root).groupBy(*_FOLDER).agg(files.alias("files"), landed.alias("landed"))
+    # The found and the missing feeds must come from one listing, even if more files land meanwhile.
+    folders = pin(folders.repartition(spark.sparkContext.defaultParallelism))
+
+    def feeds_at(places: Column) -> DataFrame:
+        feed_name = F.get(constant(feeds, "array<string>"), F.col("place"))
+        return folders.withColumn("place", F.explode(places)).withColumn("feed_name", feed_name)
+
     named = "get(filter(files, file -> file.file_name = concat({}, '" + SUFFIX + "')), 0)"
-    return (
-        folders.repartition(spark.sparkContext.defaultParallelism)
-        .withColumn("feed_name", F.explode(constant(feeds, "array<string>")))
+    found = (
+        feeds_at(F.array_distinct("landed"))
         .withColumn("file", F.expr(f"coalesce({named.format('feed_name')}, {named.format('lower(feed_name)')})"))
-        .selectExpr(*_FOLDER, "feed_name", "if(file IS NULL, 404, 200) AS http_status", "file.*")
+        .selectExpr(*_FOLDER, "feed_name", "200 AS http_status", "file.*")
     )
+    missing = feeds_at(F.array_except(constant(list(range(len(feeds))), "array<int>"), "landed"))
+    return found.unionByName(missing.selectExpr(*_FOLDER, "feed_name", "404 AS http_status"), allowMissingColumns=True)

@@ -9,11 +9,11 @@ from urllib.error import HTTPError
 
 import pytest
 
-from feedweir import Warehouse
+from feedweir import Registry, Warehouse
 from feedweir.plans import intake
 from feedweir.schemas import DELIVERIES
 from feedweir.sources.fetch import TIME_OUT, HttpSource, Reply
-from feedweir.sources.landing import land_payloads
+from feedweir.sources.landing import find_feed_files, land_payloads
 from feedweir.sources.scratch import Scratch, shared_folder
 from tests.support import assert_same_rows, rows_of
 from tests.worlds import FEEDS, NOW, TODAY, companies, delivery, in_order, run
@@ -102,6 +102,56 @@ def test_landed_payloads_are_read_back_whole_whatever_their_folder_is_called(war
     assert intake.landing_report(warehouse, str(tmp_path / "nowhere")).isEmpty()
 
 
+@pytest.fixture
+def odd_landing(tmp_path) -> str:
+    """Made-up files: one is not UTF-8 on purpose, and two have names that decode alike."""
+    contents = {
+        "twice/daily/Board.txt": b'{"Table":[{"a":1}]}',
+        "twice/daily/%42oard.txt": b'{"Table":[{"a":1}]}',
+        "binary/daily/board.txt": b"\xff\xfe",
+        "stray/daily/notes.txt": b"{}",
+    }
+    for name, content in contents.items():
+        file = tmp_path / "landing" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    (tmp_path / "landing/empty/daily").mkdir(parents=True)
+    return str(tmp_path / "landing")
+
+
+def test_every_folder_with_a_file_reports_each_feed_once(warehouse_of, odd_landing):
+    found = {
+        ("twice", "Board"): (200, "Board.txt", 19, "rows", 1),
+        ("binary", "Board"): (200, "board.txt", 2, "broken", 0),
+    }
+    expected = [
+        (context, "daily", feed, *found.get((context, feed), (404, None, None, None, None)))
+        for context in ("twice", "binary", "stray")
+        for feed in (it["feed_name"] for it in FEEDS)
+    ]
+    assert_same_rows(intake.landing_report(warehouse_of(), odd_landing), expected)
+
+
+def test_a_feed_that_is_registered_twice_is_reported_twice(spark, warehouse_of, odd_landing):
+    registry = warehouse_of().registry
+    once = rows_of(find_feed_files(spark, odd_landing, registry).drop("path"))
+    assert_same_rows(find_feed_files(spark, odd_landing, Registry(registry.feeds * 2)).drop("path"), once * 2)
+
+
+def test_a_landing_report_lists_once_and_parses_only_the_files_found(warehouse_of, odd_landing, monkeypatch):
+    with_shape, parsed = intake.with_shape, []
+
+    def counted_shape(payloads):
+        parsed.append(payloads.count())
+        return with_shape(payloads)
+
+    monkeypatch.setattr(intake, "with_shape", counted_shape)
+    report = intake.landing_report(warehouse_of(), odd_landing)
+    assert parsed == [2]
+    Path(odd_landing, "stray/daily/Board.txt").write_text("{}")
+    assert dict(rows_of(report.groupBy("http_status").count())) == {200: 2, 404: 3 * len(FEEDS) - 2}
+
+
 def test_tables_change_together_or_not_at_all(spark, warehouse_of, tmp_path):
     warehouse = warehouse_of(company_master=companies(1))
     more = warehouse.read("company_master").replace(1, 2, "fincode")
