stale_overwrites: find stale changes in one window over the rows

Symptom: From 0.04 to 0.39 GB of input, CPU grew with the power 1.21 and shuffle with the power 1.34.
Evidence: Beyond 100,000 batches, all changes were grouped by key and batch three times (173, 184 and 184 MB): to find hot keys, to slice them, and for the window, which shuffled them again.
Fix: One window by key, ordered by batch and date, replaces the grouping; hot keys are found by counting buckets of keys, and only the rows in those buckets are deduplicated and sliced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 436 -> 358 s, shuffle 1.00 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1912 -> 1301 s, shuffle 12.14 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 438 MB; with hot keys, at 1 GB of input CPU 460 -> 370 s, shuffle 0.92 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 220 -> 169 MB.

@@ -16,8 +16,8 @@ _CHANGE_TYPE = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN '
 _IS_STORED = "batch IS NULL"
 
 
-def _by_key(spec: TableSpec) -> OrderedGroups:
-    return OrderedGroups(spec.key, ["batch"])
+def _by_key(spec: TableSpec, *within_batch: str) -> OrderedGroups:
+    return OrderedGroups(spec.key, ["batch", *within_batch])
 
 
 def _touches(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -175,14 +175,16 @@ def net_difference(stored: DataFrame, earlier: DataFrame, later: DataFrame, spec
     )
 
 
-def stale_overwrites(changes: DataFrame, spec: TableSpec, batches: int | None = None) -> DataFrame:
-    """The batches that touch a key for an older `requested_date` than an earlier batch did."""
-    touches = (
-        changes.where(f"{ACTS} AND {key_is_complete(spec)}")
-        .groupBy("batch", *spec.key)
-        .agg(F.max("requested_date").alias("requested_date"))
-    )
-    groups = _by_key(spec)
-    scanned = groups.scan(groups.split(touches, batches), newest_date=highest_before("requested_date"))
-    stale = scanned.drop(groups.slice_column).where("requested_date < newest_date")
+def stale_overwrites(changes: DataFrame, spec: TableSpec, change_rows: int | None = None) -> DataFrame:
+    """The batches that touch a key for an older `requested_date` than an earlier batch did.
+
+    Ordered by batch and date, a batch's last row for a key has its latest date, and any later date before that
+    row is an earlier batch's. So one window does it all. Rows that tie are equal, and any of them may come last.
+    """
+    dated = changes.where(f"{ACTS} AND {key_is_complete(spec)}").select("batch", *spec.key, "requested_date")
+    groups = _by_key(spec, "requested_date")
+    sliced = groups.split(dated, searched_rows=change_rows, thin=lambda hot: hot.distinct())
+    scanned = groups.scan(sliced, newest_date=highest_before("requested_date"), next_batch=next_after("batch"))
+    touches = scanned.where("batch IS DISTINCT FROM next_batch").drop(groups.slice_column, "next_batch")
+    stale = touches.where("requested_date < newest_date")
     return stale.withColumn("days_behind", F.datediff("newest_date", "requested_date"))

@@ -37,8 +37,8 @@ class BulkChanges:
         self._bulk = bulk
         self.spec = warehouse.registry.table(table)
         self.batches = pin(batches.describe_batches(bulk, self.spec))
-        sizes = self.batches.selectExpr("count(*)", "coalesce(sum(total_rows), 0)", joins.total_bytes_of(self.batches))
-        self._batch_count, self._row_count, self._batch_bytes = sizes.first()
+        sizes = self.batches.selectExpr("coalesce(sum(total_rows), 0)", joins.total_bytes_of(self.batches))
+        self._row_count, self._batch_bytes = sizes.first()
 
     def _route(self, chosen: DataFrame) -> DataFrame:
         """The rows of the `chosen` batches as changes, marked `parked` if their owner is missing.
@@ -118,7 +118,7 @@ class BulkChanges:
 
     def stale_overwrites(self) -> DataFrame:
         """The keys that a batch touches for an older date than an earlier batch did."""
-        stale = history.stale_overwrites(self._mergeable, self.spec, self._batch_count)
+        stale = history.stale_overwrites(self._mergeable, self.spec, self._row_count)
         return stale.withColumnRenamed("batch", "batch_id")
 
     def _park(self, release: Release, now: datetime) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
+from feedweir.operators import history, joins
 from feedweir.queries.inputs import price_batches
+from feedweir.registry import TableSpec
 from tests.support import assert_same_rows, plan_of
 from tests.worlds import NOW, TODAY, companies, price
 
@@ -70,3 +73,46 @@ def test_counts_of_odd_and_repeated_rows(warehouse_of, either_plan):
 
 def test_no_changes_give_no_counts(warehouse_of):
     assert price_batches(warehouse_of(monthlyprice=[price(1)])).counts().isEmpty()
+
+
+def march(day: int) -> date:
+    return date(2024, 3, day)
+
+
+def test_finding_stale_overwrites_shuffles_the_rows_once(warehouse_of):
+    warehouse = warehouse_of(company_master=companies(1), price_changes=batch(1, price(1)))
+    assert shuffles_by_key(price_batches(warehouse).stale_overwrites()) == 1
+
+
+def test_a_hot_key_makes_no_other_row_be_grouped_by_batch(spark, monkeypatch):
+    monkeypatch.setattr(joins, "GROUP_ROWS", 100)
+    changes = spark.range(1_000).selectExpr(
+        "id AS batch", "greatest(id, 499) AS item", "'A' AS flag", "DATE '2024-03-30' - int(id) AS requested_date"
+    )
+    stale = history.stale_overwrites(changes, TableSpec("Stock", ("item",)), 1_000)
+    shuffled_by = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan_of(stale))
+    assert any("slice" in it for it in shuffled_by) and not any("batch" in it for it in shuffled_by)
+    assert_same_rows(stale.select("item", "batch", "days_behind"), [(499, it, it) for it in range(1, 500)])
+
+
+def test_stale_overwrites_among_odd_and_repeated_rows(warehouse_of, either_plan):
+    def sent_for(day: int | None, fincode: int | None = 1, flag: str | None = "A") -> dict:
+        return price(fincode, flag, requested_date=day and march(day))
+
+    warehouse = warehouse_of(
+        company_master=companies(1, 2),
+        price_changes=[
+            *batch(1, sent_for(10), sent_for(5), sent_for(28, flag=None), sent_for(28, fincode=9)),
+            *batch(2, sent_for(7), sent_for(3), sent_for(None), sent_for(1, fincode=9)) * 20,
+            *batch(3, sent_for(29), sent_for(29, fincode=None)),
+            *batch(4, *map(sent_for, range(1, 21))),
+            *batch(5, sent_for(None), sent_for(1, fincode=2)),
+            *batch(6, sent_for(20)),
+            *batch(7, *(sent_for(day, flag="d ") for day in range(19, 0, -1))),
+            *batch(None, sent_for(30)),
+        ],
+    )
+    assert_same_rows(
+        price_batches(warehouse).stale_overwrites(),
+        [(2, 1, 1, 2024, march(7), march(10), 3), (7, 1, 1, 2024, march(19), march(20), 1)],
+    )
