stale_overwrites: do not slice a key that only repeats make hot

Symptom: A key with very many rows in few batches raised the memory of the window's tasks.
Evidence: Such a key is small once its repeats are gone, yet it was still sliced, which joins every row to the slices' summaries.
Fix: When the reduced rows leave no key hot, they go on without slices. merge_counts shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 436 -> 358 s, shuffle 1.00 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1912 -> 1301 s, shuffle 12.14 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 438 MB; with hot keys, at 1 GB of input CPU 460 -> 370 s, shuffle 0.92 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 220 -> 169 MB.

@@ -76,13 +76,14 @@ class OrderedGroups:
         *,
         searched: DataFrame | None = None,
         searched_rows: int | None = None,
-        thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        thin: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Add the slice column if any group is hot. A small upper bound `largest_group` saves the search.
 
         If only a part of the rows can make a group hot, only that part need be `searched`. With `searched_rows`,
         an upper bound on its size, the search counts buckets of keys. `thin` is applied to the rows of hot groups
         before they are cut; it must leave few rows that tie in `order`, because no cut can part those.
+        If it leaves no group hot, the slice column is left out.
         """
         if any(bound is not None and bound <= joins.GROUP_ROWS for bound in (largest_group, searched_rows)):
             return rows
@@ -93,11 +94,15 @@ class OrderedGroups:
             return rows
         sized = joins.with_group_rows(rows, counted_by, hot)
         slices = min(math.ceil(hot_rows / joins.GROUP_ROWS), MAX_SLICES)
-        ranged = thin(sized.where("group_rows IS NOT NULL")).repartitionByRange(slices, *self.keys, *self.order)
+        crowded = sized.where("group_rows IS NOT NULL")
+        ranged = (thin(crowded) if thin else crowded).repartitionByRange(slices, *self.keys, *self.order)
         # Range bounds differ between evaluations, so the slices are fixed by a checkpoint.
         sliced = pin(ranged.withColumn(self.slice_column, F.spark_partition_id()))
         whole = sized.where("group_rows IS NULL").withColumn(self.slice_column, F.lit(-1))
-        return sliced.unionByName(whole).drop("group_rows")
+        both = sliced.unionByName(whole).drop("group_rows")
+        if thin and joins.largest_group(sliced, self.keys, hot_rows) <= joins.GROUP_ROWS:
+            return both.drop(self.slice_column)
+        return both
 
     def window_keys(self, rows: DataFrame) -> list[str]:
         """What `scan` partitions rows from `split` by. Rows that are partitioned so already are not shuffled again."""

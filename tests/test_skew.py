@@ -65,10 +65,11 @@ def test_a_search_by_buckets_cuts_the_hot_group_and_leaves_nearly_all_others_who
     assert sliced.where("key <> 0 AND slice >= 0").count() < 50
 
 
-def test_the_ties_of_a_hot_group_are_thinned_before_it_is_cut(skewed, small_groups):
+def test_a_group_that_only_ties_make_hot_is_thinned_and_needs_no_slices(skewed, small_groups):
     rows = skewed.selectExpr("key", "id DIV 2000 AS day")
     sliced = OrderedGroups(["key"], ["day"]).split(rows, thin=lambda hot: hot.distinct())
-    assert_same_rows(sliced.drop("slice"), [(0, 0), (0, 1), *rows_of(rows.where("key <> 0"))])
+    assert sliced.columns == rows.columns
+    assert_same_rows(sliced, [(0, 0), (0, 1), *rows_of(rows.where("key <> 0"))])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
