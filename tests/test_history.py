@@ -87,12 +87,12 @@ def test_finding_stale_overwrites_shuffles_the_rows_once(warehouse_of):
 def test_a_hot_key_makes_no_other_row_be_grouped_by_batch(spark, monkeypatch):
     monkeypatch.setattr(joins, "GROUP_ROWS", 100)
     changes = spark.range(1_000).selectExpr(
-        "id AS batch", "greatest(id, 499) AS item", "'A' AS flag", "DATE '2024-03-30' - int(id) AS requested_date"
+        "id + 1 AS batch", "greatest(id, 499) AS item", "'A' AS flag", "DATE '2024-03-30' - int(id) AS requested_date"
     )
     stale = history.stale_overwrites(changes, TableSpec("Stock", ("item",)), 1_000)
     shuffled_by = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan_of(stale))
     assert any("slice" in it for it in shuffled_by) and not any("batch" in it for it in shuffled_by)
-    assert_same_rows(stale.select("item", "batch", "days_behind"), [(499, it, it) for it in range(1, 500)])
+    assert_same_rows(stale.select("item", "batch", "days_behind"), [(499, it + 1, it) for it in range(1, 500)])
 
 
 def test_stale_overwrites_among_odd_and_repeated_rows(warehouse_of, either_plan):
